@@ -55,7 +55,8 @@ def iou(first: Column, second: Column) -> Column:
 def ranked_detections(boxes: ColumnOrName, scores: ColumnOrName) -> Column:
     """Structs of ``score``, list ``position`` and ``box``, by falling score and then by position."""
     keys = F.sort_array(F.transform(scores, lambda score, place: F.struct((-score).alias("key"), place.alias("place"))))
-    return F.transform(keys, lambda key: F.struct(-key["key"], key["place"], F.get(boxes, key["place"]))).cast(_DETECTIONS)
+    ranked = F.transform(keys, lambda key: F.struct(-key["key"], key["place"], F.get(boxes, key["place"])))
+    return ranked.cast(_DETECTIONS)
 
 
 def scoring_above(detections: ColumnOrName, cut: Column | float) -> Column:

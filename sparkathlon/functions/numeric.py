@@ -85,7 +85,7 @@ def equal_width_bin(value: ColumnOrName, low: ColumnOrName, high: ColumnOrName,
 def recode(value: ColumnOrName, mapping: Mapping) -> Column:
     """The value's entry in a small dictionary; null if it has none."""
     value = as_column(value)
-    return reduce(lambda cases, item: cases.when(value == item[0], item[1]), mapping.items(), F.when(value.isNull(), None))
+    return F.coalesce(*(F.when(value == key, entry) for key, entry in mapping.items()))
 
 
 def replace_value(value: ColumnOrName, old: object, new: object) -> Column:

@@ -1,6 +1,7 @@
 """Reading a flat record from JSON, YAML, XML, CSV or TOML, and comparing it with the wanted one.
 
-A parsed record is an array of structs with ``name`` and ``value``, both text. Unreadable text gives null, never an error.
+A parsed record is an array of structs with ``name`` and ``value``, both text. Unreadable text gives null,
+never an error.
 """
 
 from __future__ import annotations
@@ -34,7 +35,8 @@ _TOML_BARE = (
     r"true|false|[+-]?(?:inf|nan)|[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ][0-9:.+Z-]++)?+|0[xob][0-9A-Fa-f_]++|"
     rf"[+-]?{_TOML_DIGITS}(?:\.{_TOML_DIGITS})?+(?:[eE][+-]?{_TOML_DIGITS})?+"
 )
-_TOML_LINE = rf"\A[ \t]*+({_TOML_QUOTED}|[A-Za-z0-9_-]++)[ \t]*+=[ \t]*+({_TOML_QUOTED}|{_TOML_BARE})[ \t]*+(?:#.*+)?+\z"
+_TOML_KEY = f"{_TOML_QUOTED}|[A-Za-z0-9_-]++"
+_TOML_LINE = rf"\A[ \t]*+({_TOML_KEY})[ \t]*+=[ \t]*+({_TOML_QUOTED}|{_TOML_BARE})[ \t]*+(?:#.*+)?+\z"
 
 _CSV_QUOTED_BODY = '(?:[^"]++|"")*+'
 _CSV_CELL = rf'(?:"{_CSV_QUOTED_BODY}"?+)?+[^,\r\n]*+'
@@ -48,21 +50,30 @@ def _field(name: Column, value: Column) -> Column:
 def _unquoted(token: Column) -> Column:
     inner = token.substr(F.lit(2), F.length(token) - 2)
     single = F.replace(inner, F.lit("''"), F.lit("'"))
-    return F.when(token.startswith('"'), unescape_json_string(token)).when(token.startswith("'"), single).otherwise(token)
+    double = unescape_json_string(token)
+    return F.when(token.startswith('"'), double).when(token.startswith("'"), single).otherwise(token)
 
 
 def _line_fields(text: Column, pattern: str) -> Column:
     """The fields of a text whose every line, blank ones and comments aside, is a key and a value by ``pattern``."""
 
-    def field(line: Column) -> Column:
-        raw = _field(first_match(line, pattern, 1), first_match(line, pattern, 2))
-        return let(raw, lambda pair: let(_field(_unquoted(pair["name"]), _unquoted(pair["value"])), checked(pair)))
+    def tokens(line: Column) -> Column:
+        return F.array(*(F.regexp_extract(line, pattern, group) for group in (1, 2)))
 
-    def checked(raw: Column):
-        return lambda read: F.when(read["name"].isNotNull() & (read["value"].isNull() == raw["value"].isNull()), read)
+    def field(raw: Column) -> Column:
+        """Null if the line did not match or has a broken escape. A key without a value is a null field."""
+
+        def checked(read: Column) -> Column:
+            is_whole = (raw[0] != "") & read[0].isNotNull() & read[1].isNotNull()
+            return F.when(is_whole, _field(read[0], F.when(raw[1] != "", read[1])))
+
+        return let(F.transform(raw, _unquoted), checked)
+
+    def unless_spoiled(fields: Column) -> Column:
+        return F.when((F.size(fields) > 0) & F.forall(fields, lambda one: one.isNotNull()), fields)
 
     lines = F.filter(F.split(text, "\r?\n"), lambda line: ~line.rlike(r"\A[ \t]*+(#|\z)"))
-    return let(F.transform(lines, field), lambda read: F.when((F.size(read) > 0) & F.forall(read, lambda one: one.isNotNull()), read))
+    return let(F.transform(F.transform(lines, tokens), field), unless_spoiled)
 
 
 def _csv_fields(text: Column) -> Column:
@@ -105,8 +116,10 @@ def _last_per_name(fields: Column) -> Column:
     def last_ones(ranked: Column) -> Column:
         return F.filter(ranked, lambda entry, i: ~entry["name"].eqNullSafe(F.get(ranked, i + 1)["name"]))["field"]
 
-    keyed = F.transform(fields, lambda field, i: F.struct(field["name"].alias("name"), i.alias("place"), field.alias("field")))
-    return let(F.sort_array(keyed), last_ones)
+    def keyed(field: Column, place: Column) -> Column:
+        return F.struct(field["name"].alias("name"), place.alias("place"), field.alias("field"))
+
+    return let(F.sort_array(F.transform(fields, keyed)), last_ones)
 
 
 def read_record(text: ColumnOrName, format_name: ColumnOrName) -> Column:
@@ -141,7 +154,8 @@ def matched_share(wanted: ColumnOrName, parsed: ColumnOrName) -> Column:
         def compare(texts: Column) -> Column:
             expected, given = _as_number(texts[0]), _as_number(texts[1])
             is_integer = (want["kind"] == "number") & texts[0].rlike(rf"\A{JSON_INTEGER}\z")
-            as_numbers = F.when(is_integer, given - given % 1 == expected).otherwise(F.abs(given - expected) < NUMBER_TOLERANCE)
+            is_near = F.abs(given - expected) < NUMBER_TOLERANCE
+            as_numbers = F.when(is_integer, given - given % 1 == expected).otherwise(is_near)
             return F.coalesce(as_numbers, F.lower(texts[0]) == F.lower(texts[1]))
 
         texts = F.array(*(trim_space(or_empty(field["value"])) for field in (want, got)))

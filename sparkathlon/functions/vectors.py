@@ -53,7 +53,8 @@ def norm(vector: ColumnOrName) -> Column:
 
 def divided_by(vector: ColumnOrName, divisor: Column) -> Column:
     """Every value over one number; nulls if that is 0."""
-    return let(divisor, lambda by: F.transform(vector, lambda value: F.try_divide(value, by)))
+    # No nested lambda here: Spark can fail to plan a Python UDF whose argument holds one.
+    return F.zip_with(vector, F.array_repeat(divisor, F.array_size(vector)), lambda value, by: F.try_divide(value, by))
 
 
 def unit_length(vector: ColumnOrName) -> Column:

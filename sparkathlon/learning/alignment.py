@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sparkathlon.functions.columns import ColumnOrName
 from sparkathlon.functions.vectors import unit_length
 from sparkathlon.learning.matching import Metric
-from sparkathlon.operators.batches import rows_by_key, to_arrow, to_matrix
+from sparkathlon.operators.batches import rows_by_key, times_matrix, to_arrow, to_matrix
 from sparkathlon.operators.moments import Moments, grouped_moments
 from sparkathlon.operators.ordering import number_rows
 
@@ -44,7 +44,7 @@ class QueryMaps:
             matrix = to_matrix(vectors)
             for name, rows in rows_by_key(languages):
                 if name in self.maps:
-                    matrix[rows] = np.einsum("ij,jk->ik", matrix[rows], self.maps[name])
+                    matrix[rows] = times_matrix(matrix[rows], self.maps[name])
             return to_arrow(matrix)
 
         return F.arrow_udf(mapped, "array<double>")(language, query)

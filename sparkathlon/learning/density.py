@@ -26,7 +26,9 @@ _CELL = ["cell_x", "cell_y"]
 _REACHABLE_CELLS = [{"dx": dx, "dy": dy} for dx, dy in product(range(-2, 3), repeat=2)]
 
 
-def dbscan(df: DataFrame, key: str, x: ColumnOrName, y: ColumnOrName, radius: float, least_neighbours: int) -> DataFrame:
+def dbscan(
+    df: DataFrame, key: str, x: ColumnOrName, y: ColumnOrName, radius: float, least_neighbours: int
+) -> DataFrame:
     """Each ``key`` with ``is_core`` and its ``cluster_id``, which is null for noise.
 
     A core point has at least ``least_neighbours`` within ``radius``, itself included. A cluster is named by its
@@ -49,7 +51,8 @@ def dbscan(df: DataFrame, key: str, x: ColumnOrName, y: ColumnOrName, radius: fl
     others = sparse.where(~is_core)
     borders = _over_neighbours(others, cores, radius, F.min("cluster_id").alias("cluster_id"))
     others = others.select("id").join(borders, "id", "left").select("id", F.lit(False).alias("is_core"), "cluster_id")
-    return cores.select("id", F.lit(True).alias("is_core"), "cluster_id").unionByName(others).withColumnRenamed("id", key)
+    cores = cores.select("id", F.lit(True).alias("is_core"), "cluster_id")
+    return cores.unionByName(others).withColumnRenamed("id", key)
 
 
 def _within(dx: Column, dy: Column, radius: float) -> Column:
@@ -63,7 +66,7 @@ def _are_neighbours(a: Column, b: Column, radius: float) -> Column:
 def _in_reachable_cells(df: DataFrame) -> DataFrame:
     """Every row once for each cell that may hold a neighbour, with that cell in place of its own."""
     stepped = df.select("*", F.inline(constant(_REACHABLE_CELLS, "array<struct<dx:int,dy:int>>")))
-    return stepped.withColumns({"cell_x": F.col("cell_x") + F.col("dx"), "cell_y": F.col("cell_y") + F.col("dy")}).drop("dx", "dy")
+    return stepped.withColumns({"cell_x": F.expr("cell_x + dx"), "cell_y": F.expr("cell_y + dy")}).drop("dx", "dy")
 
 
 def _over_neighbours(sparse: DataFrame, points: DataFrame, radius: float, aggregate: Column) -> DataFrame:
@@ -77,14 +80,15 @@ def _over_neighbours(sparse: DataFrame, points: DataFrame, radius: float, aggreg
 
 
 def _patches(cores: DataFrame, side: float, zooms: int) -> DataFrame:
-    """The occupied patches after some zooms, each with its ``rim``: the leftmost, rightmost, lowest and highest point."""
+    """The occupied patches after some zooms, with their ``rim``: the leftmost, rightmost, lowest and top point."""
 
     def patch(level: int) -> Column:
         offsets = (F.least(F.col(f"at.{axis}") / side - F.col(f"cell_{axis}"), F.lit(1 - 2**-53)) for axis in "xy")
         return F.struct("node", *(F.floor(offset * ZOOM**level).alias(axis) for offset, axis in zip(offsets, "xy")))
 
     rim = F.array(*(extreme("at", f"at.{axis}") for axis in "xy" for extreme in (F.min_by, F.max_by)))
-    return cores.groupBy(*_CELL, patch(zooms).alias("patch"), patch(max(zooms - 1, 0)).alias("parent")).agg(rim.alias("rim"))
+    patches = cores.groupBy(*_CELL, patch(zooms).alias("patch"), patch(max(zooms - 1, 0)).alias("parent"))
+    return patches.agg(rim.alias("rim"))
 
 
 def _linked_cells(cores: DataFrame, side: float, radius: float) -> DataFrame:
@@ -104,10 +108,11 @@ def _linked_cells(cores: DataFrame, side: float, radius: float) -> DataFrame:
 
     cells = materialize(_patches(cores, side, 0).select(*_CELL, "patch", "rim"))
     visitors = _in_reachable_cells(cells.toDF(*_CELL, "left_patch", "left_rim"))
-    pairs = visitors.join(cells.toDF(*_CELL, "right_patch", "right_rim"), _CELL).where(nodes["left_node"] < nodes["right_node"])
-    links = []
+    pairs = visitors.join(cells.toDF(*_CELL, "right_patch", "right_rim"), _CELL)
+    pairs, links = pairs.where(nodes["left_node"] < nodes["right_node"]), []
     for zooms in range(1, MAX_ZOOMS + 1):
-        pairs = materialize(pairs.where(may_touch).select("left_patch", "right_patch", touches.alias("touches")).withColumns(nodes))
+        close = pairs.where(may_touch).select("left_patch", "right_patch", touches.alias("touches"))
+        pairs = materialize(close.withColumns(nodes))
         links.append(pairs.where("touches").select(*nodes))
         undecided = materialize(pairs.where(~F.col("touches")).join(links[-1], list(nodes), "left_anti"))
         if undecided.isEmpty():

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
@@ -10,7 +10,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkathlon.functions.columns import ColumnOrName, as_column
 from sparkathlon.operators.scaling import Standardiser
 from sparkathlon.operators.tfidf import fit_term_counter
 
@@ -19,10 +18,9 @@ MISSING_CATEGORY = "NOINFO"
 VOCABULARY_SIZE = 512
 
 
-def category_tokens(categories: Sequence[str] | Mapping[str, ColumnOrName]) -> Column:
+def category_tokens(categories: Sequence[str]) -> Column:
     """One 'name=value' token for each category. A missing value is a category of its own."""
-    named = categories if isinstance(categories, Mapping) else {name: name for name in categories}
-    values = {name: F.coalesce(as_column(value).cast("string"), F.lit(MISSING_CATEGORY)) for name, value in named.items()}
+    values = {name: F.coalesce(F.col(name).cast("string"), F.lit(MISSING_CATEGORY)) for name in categories}
     return F.array(*(F.concat(F.lit(f"{name}="), value) for name, value in values.items()))
 
 
@@ -55,7 +53,8 @@ class FeatureEncoder:
         if tokens is None:
             return FeatureEncoder(standardiser)
         listed = train.select(F.array_distinct(tokens).alias("_tokens"))
-        return FeatureEncoder(standardiser, tokens, fit_term_counter(listed, "_tokens", "_flags", vocabulary_size).setBinary(True))
+        counter = fit_term_counter(listed, "_tokens", "_flags", vocabulary_size)
+        return FeatureEncoder(standardiser, tokens, counter.setBinary(True))
 
     def sources(self) -> list[str]:
         """For each place of the vector, the name of the number, category or list that it comes from."""

@@ -87,11 +87,13 @@ def agglomerate(df: DataFrame, key: str, vector: ColumnOrName, count: int, cell_
     """
     points = df.select(key, unit_length(vector).alias("mean"))
     # Copies start as one cluster, so that they cannot flood a cell.
-    copies = materialize(points.groupBy("mean").agg(F.min(key).alias("node"), F.count("*").cast("double").alias("size")))
-    members, clusters, level = lookup(points, copies.drop("size"), "mean").select(key, "node"), copies, 0
+    clusters = materialize(points.groupBy("mean").agg(F.min(key).alias("node"), F.sum(F.lit(1.0)).alias("size")))
+    members, level = lookup(points, clusters.drop("size"), "mean").select(key, "node"), 0
     while (remaining := clusters.count()) > count:
-        cells = _in_cells(clusters, remaining, min(math.ceil(remaining / cell_rows), max(count, remaining // 2)), cell_rows, level)
-        merged = materialize(_merge_within_cells(cells, max(count, remaining // 2), remaining))
+        cells = math.ceil(remaining / cell_rows)
+        wanted = count if cells == 1 else max(count, remaining // 2)
+        placed = _in_cells(clusters, remaining, cells, cell_rows, level)
+        merged = materialize(_merge_within_cells(placed, wanted, remaining))
         members = lookup(members, merged.select("node", "parent"), "node").select(key, F.col("parent").alias("node"))
         clusters, level = merged.where(F.col("node") == F.col("parent")).drop("parent"), level + 1
     return lookup(members, numbered_values(clusters, "node", "cluster"), "node").select(key, "cluster")
@@ -113,9 +115,10 @@ def _merge_within_cells(cells: DataFrame, wanted: int, remaining: int) -> DataFr
     def merge(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by("node")
         quota = max(len(cell) * wanted // remaining, 1)
-        labels, means, sizes = merge_clusters(to_matrix(cell["mean"]), cell["size"].to_numpy(), quota, average_cosine_linkage)
-        parents = cell["node"].take(np.unique(labels, return_index=True)[1][labels])
-        return pa.table({"node": cell["node"], "parent": parents, "mean": to_arrow(means[labels]), "size": sizes[labels]})
+        nodes, means, sizes = cell["node"], to_matrix(cell["mean"]), cell["size"].to_numpy()
+        labels, means, sizes = merge_clusters(means, sizes, quota, average_cosine_linkage)
+        parents = nodes.take(np.unique(labels, return_index=True)[1][labels])
+        return pa.table({"node": nodes, "parent": parents, "mean": to_arrow(means[labels]), "size": sizes[labels]})
 
     # A cell is small in bytes but costly, so the number of tasks is fixed rather than left to follow the bytes.
     tasks = max(cells.sparkSession.sparkContext.defaultParallelism, math.ceil(remaining / (64 * CELL_ROWS)))

@@ -86,7 +86,8 @@ class TextModel:
                 encoded = [one.ids for one in tokenizer.encode_batch_fast(texts.to_pylist())]
                 starts = [(row, start) for row, ids in enumerate(encoded) for start in range(0, len(ids) or 1, window)]
                 owners, sums = np.array(starts)[:, 0], None
-                for places, ids, mask in _padded_batches([encoded[row][start : start + window] for row, start in starts]):
+                windows = [encoded[row][start : start + window] for row, start in starts]
+                for places, ids, mask in _padded_batches(windows):
                     pooled = np.einsum("btd,bt->bd", network(ids, mask, np.zeros_like(ids)), mask.astype(np.float32))
                     sums = np.zeros((len(texts), pooled.shape[1])) if sums is None else sums
                     np.add.at(sums, owners[places], pooled)

@@ -28,6 +28,9 @@ from sparkathlon.operators.batches import (
 )
 from sparkathlon.runtime import materialize
 
+# Each group's centres, one per row.
+Centres = dict[object, np.ndarray]
+
 CORESET_ROWS = 2048
 RESTARTS = 12
 MAX_STEPS = 300
@@ -95,7 +98,7 @@ def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tup
     return float(weights @ squared_lengths(points - centres[labels])), centres
 
 
-def _coreset_centres(points: DataFrame, k: int, restarts: int, seed: int) -> dict[object, np.ndarray]:
+def _coreset_centres(points: DataFrame, k: int, restarts: int, seed: int) -> Centres:
     """The best of several starts on each group's coreset, one task per group.
 
     Half of a row's chance is even and half follows its squared distance from the group's mean, so a few
@@ -104,8 +107,8 @@ def _coreset_centres(points: DataFrame, k: int, restarts: int, seed: int) -> dic
 
     def summarise(batch: pa.RecordBatch) -> dict:
         matrix = to_matrix(batch["vector"])
-        squares = squared_lengths(matrix)
-        return {key: (len(rows), matrix[rows].sum(axis=0), squares[rows].sum()) for key, rows in rows_by_key(batch["group"])}
+        squares, groups = squared_lengths(matrix), rows_by_key(batch["group"])
+        return {key: (len(rows), matrix[rows].sum(axis=0), squares[rows].sum()) for key, rows in groups}
 
     totals = fold_batches(points, summarise, merge_by_key(add_parts))
     if not totals:
@@ -146,7 +149,7 @@ def _merge_steps(left: _Step, right: _Step) -> _Step:
     return _Step(*add_parts(left[:3], right[:3]), max(left.farthest, right.farthest))
 
 
-def _scan(points: DataFrame, centres: dict[object, np.ndarray], earlier: dict[object, np.ndarray]) -> dict[object, _Step]:
+def _scan(points: DataFrame, centres: Centres, earlier: Centres) -> dict[object, _Step]:
     def summarise(batch: pa.RecordBatch) -> dict[object, _Step]:
         matrix, steps = to_matrix(batch["vector"]), {}
         for key, rows in rows_by_key(batch["group"]):
@@ -157,15 +160,16 @@ def _scan(points: DataFrame, centres: dict[object, np.ndarray], earlier: dict[ob
                 offsets = members - centres[key][labels]
                 gaps = squared_lengths(offsets)
                 farthest = (float(gaps.max()), tuple(members[gaps.argmax()].tolist()))
-                steps[key] = _Step(np.bincount(labels, minlength=count), sums_by_label(offsets, labels, count), moved, farthest)
+                sizes = np.bincount(labels, minlength=count)
+                steps[key] = _Step(sizes, sums_by_label(offsets, labels, count), moved, farthest)
         return steps
 
     return fold_batches(points, summarise, merge_by_key(_merge_steps))
 
 
 def refine_centres(
-    points: DataFrame, centres: dict[object, np.ndarray], k: int, moved_share: float, max_steps: int
-) -> dict[object, np.ndarray]:
+    points: DataFrame, centres: Centres, k: int, moved_share: float, max_steps: int
+) -> Centres:
     """Lloyd's steps over a materialized table of ``group`` and ``vector``.
 
     A group is done once moving its centres to their means makes at most ``moved_share`` of its rows change cluster.
@@ -203,7 +207,7 @@ def fit_kmeans_by_group(
     restarts: int = RESTARTS,
     max_steps: int = MAX_STEPS,
     seed: int = DEFAULT_SEED,
-) -> dict[object, np.ndarray]:
+) -> Centres:
     """Each group's k centres, or fewer if it has fewer distinct vectors. A group may be of any size."""
     luck = random_share("coreset", key, seed=seed).alias("luck")
     points = materialize(df.select(as_column(group).alias("group"), as_column(vector).alias("vector"), luck))

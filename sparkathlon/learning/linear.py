@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sparkathlon.functions.columns import ColumnOrName, as_column
 from sparkathlon.functions.numeric import finite_or_null, total
-from sparkathlon.operators.batches import fold_batches, map_vectors, to_matrix
+from sparkathlon.operators.batches import fold_batches, map_vectors, times_matrix, to_matrix
 from sparkathlon.operators.moments import Moments, vector_moments
 from sparkathlon.runtime import materialize
 from sparkathlon.sources.json_files import read_json, write_json
@@ -39,12 +39,13 @@ class LinearModel:
         size = len(moments.mean) - targets
         inputs = moments.scatter[:size, :size] + ridge * np.eye(size)
         scales = np.sqrt(np.where(inputs.diagonal() > 0, inputs.diagonal(), np.inf))[:, None]
-        weights = np.linalg.lstsq(inputs / scales / scales.T, moments.scatter[:size, size:] / scales, rcond=1e-12)[0] / scales
+        with_targets = moments.scatter[:size, size:]
+        weights = np.linalg.lstsq(inputs / scales / scales.T, with_targets / scales, rcond=1e-12)[0] / scales
         return LinearModel(weights, moments.mean[size:] - moments.mean[:size] @ weights)
 
     def apply(self, rows: np.ndarray) -> np.ndarray:
         """The fitted values, one column per target."""
-        return np.einsum("ij,jk->ik", rows, self.weights) + self.intercepts
+        return times_matrix(rows, self.weights) + self.intercepts
 
     def predict(self, vector: ColumnOrName) -> Column:
         """The fitted values as an array, one per target."""
@@ -52,10 +53,13 @@ class LinearModel:
 
     def expression(self, inputs: list[Column]) -> Column:
         """The first target's fitted value as plain arithmetic on a few input columns."""
-        return total(value * float(weight) for value, weight in zip(inputs, self.weights[:, 0])) + float(self.intercepts[0])
+        terms = (value * weight for value, weight in zip(inputs, self.weights[:, 0].tolist()))
+        return total(terms) + float(self.intercepts[0])
 
 
-def fit_least_absolute(df: DataFrame, vector: ColumnOrName, target: ColumnOrName, size: int, ridge: float) -> LinearModel:
+def fit_least_absolute(
+    df: DataFrame, vector: ColumnOrName, target: ColumnOrName, size: int, ridge: float
+) -> LinearModel:
     """Aim at the least absolute error by weighting each row with the inverse of its last residual, a few times over."""
     rows = materialize(df.select(F.array_append(vector, as_column(target)).alias("row")))
     moments = vector_moments(rows, "row", size + 1)
@@ -100,8 +104,8 @@ class StoredModel:
 
     def score(self, values: list[Column] | None = None) -> Column:
         """The score of the input columns, or of other ``values``. One that is not finite adds nothing."""
-        parts = zip(values or self.inputs, self.means, self.variances, self.weights)
-        terms = (weight * (finite_or_null(value) - mean) / math.sqrt(variance) for value, mean, variance, weight in parts)
+        parts = zip(values or self.inputs, self.means, map(math.sqrt, self.variances), self.weights)
+        terms = (weight * (finite_or_null(value) - mean) / deviation for value, mean, deviation, weight in parts)
         return total([F.lit(float(self.intercept)), *map(F.zeroifnull, terms)])
 
     def nearest_point_scoring(self, target: ColumnOrName) -> Column:

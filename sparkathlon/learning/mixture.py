@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 
 from sparkathlon.functions.columns import ColumnOrName, as_column
 from sparkathlon.learning.kmeans import fit_kmeans, nearest_centres, squared_lengths
-from sparkathlon.operators.batches import fold_batches, map_vectors, to_matrix
+from sparkathlon.operators.batches import fold_batches, map_vectors, times_matrix, to_matrix
 from sparkathlon.operators.moments import COVARIANCE_RIDGE, Moments
 from sparkathlon.runtime import materialize
 
@@ -53,7 +53,7 @@ class GaussianMixture:
             if part.count:
                 variances, axes = np.linalg.eigh(part.covariance(ddof=0))
                 variances = np.maximum(variances, 0) + COVARIANCE_RIDGE
-                distances = squared_lengths(np.einsum("ij,jk->ik", rows - part.mean, axes / np.sqrt(variances)))
+                distances = squared_lengths(times_matrix(rows - part.mean, axes / np.sqrt(variances)))
                 joint[:, place] = np.log(part.count / total) - (np.log(2 * np.pi * variances).sum() + distances) / 2
         top = joint.max(axis=1, keepdims=True)
         shares = np.exp(joint - top)

@@ -55,7 +55,8 @@ def _inliers(matrix: np.ndarray, surfaces: np.ndarray, threshold: float) -> np.n
 def _inlier_counts(rows: DataFrame, surfaces: np.ndarray, threshold: float) -> np.ndarray:
     def summarise(batch: pa.RecordBatch) -> np.ndarray:
         matrix = to_matrix(batch["row"])
-        return sum(_inliers(matrix[chunk], surfaces, threshold).sum(axis=0) for chunk in row_chunks(len(matrix), len(surfaces)))
+        chunks = row_chunks(len(matrix), len(surfaces))
+        return sum(_inliers(matrix[chunk], surfaces, threshold).sum(axis=0) for chunk in chunks)
 
     return fold_batches(rows, summarise, np.add)
 
@@ -134,7 +135,8 @@ def fit_hidden_subspace(
     """An affine subspace of dimension ``rank`` that some ``count`` rows lie as close to as can be found.
 
     Subspaces through random rows are judged by their closest rows in the whole table. The best ones are then refitted
-    on those rows for as long as that brings rows closer, as in least trimmed squares (Rousseeuw and Van Driessen, 2006).
+    on those rows for as long as that brings rows closer, as in least trimmed squares
+    (Rousseeuw and Van Driessen, 2006).
     """
     rows = materialize(spread(df.select(F.col(key).alias("key"), as_column(vector).alias("row")), "key"))
     if not len(sample := _sampled_rows(rows, seed)):

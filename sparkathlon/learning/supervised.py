@@ -94,7 +94,9 @@ class Classifier:
         return self.with_probabilities(df, name).withColumn(name, chance)
 
 
-def fit_classifier(train: DataFrame, key: str, label: ColumnOrName, learner: Estimator, balanced: bool = False) -> Classifier:
+def fit_classifier(
+    train: DataFrame, key: str, label: ColumnOrName, learner: Estimator, balanced: bool = False
+) -> Classifier:
     """Learn ``label`` from ``features`` over the rows that have one. If ``balanced``, all classes weigh the same."""
     labelled = train.select(key, FEATURES, as_column(label).alias("class")).where(F.isnotnull("class"))
     class_type = labelled.schema["class"].dataType.simpleString()
@@ -108,7 +110,8 @@ def fit_classifier(train: DataFrame, key: str, label: ColumnOrName, learner: Est
     place = F.array_position(constant(list(counts), f"array<{class_type}>"), F.col("class")) - 1
     weights = constant([rows / len(counts) / count for count in counts.values()], "array<double>")
     nominal = {"ml_attr": {"type": "nominal", "num_vals": len(counts)}}
-    examples = labelled.select(key, FEATURES, place.cast("double").alias("label", metadata=nominal), weights[place].alias("weight"))
+    coded = place.cast("double").alias("label", metadata=nominal)
+    examples = labelled.select(key, FEATURES, coded, weights[place].alias("weight"))
     learner = learner.copy().setWeightCol("weight") if balanced else learner
     return Classifier(list(counts), class_type, learner.fit(_training_rows(examples, key, rows)))
 

@@ -66,14 +66,14 @@ def optimal_values(
     crossing = placed.where(F.col("block") != F.col("next_block"))
 
     # A round shrinks the error by the discount at least, so a change this small proves the tolerance.
-    enough = tolerance * (1 - discount) / 2
+    enough, terms = tolerance * (1 - discount) / 2, fixed
     values = blocks.select("block", F.col("current_state").alias("state_id"), F.lit(0.0).alias("state_value"))
     for rounds in range(1, MAX_ROUNDS + 1):
-        terms = fixed if rounds == 1 else fixed.unionByName(_inflow(crossing, values, discount), allowMissingColumns=True)
         values = materialize(_settle_blocks(terms, values, discount, enough * (1 - discount) / 2))
         change = values.agg(F.max("change")).first()[0] or 0.0
         if change <= enough:
             break
+        terms = fixed.unionByName(_inflow(crossing, values, discount), allowMissingColumns=True)
     else:
         raise RuntimeError(f"state values still change by {change} after {MAX_ROUNDS} rounds")
 
@@ -94,7 +94,8 @@ def _state_blocks(edges: DataFrame, block_edges: tuple[int, int]) -> DataFrame:
 def _inflow(crossing: DataFrame, values: DataFrame, discount: float) -> DataFrame:
     """What each action gains from the current values of states in other blocks."""
     reached = lookup(crossing, values.select(F.col("state_id").alias("next_state"), "state_value"), "next_state")
-    return reached.groupBy("block", *_ACTION).agg((discount * F.sum(F.col("probability") * F.col("state_value"))).alias("gain"))
+    gain = discount * F.sum(F.col("probability") * F.col("state_value"))
+    return reached.groupBy("block", *_ACTION).agg(gain.alias("gain"))
 
 
 def _settle_blocks(terms: DataFrame, values: DataFrame, discount: float, enough: float) -> DataFrame:

@@ -48,6 +48,11 @@ def to_arrow(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, pa.array(values.ravel()))
 
 
+def times_matrix(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """``rows @ matrix``, except that equal rows get the very same result wherever they stand, so ties stay ties."""
+    return np.einsum("ij,jk->ik", rows, matrix)
+
+
 def map_vectors(kernel: Callable[[np.ndarray], np.ndarray], vector: ColumnOrName, return_type: str) -> Column:
     """Apply a matrix function, which gives one value or row per row, to a vector column. Null gives null."""
 

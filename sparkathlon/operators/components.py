@@ -39,7 +39,7 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES, seed: i
 
 def _label_nodes(edges: pa.Table) -> pa.Table:
     """Hook every tree to the smallest tree it touches and flatten the trees, until no edge joins two of them."""
-    nodes, ends = np.unique(np.stack([edges["left_node"].to_numpy(), edges["right_node"].to_numpy()]), return_inverse=True)
+    nodes, ends = np.unique(np.stack([side.to_numpy() for side in edges.columns]), return_inverse=True)
     roots = np.arange(len(nodes))
     while ((trees := roots[ends])[0] != trees[1]).any():
         np.minimum.at(roots, trees.max(axis=0), trees.min(axis=0))

@@ -35,9 +35,10 @@ def _variable_bytes(value: Column, data_type: DataType) -> Column | None:
         return total([F.lit(8 * len(data_type)).cast("long"), *(size for size in fields if size is not None)])
     if isinstance(data_type, ArrayType):
         slots = F.zeroifnull(F.array_size(value)).cast("long") * 8
-        if not isinstance(data_type.elementType, (StringType, BinaryType, MapType, StructType, ArrayType)):
+        item_type = data_type.elementType
+        if not isinstance(item_type, (StringType, BinaryType, MapType, StructType, ArrayType)):
             return slots
-        return F.zeroifnull(F.aggregate(value, slots, lambda size, item: size + _variable_bytes(item, data_type.elementType)))
+        return F.zeroifnull(F.aggregate(value, slots, lambda size, item: size + _variable_bytes(item, item_type)))
     return None
 
 

@@ -130,7 +130,8 @@ def roc_auc(df: DataFrame, truth: ColumnOrName, score: ColumnOrName, group_by: S
     truth = as_column(truth)
     scored = df.where(truth.isin(0, 1) & as_column(score).isNotNull())
     counts = scored.groupBy(*group_by, as_column(score).alias("_score")).agg(
-        F.count_if(truth == 1).cast("double").alias("positives"), F.count_if(truth == 0).cast("double").alias("negatives")
+        F.count_if(truth == 1).cast("double").alias("positives"),
+        F.count_if(truth == 0).cast("double").alias("negatives"),
     )
     ranked = running_totals(materialize(counts), ["_score"], group_by, so_far={"through": "negatives"})
     wins = F.sum(F.col("positives") * (F.col("through") - F.col("negatives") / 2))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkathlon.functions.columns import ColumnOrName, as_column
-from sparkathlon.operators.batches import fold_batches, map_vectors, merge_by_key, rows_by_key, to_matrix
+from sparkathlon.operators.batches import fold_batches, map_vectors, merge_by_key, rows_by_key, times_matrix, to_matrix
 
 COVARIANCE_RIDGE = 1e-6
 
@@ -85,7 +85,7 @@ def mahalanobis(vector: ColumnOrName, moments: Moments, ridge: float = COVARIANC
     """The distance from the mean under the sample covariance with ``ridge`` added to its diagonal."""
     variances, axes = np.linalg.eigh(moments.covariance())
     whitening, mean = axes / np.sqrt(np.maximum(variances, 0) + ridge), moments.mean
-    return map_vectors(lambda rows: np.linalg.norm((rows - mean) @ whitening, axis=1), vector, "double")
+    return map_vectors(lambda rows: np.linalg.norm(times_matrix(rows - mean, whitening), axis=1), vector, "double")
 
 
 @dataclass(frozen=True)
@@ -107,10 +107,9 @@ class PrincipalComponents:
 
     def project(self, vector: ColumnOrName) -> Column:
         """The centred vector's coordinates on the components."""
-        return map_vectors(lambda rows: np.einsum("ij,jk->ik", rows - self.mean, self.axes), vector, "array<double>")
+        return map_vectors(lambda rows: times_matrix(rows - self.mean, self.axes), vector, "array<double>")
 
     def residual(self, vector: ColumnOrName) -> Column:
         """The distance between the vector and its reconstruction from the components."""
         rest = np.eye(len(self.mean)) - self.axes @ self.axes.T
-        # Unlike a BLAS product, einsum gives equal rows the very same result, so that ties stay ties.
-        return map_vectors(lambda rows: np.linalg.norm(np.einsum("ij,jk->ik", rows - self.mean, rest), axis=1), vector, "double")
+        return map_vectors(lambda rows: np.linalg.norm(times_matrix(rows - self.mean, rest), axis=1), vector, "double")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from sparkathlon.functions.columns import ColumnOrName, as_column
+from sparkathlon.functions.numeric import row_sum
 from sparkathlon.runtime import materialize, parallelism
 
 SLICES_PER_TASK = 4
@@ -54,8 +55,8 @@ class _Slices:
         return rows.join(F.broadcast(carries), [_SLICE, _GROUP], "left")
 
 
-def _across_slices(start: int, end: int) -> WindowSpec:
-    return Window.partitionBy(_GROUP).orderBy(_SLICE).rowsBetween(start, end)
+def _across_slices(falling: bool = False) -> WindowSpec:
+    return Window.partitionBy(_GROUP).orderBy(F.desc(_SLICE) if falling else _SLICE)
 
 
 def _sample_bounds(keyed: DataFrame) -> tuple[Column, int]:
@@ -72,9 +73,11 @@ def _sample_bounds(keyed: DataFrame) -> tuple[Column, int]:
 def _bounds_up_to(key: Column, bounds: Column, count: int) -> Column:
     """The number of bounds at or below the key, by binary search."""
     steps = F.lit([2**power for power in range(max(count.bit_length(), 1) - 1, -1, -1)])
-    return F.aggregate(
-        steps, F.lit(0), lambda found, step: F.when(F.get(bounds, found + step - 1) <= key, found + step).otherwise(found)
-    )
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, found + step - 1) <= key, found + step).otherwise(found)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def _slice(df: DataFrame, order_by: Sequence[ColumnOrName], group_by: Sequence[str]) -> _Slices:
@@ -102,19 +105,19 @@ def running_totals(
     """
     slices = _slice(df, order_by, group_by)
     first, last = Window.unboundedPreceding, Window.unboundedFollowing
-    later_slices = Window.partitionBy(_GROUP).orderBy(F.desc(_SLICE)).rowsBetween(first, -1)
+    # A frame from a row to the last is summed anew for every row, so later rows are reached in falling order.
+    earlier, later = (_across_slices(falling).rowsBetween(first, -1) for falling in (False, True))
     frames = (
-        (so_far, slices.window().rowsBetween(first, 0), _across_slices(first, -1)),
-        # A frame that ends at the last row is summed anew for every row; the reversed order avoids that.
-        (remaining, slices.window(falling=True).rowsBetween(first, 0), later_slices),
-        (overall, slices.window().rowsBetween(first, last), _across_slices(first, last)),
+        (so_far, slices.window().rowsBetween(first, 0), [earlier]),
+        (remaining, slices.window(falling=True).rowsBetween(first, 0), [later]),
+        (overall, slices.window().rowsBetween(first, last), [earlier, later]),
     )
     partial, carried, inside, combined = [], [], {}, []
-    for sums, inside_frame, carry_frame in frames:
+    for sums, inside_frame, other_slices in frames:
         for name, value in (sums or {}).items():
             summed = F.sum(value)
             partial.append(summed.alias(name))
-            carried.append(F.sum(name).over(carry_frame).alias(f"_carry_{name}"))
+            carried.append(row_sum(*map(F.sum(name).over, other_slices)).alias(f"_carry_{name}"))
             inside[name] = summed.over(inside_frame)
             combined.append((F.zeroifnull(name) + F.zeroifnull(f"_carry_{name}")).alias(name))
     carries = slices.at_bounds(*partial).select(_SLICE, _GROUP, *carried)
@@ -143,13 +146,18 @@ def with_previous(
     slices = _slice(df, order_by, group_by)
     values = F.struct(*columns)
     last_rows = slices.at_bounds(F.max_by(values, F.struct(*slices.order)).alias("_last"))
-    carries = last_rows.select(_SLICE, _GROUP, F.lag("_last").over(_across_slices(-1, -1)).alias("_carry"))
+    carries = last_rows.select(_SLICE, _GROUP, F.lag("_last").over(_across_slices()).alias("_carry"))
     joined = slices.with_carries(slices.rows.withColumn(name, F.lag(values).over(slices.window())), carries)
     return joined.select(*df.columns, F.coalesce(name, "_carry").alias(name))
 
 
 def join_in_order(
-    df: DataFrame, name: str, item: ColumnOrName, separator: str, order_by: Sequence[ColumnOrName], group_by: Sequence[str]
+    df: DataFrame,
+    name: str,
+    item: ColumnOrName,
+    separator: str,
+    order_by: Sequence[ColumnOrName],
+    group_by: Sequence[str],
 ) -> DataFrame:
     """One row per group, with its items as one text in order.
 
@@ -160,7 +168,8 @@ def join_in_order(
         return F.array_join(F.sort_array(F.collect_list(F.struct(*order, text.alias("text"))))["text"], separator)
 
     slices = _slice(df, order_by, group_by)
-    pieces = slices.rows.groupBy(_SLICE, *group_by).agg(joined(slices.order, as_column(item).cast("string")).alias(name))
+    piece = joined(slices.order, as_column(item).cast("string"))
+    pieces = slices.rows.groupBy(_SLICE, *group_by).agg(piece.alias(name))
     return pieces.groupBy(*group_by).agg(joined([_SLICE], F.col(name)).alias(name))
 
 

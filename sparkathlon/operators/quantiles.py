@@ -40,7 +40,9 @@ def group_quantiles(
     return ranked.groupBy(*group_by).agg(*quantiles)
 
 
-def column_quantiles(df: DataFrame, columns: Sequence[ColumnOrName], levels: Sequence[float]) -> list[list[float | None]]:
+def column_quantiles(
+    df: DataFrame, columns: Sequence[ColumnOrName], levels: Sequence[float]
+) -> list[list[float | None]]:
     """For each column the quantiles of its finite values at ``levels``; None where it has no such value.
 
     One scan sketches a narrow bracket around each quantile. A second scan only counts the values outside the
@@ -54,7 +56,8 @@ def column_quantiles(df: DataFrame, columns: Sequence[ColumnOrName], levels: Seq
     brackets, kept_values = [whole_line] * len(columns), 0
     for place, rows, ends in sketches:
         if rows >= SKETCH_ACCURACY:
-            brackets[place] = [{**line, "low": ends[2 * i], "high": ends[2 * i + 1]} for i, line in enumerate(whole_line)]
+            narrowed = zip(whole_line, ends[::2], ends[1::2])
+            brackets[place] = [{**line, "low": low, "high": high} for line, low, high in narrowed]
             kept_values = max(kept_values, math.ceil(3 * BRACKET_MARGIN * rows))
     found = _quantiles_in_brackets(values, brackets, levels, kept_values)
     if not all(math.isfinite(quantile) for quantile in found.values()):

@@ -37,11 +37,14 @@ def within_share(position: ColumnOrName, size: ColumnOrName, share: float) -> Co
     return as_column(position) * exact.denominator < as_column(size) * exact.numerator
 
 
-def consecutive_folds(df: DataFrame, order_by: Sequence[ColumnOrName], folds: int, group_by: Sequence[str] = ()) -> DataFrame:
+def consecutive_folds(
+    df: DataFrame, order_by: Sequence[ColumnOrName], folds: int, group_by: Sequence[str] = ()
+) -> DataFrame:
     """Add ``fold``: each group is cut, in order, into stretches whose sizes differ by at most one, larger first."""
     numbered = number_rows(df, "_place", order_by, group_by, start=0, size="_rows")
     place, small, larger_folds = F.col("_place"), F.expr(f"_rows div {folds}"), F.col("_rows") % folds
-    fold = F.when(place < larger_folds * (small + 1), place / (small + 1)).otherwise(F.try_divide(place - larger_folds, small))
+    in_larger_fold = place < larger_folds * (small + 1)
+    fold = F.when(in_larger_fold, place / (small + 1)).otherwise(F.try_divide(place - larger_folds, small))
     return numbered.select(*df.columns, F.floor(fold).cast("int").alias("fold"))
 
 
@@ -86,7 +89,8 @@ def balanced_resample(df: DataFrame, key: str, label: str, seed: int = DEFAULT_S
     picks = draws(df.sparkSession, rows or 0, "draw_no").withColumn(
         "_class", random_index(max(class_count, 1), "class", "draw_no", seed=seed)
     )
-    placed = lookup(picks, classes, "_class").withColumn("_place", random_index(F.col("count"), "member", "draw_no", seed=seed))
+    place = random_index(F.col("count"), "member", "draw_no", seed=seed)
+    placed = lookup(picks, classes, "_class").withColumn("_place", place)
     return lookup(placed, members, [label, "_place"], "inner").select("draw_no", *df.columns)
 
 
@@ -116,7 +120,8 @@ def negative_pairs(positives: DataFrame, items: DataFrame, key: str, seed: int =
             left, step = F.expr(f"draw div {partners}"), F.col("draw") % partners
         else:
             numbers = draws(spark, attempts, "draw")
-            left, step = random_index(item_count, "left", "draw", seed=seed), random_index(partners, "step", "draw", seed=seed)
+            left = random_index(item_count, "left", "draw", seed=seed)
+            step = random_index(partners, "step", "draw", seed=seed)
         places = numbers.select(left.alias("left_place"), ((left + step + 1) % (partners + 1)).alias("right_place"))
         drawn = lookup_both_sides(places.distinct(), numbered, "place").select(*sides)
         negatives = materialize(drawn.join(positives, sides, "left_anti"))

@@ -16,7 +16,9 @@ from sparkathlon.runtime import materialize
 EXACT_INTEGER = "decimal(38,0)"
 
 
-def merge_intervals(intervals: DataFrame, key: str, start: str, end: str, gap: Column | int, sums: Sequence[str]) -> DataFrame:
+def merge_intervals(
+    intervals: DataFrame, key: str, start: str, end: str, gap: Column | int, sums: Sequence[str]
+) -> DataFrame:
     """Merge each key's intervals that overlap or lie at most ``gap`` apart, adding up the ``sums`` columns.
 
     A key's intervals meet in one task. Reduce events to one interval per day or time slot first: their number then

@@ -106,7 +106,8 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _centred_ranks(counts: DataFrame, value: str, group_by: Sequence[str]) -> DataFrame:
     """Add to each distinct value, which has ``ties`` rows, its average rank minus the middle rank."""
-    ranked = running_totals(materialize(counts), [value], group_by, so_far={"through": "ties"}, overall={"rows": "ties"})
+    counts = materialize(counts)
+    ranked = running_totals(counts, [value], group_by, so_far={"through": "ties"}, overall={"rows": "ties"})
     return ranked.withColumn("rank", F.col("through") - (F.col("ties") + F.col("rows")) / 2)
 
 

@@ -28,7 +28,8 @@ def term_weights(documents: DataFrame, key: str, terms: Column, size: int) -> Da
     Only the vocabulary, of at most ``size`` terms, is broadcast. The table is never shuffled by term without being
     combined first, so frequent terms cause no skew, and no document has more than ``size`` rows.
     """
-    kept = documents.select(key, F.explode(terms).alias("term")).join(F.broadcast(top_terms(documents, terms, size)), "term")
+    vocabulary = top_terms(documents, terms, size)
+    kept = documents.select(key, F.explode(terms).alias("term")).join(F.broadcast(vocabulary), "term")
     counts = materialize(kept.groupBy(key, "term").agg(F.count("*").alias("occurrences")))
     rarity = counts.groupBy("term").agg((F.log((1 + documents.count()) / (1 + F.count("*"))) + 1).alias("idf"))
     raw = F.col("occurrences") * F.col("idf")
@@ -57,7 +58,8 @@ class TfidfEncoder:
         counter = fit_term_counter(listed, "_terms", "_counts", size)
         idf = IDF(inputCol="_counts").fit(counter.transform(listed)).idf.toArray() + 1
         weighting = ElementwiseProduct(scalingVec=idf, inputCol="_counts", outputCol="_weighted")
-        return TfidfEncoder(terms, PipelineModel([counter, weighting, Normalizer(inputCol="_weighted", outputCol="_unit")]))
+        normalizer = Normalizer(inputCol="_weighted", outputCol="_unit")
+        return TfidfEncoder(terms, PipelineModel([counter, weighting, normalizer]))
 
     def encode(self, documents: DataFrame, name: str) -> DataFrame:
         """Add the vector column. A text without a known term gets the zero vector."""

@@ -20,7 +20,8 @@ DECIMALS = {3: 6, 5: 2, 6: 6}
 
 def cohort_answers(train: DataFrame, test: DataFrame) -> DataFrame:
     """Three answers about the cohort and six about each test contact's place in it, as unrounded numbers."""
-    by_age = train.groupBy("age").agg(F.count("*").alias("peers"), (100 * F.count_if("housing") / F.count("*")).alias("housed"))
+    housed = 100 * F.count_if("housing") / F.count("*")
+    by_age = train.groupBy("age").agg(F.count("*").alias("peers"), housed.alias("housed"))
     debt = -F.col("balance")
     compared, quartiles, by_age, cohort = side_by_side(
         train.sparkSession,
@@ -54,5 +55,5 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> JobResult:
 
 
 def cohort_answer_sheet_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The long answer table: the cohort's size, seniors and mean call, then each test contact's age and balance peers."""
+    """The long answer table: the cohort's size, seniors and mean call, then how each test contact compares."""
     return run_on_export(spark, tables_dir, "bank_contacts", run)

@@ -18,9 +18,9 @@ from sparkathlon.sources.tables import SCHEMAS
 def audit_answers(register: DataFrame) -> DataFrame:
     """Size, gappy columns and commonest year; listings per fuel; each listing's filled share, its mean and its peak."""
     width = len(register.columns)
-    filled = F.round(100 * (width - missing_count(register, register.columns)) / width, 2)
-    gaps = F.array(*missing_cells(register, register.columns))
-    listings = materialize(register.select("listing_id", "model_year", "fuel_type", filled.alias("filled"), gaps.alias("gaps")))
+    filled = F.round(100 * (width - missing_count(register, register.columns)) / width, 2).alias("filled")
+    gaps = F.array(*missing_cells(register, register.columns)).alias("gaps")
+    listings = materialize(register.select("listing_id", "model_year", "fuel_type", filled, gaps))
 
     figures = listings.agg(
         F.count("*").alias("listings"),

@@ -26,16 +26,19 @@ def leaked_labels(asked: DataFrame, known: DataFrame, key: str, compared: Sequen
     firsts = known.groupBy(*compared).agg(
         F.count("*").alias("matches"), F.min(key).alias(f"matched_{key}"), F.min_by(label, key).alias(label)
     )
-    matched = lookup(asked.select(key, content), materialize(firsts.select(content, "matches", f"matched_{key}", label)), "content")
+    firsts = materialize(firsts.select(content, "matches", f"matched_{key}", label))
+    matched = lookup(asked.select(key, content), firsts, "content")
     return matched.select(key, F.zeroifnull("matches").alias("matches"), f"matched_{key}", label)
 
 
 def run(spark: SparkSession, input_dir: str, output_dir: str) -> JobResult:
     """Read the contacts' valid and test CSV files; write ``predictions`` and ``report.json``."""
     contacts = read_splits(spark, input_dir, SCHEMAS["bank_contacts"])
-    leaks = materialize(leaked_labels(in_split(contacts, "test"), in_split(contacts, "valid"), "contact_id", COMPARED, "deposit"))
+    test, valid = in_split(contacts, "test"), in_split(contacts, "valid")
+    leaks = materialize(leaked_labels(test, valid, "contact_id", COMPARED, "deposit"))
     write_csv(leaks.select("contact_id", "deposit"), f"{output_dir}/predictions")
-    return JobResult(leaks, {"leaked_share": leaks.agg(F.avg(flag(F.col("matches") > 0))).first()[0]}).reported(output_dir)
+    report = {"leaked_share": leaks.agg(F.avg(flag(F.col("matches") > 0))).first()[0]}
+    return JobResult(leaks, report).reported(output_dir)
 
 
 def leaked_label_job(spark: SparkSession, tables_dir: str) -> DataFrame:

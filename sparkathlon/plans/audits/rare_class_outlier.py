@@ -34,7 +34,8 @@ def describe_failures(train: DataFrame) -> DataFrame:
 
 def run(spark: SparkSession, input_dir: str, output_dir: str) -> JobResult:
     """Read the readings' train CSV files; write ``answers``."""
-    figures = materialize(describe_failures(in_split(read_splits(spark, input_dir, SCHEMAS["sensor_readings"]), "train")))
+    train = in_split(read_splits(spark, input_dir, SCHEMAS["sensor_readings"]), "train")
+    figures = materialize(describe_failures(train))
     answers = {1: "above_sound_mean", 2: fixed_decimals("mean_distance", 2)}
     write_answers(f"{output_dir}/answers", row_answers(figures, F.lit(GLOBAL), answers))
     return JobResult(figures)

@@ -40,7 +40,7 @@ def category_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def contact_rule_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per call: totals and ratios, a hand-weighted score of how promising it is, and the hours it starts and ends in."""
+    """Per call: totals and ratios, a rule score of how promising it is, and the hours it starts and ends in."""
     calls = row_sum(F.col("campaign_calls").cast("long"), "earlier_calls")
     score = rule_score(
         (F.col("duration_s") > 300, 2),

@@ -55,10 +55,9 @@ def clean_listings(listings: DataFrame) -> DataFrame:
 
 def listing_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every advert's make, town, certificate date, engine and doors as typed columns, with its quality flags."""
-    return clean_listings(load_table(spark, tables_dir, "car_listings")).select(
-        *("listing_id", "make", "town", "mot_month", "mot_year", "litres", "electric", "door_count", "colour"),
-        *("null_cells", "abnormal"),
-    )
+    cleaned = clean_listings(load_table(spark, tables_dir, "car_listings"))
+    typed = ("make", "town", "mot_month", "mot_year", "litres", "electric", "door_count", "colour")
+    return cleaned.select("listing_id", *typed, "null_cells", "abnormal")
 
 
 def listing_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,7 +84,8 @@ def encode_indicators(listings: DataFrame, vocabulary_dir: str) -> DataFrame:
         "extras": sorted_levels(listings, F.explode(list_entries("extras"))),
     }
     positions = ((name, *level) for name, levels in vocabularies.items() for level in enumerate(levels))
-    write_csv(small_table(listings.sparkSession, positions, "vocabulary string, position int, value string"), vocabulary_dir)
+    schema = "vocabulary string, position int, value string"
+    write_csv(small_table(listings.sparkSession, positions, schema), vocabulary_dir)
     return listings.withColumn("entries", list_entries("extras")).select(
         "listing_id",
         one_hot("body_type", vocabularies["body_type"]).alias("body_flags"),

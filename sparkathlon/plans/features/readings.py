@@ -63,7 +63,7 @@ def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keyword_segmentation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run-together resonance texts made into words: cut at the noise words, and into chunks of one to four characters."""
+    """Run-together resonance texts as words: cut at the noise words, and into chunks of one to four characters."""
     sounds = or_empty("resonance_str")
     return load_table(spark, tables_dir, "sensor_readings").select(
         "reading_id",
@@ -74,14 +74,14 @@ def keyword_segmentation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def program_features(programs: DataFrame, key: str, program: str) -> DataFrame:
-    """One row per well-formed operation of each ';'-separated program; other pieces are skipped but keep their place."""
+    """One row per well-formed operation of each ';'-separated program. Skipped pieces keep their number."""
     pieces = programs.select(key, F.posexplode(F.split(program, ";")).alias("position", "piece"))
     parts = pieces.where(F.col("piece").rlike(_OPERATION)).withColumn("parts", all_matches("piece", r"\S++"))
     operands = F.slice("parts", 2, F.size("parts")).cast("array<int>").cast("array<double>")
     operations = parts.select(key, "position", F.col("parts")[0].alias("opcode"), operands.alias("operands"))
     operations = operations.withColumn("arity", F.size("operands"))
 
-    kinds = operations.select("opcode", "arity").distinct().withColumn("operation_name", F.concat_ws("_", "opcode", "arity"))
+    kinds = operations.select("opcode", "arity", F.concat_ws("_", "opcode", "arity").alias("operation_name")).distinct()
     kinds = materialize(number_rows(materialize(kinds), "operation_code", ["operation_name"], start=0))
     kinds = with_group_totals(kinds, ["opcode"], F.sort_array(F.collect_set("arity")).alias("known_arities"))
     return lookup(operations, materialize(kinds), ["opcode", "arity"], "inner").select(
@@ -95,5 +95,5 @@ def program_features(programs: DataFrame, key: str, program: str) -> DataFrame:
 
 
 def program_feature_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The probes' control programs as numbered operations with operands, reciprocals and each opcode's operand counts."""
+    """The probes' control programs as numbered operations with operands, reciprocals and known operand counts."""
     return program_features(load_table(spark, tables_dir, "sensor_readings"), "reading_id", "control_program")

@@ -27,12 +27,14 @@ VOWELS = "aeiouăâî"
 ENCODED_LENGTH = 47
 CUT_TOLERANCE = 1e-9
 
+_PAGE_AND_PLACE = r"(?:\A|_)([0-9]{1,9})_([0-9]{1,9})\z"
+
 
 def word_shape() -> dict[str, Column]:
     """Where a word stands and what it looks like. A null word is empty, and a malformed id has no page or place."""
     word = or_empty("word")
     mark, vowel = f"[{literal_pattern(ASCII_PUNCTUATION)}]", f"[{VOWELS}{VOWELS.upper()}]"
-    page, place = (first_match("word_id", r"(?:\A|_)([0-9]{1,9})_([0-9]{1,9})\z", group).cast("int") for group in (1, 2))
+    page, place = (first_match("word_id", _PAGE_AND_PLACE, group).cast("int") for group in (1, 2))
     return {
         "page": page,
         "place": place,
@@ -51,13 +53,15 @@ def word_shape_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every read word's position and shape, with its length scaled by the train words."""
     readings, shape = load_table(spark, tables_dir, "word_readings"), word_shape()
     (lengths,) = column_stats(in_split(readings, "train"), [shape["chars"]])
-    return readings.withColumns(shape).select("datapoint_id", *shape, sample_score("chars", lengths).alias("chars_scaled"))
+    shaped = readings.withColumns(shape).select("datapoint_id", *shape)
+    return shaped.withColumn("chars_scaled", sample_score("chars", lengths))
 
 
 def encode_characters(readings: DataFrame, vocabulary_dir: str) -> DataFrame:
     """Each word as a fixed-length list of character ids, 0 being padding. The ids are written to ``vocabulary_dir``."""
     alphabet = alphabet_of(readings, "word", always="-")
-    write_csv(small_table(readings.sparkSession, enumerate(alphabet, 1), "char_id int, character string"), vocabulary_dir)
+    vocabulary = small_table(readings.sparkSession, enumerate(alphabet, 1), "char_id int, character string")
+    write_csv(vocabulary, vocabulary_dir)
     word = or_empty("word")
     return readings.select(
         "datapoint_id",

@@ -38,7 +38,8 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> JobResult:
     )
     scored = anomaly.transform(failure.with_chance_of(encoder.encode(held_out(readings)), "failure_probability"))
     predicted = flag(F.col("failure_probability") >= 0.5).alias("predicted_failure")
-    scored = materialize(scored.select("reading_id", "split", "failure_probability", predicted, "predicted_score", *LABELS))
+    estimates = ("failure_probability", predicted, "predicted_score")
+    scored = materialize(scored.select("reading_id", "split", *estimates, *LABELS))
 
     answers = row_answers(in_split(scored, "test"), "reading_id", {1: "predicted_failure", 2: "predicted_score"})
     write_answers(f"{output_dir}/answers", answers)

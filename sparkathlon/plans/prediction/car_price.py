@@ -25,7 +25,8 @@ def quality_report(listings: DataFrame) -> dict:
     nulls = F.array(*(F.isnull(name) for name in ADVERT_COLUMNS))
     flagged = clean_listings(in_split(listings, "train", "valid", "test").withColumn("nulls", nulls))
     counts = (F.count_if(F.col("nulls")[place]).alias(name) for place, name in enumerate(ADVERT_COLUMNS))
-    splits = {row.split: row for row in flagged.groupBy("split").agg(F.count_if("abnormal").alias("abnormal"), *counts).collect()}
+    per_split = flagged.groupBy("split").agg(F.count_if("abnormal").alias("abnormal"), *counts)
+    splits = {row.split: row for row in per_split.collect()}
     compared = [split for split in ("train", "test") if split in splits]
     return {
         "abnormal_listings": {split: splits[split].abnormal for split in sorted(splits)},

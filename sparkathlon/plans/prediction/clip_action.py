@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkathlon.functions.vectors import mean_of_vectors
 from sparkathlon.learning.features import as_features
-from sparkathlon.learning.supervised import fit_classifier, forest, logistic
+from sparkathlon.learning.supervised import Classifier, fit_classifier, forest, logistic
 from sparkathlon.operators.metrics import accuracy
 from sparkathlon.operators.profiling import sequence_profile
 from sparkathlon.operators.scaling import vector_scores
@@ -25,7 +25,7 @@ ENSEMBLE = {"linear": lambda: logistic(penalty=1e-2), "forest": lambda: forest(t
 
 
 def summarise_clips(frames: DataFrame) -> DataFrame:
-    """One row per clip: its ``frames``, the split and labels of its first frame, and its ``statistics`` as one array."""
+    """One row per clip: its ``frames``, the split and labels of its first frame, and its ``statistics``."""
     frames = materialize(frames.distinct())
     first = F.min_by(F.struct("split", *TARGETS.values()), "frame_number").alias("first")
     clips = frames.groupBy("clip_id").agg(first, F.count("*").alias("frames")).select("clip_id", "first.*", "frames")
@@ -34,21 +34,29 @@ def summarise_clips(frames: DataFrame) -> DataFrame:
     return clips.join(tracks.agg(F.flatten(F.sort_array(per_joint)["values"]).alias("statistics")), "clip_id")
 
 
+def with_ensemble_vote(clips: DataFrame, target: str, models: list[Classifier]) -> DataFrame:
+    """Add the mean of the models' probabilities for a target, and the class that this mean favours."""
+    votes = [f"{target}_vote_{place}" for place in range(len(models))]
+    for vote, model in zip(votes, models):
+        clips = model.with_probabilities(clips, vote)
+    averaged = clips.withColumn(f"{target}_probabilities", mean_of_vectors(*votes))
+    return averaged.withColumn(f"predicted_{target}", models[0].most_likely(f"{target}_probabilities"))
+
+
 def run(spark: SparkSession, input_dir: str, output_dir: str) -> JobResult:
     """Read the frames' CSV splits; write ``answers`` and ``report.json``."""
     clips = materialize(summarise_clips(read_splits(spark, input_dir, SCHEMAS["clip_frames"])))
     size = len(JOINTS) * len(STATISTICS)
     clips = clips.select("*", as_features(vector_scores(in_split(clips, "train"), "statistics", size), size))
 
-    def fit(member: tuple[str, str]):
-        return member, fit_classifier(in_split(clips, "train"), "clip_id", TARGETS[member[0]], ENSEMBLE[member[1]]())
+    def fit(member: tuple[str, str]) -> Classifier:
+        target, learner = member
+        return fit_classifier(in_split(clips, "train"), "clip_id", TARGETS[target], ENSEMBLE[learner]())
 
-    models, scored = dict(concurrently(spark, fit, product(TARGETS, ENSEMBLE))), held_out(clips)
+    members = list(product(TARGETS, ENSEMBLE))
+    models, scored = dict(zip(members, concurrently(spark, fit, members))), held_out(clips)
     for target in TARGETS:
-        for learner in ENSEMBLE:
-            scored = models[target, learner].with_probabilities(scored, f"{target}_{learner}")
-        scored = scored.withColumn(f"{target}_probabilities", mean_of_vectors(*(f"{target}_{name}" for name in ENSEMBLE)))
-        scored = scored.withColumn(f"predicted_{target}", models[target, "linear"].most_likely(f"{target}_probabilities"))
+        scored = with_ensemble_vote(scored, target, [models[target, learner] for learner in ENSEMBLE])
     columns = ("clip_id", "split", "frames", "action_probabilities", "predicted_action", "predicted_camera")
     scored = materialize(scored.select(*columns, *TARGETS.values()))
 

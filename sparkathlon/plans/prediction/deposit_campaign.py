@@ -24,7 +24,8 @@ BOUNDARY_SLOPE, BOUNDARY_INTERCEPT = 10.0, -1.0
 
 def contact_side(test: DataFrame, scaling: Standardiser) -> Column:
     """The side of the boundary that a contact lies on, in the test contacts' own principal plane."""
-    numbers = F.array(*(scaling.scaled(name) if scaling.stats[name].deviation else F.lit(0.0) for name in CONTACT_NUMBERS))
+    scores = (scaling.scaled(name) if scaling.stats[name].deviation else F.lit(0.0) for name in CONTACT_NUMBERS)
+    numbers = F.array(*scores)
     plane = PrincipalComponents.of(vector_moments(test, numbers, len(CONTACT_NUMBERS)), 2).project(numbers)
     return below_line(plane[0], plane[1], BOUNDARY_SLOPE, BOUNDARY_INTERCEPT)
 
@@ -48,7 +49,7 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> JobResult:
         F.lit(second_month).cast("string").alias("second_month"),
         F.zeroifnull("predicted").alias("predicted"),
         side.alias("side"),
-        "deposit",
+        binary_label("deposit").alias("deposit"),
     )
     scored = materialize(scored)
 

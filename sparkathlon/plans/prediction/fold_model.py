@@ -36,10 +36,11 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> JobResult:
     """Read the contacts' CSV splits; write ``predictions`` and ``report.json``."""
     contacts = read_contest(spark, input_dir, "bank_contacts", "contact_id", *CONTACT_NUMBERS, "deposit")
     train = in_split(contacts, "train")
+    labelled = train.where(F.col("deposit").isin(0, 1))
     scaling, folded = side_by_side(
         spark,
         lambda: Standardiser.fit_with_medians(train, CONTACT_NUMBERS),
-        lambda: materialize(consecutive_folds(train.where(F.col("deposit").isin(0, 1)), ["contact_id"], FOLDS, ["deposit"])),
+        lambda: materialize(consecutive_folds(labelled, ["contact_id"], FOLDS, ["deposit"])),
     )
     was_null = F.array(*(finite_or_null(name).isNull().cast("double") for name in CONTACT_NUMBERS))
     features = as_features(F.concat(scaling.vector(), was_null), 2 * len(CONTACT_NUMBERS))

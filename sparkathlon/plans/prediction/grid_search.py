@@ -48,7 +48,8 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> JobResult:
     predicted = moments.estimate(best, inputs).alias("predicted_price")
     priced = materialize(encoder.encode(held_out(listings)).select("listing_id", "split", "price", predicted))
     write_predictions(priced, output_dir, "listing_id", "predicted_price")
-    valid_error = in_split(priced, "valid").where(has_price()).agg(mean_absolute_error("price", "predicted_price")).first()[0]
+    valid = in_split(priced, "valid").where(has_price())
+    valid_error = valid.agg(mean_absolute_error("price", "predicted_price")).first()[0]
     results = ((str(one), errors[one], means[one], one == best, valid_error if one == best else None) for one in GRID)
     report = {"best_setting": str(best), "valid_error": valid_error}
     return JobResult(small_table(spark, results, _RESULTS), report).reported(output_dir)

@@ -65,18 +65,15 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> JobResult:
         lambda: class_figures(train),
     )
     scored = model.with_prediction(encoder.encode(held_out(readings)), "predicted").withColumn("distance", distance)
-    scored = scored.select(
-        *("reading_id", "split", "distance"),
-        band(F.bround("distance", 2), limits, RISK_BANDS).alias("risk_band"),
-        F.coalesce("predicted", F.lit(HAZARDS[0])).alias("predicted"),
-        "hazard",
-    )
-    scored = materialize(scored)
+    rounded = F.bround("distance", 2)
+    risk_band = band(rounded, limits, RISK_BANDS).alias("risk_band")
+    predicted = F.coalesce("predicted", F.lit(HAZARDS[0])).alias("predicted")
+    scored = materialize(scored.select("reading_id", "split", "distance", risk_band, predicted, "hazard"))
 
     write_answers(
         f"{output_dir}/answers",
         summary_answers(spark, ((1, name, figure) for name, figure in figures.items())),
-        row_answers(in_split(scored, "test"), "reading_id", {2: F.bround("distance", 2), 3: "risk_band", 4: "predicted"}),
+        row_answers(in_split(scored, "test"), "reading_id", {2: rounded, 3: "risk_band", 4: "predicted"}),
     )
     report = {
         "watched_measurements": watched,

@@ -23,7 +23,8 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> JobResult:
 
     priced = held_out(listings).withColumn("predicted_price", model.expression(inputs))
     write_predictions(priced, output_dir, "listing_id", "predicted_price")
-    rmse = in_split(priced, "valid").where(has_price()).agg(F.sqrt(mean_squared_error("price", "predicted_price"))).first()[0]
+    valid = in_split(priced, "valid").where(has_price())
+    rmse = valid.agg(F.sqrt(mean_squared_error("price", "predicted_price"))).first()[0]
     rows = priced.select("listing_id", "split", "predicted_price", F.lit(rmse).cast("double").alias("valid_rmse"))
     return JobResult(rows, {"valid_rmse": rmse}).reported(output_dir)
 

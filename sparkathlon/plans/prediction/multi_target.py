@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,14 +23,15 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> JobResult:
     encoder = FeatureEncoder.fit(in_split(readings, "train"), INPUTS)
     readings = encoder.encode(readings)
 
-    def fit(target: str):
+    def fit(target: str) -> PipelineModel:
         learner = forest_regressor(trees=10, depth=6)
         return fit_regressor(in_split(readings, "train"), "reading_id", target, learner, f"estimated_{target}")
 
     scored = held_out(readings)
     for model in concurrently(spark, fit, TARGETS):
         scored = model.transform(scored)
-    scored = scored.select("reading_id", "split", F.array(*(f"estimated_{target}" for target in TARGETS)).alias("predicted"))
+    estimates = F.array(*(f"estimated_{target}" for target in TARGETS))
+    scored = scored.select("reading_id", "split", estimates.alias("predicted"))
     scored = materialize(scored.withColumn("answer", vector_to_text("predicted", ";")))
     write_answers(f"{output_dir}/answers", row_answers(in_split(scored, "test"), "reading_id", {1: "answer"}))
     return JobResult(scored)

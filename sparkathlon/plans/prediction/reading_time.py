@@ -27,9 +27,9 @@ _SPOT = ["text_name", "page", "place"]
 def with_neighbours(words: DataFrame) -> DataFrame:
     """Add the lengths of the words before and after. They are joined by position, so a long text needs no window."""
     lengths = words.dropna(subset=_SPOT).groupBy(*_SPOT).agg(F.max("chars").alias("chars"))
-    offered = lengths.withColumn("offset", F.explode(F.lit(list(NEIGHBOURS.values()))))
-    around = (F.max(F.when(F.col("offset") == offset, F.col("chars"))).alias(name) for name, offset in NEIGHBOURS.items())
-    neighbours = offered.withColumn("place", F.col("place") - F.col("offset")).groupBy(*_SPOT).agg(*around)
+    offered, offset = lengths.withColumn("offset", F.explode(F.lit(list(NEIGHBOURS.values())))), F.col("offset")
+    around = (F.max(F.when(offset == step, F.col("chars"))).alias(name) for name, step in NEIGHBOURS.items())
+    neighbours = offered.withColumn("place", F.col("place") - offset).groupBy(*_SPOT).agg(*around)
     return lookup(words, materialize(neighbours), _SPOT)
 
 
@@ -38,15 +38,16 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> JobResult:
     word = or_empty("word")
     inputs = word_shape() | {"vowels": count_characters(word, VOWELS), "accents": F.octet_length(word) - F.length(word)}
     kept = ("datapoint_id", "text_name", "participant_id", "reading_ms")
-    words = read_contest(spark, input_dir, "word_readings", *kept, *(value.alias(name) for name, value in inputs.items()))
+    words = read_contest(spark, input_dir, "word_readings", *kept, *(inputs[name].alias(name) for name in inputs))
     values = [F.coalesce(F.col(name).cast("double"), F.lit(MISSING)) for name in (*inputs, *NEIGHBOURS)]
     examples = materialize(with_neighbours(words).select("split", *kept, as_features(F.array(*values), len(values))))
 
     train, model_dir = in_split(examples, "train"), f"{output_dir}/model"
     fit_regressor(train, "datapoint_id", "reading_ms", forest_regressor(), "raw_ms").save(model_dir)
-    estimates = materialize(PipelineModel.load(model_dir).transform(held_out(examples)).select("split", *kept, "raw_ms"))
+    estimates = PipelineModel.load(model_dir).transform(held_out(examples)).select("split", *kept, "raw_ms")
+    marked = with_skip_threshold(materialize(estimates), "raw_ms", skipped_share(train))
     predicted = F.when(F.col("raw_ms") < F.col("threshold"), 0.0).otherwise(F.col("raw_ms"))
-    scored = materialize(with_skip_threshold(estimates, "raw_ms", skipped_share(train)).withColumn("predicted_ms", predicted))
+    scored = materialize(marked.withColumn("predicted_ms", predicted))
 
     write_answers(f"{output_dir}/answers", row_answers(in_split(scored, "test"), "datapoint_id", {1: "predicted_ms"}))
     valid = in_split(scored, "valid").where(is_finite("reading_ms")).agg(

@@ -17,7 +17,8 @@ INLIER_DEVIATIONS = 0.275
 
 def fit_energy_surface(train: DataFrame, terms: list[Column], threshold: float) -> tuple[list[float], Column]:
     """The weights of the robust surface over these terms, and its value at a reading."""
-    weights = fit_robust_surface(train.where(is_finite(*SURFACE_COLUMNS)), "reading_id", terms, "flux_energy", threshold)
+    complete = train.where(is_finite(*SURFACE_COLUMNS))
+    weights = fit_robust_surface(complete, "reading_id", terms, "flux_energy", threshold)
     return weights, total(term * weight for term, weight in zip(terms, weights))
 
 

@@ -24,7 +24,8 @@ def sound_features() -> list[Column]:
     sounds = or_empty("resonance_str")
     noise = list_tokens("noise", all_matches(sounds, any_of_pattern(NOISE_WORDS)))
     pieces = F.concat(noise, *(list_tokens("chunk", chunks(sounds, size)) for size in CHUNK_SIZES))
-    return [F.length(sounds).alias("length"), contains_any(sounds, NOISE_WORDS).alias("is_noisy"), pieces.alias("pieces")]
+    is_noisy = contains_any(sounds, NOISE_WORDS)
+    return [F.length(sounds).alias("length"), is_noisy.alias("is_noisy"), pieces.alias("pieces")]
 
 
 def run(spark: SparkSession, input_dir: str, output_dir: str) -> JobResult:
@@ -40,8 +41,8 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> JobResult:
     on_surface = F.when(is_judged, flag(F.abs(F.col("flux_energy") - surface) <= SIGNAL_TOLERANCE))
     labelled = encoder.encode(readings.withColumn("on_surface", on_surface))
     model = fit_classifier(in_split(labelled, "train"), "reading_id", "on_surface", logistic(penalty=1e-2))
-    scored = model.with_prediction(labelled, "predicted")
-    scored = materialize(scored.select("reading_id", "split", "on_surface", F.zeroifnull("predicted").alias("predicted")))
+    scored = model.with_prediction(labelled, "predicted").fillna({"predicted": 0})
+    scored = materialize(scored.select("reading_id", "split", "on_surface", "predicted"))
 
     write_answers(f"{output_dir}/answers", row_answers(in_split(scored, "test"), "reading_id", {1: "predicted"}))
     valid = in_split(scored, "valid").agg(matthews(*binary_counts("on_surface", "predicted")))

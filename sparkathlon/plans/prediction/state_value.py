@@ -14,7 +14,9 @@ from sparkathlon.sources.delimited import read_csv
 from sparkathlon.sources.tables import SCHEMAS
 
 
-def run(spark: SparkSession, input_dir: str, output_dir: str, discount: float = 0.99, tolerance: float = 1e-3) -> JobResult:
+def run(
+    spark: SparkSession, input_dir: str, output_dir: str, discount: float = 0.99, tolerance: float = 1e-3
+) -> JobResult:
     """Read the CSV folders ``log`` and ``asked_states``; write those states' ``answers`` and ``report.json``."""
     log = read_csv(spark, f"{input_dir}/log", SCHEMAS["state_transitions"], line_breaks=False)
     asked = read_csv(spark, f"{input_dir}/asked_states", "state_id bigint", line_breaks=False)

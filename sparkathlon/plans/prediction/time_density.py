@@ -33,6 +33,7 @@ def run(spark: SparkSession, input_dir: str, output_dir: str, footer_start: str
     encoder = FeatureEncoder.fit(train, ["crowding", *MEASUREMENTS])
     model = fit_classifier(encoder.encode(train), "reading_id", binary_label("failure"), logistic())
     scored = model.with_chance_of(encoder.encode(held_out(readings)), "probability")
-    scored = materialize(scored.select("reading_id", "split", "neighbours", F.bround("probability", 4).alias("probability")))
+    probability = F.bround("probability", 4).alias("probability")
+    scored = materialize(scored.select("reading_id", "split", "neighbours", probability))
     write_predictions(scored, output_dir, "reading_id", "probability")
     return JobResult(scored)

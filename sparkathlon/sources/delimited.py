@@ -78,7 +78,8 @@ def read_splits(spark: SparkSession, folder: str, schema: str | StructType, sepa
     files = [name for name in children(spark, folder) if name.endswith(".csv") and not name.startswith("split=")]
     if not files:
         # Spark reads the folder of an empty split name back as null.
-        return read_csv(spark, folder, declared, separator).withColumn("split", or_empty("split")).select(*declared.names)
+        rows = read_csv(spark, folder, declared, separator).withColumn("split", or_empty("split"))
+        return rows.select(*declared.names)
     stored = StructType([field for field in declared if field.name != "split"])
     parts = (
         read_csv(spark, f"{folder}/{name}", stored, separator).withColumn("split", F.lit(name.removesuffix(".csv")))

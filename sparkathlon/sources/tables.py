@@ -70,7 +70,8 @@ GRADES = ("no_relevant", "relevant_minus", "relevant", "relevant_plus")
 
 def csv_schema(name: str) -> StructType:
     """The columns that a table has in CSV files: all but its vectors."""
-    return StructType([field for field in StructType.fromDDL(SCHEMAS[name]) if not isinstance(field.dataType, ArrayType)])
+    fields = StructType.fromDDL(SCHEMAS[name])
+    return StructType([field for field in fields if not isinstance(field.dataType, ArrayType)])
 
 
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -34,8 +34,8 @@ def _possible_neighbours(days: DataFrame, stored: DataFrame, day_ends: DataFrame
 
 def _differences(new: DataFrame, neighbours: DataFrame) -> DataFrame:
     """The changes of the new pings, and of the stored ones that now follow a new one."""
-    pings = materialize(new.withColumn("is_new", F.lit(True)).unionByName(neighbours.withColumn("is_new", F.lit(False))))
-    chained = with_previous(pings, "previous", [*_ORDER, "speed_kmh", "is_new"], _ORDER, ["vehicle_id"])
+    pings = new.withColumn("is_new", F.lit(True)).unionByName(neighbours.withColumn("is_new", F.lit(False)))
+    chained = with_previous(materialize(pings), "previous", [*_ORDER, "speed_kmh", "is_new"], _ORDER, ["vehicle_id"])
     return chained.where(F.col("is_new") | F.col("previous.is_new")).select(
         *PING,
         F.col("previous.ping_id").alias("previous_ping_id"),

@@ -34,7 +34,8 @@ def absorb_pings(table: UpsertTable, pings: DataFrame, batch: int) -> None:
         F.count("*").alias("pings"),
     )
     # A session's end only ever moves later, so this filter, which skips old files, keeps the newest version.
-    recent = table.history(before=batch).where(F.col("session_end") >= pings.agg(F.min("recorded_at") - silence).scalar())
+    is_recent = F.col("session_end") >= pings.agg(F.min("recorded_at") - silence).scalar()
+    recent = table.history(before=batch).where(is_recent)
     stored = materialize(table.current(recent.join(pings.select("vehicle_id").distinct(), "vehicle_id", "left_semi")))
     intervals = stored.unionByName(slots.drop("slot"))
     merged = merge_intervals(intervals, "vehicle_id", "session_start", "session_end", silence, ["pings"])
