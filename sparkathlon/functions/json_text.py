@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sparkathlon.functions.columns import ColumnOrName, as_column
+from sparkathlon.functions.columns import ColumnOrName, as_column, let
 
 JSON_INTEGER = r"-?(?:0|[1-9][0-9]*+)"
 JSON_NUMBER = rf"{JSON_INTEGER}(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
@@ -50,14 +50,20 @@ def is_one_json_value(text: ColumnOrName) -> Column:
     return (alone == 1) & (followed == 2)
 
 
-def integer_field_of_objects(text: ColumnOrName, field: str) -> Column:
-    """The values of ``field`` that are integers, in a JSON list of objects."""
-    items = F.from_json(text, "array<variant>", _STRICT)
+def object_list(text: ColumnOrName) -> Column:
+    """A JSON list of objects, as an array of variants."""
+
+    def if_all_objects(items: Column) -> Column:
+        return F.when(F.forall(items, lambda item: F.schema_of_variant(item).startswith("OBJECT")), items)
+
     is_list = as_column(text).rlike(rf"\A{_GAP}\[") & is_one_json_value(text)
-    all_objects = F.forall(items, lambda item: F.coalesce(F.schema_of_variant(item).startswith("OBJECT"), F.lit(False)))
-    values = F.transform(items, lambda item: F.try_variant_get(item, f"$.{field}", "variant"))
-    integers = F.filter(values, lambda value: F.schema_of_variant(value) == "BIGINT").cast("array<bigint>")
-    return F.when(is_list & all_objects, integers)
+    return F.when(is_list, let(F.from_json(text, "array<variant>", _STRICT), if_all_objects))
+
+
+def integer_member(variant: ColumnOrName, name: str) -> Column:
+    """An object's member as an int; null unless it is written as an integer that fits one."""
+    member = F.try_variant_get(variant, f"$.{name}", "variant")
+    return F.when(F.schema_of_variant(member) == "BIGINT", member.try_cast("int"))
 
 
 def object_fields(text: ColumnOrName) -> Column:

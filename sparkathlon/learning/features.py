@@ -21,7 +21,7 @@ VOCABULARY_SIZE = 512
 def category_tokens(categories: Sequence[str]) -> Column:
     """One 'name=value' token for each category. A missing value is a category of its own."""
     values = {name: F.coalesce(F.col(name).cast("string"), F.lit(MISSING_CATEGORY)) for name in categories}
-    return F.array(*(F.concat(F.lit(f"{name}="), value) for name, value in values.items()))
+    return F.array(*(F.concat(F.lit(f"{name}="), value) for name, value in values.items())).cast("array<string>")
 
 
 def list_tokens(name: str, entries: Column) -> Column:

@@ -77,7 +77,7 @@ def _step(points: DataFrame, expect: _Expectation) -> tuple[float, GaussianMixtu
         return log_densities.sum(), [Moments.of(rows, weights) for weights in memberships.T]
 
     def merge(left: tuple, right: tuple) -> tuple[float, list[Moments]]:
-        return left[0] + right[0], [a.merge(b) for a, b in zip(left[1], right[1])]
+        return left[0] + right[0], list(map(Moments.merge, left[1], right[1]))
 
     log_density, components = fold_batches(points, summarise, merge)
     return log_density / sum(part.count for part in components), GaussianMixture(components)

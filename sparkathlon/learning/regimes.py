@@ -1,0 +1,75 @@
+"""Telling which of two linear models produced each row, when neither model is known (Späth, 1979).
+
+Rows go to the model that fits them better, and each model is refitted on its rows, until no row changes sides.
+Both halves of a step share one scan.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sparkathlon.functions.columns import ColumnOrName
+from sparkathlon.learning.kmeans import squared_lengths
+from sparkathlon.learning.linear import LinearModel
+from sparkathlon.operators.batches import fold_batches, map_vectors, to_matrix
+from sparkathlon.operators.moments import Moments, vector_moments
+from sparkathlon.runtime import materialize
+
+MAX_STEPS = 200
+LEAST_GAIN = 1e-6
+
+
+@dataclass(frozen=True)
+class _Rival:
+    """A model with the places, in a row, of its own inputs and of the common targets."""
+
+    inputs: np.ndarray
+    targets: np.ndarray
+    model: LinearModel | None = None
+
+    def refitted(self, moments: Moments) -> _Rival:
+        own = moments.only(np.concatenate([self.inputs, self.targets]))
+        return _Rival(self.inputs, self.targets, LinearModel.solve(own, len(self.targets)))
+
+    def errors(self, rows: np.ndarray) -> np.ndarray:
+        return squared_lengths(self.model.apply(rows[:, self.inputs]) - rows[:, self.targets])
+
+
+def _all_errors(rivals: list[_Rival], rows: np.ndarray) -> np.ndarray:
+    return np.column_stack([rival.errors(rows) for rival in rivals])
+
+
+def _step(rows: DataFrame, rivals: list[_Rival]) -> tuple[float, list[_Rival]]:
+    """The summed error with every row at its better model, and the models refitted on those rows."""
+
+    def summarise(batch: pa.RecordBatch) -> tuple[float, list[Moments]]:
+        matrix = to_matrix(batch["row"])
+        errors = _all_errors(rivals, matrix)
+        memberships = np.eye(len(rivals))[errors.argmin(axis=1)]
+        return errors.min(axis=1).sum(), [Moments.of(matrix, weights) for weights in memberships.T]
+
+    def merge(left: tuple, right: tuple) -> tuple[float, list[Moments]]:
+        return left[0] + right[0], list(map(Moments.merge, left[1], right[1]))
+
+    error, parts = fold_batches(rows, summarise, merge)
+    return error, [rival.refitted(part) if part.count else rival for rival, part in zip(rivals, parts)]
+
+
+def rival_model_errors(df: DataFrame, inputs: list[list[ColumnOrName]], targets: list[ColumnOrName]) -> Column:
+    """Fit one model for each list of ``inputs`` to finite rows; gives a row's squared error under each, as an array."""
+    groups = [*inputs, targets]
+    row, ends = F.array(*(column for group in groups for column in group)), np.cumsum([len(one) for one in groups])
+    *input_places, target_places = np.split(np.arange(ends[-1]), ends[:-1])
+    rows = materialize(df.select(row.alias("row")))
+    everything = vector_moments(rows, "row", ends[-1])
+    rivals, reached = [_Rival(places, target_places).refitted(everything) for places in input_places], np.inf
+    for _ in range(MAX_STEPS if everything.count else 0):
+        before, (reached, rivals) = reached, _step(rows, rivals)
+        if reached >= before * (1 - LEAST_GAIN):
+            break
+    return map_vectors(lambda matrix: _all_errors(rivals, matrix), row, "array<double>")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -52,7 +52,7 @@ def forest_regressor(trees: int = 20, depth: int = 7) -> RandomForestRegressor:
 
 def boosted_regressor(trees: int = 10, depth: int = 4) -> GBTRegressor:
     """Boosted trees for numbers."""
-    return GBTRegressor(maxIter=trees, maxDepth=depth, stepSize=0.2, minInstancesPerNode=20, seed=DEFAULT_SEED)
+    return GBTRegressor(maxIter=trees, maxDepth=depth, stepSize=0.25, minInstancesPerNode=20, seed=DEFAULT_SEED)
 
 
 def _training_rows(examples: DataFrame, key: str, rows: int) -> DataFrame:
@@ -80,6 +80,10 @@ class Classifier:
         scored = model.setRawPredictionCol("_margins").setPredictionCol("_place").transform(df)
         return scored.select(*df.columns, chances.alias(name))
 
+    def place_of(self, label: ColumnOrName) -> Column:
+        """A label's place, from 0, among the classes; -1 if it is none of them."""
+        return (F.array_position(constant(self.classes, f"array<{self.class_type}>"), as_column(label)) - 1).cast("int")
+
     def most_likely(self, probabilities: ColumnOrName) -> Column:
         """The class with the largest probability; the smallest on ties."""
         return F.get(constant(self.classes, f"array<{self.class_type}>"), argmax(probabilities))
@@ -103,17 +107,17 @@ def fit_classifier(
     counts = dict(labelled.groupBy("class").count().orderBy("class").limit(MAX_CLASSES + 1).collect())
     if len(counts) > MAX_CLASSES:
         raise ValueError(f"{label} has more than {MAX_CLASSES} classes")
+    untrained = Classifier(list(counts), class_type, None)
     if len(counts) < 2:
-        return Classifier(list(counts), class_type, None)
+        return untrained
 
-    rows = sum(counts.values())
-    place = F.array_position(constant(list(counts), f"array<{class_type}>"), F.col("class")) - 1
+    rows, place = sum(counts.values()), untrained.place_of("class")
     weights = constant([rows / len(counts) / count for count in counts.values()], "array<double>")
     nominal = {"ml_attr": {"type": "nominal", "num_vals": len(counts)}}
     coded = place.cast("double").alias("label", metadata=nominal)
     examples = labelled.select(key, FEATURES, coded, weights[place].alias("weight"))
     learner = learner.copy().setWeightCol("weight") if balanced else learner
-    return Classifier(list(counts), class_type, learner.fit(_training_rows(examples, key, rows)))
+    return replace(untrained, model=learner.fit(_training_rows(examples, key, rows)))
 
 
 def fit_regressor(train: DataFrame, key: str, target: ColumnOrName, learner: Estimator, name: str) -> PipelineModel:

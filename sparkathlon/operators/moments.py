@@ -56,10 +56,9 @@ class Moments:
         deviations = np.sqrt(np.diag(self.covariance(ddof=0)))
         return np.where(deviations > 0, deviations, 1.0)
 
-    def standardised(self) -> Moments:
-        """The moments that the rows have once they are standardised."""
-        deviations = self.deviations()
-        return Moments(self.count, np.zeros_like(self.mean), self.scatter / np.outer(deviations, deviations))
+    def only(self, places: np.ndarray) -> Moments:
+        """The moments of some of the dimensions."""
+        return Moments(self.count, self.mean[places], self.scatter[np.ix_(places, places)])
 
 
 def grouped_moments(

@@ -22,6 +22,7 @@ from pyspark.sql.types import ArrayType
 
 from sparkathlon.functions.columns import ColumnOrName, as_column
 from sparkathlon.functions.numeric import row_sum
+from sparkathlon.operators.reshape import with_costly_columns
 from sparkathlon.runtime import materialize, parallelism
 
 SLICES_PER_TASK = 4
@@ -70,14 +71,13 @@ def _sample_bounds(keyed: DataFrame) -> tuple[Column, int]:
     return F.sort_array(F.from_json(F.lit(text), ArrayType(keyed.schema[_KEY].dataType))), count
 
 
-def _bounds_up_to(key: Column, bounds: Column, count: int) -> Column:
-    """The number of bounds at or below the key, by binary search."""
-    steps = F.lit([2**power for power in range(max(count.bit_length(), 1) - 1, -1, -1)])
-
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, found + step - 1) <= key, found + step).otherwise(found)
-
-    return F.aggregate(steps, F.lit(0), advance)
+def _with_slice(keyed: DataFrame, bounds: Column, count: int) -> DataFrame:
+    """Add the number of bounds at or below the row's key. Each step of the binary search is one projection."""
+    searched, found = keyed.withColumn("_found", F.lit(0)), F.col("_found")
+    for power in reversed(range(count.bit_length())):
+        is_reached = F.get(bounds, found + (2**power - 1)) <= F.col(_KEY)
+        searched = searched.withColumn("_found", F.when(is_reached, found + 2**power).otherwise(found))
+    return with_costly_columns(searched, {_SLICE: found})
 
 
 def _slice(df: DataFrame, order_by: Sequence[ColumnOrName], group_by: Sequence[str]) -> _Slices:
@@ -85,8 +85,7 @@ def _slice(df: DataFrame, order_by: Sequence[ColumnOrName], group_by: Sequence[s
     group = F.struct(*group_by) if group_by else F.lit(0)
     keyed = df.withColumns({_GROUP: group, **order}).withColumn(_KEY, F.struct(_GROUP, *order))
     bounds, count = _sample_bounds(keyed)
-    number = F.coalesce(_bounds_up_to(F.col(_KEY), bounds, count), F.lit(0))
-    return _Slices(keyed.withColumn(_SLICE, number), list(order), bounds)
+    return _Slices(_with_slice(keyed, bounds, count), list(order), bounds)
 
 
 def running_totals(

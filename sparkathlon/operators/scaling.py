@@ -87,4 +87,4 @@ class Standardiser:
 
     def vector(self, columns: Sequence[str] | None = None) -> Column:
         """The standard scores of some or all of the fitted columns as one array."""
-        return F.array(*(self.scaled(name) for name in columns or self.stats))
+        return F.array(*(self.scaled(name) for name in columns or self.stats)).cast("array<double>")

@@ -56,7 +56,10 @@ class TfidfEncoder:
         """Learn the ``size`` most frequent terms and their document frequencies."""
         listed = materialize(documents.select(terms.alias("_terms")))
         counter = fit_term_counter(listed, "_terms", "_counts", size)
-        idf = IDF(inputCol="_counts").fit(counter.transform(listed)).idf.toArray() + 1
+        if listed.isEmpty():
+            idf = [1.0]
+        else:
+            idf = IDF(inputCol="_counts").fit(counter.transform(listed)).idf.toArray() + 1
         weighting = ElementwiseProduct(scalingVec=idf, inputCol="_counts", outputCol="_weighted")
         normalizer = Normalizer(inputCol="_weighted", outputCol="_unit")
         return TfidfEncoder(terms, PipelineModel([counter, weighting, normalizer]))

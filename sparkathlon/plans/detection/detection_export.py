@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkathlon.functions.boxes import corners_to_extent
-from sparkathlon.functions.json_text import integer_field_of_objects
+from sparkathlon.functions.json_text import integer_member, object_list
 from sparkathlon.operators.encoding import numbered_values
 from sparkathlon.operators.joins import lookup
 from sparkathlon.plans.detection.cells import read_images
@@ -19,8 +19,8 @@ from sparkathlon.sources.tables import SCHEMAS
 
 def known_categories(train: DataFrame) -> DataFrame:
     """Every annotated ``category_id`` with its ``class_index``. Indexes start at 1, since 0 means background."""
-    annotated = train.select(F.explode(integer_field_of_objects("annotation", "category_id")).alias("category_id"))
-    categories = annotated.select(F.col("category_id").try_cast("int"))
+    annotated = train.select(F.explode(object_list("annotation")).alias("object"))
+    categories = annotated.select(integer_member("object", "category_id").alias("category_id"))
     return numbered_values(categories, "category_id", "class_index", start=1)
 
 

@@ -1,16 +1,21 @@
-"""Choosing inputs for the deposit model."""
+"""Choosing inputs and a learner for the deposit model."""
 
 from __future__ import annotations
 
+from pyspark.ml.classification import LinearSVC, MultilayerPerceptronClassifier
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sparkathlon.learning.features import FeatureEncoder, category_tokens
-from sparkathlon.learning.supervised import fit_classifier, forest
+from sparkathlon.functions.hashing import DEFAULT_SEED
+from sparkathlon.learning.features import FEATURES, FeatureEncoder, category_tokens
+from sparkathlon.learning.supervised import boosted_trees, fit_classifier, forest, logistic
+from sparkathlon.operators.metrics import accuracy, cross_entropy
 from sparkathlon.plans.job import binary_label, in_split
-from sparkathlon.runtime import small_table
+from sparkathlon.runtime import concurrently, materialize, small_table
 from sparkathlon.sources.tables import CONTACT_CATEGORIES, CONTACT_NUMBERS, load_table
 
 KEPT_FEATURES = 5
+HIDDEN_UNITS = 8
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,3 +34,28 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranked = enumerate(sorted(reliance, key=lambda name: (-reliance[name], name)), 1)
     rows = ((name, reliance[name], place, place <= KEPT_FEATURES) for place, name in ranked)
     return small_table(spark, rows, "feature string, importance double, place int, kept boolean")
+
+
+def learner_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five kinds of classifier fitted on the same train contacts, ranked by their cross-entropy on the valid ones."""
+    contacts = load_table(spark, tables_dir, "bank_contacts").where(F.col("deposit").isin(0, 1))
+    encoder = FeatureEncoder.fit(in_split(contacts, "train"), CONTACT_NUMBERS, category_tokens(CONTACT_CATEGORIES))
+    examples = materialize(encoder.encode(contacts).select("contact_id", "split", "deposit", FEATURES))
+    layers = [len(encoder.sources()), HIDDEN_UNITS, 2]
+    learners = {
+        "logistic regression": logistic(),
+        "random forest": forest(trees=20, depth=6),
+        "boosted trees": boosted_trees(),
+        "support vector machine": LinearSVC(regParam=1e-3, maxIter=20),
+        "neural network": MultilayerPerceptronClassifier(layers=layers, maxIter=30, seed=DEFAULT_SEED),
+    }
+
+    def score(name: str) -> tuple:
+        model = fit_classifier(in_split(examples, "train"), "contact_id", "deposit", learners[name])
+        scored = model.with_probabilities(in_split(examples, "valid"), "chances")
+        loss = cross_entropy(model.place_of("deposit"), "chances")
+        return name, *scored.agg(loss, accuracy("deposit", model.most_likely("chances"))).first()
+
+    ranked = sorted(concurrently(spark, score, learners), key=lambda row: row[1] or 0.0)
+    rows = ((*row, place) for place, row in enumerate(ranked, 1))
+    return small_table(spark, rows, "learner string, cross_entropy double, accuracy double, place int")

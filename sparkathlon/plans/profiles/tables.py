@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from sparkathlon.functions.numeric import band
 from sparkathlon.operators import profiling
-from sparkathlon.operators.statistics import pairwise_correlations
+from sparkathlon.operators.statistics import histograms, pairwise_correlations
 from sparkathlon.sources.tables import JOINTS, MEASUREMENTS, load_table
 
+HISTOGRAM_BINS = 30
 AGE_LIMITS, AGE_BANDS = (30, 60), ("Young", "Adult", "Senior")
 
 
@@ -25,6 +26,13 @@ def class_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summary.withColumnRenamed("column_name", "measurement")
 
 
+def measurement_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hazard, the readings in each of thirty equal bins of every measurement. All hazards share the bins."""
+    labelled = load_table(spark, tables_dir, "sensor_readings").where(F.isnotnull("hazard"))
+    counts = histograms(labelled, MEASUREMENTS, HISTOGRAM_BINS, ["hazard"])
+    return counts.withColumnRenamed("column_name", "measurement")
+
+
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Covariance and correlation between all measurements, each pair over the readings that have both."""
     return pairwise_correlations(load_table(spark, tables_dir, "sensor_readings"), MEASUREMENTS)

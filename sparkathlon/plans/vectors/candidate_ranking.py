@@ -18,12 +18,17 @@ from sparkathlon.sources.tables import load_table
 RECORD_SCHEMA = "type string, left_post_id bigint, right_post_id bigint"
 
 
-def rank_candidates(pairs: DataFrame, posts: DataFrame) -> DataFrame:
-    """Per left post: its distinct right posts by falling cosine, as one cell. Unusable posts drop out."""
+def pair_cosines(pairs: DataFrame, posts: DataFrame) -> DataFrame:
+    """The distinct pairs of two usable posts, with their ``cosine``. Lengths are taken per post, before the join."""
+    pairs = pairs.select("left_post_id", "right_post_id").distinct()
     sides = materialize(usable(posts).select("post_id", "embedding", norm("embedding").alias("length")))
     cosine = dot("left_embedding", "right_embedding") / (F.col("left_length") * F.col("right_length"))
-    scored = lookup_both_sides(pairs.distinct(), sides, "post_id").select(*pairs.columns, cosine.alias("cosine"))
-    scored, best_first = materialize(scored), [-F.col("cosine"), "right_post_id"]
+    return lookup_both_sides(pairs, sides, "post_id").select(*pairs.columns, cosine.alias("cosine"))
+
+
+def rank_candidates(pairs: DataFrame, posts: DataFrame) -> DataFrame:
+    """Per left post: its right posts by falling cosine, as one cell."""
+    scored, best_first = materialize(pair_cosines(pairs, posts)), [-F.col("cosine"), "right_post_id"]
     rankings = join_in_order(scored, "ranking", "right_post_id", ";", best_first, ["left_post_id"])
     summary = scored.groupBy("left_post_id").agg(F.count("*").alias("candidates"), F.max("cosine").alias("best_cosine"))
     return summary.join(rankings, "left_post_id").select("left_post_id", "candidates", "ranking", "best_cosine")

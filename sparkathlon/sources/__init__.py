@@ -1 +1 @@
-"""Readers and writers. Every reader takes a declared schema, and no writer ever replaces existing files."""
+"""Readers and writers. Readers take a schema, and no writer ever replaces existing files."""

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sparkathlon.functions.text import or_empty
-from sparkathlon.sources.folders import children
+from sparkathlon.sources.folders import children, exists
+
+SPLIT_FILES = ("train.csv", "valid.csv", "test.csv")
 
 _WRITE_OPTIONS = {
     "header": True,
@@ -61,31 +63,44 @@ def read_csv(
 
 def read_header(spark: SparkSession, path: str, separator: str = ",") -> list[str]:
     """The column names of headered files, followed by those of their partition folders."""
-    return spark.read.options(header=True, escape='"').csv(path, sep=separator).columns
+    return spark.read.csv(path, sep=separator, header=True, escape='"').columns
+
+
+def infer_schema(spark: SparkSession, folder: str, separator: str = ",") -> StructType:
+    """A schema for :func:`read_splits` when none is declared. This costs one more scan of the train files."""
+    train = f"{folder}/train.csv" if exists(spark, f"{folder}/train.csv") else f"{folder}/split=train"
+    rows = spark.read.csv(train, sep=separator, header=True, escape='"', multiLine=True, inferSchema=True)
+    return StructType(list(rows.schema)).add("split", "string")
 
 
 def export_splits(df: DataFrame, folder: str, separator: str = ",") -> None:
-    """Publish a table as contest files: headered CSV in one ``split=<name>`` folder per split."""
+    """Publish a table as contest files: headered CSV in one ``split=<name>`` folder per split, train always."""
     write_csv(df, folder, separator, folders_by=["split"])
+    if not exists(df.sparkSession, f"{folder}/split=train"):
+        write_csv(df.drop("split").limit(0), f"{folder}/split=train", separator)
 
 
 def read_splits(spark: SparkSession, folder: str, schema: str | StructType, separator: str = ",") -> DataFrame:
     """Read contest files as one table whose ``split`` column says where each row came from.
 
-    The folder holds either ``split=<name>`` folders or files such as ``train.csv`` and ``test.csv``.
+    The folder holds either ``split=<name>`` folders or some of the ``SPLIT_FILES``. Such a file may lack columns, as
+    a test file lacks the label; those are null.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    files = [name for name in children(spark, folder) if name.endswith(".csv") and not name.startswith("split=")]
+    in_order = [f"`{name}`" for name in declared.names]
+    files = [name for name in children(spark, folder) if name in SPLIT_FILES]
     if not files:
         # Spark reads the folder of an empty split name back as null.
         rows = read_csv(spark, folder, declared, separator).withColumn("split", or_empty("split"))
-        return rows.select(*declared.names)
-    stored = StructType([field for field in declared if field.name != "split"])
-    parts = (
-        read_csv(spark, f"{folder}/{name}", stored, separator).withColumn("split", F.lit(name.removesuffix(".csv")))
-        for name in files
-    )
-    return reduce(DataFrame.unionByName, parts).select(*declared.names)
+        return rows.select(*in_order)
+
+    def read_file(name: str) -> DataFrame:
+        header = read_header(spark, f"{folder}/{name}", separator)
+        rows = read_csv(spark, f"{folder}/{name}", StructType([declared[column] for column in header]), separator)
+        absent = {field.name: F.lit(None).cast(field.dataType) for field in declared if field.name not in header}
+        return rows.withColumns(absent | {"split": F.lit(name.removesuffix(".csv"))}).select(*in_order)
+
+    return reduce(DataFrame.unionByName, map(read_file, files))
 
 
 def read_csv_with_footer(

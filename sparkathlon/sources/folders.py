@@ -33,6 +33,16 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def has_subfolders(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder holds any other. Without one, Spark cannot tell a partition column from a stored one."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        if entries.next().isDirectory():
+            return True
+    return False
+
+
 def write_small_file(spark: SparkSession, path: str, content: str | bytes) -> None:
     """Write a report or a model as one new file."""
     file_system, location = _locate(spark, path)

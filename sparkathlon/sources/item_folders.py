@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from sparkathlon.functions.columns import ColumnOrName
 from sparkathlon.functions.text import or_empty
+from sparkathlon.runtime import small_table
+from sparkathlon.sources.folders import has_subfolders
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def _item_name() -> Column:
+def _read_tree(spark: SparkSession, folder: str, file_format: str, schema: str, **options) -> DataFrame:
+    schema = f"{schema}, item string"
+    if not has_subfolders(spark, folder):
+        return small_table(spark, [], schema)
     # Spark reads the folder of an empty name back as null.
-    return F.url_decode(or_empty("item")).alias("item")
+    return spark.read.load(folder, file_format, schema, **options).withColumn("item", F.url_decode(or_empty("item")))
 
 
 def write_metadata_tree(items: DataFrame, folder: str, name: ColumnOrName, metadata: Column) -> None:
@@ -25,11 +30,9 @@ def write_metadata_tree(items: DataFrame, folder: str, name: ColumnOrName, metad
 
 def list_item_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file's ``item``, ``path`` and ``length``. No file is opened."""
-    files = spark.read.format("binaryFile").schema(f"{_BINARY_FILES}, item string").load(folder)
-    return files.select(_item_name(), "path", "length")
+    return _read_tree(spark, folder, "binaryFile", _BINARY_FILES).select("item", "path", "length")
 
 
 def read_metadata_tree(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Every metadata file's fields, with the ``item`` of its folder."""
-    metadata = spark.read.schema(f"{schema}, item string").json(folder, multiLine=True, mode="FAILFAST")
-    return metadata.withColumn("item", _item_name())
+    return _read_tree(spark, folder, "json", schema, multiLine=True, mode="FAILFAST")

@@ -28,7 +28,9 @@ def _write_files(texts: DataFrame, folder: str) -> None:
 
 def _read_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each file's ``file_no``, the ``counts`` in its first line, and all its ``lines`` up to the last filled one."""
-    files = spark.read.schema("value string, file_no bigint").text(folder, wholetext=True)
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    number = F.regexp_extract("_metadata.file_path", r"/file_no=([0-9]+)/[^/]*\z", 1).cast("bigint")
+    files = files.select(number.alias("file_no"), "value")
     files = with_costly_columns(files, {"lines": F.split(F.rtrim("value", F.lit(" \r\n")), "\r?\n")})
     return files.select("file_no", "lines", _cells(F.col("lines")[0], "int").alias("counts"))
 

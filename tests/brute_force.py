@@ -86,3 +86,12 @@ def edit_distance(first: str, second: str) -> int:
         for place, other in enumerate(second):
             row.append(min(above[place] + (letter != other), above[place + 1] + 1, row[-1] + 1))
     return row[-1]
+
+
+def greedy_pairs(scored: Iterable[tuple]) -> list[tuple]:
+    """Of (left, right, score), always the best whose two items are still free."""
+    waiting, taken = sorted(scored, key=lambda pair: (-pair[2], pair)), []
+    while waiting:
+        taken.append(best := waiting[0])
+        waiting = [pair for pair in waiting if pair[0] != best[0] and pair[1] != best[1]]
+    return taken

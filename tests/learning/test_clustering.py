@@ -27,7 +27,7 @@ def test_kmeans_gives_a_few_far_rows_their_own_centre(spark):
 
 
 def test_kmeans_makes_no_more_centres_than_distinct_points(spark):
-    points = spark.range(600).selectExpr("id", "id % 3 + 1 AS kinds", "array(0.1D * (id div 3 % (id % 3 + 1))) AS vector")
+    points = spark.range(600).selectExpr("id", "id % 3 + 1 AS kinds", "array(0.1D * (id div 3 % kinds)) AS vector")
     found = fit_kmeans_by_group(points, "id", "vector", "kinds", 3)
     assert {kinds: sorted(found[kinds].ravel()) for kinds in found} == {1: [0], 2: [0, 0.1], 3: [0, 0.1, 0.2]}
     assert len(fit_kmeans(points.limit(0), "id", "vector", 3)) == 0

@@ -87,7 +87,7 @@ def test_a_stored_model_is_checked():
 def test_best_assignment_beats_every_permutation(seed, rows, spare):
     gains = np.random.default_rng(seed).integers(0, 6, (rows, rows + spare))
     chosen = best_assignment(gains)
-    totals = (sum(gains[row, column] for row, column in enumerate(one)) for one in permutations(range(rows + spare), rows))
+    totals = (sum(gains[cell] for cell in enumerate(one)) for one in permutations(range(rows + spare), rows))
     assert len(set(chosen)) == rows and gains[np.arange(rows), chosen].sum() == max(totals)
 
 

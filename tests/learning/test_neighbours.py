@@ -34,7 +34,7 @@ def vectors():
     """Clustered items, a third of them copies of one vector, and queries that include that vector."""
     random = np.random.default_rng(0)
     centres = random.normal(size=(12, 6)) * 3
-    items, queries = (centres[random.integers(12, size=count)] + random.normal(size=(count, 6)) for count in (1500, 200))
+    items, queries = (centres[random.integers(12, size=n)] + random.normal(size=(n, 6)) for n in (1500, 200))
     items[1::3], queries[:20] = items[1], items[1]
     return queries, items
 

@@ -45,7 +45,8 @@ def test_a_lookup_refuses_to_keep_unmatched_table_rows(rows, table):
 
 
 def test_measured_size_sees_into_nested_values(spark):
-    wide = spark.range(10).selectExpr("array(struct(repeat('x', 1000)), NULL)", "map(1, repeat('y', 500))", "string(NULL)")
+    nested = "array(struct(repeat('x', 1000)), NULL)", "map(1, repeat('y', 500))"
+    wide = spark.range(10).selectExpr(*nested, "string(NULL)")
     assert 15_000 < measured_bytes(wide.toDF("a", "b", "c")) < 17_000
     assert measured_bytes(spark.range(0)) == 0
 

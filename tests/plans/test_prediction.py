@@ -20,8 +20,9 @@ from sparkathlon.plans.prediction import (
     reading_time,
     robust_surface,
     signal_inlier,
+    tabular_baseline,
 )
-from sparkathlon.plans.prediction.model_selection import feature_importance
+from sparkathlon.plans.prediction.model_selection import feature_importance, learner_leaderboard
 from sparkathlon.sources.tables import CONTACT_NUMBERS, HAZARDS, LISTING_NUMBERS, MEASUREMENTS
 from tests.brute_force import mahalanobis_from, principal_axes
 from tests.support import by_id, pairwise_auc, read_table, scaled_measurements, written_csv, written_report
@@ -186,6 +187,32 @@ def test_feature_importance(spark, tables):
     assert list(rows.kept) == [True] * 5 + [False] * 5
 
 
+def test_learner_leaderboard(spark, tables):
+    valid = read_table(tables, "bank_contacts").query("split == 'valid' and deposit in (0, 1)")
+    shares = valid.deposit.value_counts(normalize=True)
+    rows = by_id(learner_leaderboard(spark, tables)).sort_values("place")
+    assert len(rows) == 5 and rows.cross_entropy.is_monotonic_increasing
+    assert rows.accuracy.min() > shares.max() and rows.cross_entropy.max() < -(shares * np.log(shares)).sum()
+
+
+def test_baseline_for_a_number(spark, tables):
+    listings = read_table(tables, "car_listings").assign(price=lambda table: table.guide_price)
+    valid = priced(held_out_with_truth(by_id(tabular_baseline.tabular_baseline_job(spark, tables)), listings))
+    assert (valid.price - valid.predicted).abs().mean() <= 0.9 * error_of_the_median(listings)
+
+
+def test_baseline_for_classes_from_two_plain_files(spark, tmp_path):
+    pets = pd.DataFrame({"Pet ID": range(300), "Top speed (km.h)": np.arange(300) % 7, "tame": True})
+    pets["sound"] = ["a loud Woof", "Meow, meow", "tweet"] * 100
+    pets["kind"] = ["dog", "cat", "bird"] * 100
+    pets[6:].to_csv(tmp_path / "train.csv", index=False)
+    pets[:6].drop(columns="kind").to_csv(tmp_path / "test.csv", index=False)
+    result = tabular_baseline.run(spark, str(tmp_path), str(tmp_path / "out"), "Pet ID", "kind", texts=["sound"])
+    assert result.report["valid"]["accuracy"] == 1
+    written = {int(row["Pet ID"]): row["kind"] for row in written_csv(tmp_path / "out" / "predictions")}
+    assert written == pets.kind[:6].to_dict()
+
+
 def surface_terms(readings: pd.DataFrame) -> np.ndarray:
     x, y = readings.sensor_x, readings.sensor_y
     return np.column_stack([x * 0 + 1, x, y, x * x, y * y, x * y])
@@ -214,7 +241,8 @@ def test_signal_inlier(spark, tables, exported, tmp_path):
     judged = np.isfinite(readings[list(robust_surface.SURFACE_COLUMNS)]).all(axis=1) & (readings.split != "test")
     assert list(rows.on_surface.notna()) == list(judged) and rows.predicted.isin([0, 1]).all()
     train, valid = readings[judged & (readings.split == "train")], rows[rows.split == "valid"]
-    assert rows.on_surface[train.index].sum() >= 0.95 * most_inliers(surface_terms(train)[:, 1:], train.flux_energy, 525)
+    most = most_inliers(surface_terms(train)[:, 1:], train.flux_energy, 525)
+    assert rows.on_surface[train.index].sum() >= 0.95 * most
     correlation = valid.on_surface.corr(valid.predicted)
     assert written_report(tmp_path)["valid_matthews"] == pytest.approx(correlation) and correlation >= 0.65
 

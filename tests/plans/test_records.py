@@ -54,7 +54,8 @@ def test_parsing(spark, tables, samples):
 def test_rendering_reads_back(spark, tables, samples):
     rows = record_rendering(spark, tables).collect()
     flat = samples[~samples.field_json.isin(["{}", "[1]", '{"age": null}', "broken"])]
-    assert {row[:2] for row in rows} == {(key, to) for key, own in flat.format_name.items() for to in FORMATS if to != own}
+    lacking = {(key, name) for key, own in flat.format_name.items() for name in FORMATS if name != own}
+    assert {row[:2] for row in rows} == lacking
     for key, format_name, text in rows:
         assert list(fields_of(format_name, text).items()) == list(fields_of("json", samples.field_json[key]).items())
 
@@ -101,7 +102,7 @@ def test_character_error_rate(spark, tables, samples):
     expected = []
     for name, part in samples[samples.target_text.fillna("") != ""].groupby("format_name"):
         pairs = list(zip(part.target_text, part.model_text.fillna("")))
-        figures = [(edit_distance(a, b) / len(a) if a != b else 0, len(a) == len(b), a[-1:] == b[-1:]) for a, b in pairs]
+        figures = [(a != b and edit_distance(a, b) / len(a), len(a) == len(b), a[-1:] == b[-1:]) for a, b in pairs]
         lengths = [len(wanted) for wanted, _ in pairs]
         means = (sum(values) / len(pairs) for values in zip(*figures))
         expected.append((name, len(pairs), *means, min(lengths), max(lengths)))

@@ -10,9 +10,11 @@ from sparkathlon.plans.text import comment_flags, topic_text
 from sparkathlon.plans.vectors import pair_relevance
 from sparkathlon.plans.vectors.cross_language_retrieval import cross_language_retrieval_job
 from sparkathlon.plans.vectors.nearest_post import approx_nearest_post
+from sparkathlon.plans.vectors.pairing import one_to_one_pairing
 from sparkathlon.plans.vectors.ridge_topic import ridge_topic_job
 from sparkathlon.plans.vectors.topic_vector import topic_vector_job
 from sparkathlon.sources.tables import GRADES, MODERATION_FLAGS
+from tests.brute_force import greedy_pairs
 from tests.support import by_id, pairwise_auc, read_table, unit, usable_vectors, written_csv, written_report
 
 
@@ -71,7 +73,8 @@ def test_pair_relevance_and_its_store(spark, tables, posts, exported, tmp_path):
     pairs = read_table(tables, "post_pairs").query("split in ('valid', 'test')").sort_index()
     sides = pairs[["left_post_id", "right_post_id"]]
     assert list(rows.predicted.notna()) == list(sides.isin(list(usable_vectors(posts)[0].index)).all(axis=1))
-    assert list(rows.same_author) == list(sides.left_post_id.map(posts.author_id) == sides.right_post_id.map(posts.author_id))
+    left_authors, right_authors = (sides[side].map(posts.author_id) for side in sides)
+    assert list(rows.same_author) == list(left_authors == right_authors)
     is_scored = (pairs.split == "valid") & pairs.relevance.isin(GRADES) & rows.predicted.notna()
     assert (rows.predicted == pairs.relevance)[is_scored].mean() >= 0.6
     again = pair_relevance.run(spark, "no such folder", str(tmp_path / "second"), "no such folder", store)
@@ -95,3 +98,11 @@ def test_approximate_neighbours(spark, tables, posts):
     true_cosines = cosines[np.arange(len(kept)), kept.index.get_indexer(rows.neighbour_id)]
     assert rows.cosine.to_numpy() == pytest.approx(true_cosines)
     assert (true_cosines >= cosines.max(axis=1) - 1e-6).mean() >= 0.9
+
+
+def test_one_to_one_pairing(spark, tables, posts):
+    kept, vectors = usable_vectors(posts)
+    of, pairs = dict(zip(kept.index, unit(vectors))), read_table(tables, "post_pairs")
+    candidates = {pair for pair in zip(pairs.left_post_id, pairs.right_post_id) if len(of.keys() & pair) == 2}
+    expected = greedy_pairs((left, right, round(of[left] @ of[right], 12)) for left, right in candidates)
+    assert {row[:2] for row in one_to_one_pairing(spark, tables).collect()} == {pair[:2] for pair in expected}
