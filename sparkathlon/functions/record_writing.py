@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sparkathlon.functions.columns import ColumnOrName, as_column
 from sparkathlon.functions.json_text import json_string
+from sparkathlon.functions.numeric import recode
 
 FORMATS = ("json", "yaml", "xml", "csv", "toml")
 
@@ -46,15 +47,15 @@ def _as_json(fields: Column) -> Column:
     return _between("{", _assignments(fields, ": ", ", ", json_string, json_string), "}")
 
 
-def _as_yaml(fields: Column) -> Column:
+def _as_yaml(fields: Column, quoted: Callable[[Column], Column]) -> Column:
     def string(text: Column) -> Column:
-        return F.when(text.rlike(r"\A[A-Za-z0-9_@.+-]++\z"), text).otherwise(_backslash_quoted(text))
+        return F.when(text.rlike(r"\A[A-Za-z0-9_@.+-]++\z"), text).otherwise(quoted(text))
 
     return _assignments(fields, ": ", "\n", as_column, string)
 
 
-def _as_toml(fields: Column) -> Column:
-    return _assignments(fields, " = ", "\n", as_column, _backslash_quoted)
+def _as_toml(fields: Column, quoted: Callable[[Column], Column]) -> Column:
+    return _assignments(fields, " = ", "\n", as_column, quoted)
 
 
 def _as_xml(fields: Column) -> Column:
@@ -72,8 +73,17 @@ def _as_csv(fields: Column) -> Column:
     return F.concat(_joined(fields["name"], ",", cell), _between("\r\n", _joined(fields["value"], ",", cell), "\r"))
 
 
-def write_record(fields: ColumnOrName, format_name: ColumnOrName) -> Column:
-    """The record's text in the named format; null for an unknown one."""
-    writers = {"json": _as_json, "yaml": _as_yaml, "xml": _as_xml, "csv": _as_csv, "toml": _as_toml}
-    fields, format_name = as_column(fields), as_column(format_name)
-    return F.coalesce(*(F.when(format_name == name, write(fields)) for name, write in writers.items()))
+def write_record(fields: ColumnOrName, format_name: ColumnOrName, escape_controls: bool = False) -> Column:
+    """The record's text in the named format; null for an unknown one.
+
+    YAML and TOML strings escape only quotes and backslashes, unless ``escape_controls`` adds line breaks and the like.
+    """
+    fields, quoted = as_column(fields), json_string if escape_controls else _backslash_quoted
+    texts = {
+        "json": _as_json(fields),
+        "yaml": _as_yaml(fields, quoted),
+        "xml": _as_xml(fields),
+        "csv": _as_csv(fields),
+        "toml": _as_toml(fields, quoted),
+    }
+    return recode(format_name, texts)

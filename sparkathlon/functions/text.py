@@ -76,9 +76,10 @@ def code_points(text: ColumnOrName) -> Column:
     return F.transform(characters(text), lambda char: F.ascii(char))
 
 
-def word_tokens(text: ColumnOrName) -> Column:
-    """The lower-cased runs of two or more letters, digits or underscores. Null text has none."""
-    return all_matches(F.lower(or_empty(text)), r"[\p{L}\p{N}_]{2,}+")
+def word_tokens(text: ColumnOrName, stop_words: Sequence[str] = ()) -> Column:
+    """The lower-cased runs of two or more letters, digits or underscores, but for stop words. Null text has none."""
+    tokens = all_matches(F.lower(or_empty(text)), r"[\p{L}\p{N}_]{2,}+")
+    return F.filter(tokens, lambda token: ~token.isin(*stop_words)) if stop_words else tokens
 
 
 def with_token_pairs(tokens: Column) -> Column:

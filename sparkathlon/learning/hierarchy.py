@@ -18,7 +18,7 @@ from sparkathlon.learning.kmeans import cluster_of, fit_kmeans, squared_distance
 from sparkathlon.operators.batches import to_arrow, to_matrix
 from sparkathlon.operators.encoding import numbered_values
 from sparkathlon.operators.joins import lookup, with_group_totals
-from sparkathlon.runtime import materialize
+from sparkathlon.runtime import as_table, materialize
 
 Linkage = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -93,7 +93,7 @@ def agglomerate(df: DataFrame, key: str, vector: ColumnOrName, count: int, cell_
         cells = math.ceil(remaining / cell_rows)
         wanted = count if cells == 1 else max(count, remaining // 2)
         placed = _in_cells(clusters, remaining, cells, cell_rows, level)
-        merged = materialize(_merge_within_cells(placed, wanted, remaining))
+        merged = as_table(_merge_within_cells(placed, wanted, remaining))
         members = lookup(members, merged.select("node", "parent"), "node").select(key, F.col("parent").alias("node"))
         clusters, level = merged.where(F.col("node") == F.col("parent")).drop("parent"), level + 1
     return lookup(members, numbered_values(clusters, "node", "cluster"), "node").select(key, "cluster")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sparkathlon.functions.numeric import is_finite
 from sparkathlon.operators.joins import lookup, with_group_totals
 from sparkathlon.operators.ordering import running_totals
-from sparkathlon.runtime import materialize, partitions_for
+from sparkathlon.runtime import as_table, materialize, partitions_for
 
 BLOCK_EDGES = (50_000, 2_000_000)
 MAX_ROUNDS = 10_000
@@ -69,7 +69,7 @@ def optimal_values(
     enough, terms = tolerance * (1 - discount) / 2, fixed
     values = blocks.select("block", F.col("current_state").alias("state_id"), F.lit(0.0).alias("state_value"))
     for rounds in range(1, MAX_ROUNDS + 1):
-        values = materialize(_settle_blocks(terms, values, discount, enough * (1 - discount) / 2))
+        values = as_table(_settle_blocks(terms, values, discount, enough * (1 - discount) / 2))
         change = values.agg(F.max("change")).first()[0] or 0.0
         if change <= enough:
             break
@@ -126,5 +126,6 @@ def _settle_blocks(terms: DataFrame, values: DataFrame, discount: float, enough:
         }
         return pa.table(columns)
 
-    current = values.select(F.col("block").alias("block"), "state_id", "state_value")
-    return terms.groupBy("block").cogroup(current.groupBy("block")).applyInArrow(settle, _VALUES)
+    # Both sides descend from one table. The alias gives this side's key an identity of its own.
+    own = values.select(F.col("block").alias("block"), "state_id", "state_value")
+    return terms.groupBy("block").cogroup(own.groupBy("block")).applyInArrow(settle, _VALUES)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sparkathlon.functions.hashing import random_index
 from sparkathlon.operators.joins import lookup, lookup_both_sides, with_group_totals
 from sparkathlon.operators.sampling import both_directions
-from sparkathlon.runtime import materialize
+from sparkathlon.runtime import as_table, materialize
 
 TASK_EDGES = 1_000_000
 
@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES, seed: i
     """
     left, right = F.col("left_node"), F.col("right_node")
     undirected = edges.select(F.least(left, right).alias("left_node"), F.greatest(left, right).alias("right_node"))
-    edges = materialize(undirected.where(left != right).distinct())
+    edges = as_table(undirected.where(left != right).distinct())
     if edges.count() <= task_edges:
         return materialize(edges.groupBy().applyInArrow(_label_nodes, "node bigint, component bigint"))
 
@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES, seed: i
     contracted = lookup_both_sides(edges, parents, "node").select("left_parent", "right_parent").toDF(*edges.columns)
     roots = connected_components(contracted, task_edges, seed + 1).toDF("parent", "root")
     rooted = materialize(lookup(parents, roots, "parent").select("node", F.coalesce("root", "parent").alias("root")))
-    return materialize(with_group_totals(rooted, ["root"], F.min("node").alias("component")).drop("root"))
+    return as_table(with_group_totals(rooted, ["root"], F.min("node").alias("component")).drop("root"))
 
 
 def _label_nodes(edges: pa.Table) -> pa.Table:

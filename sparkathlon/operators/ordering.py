@@ -73,7 +73,9 @@ def _sample_bounds(keyed: DataFrame) -> tuple[Column, int]:
 
 def _with_slice(keyed: DataFrame, bounds: Column, count: int) -> DataFrame:
     """Add the number of bounds at or below the row's key. Each step of the binary search is one projection."""
-    searched, found = keyed.withColumn("_found", F.lit(0)), F.col("_found")
+    # The key takes the bounds' nullable type once, rather than in every comparison.
+    key = F.col(_KEY).cast(keyed.schema[_KEY].dataType.toNullable())
+    searched, found = keyed.withColumns({_KEY: key, "_found": F.lit(0)}), F.col("_found")
     for power in reversed(range(count.bit_length())):
         is_reached = F.get(bounds, found + (2**power - 1)) <= F.col(_KEY)
         searched = searched.withColumn("_found", F.when(is_reached, found + 2**power).otherwise(found))

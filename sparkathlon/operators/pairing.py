@@ -12,7 +12,7 @@ from sparkathlon.operators.joins import lookup
 from sparkathlon.operators.ordering import first_per_group
 from sparkathlon.runtime import materialize
 
-TASK_PAIRS = 5_000
+TASK_PAIRS = 20_000
 
 
 def pair_greedily(pairs: DataFrame, left: str, right: str, score: str, task_pairs: int = TASK_PAIRS) -> DataFrame:

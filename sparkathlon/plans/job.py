@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkathlon.functions.columns import ColumnOrName
-from sparkathlon.runtime import materialize, scratch_folder
+from sparkathlon.runtime import materialize, rebalanced, scratch_folder
 from sparkathlon.sources.delimited import export_splits, read_splits, write_csv
 from sparkathlon.sources.json_files import write_json
 from sparkathlon.sources.tables import csv_schema, load_table
@@ -39,7 +39,7 @@ Job = Callable[[SparkSession, str, str], JobResult]
 def read_contest(spark: SparkSession, input_dir: str, table: str, *columns: ColumnOrName) -> DataFrame:
     """Parse a table's CSV splits once, for a job that scans them many times. ``columns`` narrows what is kept."""
     rows = read_splits(spark, input_dir, csv_schema(table))
-    return materialize(rows.select("split", *columns) if columns else rows)
+    return materialize(rebalanced(rows.select("split", *columns) if columns else rows))
 
 
 def binary_label(column: str) -> Column:

@@ -16,7 +16,7 @@ from sparkathlon.learning.features import FeatureEncoder, category_tokens, list_
 from sparkathlon.operators import metrics
 from sparkathlon.operators.reshape import columns_of_type
 from sparkathlon.plans.job import JobResult, held_out, in_split, job_folders, write_predictions
-from sparkathlon.runtime import materialize
+from sparkathlon.runtime import materialize, rebalanced
 from sparkathlon.sources.delimited import export_splits, infer_schema, read_splits
 from sparkathlon.sources.tables import load_table
 
@@ -84,7 +84,7 @@ def run(
     # Spark would read a dot in a column's name as a step into a struct.
     plain = {name: name.replace(".", "_") for name in rows.columns}
     header, key, target, texts = (key, target), plain[key], plain[target], [plain[name] for name in texts]
-    rows = with_valid_split(materialize(rows.drop(*exclude).withColumnsRenamed(plain)), key)
+    rows = with_valid_split(materialize(rebalanced(rows.drop(*exclude).withColumnsRenamed(plain))), key)
     examples = fit_encoder_by_type(in_split(rows, "train").drop(key, target, "split"), texts).encode(rows)
     if task == "classify":
         scored, figures = _classify(examples, key, target)

@@ -95,7 +95,7 @@ def synthesise(old_records: DataFrame, counts: Mapping[str, int], seed: int = DE
         *_RECORD,
         write_record("fields", F.lit("json")).alias("field_json"),
         _prompt(seed).alias("prompt_text"),
-        write_record("fields", "format_name").alias("target_text"),
+        write_record("fields", "format_name", escape_controls=True).alias("target_text"),
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,9 @@ from sparkathlon.plans.vectors.embeddings import known_topic
 from sparkathlon.runtime import materialize, spread
 
 
-def run(spark: SparkSession, input_dir: str, output_dir: str, vocabulary_size: int = 20_000) -> JobResult:
+def run(
+    spark: SparkSession, input_dir: str, output_dir: str, vocabulary_size: int = 20_000, stop_words: Sequence[str] = ()
+) -> JobResult:
     """Read the posts' CSV splits; write ``predictions`` and ``report.json``.
 
     The model is complement naive Bayes (Rennie and others, 2003): linear in the weights, fair to rare topics,
@@ -24,7 +28,7 @@ def run(spark: SparkSession, input_dir: str, output_dir: str, vocabulary_size: i
     """
     posts = read_contest(spark, input_dir, "posts", "post_id", "body", known_topic().alias("topic"))
     train = spread(in_split(posts, "train").where(F.isnotnull("topic")), "post_id")
-    encoder = TfidfEncoder.fit(train, with_token_pairs(word_tokens("body")), vocabulary_size)
+    encoder = TfidfEncoder.fit(train, with_token_pairs(word_tokens("body", stop_words)), vocabulary_size)
     learner = NaiveBayes(modelType="complement", smoothing=0.3)
     model = fit_classifier(encoder.encode(train, FEATURES), "post_id", "topic", learner)
     scored = model.with_prediction(encoder.encode(held_out(posts), FEATURES), "predicted_topic")

@@ -53,6 +53,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def as_table(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, for the state that a loop of joins carries from step to step.
+
+    A checkpoint keeps the optimizer's size estimate. Joins multiply estimates, so their number of digits would double
+    with every step, until planning took longer than the work. A written table has its real size.
+    """
+    folder = scratch_folder(df.sparkSession, "table")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a wide stage of this session has."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
@@ -64,6 +75,12 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores, key)
 
 
+def rebalanced(df: DataFrame) -> DataFrame:
+    """Cut a scan of a few files, which may be large but cannot be split, into as many partitions as its size needs."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= cores else df.hint("rebalance")
+
+
 def partitions_for(spark: SparkSession, rows: int, least_rows: int, most_rows: int) -> int:
     """One partition per core, unless that leaves fewer than ``least_rows`` or more than ``most_rows`` in each."""
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / least_rows))

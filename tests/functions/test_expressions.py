@@ -60,6 +60,7 @@ def test_texts_and_times(spark):
         (text.split_at_keywords(lit("xaab\nab.a"), ["a", "ab", "."]), ["x", "a", "ab", "\n", "ab", ".", "a"]),
         (text.strip_punctuation(lit("a-b"), " "), "a b"),
         (text.with_token_pairs(text.word_tokens(lit("a"))), []),
+        (text.with_token_pairs(text.word_tokens(lit("Cat of Éire"), ["of"])), ["cat", "éire", "cat éire"]),
         (text.id_suffix(text.format_id(lit(1234567), "doc_")), 1234567),
         (text.format_id(lit(12), "doc_"), "doc_00012"),
         (F.length(text.trim_space(lit("a" + " " * 200_000 + "b "))), 200_002),

@@ -42,11 +42,11 @@ def test_replies_are_parsed_or_refused(spark):
 
 
 def test_written_records_read_back_in_every_format(spark):
-    values = ["plain", " two words ", 'a "b", \\c', "<&>", "k: v # w", "é🔥", "]", "@a", 7, -1.5]
+    values = ["plain", " two words ", 'a "b", \\c', "<&>", "k: v # w", "é🔥", "]", "@a", "two\nlines", 7, -1.5]
     records = [(name, json.dumps({"b": value, "a": 1})) for name in FORMATS for value in values]
     rows = small_table(spark, records, "name string, json string")
     rows = with_costly_columns(rows, {"fields": object_fields("json")})
-    written = with_costly_columns(rows, {"text": write_record("fields", "name")})
+    written = with_costly_columns(rows, {"text": write_record("fields", "name", escape_controls=True)})
     for name, record, fields in written.select("name", "json", read_record("text", "name")).collect():
         assert dict(fields) == {key: str(value) for key, value in json.loads(record).items()}, name
 

@@ -44,6 +44,13 @@ def test_state_values_settle_across_blocks(spark):
         assert best is None if own.empty else own[best] == pytest.approx(value, abs=1e-3)
 
 
+def test_a_cycle_between_blocks_takes_many_rounds_without_slowing_down(spark):
+    log = small_table(spark, [(0, 0, 1.0, 1), (1, 0, 1.0, 0)], SCHEMAS["state_transitions"])
+    solved = optimal_values(log, 0.7, 1e-3, block_edges=(1, 1))
+    assert solved.rounds > 24
+    assert [row.state_value for row in solved.rows.collect()] == pytest.approx([1 / 0.3] * 2, abs=1e-3)
+
+
 def test_a_robust_surface_ignores_outliers(spark):
     rows = spark.range(3000).selectExpr("id", "hash(id) / 1e8 AS x").selectExpr(
         "*", "IF(id % 5 < 2, 500 + abs(hash(id, 1)) % 900, 3 - 2 * x + 0.5 * x * x) AS y"

@@ -48,7 +48,7 @@ def test_search_among_broadcast_items(spark, vectors, metric):
 
 @pytest.mark.parametrize("metric", Metric)
 def test_search_through_cells_blocks_and_lanes(spark, vectors, metric, no_broadcasts, monkeypatch):
-    monkeypatch.setattr("sparkathlon.learning.neighbours.TASK_QUERIES", 16)
+    monkeypatch.setattr("sparkathlon.learning.neighbours.TASK_QUERIES", (8, 16))
     monkeypatch.setattr("sparkathlon.learning.cells.MAX_CELLS", 14)
     queries, items = vectors
     found = nearest(as_table(spark, queries), as_table(spark, items), 3, metric, cell_rows=30)

@@ -27,8 +27,8 @@ def put(folder, name, content):
 
 def test_splits_may_be_single_files_with_windows_line_ends(spark, tmp_path):
     put(tmp_path, "train.csv", 'id,text\r\n1,""\r\n2,\r\n')
-    rows = delimited.read_splits(spark, put(tmp_path, "test.csv", "id,text\n3,c\n"), "id int, split string, text string")
-    assert_same_rows(rows, [(1, "train", ""), (2, "train", None), (3, "test", "c")])
+    rows = delimited.read_splits(spark, put(tmp_path, "test.csv", "id\n3\n"), "id int, split string, text string")
+    assert_same_rows(rows, [(1, "train", ""), (2, "train", None), (3, "test", None)])
 
 
 @pytest.mark.parametrize("content", ["other,text\n1,a\n", "id,text\none,a\n"], ids=["header", "cell"])

@@ -24,7 +24,8 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
 
 
 def test_options_follow_the_job_s_parameters():
-    arguments = cli.build_parser().parse_args(["synthetic-record", "in", "out", "--seed", "7", "--counts", '{"xml": 2}'])
+    options = ["--seed", "7", "--counts", '{"xml": 2}']
+    arguments = cli.build_parser().parse_args(["synthetic-record", "in", "out", *options])
     assert (arguments.seed, arguments.total, arguments.counts) == (7, None, {"xml": 2})
 
 
