@@ -1,4 +1,4 @@
-"""The command line: one subcommand for every job module, with the parameters of its ``run`` as arguments."""
+"""The command line: one subcommand per job, with the parameters of its ``run``, and ``query`` for any query."""
 
 from __future__ import annotations
 
@@ -7,42 +7,70 @@ import importlib
 import inspect
 import json
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from types import ModuleType
 
+from pyspark.sql import DataFrame, SparkSession
+
 from sparkathlon import plans, streaming
+from sparkathlon.plans.job import JobResult
 from sparkathlon.session import build_session
 
 
+def _modules(package: ModuleType) -> Iterator[ModuleType]:
+    for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+        yield importlib.import_module(found.name)
+
+
 def find_jobs() -> dict[str, ModuleType]:
     """All modules that have a ``run``, by the name of their subcommand."""
-    jobs = {}
-    for package, prefix in ((plans, ""), (streaming, "stream-")):
-        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            if hasattr(module := importlib.import_module(found.name), "run"):
-                jobs[prefix + found.name.rpartition(".")[2].replace("_", "-")] = module
-    return jobs
+    return {
+        prefix + module.__name__.rpartition(".")[2].replace("_", "-"): module
+        for package, prefix in ((plans, ""), (streaming, "stream-"))
+        for module in _modules(package)
+        if hasattr(module, "run")
+    }
+
 
+def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All public functions of ``(spark, tables_dir)``, by name."""
+    return {
+        name: function
+        for module in (*_modules(plans), *_modules(streaming))
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "tables_dir"]
+    }
 
-def _add_arguments(command: argparse.ArgumentParser, run: Callable) -> None:
-    for name, parameter in list(inspect.signature(run).parameters.items())[1:]:
-        read = {"str": str, "int": int, "float": float}.get(parameter.annotation, json.loads)
-        if parameter.default is parameter.empty:
-            command.add_argument(name, type=read)
-        else:
-            option = f"--{name.replace('_', '-')}"
-            command.add_argument(option, type=read, default=parameter.default, help="default: %(default)s")
+
+def run_query(spark: SparkSession, name: str, tables_dir: str, output_dir: str) -> JobResult:
+    """Read the folder's Parquet tables; write the query's rows as the Parquet table ``rows``."""
+    queries = find_queries()
+    if name not in queries:
+        raise SystemExit(f"unknown query {name!r}; choose from {', '.join(sorted(queries))}")
+    queries[name](spark, tables_dir).write.parquet(f"{output_dir}/rows")
+    rows = spark.read.parquet(f"{output_dir}/rows")
+    return JobResult(rows, {"rows": rows.count()})
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The parser of all subcommands."""
+    """The parser of all subcommands. Lists and mappings are given as JSON."""
     parser = argparse.ArgumentParser(prog="sparkathlon", description="Run a contest job from files to files.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
+
+    def add_command(name: str, summary: str, run: Callable[..., JobResult]) -> None:
+        command = commands.add_parser(name, help=summary, description=f"{summary} {inspect.getdoc(run)}")
+        command.set_defaults(run=run)
+        for parameter in list(inspect.signature(run).parameters.values())[1:]:
+            read = {"str": str, "int": int, "float": float}.get(parameter.annotation, json.loads)
+            if parameter.default is parameter.empty:
+                command.add_argument(parameter.name, type=read)
+            else:
+                option = f"--{parameter.name.replace('_', '-')}"
+                command.add_argument(option, type=read, default=parameter.default, help="default: %(default)s")
+
+    add_command("query", "Any query, by its function's name.", run_query)
     for name, module in find_jobs().items():
-        summary = module.__doc__.splitlines()[0]
-        command = commands.add_parser(name, help=summary, description=f"{summary} {inspect.getdoc(module.run)}")
-        command.set_defaults(run=module.run)
-        _add_arguments(command, module.run)
+        add_command(name, module.__doc__.splitlines()[0], module.run)
     return parser
 
 

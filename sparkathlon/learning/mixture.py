@@ -1,49 +1,69 @@
-"""Gaussian mixtures with full covariances, fitted by expectation-maximisation with one scan per step.
+"""Mixtures of Gaussians and of linear models, fitted by expectation-maximisation with one scan per step.
 
-MLlib's mixture starts from random rows, lets covariances collapse and does not give densities. This one starts from
-k-means, keeps covariances regular and works with logarithms throughout.
+Either kind of component follows from the moments of the rows, weighted by their membership in it. MLlib's mixture
+starts from random rows, lets covariances collapse and gives no densities, so it is not used.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from sparkathlon.functions.columns import ColumnOrName, as_column
 from sparkathlon.learning.kmeans import fit_kmeans, nearest_centres, squared_lengths
+from sparkathlon.learning.linear import LinearModel
 from sparkathlon.operators.batches import fold_batches, map_vectors, times_matrix, to_matrix
-from sparkathlon.operators.moments import COVARIANCE_RIDGE, Moments
+from sparkathlon.operators.moments import COVARIANCE_RIDGE, Moments, vector_moments
 from sparkathlon.runtime import materialize
 
 MAX_STEPS = 100
 LEAST_GAIN = 1e-3
 
-_Expectation = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
+def _step(points: DataFrame, expect: Callable[[np.ndarray], tuple]) -> tuple[float, list[Moments]]:
+    """One scan: the mean log density, and the moments under the memberships, that ``expect`` gives the rows."""
+
+    def summarise(batch: pa.RecordBatch) -> tuple[float, list[Moments]]:
+        rows = to_matrix(batch["vector"])
+        memberships, log_densities = expect(rows)
+        return log_densities.sum(), [Moments.of(rows, weights) for weights in memberships.T]
+
+    def merge(left: tuple, right: tuple) -> tuple[float, list[Moments]]:
+        return left[0] + right[0], list(map(Moments.merge, left[1], right[1]))
+
+    log_density, components = fold_batches(points, summarise, merge)
+    return log_density / sum(part.count for part in components), components
 
-@dataclass(frozen=True)
-class GaussianMixture:
-    """Each component is given by the moments of the rows, weighted by their membership in it."""
 
+def _normal_log_density(deviations: np.ndarray, covariance: np.ndarray) -> np.ndarray:
+    variances, axes = np.linalg.eigh(covariance)
+    variances = np.maximum(variances, 0) + COVARIANCE_RIDGE
+    distances = squared_lengths(times_matrix(deviations, axes / np.sqrt(variances)))
+    return -(np.log(2 * np.pi * variances).sum() + distances) / 2
+
+
+@dataclass(frozen=True)
+class _Mixture:
     components: list[Moments]
 
-    @staticmethod
-    def fit(df: DataFrame, key: str, vector: ColumnOrName, size: int, k: int) -> GaussianMixture:
-        """Fit k components to vectors of ``size`` values, until the mean log density gains less than ``LEAST_GAIN``."""
-        points = materialize(df.select(key, as_column(vector).alias("vector")))
-        centres = fit_kmeans(points, key, "vector", k, max_steps=0)
-        if not len(centres):
-            return GaussianMixture([Moments(1.0, np.zeros(size), np.eye(size))] * k)
-        _, model = _step(points, lambda rows: (np.eye(k)[nearest_centres(rows, centres)], np.zeros(len(rows))))
-        reached = -np.inf
+    def _component_log_density(self, place: int, rows: np.ndarray) -> np.ndarray:
+        raise NotImplementedError
+
+    def _improved(self, points: DataFrame) -> Self:
+        """The mixture after as many steps as raise the mean log density by ``LEAST_GAIN``."""
+        model, reached = self, -np.inf
         for _ in range(MAX_STEPS):
-            before, (reached, model) = reached, _step(points, model.evaluate)
-            if reached - before < LEAST_GAIN:
+            log_density, components = _step(points, model.evaluate)
+            model = replace(model, components=components)
+            if log_density - reached < LEAST_GAIN:
                 break
+            reached = log_density
         return model
 
     def evaluate(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -51,10 +71,7 @@ class GaussianMixture:
         total, joint = sum(part.count for part in self.components), np.full((len(rows), len(self.components)), -np.inf)
         for place, part in enumerate(self.components):
             if part.count:
-                variances, axes = np.linalg.eigh(part.covariance(ddof=0))
-                variances = np.maximum(variances, 0) + COVARIANCE_RIDGE
-                distances = squared_lengths(times_matrix(rows - part.mean, axes / np.sqrt(variances)))
-                joint[:, place] = np.log(part.count / total) - (np.log(2 * np.pi * variances).sum() + distances) / 2
+                joint[:, place] = np.log(part.count / total) + self._component_log_density(place, rows)
         top = joint.max(axis=1, keepdims=True)
         shares = np.exp(joint - top)
         return shares / shares.sum(axis=1, keepdims=True), top[:, 0] + np.log(shares.sum(axis=1))
@@ -68,16 +85,50 @@ class GaussianMixture:
         return map_vectors(lambda rows: self.evaluate(rows)[1], vector, "double")
 
 
-def _step(points: DataFrame, expect: _Expectation) -> tuple[float, GaussianMixture]:
-    """One scan: the mean log density under the current model, and the next model."""
+@dataclass(frozen=True)
+class GaussianMixture(_Mixture):
+    """Gaussians with full covariances."""
 
-    def summarise(batch: pa.RecordBatch) -> tuple[float, list[Moments]]:
-        rows = to_matrix(batch["vector"])
-        memberships, log_densities = expect(rows)
-        return log_densities.sum(), [Moments.of(rows, weights) for weights in memberships.T]
+    @staticmethod
+    def fit(df: DataFrame, key: str, vector: ColumnOrName, size: int, k: int) -> GaussianMixture:
+        """Fit k components to vectors of ``size`` values, starting from k-means."""
+        points = materialize(df.select(key, as_column(vector).alias("vector")))
+        centres = fit_kmeans(points, key, "vector", k, max_steps=0)
+        if not len(centres):
+            return GaussianMixture([Moments(1.0, np.zeros(size), np.eye(size))] * k)
+        _, components = _step(points, lambda rows: (np.eye(k)[nearest_centres(rows, centres)], np.zeros(len(rows))))
+        return GaussianMixture(components)._improved(points)
 
-    def merge(left: tuple, right: tuple) -> tuple[float, list[Moments]]:
-        return left[0] + right[0], list(map(Moments.merge, left[1], right[1]))
+    def _component_log_density(self, place: int, rows: np.ndarray) -> np.ndarray:
+        part = self.components[place]
+        return _normal_log_density(rows - part.mean, part.covariance(ddof=0))
 
-    log_density, components = fold_batches(points, summarise, merge)
-    return log_density / sum(part.count for part in components), GaussianMixture(components)
+
+@dataclass(frozen=True)
+class RegressionMixture(_Mixture):
+    """Linear models of the same targets, each with its own inputs and noise. Memberships tell which one made a row."""
+
+    inputs: list[np.ndarray]
+    targets: np.ndarray
+
+    @staticmethod
+    def vector(inputs: list[list[ColumnOrName]], targets: list[ColumnOrName]) -> Column:
+        """The vector that the mixture reads: every model's inputs, then the targets."""
+        return F.array(*(column for group in inputs for column in group), *targets)
+
+    @staticmethod
+    def fit(df: DataFrame, inputs: list[list[ColumnOrName]], targets: list[ColumnOrName]) -> RegressionMixture:
+        """Fit one model for each list of ``inputs`` to finite rows. Each starts as its fit to all of them."""
+        ends = np.cumsum([len(group) for group in (*inputs, targets)])
+        *input_places, target_places = np.split(np.arange(ends[-1]), ends[:-1])
+        points = materialize(df.select(RegressionMixture.vector(inputs, targets).alias("vector")))
+        everything = vector_moments(points, "vector", ends[-1])
+        start = RegressionMixture([everything] * len(inputs), input_places, target_places)
+        return start._improved(points) if everything.count else start
+
+    def _component_log_density(self, place: int, rows: np.ndarray) -> np.ndarray:
+        own = self.components[place].only(np.concatenate([self.inputs[place], self.targets]))
+        model = LinearModel.solve(own, len(self.targets))
+        to_residuals = np.vstack([-model.weights, np.eye(len(self.targets))])
+        noise = to_residuals.T @ own.covariance(ddof=0) @ to_residuals
+        return _normal_log_density(rows[:, self.targets] - model.apply(rows[:, self.inputs[place]]), noise)

@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkathlon.functions.numeric import is_finite, quadratic_terms
-from sparkathlon.functions.vectors import vector_to_columns
-from sparkathlon.learning.regimes import rival_model_errors
+from sparkathlon.learning.mixture import RegressionMixture
 from sparkathlon.sources.tables import load_table
 
 WEATHER = ["temp_c", "humidity", "pressure_hpa"]
 
 
 def two_model_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per complete reading: its squared error under a model of the position and one of the weather, and the better."""
+    """Per complete reading: the chance that its energy follows its position rather than the weather, and which."""
     readings = load_table(spark, tables_dir, "sensor_readings")
     readings = readings.where(is_finite("sensor_x", "sensor_y", *WEATHER, "flux_energy"))
-    errors = rival_model_errors(readings, [quadratic_terms("sensor_x", "sensor_y"), WEATHER], ["flux_energy"])
-    judged = readings.select("reading_id", *vector_to_columns(errors, ["position_error", "weather_error"]))
-    source = F.when(F.col("position_error") <= F.col("weather_error"), "position").otherwise("weather")
-    return judged.withColumn("source", source)
+    inputs, targets = [quadratic_terms("sensor_x", "sensor_y"), WEATHER], ["flux_energy"]
+    mixture = RegressionMixture.fit(readings, inputs, targets)
+    chance = mixture.memberships(mixture.vector(inputs, targets))[0].alias("position_probability")
+    source = F.when(F.col("position_probability") >= 0.5, "position").otherwise("weather")
+    return readings.select("reading_id", chance).withColumn("source", source)

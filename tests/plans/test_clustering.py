@@ -19,7 +19,7 @@ from sparkathlon.plans.clustering import (
 )
 from sparkathlon.plans.clustering.author_cluster import author_cluster_job
 from sparkathlon.plans.clustering.masked_cluster import masked_cluster_job
-from sparkathlon.plans.clustering.model_partition import WEATHER, two_model_partition
+from sparkathlon.plans.clustering.model_partition import two_model_partition
 from sparkathlon.plans.clustering.night_depot import night_depot_job
 from sparkathlon.plans.clustering.subspaces import hidden_subspace_job, subspace_residual
 from sparkathlon.plans.clustering.text_cluster import text_cluster_job
@@ -181,13 +181,11 @@ def test_subspaces(spark, tables, readings):
     assert own.sum() < residuals(scaled).sum()
 
 
-def test_each_rival_model_is_the_best_fit_of_its_own_rows(spark, tables, readings):
+def test_two_models_part_the_jammed_readings_from_the_rest(spark, tables, readings):
     rows = by_id(two_model_partition(spark, tables)).join(readings)
-    x, y = rows.sensor_x, rows.sensor_y
-    inputs = {"position": np.column_stack([x, y, x * x, y * y, x * y]), "weather": rows[WEATHER].to_numpy()}
-    for source, terms in inputs.items():
-        is_own = rows.source == source
-        least_error = np.linalg.lstsq(np.column_stack([terms, x * 0 + 1])[is_own], rows.flux_energy[is_own])[1].item()
-        assert rows[f"{source}_error"][is_own].sum() == pytest.approx(least_error, rel=1e-4)
+    x, y, follows_position = rows.sensor_x, rows.sensor_y, rows.source == "position"
+    terms = np.column_stack([x * 0 + 1, x, y, x * x, y * y, x * y])
+    gaps = rows.flux_energy - terms @ np.linalg.lstsq(terms[follows_position], rows.flux_energy[follows_position])[0]
+    assert ((gaps.abs() <= 525) == follows_position).mean() >= 0.98
     # The jammed readings, about three in ten, do not follow the position.
     assert (rows.source == "weather").mean() == pytest.approx(0.3, abs=0.08)

@@ -35,3 +35,9 @@ def test_a_job_runs_from_the_command_line(spark, tmp_path, capsys, monkeypatch):
     cli.main(["leaked-label", write_contest(spark, tmp_path, "bank_contacts", contacts), str(tmp_path / "out")])
     assert json.loads(capsys.readouterr().out) == {"leaked_share": 1.0}
     assert written_csv(tmp_path / "out" / "predictions") == [{"contact_id": "2", "deposit": "1"}]
+
+
+def test_a_query_runs_from_the_command_line(spark, tables, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    cli.main(["query", "correlation_matrix", tables, str(tmp_path)])
+    assert json.loads(capsys.readouterr().out) == {"rows": 64}

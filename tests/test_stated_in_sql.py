@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
-import importlib
-import pkgutil
 from pathlib import Path
 
 import pytest
 
 import sparkathlon
+from sparkathlon.cli import find_queries
 from tests.support import assert_matches_sql
 
-ROOT = Path(sparkathlon.__file__).parent
-STATEMENTS = sorted(ROOT.rglob("*.sql"))
+QUERIES = find_queries()
+STATED = sorted(statement.stem for statement in Path(sparkathlon.__file__).parent.rglob("*.sql"))
 
 
-def query_beside(statement: Path):
-    package = ".".join(statement.parent.relative_to(ROOT.parent).parts)
-    modules = (importlib.import_module(found.name) for found in pkgutil.iter_modules([statement.parent], f"{package}."))
-    (query,) = {getattr(module, statement.stem) for module in modules if hasattr(module, statement.stem)}
-    return query
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql(spark, tables, name):
+    assert_matches_sql(spark, tables, QUERIES[name])
 
 
-@pytest.mark.parametrize("statement", STATEMENTS, ids=lambda statement: statement.stem)
-def test_query_matches_its_sql(spark, tables, statement):
-    assert_matches_sql(spark, tables, query_beside(statement))
+@pytest.mark.parametrize("name", ["leaked_label_job", "nearest_post_job", "pair_enrichment"])
+def test_query_matches_its_sql_when_nothing_may_be_broadcast(spark, tables, name, no_broadcasts):
+    assert_matches_sql(spark, tables, QUERIES[name])
