@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sparkathlon.functions.columns import ColumnOrName, as_column, constant
 from sparkathlon.operators.components import connected_components
-from sparkathlon.operators.joins import lookup, lookup_both_sides, with_group_totals
+from sparkathlon.operators.joins import lookup, with_group_totals
 from sparkathlon.runtime import materialize
 
 # A patch is cut into ZOOM by ZOOM smaller ones. After MAX_ZOOMS a patch is finer than double precision.
@@ -118,7 +118,8 @@ def _linked_cells(cores: DataFrame, side: float, radius: float) -> DataFrame:
         if undecided.isEmpty():
             break
         involved = undecided.select(F.explode(F.array(*nodes)).alias("node")).distinct()
-        cores = materialize(lookup(cores, involved, "node", "left_semi"))
-        parents = undecided.select(F.col("left_patch").alias("left_parent"), F.col("right_patch").alias("right_parent"))
-        pairs = lookup_both_sides(parents, materialize(_patches(cores, side, zooms).drop(*_CELL)), "parent")
+        finer = materialize(_patches(lookup(cores, involved, "node", "left_semi"), side, zooms).drop(*_CELL))
+        pairs = undecided.selectExpr("left_patch AS left_parent", "right_patch AS right_parent")
+        for end in ("left", "right"):
+            pairs = pairs.join(finer.toDF(*(f"{end}_{name}" for name in finer.columns)), f"{end}_parent")
     return reduce(DataFrame.unionByName, links)

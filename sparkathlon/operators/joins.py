@@ -103,9 +103,12 @@ def totals_up_to(
 
 
 def range_totals(
-    ranges: DataFrame, first: str, last: str, prefix_sums: DataFrame, position: str, sums: Sequence[str]
+    ranges: DataFrame, first: str, last: str, sequence: DataFrame, position: str, sums: Mapping[str, ColumnOrName]
 ) -> DataFrame:
-    """Add to each range of positions, both ends included, its totals: the difference of two prefix sums."""
+    """Add to each range of gapless positions, both ends included, its totals: the difference of two prefix sums."""
+    ends = ranges.select(F.explode(F.array(F.col(first) - 1, last)).alias(position))
+    prefix_sums = running_totals(sequence, [position], so_far=sums)
+    prefix_sums = materialize(lookup(prefix_sums, materialize(ends.distinct()), position, "left_semi"))
 
     def end(name: str, at: Column) -> DataFrame:
         return prefix_sums.select(at.alias(name), F.struct(*sums).alias(f"_at_{name}"))

@@ -1,7 +1,9 @@
-"""Exact quantiles with linear interpolation.
+"""Exact quantiles of finite values, with linear interpolation.
 
-Spark's ``percentile`` gathers all distinct values of a group in one task. These operators give the same answer
-for groups of any size.
+Spark's ``percentile`` gathers all distinct values of a group in one task. Here a first scan sketches a narrow bracket
+around each quantile of each large group. The second scan turns every value outside the bracket into an infinity, which
+keeps all ranks but leaves few distinct values to gather. If even those are too many for a task, they are ranked across
+the cluster. A bracket that misses shows as an infinite result, and then all values are ranked.
 """
 
 from __future__ import annotations
@@ -9,10 +11,13 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkathlon.functions.columns import ColumnOrName, as_column, constant
+from sparkathlon.functions.numeric import is_finite
+from sparkathlon.functions.vectors import is_complete, vector_to_columns
+from sparkathlon.operators.joins import lookup
 from sparkathlon.operators.ordering import running_totals
 from sparkathlon.operators.reshape import stack_numbers
 from sparkathlon.runtime import materialize
@@ -26,66 +31,73 @@ MAX_BRACKET_VALUES = 1_000_000
 def group_quantiles(
     df: DataFrame, group_by: Sequence[str], value: ColumnOrName, levels: Mapping[str, float]
 ) -> DataFrame:
-    """One row per group that has a non-null value, with one column for each named quantile level."""
-    values = df.select(*group_by, as_column(value).cast("double").alias("_value")).where(F.col("_value").isNotNull())
-    counts = materialize(values.groupBy(*group_by, "_value").agg(F.count("*").alias("_count")))
-    ranked = running_totals(counts, ["_value"], group_by, so_far={"_through": "_count"}, overall={"_rows": "_count"})
-    quantiles = []
-    for name, level in levels.items():
-        position = (F.col("_rows") - 1) * float(level)
-        below = F.min(F.when(F.col("_through") > F.floor(position), F.col("_value")))
-        above = F.min(F.when(F.col("_through") > F.ceil(position), F.col("_value")))
-        share = F.max(position - F.floor(position))
-        quantiles.append(F.when(below == above, below).otherwise(below + (above - below) * share).alias(name))
-    return ranked.groupBy(*group_by).agg(*quantiles)
+    """One row per group that has a finite value, with one column for each named level. Groups may be many or huge."""
+    values = df.select(F.struct(*group_by).alias("group"), as_column(value).cast("double").alias("value"))
+    values, shares = values.where(is_finite("value")), list(levels.values())
+    sketches = materialize(_sketches(values, shares))
+    largest = sketches.agg(F.max("rows")).first()[0] or 0
+    found = materialize(_within_brackets(lookup(values, sketches.drop("rows"), "group"), shares, largest))
+    if not found.where(~is_complete("quantiles", len(shares))).isEmpty():
+        found = materialize(_by_rank(values, [F.col("value")] * len(shares), shares))
+    return found.select("group.*", *vector_to_columns("quantiles", list(levels)))
 
 
 def column_quantiles(
     df: DataFrame, columns: Sequence[ColumnOrName], levels: Sequence[float]
 ) -> list[list[float | None]]:
-    """For each column the quantiles of its finite values at ``levels``; None where it has no such value.
-
-    One scan sketches a narrow bracket around each quantile. A second scan only counts the values outside the
-    bracket and keeps those inside, so little is shuffled. The result is checked to lie within the bracket.
-    """
-    values = stack_numbers(df, columns)
-    edges = [min(max(level + side * BRACKET_MARGIN, 0.0), 1.0) for level in levels for side in (-1, 1)]
-    sketches = values.groupBy("place").agg(F.count("*"), F.percentile_approx("value", edges, SKETCH_ACCURACY)).collect()
-
-    whole_line = [{"level": float(level), "low": -math.inf, "high": math.inf} for level in levels]
-    brackets, kept_values = [whole_line] * len(columns), 0
-    for place, rows, ends in sketches:
-        if rows >= SKETCH_ACCURACY:
-            narrowed = zip(whole_line, ends[::2], ends[1::2])
-            brackets[place] = [{**line, "low": low, "high": high} for line, low, high in narrowed]
-            kept_values = max(kept_values, math.ceil(3 * BRACKET_MARGIN * rows))
-    found = _quantiles_in_brackets(values, brackets, levels, kept_values)
-    if not all(math.isfinite(quantile) for quantile in found.values()):
-        found = _quantiles_in_brackets(values, [whole_line] * len(columns), levels, max(row[1] for row in sketches))
-    return [[found.get((place, level)) for level in levels] for place in range(len(columns))]
-
-
-def _quantiles_in_brackets(
-    values: DataFrame, brackets: list[list[dict]], levels: Sequence[float], kept_values: int
-) -> dict[tuple[int, float], float]:
-    table = constant(brackets, "array<array<struct<level:double,low:double,high:double>>>")
-    value = F.col("value")
-    clamped = values.select("place", "value", F.inline(table[F.col("place")])).withColumn(
-        "value", F.when(value < F.col("low"), -math.inf).when(value > F.col("high"), math.inf).otherwise(value)
-    )
-    if kept_values <= MAX_BRACKET_VALUES:
-        found = clamped.groupBy("place", "level").agg(F.percentile("value", [float(level) for level in levels]))
-    else:
-        named = {f"q{place}": level for place, level in enumerate(levels)}
-        found = group_quantiles(clamped, ["place", "level"], "value", named).select("place", "level", F.array(*named))
-    return {(place, level): quantiles[levels.index(level)] for place, level, quantiles in found.collect()}
+    """For each column its quantiles at ``levels``; None where it has no finite value."""
+    values = stack_numbers(df, columns).withColumnRenamed("place", "group")
+    sketches = {row.group: row for row in _sketches(values, levels).collect()}
+    ends = [sketches[place].ends if place in sketches else None for place in range(len(columns))]
+    bracketed = values.withColumn("ends", constant(ends, "array<array<double>>")[F.col("group")])
+    found = dict(_within_brackets(bracketed, levels, max((row.rows for row in sketches.values()), default=0)).collect())
+    if not all(math.isfinite(quantile) for result in found.values() for quantile in result):
+        found = dict(_by_rank(values, [F.col("value")] * len(levels), levels).collect())
+    return [found.get(place, [None] * len(levels)) for place in range(len(columns))]
 
 
 def quantiles(df: DataFrame, column: ColumnOrName, levels: Sequence[float]) -> list[float | None]:
-    """The quantiles of one column's finite values."""
+    """The quantiles of one column."""
     return column_quantiles(df, [column], levels)[0]
 
 
 def medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """The median of each column's finite values."""
+    """The median of each column."""
     return {column: found[0] for column, found in zip(columns, column_quantiles(df, columns, [0.5]))}
+
+
+def _sketches(values: DataFrame, levels: Sequence[float]) -> DataFrame:
+    """Each large group's ``rows``, and as ``ends`` the low and the high end of each level's bracket in turn."""
+    edges = [min(max(level + side * BRACKET_MARGIN, 0.0), 1.0) for level in levels for side in (-1, 1)]
+    ends = F.percentile_approx("value", edges, SKETCH_ACCURACY).alias("ends")
+    return values.groupBy("group").agg(F.count("*").alias("rows"), ends).where(F.col("rows") >= SKETCH_ACCURACY)
+
+
+def _within_brackets(values: DataFrame, levels: Sequence[float], largest_group: int) -> DataFrame:
+    """Each group's ``quantiles``. Small groups have null ``ends`` and keep all their values."""
+    value, ends = F.col("value"), F.col("ends")
+    clamped = [
+        F.when(value < ends[2 * place], -math.inf).when(value > ends[2 * place + 1], math.inf).otherwise(value)
+        for place in range(len(levels))
+    ]
+    if 3 * BRACKET_MARGIN * largest_group > MAX_BRACKET_VALUES:
+        return _by_rank(values, clamped, levels)
+    exact = (F.percentile(kept, float(level)) for kept, level in zip(clamped, levels))
+    return values.groupBy("group").agg(F.array(*exact).alias("quantiles"))
+
+
+def _by_rank(values: DataFrame, per_level: Sequence[Column], levels: Sequence[float]) -> DataFrame:
+    """Each group's ``quantiles``, from running counts along its distinct values."""
+    cells = values.select("group", F.posexplode(F.array(*per_level)).alias("place", "value"))
+    counts = materialize(cells.groupBy(*cells.columns).count())
+    ranked = running_totals(
+        counts, ["value"], ["group", "place"], so_far={"through": "count"}, overall={"rows": "count"}
+    )
+
+    def quantile(place: int, level: float) -> Column:
+        position = (F.col("rows") - 1) * float(level)
+        reached = ((F.col("place") == place) & (F.col("through") > to(position)) for to in (F.floor, F.ceil))
+        below, above = (F.min(F.when(is_reached, F.col("value"))) for is_reached in reached)
+        return below + (above - below) * F.max(position - F.floor(position))
+
+    return ranked.groupBy("group").agg(F.array(*(quantile(*one) for one in enumerate(levels))).alias("quantiles"))

@@ -16,7 +16,10 @@ from sparkathlon.operators.ordering import number_rows
 from sparkathlon.runtime import materialize, partitions_for
 
 DRAWS_PER_TASK = (10_000, 5_000_000)
-MAX_TOP_ROWS = 1_000_000
+MAX_TOP_ROWS = 100_000
+MAX_DENOMINATOR = 1_000_000
+# How many standard deviations more rows than wanted a hash filter lets through, so that it hardly ever falls short.
+SPARE_DEVIATIONS = 6
 
 
 def draws(spark: SparkSession, count: int, name: str) -> DataFrame:
@@ -33,7 +36,7 @@ def shuffled(
 
 def within_share(position: ColumnOrName, size: ColumnOrName, share: float) -> Column:
     """Whether a position from 0 is among the first ``ceil(share * size)``, in exact arithmetic."""
-    exact = Fraction(share).limit_denominator(1_000_000)
+    exact = Fraction(share).limit_denominator(MAX_DENOMINATOR)
     return as_column(position) * exact.denominator < as_column(size) * exact.numerator
 
 
@@ -48,7 +51,7 @@ def consecutive_folds(
     return numbered.select(*df.columns, F.floor(fold).cast("int").alias("fold"))
 
 
-def sample_by_chance(df: DataFrame, key: ColumnOrName, chance: float, seed: int = DEFAULT_SEED) -> DataFrame:
+def sample_by_chance(df: DataFrame, key: ColumnOrName, chance: Column | float, seed: int = DEFAULT_SEED) -> DataFrame:
     """Keep each key, and with it all its rows, with the given chance."""
     return df.where(seeded_share(key, seed) < chance)
 
@@ -58,7 +61,7 @@ def sample_fixed_size(df: DataFrame, key: str, size: int, seed: int = DEFAULT_SE
 
     Hashes are uniform, so a filter leaves only slightly more than ``size`` rows to be ordered.
     """
-    chance = (size + 6 * math.sqrt(size) + 10) / max(df.count(), 1)
+    chance = (size + SPARE_DEVIATIONS * (math.sqrt(size) + 2)) / max(df.count(), 1)
     while (near := materialize(sample_by_chance(df, key, chance, seed))).count() < size and chance < 1:
         chance *= 2
     order = [seeded_hash(key, seed), key]
@@ -68,9 +71,23 @@ def sample_fixed_size(df: DataFrame, key: str, size: int, seed: int = DEFAULT_SE
 
 
 def sample_per_class(df: DataFrame, key: str, label: str, share: float, seed: int = DEFAULT_SEED) -> DataFrame:
-    """From each class of m rows, null being one, the ``ceil(share * m)`` with the smallest hashes."""
-    ranked = shuffled(df, key, "_place", "_rows", [label], seed)
-    return ranked.where(within_share("_place", "_rows", share)).select(*df.columns)
+    """From each class of m rows, null being one, the ``ceil(share * m)`` with the smallest hashes.
+
+    As in :func:`sample_fixed_size`, only rows whose hash is small enough to have a chance are shuffled.
+    """
+    exact = Fraction(share).limit_denominator(MAX_DENOMINATOR)
+    classed, wanted = df.withColumn("_class", F.struct(label)), F.col("_wanted")
+    quota = F.expr(f"(count(*) * {exact.numerator} + {exact.denominator - 1}) div {exact.denominator}")
+    quotas = materialize(classed.groupBy("_class").agg(quota.alias("_wanted"), F.count("*").alias("_rows")))
+    rows, total = lookup(classed, quotas, "_class"), quotas.agg(F.sum(wanted)).first()[0] or 0
+
+    def smallest(candidates: DataFrame) -> DataFrame:
+        ranked = number_rows(materialize(candidates), "_place", [seeded_hash(key, seed), key], [label])
+        return materialize(ranked.where(F.col("_place") <= wanted).select(*df.columns))
+
+    chance = (wanted + SPARE_DEVIATIONS * (F.sqrt(wanted) + 2)) / F.col("_rows")
+    sample = smallest(sample_by_chance(rows, key, chance, seed))
+    return sample if sample.count() == total else smallest(rows)
 
 
 def replicate(df: DataFrame, copies: int, name: str = "copy_no") -> DataFrame:

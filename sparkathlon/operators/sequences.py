@@ -62,8 +62,8 @@ def range_spread(sequence: DataFrame, ranges: DataFrame) -> DataFrame:
     """
     value = F.col("value").cast(EXACT_INTEGER)
     sums = {"_sum": value, "_squares": value * value}
-    prefix_sums = materialize(running_totals(sequence.select("position", "value"), ["position"], so_far=sums))
-    totals = range_totals(ranges, "first_position", "last_position", prefix_sums, "position", list(sums))
+    sequence = sequence.select("position", "value")
+    totals = range_totals(ranges, "first_position", "last_position", sequence, "position", sums)
     length = F.col("last_position") - F.col("first_position") + 1
     spread = length * F.col("_squares") - F.col("_sum") * F.col("_sum")
     return totals.select(*ranges.columns, spread.cast(EXACT_INTEGER).alias("spread"))

@@ -16,7 +16,7 @@ from sparkathlon.operators.quantiles import group_quantiles
 from sparkathlon.operators.scaling import sample_score
 from sparkathlon.operators.statistics import column_stats
 from sparkathlon.plans.job import in_split
-from sparkathlon.runtime import materialize, scratch_folder, small_table
+from sparkathlon.runtime import scratch_folder, small_table
 from sparkathlon.sources.delimited import write_csv
 from sparkathlon.sources.tables import load_table
 
@@ -84,7 +84,7 @@ def skipped_share(train: DataFrame) -> float:
 
 def with_skip_threshold(readings: DataFrame, value: str, share: float) -> DataFrame:
     """Add ``zero_share`` and the ``threshold`` below which that share of the reading's values lie."""
-    thresholds = materialize(group_quantiles(readings, READING, value, {"threshold": share}))
+    thresholds = group_quantiles(readings, READING, value, {"threshold": share})
     return lookup(readings, thresholds, READING).withColumn("zero_share", F.lit(share))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from sparkathlon.runtime import small_table
 from sparkathlon.sources.folders import children, latest_run, next_run
 
-SNAPSHOT_EVERY = 32
+MERGE_EVERY = 16
 
 
 @dataclass(frozen=True)
@@ -19,45 +20,48 @@ class UpsertTable:
     """Every batch adds a folder with the rows it changed, and a key's newest row counts.
 
     A folder is seen only once it is complete and is never written twice, so a batch that is run again after a crash
-    neither loses nor repeats anything. Now and then a snapshot replaces all folders before it for readers.
+    neither loses nor repeats anything. Every ``merge_every`` folders of one span are merged into one, which readers
+    take instead. So readers open few folders, and a row is rewritten only a few times.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     key: Sequence[str]
-    snapshot_every: int = SNAPSHOT_EVERY
+    merge_every: int = MERGE_EVERY
 
     def upsert(self, batch: int, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
         """Store a batch's rows. ``withdrawn`` rows leave the table, unless their key comes again among ``rows``."""
         changes = rows.withColumn("_version", F.lit(2 * batch + 1).cast("long"))
         if withdrawn is not None:
             changes = changes.unionByName(withdrawn.withColumn("_version", F.lit(2 * batch).cast("long")))
-        self._write_once(f"{batch:010d}-changes", changes)
-        if (batch + 1) % self.snapshot_every == 0:
-            self._write_once(f"{batch:010d}-snapshot", self._newest(self.history(before=batch + 1)))
+        self._write_once(batch, 1, changes)
+        span = self.merge_every
+        while (batch + 1) % span == 0:
+            self._write_once(batch, span, self._newest(self.history(since=batch + 1 - span, before=batch + 1)))
+            span *= self.merge_every
 
-    def history(self, before: int | None = None) -> DataFrame:
-        """All stored versions of all rows, from the batches before the given one."""
+    def history(self, since: int = 0, before: float = math.inf) -> DataFrame:
+        """The stored versions of all rows that a range of batches changed."""
         paths = []
         for name in reversed(children(self.spark, self.folder)):
-            batch, _, kind = name.partition("-")
-            if (before is None or int(batch) < before) and (path := latest_run(self.spark, f"{self.folder}/{name}")):
+            last, span = map(int, name.split("-"))
+            if since + span <= last + 1 <= before and (path := latest_run(self.spark, f"{self.folder}/{name}")):
                 paths.append(path)
-                if kind == "snapshot":
-                    break
+                before = last + 1 - span
         schema = f"{self.schema}, _version bigint"
         return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
 
     def current(self, history: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or those of a part of its :meth:`history`."""
-        return self._newest(self.history() if history is None else history).drop("_version")
+        """The table's rows, or those of a part of its :meth:`history`. Withdrawals have even version numbers."""
+        newest = self._newest(self.history() if history is None else history)
+        return newest.where(F.col("_version") % 2 == 1).drop("_version")
 
     def _newest(self, history: DataFrame) -> DataFrame:
-        """Each key's newest version, unless that is a withdrawal. Those have even version numbers."""
         others = (F.max_by(name, "_version").alias(name) for name in history.columns if name not in self.key)
-        return history.groupBy(*self.key).agg(*others).where(F.col("_version") % 2 == 1).select(*history.columns)
+        return history.groupBy(*self.key).agg(*others).select(*history.columns)
 
-    def _write_once(self, name: str, rows: DataFrame) -> None:
-        if latest_run(self.spark, f"{self.folder}/{name}") is None:
-            rows.write.parquet(next_run(self.spark, f"{self.folder}/{name}"))
+    def _write_once(self, last_batch: int, span: int, rows: DataFrame) -> None:
+        folder = f"{self.folder}/{last_batch:010d}-{span:010d}"
+        if latest_run(self.spark, folder) is None:
+            rows.write.parquet(next_run(self.spark, folder))

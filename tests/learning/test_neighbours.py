@@ -67,11 +67,11 @@ def test_copies_find_each_other_approximately(spark):
     assert_same_rows(found, [(0, 1, 1.0), (1, 0, 1.0), (2, 0, 1.0), (3, 0, 1.0), (4, 0, 0.0)])
 
 
-@hypothesis_settings(max_examples=25, deadline=None, database=None)
+@hypothesis_settings(max_examples=12, deadline=None, database=None)
 @given(seed=st.integers(0, 1000), spread=st.sampled_from([1.0, 1e-4, 1e-8]), k=st.integers(1, 4))
 def test_the_shortlist_loses_nothing_below_single_precision(seed, spread, k):
     random = np.random.default_rng(seed)
     items = random.normal(size=(3, 8))[random.integers(3, size=2500)] + spread * random.normal(size=(2500, 8))
-    queries = items[:5] + spread * random.normal(size=(5, 8))
-    found = ItemBlock(np.arange(2500), items, k, Metric.EUCLIDEAN).best_matches(np.arange(5), queries)
+    queries = items[:260] + spread * random.normal(size=(260, 8))
+    found = ItemBlock(np.arange(2500), items, k, Metric.EUCLIDEAN).best_matches(np.arange(260), queries)
     assert_same_rows((row.values() for row in found.to_pylist()), by_all_pairs(queries, items, k, Metric.EUCLIDEAN))

@@ -32,6 +32,16 @@ def test_a_large_fixed_size_sample_takes_the_smallest_hashes(spark, monkeypatch)
     assert_same_rows(sampling.sample_fixed_size(spark.range(2000), "id", 150, seed=7), zip(expected))
 
 
+@pytest.mark.parametrize("spare", [6, 0], ids=["filter suffices", "filter falls short"])
+def test_a_sample_per_class_takes_each_class_s_smallest_hashes(spark, monkeypatch, spare):
+    monkeypatch.setattr(sampling, "SPARE_DEVIATIONS", spare)
+    by_hash = sorted(range(900), key=lambda key: hashlib.md5(f"{key}42".encode()).hexdigest())
+    classes = [[key for key in by_hash if math.isqrt(key) == root] for root in range(30)]
+    expected = (key for members in classes for key in members[: math.ceil(len(members) / 10)])
+    rows = spark.range(900).selectExpr("id", "nullif(int(sqrt(id)), 29) AS label")
+    assert_same_rows(sampling.sample_per_class(rows, "id", "label", 0.1).select("id"), zip(expected))
+
+
 def test_balanced_resample_is_even_and_ignores_partitioning(spark):
     sizes = {"lone": 1, "rare": 199, "common": 2800}
     rows = spark.range(3005).selectExpr(

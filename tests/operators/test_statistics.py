@@ -27,14 +27,23 @@ def numbers(spark):
     )
 
 
-@pytest.mark.parametrize(
-    "limits",
-    [{}, {"MAX_BRACKET_VALUES": 0}, {"BRACKET_MARGIN": 0.0}],
+@pytest.fixture(
+    params=[{}, {"MAX_BRACKET_VALUES": 0}, {"BRACKET_MARGIN": 0.0}],
     ids=["bracket fits a task", "bracket stays distributed", "bracket misses"],
 )
-def test_column_quantiles_are_exact(numbers, monkeypatch, limits):
-    for name, value in limits.items():
+def any_bracket(request, monkeypatch):
+    for name, value in request.param.items():
         monkeypatch.setattr(quantiles, name, value)
+
+
+def test_group_quantiles_are_exact(numbers, any_bracket):
+    rows = numbers.selectExpr("IF(coarse < 0, int(smooth / 20), NULL) AS name", "tied")
+    groups = rows.toPandas().groupby("name", dropna=False).tied
+    expected = ((None if np.isnan(name) else int(name), *values.quantile(LEVELS)) for name, values in groups)
+    assert_same_rows(quantiles.group_quantiles(rows, ["name"], "tied", dict(zip("abcd", LEVELS))), expected)
+
+
+def test_column_quantiles_are_exact(numbers, any_bracket):
     *found, of_empty = quantiles.column_quantiles(numbers, numbers.columns, LEVELS)
     for values, result in zip(numbers.toPandas().to_numpy().T, found):
         assert result == pytest.approx(np.quantile(values[np.isfinite(values)], LEVELS), rel=1e-12)

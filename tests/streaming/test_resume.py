@@ -83,17 +83,20 @@ def test_scores_are_appended_once_across_a_stop(spark, tmp_path):
     assert_same_rows(rows, batch_answer(tmp_path, "sensor_readings", scoring.stream_score))
 
 
-def test_snapshots_and_half_written_batches(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), "key int, value string", ["key"], snapshot_every=2)
+def test_merged_and_half_written_batches(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "key int, value string", ["key"], merge_every=2)
 
     def rows(*values):
         return small_table(spark, values, table.schema)
 
     table.upsert(0, rows((1, "a"), (2, "b"), (3, "c")))
     table.upsert(1, rows((1, None)), withdrawn=rows((1, "a"), (2, "b")))
-    (unfinished := tmp_path / "0000000002-changes" / "run-000000").mkdir(parents=True)
+    (unfinished := tmp_path / "0000000002-0000000001" / "run-000000").mkdir(parents=True)
     (unfinished / "part-0.parquet").write_text("made-up remains of a crashed write")
     table.upsert(2, rows((4, "d")))
     assert_same_rows(table.current(), [(1, None), (3, "c"), (4, "d")])
-    assert not any("0000000000" in file for file in table.history().inputFiles())
+    assert not any("/0000000000-" in file for file in table.history().inputFiles())
     assert table.current(table.history(before=1)).count() == 3
+    table.upsert(3, rows(), withdrawn=rows((3, "c")))
+    assert_same_rows(table.current(), [(1, None), (4, "d")])
+    assert all("/0000000003-0000000004/" in file for file in table.history().inputFiles())
