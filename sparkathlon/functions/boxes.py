@@ -45,7 +45,8 @@ def extent_to_corners(extent: Column) -> Column:
 
 def iou(first: Column, second: Column) -> Column:
     """Intersection over union. Most pairs do not overlap and are settled by a comparison or two."""
-    a, b = [first[place] for place in range(4)], [second[place] for place in range(4)]
+    a = [first[place] for place in range(4)]
+    b = [second[place] for place in range(4)]
     width, height = (F.least(a[end + 2], b[end + 2]) - F.greatest(a[end], b[end]) for end in (0, 1))
     shared = width * height
     union = (a[2] - a[0]) * (a[3] - a[1]) + (b[2] - b[0]) * (b[3] - b[1]) - shared

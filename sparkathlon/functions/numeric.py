@@ -77,7 +77,9 @@ def band(value: ColumnOrName, limits: Sequence[float], labels: Sequence, limit_i
 
 def equal_width_bin(value: ColumnOrName, low: ColumnOrName, high: ColumnOrName, bins: int) -> Column:
     """The bin, from 0, among ``bins`` equal ones between ``low`` and ``high``. The last bin includes ``high``."""
-    value, low, high = as_column(value), as_column(low), as_column(high)
+    value = as_column(value)
+    low = as_column(low)
+    high = as_column(high)
     place = F.floor(ratio(bins * (value - low), high - low, 0.0))
     return F.when(value.isNotNull(), F.least(place, F.lit(bins - 1))).cast("int")
 

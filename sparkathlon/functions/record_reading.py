@@ -124,7 +124,8 @@ def _last_per_name(fields: Column) -> Column:
 
 def read_record(text: ColumnOrName, format_name: ColumnOrName) -> Column:
     """The fields of the trimmed text in name order; null if it is not a flat record in the named format."""
-    format_name, trimmed = as_column(format_name), trim_space(text)
+    format_name = as_column(format_name)
+    trimmed = trim_space(text)
 
     def native_fields(record: Column) -> Column:
         from_json = F.transform(object_fields(record), lambda field: _field(field["name"], field["value"]))
@@ -152,7 +153,8 @@ def matched_share(wanted: ColumnOrName, parsed: ColumnOrName) -> Column:
 
     def agrees(want: Column, got: Column) -> Column:
         def compare(texts: Column) -> Column:
-            expected, given = _as_number(texts[0]), _as_number(texts[1])
+            expected = _as_number(texts[0])
+            given = _as_number(texts[1])
             is_integer = (want["kind"] == "number") & texts[0].rlike(rf"\A{JSON_INTEGER}\z")
             is_near = F.abs(given - expected) < NUMBER_TOLERANCE
             as_numbers = F.when(is_integer, given - given % 1 == expected).otherwise(is_near)

@@ -78,7 +78,8 @@ def write_record(fields: ColumnOrName, format_name: ColumnOrName, escape_control
 
     YAML and TOML strings escape only quotes and backslashes, unless ``escape_controls`` adds line breaks and the like.
     """
-    fields, quoted = as_column(fields), json_string if escape_controls else _backslash_quoted
+    fields = as_column(fields)
+    quoted = json_string if escape_controls else _backslash_quoted
     texts = {
         "json": _as_json(fields),
         "yaml": _as_yaml(fields, quoted),

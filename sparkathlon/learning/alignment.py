@@ -53,8 +53,10 @@ class QueryMaps:
 def _best_map(moments: Moments) -> np.ndarray:
     """Least squares, drawn towards the best rotation (Schönemann, 1966), which needs far fewer examples."""
     size = len(moments.mean) // 2
-    products, identity = moments.scatter + moments.count * np.outer(moments.mean, moments.mean), np.eye(size)
-    own, cross = products[:size, :size], products[:size, size:]
+    products = moments.scatter + moments.count * np.outer(moments.mean, moments.mean)
+    identity = np.eye(size)
+    own = products[:size, :size]
+    cross = products[:size, size:]
     left, _, right = np.linalg.svd(cross + IDENTITY_PRIOR * identity)
     return np.linalg.solve(own + ROTATION_PRIOR * identity, cross + ROTATION_PRIOR * left @ right)
 
@@ -65,7 +67,8 @@ def contrastive_losses(
     """Cut each group in ``key`` order into batches, and give every batch its symmetric in-batch cross-entropy."""
 
     def losses(batches: pa.Array) -> pa.Array:
-        sizes, results = batches.value_lengths(), np.empty(len(batches))
+        sizes = batches.value_lengths()
+        results = np.empty(len(batches))
         for size, rows in rows_by_key(sizes):
             members = batches.take(rows).flatten()
             sides = (Metric.COSINE.points(to_matrix(members.field(name))) for name in (query, document))

@@ -97,7 +97,8 @@ def _linked_cells(cores: DataFrame, side: float, radius: float) -> DataFrame:
     Two patches are linked if any of their rim points are neighbours, and apart if their bounding boxes are.
     That settles nearly all pairs. The rest are zoomed into, until one of the two holds.
     """
-    left, right = F.col("left_rim"), F.col("right_rim")
+    left = F.col("left_rim")
+    right = F.col("right_rim")
     gaps = (
         F.greatest(left[low][axis] - right[low + 1][axis], right[low][axis] - left[low + 1][axis], F.lit(0.0))
         for low, axis in ((0, "x"), (2, "y"))
@@ -109,7 +110,8 @@ def _linked_cells(cores: DataFrame, side: float, radius: float) -> DataFrame:
     cells = materialize(_patches(cores, side, 0).select(*_CELL, "patch", "rim"))
     visitors = _in_reachable_cells(cells.toDF(*_CELL, "left_patch", "left_rim"))
     pairs = visitors.join(cells.toDF(*_CELL, "right_patch", "right_rim"), _CELL)
-    pairs, links = pairs.where(nodes["left_node"] < nodes["right_node"]), []
+    pairs = pairs.where(nodes["left_node"] < nodes["right_node"])
+    links = []
     for zooms in range(1, MAX_ZOOMS + 1):
         close = pairs.where(may_touch).select("left_patch", "right_patch", touches.alias("touches"))
         pairs = materialize(close.withColumns(nodes))

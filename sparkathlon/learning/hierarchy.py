@@ -45,7 +45,8 @@ def merge_clusters(means: np.ndarray, sizes: np.ndarray, count: int, linkage: Li
     """
     labels = np.arange(len(means))
     while (surplus := len(means) - count) > 0:
-        costs, own = linkage(means, sizes), np.arange(len(means))
+        costs = linkage(means, sizes)
+        own = np.arange(len(means))
         np.fill_diagonal(costs, np.inf)
         partners = costs.argmin(axis=1)
         cheapest = np.argsort(costs[own, partners], kind="stable")[: surplus + 1]
@@ -53,8 +54,10 @@ def merge_clusters(means: np.ndarray, sizes: np.ndarray, count: int, linkage: Li
         movers = mutual[: (surplus + 1) // 2] if len(mutual) else cheapest[:1]
         own[movers] = partners[movers]
         kept, merged = np.unique(own, return_inverse=True)
-        sums, sizes = sums_by_label(means * sizes[:, None], merged, len(kept)), np.bincount(merged, sizes)
-        means, labels = sums / sizes[:, None], merged[labels]
+        sums = sums_by_label(means * sizes[:, None], merged, len(kept))
+        sizes = np.bincount(merged, sizes)
+        means = sums / sizes[:, None]
+        labels = merged[labels]
     return labels, means, sizes
 
 
@@ -67,12 +70,15 @@ def ward_levels(df: DataFrame, key: str, vector: ColumnOrName, levels: dict[str,
     rows = materialize(df.withColumn("_micro", cluster_of(vector, centres)))
     found = sorted(rows.groupBy("_micro").agg(F.count("*"), F.min(key)).collect(), key=lambda micro: micro[2])
     occupied = [micro[0] for micro in found]
-    labels, means, sizes = np.arange(len(found)), centres[occupied], np.array([float(micro[1]) for micro in found])
+    labels = np.arange(len(found))
+    means = centres[occupied]
+    sizes = np.array([float(micro[1]) for micro in found])
     columns = {}
     for name, count in sorted(levels.items(), key=lambda level: -level[1]):
         merged, means, sizes = merge_clusters(means, sizes, count, ward_linkage)
         labels = merged[labels]
-        first_seen, numbers = list(dict.fromkeys(labels)), np.zeros(len(centres), dtype=int)
+        first_seen = list(dict.fromkeys(labels))
+        numbers = np.zeros(len(centres), dtype=int)
         numbers[occupied] = [first_seen.index(label) for label in labels]
         columns[name] = constant(numbers.tolist(), "array<int>")[F.col("_micro")]
     return rows.withColumns(columns).drop("_micro")
@@ -88,14 +94,16 @@ def agglomerate(df: DataFrame, key: str, vector: ColumnOrName, count: int, cell_
     points = df.select(key, unit_length(vector).alias("mean"))
     # Copies start as one cluster, so that they cannot flood a cell.
     clusters = materialize(points.groupBy("mean").agg(F.min(key).alias("node"), F.sum(F.lit(1.0)).alias("size")))
-    members, level = lookup(points, clusters.drop("size"), "mean").select(key, "node"), 0
+    members = lookup(points, clusters.drop("size"), "mean").select(key, "node")
+    level = 0
     while (remaining := clusters.count()) > count:
         cells = math.ceil(remaining / cell_rows)
         wanted = count if cells == 1 else max(count, remaining // 2)
         placed = _in_cells(clusters, remaining, cells, cell_rows, level)
         merged = as_table(_merge_within_cells(placed, wanted, remaining))
         members = lookup(members, merged.select("node", "parent"), "node").select(key, F.col("parent").alias("node"))
-        clusters, level = merged.where(F.col("node") == F.col("parent")).drop("parent"), level + 1
+        clusters = merged.where(F.col("node") == F.col("parent")).drop("parent")
+        level = level + 1
     return lookup(members, numbered_values(clusters, "node", "cluster"), "node").select(key, "cluster")
 
 
@@ -115,7 +123,9 @@ def _merge_within_cells(cells: DataFrame, wanted: int, remaining: int) -> DataFr
     def merge(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by("node")
         quota = max(len(cell) * wanted // remaining, 1)
-        nodes, means, sizes = cell["node"], to_matrix(cell["mean"]), cell["size"].to_numpy()
+        nodes = cell["node"]
+        means = to_matrix(cell["mean"])
+        sizes = cell["size"].to_numpy()
         labels, means, sizes = merge_clusters(means, sizes, quota, average_cosine_linkage)
         parents = nodes.take(np.unique(labels, return_index=True)[1][labels])
         return pa.table({"node": nodes, "parent": parents, "mean": to_arrow(means[labels]), "size": sizes[labels]})

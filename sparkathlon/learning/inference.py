@@ -81,7 +81,8 @@ class TextModel:
         """The mean of a non-null text's token states. A text longer than ``window`` tokens is read window by window."""
 
         def embed_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokenizer, network = self.tokenizer_file.tokenizer(), self.network_file.network()
+            tokenizer = self.tokenizer_file.tokenizer()
+            network = self.network_file.network()
             for texts in batches:
                 encoded = [one.ids for one in tokenizer.encode_batch_fast(texts.to_pylist())]
                 starts = [(row, start) for row, ids in enumerate(encoded) for start in range(0, len(ids) or 1, window)]
@@ -99,7 +100,8 @@ class TextModel:
         """The greedy continuation of a non-null prompt, up to ``end_token``. Finished rows leave their batch."""
 
         def generate_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokenizer, network = self.tokenizer_file.tokenizer(), self.network_file.network()
+            tokenizer = self.tokenizer_file.tokenizer()
+            network = self.network_file.network()
             end = tokenizer.token_to_id(end_token)
             for prompts in batches:
                 encoded = [one.ids for one in tokenizer.encode_batch_fast(prompts.to_pylist())]
@@ -109,7 +111,8 @@ class TextModel:
                         chosen = network(ids, mask, np.maximum(mask.cumsum(axis=1) - 1, 0))[:, -1].argmax(axis=1)
                         if not (going := chosen != end).any():
                             break
-                        rows, ids = rows[going], np.column_stack([ids, chosen])[going]
+                        rows = rows[going]
+                        ids = np.column_stack([ids, chosen])[going]
                         mask = np.pad(mask[going], ((0, 0), (0, 1)), constant_values=1)
                         replies[rows, step] = chosen[going]
                 yield pa.array(tokenizer.decode_batch([reply[reply >= 0].tolist() for reply in replies]))

@@ -45,7 +45,8 @@ def squared_lengths(rows: np.ndarray) -> np.ndarray:
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The squared distance of every point to every centre, measured near the centres to keep precision."""
     origin = centres.mean(axis=0)
-    points, centres = points - origin, centres - origin
+    points = points - origin
+    centres = centres - origin
     distances = points @ (-2 * centres.T)
     distances += squared_lengths(centres)
     distances += squared_lengths(points)[:, None]
@@ -92,7 +93,8 @@ def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tup
         sizes = np.bincount(labels, weights, len(centres))
         pull = sums_by_label((points - centres[labels]) * weights[:, None], labels, len(centres))
         centres = centres + pull / np.where(sizes > 0, sizes, 1)[:, None]
-        before, labels = labels, nearest_centres(points, centres)
+        before = labels
+        labels = nearest_centres(points, centres)
         if (before == labels).all():
             break
     return float(weights @ squared_lengths(points - centres[labels])), centres
@@ -107,7 +109,8 @@ def _coreset_centres(points: DataFrame, k: int, restarts: int, seed: int) -> Cen
 
     def summarise(batch: pa.RecordBatch) -> dict:
         matrix = to_matrix(batch["vector"])
-        squares, groups = squared_lengths(matrix), rows_by_key(batch["group"])
+        squares = squared_lengths(matrix)
+        groups = rows_by_key(batch["group"])
         return {key: (len(rows), matrix[rows].sum(axis=0), squares[rows].sum()) for key, rows in groups}
 
     totals = fold_batches(points, summarise, merge_by_key(add_parts))
@@ -116,7 +119,8 @@ def _coreset_centres(points: DataFrame, k: int, restarts: int, seed: int) -> Cen
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            matrix, chances = to_matrix(batch["vector"]), np.empty(batch.num_rows)
+            matrix = to_matrix(batch["vector"])
+            chances = np.empty(batch.num_rows)
             for key, rows in rows_by_key(batch["group"]):
                 count, summed, squares = totals[key]
                 spread = max(squares - summed @ summed / count, squares * 1e-12) or 1.0
@@ -125,8 +129,10 @@ def _coreset_centres(points: DataFrame, k: int, restarts: int, seed: int) -> Cen
             yield weighted.filter(batch["luck"].to_numpy() < chances)
 
     def compete(sample: pa.Table) -> pa.Table:
-        sample, random = sample.sort_by("luck"), np.random.default_rng(seed)
-        matrix, weights = to_matrix(sample["vector"]), sample["weight"].to_numpy()
+        sample = sample.sort_by("luck")
+        random = np.random.default_rng(seed)
+        matrix = to_matrix(sample["vector"])
+        weights = sample["weight"].to_numpy()
         attempts = (_settle(matrix, weights, _spread_seeds(matrix, weights, k, random)) for _ in range(restarts))
         _, centres = min(attempts, key=lambda attempt: np.float32(attempt[0]))
         return pa.table({"group": sample["group"][:1], "centres": [centres.tolist()]})
@@ -151,10 +157,12 @@ def _merge_steps(left: _Step, right: _Step) -> _Step:
 
 def _scan(points: DataFrame, centres: Centres, earlier: Centres) -> dict[object, _Step]:
     def summarise(batch: pa.RecordBatch) -> dict[object, _Step]:
-        matrix, steps = to_matrix(batch["vector"]), {}
+        matrix = to_matrix(batch["vector"])
+        steps = {}
         for key, rows in rows_by_key(batch["group"]):
             if key in centres:
-                members, count = matrix[rows], len(centres[key])
+                members = matrix[rows]
+                count = len(centres[key])
                 labels = nearest_centres(members, centres[key])
                 moved = (labels != nearest_centres(members, earlier[key])).sum() if key in earlier else len(rows)
                 offsets = members - centres[key][labels]
@@ -175,7 +183,9 @@ def refine_centres(
     A group is done once moving its centres to their means makes at most ``moved_share`` of its rows change cluster.
     An empty or missing centre starts again at the group's worst-served row.
     """
-    done, centres, earlier = {}, dict(centres), {}
+    done = {}
+    centres = dict(centres)
+    earlier = {}
     for _ in range(max_steps):
         if not centres:
             break
@@ -192,7 +202,8 @@ def refine_centres(
                 earlier.pop(key, None)
                 centres[key] = means
             else:
-                earlier[key], centres[key] = centres[key], means
+                earlier[key] = centres[key]
+                centres[key] = means
     return {**done, **centres}
 
 

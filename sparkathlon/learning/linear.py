@@ -63,7 +63,8 @@ def fit_least_absolute(
     """Aim at the least absolute error by weighting each row with the inverse of its last residual, a few times over."""
     rows = materialize(df.select(F.array_append(vector, as_column(target)).alias("row")))
     moments = vector_moments(rows, "row", size + 1)
-    model, floor = LinearModel.solve(moments, ridge=ridge), LEAST_RESIDUAL * moments.deviations()[-1]
+    model = LinearModel.solve(moments, ridge=ridge)
+    floor = LEAST_RESIDUAL * moments.deviations()[-1]
     for _ in range(REWEIGHTING_STEPS if moments.count else 0):
         weighted = _reweighted_moments(rows, model, floor)
         model = LinearModel.solve(weighted, ridge=ridge * weighted.count / moments.count)

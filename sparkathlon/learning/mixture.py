@@ -68,7 +68,8 @@ class _Mixture:
 
     def evaluate(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows' memberships and log densities."""
-        total, joint = sum(part.count for part in self.components), np.full((len(rows), len(self.components)), -np.inf)
+        total = sum(part.count for part in self.components)
+        joint = np.full((len(rows), len(self.components)), -np.inf)
         for place, part in enumerate(self.components):
             if part.count:
                 joint[:, place] = np.log(part.count / total) + self._component_log_density(place, rows)

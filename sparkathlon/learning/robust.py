@@ -41,7 +41,8 @@ def _subsets(sample: np.ndarray, size: int, trials: int, seed: int) -> np.ndarra
 
 def _least_squares(grams: np.ndarray) -> np.ndarray:
     """The weights for each of a stack of Gram matrices of terms and target."""
-    terms, scales = grams[:, :-1, :-1], np.sqrt(np.einsum("hii->hi", grams)[:, :-1, None])
+    terms = grams[:, :-1, :-1]
+    scales = np.sqrt(np.einsum("hii->hi", grams)[:, :-1, None])
     scales = np.where(scales > 0, scales, 1.0)
     inverses = np.linalg.pinv(terms / scales / scales.swapaxes(1, 2), rcond=1e-14, hermitian=True)
     return (inverses @ (grams[:, :-1, -1:] / scales) / scales)[:, :, 0]
@@ -91,7 +92,8 @@ def fit_robust_surface(
     for _ in range(POLISH_STEPS + 1):
         counts, surfaces = _refit_on_inliers(rows, surfaces, threshold)
         if counts.max() >= most:
-            most, best = counts.max(), surfaces[counts.argmax()]
+            most = counts.max()
+            best = surfaces[counts.argmax()]
     return best.tolist()
 
 
@@ -118,8 +120,11 @@ def _closest_rows(rows: DataFrame, members: np.ndarray, rank: int, count: int) -
         return _Closest(np.hstack([left.squares, right.squares]), np.hstack([left.rows, right.rows])).trimmed(count)
 
     def summarise(batch: pa.RecordBatch) -> _Closest:
-        matrix, squares, places = to_matrix(batch["row"]), [], []
-        lifted, kept = np.vstack([matrix.T, np.ones(len(matrix))]), min(count, len(matrix))
+        matrix = to_matrix(batch["row"])
+        squares = []
+        places = []
+        lifted = np.vstack([matrix.T, np.ones(len(matrix))])
+        kept = min(count, len(matrix))
         for plane in planes.reshape(len(members), -1, len(lifted)):
             residuals = squared_lengths((plane @ lifted).T)
             places.append(np.argpartition(residuals, kept - 1)[:kept])
@@ -141,7 +146,8 @@ def fit_hidden_subspace(
     rows = materialize(spread(df.select(F.col(key).alias("key"), as_column(vector).alias("row")), "key"))
     if not len(sample := _sampled_rows(rows, seed)):
         return PrincipalComponents.of(Moments.empty(size), rank)
-    members, reached = _subsets(sample, rank + 1, SUBSPACE_TRIALS, seed), np.inf
+    members = _subsets(sample, rank + 1, SUBSPACE_TRIALS, seed)
+    reached = np.inf
     for _ in range(MAX_CONCENTRATION_STEPS):
         closest = _closest_rows(rows, members, rank, count)
         costs = closest.squares.sum(axis=1)

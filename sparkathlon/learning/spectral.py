@@ -20,7 +20,8 @@ BACKGROUND_LINK = 0.1
 
 def _grid_place(column: str, stats: ColumnStats) -> Column:
     reach = GRID_DEVIATIONS * stats.deviation
-    low, high = max(stats.minimum, stats.mean - reach), min(stats.maximum, stats.mean + reach)
+    low = max(stats.minimum, stats.mean - reach)
+    high = min(stats.maximum, stats.mean + reach)
     return equal_width_bin(clip(column, low, high), F.lit(low), F.lit(high), GRID_SIDE)
 
 
@@ -44,7 +45,8 @@ def _one_side(centres: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The cells on one side of the best cut along the second eigenvector of the normalised graph."""
     if len(centres) < 2:
         return np.arange(0)
-    shares, nearness = counts / counts.sum(), np.exp(-squared_distances(centres, centres))
+    shares = counts / counts.sum()
+    nearness = np.exp(-squared_distances(centres, centres))
     links = (nearness + BACKGROUND_LINK * (shares @ nearness @ shares)) * np.outer(shares, shares)
     degrees = links.sum(axis=1)
     order = np.argsort(np.linalg.eigh(links / np.sqrt(np.outer(degrees, degrees)))[1][:, -2] / np.sqrt(degrees))

@@ -74,9 +74,11 @@ class Classifier:
         if self.model is None:
             return df.withColumn(name, constant([1.0] * len(self.classes), "array<double>"))
         if self.model.hasParam("probabilityCol"):
-            model, chances = self.model.copy().setProbabilityCol("_chances"), vector_to_array("_chances")
+            model = self.model.copy().setProbabilityCol("_chances")
+            chances = vector_to_array("_chances")
         else:
-            model, chances = self.model.copy(), softmax(vector_to_array("_margins"))
+            model = self.model.copy()
+            chances = softmax(vector_to_array("_margins"))
         scored = model.setRawPredictionCol("_margins").setPredictionCol("_place").transform(df)
         return scored.select(*df.columns, chances.alias(name))
 
@@ -111,7 +113,8 @@ def fit_classifier(
     if len(counts) < 2:
         return untrained
 
-    rows, place = sum(counts.values()), untrained.place_of("class")
+    rows = sum(counts.values())
+    place = untrained.place_of("class")
     weights = constant([rows / len(counts) / count for count in counts.values()], "array<double>")
     nominal = {"ml_attr": {"type": "nominal", "num_vals": len(counts)}}
     coded = place.cast("double").alias("label", metadata=nominal)

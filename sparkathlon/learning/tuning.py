@@ -53,7 +53,8 @@ class FoldMoments:
     def fit(self, setting: Setting, without: int | None = None) -> LinearModel:
         """The model learned from all folds, or all but one."""
         moments = reduce(Moments.merge, (part for fold, part in enumerate(self.folds) if fold != without))
-        both, chosen = LinearModel.solve(moments, targets=2, ridge=setting.ridge), [int(setting.logarithmic)]
+        both = LinearModel.solve(moments, targets=2, ridge=setting.ridge)
+        chosen = [int(setting.logarithmic)]
         return LinearModel(both.weights[:, chosen], both.intercepts[chosen])
 
     def estimate(self, setting: Setting, vector: ColumnOrName) -> Column:
@@ -62,7 +63,8 @@ class FoldMoments:
 
     def fold_errors(self, df: DataFrame, vector: str, target: str, grid: Sequence[Setting]) -> list[list[float | None]]:
         """Per setting, the mean absolute error on each fold of the model learned from the other folds."""
-        folds, fitted = range(len(self.folds)), F.col("_fitted")
+        folds = range(len(self.folds))
+        fitted = F.col("_fitted")
         models = [self.fit(setting, without=fold) for setting in grid for fold in folds]
         stacked = LinearModel(np.hstack([one.weights for one in models]), np.hstack([one.intercepts for one in models]))
         estimates = (one.in_target_units(fitted[F.col("fold") + i * len(folds)]) for i, one in enumerate(grid))

@@ -66,7 +66,8 @@ def optimal_values(
     crossing = placed.where(F.col("block") != F.col("next_block"))
 
     # A round shrinks the error by the discount at least, so a change this small proves the tolerance.
-    enough, terms = tolerance * (1 - discount) / 2, fixed
+    enough = tolerance * (1 - discount) / 2
+    terms = fixed
     values = blocks.select("block", F.col("current_state").alias("state_id"), F.lit(0.0).alias("state_value"))
     for rounds in range(1, MAX_ROUNDS + 1):
         values = as_table(_settle_blocks(terms, values, discount, enough * (1 - discount) / 2))
@@ -102,11 +103,15 @@ def _settle_blocks(terms: DataFrame, values: DataFrame, discount: float, enough:
     """Sweep each block from its current values. A term is either an edge inside the block or a fixed ``gain``."""
 
     def settle(terms: pa.Table, values: pa.Table) -> pa.Table:
-        terms, values = terms.sort_by([(name, "ascending") for name in _ACTION]), values.sort_by("state_id")
-        states, start = values["state_id"].to_numpy(), values["state_value"].to_numpy()
-        sources, actions = terms["current_state"].to_numpy(), terms["action_no"].to_numpy()
+        terms = terms.sort_by([(name, "ascending") for name in _ACTION])
+        values = values.sort_by("state_id")
+        states = values["state_id"].to_numpy()
+        start = values["state_value"].to_numpy()
+        sources = terms["current_state"].to_numpy()
+        actions = terms["action_no"].to_numpy()
         firsts = np.flatnonzero(np.append(True, (sources[1:] != sources[:-1]) | (actions[1:] != actions[:-1])))
-        first_actions, owners = np.searchsorted(sources[firsts], states), np.searchsorted(states, sources[firsts])
+        first_actions = np.searchsorted(sources[firsts], states)
+        owners = np.searchsorted(states, sources[firsts])
         gains = np.add.reduceat(terms["gain"].fill_null(0.0).to_numpy(), firsts)
         weights = discount * terms["probability"].fill_null(0.0).to_numpy()
         targets = np.searchsorted(states, terms["next_state"].fill_null(int(states[0])).to_numpy())
@@ -114,7 +119,8 @@ def _settle_blocks(terms: DataFrame, values: DataFrame, discount: float, enough:
         current, step = start, np.inf
         while step > enough:
             worths = gains + np.add.reduceat(weights * current[targets], firsts)
-            before, current = current, np.maximum.reduceat(worths, first_actions)
+            before = current
+            current = np.maximum.reduceat(worths, first_actions)
             step = np.abs(current - before).max() - ROUNDING * np.abs(current).max()
         columns = {
             "block": values["block"],

@@ -122,7 +122,8 @@ def fold_batches(
     def merge_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return packed(pickle.loads(cell.as_py()) for batch in batches for cell in batch["summary"])
 
-    partial, tasks = df.mapInArrow(summarise_rows, "summary binary"), df.rdd.getNumPartitions()
+    partial = df.mapInArrow(summarise_rows, "summary binary")
+    tasks = df.rdd.getNumPartitions()
     while tasks > MERGE_FAN_IN:
         tasks = math.ceil(tasks / MERGE_FAN_IN)
         partial = partial.repartition(tasks).mapInArrow(merge_summaries, "summary binary")

@@ -21,7 +21,8 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES, seed: i
     The graph is contracted by random mating: every node tosses a coin, and tails join a neighbouring head. That
     shrinks it by a constant factor each time, whatever its diameter. The last ``task_edges`` edges go to one task.
     """
-    left, right = F.col("left_node"), F.col("right_node")
+    left = F.col("left_node")
+    right = F.col("right_node")
     undirected = edges.select(F.least(left, right).alias("left_node"), F.greatest(left, right).alias("right_node"))
     edges = as_table(undirected.where(left != right).distinct())
     if edges.count() <= task_edges:

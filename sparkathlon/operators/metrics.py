@@ -44,7 +44,8 @@ def _rates(tp: Column, fp: Column, fn: Column) -> dict[str, Column]:
 
 def _class_rates(confusion: DataFrame) -> DataFrame:
     """Counts and rates for every class that occurs as a truth or as a prediction."""
-    is_truth, is_predicted = F.col("class_name") == F.col("truth"), F.col("class_name") == F.col("predicted")
+    is_truth = F.col("class_name") == F.col("truth")
+    is_predicted = F.col("class_name") == F.col("predicted")
     roles = {"tp": is_truth & is_predicted, "fp": ~is_truth, "fn": ~is_predicted}
     counts = (
         confusion.withColumn("class_name", F.explode(F.array_distinct(F.array("truth", "predicted"))))
@@ -101,7 +102,8 @@ def accuracy(truth: ColumnOrName, predicted: ColumnOrName) -> Column:
 
 def binary_counts(truth: ColumnOrName, predicted: ColumnOrName) -> tuple[Column, Column, Column, Column]:
     """Aggregates: true positives, false positives, false negatives and true negatives of two 0/1 columns."""
-    truth, predicted = as_column(truth), as_column(predicted)
+    truth = as_column(truth)
+    predicted = as_column(predicted)
     return tuple(F.count_if((truth == real) & (predicted == said)) for real, said in ((1, 1), (0, 1), (1, 0), (0, 0)))
 
 
@@ -151,8 +153,10 @@ def threshold_for_share(
         F.count_if(F.col(truth) == 1).alias("positives"), F.count_if(F.col(truth) == 0).alias("negatives")
     )
     passes = flag(F.col("step") >= F.col("tried"))
-    tp, fp = F.sum(F.col("positives") * passes), F.sum(F.col("negatives") * passes)
-    fn, tn = F.sum("positives") - tp, F.sum("negatives") - fp
+    tp = F.sum(F.col("positives") * passes)
+    fp = F.sum(F.col("negatives") * passes)
+    fn = F.sum("positives") - tp
+    tn = F.sum("negatives") - fp
     tried = (
         counts.withColumn("tried", F.explode(F.sequence(F.lit(0), F.lit(steps))))
         .groupBy(*group_by, (F.col("tried") / steps).alias("threshold"))

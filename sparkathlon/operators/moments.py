@@ -43,7 +43,8 @@ class Moments:
         """The moments of both sets of rows together (Chan, Golub and LeVeque, 1979)."""
         if not self.count or not other.count:
             return self if self.count else other
-        count, gap = self.count + other.count, other.mean - self.mean
+        count = self.count + other.count
+        gap = other.mean - self.mean
         scatter = self.scatter + other.scatter + np.outer(gap, gap) * (self.count * other.count / count)
         return Moments(count, self.mean + gap * (other.count / count), scatter)
 
@@ -67,7 +68,8 @@ def grouped_moments(
     """The moments of non-null vectors for each of a few groups, such as folds or classes."""
 
     def summarise(batch: pa.RecordBatch) -> dict[object, Moments]:
-        matrix, weights = to_matrix(batch["vector"]), batch["weight"].to_numpy()
+        matrix = to_matrix(batch["vector"])
+        weights = batch["weight"].to_numpy()
         return {key: Moments.of(matrix[rows], weights[rows]) for key, rows in rows_by_key(batch["group"])}
 
     weights = F.lit(1.0) if weight is None else as_column(weight).cast("double")
@@ -83,7 +85,8 @@ def vector_moments(df: DataFrame, vector: ColumnOrName, size: int, weight: Colum
 def mahalanobis(vector: ColumnOrName, moments: Moments, ridge: float = COVARIANCE_RIDGE) -> Column:
     """The distance from the mean under the sample covariance with ``ridge`` added to its diagonal."""
     variances, axes = np.linalg.eigh(moments.covariance())
-    whitening, mean = axes / np.sqrt(np.maximum(variances, 0) + ridge), moments.mean
+    whitening = axes / np.sqrt(np.maximum(variances, 0) + ridge)
+    mean = moments.mean
     return map_vectors(lambda rows: np.linalg.norm(times_matrix(rows - mean, whitening), axis=1), vector, "double")
 
 
@@ -99,7 +102,8 @@ class PrincipalComponents:
     def of(moments: Moments, count: int) -> PrincipalComponents:
         """The first ``count`` components, each signed so that its largest absolute loading is positive."""
         variances, axes = np.linalg.eigh(moments.scatter)
-        variances, axes = np.maximum(variances[::-1], 0), axes[:, ::-1][:, :count]
+        variances = np.maximum(variances[::-1], 0)
+        axes = axes[:, ::-1][:, :count]
         signs = np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(count)])
         share = float(variances[:count].sum() / variances.sum()) if variances.sum() else None
         return PrincipalComponents(moments.mean, axes * signs, share)

@@ -30,7 +30,9 @@ ROWS_PER_SLICE = 2_000_000
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 16
 
-_GROUP, _KEY, _SLICE = "_group", "_key", "_slice"
+_GROUP = "_group"
+_KEY = "_key"
+_SLICE = "_slice"
 
 
 @dataclass(frozen=True)
@@ -75,7 +77,8 @@ def _with_slice(keyed: DataFrame, bounds: Column, count: int) -> DataFrame:
     """Add the number of bounds at or below the row's key. Each step of the binary search is one projection."""
     # The key takes the bounds' nullable type once, rather than in every comparison.
     key = F.col(_KEY).cast(keyed.schema[_KEY].dataType.toNullable())
-    searched, found = keyed.withColumns({_KEY: key, "_found": F.lit(0)}), F.col("_found")
+    searched = keyed.withColumns({_KEY: key, "_found": F.lit(0)})
+    found = F.col("_found")
     for power in reversed(range(count.bit_length())):
         is_reached = F.get(bounds, found + (2**power - 1)) <= F.col(_KEY)
         searched = searched.withColumn("_found", F.when(is_reached, found + 2**power).otherwise(found))
@@ -105,7 +108,8 @@ def running_totals(
     over the whole group. Nulls count 0.
     """
     slices = _slice(df, order_by, group_by)
-    first, last = Window.unboundedPreceding, Window.unboundedFollowing
+    first = Window.unboundedPreceding
+    last = Window.unboundedFollowing
     # A frame from a row to the last is summed anew for every row, so later rows are reached in falling order.
     earlier, later = (_across_slices(falling).rowsBetween(first, -1) for falling in (False, True))
     frames = (
@@ -113,7 +117,10 @@ def running_totals(
         (remaining, slices.window(falling=True).rowsBetween(first, 0), [later]),
         (overall, slices.window().rowsBetween(first, last), [earlier, later]),
     )
-    partial, carried, inside, combined = [], [], {}, []
+    partial = []
+    carried = []
+    inside = {}
+    combined = []
     for sums, inside_frame, other_slices in frames:
         for name, value in (sums or {}).items():
             summed = F.sum(value)

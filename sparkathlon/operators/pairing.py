@@ -21,7 +21,8 @@ def pair_greedily(pairs: DataFrame, left: str, right: str, score: str, task_pair
     With positive scores this reaches at least half the best total. A pair that is the best of both its items is sure
     to be taken, so all those are taken at once (Preis, 1999), again and again. The last few pairs go to one task.
     """
-    best_first, taken = [-F.col(score), left, right], []
+    best_first = [-F.col(score), left, right]
+    taken = []
     pairs = materialize(pairs.select(left, right, score))
     while pairs.count() > task_pairs:
         of_left, of_right = (first_per_group(pairs, best_first, [side]) for side in (left, right))

@@ -33,7 +33,8 @@ def group_quantiles(
 ) -> DataFrame:
     """One row per group that has a finite value, with one column for each named level. Groups may be many or huge."""
     values = df.select(F.struct(*group_by).alias("group"), as_column(value).cast("double").alias("value"))
-    values, shares = values.where(is_finite("value")), list(levels.values())
+    values = values.where(is_finite("value"))
+    shares = list(levels.values())
     sketches = materialize(_sketches(values, shares))
     largest = sketches.agg(F.max("rows")).first()[0] or 0
     found = materialize(_within_brackets(lookup(values, sketches.drop("rows"), "group"), shares, largest))

@@ -45,7 +45,9 @@ def consecutive_folds(
 ) -> DataFrame:
     """Add ``fold``: each group is cut, in order, into stretches whose sizes differ by at most one, larger first."""
     numbered = number_rows(df, "_place", order_by, group_by, start=0, size="_rows")
-    place, small, larger_folds = F.col("_place"), F.expr(f"_rows div {folds}"), F.col("_rows") % folds
+    place = F.col("_place")
+    small = F.expr(f"_rows div {folds}")
+    larger_folds = F.col("_rows") % folds
     in_larger_fold = place < larger_folds * (small + 1)
     fold = F.when(in_larger_fold, place / (small + 1)).otherwise(F.try_divide(place - larger_folds, small))
     return numbered.select(*df.columns, F.floor(fold).cast("int").alias("fold"))
@@ -76,10 +78,12 @@ def sample_per_class(df: DataFrame, key: str, label: str, share: float, seed: in
     As in :func:`sample_fixed_size`, only rows whose hash is small enough to have a chance are shuffled.
     """
     exact = Fraction(share).limit_denominator(MAX_DENOMINATOR)
-    classed, wanted = df.withColumn("_class", F.struct(label)), F.col("_wanted")
+    classed = df.withColumn("_class", F.struct(label))
+    wanted = F.col("_wanted")
     quota = F.expr(f"(count(*) * {exact.numerator} + {exact.denominator - 1}) div {exact.denominator}")
     quotas = materialize(classed.groupBy("_class").agg(quota.alias("_wanted"), F.count("*").alias("_rows")))
-    rows, total = lookup(classed, quotas, "_class"), quotas.agg(F.sum(wanted)).first()[0] or 0
+    rows = lookup(classed, quotas, "_class")
+    total = quotas.agg(F.sum(wanted)).first()[0] or 0
 
     def smallest(candidates: DataFrame) -> DataFrame:
         ranked = number_rows(materialize(candidates), "_place", [seeded_hash(key, seed), key], [label])
@@ -124,17 +128,21 @@ def negative_pairs(positives: DataFrame, items: DataFrame, key: str, seed: int =
     and rejected if positive, so the work follows the number of positives, not the square of the items. All other
     pairs are returned if there are too few.
     """
-    spark, sides = items.sparkSession, [f"left_{key}", f"right_{key}"]
+    spark = items.sparkSession
+    sides = [f"left_{key}", f"right_{key}"]
     numbered = materialize(number_rows(items.select(key), "place", [key], start=0))
-    item_count, positive_count = numbered.count(), positives.count()
+    item_count = numbered.count()
+    positive_count = positives.count()
     possible = item_count * (item_count - 1)
     wanted = min(positive_count, possible - positive_count)
-    partners, attempts = max(item_count - 1, 1), math.ceil(1.2 * wanted) + 100
+    partners = max(item_count - 1, 1)
+    attempts = math.ceil(1.2 * wanted) + 100
     while True:
         if 2 * attempts >= possible:
             # The positives are so dense that there are no more pairs than there would be draws.
             numbers = draws(spark, possible, "draw")
-            left, step = F.expr(f"draw div {partners}"), F.col("draw") % partners
+            left = F.expr(f"draw div {partners}")
+            step = F.col("draw") % partners
         else:
             numbers = draws(spark, attempts, "draw")
             left = random_index(item_count, "left", "draw", seed=seed)

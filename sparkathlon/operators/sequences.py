@@ -75,7 +75,8 @@ def capped_attention(tokens: DataFrame, cap: int) -> DataFrame:
     ``q`` and ``k`` are non-negative integers and ``v`` is any integer. A product stays uncapped exactly while k is
     at most cap div q, so totals along k replace the sum over all pairs.
     """
-    query, value = F.col("q").cast(EXACT_INTEGER), F.col("v").cast(EXACT_INTEGER)
+    query = F.col("q").cast(EXACT_INTEGER)
+    value = F.col("v").cast(EXACT_INTEGER)
     # From the cap on, a key saturates every positive query alike.
     key = F.least(F.col("k"), F.lit(cap)).cast("long")
     probes = tokens.withColumn("_limit", F.when(F.col("q") > 0, F.expr(f"{cap} div q")).otherwise(cap))

@@ -36,7 +36,9 @@ def column_stats(df: DataFrame, columns: Sequence[ColumnOrName]) -> list[ColumnS
     found = [ColumnStats()] * len(columns)
     for place, count, mean, deviation, sample_deviation, low, high in rows:
         if low == high:
-            mean, deviation, sample_deviation = low, 0.0, 0.0 if count > 1 else None
+            mean = low
+            deviation = 0.0
+            sample_deviation = 0.0 if count > 1 else None
         found[place] = ColumnStats(count, mean, deviation, sample_deviation, low, high)
     return found
 
@@ -88,7 +90,8 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     # One row of nulls makes every pair appear even if the table is empty.
     values = values.unionByName(df.sparkSession.range(0, 1, 1, 1).select(F.lit(None).alias("values")))
     cells = values.select("values", F.inline(constant(places, "array<struct<a:int,b:int>>")))
-    x, y = F.col("values")[F.col("a")], F.col("values")[F.col("b")]
+    x = F.col("values")[F.col("a")]
+    y = F.col("values")[F.col("b")]
     both = cells.select("a", "b", F.when(y.isNotNull(), x).alias("x"), F.when(x.isNotNull(), y).alias("y"))
     covariance = F.when(varies("x") & varies("y"), F.covar_samp("x", "y")).when(F.count("x") > 1, 0.0)
     figures = both.groupBy("a", "b").agg(

@@ -34,7 +34,8 @@ def leaked_labels(asked: DataFrame, known: DataFrame, key: str, compared: Sequen
 def run(spark: SparkSession, input_dir: str, output_dir: str) -> JobResult:
     """Read the contacts' valid and test CSV files; write ``predictions`` and ``report.json``."""
     contacts = read_splits(spark, input_dir, SCHEMAS["bank_contacts"])
-    test, valid = in_split(contacts, "test"), in_split(contacts, "valid")
+    test = in_split(contacts, "test")
+    valid = in_split(contacts, "valid")
     leaks = materialize(leaked_labels(test, valid, "contact_id", COMPARED, "deposit"))
     write_csv(leaks.select("contact_id", "deposit"), f"{output_dir}/predictions")
     report = {"leaked_share": leaks.agg(F.avg(flag(F.col("matches") > 0))).first()[0]}

@@ -16,7 +16,8 @@ def two_model_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per complete reading: the chance that its energy follows its position rather than the weather, and which."""
     readings = load_table(spark, tables_dir, "sensor_readings")
     readings = readings.where(is_finite("sensor_x", "sensor_y", *WEATHER, "flux_energy"))
-    inputs, targets = [quadratic_terms("sensor_x", "sensor_y"), WEATHER], ["flux_energy"]
+    inputs = [quadratic_terms("sensor_x", "sensor_y"), WEATHER]
+    targets = ["flux_energy"]
     mixture = RegressionMixture.fit(readings, inputs, targets)
     chance = mixture.memberships(mixture.vector(inputs, targets))[0].alias("position_probability")
     source = F.when(F.col("position_probability") >= 0.5, "position").otherwise("weather")

@@ -14,7 +14,8 @@ from sparkathlon.runtime import materialize
 from sparkathlon.sources.answers import ANSWER_KEY, write_answers
 
 # A setting is the score that a box must exceed and the overlap that it may have with a better one.
-PLAIN, STRICT = (-math.inf, 0.05), (0.97, 0.4)
+PLAIN = (-math.inf, 0.05)
+STRICT = (0.97, 0.4)
 SUBTASKS = {1: PLAIN, 2: STRICT}
 
 

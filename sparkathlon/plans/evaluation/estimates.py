@@ -18,7 +18,8 @@ WANTED_SHARE = 0.42628
 
 def score_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per split: the lead score's area under the ROC curve and log loss, and the threshold for the wanted share."""
-    contacts, pair = load_table(spark, tables_dir, "bank_contacts"), ("deposit", "lead_score")
+    contacts = load_table(spark, tables_dir, "bank_contacts")
+    pair = ("deposit", "lead_score")
     contacts = contacts.where(F.col("deposit").isin(0, 1) & F.col("lead_score").between(0, 1))
     return (
         contacts.groupBy("split")
@@ -47,7 +48,8 @@ def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def character_error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per format: the mean character error rate of the model's replies, and how their lengths and endings compare."""
     samples = spread(load_table(spark, tables_dir, "format_samples").where(F.col("target_text") != ""), "sample_id")
-    wanted, produced = F.col("target_text"), or_empty("model_text")
+    wanted = F.col("target_text")
+    produced = or_empty("model_text")
     return samples.groupBy("format_name").agg(
         F.count("*").alias("samples"),
         F.avg(edit_error_rate(wanted, produced)).alias("mean_error_rate"),

@@ -20,7 +20,8 @@ LEAST_CONTACTS_PER_JOB = 31
 def feature_scaling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The balance scaled in three ways by train constants, the duration compressed, and the age counted from 0."""
     contacts = load_table(spark, tables_dir, "bank_contacts")
-    balance, duration = nan_to_null("balance"), F.col("duration_s")
+    balance = nan_to_null("balance")
+    duration = F.col("duration_s")
     train_balance, ages = column_stats(contacts, [F.when(F.col("split") == "train", balance), "age"])
     return contacts.select(
         "contact_id",

@@ -33,7 +33,8 @@ _PAGE_AND_PLACE = r"(?:\A|_)([0-9]{1,9})_([0-9]{1,9})\z"
 def word_shape() -> dict[str, Column]:
     """Where a word stands and what it looks like. A null word is empty, and a malformed id has no page or place."""
     word = or_empty("word")
-    mark, vowel = f"[{literal_pattern(ASCII_PUNCTUATION)}]", f"[{VOWELS}{VOWELS.upper()}]"
+    mark = f"[{literal_pattern(ASCII_PUNCTUATION)}]"
+    vowel = f"[{VOWELS}{VOWELS.upper()}]"
     page, place = (first_match("word_id", _PAGE_AND_PLACE, group).cast("int") for group in (1, 2))
     return {
         "page": page,
@@ -51,7 +52,8 @@ def word_shape() -> dict[str, Column]:
 
 def word_shape_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every read word's position and shape, with its length scaled by the train words."""
-    readings, shape = load_table(spark, tables_dir, "word_readings"), word_shape()
+    readings = load_table(spark, tables_dir, "word_readings")
+    shape = word_shape()
     (lengths,) = column_stats(in_split(readings, "train"), [shape["chars"]])
     shaped = readings.withColumns(shape).select("datapoint_id", *shape)
     return shaped.withColumn("chars_scaled", sample_score("chars", lengths))

@@ -21,7 +21,8 @@ _OUTCOME = pa.struct([("output", pa.list_(pa.float32())), ("problem", pa.string(
 
 def _infer(network: Network, contents: list[bytes]) -> pa.Array:
     """Files of one shape go through the network together."""
-    outcomes, by_shape = [None] * len(contents), defaultdict(dict)
+    outcomes = [None] * len(contents)
+    by_shape = defaultdict(dict)
     for place, content in enumerate(contents):
         try:
             decoded = decode_media(content)

@@ -25,7 +25,8 @@ def with_vectors(rows: DataFrame, text: str, model: TextModel, window: int, stor
 
     The store keeps vectors by the hash of their text, apart for each model, so later runs encode only new texts.
     """
-    spark, folder = rows.sparkSession, f"{store_dir}/{model.fingerprint}-{window}"
+    spark = rows.sparkSession
+    folder = f"{store_dir}/{model.fingerprint}-{window}"
     hashed = rows.withColumn("text_hash", F.sha2(text, 256))
     distinct = hashed.select("text_hash", text).dropna().distinct()
     unseen = materialize(distinct.join(_stored_vectors(spark, folder), "text_hash", "left_anti"))

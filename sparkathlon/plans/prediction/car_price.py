@@ -39,7 +39,8 @@ def predict_prices(listings: DataFrame) -> DataFrame:
     cleaned = clean_listings(listings).withColumn("log_power", F.log("power_hp"))
     train = in_split(cleaned, "train").where(has_price())
     tokens = F.concat(category_tokens(CATEGORIES), list_tokens("extra", list_entries("extras")))
-    encoder, inputs = FeatureEncoder.fit(train, NUMBERS, tokens), vector_to_array(FEATURES)
+    encoder = FeatureEncoder.fit(train, NUMBERS, tokens)
+    inputs = vector_to_array(FEATURES)
     model = fit_least_absolute(encoder.encode(train), inputs, F.log("price"), len(encoder.sources()), RIDGE)
     price = from_logarithm(model.predict(inputs)[0])
     return encoder.encode(held_out(cleaned)).select("listing_id", "split", price.alias("predicted_price"))

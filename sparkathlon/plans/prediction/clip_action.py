@@ -54,7 +54,8 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> JobResult:
         return fit_classifier(in_split(clips, "train"), "clip_id", TARGETS[target], ENSEMBLE[learner]())
 
     members = list(product(TARGETS, ENSEMBLE))
-    models, scored = dict(zip(members, concurrently(spark, fit, members))), held_out(clips)
+    models = dict(zip(members, concurrently(spark, fit, members)))
+    scored = held_out(clips)
     for target in TARGETS:
         scored = with_ensemble_vote(scored, target, [models[target, learner] for learner in ENSEMBLE])
     columns = ("clip_id", "split", "frames", "action_probabilities", "predicted_action", "predicted_camera")

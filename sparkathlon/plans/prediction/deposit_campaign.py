@@ -19,7 +19,8 @@ from sparkathlon.sources.answers import GLOBAL, row_answers, summary_answers, wr
 from sparkathlon.sources.tables import CONTACT_CATEGORIES, CONTACT_NUMBERS
 
 # The line, in the plane of the first two principal components, that parts the two groups.
-BOUNDARY_SLOPE, BOUNDARY_INTERCEPT = 10.0, -1.0
+BOUNDARY_SLOPE = 10.0
+BOUNDARY_INTERCEPT = -1.0
 
 
 def contact_side(test: DataFrame, scaling: Standardiser) -> Column:

@@ -27,7 +27,8 @@ _SPOT = ["text_name", "page", "place"]
 def with_neighbours(words: DataFrame) -> DataFrame:
     """Add the lengths of the words before and after. They are joined by position, so a long text needs no window."""
     lengths = words.dropna(subset=_SPOT).groupBy(*_SPOT).agg(F.max("chars").alias("chars"))
-    offered, offset = lengths.withColumn("offset", F.explode(F.lit(list(NEIGHBOURS.values())))), F.col("offset")
+    offered = lengths.withColumn("offset", F.explode(F.lit(list(NEIGHBOURS.values()))))
+    offset = F.col("offset")
     around = (F.max(F.when(offset == step, F.col("chars"))).alias(name) for name, step in NEIGHBOURS.items())
     neighbours = offered.withColumn("place", F.col("place") - offset).groupBy(*_SPOT).agg(*around)
     return lookup(words, materialize(neighbours), _SPOT)
@@ -42,7 +43,8 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> JobResult:
     values = [F.coalesce(F.col(name).cast("double"), F.lit(MISSING)) for name in (*inputs, *NEIGHBOURS)]
     examples = materialize(with_neighbours(words).select("split", *kept, as_features(F.array(*values), len(values))))
 
-    train, model_dir = in_split(examples, "train"), f"{output_dir}/model"
+    train = in_split(examples, "train")
+    model_dir = f"{output_dir}/model"
     fit_regressor(train, "datapoint_id", "reading_ms", forest_regressor(), "raw_ms").save(model_dir)
     estimates = PipelineModel.load(model_dir).transform(held_out(examples)).select("split", *kept, "raw_ms")
     marked = with_skip_threshold(materialize(estimates), "raw_ms", skipped_share(train))

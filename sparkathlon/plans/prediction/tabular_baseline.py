@@ -83,7 +83,10 @@ def run(
     rows = read_splits(spark, input_dir, infer_schema(spark, input_dir, separator), separator)
     # Spark would read a dot in a column's name as a step into a struct.
     plain = {name: name.replace(".", "_") for name in rows.columns}
-    header, key, target, texts = (key, target), plain[key], plain[target], [plain[name] for name in texts]
+    header = (key, target)
+    key = plain[key]
+    target = plain[target]
+    texts = [plain[name] for name in texts]
     rows = with_valid_split(materialize(rebalanced(rows.drop(*exclude).withColumnsRenamed(plain))), key)
     examples = fit_encoder_by_type(in_split(rows, "train").drop(key, target, "split"), texts).encode(rows)
     if task == "classify":

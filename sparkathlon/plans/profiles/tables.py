@@ -11,7 +11,8 @@ from sparkathlon.operators.statistics import histograms, pairwise_correlations
 from sparkathlon.sources.tables import JOINTS, MEASUREMENTS, load_table
 
 HISTOGRAM_BINS = 30
-AGE_LIMITS, AGE_BANDS = (30, 60), ("Young", "Adult", "Senior")
+AGE_LIMITS = (30, 60)
+AGE_BANDS = ("Young", "Adult", "Senior")
 
 
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

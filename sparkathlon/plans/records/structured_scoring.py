@@ -22,7 +22,8 @@ VALIDITY_POINTS = 0.5
 def score_samples(samples: DataFrame) -> DataFrame:
     """Per sample: whether its reply ``is_valid``, its ``field_accuracy`` and its ``score``."""
     records = {"wanted": object_fields("field_json"), "parsed": read_record("model_text", "format_name")}
-    parsed, is_valid = with_costly_columns(samples, records), F.isnotnull("parsed")
+    parsed = with_costly_columns(samples, records)
+    is_valid = F.isnotnull("parsed")
     compared = with_costly_columns(parsed, {"field_accuracy": matched_share("wanted", "parsed")})
     score = F.when(is_valid, VALIDITY_POINTS + (1 - VALIDITY_POINTS) * F.col("field_accuracy")).otherwise(0.0)
     return compared.select(

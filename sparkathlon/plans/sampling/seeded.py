@@ -14,9 +14,14 @@ from sparkathlon.plans.job import in_split
 from sparkathlon.runtime import materialize, side_by_side
 from sparkathlon.sources.tables import GRADES, load_table
 
-RANDOM_HOLDOUT, STRATIFIED_HOLDOUT, GROUP_HOLDOUT = 1 / 5, 1 / 10, 3 / 16
+RANDOM_HOLDOUT = 1 / 5
+STRATIFIED_HOLDOUT = 1 / 10
+GROUP_HOLDOUT = 3 / 16
 FOLDS = 5
-FIXED_SIZE, CLASS_SHARE, CHANCE, COPIES = 10_000, 0.1, 0.01, 3
+FIXED_SIZE = 10_000
+CLASS_SHARE = 0.1
+CHANCE = 0.01
+COPIES = 3
 POSITIVE_GRADES = ("relevant", "relevant_plus")
 
 

@@ -19,7 +19,8 @@ REPORTED_LISTINGS = 3
 def run(spark: SparkSession, input_dir: str, output_dir: str) -> JobResult:
     """Read ``car_listings.parquet``; write the top listings to ``report.json``."""
     listings = load_table(spark, input_dir, "car_listings").select("listing_id", "body_type", "guide_price")
-    listings, ranking = listings.where(is_finite("guide_price")), [-F.col("guide_price"), "listing_id"]
+    listings = listings.where(is_finite("guide_price"))
+    ranking = [-F.col("guide_price"), "listing_id"]
     ranked, leaders, (upper_quartile,), top = side_by_side(
         spark,
         lambda: materialize(number_rows(listings, "price_rank", ranking)),

@@ -14,14 +14,16 @@ from sparkathlon.sources.tables import GRADES, load_table
 
 # The verdicts that say a pair could not be judged.
 NON_GRADES = ("doubles", "unavailable")
-LENGTH_LIMITS, LENGTH_BANDS = (50, 100), ("Short", "Medium", "Long")
+LENGTH_LIMITS = (50, 100)
+LENGTH_BANDS = ("Short", "Medium", "Long")
 
 
 def with_pair_texts(pairs: DataFrame, posts: DataFrame) -> DataFrame:
     """The judgeable pairs whose posts both exist, with both texts. Words are counted per post, before the join."""
     text = F.concat_ws("\n\n", or_empty("title"), or_empty("body"))
     sides = materialize(posts.select("post_id", "author_id", text.alias("text"), word_count(text).alias("words")))
-    left, right = F.length("left_text"), F.length("right_text")
+    left = F.length("left_text")
+    right = F.length("right_text")
     return lookup_both_sides(pairs.where(~or_empty("relevance").isin(*NON_GRADES)), sides, "post_id").select(
         "pair_id",
         recode("relevance", {name: grade for grade, name in enumerate(GRADES)}).alias("grade"),

@@ -28,7 +28,8 @@ def pair_cosines(pairs: DataFrame, posts: DataFrame) -> DataFrame:
 
 def rank_candidates(pairs: DataFrame, posts: DataFrame) -> DataFrame:
     """Per left post: its right posts by falling cosine, as one cell."""
-    scored, best_first = materialize(pair_cosines(pairs, posts)), [-F.col("cosine"), "right_post_id"]
+    scored = materialize(pair_cosines(pairs, posts))
+    best_first = [-F.col("cosine"), "right_post_id"]
     rankings = join_in_order(scored, "ranking", "right_post_id", ";", best_first, ["left_post_id"])
     summary = scored.groupBy("left_post_id").agg(F.count("*").alias("candidates"), F.max("cosine").alias("best_cosine"))
     return summary.join(rankings, "left_post_id").select("left_post_id", "candidates", "ranking", "best_cosine")

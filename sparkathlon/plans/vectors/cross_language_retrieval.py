@@ -37,7 +37,8 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> JobResult:
     )
     answerable = materialize(lookup(queries, corpus.toDF("correct_post_id", "wanted"), "correct_post_id", "inner"))
     maps = QueryMaps.fit(in_split(answerable, "train"), "query_language", "embedding", "wanted")
-    asked, checked = held_out(queries), in_split(answerable, "valid")
+    asked = held_out(queries)
+    checked = in_split(answerable, "valid")
     after, before = side_by_side(
         spark,
         lambda: _best_posts(asked, maps.apply("query_language", "embedding"), corpus, "after"),

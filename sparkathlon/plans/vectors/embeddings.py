@@ -40,7 +40,8 @@ def author_vector_pooling(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def option_score_pick(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored logits decoded three ways: the best of four options, class probabilities, and sign bits as an integer."""
-    outputs, logits = load_table(spark, tables_dir, "embeddings"), F.col("logits")
+    outputs = load_table(spark, tables_dir, "embeddings")
+    logits = F.col("logits")
     outputs = outputs.select("vec_id", vectors.as_doubles(F.slice("embedding", 1, CODE_BITS)).alias("logits"))
     scores = F.array(*(logistic(logits[option]) + logistic(logits[option + OPTIONS]) for option in range(OPTIONS)))
     scored = outputs.where(vectors.is_complete(logits, CODE_BITS)).withColumn("option_scores", scores)

@@ -26,7 +26,8 @@ LIKENESS_SIZE = 4
 def _likeness(both: np.ndarray) -> np.ndarray:
     """Of two vectors side by side, at unit length: their cosine, its square, and their mean and largest difference."""
     left, right = map(Metric.COSINE.points, np.hsplit(both, 2))
-    cosines, gaps = np.einsum("ij,ij->i", left, right), np.abs(left - right)
+    cosines = np.einsum("ij,ij->i", left, right)
+    gaps = np.abs(left - right)
     return np.column_stack([cosines, cosines**2, gaps.mean(axis=1), gaps.max(axis=1)])
 
 

@@ -22,7 +22,8 @@ RANGE_EPSILON = 1e-9
 def run(spark: SparkSession, input_dir: str, output_dir: str) -> JobResult:
     """Read ``posts.parquet``; write one byte-sized level per valid or test post as ``levels``."""
     posts = materialize(usable(load_table(spark, input_dir, "posts")).select("post_id", "embedding", "split"))
-    normal, new = in_split(posts, "train").drop("split"), held_out(posts).drop("split")
+    normal = in_split(posts, "train").drop("split")
+    new = held_out(posts).drop("split")
     normal_count = normal.count()
     bank = sample_fixed_size(normal, "post_id", max(normal_count // POSTS_PER_BANK_ENTRY, 1))
     distances = materialize(nearest(new, bank, metric=Metric.EUCLIDEAN).selectExpr("query_id AS post_id", "distance"))

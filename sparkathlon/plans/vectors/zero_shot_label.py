@@ -26,7 +26,8 @@ def class_vectors(train: DataFrame) -> DataFrame:
 def run(spark: SparkSession, input_dir: str, output_dir: str, places: int = 5) -> JobResult:
     """Read ``posts.parquet``; write each test post's closest topics as ``predictions``, and ``report.json``."""
     posts = usable(load_table(spark, input_dir, "posts")).withColumn("topic", known_topic())
-    classes, asked = class_vectors(in_split(posts, "train")), held_out(posts)
+    classes = class_vectors(in_split(posts, "train"))
+    asked = held_out(posts)
     matches = nearest(asked.select("post_id", "embedding"), classes.select("item_id", "embedding"), places)
     named = lookup(matches, classes.select("item_id", "topic"), "item_id").withColumnRenamed("query_id", "post_id")
     ranked = materialize(named.join(asked.select("post_id", "split", F.col("topic").alias("truth")), "post_id"))

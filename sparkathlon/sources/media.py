@@ -23,7 +23,9 @@ def read_media_files(spark: SparkSession, folder: str) -> DataFrame:
 def decode_media(content: bytes) -> np.ndarray:
     """A binary PGM or PPM picture, a 16-bit WAV recording or a NumPy file as floats, channels first."""
     if header := _NETPBM_HEADER.match(content):
-        channels, width, height = 1 if header[1] == b"5" else 3, int(header[2]), int(header[3])
+        channels = 1 if header[1] == b"5" else 3
+        width = int(header[2])
+        height = int(header[3])
         pixels = np.frombuffer(content, np.uint8, height * width * channels, header.end())
         return pixels.reshape(height, width, channels).transpose(2, 0, 1) / np.float32(255)
     if content.startswith(b"RIFF"):

@@ -69,8 +69,10 @@ def write_sectioned_files(rows: DataFrame, folder: str, size: int) -> None:
         entries = F.collect_list(F.when(belongs, F.struct("row_no", line.alias("line"))))
         return F.array_prepend(F.sort_array(entries)["line"], "")
 
-    is_query, vector = F.col("is_query"), F.array_join(F.col("vector").cast("array<string>"), " ")
-    is_labelled, label = ~is_query & F.isnotnull("class"), F.concat_ws(" ", "row_no", "class")
+    is_query = F.col("is_query")
+    vector = F.array_join(F.col("vector").cast("array<string>"), " ")
+    is_labelled = ~is_query & F.isnotnull("class")
+    label = F.concat_ws(" ", "row_no", "class")
     header = F.concat_ws(" ", F.count_if(~is_query), F.count_if(is_query), F.lit(size), F.count_if(is_labelled))
     sections = section(~is_query, vector), section(is_query, vector), section(is_labelled, label)
     _write_files(rows.groupBy("file_no").agg(F.concat_ws("\n", header, *sections).alias("value")), folder)
@@ -89,7 +91,8 @@ def read_sectioned_files(spark: SparkSession, folder: str) -> DataFrame:
     lines = _read_files(spark, folder).select("file_no", size.alias("size"), F.inline(named))
     lines = lines.select("file_no", "size", "section", F.posexplode("part").alias("row_no", "line"))
 
-    is_label, values = F.col("section") == "label", F.col("values")
+    is_label = F.col("section") == "label"
+    values = F.col("values")
     vector = _checked(values, F.size(values) == F.col("size"), "a vector's length differs from the header")
     vectors = (
         lines.where(~is_label)

@@ -13,7 +13,8 @@ import pandas as pd
 def dbscan_by_all_pairs(ids: Sequence[int], points: np.ndarray, radius: float, least: int) -> Iterator[tuple]:
     """(id, is_core, cluster_id) for points in rising id order."""
     near = np.linalg.norm(points[:, None] - points, axis=2) <= radius
-    is_core, names = near.sum(axis=1) >= least, {}
+    is_core = near.sum(axis=1) >= least
+    names = {}
     for first in np.flatnonzero(is_core):
         waiting = [] if first in names else [first]
         while waiting:
@@ -30,7 +31,9 @@ def action_worths(log: pd.DataFrame, discount: float) -> pd.Series:
     log = log[np.isfinite(log.reward.astype(float)) & log.next_state.notna()]
     codes, actions = pd.MultiIndex.from_frame(log[["current_state", "action_no"]]).factorize()
     owners, states = actions.get_level_values(0).factorize()
-    targets, rewards, worths = states.get_indexer(log.next_state), log.reward.to_numpy(float), np.zeros(len(actions))
+    targets = states.get_indexer(log.next_state)
+    rewards = log.reward.to_numpy(float)
+    worths = np.zeros(len(actions))
     for _ in range(3000):
         values = np.append(np.full(len(states), -np.inf), 0.0)
         np.maximum.at(values, owners, worths)
@@ -75,7 +78,8 @@ def principal_axes(points: np.ndarray, count: int) -> np.ndarray:
 
 
 def mahalanobis_from(sample: np.ndarray, points: np.ndarray) -> np.ndarray:
-    inverse, centred = np.linalg.inv(np.cov(sample.T) + 1e-6 * np.eye(sample.shape[1])), points - sample.mean(axis=0)
+    inverse = np.linalg.inv(np.cov(sample.T) + 1e-6 * np.eye(sample.shape[1]))
+    centred = points - sample.mean(axis=0)
     return np.sqrt((centred @ inverse * centred).sum(axis=1))
 
 
@@ -90,7 +94,8 @@ def edit_distance(first: str, second: str) -> int:
 
 def greedy_pairs(scored: Iterable[tuple]) -> list[tuple]:
     """Of (left, right, score), always the best whose two items are still free."""
-    waiting, taken = sorted(scored, key=lambda pair: (-pair[2], pair)), []
+    waiting = sorted(scored, key=lambda pair: (-pair[2], pair))
+    taken = []
     while waiting:
         taken.append(best := waiting[0])
         waiting = [pair for pair in waiting if pair[0] != best[0] and pair[1] != best[1]]

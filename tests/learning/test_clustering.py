@@ -34,7 +34,8 @@ def test_kmeans_makes_no_more_centres_than_distinct_points(spark):
 
 
 def test_dbscan_equals_its_definition(spark):
-    random, along = np.random.default_rng(1), np.linspace(0, 6, 200)
+    random = np.random.default_rng(1)
+    along = np.linspace(0, 6, 200)
     across = np.array([1, -1]) / np.sqrt(2)
     # Of three dense diagonal lines, two lie just within the radius of each other and two just beyond it.
     lines = [np.column_stack([along, along]) + 30 + gap * across for gap in (0, 0.9999, 2.0)]
@@ -44,7 +45,8 @@ def test_dbscan_equals_its_definition(spark):
 
 
 def test_ward_merges_the_cheapest_pair_first():
-    means, sizes = np.array([[0.0], [1.0], [3.0], [6.0]]), np.array([100.0, 100.0, 1.0, 1.0])
+    means = np.array([[0.0], [1.0], [3.0], [6.0]])
+    sizes = np.array([100.0, 100.0, 1.0, 1.0])
     labels, _, _ = merge_clusters(means, sizes, 3, ward_linkage)
     # The neighbouring pairs cost 50, 3.96 and 4.5.
     assert labels[1] == labels[2] and len(set(labels)) == 3

@@ -34,7 +34,8 @@ def test_state_values_settle_across_blocks(spark):
     ]
     odd = [(40, 0, 1.0, 40), (29, 3, -9.0, 0), (5, 3, None, 6), (5, 3, float("nan"), 6), (41, 0, 1.0, None)]
     log = small_table(spark, moves + odd, SCHEMAS["state_transitions"])
-    solved, worths = optimal_values(log, 0.99, 1e-3, block_edges=(70, 70)), action_worths(log.toPandas(), 0.99)
+    solved = optimal_values(log, 0.99, 1e-3, block_edges=(70, 70))
+    worths = action_worths(log.toPandas(), 0.99)
     assert solved.rounds > 2
     found = solved.rows.collect()
     assert {row.state_id for row in found} == {40, *range(30), *(move[3] for move in moves)}
@@ -108,7 +109,8 @@ def test_relabelling_is_not_greedy_and_uses_every_class(spark):
 def test_learners_survive_one_class_or_none(spark, count, label, chance):
     rows = spark.range(5).selectExpr("id", "double(NULL) AS x", "string(NULL) AS kind", "1 AS y")
     encoder = FeatureEncoder.fit(rows.limit(count), ["x"], category_tokens(["kind"]))
-    train, asked = encoder.encode(rows.limit(count)), encoder.encode(rows.limit(1))
+    train = encoder.encode(rows.limit(count))
+    asked = encoder.encode(rows.limit(1))
     classifier = fit_classifier(train, "id", "y", logistic())
     asked = fit_regressor(train, "id", "y", ridge_regressor(), "estimate").transform(asked)
     scored = classifier.with_chance_of(classifier.with_prediction(asked, "label"), "chance")

@@ -57,7 +57,8 @@ def test_search_through_cells_blocks_and_lanes(spark, vectors, metric, no_broadc
 
 @pytest.mark.parametrize("count", [0, 1])
 def test_too_few_items(spark, vectors, count):
-    queries, items = vectors[0][:3], vectors[1][:count]
+    queries = vectors[0][:3]
+    items = vectors[1][:count]
     assert nearest(as_table(spark, queries), as_table(spark, items), 2).count() == 3 * count
     assert approximate_nearest_other(as_table(spark, items)).count() == 0
 

@@ -127,6 +127,7 @@ def write_with_odd_rows(source: str, target: Path) -> None:
     """Copy the tables, each with its odd rows appended."""
     for name, changes in CHANGES.items():
         table = pq.read_table(f"{source}/{name}.parquet")
-        originals, key = table.slice(0, len(changes)).to_pylist(), table.column_names[0]
+        originals = table.slice(0, len(changes)).to_pylist()
+        key = table.column_names[0]
         odd = [{**row, **change, key: FIRST_ID + place} for place, (row, change) in enumerate(zip(originals, changes))]
         pq.write_table(pa.concat_tables([table, pa.Table.from_pylist(odd, table.schema)]), target / f"{name}.parquet")

@@ -53,7 +53,8 @@ def test_measured_size_sees_into_nested_values(spark):
 
 def test_totals_up_to_equal_an_inequality_join(spark):
     items = spark.range(400).selectExpr("IF(id = 3, NULL, hash(id) % 40) AS key", "id AS value")
-    limits, listed = [None, -100, -3, 0, 0, 39, 100], items.dropna().collect()
+    limits = [None, -100, -3, 0, 0, 39, 100]
+    listed = items.dropna().collect()
     probes = spark.createDataFrame(list(enumerate(limits)), "id int, upper int")
     expected = [
         (place, limit, None if limit is None else sum(value for key, value in listed if key <= limit))

@@ -26,7 +26,8 @@ def rows(spark):
 @pytest.mark.parametrize("group_by", [["name"], []])
 def test_running_totals_equal_plain_windows(rows, group_by):
     along = Window.partitionBy(*group_by).orderBy(*ORDER)
-    first, last = Window.unboundedPreceding, Window.unboundedFollowing
+    first = Window.unboundedPreceding
+    last = Window.unboundedFollowing
     frames = ((first, 0), (0, last), (first, last))
     expected = rows.select("*", *(F.zeroifnull(F.sum("value").over(along.rowsBetween(*ends))) for ends in frames))
     sums = {"so_far": {"a": "value"}, "remaining": {"b": "value"}, "overall": {"c": "value"}}

@@ -50,7 +50,8 @@ def test_balanced_resample_is_even_and_ignores_partitioning(spark):
     drawn = sampling.balanced_resample(rows, "id", "label").collect()
     assert sorted(row.draw_no for row in drawn) == list(range(3000))
     for label, draws in Counter(row.label for row in drawn).items():
-        members, distinct = sizes[label], len({row.id for row in drawn if row.label == label})
+        members = sizes[label]
+        distinct = len({row.id for row in drawn if row.label == label})
         assert draws == pytest.approx(1000, abs=2.5 * math.sqrt(3000))
         assert distinct == pytest.approx(members * (1 - (1 - 1 / members) ** draws), abs=2 * math.sqrt(members))
     assert_same_rows(sampling.balanced_resample(rows.repartition(3), "id", "label"), drawn)

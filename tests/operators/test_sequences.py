@@ -24,7 +24,9 @@ def test_range_spread_is_exact_beyond_64_bits(spark):
 
 
 def test_capped_attention_equals_the_sum_over_all_pairs(spark):
-    draw, sizes, cap = random.Random(1), [0, 1, 3, 10, 33, 34, 100, 101, 2**62], 100
+    draw = random.Random(1)
+    sizes = [0, 1, 3, 10, 33, 34, 100, 101, 2**62]
+    cap = 100
     tokens = [(place, draw.choice(sizes), draw.choice(sizes), draw.randint(-9, 9)) for place in range(200)]
     attended = capped_attention(spark.createDataFrame(tokens, "id int, q bigint, k bigint, v int"), cap)
     expected = {place: sum(min(q * k, cap) * v for _, _, k, v in tokens) for place, q, _, _ in tokens}

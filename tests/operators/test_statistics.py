@@ -59,7 +59,8 @@ def test_spearman_uses_average_ranks(numbers):
 def test_moments_merge_through_a_tree(numbers, monkeypatch):
     monkeypatch.setattr(batches, "MERGE_FAN_IN", 2)
     rows = numbers.select(F.array(F.col("smooth") + 1e9, "tied", "constant").alias("vector"))
-    matrix, moments = np.stack(rows.toPandas().vector), vector_moments(rows, "vector", 3)
+    matrix = np.stack(rows.toPandas().vector)
+    moments = vector_moments(rows, "vector", 3)
     assert moments.count == len(matrix)
     assert moments.covariance() == pytest.approx(np.cov(matrix.T), rel=1e-11, abs=1e-6)
     assert moments.covariance()[2, 2] == 0

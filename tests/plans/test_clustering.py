@@ -28,7 +28,8 @@ from sparkathlon.sources.tables import MEASUREMENTS
 from tests import brute_force
 from tests.support import assert_same_rows, by_id, read_table, scaled_measurements, usable_vectors, written_csv
 
-POSITION, DEGREES = ["sensor_x", "sensor_y"], ["latitude", "longitude"]
+POSITION = ["sensor_x", "sensor_y"]
+DEGREES = ["latitude", "longitude"]
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +46,8 @@ def fixes(tables) -> pd.DataFrame:
 
 
 def test_transit_zones(spark, tables, fixes):
-    centres, vehicles = fixes.groupby("town")[DEGREES].mean(), fixes.groupby("vehicle_id").town.agg(list)
+    centres = fixes.groupby("town")[DEGREES].mean()
+    vehicles = fixes.groupby("vehicle_id").town.agg(list)
     alike = Counter(frozenset(towns) for towns in vehicles)
     expected = [
         (vehicle, len(towns), towns[0], *centres.loc[towns[0]], sorted(set(towns)), alike[frozenset(towns)])
@@ -56,7 +58,8 @@ def test_transit_zones(spark, tables, fixes):
 
 def test_night_depots(spark, tables, fixes):
     parked = fixes[(fixes.vehicle_type == 10) & fixes.recorded_at.dt.hour.between(3, 5)]
-    depots, points = sorted(night_depot_job(spark, tables).collect()), parked[DEGREES].to_numpy()
+    depots = sorted(night_depot_job(spark, tables).collect())
+    points = parked[DEGREES].to_numpy()
     labels = np.linalg.norm(points[:, None] - sorted(depot[1:3] for depot in depots), axis=2).argmin(axis=1)
     groups = parked.groupby(labels)
     assert_same_rows(depots, ((no, *one[DEGREES].mean(), len(one), one.vehicle_id.nunique()) for no, one in groups))
@@ -78,7 +81,8 @@ def test_moving_centres(spark, readings, exported, tmp_path):
     rows = moving_centres.run(spark, exported("sensor_readings"), str(tmp_path)).rows.toPandas()
     rows = rows.sort_values(["logged_day", "track"])
     for day, positions in readings.loc[is_kept, POSITION].groupby(times.dt.date):
-        points, centres = positions.to_numpy(), rows.loc[rows.logged_day == day, ["centre_x", "centre_y"]].to_numpy()
+        points = positions.to_numpy()
+        centres = rows.loc[rows.logged_day == day, ["centre_x", "centre_y"]].to_numpy()
         if len(positions.drop_duplicates()) < 5:
             assert not len(centres)
             continue
@@ -96,18 +100,21 @@ def test_moving_centres(spark, readings, exported, tmp_path):
 
 def test_component_clusters(spark, readings, exported, tmp_path):
     rows = by_id(component_cluster.run(spark, exported("sensor_readings"), str(tmp_path)).rows)
-    scaled, is_train = scaled_measurements(readings).to_numpy(), (readings.split == "train").to_numpy()
+    scaled = scaled_measurements(readings).to_numpy()
+    is_train = (readings.split == "train").to_numpy()
     plane = scaled @ brute_force.principal_axes(scaled[is_train], 2)
     assert rows[["pc1", "pc2"]].to_numpy() == pytest.approx(plane, abs=1e-9)
     assert rows.explained_share.iloc[0] == pytest.approx(plane[is_train].var(axis=0).sum() / 8)
-    points, labels = plane[is_train], rows.cluster.to_numpy()[is_train]
+    points = plane[is_train]
+    labels = rows.cluster.to_numpy()[is_train]
     assert set(labels) == {0, 1, 2, 3} and brute_force.share_nearest_to_own_mean(points, labels) == 1
     assert brute_force.spread_within(points, labels) <= 1.05 * brute_force.least_spread(points, 4)
 
 
 def test_mixture_clusters(spark, readings, exported, tmp_path):
     rows = by_id(mixture_cluster.run(spark, exported("sensor_readings"), str(tmp_path)).rows)
-    memberships, train = np.stack(rows.memberships), rows[rows.split == "train"]
+    memberships = np.stack(rows.memberships)
+    train = rows[rows.split == "train"]
     assert memberships.sum(axis=1) == pytest.approx(1) and list(memberships.argmax(axis=1)) == list(rows.component)
     covariance = scaled_measurements(readings).loc[train.index].cov(ddof=0)
     assert train.log_density.mean() >= 1 - np.linalg.slogdet(2 * np.pi * np.e * covariance)[1] / 2
@@ -127,7 +134,8 @@ def test_nested_clusters(spark, readings, exported, tmp_path):
     rows = by_id(nested_cluster.run(spark, exported("sensor_readings"), str(tmp_path)).rows)
     assert list(rows.cluster_of_two.unique()) == [0, 1] and list(rows.cluster_of_three.unique()) == [0, 1, 2]
     assert len(rows.drop_duplicates()) == 3
-    points, labels = scaled_measurements(readings).to_numpy(), rows.cluster_of_three.to_numpy()
+    points = scaled_measurements(readings).to_numpy()
+    labels = rows.cluster_of_three.to_numpy()
     assert brute_force.spread_within(points, labels) <= 0.6 * brute_force.spread_within(points, 0 * labels)
 
 
@@ -144,7 +152,8 @@ def test_masked_clusters(spark, tables):
 
 def test_author_clusters(spark, tables):
     posts, _ = usable_vectors(read_table(tables, "posts"))
-    rows, known = by_id(author_cluster_job(spark, tables)), posts.author_id[posts.split == "train"]
+    rows = by_id(author_cluster_job(spark, tables))
+    known = posts.author_id[posts.split == "train"]
     authors = posts.author_id[posts.split == "test"]
     count = 9 * round(len(authors) / (known.count() / known.nunique())) // 10
     assert list(rows.index) == list(authors.index) and set(rows.cluster) == set(range(count))
@@ -168,7 +177,8 @@ def test_subspaces(spark, tables, readings):
     scaled = (values - values.mean()) / values.std(ddof=0)
 
     def residuals(fitted_on: pd.DataFrame) -> pd.Series:
-        axes, centred = brute_force.principal_axes(fitted_on.to_numpy(), 3), (scaled - fitted_on.mean()).to_numpy()
+        axes = brute_force.principal_axes(fitted_on.to_numpy(), 3)
+        centred = (scaled - fitted_on.mean()).to_numpy()
         return pd.Series(np.linalg.norm(centred - centred @ axes @ axes.T, axis=1), scaled.index).nsmallest(20)
 
     def as_rows(closest: pd.Series) -> list[tuple]:
@@ -183,7 +193,9 @@ def test_subspaces(spark, tables, readings):
 
 def test_two_models_part_the_jammed_readings_from_the_rest(spark, tables, readings):
     rows = by_id(two_model_partition(spark, tables)).join(readings)
-    x, y, follows_position = rows.sensor_x, rows.sensor_y, rows.source == "position"
+    x = rows.sensor_x
+    y = rows.sensor_y
+    follows_position = rows.source == "position"
     terms = np.column_stack([x * 0 + 1, x, y, x * x, y * y, x * y])
     gaps = rows.flux_energy - terms @ np.linalg.lstsq(terms[follows_position], rows.flux_energy[follows_position])[0]
     assert ((gaps.abs() <= 525) == follows_position).mean() >= 0.98

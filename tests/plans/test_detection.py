@@ -28,7 +28,8 @@ def images(tables) -> dict[int, tuple]:
     """Boxes, scores and, if readable, truths of every image with usable predictions."""
     found = {}
     for image in read_table(tables, "image_detections").itertuples():
-        boxes, scores = numbers_in(image.pred_boxes, (4,)), numbers_in(image.pred_scores, ())
+        boxes = numbers_in(image.pred_boxes, (4,))
+        scores = numbers_in(image.pred_scores, ())
         if boxes is not None and scores is not None and len(boxes) == len(scores):
             found[image.image_id] = boxes, scores, numbers_in(image.gt_boxes, (4,))
     return found
@@ -51,7 +52,9 @@ def survivors(boxes: np.ndarray, scores: np.ndarray, cut: float, limit: float) -
 
 
 def outcome(boxes, scores, truths, cut: float, limit: float) -> tuple[int, int, int, float]:
-    unused, kept, matches = list(truths), survivors(boxes, scores, cut, limit), []
+    unused = list(truths)
+    kept = survivors(boxes, scores, cut, limit)
+    matches = []
     for place in kept:
         offers = [overlap(boxes[place], truth) for truth in unused]
         if max(offers, default=0) >= 0.5:

@@ -20,7 +20,8 @@ from tests.support import by_id, read_table
 def test_approximate_trace_profile(spark, tables):
     rows = by_id(approx_trace_profile(spark, tables))
     for kind, pings in read_table(tables, "vehicle_positions").groupby("vehicle_type"):
-        row, speeds = rows.loc[kind], pings.speed_kmh[np.isfinite(pings.speed_kmh)]
+        row = rows.loc[kind]
+        speeds = pings.speed_kmh[np.isfinite(pings.speed_kmh)]
         assert row.row_count == len(pings)
         assert row.approx_pings == pytest.approx(pings.ping_id.nunique(), rel=0.05)
         assert row.approx_vehicles == pytest.approx(pings.vehicle_id.nunique(), rel=0.05)
@@ -30,7 +31,8 @@ def test_approximate_trace_profile(spark, tables):
 
 def test_cluster_agreement(spark, tables):
     readings = read_table(tables, "sensor_readings").dropna(subset=["hazard", "panel_state"])
-    rows, counts = by_id(cluster_agreement(spark, tables)), pd.crosstab(readings.panel_state, readings.hazard)
+    rows = by_id(cluster_agreement(spark, tables))
+    counts = pd.crosstab(readings.panel_state, readings.hazard)
     choices = permutations(counts.index, len(counts.columns))
     best = max(sum(counts.loc[pair] for pair in zip(states, counts.columns)) for states in choices)
     assigned = rows.assigned_hazard.dropna()
@@ -51,7 +53,8 @@ def test_negative_pairs(spark, tables):
     posts = set(read_table(tables, "posts").index)
     pairs = read_table(tables, "post_pairs").query("split == 'train' and relevance in ('relevant', 'relevant_plus')")
     judged = [pair for pair in zip(pairs.left_post_id, pairs.right_post_id) if len(posts & set(pair)) == 2]
-    positives, rows = {*judged, *(pair[::-1] for pair in judged)}, negative_pairs(spark, tables).collect()
+    positives = {*judged, *(pair[::-1] for pair in judged)}
+    rows = negative_pairs(spark, tables).collect()
     negatives = {row[:2] for row in rows if not row.is_positive}
     assert {row[:2] for row in rows if row.is_positive} == positives and not negatives & positives
     assert len(rows) == 2 * len(negatives) == 2 * len(positives)

@@ -81,7 +81,8 @@ def test_hazard_monitor(spark, tables, exported, tmp_path):
     valid = held_out_with_truth(rows, readings).dropna(subset="hazard")
     assert (valid.predicted == valid.hazard).mean() >= 0.9
 
-    scaled, is_train = scaled_measurements(readings), readings.split == "train"
+    scaled = scaled_measurements(readings)
+    is_train = readings.split == "train"
     codes = readings.hazard[is_train].map({hazard: code for code, hazard in enumerate(HAZARDS)}).dropna()
     watched = scaled[scaled.loc[codes.index].rank().corrwith(codes.rank()).nlargest(6).index]
     normal = watched[is_train & (readings.hazard == "NORMAL")]
@@ -118,7 +119,8 @@ def test_clip_action(spark, tables, exported, tmp_path):
 
 
 def test_reading_time(spark, tables, exported, tmp_path):
-    words, reading = read_table(tables, "word_readings"), ["split", "text_name", "participant_id"]
+    words = read_table(tables, "word_readings")
+    reading = ["split", "text_name", "participant_id"]
     rows = by_id(reading_time.run(spark, exported("word_readings"), str(tmp_path)).rows)
     valid = held_out_with_truth(rows, words).loc[lambda table: np.isfinite(table.reading_ms)]
     r_squared = 1 - ((valid.reading_ms - valid.predicted_ms) ** 2).mean() / valid.reading_ms.var(ddof=0)
@@ -134,7 +136,8 @@ def test_reading_time(spark, tables, exported, tmp_path):
 
 def test_fold_model(spark, tables, exported, tmp_path):
     rows = by_id(fold_model.run(spark, exported("bank_contacts"), str(tmp_path)).rows)
-    valid, first = held_out_with_truth(rows, read_table(tables, "bank_contacts")), rows.iloc[0]
+    valid = held_out_with_truth(rows, read_table(tables, "bank_contacts"))
+    first = rows.iloc[0]
     assert pairwise_auc(valid.deposit, valid.probability) >= 0.75
     assert (rows.predicted == (rows.probability >= 0.91)).all()
     folds = first.fold_accuracy
@@ -149,11 +152,14 @@ def test_grid_search(spark, tables, exported, tmp_path):
     assert rows.valid_error.max() <= 0.8 * error_of_the_median(listings)
 
     train = priced(listings[listings.split == "train"]).sort_index()
-    numbers, flags = train[list(LISTING_NUMBERS)], pd.get_dummies(train[list(grid_search.CATEGORIES)], dummy_na=True)
+    numbers = train[list(LISTING_NUMBERS)]
+    flags = pd.get_dummies(train[list(grid_search.CATEGORIES)], dummy_na=True)
     inputs = np.column_stack([((numbers - numbers.mean()) / numbers.std(ddof=0)).fillna(0), flags])
-    target, errors = np.log(train.price.to_numpy()), []
+    target = np.log(train.price.to_numpy())
+    errors = []
     for fold in np.array_split(np.arange(len(train)), 5):
-        x, y = np.delete(inputs, fold, axis=0), np.delete(target, fold)
+        x = np.delete(inputs, fold, axis=0)
+        y = np.delete(target, fold)
         centred = x - x.mean(axis=0)
         weights = np.linalg.solve(centred.T @ centred + 10 * np.eye(x.shape[1]), centred.T @ y)
         estimates = (inputs[fold] - x.mean(axis=0)) @ weights + y.mean()
@@ -170,8 +176,10 @@ def test_multi_target(spark, tables, exported, tmp_path):
 
 
 def test_linear_price(spark, tables):
-    listings, rows = read_table(tables, "car_listings"), by_id(linear_price.linear_price_job(spark, tables))
-    train, numbers = listings[listings.split == "train"], list(LISTING_NUMBERS)
+    listings = read_table(tables, "car_listings")
+    rows = by_id(linear_price.linear_price_job(spark, tables))
+    train = listings[listings.split == "train"]
+    numbers = list(LISTING_NUMBERS)
     inputs = listings[numbers].fillna(train[numbers].median()).assign(one=1.0)
     weights = np.linalg.lstsq(inputs.loc[priced(train).index], priced(train).price)[0]
     valid = priced(held_out_with_truth(rows, listings))
@@ -228,7 +236,8 @@ def test_robust_surface(spark, tables, exported, tmp_path):
     readings = read_table(tables, "sensor_readings").sort_index()
     readings = readings[np.isfinite(readings[list(robust_surface.SURFACE_COLUMNS)]).all(axis=1)]
     rows = by_id(robust_surface.run(spark, exported("sensor_readings"), str(tmp_path)).rows)
-    train, threshold = readings[readings.split == "train"], rows.threshold.iloc[0]
+    train = readings[readings.split == "train"]
+    threshold = rows.threshold.iloc[0]
     assert threshold == pytest.approx(0.275 * train.flux_energy.std())
     assert list(rows.predicted) == pytest.approx(list(surface_terms(readings) @ rows.weights.iloc[0]))
     assert list(rows.inlier) == list((rows.predicted - readings.flux_energy).abs() <= threshold)
@@ -240,7 +249,8 @@ def test_signal_inlier(spark, tables, exported, tmp_path):
     rows = by_id(signal_inlier.run(spark, exported("sensor_readings"), str(tmp_path)).rows)
     judged = np.isfinite(readings[list(robust_surface.SURFACE_COLUMNS)]).all(axis=1) & (readings.split != "test")
     assert list(rows.on_surface.notna()) == list(judged) and rows.predicted.isin([0, 1]).all()
-    train, valid = readings[judged & (readings.split == "train")], rows[rows.split == "valid"]
+    train = readings[judged & (readings.split == "train")]
+    valid = rows[rows.split == "valid"]
     most = most_inliers(surface_terms(train)[:, 1:], train.flux_energy, 525)
     assert rows.on_surface[train.index].sum() >= 0.95 * most
     correlation = valid.on_surface.corr(valid.predicted)
@@ -251,7 +261,8 @@ def test_rare_class_outlier(spark, tables, exported, tmp_path):
     train = read_table(tables, "sensor_readings").query("split == 'train'")
     values = train[list(MEASUREMENTS)]
     sound, failed = (values[np.isfinite(values).all(axis=1) & (train.failure == label)] for label in (0, 1))
-    above, gap = (failed.vibration > sound.vibration.mean()).sum(), failed.vibration.mean() - sound.vibration.mean()
+    above = (failed.vibration > sound.vibration.mean()).sum()
+    gap = failed.vibration.mean() - sound.vibration.mean()
     distance = mahalanobis_from(failed.to_numpy(), failed.to_numpy()).mean()
     (row,) = rare_class_outlier.run(spark, exported("sensor_readings"), str(tmp_path)).rows.collect()
     assert tuple(row) == pytest.approx((len(failed), above, abs(gap), distance))

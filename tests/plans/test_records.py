@@ -115,11 +115,13 @@ def test_synthetic_records(spark, tables, samples):
     pools = {item for text in samples.field_json if text.startswith("{") for item in json.loads(text).items()}
     records = [json.loads(row.field_json) for row in rows]
     for row, record in zip(rows, records):
-        fields, prompt = fields_of("json", row.field_json), row.prompt_text.lower()
+        fields = fields_of("json", row.field_json)
+        prompt = row.prompt_text.lower()
         assert set(record.items()) <= pools and fields_of(row.format_name, row.target_text) == fields
         for part in (row.format_name, *(text for item in fields.items() for text in item)):
             prompt = prompt[prompt.index(part.lower()) + len(part) :]
-    sizes, names = Counter(map(len, records)), Counter(name for record in records for name in record)
+    sizes = Counter(map(len, records))
+    names = Counter(name for record in records for name in record)
     assert all(0.12 <= sizes[size] / len(rows) <= 0.28 for size in range(2, 7))
     assert all(0.4 <= names[name] / len(rows) <= 0.6 for name in synthetic_record.FALLBACK_VALUES)
 

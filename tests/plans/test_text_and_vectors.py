@@ -38,7 +38,8 @@ def test_topics_from_text(spark, posts, exported, tmp_path):
 
 def test_comment_flags(spark, posts, exported, tmp_path):
     rows = by_id(comment_flags.run(spark, exported("posts"), str(tmp_path)).rows)
-    train, report = posts.loc[posts.split == "train", list(MODERATION_FLAGS)], written_report(tmp_path)
+    train = posts.loc[posts.split == "train", list(MODERATION_FLAGS)]
+    report = written_report(tmp_path)
     assert rows.groupby("flag").train_positives.max().to_dict() == train.sum().to_dict()
     assert report["train_posts_by_flag_count"] == {str(n): (train.sum(axis=1) == n).sum() for n in range(7)}
     valid = rows[rows.split == "valid"].groupby("flag").probability
@@ -51,15 +52,18 @@ def test_topics_from_vectors(spark, tables, posts):
     rows = by_id(topic_vector_job(spark, tables))
     assert topic_accuracy(rows, posts) >= 0.6
     assert list(rows.predicted_topic.notna()) == list(rows.index.isin(usable_vectors(posts)[0].index))
-    probabilities, topics = np.stack(rows.probabilities.dropna()), np.unique(posts.topic.dropna())
+    probabilities = np.stack(rows.probabilities.dropna())
+    topics = np.unique(posts.topic.dropna())
     assert probabilities.sum(axis=1) == pytest.approx(1)
     assert list(topics[probabilities.argmax(axis=1)]) == list(rows.predicted_topic.dropna())
 
 
 def test_ridge_topics(spark, tables, posts):
     kept, vectors = usable_vectors(posts)
-    is_fitted, is_asked = kept.split.isin(["train", "valid"]) & kept.topic.notna(), kept.split == "test"
-    inputs, targets = np.column_stack([unit(vectors), np.ones(len(kept))]), pd.get_dummies(kept.topic[is_fitted])
+    is_fitted = kept.split.isin(["train", "valid"]) & kept.topic.notna()
+    is_asked = kept.split == "test"
+    inputs = np.column_stack([unit(vectors), np.ones(len(kept))])
+    targets = pd.get_dummies(kept.topic[is_fitted])
     x = inputs[is_fitted]
     fitted = inputs[is_asked] @ np.linalg.solve(x.T @ x + np.diag([1] * 32 + [0]), x.T @ (2.0 * targets.to_numpy() - 1))
     rows = by_id(ridge_topic_job(spark, tables))
@@ -83,7 +87,8 @@ def test_pair_relevance_and_its_store(spark, tables, posts, exported, tmp_path):
 
 def test_cross_language_retrieval(spark, tables, posts):
     queries, _ = usable_vectors(read_table(tables, "search_queries").query("split in ('valid', 'test')"))
-    rows, corpus = by_id(cross_language_retrieval_job(spark, tables)), usable_vectors(posts)[0].embedding.map(tuple)
+    rows = by_id(cross_language_retrieval_job(spark, tables))
+    corpus = usable_vectors(posts)[0].embedding.map(tuple)
     assert list(rows.index) == list(queries.index)
     assert list(rows.answer) == [f"doc_{post:05d}" for post in rows.post_id]
     is_scored = (queries.split == "valid") & queries.correct_post_id.isin(corpus.index)
@@ -102,7 +107,8 @@ def test_approximate_neighbours(spark, tables, posts):
 
 def test_one_to_one_pairing(spark, tables, posts):
     kept, vectors = usable_vectors(posts)
-    of, pairs = dict(zip(kept.index, unit(vectors))), read_table(tables, "post_pairs")
+    of = dict(zip(kept.index, unit(vectors)))
+    pairs = read_table(tables, "post_pairs")
     candidates = {pair for pair in zip(pairs.left_post_id, pairs.right_post_id) if len(of.keys() & pair) == 2}
     expected = greedy_pairs((left, right, round(of[left] @ of[right], 12)) for left, right in candidates)
     assert {row[:2] for row in one_to_one_pairing(spark, tables).collect()} == {pair[:2] for pair in expected}

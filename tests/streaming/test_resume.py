@@ -24,7 +24,8 @@ def deliveries() -> list[list[dict]]:
     draw = random.Random(0)
     times = [(draw.randint(2, 4), draw.randint(0, 400) / 2) for _ in range(120)]
     # Vehicle 1: the late pings join two sessions, move one's start, and fill a day between two others.
-    early, late = [(1, 1), (1, 5), (1, 60), *times[:60]], [(1, 3), (1, 59), (1, 30), *times[60:]]
+    early = [(1, 1), (1, 5), (1, 60), *times[:60]]
+    late = [(1, 3), (1, 59), (1, 30), *times[60:]]
     pings = [
         {"ping_id": number, "vehicle_id": vehicle, "recorded_at": START + timedelta(hours=hours), "speed_kmh": hours}
         for number, (vehicle, hours) in enumerate(early + late)
@@ -55,7 +56,8 @@ def batch_answer(tmp_path, table: str, query) -> list[tuple]:
 )
 def test_late_pings_correct_the_table_even_after_a_crash(spark, tmp_path, monkeypatch, job, query):
     first, second = deliveries()
-    output, upsert = str(tmp_path / "output"), UpsertTable.upsert
+    output = str(tmp_path / "output")
+    upsert = UpsertTable.upsert
     job.run(spark, deliver(tmp_path, 0, "vehicle_positions", first), output)
     feed = deliver(tmp_path, 1, "vehicle_positions", second)
 

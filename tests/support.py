@@ -95,7 +95,8 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 
 def scaled_measurements(readings: pd.DataFrame) -> pd.DataFrame:
     """The measurements with train medians in their gaps, standardised by the train rows."""
-    values, is_train = readings[list(MEASUREMENTS)].replace([np.inf, -np.inf], np.nan), readings.split == "train"
+    values = readings[list(MEASUREMENTS)].replace([np.inf, -np.inf], np.nan)
+    is_train = readings.split == "train"
     filled = values.fillna(values[is_train].median())
     return (filled - filled[is_train].mean()) / filled[is_train].std(ddof=0)
 
@@ -134,6 +135,7 @@ def assert_matches_sql(spark: SparkSession, tables: str, query: Callable[[SparkS
     with duckdb.connect() as database:
         for file in Path(tables).glob("*.parquet"):
             database.read_parquet(str(file)).create_view(file.stem)
-        stated, result = database.sql(stated_in_sql(query)), query(spark, tables)
+        stated = database.sql(stated_in_sql(query))
+        result = query(spark, tables)
         assert result.columns == stated.columns
         assert_same_rows(result, stated.fetchall())
