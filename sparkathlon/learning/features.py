@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sparkathlon.operators.scaling import Standardiser
 from sparkathlon.operators.tfidf import fit_term_counter
+from sparkathlon.runtime import side_by_side
 
 FEATURES = "features"
 MISSING_CATEGORY = "NOINFO"
@@ -49,11 +50,14 @@ class FeatureEncoder:
     def fit(
         train: DataFrame, numbers: Sequence[str], tokens: Column | None = None, vocabulary_size: int = VOCABULARY_SIZE
     ) -> FeatureEncoder:
-        standardiser = Standardiser.fit(train, numbers)
         if tokens is None:
-            return FeatureEncoder(standardiser)
+            return FeatureEncoder(Standardiser.fit(train, numbers))
         listed = train.select(F.array_distinct(tokens).alias("_tokens"))
-        counter = fit_term_counter(listed, "_tokens", "_flags", vocabulary_size)
+        standardiser, counter = side_by_side(
+            train.sparkSession,
+            lambda: Standardiser.fit(train, numbers),
+            lambda: fit_term_counter(listed, "_tokens", "_flags", vocabulary_size),
+        )
         return FeatureEncoder(standardiser, tokens, counter.setBinary(True))
 
     def sources(self) -> list[str]:

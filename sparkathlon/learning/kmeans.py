@@ -19,6 +19,7 @@ from sparkathlon.functions.columns import ColumnOrName, as_column
 from sparkathlon.functions.hashing import DEFAULT_SEED, random_share
 from sparkathlon.operators.batches import (
     add_parts,
+    dense_sized,
     fold_batches,
     map_vectors,
     merge_by_key,
@@ -118,7 +119,7 @@ def _coreset_centres(points: DataFrame, k: int, restarts: int, seed: int) -> Cen
         return {}
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
+        for batch in dense_sized(batches):
             matrix = to_matrix(batch["vector"])
             chances = np.empty(batch.num_rows)
             for key, rows in rows_by_key(batch["group"]):

@@ -23,8 +23,8 @@ MAX_CLASSES = 10_000
 TRAINING_ROWS_PER_TASK = (8_000, 1_000_000)
 
 
-def logistic(penalty: float = 1e-3, steps: int = 30, standardise: bool = False) -> LogisticRegression:
-    """Binary or multinomial logistic regression with a squared penalty."""
+def logistic(penalty: float = 1e-3, steps: int = 15, standardise: bool = False) -> LogisticRegression:
+    """Binary or multinomial logistic regression with a squared penalty. Every step is a scan."""
     return LogisticRegression(regParam=penalty, maxIter=steps, tol=1e-4, standardization=standardise)
 
 

@@ -55,6 +55,8 @@ def optimal_values(
     log: DataFrame, discount: float, tolerance: float, block_edges: tuple[int, int] = BLOCK_EDGES
 ) -> StateValues:
     """Every state's optimal discounted value, within ``tolerance``. A state without logged actions is worth 0."""
+    if not 0 <= discount < 1:
+        raise ValueError("the discount must be at least 0 and below 1")
     edges = materialize(condense_transitions(log).drop("observations", "max_reward"))
     blocks = _state_blocks(edges, block_edges)
     placed = lookup(lookup(edges, blocks, "current_state"), blocks.toDF("next_state", "next_block"), "next_state")

@@ -48,6 +48,18 @@ def to_arrow(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, pa.array(values.ravel()))
 
 
+def _sparse_width(column: pa.Array) -> int:
+    """How many values the column's vectors have if they are sparse; else 1."""
+    is_sparse = pa.types.is_struct(column.type) and "indices" in column.type.names
+    return (pc.max(pc.struct_field(column, "size")).as_py() or 1) if is_sparse else 1
+
+
+def dense_sized(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The non-empty batches, cut so that their sparse vectors stay small when they are made dense."""
+    for batch in batches:
+        yield from (batch[chunk] for chunk in row_chunks(len(batch), max(map(_sparse_width, batch.columns))))
+
+
 def times_matrix(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """``rows @ matrix``, except that equal rows get the very same result wherever they stand, so ties stay ties."""
     return np.einsum("ij,jk->ik", rows, matrix)
@@ -59,7 +71,8 @@ def map_vectors(kernel: Callable[[np.ndarray], np.ndarray], vector: ColumnOrName
     def apply(vectors: pa.Array) -> pa.Array:
         if vectors.null_count == len(vectors):
             return pa.nulls(len(vectors))
-        results = to_arrow(kernel(to_matrix(vectors.drop_null())))
+        pieces = dense_sized([pa.record_batch({"vector": vectors.drop_null()})])
+        results = to_arrow(np.concatenate([kernel(to_matrix(piece["vector"])) for piece in pieces]))
         if not vectors.null_count:
             return results
         present = vectors.is_valid().to_numpy(zero_copy_only=False)
@@ -117,7 +130,7 @@ def fold_batches(
             yield pa.record_batch({"summary": [cloudpickle.dumps(merged)]})
 
     def summarise_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return packed(summarise(batch) for batch in batches if batch.num_rows)
+        return packed(map(summarise, dense_sized(batches)))
 
     def merge_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return packed(pickle.loads(cell.as_py()) for batch in batches for cell in batch["summary"])

@@ -25,6 +25,7 @@ from sparkathlon.functions.numeric import row_sum
 from sparkathlon.operators.reshape import with_costly_columns
 from sparkathlon.runtime import materialize, parallelism
 
+UNSLICED_ROWS = 2_500
 SLICES_PER_TASK = 4
 ROWS_PER_SLICE = 2_000_000
 MAX_SLICES = 32_768
@@ -37,11 +38,11 @@ _SLICE = "_slice"
 
 @dataclass(frozen=True)
 class _Slices:
-    """A table with its group, order keys and slice number as extra columns."""
+    """A table with its group, order keys and slice number as extra columns. A tiny one has no bounds."""
 
     rows: DataFrame
     order: list[str]
-    bounds: Column
+    bounds: Column | None
 
     def window(self, falling: bool = False) -> WindowSpec:
         order = [F.desc(key) for key in self.order] if falling else self.order
@@ -62,9 +63,10 @@ def _across_slices(falling: bool = False) -> WindowSpec:
     return Window.partitionBy(_GROUP).orderBy(F.desc(_SLICE) if falling else _SLICE)
 
 
-def _sample_bounds(keyed: DataFrame) -> tuple[Column, int]:
+def _sample_bounds(keyed: DataFrame) -> tuple[Column | None, int]:
     """Every n-th key of a sorted sample, as an array literal, and the array's length."""
-    rows = keyed.count()
+    if (rows := keyed.count()) <= UNSLICED_ROWS:
+        return None, 0
     slices = min(max(SLICES_PER_TASK * parallelism(keyed.sparkSession), math.ceil(rows / ROWS_PER_SLICE)), MAX_SLICES)
     sample = keyed.select(_KEY).sample(min(1.0, SAMPLES_PER_SLICE * slices / max(rows, 1)), seed=0)
     chosen = F.filter(F.sort_array(F.collect_list(_KEY)), lambda _, place: (place + 1) % SAMPLES_PER_SLICE == 0)
@@ -73,7 +75,7 @@ def _sample_bounds(keyed: DataFrame) -> tuple[Column, int]:
     return F.sort_array(F.from_json(F.lit(text), ArrayType(keyed.schema[_KEY].dataType))), count
 
 
-def _with_slice(keyed: DataFrame, bounds: Column, count: int) -> DataFrame:
+def _with_slice(keyed: DataFrame, bounds: Column | None, count: int) -> DataFrame:
     """Add the number of bounds at or below the row's key. Each step of the binary search is one projection."""
     # The key takes the bounds' nullable type once, rather than in every comparison.
     key = F.col(_KEY).cast(keyed.schema[_KEY].dataType.toNullable())
@@ -128,8 +130,11 @@ def running_totals(
             carried.append(row_sum(*map(F.sum(name).over, other_slices)).alias(f"_carry_{name}"))
             inside[name] = summed.over(inside_frame)
             combined.append((F.zeroifnull(name) + F.zeroifnull(f"_carry_{name}")).alias(name))
+    within_slices = slices.rows.withColumns(inside)
+    if slices.bounds is None:
+        return within_slices.select(*df.columns, *(F.zeroifnull(name).alias(name) for name in inside))
     carries = slices.at_bounds(*partial).select(_SLICE, _GROUP, *carried)
-    return slices.with_carries(slices.rows.withColumns(inside), carries).select(*df.columns, *combined)
+    return slices.with_carries(within_slices, carries).select(*df.columns, *combined)
 
 
 def number_rows(
@@ -153,10 +158,12 @@ def with_previous(
     """Add a struct with the ``columns`` of the row just before in the group's order; null on its first row."""
     slices = _slice(df, order_by, group_by)
     values = F.struct(*columns)
+    within_slices = slices.rows.withColumn(name, F.lag(values).over(slices.window()))
+    if slices.bounds is None:
+        return within_slices.select(*df.columns, name)
     last_rows = slices.at_bounds(F.max_by(values, F.struct(*slices.order)).alias("_last"))
     carries = last_rows.select(_SLICE, _GROUP, F.lag("_last").over(_across_slices()).alias("_carry"))
-    joined = slices.with_carries(slices.rows.withColumn(name, F.lag(values).over(slices.window())), carries)
-    return joined.select(*df.columns, F.coalesce(name, "_carry").alias(name))
+    return slices.with_carries(within_slices, carries).select(*df.columns, F.coalesce(name, "_carry").alias(name))
 
 
 def join_in_order(

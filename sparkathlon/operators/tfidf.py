@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import IDF, CountVectorizer, CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.feature import IDF, CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +19,7 @@ def top_terms(documents: DataFrame, terms: Column, size: int) -> DataFrame:
     if size > MAX_TERMS:
         raise ValueError(f"a vocabulary is sent to every executor, so it may hold at most {MAX_TERMS} terms")
     counts = documents.select(F.explode(terms).alias("term")).groupBy("term").count()
-    return materialize(counts.orderBy(F.desc("count"), "term").limit(size).select("term"))
+    return counts.orderBy(F.desc("count"), "term").limit(size).select("term")
 
 
 def term_weights(documents: DataFrame, key: str, terms: Column, size: int) -> DataFrame:
@@ -28,7 +28,7 @@ def term_weights(documents: DataFrame, key: str, terms: Column, size: int) -> Da
     Only the vocabulary, of at most ``size`` terms, is broadcast. The table is never shuffled by term without being
     combined first, so frequent terms cause no skew, and no document has more than ``size`` rows.
     """
-    vocabulary = top_terms(documents, terms, size)
+    vocabulary = materialize(top_terms(documents, terms, size))
     kept = documents.select(key, F.explode(terms).alias("term")).join(F.broadcast(vocabulary), "term")
     counts = materialize(kept.groupBy(key, "term").agg(F.count("*").alias("occurrences")))
     rarity = counts.groupBy("term").agg((F.log((1 + documents.count()) / (1 + F.count("*"))) + 1).alias("idf"))
@@ -40,8 +40,8 @@ def term_weights(documents: DataFrame, key: str, terms: Column, size: int) -> Da
 def fit_term_counter(documents: DataFrame, terms: str, counts: str, size: int) -> CountVectorizerModel:
     """A stage that counts the :func:`top_terms` of the array column ``terms`` into the sparse vector ``counts``."""
     # The empty term never occurs. It keeps the vectors from having no dimension at all.
-    vocabulary = top_terms(documents, F.col(terms), size).agg(F.array_append(F.collect_list("term"), "").alias(terms))
-    return CountVectorizer(inputCol=terms, outputCol=counts, vocabSize=size + 1).fit(vocabulary)
+    vocabulary = [row.term for row in top_terms(documents, F.col(terms), size).collect()] or [""]
+    return CountVectorizerModel.from_vocabulary(vocabulary, terms, counts)
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from importlib import resources
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sparkathlon.functions.columns import ColumnOrName
 from sparkathlon.runtime import materialize, rebalanced, scratch_folder
-from sparkathlon.sources.delimited import export_splits, read_splits, write_csv
+from sparkathlon.sources.delimited import export_splits, infer_schema, read_splits, write_csv
 from sparkathlon.sources.json_files import write_json
 from sparkathlon.sources.tables import csv_schema, load_table
 
@@ -42,6 +42,17 @@ def read_contest(spark: SparkSession, input_dir: str, table: str, *columns: Colu
     return materialize(rebalanced(rows.select("split", *columns) if columns else rows))
 
 
+def plain_name(column: str) -> str:
+    """A column's name without dots, which Spark would read as steps into a struct."""
+    return column.replace(".", "_")
+
+
+def read_any_contest(spark: SparkSession, input_dir: str, exclude: Sequence[str], separator: str) -> DataFrame:
+    """Like :func:`read_contest` for files with unknown columns, which get inferred types and plain names."""
+    rows = read_splits(spark, input_dir, infer_schema(spark, input_dir, separator), separator).drop(*exclude)
+    return materialize(rebalanced(rows.toDF(*map(plain_name, rows.columns))))
+
+
 def binary_label(column: str) -> Column:
     """The label where it is 0 or 1, else null."""
     return F.when(F.col(column).isin(0, 1), F.col(column))

@@ -33,7 +33,7 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> JobResult:
     examples = encoder.encode(train)
     failure, anomaly = side_by_side(
         spark,
-        lambda: fit_classifier(examples, "reading_id", binary_label("failure"), logistic(penalty=5e-3)),
+        lambda: fit_classifier(examples, "reading_id", binary_label("failure"), logistic(penalty=5e-3, steps=20)),
         lambda: fit_regressor(examples, "reading_id", "anomaly_score", ridge_regressor(1e-3), "predicted_score"),
     )
     scored = anomaly.transform(failure.with_chance_of(encoder.encode(held_out(readings)), "failure_probability"))

@@ -11,18 +11,28 @@ from pyspark.sql.types import BooleanType, NumericType, StringType
 from sparkathlon.functions.hashing import seeded_share
 from sparkathlon.functions.numeric import finite_or_null, log_scale, undo_log_scale
 from sparkathlon.functions.text import word_tokens
-from sparkathlon.learning import supervised
 from sparkathlon.learning.features import FeatureEncoder, category_tokens, list_tokens
+from sparkathlon.learning.supervised import boosted_regressor, boosted_trees, fit_classifier, fit_regressor, forest
 from sparkathlon.operators import metrics
 from sparkathlon.operators.reshape import columns_of_type
-from sparkathlon.plans.job import JobResult, held_out, in_split, job_folders, write_predictions
-from sparkathlon.runtime import materialize, rebalanced
-from sparkathlon.sources.delimited import export_splits, infer_schema, read_splits
+from sparkathlon.plans.job import (
+    JobResult,
+    held_out,
+    in_split,
+    job_folders,
+    plain_name,
+    read_any_contest,
+    write_predictions,
+)
+from sparkathlon.runtime import materialize
+from sparkathlon.sources.delimited import export_splits
 from sparkathlon.sources.tables import load_table
 
 TASKS = ("classify", "regress", "regress-log")
 VALID_SHARE = 0.2
 
+_KEY, _TARGET = "_key", "_target"
+
 
 def with_valid_split(rows: DataFrame, key: str) -> DataFrame:
     """The rows as they are if some are valid; otherwise with a seeded share of the train rows made valid."""
@@ -39,25 +49,26 @@ def fit_encoder_by_type(inputs: DataFrame, texts: Sequence[str]) -> FeatureEncod
     return FeatureEncoder.fit(inputs, columns_of_type(inputs, NumericType), tokens)
 
 
-def _classify(examples: DataFrame, key: str, target: str) -> tuple[DataFrame, dict]:
+def _classify(examples: DataFrame, trees: int, depth: int) -> tuple[DataFrame, dict]:
     train = in_split(examples, "train")
-    is_binary = train.agg(F.count_distinct(target)).first()[0] <= 2
-    learner = supervised.boosted_trees() if is_binary else supervised.forest()
-    scored = supervised.fit_classifier(train, key, target, learner).with_prediction(held_out(examples), "predicted")
-    scored = materialize(scored.select(key, "split", "predicted", target))
-    return scored, metrics.classification_summary(in_split(scored, "valid"), target, "predicted")
-
-
-def _regress(examples: DataFrame, key: str, target: str, logarithmic: bool) -> tuple[DataFrame, dict]:
-    fitted = log_scale(target) if logarithmic else F.col(target)
-    model = supervised.fit_regressor(in_split(examples, "train"), key, fitted, supervised.boosted_regressor(), "fitted")
-    predicted = undo_log_scale("fitted") if logarithmic else F.col("fitted")
-    scored = materialize(model.transform(held_out(examples)).select(key, "split", predicted.alias("predicted"), target))
-    valid = in_split(scored, "valid").where(finite_or_null(target).isNotNull())
+    is_binary = train.agg(F.count_distinct(_TARGET)).first()[0] <= 2
+    # A forest's trees do not correct each other, so it needs more and deeper ones.
+    learner = boosted_trees(trees, depth) if is_binary else forest(4 * trees, 2 * depth)
+    scored = fit_classifier(train, _KEY, _TARGET, learner).with_prediction(held_out(examples), "predicted")
+    scored = materialize(scored.select(_KEY, "split", "predicted", _TARGET))
+    return scored, metrics.classification_summary(in_split(scored, "valid"), _TARGET, "predicted")
+
+
+def _regress(examples: DataFrame, trees: int, depth: int, logarithmic: bool) -> tuple[DataFrame, dict]:
+    fitted = log_scale(_TARGET) if logarithmic else F.col(_TARGET)
+    model = fit_regressor(in_split(examples, "train"), _KEY, fitted, boosted_regressor(trees, depth), "fitted")
+    predicted = (undo_log_scale("fitted") if logarithmic else F.col("fitted")).alias("predicted")
+    scored = materialize(model.transform(held_out(examples)).select(_KEY, "split", predicted, _TARGET))
+    valid = in_split(scored, "valid").where(finite_or_null(_TARGET).isNotNull())
     errors = valid.agg(
-        metrics.mean_absolute_error(target, "predicted").alias("mean_absolute_error"),
-        F.sqrt(metrics.mean_squared_error(target, "predicted")).alias("rmse"),
-        metrics.r_squared(target, "predicted").alias("r2"),
+        metrics.mean_absolute_error(_TARGET, "predicted").alias("mean_absolute_error"),
+        F.sqrt(metrics.mean_squared_error(_TARGET, "predicted")).alias("rmse"),
+        metrics.r_squared(_TARGET, "predicted").alias("r2"),
     )
     return scored, errors.first().asDict()
 
@@ -71,6 +82,8 @@ def run(
     task: str = "classify",
     texts: Sequence[str] = (),
     exclude: Sequence[str] = (),
+    trees: int = 10,
+    depth: int = 4,
     separator: str = ",",
 ) -> JobResult:
     """Read CSV splits with any columns; write boosted trees' ``predictions`` and ``report.json``.
@@ -80,22 +93,19 @@ def run(
     """
     if task not in TASKS:
         raise ValueError(f"unknown task {task!r}; choose from {TASKS}")
-    rows = read_splits(spark, input_dir, infer_schema(spark, input_dir, separator), separator)
-    # Spark would read a dot in a column's name as a step into a struct.
-    plain = {name: name.replace(".", "_") for name in rows.columns}
-    header = (key, target)
-    key = plain[key]
-    target = plain[target]
-    texts = [plain[name] for name in texts]
-    rows = with_valid_split(materialize(rebalanced(rows.drop(*exclude).withColumnsRenamed(plain))), key)
-    examples = fit_encoder_by_type(in_split(rows, "train").drop(key, target, "split"), texts).encode(rows)
+    rows = read_any_contest(spark, input_dir, exclude, separator)
+    roles = {plain_name(key): _KEY, plain_name(target): _TARGET}
+    if absent := sorted(roles.keys() - set(rows.columns)):
+        raise ValueError(f"the train files have no columns {absent}")
+    rows = with_valid_split(rows.withColumnsRenamed(roles), _KEY)
+    inputs = in_split(rows, "train").drop(_KEY, _TARGET, "split")
+    examples = fit_encoder_by_type(inputs, [plain_name(name) for name in texts]).encode(rows)
     if task == "classify":
-        scored, figures = _classify(examples, key, target)
+        scored, figures = _classify(examples, trees, depth)
     else:
-        scored, figures = _regress(examples, key, target, logarithmic=task == "regress-log")
-    answers = F.col(key).alias(header[0]), F.col("predicted").alias(header[1])
-    write_predictions(scored, output_dir, *answers, separator=separator)
-    return JobResult(scored.drop(target), {"valid": figures}).reported(output_dir)
+        scored, figures = _regress(examples, trees, depth, logarithmic=task == "regress-log")
+    write_predictions(scored, output_dir, F.col(_KEY).alias(key), F.col("predicted").alias(target), separator=separator)
+    return JobResult(scored.drop(_TARGET).withColumnRenamed(_KEY, key), {"valid": figures}).reported(output_dir)
 
 
 def tabular_baseline_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from sparkathlon.functions.text import or_empty
 from sparkathlon.sources.folders import children, exists
@@ -70,7 +70,9 @@ def infer_schema(spark: SparkSession, folder: str, separator: str = ",") -> Stru
     """A schema for :func:`read_splits` when none is declared. This costs one more scan of the train files."""
     train = f"{folder}/train.csv" if exists(spark, f"{folder}/train.csv") else f"{folder}/split=train"
     rows = spark.read.csv(train, sep=separator, header=True, escape='"', multiLine=True, inferSchema=True)
-    return StructType(list(rows.schema)).add("split", "string")
+    # The other splits may hold larger numbers than train does.
+    widened = (StructField(one.name, LongType()) if one.dataType == IntegerType() else one for one in rows.schema)
+    return StructType(list(widened)).add("split", "string")
 
 
 def export_splits(df: DataFrame, folder: str, separator: str = ",") -> None:

@@ -23,8 +23,13 @@ def rows(spark):
     )
 
 
+@pytest.fixture(params=[0, 10_000], ids=["sliced", "unsliced"])
+def any_size(request, monkeypatch):
+    monkeypatch.setattr(ordering, "UNSLICED_ROWS", request.param)
+
+
 @pytest.mark.parametrize("group_by", [["name"], []])
-def test_running_totals_equal_plain_windows(rows, group_by):
+def test_running_totals_equal_plain_windows(rows, group_by, any_size):
     along = Window.partitionBy(*group_by).orderBy(*ORDER)
     first = Window.unboundedPreceding
     last = Window.unboundedFollowing
@@ -34,13 +39,13 @@ def test_running_totals_equal_plain_windows(rows, group_by):
     assert_same_rows(ordering.running_totals(rows, ORDER, group_by, **sums), expected.collect())
 
 
-def test_previous_rows_cross_slice_bounds(rows):
+def test_previous_rows_cross_slice_bounds(rows, any_size):
     expected = rows.select("id", F.lag("id").over(Window.partitionBy("name").orderBy(*ORDER)))
     chained = ordering.with_previous(rows.repartition(5), "before", ["id", "value"], ORDER, ["name"])
     assert_same_rows(chained.selectExpr("id", "before.id AS earlier"), expected.collect())
 
 
-def test_lists_are_joined_in_order(rows):
+def test_lists_are_joined_in_order(rows, any_size):
     expected = {}
     for row in rows.orderBy(*ORDER).collect():
         expected.setdefault(row.name, []).append(str(row.id))

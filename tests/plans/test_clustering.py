@@ -11,6 +11,7 @@ import pytest
 
 from sparkathlon.plans.clustering import (
     anchored_cluster,
+    cluster_baseline,
     component_cluster,
     density_cluster,
     mixture_cluster,
@@ -24,7 +25,7 @@ from sparkathlon.plans.clustering.night_depot import night_depot_job
 from sparkathlon.plans.clustering.subspaces import hidden_subspace_job, subspace_residual
 from sparkathlon.plans.clustering.text_cluster import text_cluster_job
 from sparkathlon.plans.clustering.transit_zone import transit_zone_job
-from sparkathlon.sources.tables import MEASUREMENTS
+from sparkathlon.sources.tables import LISTING_NUMBERS, MEASUREMENTS
 from tests import brute_force
 from tests.support import assert_same_rows, by_id, read_table, scaled_measurements, usable_vectors, written_csv
 
@@ -201,3 +202,23 @@ def test_two_models_part_the_jammed_readings_from_the_rest(spark, tables, readin
     assert ((gaps.abs() <= 525) == follows_position).mean() >= 0.98
     # The jammed readings, about three in ten, do not follow the position.
     assert (rows.source == "weather").mean() == pytest.approx(0.3, abs=0.08)
+
+
+def test_baseline_groups_of_adverts(spark, tables):
+    listings = read_table(tables, "car_listings").sort_index()
+    is_train = listings.split == "train"
+    numbers = listings[list(LISTING_NUMBERS)][is_train]
+    filled = numbers.fillna(numbers.median())
+    rows = by_id(cluster_baseline.cluster_baseline_job(spark, tables))
+    assert list(rows.index) == list(listings.index) and set(rows.cluster) == {0, 1, 2, 3}
+    points = (filled / filled.std()).to_numpy()
+    assert brute_force.share_nearest_to_own_mean(points, rows.cluster[is_train].to_numpy()) >= 0.99
+
+
+@pytest.mark.parametrize("method", ["mixture", "ward"])
+def test_baseline_finds_blobs_in_plain_files(spark, tmp_path, method):
+    truth = np.arange(300) % 3
+    blobs = pd.DataFrame(20 * np.eye(3)[truth] + np.random.default_rng(0).normal(size=(300, 3)), columns=list("xyz"))
+    blobs.assign(note="text").to_csv(tmp_path / "train.csv", index_label="row.id")
+    result = cluster_baseline.run(spark, str(tmp_path), str(tmp_path / "out"), "row.id", 3, method, components=2)
+    assert brute_force.adjusted_rand_index(by_id(result.rows).cluster, truth) == 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -14,9 +15,17 @@ QUERIES = find_queries()
 STATED = sorted(statement.stem for statement in Path(sparkathlon.__file__).parent.rglob("*.sql"))
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, tables, request) -> dict[str, Future]:
+    """The selected comparisons, made a few at a time, since one query on small tables leaves most cores idle."""
+    selected = [item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(assert_matches_sql, spark, tables, QUERIES[name]) for name in selected}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, tables, name):
-    assert_matches_sql(spark, tables, QUERIES[name])
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", ["leaked_label_job", "nearest_post_job", "pair_enrichment"])
