@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkathlon.operators.scaling import Standardiser
-from sparkathlon.operators.tfidf import fit_term_counter
+from sparkathlon.operators.tfidf import term_counter, top_terms
 from sparkathlon.runtime import side_by_side
 
 FEATURES = "features"
@@ -52,13 +52,12 @@ class FeatureEncoder:
     ) -> FeatureEncoder:
         if tokens is None:
             return FeatureEncoder(Standardiser.fit(train, numbers))
-        listed = train.select(F.array_distinct(tokens).alias("_tokens"))
-        standardiser, counter = side_by_side(
+        standardiser, vocabulary = side_by_side(
             train.sparkSession,
             lambda: Standardiser.fit(train, numbers),
-            lambda: fit_term_counter(listed, "_tokens", "_flags", vocabulary_size),
+            lambda: top_terms(train, F.array_distinct(tokens), vocabulary_size),
         )
-        return FeatureEncoder(standardiser, tokens, counter.setBinary(True))
+        return FeatureEncoder(standardiser, tokens, term_counter(vocabulary, "_tokens", "_flags").setBinary(True))
 
     def sources(self) -> list[str]:
         """For each place of the vector, the name of the number, category or list that it comes from."""

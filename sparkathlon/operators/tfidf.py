@@ -1,70 +1,72 @@
-"""TF-IDF: a term's count times ln((1 + documents) / (1 + documents holding it)) + 1, scaled to unit length."""
+"""TF-IDF: a term's count times ln((1 + documents) / (1 + documents holding it)) + 1, scaled to unit length.
+
+Only the search for the vocabulary shuffles anything, and it combines counts first, so frequent terms cause no skew.
+Documents are then counted and weighted where they lie.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import IDF, CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import IDF, CountVectorizer, CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkathlon.runtime import materialize
+from sparkathlon.runtime import materialize, small_table
 
 MAX_TERMS = 1_000_000
+# MLlib hands a given vocabulary to the JVM one term at a time. A longer one gets there sooner as a table.
+DIRECT_TERMS = 2_000
 
 
-def top_terms(documents: DataFrame, terms: Column, size: int) -> DataFrame:
-    """The ``size`` terms with the most occurrences; the smaller term on ties."""
+def top_terms(documents: DataFrame, terms: Column, size: int) -> list[str]:
+    """The ``size`` terms with the most occurrences, most frequent first; the smaller term on ties."""
     if size > MAX_TERMS:
         raise ValueError(f"a vocabulary is sent to every executor, so it may hold at most {MAX_TERMS} terms")
     counts = documents.select(F.explode(terms).alias("term")).groupBy("term").count()
-    return counts.orderBy(F.desc("count"), "term").limit(size).select("term")
+    # Collected directly, every task would send its own best terms. This way they are merged on an executor first.
+    return [row.term for row in materialize(counts.orderBy(F.desc("count"), "term").limit(size)).collect()]
 
 
-def term_weights(documents: DataFrame, key: str, terms: Column, size: int) -> DataFrame:
-    """One row per document and kept ``term`` in it, with its ``occurrences`` and ``weight``.
+def term_counter(vocabulary: list[str], terms: str, counts: str) -> CountVectorizerModel:
+    """A stage that counts a vocabulary's terms in the array column ``terms`` into the sparse vector ``counts``.
 
-    Only the vocabulary, of at most ``size`` terms, is broadcast. The table is never shuffled by term without being
-    combined first, so frequent terms cause no skew, and no document has more than ``size`` rows.
+    The stage's own ``vocabulary`` gives the order of the vector's places.
     """
-    vocabulary = materialize(top_terms(documents, terms, size))
-    kept = documents.select(key, F.explode(terms).alias("term")).join(F.broadcast(vocabulary), "term")
-    counts = materialize(kept.groupBy(key, "term").agg(F.count("*").alias("occurrences")))
-    rarity = counts.groupBy("term").agg((F.log((1 + documents.count()) / (1 + F.count("*"))) + 1).alias("idf"))
-    raw = F.col("occurrences") * F.col("idf")
-    weight = raw / F.sqrt(F.sum(raw * raw).over(Window.partitionBy(key)))
-    return counts.join(F.broadcast(rarity), "term").select(key, "term", "occurrences", weight.alias("weight"))
-
-
-def fit_term_counter(documents: DataFrame, terms: str, counts: str, size: int) -> CountVectorizerModel:
-    """A stage that counts the :func:`top_terms` of the array column ``terms`` into the sparse vector ``counts``."""
+    if len(vocabulary) > DIRECT_TERMS:
+        listing = small_table(SparkSession.active(), [[vocabulary]], f"{terms} array<string>")
+        return CountVectorizer(inputCol=terms, outputCol=counts, vocabSize=len(vocabulary)).fit(listing)
     # The empty term never occurs. It keeps the vectors from having no dimension at all.
-    vocabulary = [row.term for row in top_terms(documents, F.col(terms), size).collect()] or [""]
-    return CountVectorizerModel.from_vocabulary(vocabulary, terms, counts)
+    return CountVectorizerModel.from_vocabulary(vocabulary or [""], terms, counts)
 
 
 @dataclass(frozen=True)
-class TfidfEncoder:
-    """Turns texts into sparse MLlib vectors, row by row and without a shuffle."""
+class WeightedTexts:
+    """Rows with their term ``counts`` and TF-IDF ``weights`` as sparse MLlib vectors over the vocabulary."""
 
-    terms: Column
-    stages: PipelineModel
+    rows: DataFrame
+    vocabulary: list[str]
 
     @staticmethod
-    def fit(documents: DataFrame, terms: Column, size: int) -> TfidfEncoder:
-        """Learn the ``size`` most frequent terms and their document frequencies."""
-        listed = materialize(documents.select(terms.alias("_terms")))
-        counter = fit_term_counter(listed, "_terms", "_counts", size)
-        if listed.isEmpty():
-            idf = [1.0]
-        else:
-            idf = IDF(inputCol="_counts").fit(counter.transform(listed)).idf.toArray() + 1
-        weighting = ElementwiseProduct(scalingVec=idf, inputCol="_counts", outputCol="_weighted")
-        normalizer = Normalizer(inputCol="_weighted", outputCol="_unit")
-        return TfidfEncoder(terms, PipelineModel([counter, weighting, normalizer]))
-
-    def encode(self, documents: DataFrame, name: str) -> DataFrame:
-        """Add the vector column. A text without a known term gets the zero vector."""
-        encoded = self.stages.transform(documents.withColumn("_terms", self.terms))
-        return encoded.select(*documents.columns, F.col("_unit").alias(name))
+    def of(
+        documents: DataFrame, terms: Column, size: int, keep: Sequence[str], learn_from: Column | str = "true"
+    ) -> WeightedTexts:
+        """Weigh all documents, by the ``size`` most frequent terms and their frequencies where ``learn_from`` holds."""
+        vocabulary = top_terms(documents.where(learn_from), terms, size)
+        counter = term_counter(vocabulary, "_terms", "counts")
+        counted = materialize(counter.transform(documents.select(*keep, terms.alias("_terms"))).drop("_terms"))
+        idf = IDF(inputCol="counts").fit(counted.where(learn_from)).idf.toArray() + 1 if vocabulary else [1.0]
+        raw = ElementwiseProduct(scalingVec=idf, inputCol="counts", outputCol="_raw").transform(counted)
+        weighted = Normalizer(inputCol="_raw", outputCol="weights").transform(raw)
+        return WeightedTexts(weighted.drop("_raw"), counter.vocabulary)
+
+    def per_term(self) -> DataFrame:
+        """One row per document and kept ``term`` in it, with its ``occurrences`` and ``weight``."""
+        kept = self.rows.drop("counts", "weights").columns
+        unpacked = self.rows.withColumns({name: F.unwrap_udt(name) for name in ("counts", "weights")})
+        entries = F.inline(F.arrays_zip("counts.indices", "counts.values", "weights.values"))
+        cells = unpacked.select(*kept, entries.alias("_place", "occurrences", "weight"))
+        terms = small_table(self.rows.sparkSession, enumerate(self.vocabulary), "_place int, term string")
+        named = cells.join(F.broadcast(terms), "_place")
+        return named.select(*kept, "term", F.col("occurrences").cast("bigint"), "weight")

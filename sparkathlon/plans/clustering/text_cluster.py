@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sparkathlon.functions.text import word_tokens
 from sparkathlon.learning.kmeans import cluster_of, fit_kmeans
-from sparkathlon.operators.tfidf import TfidfEncoder
+from sparkathlon.operators.tfidf import WeightedTexts
 from sparkathlon.plans.job import JobResult, in_split, run_on_tables
 from sparkathlon.runtime import materialize, spread
 from sparkathlon.sources.answers import row_answers, write_answers
@@ -38,8 +38,8 @@ def run(
 ) -> JobResult:
     """Read ``posts.parquet``; write the test posts' clusters as ``answers``, and ``report.json``."""
     posts = spread(load_table(spark, input_dir, "posts").select("post_id", "split", "body"), "post_id")
-    encoder = TfidfEncoder.fit(posts, word_tokens("body"), vocabulary_size)
-    points = with_unit_deviation(materialize(encoder.encode(posts, "weights").drop("body")), "weights", "point")
+    weighted = WeightedTexts.of(posts, word_tokens("body"), vocabulary_size, keep=["post_id", "split"])
+    points = with_unit_deviation(weighted.rows, "weights", "point")
     centres = fit_kmeans(points, "post_id", "point", clusters, moved_share=MOVED_SHARE, restarts=1)
     kept_tokens = F.size("point.indices").alias("kept_tokens")
     rows = materialize(points.select("post_id", "split", kept_tokens, cluster_of("point", centres).alias("cluster")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sparkathlon.functions import text
 from sparkathlon.operators.joins import lookup
 from sparkathlon.operators.statistics import value_shares
-from sparkathlon.operators.tfidf import term_weights
+from sparkathlon.operators.tfidf import WeightedTexts
 from sparkathlon.runtime import spread
 from sparkathlon.sources.tables import load_table
 
@@ -22,7 +22,8 @@ SYMBOL_MEANINGS = {"🔥": "hot", "👀": "look", "🍰": "easy"}
 def tfidf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's unit-length TF-IDF weights over the 20,000 commonest words and word pairs."""
     documents = spread(load_table(spark, tables_dir, "documents").select("doc_id", "text"), "doc_id")
-    return term_weights(documents, "doc_id", text.with_token_pairs(text.word_tokens("text")), VOCABULARY_SIZE)
+    terms = text.with_token_pairs(text.word_tokens("text"))
+    return WeightedTexts.of(documents, terms, VOCABULARY_SIZE, keep=["doc_id"]).per_term()
 
 
 def text_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:

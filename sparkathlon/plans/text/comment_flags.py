@@ -13,7 +13,7 @@ from sparkathlon.learning.features import FEATURES
 from sparkathlon.learning.supervised import Classifier, fit_classifier, logistic
 from sparkathlon.operators.metrics import roc_auc
 from sparkathlon.operators.reshape import name_at
-from sparkathlon.operators.tfidf import fit_term_counter
+from sparkathlon.operators.tfidf import term_counter, top_terms
 from sparkathlon.plans.job import JobResult, binary_label, held_out, in_split, read_contest, run_on_export
 from sparkathlon.runtime import concurrently, materialize
 from sparkathlon.sources.answers import row_answers, summary_answers, write_answers
@@ -34,8 +34,8 @@ def count_flags(train: DataFrame) -> tuple[dict[str, int], dict[str, int]]:
 
 def with_flag_chances(posts: DataFrame, vocabulary_size: int) -> DataFrame:
     """The held-out posts with the ``chances`` and ``truths`` of all flags. The models share one vocabulary."""
-    counter = fit_term_counter(in_split(posts, "train"), "words", FEATURES, vocabulary_size)
-    examples = materialize(counter.transform(posts).drop("words"))
+    vocabulary = top_terms(in_split(posts, "train"), F.col("words"), vocabulary_size)
+    examples = materialize(term_counter(vocabulary, "words", FEATURES).transform(posts).drop("words"))
 
     def fit(name: str) -> Classifier:
         learner = logistic(penalty=1e-2, steps=20)

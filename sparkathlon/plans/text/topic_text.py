@@ -12,7 +12,7 @@ from sparkathlon.functions.text import with_token_pairs, word_tokens
 from sparkathlon.learning.features import FEATURES
 from sparkathlon.learning.supervised import fit_classifier
 from sparkathlon.operators.metrics import classification_summary
-from sparkathlon.operators.tfidf import TfidfEncoder
+from sparkathlon.operators.tfidf import WeightedTexts
 from sparkathlon.plans.job import JobResult, held_out, in_split, read_contest, run_on_export, write_predictions
 from sparkathlon.plans.vectors.embeddings import known_topic
 from sparkathlon.runtime import materialize, spread
@@ -27,11 +27,14 @@ def run(
     and learned from a single scan.
     """
     posts = read_contest(spark, input_dir, "posts", "post_id", "body", known_topic().alias("topic"))
-    train = spread(in_split(posts, "train").where(F.isnotnull("topic")), "post_id")
-    encoder = TfidfEncoder.fit(train, with_token_pairs(word_tokens("body", stop_words)), vocabulary_size)
+    is_example = (F.col("split") == "train") & F.isnotnull("topic")
+    terms = with_token_pairs(word_tokens("body", stop_words))
+    kept = ["post_id", "split", "topic"]
+    weighted = WeightedTexts.of(spread(posts, "post_id"), terms, vocabulary_size, kept, learn_from=is_example).rows
+    examples = weighted.withColumnRenamed("weights", FEATURES)
     learner = NaiveBayes(modelType="complement", smoothing=0.3)
-    model = fit_classifier(encoder.encode(train, FEATURES), "post_id", "topic", learner)
-    scored = model.with_prediction(encoder.encode(held_out(posts), FEATURES), "predicted_topic")
+    model = fit_classifier(examples.where(is_example), "post_id", "topic", learner)
+    scored = model.with_prediction(held_out(examples), "predicted_topic")
     scored = materialize(scored.select("post_id", "split", "predicted_topic", "topic"))
     write_predictions(scored, output_dir, "post_id", "predicted_topic")
     report = {"valid": classification_summary(in_split(scored, "valid"), "topic", "predicted_topic")}
