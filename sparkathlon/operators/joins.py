@@ -16,7 +16,8 @@ from sparkathlon.runtime import materialize, parallelism
 BROADCAST_SETTING = "spark.sparkathlon.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 ROW_OVERHEAD_BYTES = 24
-MAX_HOT_KEYS = 4096
+HOT_KEY_SAMPLE = 0.01
+SHARES_PER_TASK = 4
 
 
 def broadcast_limit(df: DataFrame) -> int:
@@ -53,7 +54,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     """Join many ``rows`` to a ``table`` that has few rows per key; ``how`` is left, inner, left_semi or left_anti.
 
     The table is broadcast if its measured size allows. Otherwise both sides are shuffled, with the frequent keys
-    of ``rows`` salted. The table is scanned twice, so materialize it first if it is costly.
+    of ``rows`` salted. Either side may be scanned twice, so materialize it first if it is costly.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
@@ -63,16 +64,32 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return _salted_join(rows, table, keys, how)
 
 
+def _hot_keys(hashed: DataFrame) -> DataFrame:
+    """The ``_hash`` of every key with more than a fair share of a sample, and the ``_salts`` that it needs.
+
+    There cannot be more such keys than shares, so the result may be broadcast.
+    """
+    counts = materialize(hashed.select("_hash").sample(HOT_KEY_SAMPLE, seed=0).groupBy("_hash").count())
+    sampled = counts.agg(F.sum("count")).first()[0] or 0
+    fair_share = max(sampled / (SHARES_PER_TASK * parallelism(hashed.sparkSession)), 1)
+    salts = F.ceil(F.col("count") / fair_share).cast("int")
+    return materialize(counts.where(salts > 1).select("_hash", salts.alias("_salts")))
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Spread every key that would fill more than a task's fair share over all tasks, and copy its table rows."""
-    salts = min(parallelism(rows.sparkSession), MAX_HOT_KEYS)
+    """Spread each hot key over as many tasks as its rows need, and copy its table rows to each of them."""
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], 1 / min(4 * salts, MAX_HOT_KEYS)).first()[0]
-    is_hot = key_hash.isin(hot_hashes)
+    hot = F.broadcast(_hot_keys(rows.withColumn("_hash", key_hash)))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_hash", key_hash).join(hot, "_hash", "left")
+        return marked.withColumn("_salt", salt).drop("_hash", "_salts")
+
     # The input partition is a salt that also parts exact copies, and that a retried task reproduces.
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    spread_rows = salted(rows, F.spark_partition_id() % salts)
+    copies = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread_rows.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup_both_sides(pairs: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:

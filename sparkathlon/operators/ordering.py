@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from sparkathlon.functions.columns import ColumnOrName, as_column
-from sparkathlon.functions.numeric import row_sum
+from sparkathlon.functions.numeric import flag, row_sum
 from sparkathlon.operators.reshape import with_costly_columns
 from sparkathlon.runtime import materialize, parallelism
 
@@ -30,6 +30,7 @@ SLICES_PER_TASK = 4
 ROWS_PER_SLICE = 2_000_000
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 16
+MAX_SAMPLE = 0.2
 
 _GROUP = "_group"
 _KEY = "_key"
@@ -38,61 +39,65 @@ _SLICE = "_slice"
 
 @dataclass(frozen=True)
 class _Slices:
-    """A table with its group, order keys and slice number as extra columns. A tiny one has no bounds."""
+    """A table with its group, order keys and slice number as extra columns, and the keys at the bounds as JSON."""
 
     rows: DataFrame
     order: list[str]
-    bounds: Column | None
+    bounds: list[str]
 
     def window(self, falling: bool = False) -> WindowSpec:
         order = [F.desc(key) for key in self.order] if falling else self.order
         return Window.partitionBy(_SLICE, _GROUP).orderBy(*order)
 
     def at_bounds(self, *aggregates: Column) -> DataFrame:
-        """Aggregates per slice of the groups that touch a bound."""
-        groups_at_ends = F.array(F.get(self.bounds, F.col(_SLICE) - 1), F.get(self.bounds, _SLICE))[_GROUP]
-        touching = self.rows.where(F.array_contains(groups_at_ends, F.col(_GROUP)))
+        """Aggregates per slice of the groups that touch one of its two bounds."""
+        own_bounds = F.slice(_key_array(self.rows, self.bounds), F.greatest(_SLICE, F.lit(1)), 2)
+        touching = self.rows.where(F.array_contains(own_bounds[_GROUP], F.col(_GROUP)))
         return materialize(touching.groupBy(_SLICE, _GROUP).agg(*aggregates))
 
-    @staticmethod
-    def with_carries(rows: DataFrame, carries: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(carries), [_SLICE, _GROUP], "left")
+
+def _with_carries(rows: DataFrame, carries: DataFrame) -> DataFrame:
+    return rows.join(F.broadcast(carries), [_SLICE, _GROUP], "left")
 
 
 def _across_slices(falling: bool = False) -> WindowSpec:
     return Window.partitionBy(_GROUP).orderBy(F.desc(_SLICE) if falling else _SLICE)
 
 
-def _sample_bounds(keyed: DataFrame) -> tuple[Column | None, int]:
-    """Every n-th key of a sorted sample, as an array literal, and the array's length."""
+def _key_array(keyed: DataFrame, keys: list[str]) -> Column:
+    """Keys written as JSON, as an array literal."""
+    return F.from_json(F.lit(f"[{','.join(keys)}]"), ArrayType(keyed.schema[_KEY].dataType))
+
+
+def _sample_bounds(keyed: DataFrame) -> list[str]:
+    """Every n-th key of a sorted sample, as JSON. A tiny table needs no bounds."""
     if (rows := keyed.count()) <= UNSLICED_ROWS:
-        return None, 0
-    slices = min(max(SLICES_PER_TASK * parallelism(keyed.sparkSession), math.ceil(rows / ROWS_PER_SLICE)), MAX_SLICES)
-    sample = keyed.select(_KEY).sample(min(1.0, SAMPLES_PER_SLICE * slices / max(rows, 1)), seed=0)
+        return []
+    wanted = max(SLICES_PER_TASK * parallelism(keyed.sparkSession), math.ceil(rows / ROWS_PER_SLICE))
+    sample = keyed.select(_KEY).sample(min(SAMPLES_PER_SLICE * min(wanted, MAX_SLICES) / rows, MAX_SAMPLE), seed=0)
     chosen = F.filter(F.sort_array(F.collect_list(_KEY)), lambda _, place: (place + 1) % SAMPLES_PER_SLICE == 0)
-    text, count = sample.agg(chosen.alias("bounds")).select(F.to_json("bounds"), F.size("bounds")).first()
-    # Any sorted bounds cut correctly, so it does not matter if JSON rounds a key.
-    return F.sort_array(F.from_json(F.lit(text), ArrayType(keyed.schema[_KEY].dataType))), count
+    # JSON may shorten a time. Any sorted bounds cut correctly, so they are sorted again as they will be read.
+    as_read = F.sort_array(F.from_json(F.to_json(chosen), ArrayType(keyed.schema[_KEY].dataType)))
+    return sample.agg(F.transform(as_read, lambda key: F.to_json(key))).first()[0]
 
 
-def _with_slice(keyed: DataFrame, bounds: Column | None, count: int) -> DataFrame:
-    """Add the number of bounds at or below the row's key. Each step of the binary search is one projection."""
+def _with_slice(keyed: DataFrame, bounds: list[str]) -> DataFrame:
+    """Add the number of bounds at or below the row's key. Each projection of the binary search finds one bit of it."""
     # The key takes the bounds' nullable type once, rather than in every comparison.
     key = F.col(_KEY).cast(keyed.schema[_KEY].dataType.toNullable())
     searched = keyed.withColumns({_KEY: key, "_found": F.lit(0)})
-    found = F.col("_found")
-    for power in reversed(range(count.bit_length())):
-        is_reached = F.get(bounds, found + (2**power - 1)) <= F.col(_KEY)
-        searched = searched.withColumn("_found", F.when(is_reached, found + 2**power).otherwise(found))
-    return with_costly_columns(searched, {_SLICE: found})
+    for bit in reversed(range(len(bounds).bit_length())):
+        midpoints = _key_array(keyed, bounds[2**bit - 1 :: 2 ** (bit + 1)])
+        searched = searched.withColumn("_found", 2 * F.col("_found") + flag(F.get(midpoints, "_found") <= F.col(_KEY)))
+    return with_costly_columns(searched, {_SLICE: F.col("_found")})
 
 
 def _slice(df: DataFrame, order_by: Sequence[ColumnOrName], group_by: Sequence[str]) -> _Slices:
     order = {f"_order{place}": as_column(key) for place, key in enumerate(order_by)}
     group = F.struct(*group_by) if group_by else F.lit(0)
     keyed = df.withColumns({_GROUP: group, **order}).withColumn(_KEY, F.struct(_GROUP, *order))
-    bounds, count = _sample_bounds(keyed)
-    return _Slices(_with_slice(keyed, bounds, count), list(order), bounds)
+    bounds = _sample_bounds(keyed)
+    return _Slices(_with_slice(keyed, bounds), list(order), bounds)
 
 
 def running_totals(
@@ -131,10 +136,10 @@ def running_totals(
             inside[name] = summed.over(inside_frame)
             combined.append((F.zeroifnull(name) + F.zeroifnull(f"_carry_{name}")).alias(name))
     within_slices = slices.rows.withColumns(inside)
-    if slices.bounds is None:
+    if not slices.bounds:
         return within_slices.select(*df.columns, *(F.zeroifnull(name).alias(name) for name in inside))
     carries = slices.at_bounds(*partial).select(_SLICE, _GROUP, *carried)
-    return slices.with_carries(within_slices, carries).select(*df.columns, *combined)
+    return _with_carries(within_slices, carries).select(*df.columns, *combined)
 
 
 def number_rows(
@@ -159,11 +164,11 @@ def with_previous(
     slices = _slice(df, order_by, group_by)
     values = F.struct(*columns)
     within_slices = slices.rows.withColumn(name, F.lag(values).over(slices.window()))
-    if slices.bounds is None:
+    if not slices.bounds:
         return within_slices.select(*df.columns, name)
     last_rows = slices.at_bounds(F.max_by(values, F.struct(*slices.order)).alias("_last"))
     carries = last_rows.select(_SLICE, _GROUP, F.lag("_last").over(_across_slices()).alias("_carry"))
-    return slices.with_carries(within_slices, carries).select(*df.columns, F.coalesce(name, "_carry").alias(name))
+    return _with_carries(within_slices, carries).select(*df.columns, F.coalesce(name, "_carry").alias(name))
 
 
 def join_in_order(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,11 +34,14 @@ def test_salting_spreads_the_hot_key(spark, rows, table, no_broadcasts):
 
 
 def test_only_a_measured_small_table_is_broadcast(rows, table, capsys, request):
-    lookup(rows, table, "key").explain()
-    assert "BroadcastHashJoin" in capsys.readouterr().out
+    def joins_with_first_keys() -> set[tuple[str, str]]:
+        lookup(rows, table, "key").explain()
+        return set(re.findall(r"(\w+Join) \[(\w+)", capsys.readouterr().out))
+
+    assert joins_with_first_keys() == {("BroadcastHashJoin", "key")}
     request.getfixturevalue("no_broadcasts")
-    lookup(rows, table, "key").explain()
-    assert "Broadcast" not in capsys.readouterr().out
+    # Now only the short list of hot keys' hashes is broadcast.
+    assert joins_with_first_keys() == {("SortMergeJoin", "key"), ("BroadcastHashJoin", "_hash")}
 
 
 def test_a_lookup_refuses_to_keep_unmatched_table_rows(rows, table):

@@ -53,6 +53,21 @@ def test_lists_are_joined_in_order(rows, any_size):
     assert_same_rows(joined, ((name, "|".join(ids)) for name, ids in expected.items()))
 
 
+@pytest.mark.parametrize(
+    "key",
+    [
+        "timestamp_ntz '2025-03-09 02:00:00' + make_dt_interval(0, 0, 0, id / 1e5)",
+        "concat(chr(id % 200), '🔥\"', chr(id % 7))",
+        "element_at(array(-0D, 0D, double('-inf'), double('inf'), 4.9e-324D), int(id % 5) + 1)",
+    ],
+    ids=["microseconds", "control characters", "extreme numbers"],
+)
+def test_keys_that_json_does_not_keep_exactly(spark, key):
+    rows = spark.range(4000).selectExpr("id", f"{key} AS key")
+    expected = rows.withColumn("place", F.row_number().over(Window.orderBy(*ORDER))).select("id", "place")
+    assert_same_rows(ordering.number_rows(rows, "place", ORDER).select("id", "place"), expected.collect())
+
+
 def test_a_hot_group_is_spread_over_the_tasks(spark):
     rows = spark.range(60_000).selectExpr("id", "IF(id % 10 > 0, 0, id) AS name")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
