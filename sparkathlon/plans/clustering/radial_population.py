@@ -11,13 +11,16 @@ from sparkathlon.plans.job import JobResult
 from sparkathlon.runtime import materialize
 from sparkathlon.sources.text_records import read_point_files, write_lines
 
+# Equal populations' means can differ by this share from the order of summing alone. They must get the same class.
+ROUNDING = 1e-12
+
 
 def classify_populations(points: DataFrame) -> DataFrame:
     """Per ``population`` its mean squared distance from the origin, and class 1 if that is above the median one."""
     radius = F.avg(F.col("x") * F.col("x") + F.col("y") * F.col("y")).alias("mean_square_radius")
     populations = materialize(points.groupBy("population").agg(F.count("*").alias("points"), radius))
     (median,) = quantiles(populations, "mean_square_radius", [0.5])
-    return populations.withColumn("outer_class", flag(F.col("mean_square_radius") > F.lit(median)))
+    return populations.withColumn("outer_class", flag(F.col("mean_square_radius") > F.lit(median) * (1 + ROUNDING)))
 
 
 def run(spark: SparkSession, input_dir: str, output_dir: str) -> JobResult:

@@ -22,9 +22,11 @@ from sparkathlon.plans.clustering.author_cluster import author_cluster_job
 from sparkathlon.plans.clustering.masked_cluster import masked_cluster_job
 from sparkathlon.plans.clustering.model_partition import two_model_partition
 from sparkathlon.plans.clustering.night_depot import night_depot_job
+from sparkathlon.plans.clustering.radial_population import classify_populations
 from sparkathlon.plans.clustering.subspaces import hidden_subspace_job, subspace_residual
 from sparkathlon.plans.clustering.text_cluster import text_cluster_job
 from sparkathlon.plans.clustering.transit_zone import transit_zone_job
+from sparkathlon.runtime import small_table
 from sparkathlon.sources.tables import LISTING_NUMBERS, MEASUREMENTS
 from tests import brute_force
 from tests.support import assert_same_rows, by_id, read_table, scaled_measurements, usable_vectors, written_csv
@@ -222,3 +224,11 @@ def test_baseline_finds_blobs_in_plain_files(spark, tmp_path, method):
     blobs.assign(note="text").to_csv(tmp_path / "train.csv", index_label="row.id")
     result = cluster_baseline.run(spark, str(tmp_path), str(tmp_path / "out"), "row.id", 3, method, components=2)
     assert brute_force.adjusted_rand_index(by_id(result.rows).cluster, truth) == 1
+
+
+def test_equal_populations_at_the_median_share_their_class(spark):
+    random = np.random.default_rng(0)
+    cloud = random.normal(size=(50, 2))
+    copies = [(number, *point) for number in range(21) for point in random.permutation(cloud)]
+    points = small_table(spark, [*copies, (21, 9.0, 9.0)], "population bigint, x double, y double")
+    assert list(by_id(classify_populations(points)).outer_class) == [0] * 21 + [1]
