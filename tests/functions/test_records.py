@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import json
+import random
 
 from sparkathlon.functions.json_text import object_fields
 from sparkathlon.functions.record_reading import matched_share, read_record
@@ -41,6 +44,31 @@ def test_replies_are_parsed_or_refused(spark):
         assert fields == (None if expected is None else list(expected.items())), (name, (text or "")[:80])
 
 
+def test_damaged_replies_never_fail_and_agree_with_python_s_readers(spark):
+    draw = random.Random(0)
+    whole = [(name, text) for name, text, expected in REPLIES if expected and len(text) < 100]
+
+    def damaged(text: str) -> str:
+        for _ in range(draw.randint(1, 3)):
+            place = draw.randrange(len(text))
+            inserted = draw.choice(["", *"\"'\\{}[]<>&,:=#.-e0 \n\x00é"])
+            text = text[:place] + inserted + text[place + draw.randint(0, 1) :]
+        return text.strip()
+
+    def expected_names(name: str, text: str) -> list[str] | None:
+        try:
+            record = json.loads(text) if name == "json" else next(csv.DictReader(io.StringIO(text, newline="")))
+        except (ValueError, StopIteration):
+            return None
+        return sorted(record.keys() - {None}) if isinstance(record, dict) else None
+
+    replies = [(name, damaged(text)) for name, text in whole for _ in range(400)] + [("json", '{"a":' * 2000)]
+    rows = small_table(spark, replies, "name string, text string").repartition(2)
+    for name, text, fields in rows.withColumn("fields", read_record("text", "name")).collect():
+        if name in ("json", "csv"):
+            assert (fields and [field.name for field in fields]) == expected_names(name, text), text
+
+
 def test_written_records_read_back_in_every_format(spark):
     values = ["plain", " two words ", 'a "b", \\c', "<&>", "k: v # w", "é🔥", "]", "@a", "two\nlines", 7, -1.5]
     records = [(name, json.dumps({"b": value, "a": 1})) for name in FORMATS for value in values]

@@ -16,29 +16,23 @@ from sparkathlon.sources import answers, delimited, text_records
 from sparkathlon.sources.item_folders import write_metadata_tree
 from sparkathlon.sources.json_files import read_json_lines
 from sparkathlon.sources.media import decode_media
-from tests.support import assert_same_rows, write_table, written_csv, written_lines
-
-
-def put(folder, name, content):
-    (folder / name).parent.mkdir(parents=True, exist_ok=True)
-    (folder / name).write_bytes(content.encode())
-    return str(folder)
+from tests.support import assert_same_rows, put_file, write_table, written_csv, written_lines
 
 
 def test_splits_may_be_single_files_with_windows_line_ends(spark, tmp_path):
-    put(tmp_path, "train.csv", 'id,text\r\n1,""\r\n2,\r\n')
-    rows = delimited.read_splits(spark, put(tmp_path, "test.csv", "id\n3\n"), "id int, split string, text string")
+    put_file(tmp_path, "train.csv", 'id,text\r\n1,""\r\n2,\r\n')
+    rows = delimited.read_splits(spark, put_file(tmp_path, "test.csv", "id\n3\n"), "id int, split string, text string")
     assert_same_rows(rows, [(1, "train", ""), (2, "train", None), (3, "test", None)])
 
 
 @pytest.mark.parametrize("content", ["other,text\n1,a\n", "id,text\none,a\n"], ids=["header", "cell"])
 def test_csv_that_does_not_fit_the_schema_is_an_error(spark, tmp_path, content):
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        delimited.read_csv(spark, put(tmp_path, "part.csv", content), "id int, text string").collect()
+        delimited.read_csv(spark, put_file(tmp_path, "part.csv", content), "id int, text string").collect()
 
 
 def test_footers_are_dropped_and_only_asked_columns_typed(spark, tmp_path):
-    folder = put(tmp_path, "log.tsv", "id\tunused\tx\n1\tjunk\t0.5\n(1 rows)\n")
+    folder = put_file(tmp_path, "log.tsv", "id\tunused\tx\n1\tjunk\t0.5\n(1 rows)\n")
     rows = delimited.read_csv_with_footer(spark, folder, "id int, unused int, x double", ["id", "x"], "(")
     assert_same_rows(rows, [(1, 0.5)])
 
@@ -49,13 +43,13 @@ def test_quoted_csv_quotes_all_but_nulls(spark, tmp_path):
 
 
 def test_blank_json_lines_are_skipped(spark, tmp_path):
-    rows = read_json_lines(spark, put(tmp_path, "a.jsonl", '{"a": 1}\n\n  \n{"a": 2}\n'), "a int")
+    rows = read_json_lines(spark, put_file(tmp_path, "a.jsonl", '{"a": 1}\n\n  \n{"a": 2}\n'), "a int")
     assert (rows.count(), sorted(rows.collect())) == (2, [(1,), (2,)])
 
 
 def test_writers_leave_existing_files_alone(spark, tmp_path):
     with pytest.raises(AnalysisException, match="already exists"):
-        delimited.write_csv(spark.range(1), put(tmp_path, "precious.txt", "keep"))
+        delimited.write_csv(spark.range(1), put_file(tmp_path, "precious.txt", "keep"))
     assert (tmp_path / "precious.txt").read_text() == "keep"
 
 
@@ -84,7 +78,7 @@ def test_sectioned_files_pair_labels_by_position(spark, tmp_path):
 )
 def test_text_files_must_fit_their_header(spark, tmp_path, read, content):
     with pytest.raises(Exception, match="file 3: .* from the header"):
-        read(spark, put(tmp_path, "file_no=3/part.txt", content)).collect()
+        read(spark, put_file(tmp_path, "file_no=3/part.txt", content)).collect()
 
 
 def test_folders_are_listed_in_numeric_order(spark, tmp_path):

@@ -35,6 +35,13 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def put_file(folder: Path, name: str, content: str) -> str:
+    """Write a text file below a folder, and give the folder."""
+    (folder / name).parent.mkdir(parents=True, exist_ok=True)
+    (folder / name).write_bytes(content.encode())
+    return str(folder)
+
+
 def write_table(folder: Path, name: str, rows: Iterable[dict]) -> str:
     """Write rows as one of the known tables; columns that a row leaves out are null."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
