@@ -1,7 +1,7 @@
 """Reading a flat record from JSON, YAML, XML, CSV or TOML, and comparing it with the wanted one.
 
 A parsed record is an array of structs with ``name`` and ``value``, both text. Unreadable text gives null,
-never an error.
+never an error. Quoted YAML and TOML strings may use the escapes that JSON has.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ _FIELDS = "array<struct<name:string,value:string>>"
 _YAML_QUOTED = rf'''"{QUOTED_BODY}"|'(?:[^']++|'')*+\''''
 # Plain text runs up to a colon that a blank or the end follows, or up to a comment.
 _YAML_RUN = r"(?:[^ \t:]++|:(?![ \t]|\z)|[ \t]++(?![#]|\z|:(?:[ \t]|\z)))++"
+# A key, a colon, perhaps a value, perhaps a comment. Values that open a list, map, block or anchor do not match.
 _YAML_LINE = (
     rf"\A({_YAML_QUOTED}|(?=[\p{{L}}\p{{N}}_]){_YAML_RUN})[ \t]*+:"
     rf"""(?:[ \t]++({_YAML_QUOTED}|(?!["'\[{{|>&*!#]){_YAML_RUN}))?+(?:[ \t]++(?:#.*+)?+)?+\z"""
@@ -31,6 +32,7 @@ _YAML_LINE = (
 
 _TOML_QUOTED = rf'''"{QUOTED_BODY}"|'[^']*+\''''
 _TOML_DIGITS = r"[0-9](?:_?[0-9])*+"
+# Values without quotes: booleans, special floats, dates, integers with a base, and decimal numbers.
 _TOML_BARE = (
     r"true|false|[+-]?(?:inf|nan)|[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ][0-9:.+Z-]++)?+|0[xob][0-9A-Fa-f_]++|"
     rf"[+-]?{_TOML_DIGITS}(?:\.{_TOML_DIGITS})?+(?:[eE][+-]?{_TOML_DIGITS})?+"
@@ -39,6 +41,7 @@ _TOML_KEY = f"{_TOML_QUOTED}|[A-Za-z0-9_-]++"
 _TOML_LINE = rf"\A[ \t]*+({_TOML_KEY})[ \t]*+=[ \t]*+({_TOML_QUOTED}|{_TOML_BARE})[ \t]*+(?:#.*+)?+\z"
 
 _CSV_QUOTED_BODY = '(?:[^"]++|"")*+'
+# A quote only counts at the start of a cell. Text after the closing quote belongs to the cell; an open quote runs on.
 _CSV_CELL = rf'(?:"{_CSV_QUOTED_BODY}"?+)?+[^,\r\n]*+'
 _CSV_ROW = rf"{_CSV_CELL}(?:,{_CSV_CELL})*+"
 

@@ -7,6 +7,7 @@ ONNX files and tokenizers are ``tokenizer.json`` files; both need their optional
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -24,7 +25,9 @@ Network = Callable[..., np.ndarray]
 
 # One ONNX file cannot be larger than this, which bounds what is broadcast.
 MAX_MODEL_BYTES = 2**31 - 1
-BATCH_ROWS = 128
+ENCODER_BATCH = 64
+# A language model gives a score for every token of its vocabulary at every position, so its batches must be small.
+GENERATOR_BATCH = 16
 
 
 @dataclass(frozen=True)
@@ -63,7 +66,7 @@ class ModelFile:
 
 @dataclass(frozen=True)
 class TextModel:
-    """A tokenizer and a network that takes token ids and an attention mask."""
+    """A tokenizer and a network over token ids, an attention mask and, if it needs them, token types or positions."""
 
     tokenizer_file: ModelFile
     network_file: ModelFile
@@ -84,46 +87,65 @@ class TextModel:
             tokenizer = self.tokenizer_file.tokenizer()
             network = self.network_file.network()
             for texts in batches:
-                encoded = [one.ids for one in tokenizer.encode_batch_fast(texts.to_pylist())]
-                starts = [(row, start) for row, ids in enumerate(encoded) for start in range(0, len(ids) or 1, window)]
-                owners, sums = np.array(starts)[:, 0], None
-                windows = [encoded[row][start : start + window] for row, start in starts]
-                for places, ids, mask in _padded_batches(windows):
-                    pooled = np.einsum("btd,bt->bd", network(ids, mask, np.zeros_like(ids)), mask.astype(np.float32))
-                    sums = np.zeros((len(texts), pooled.shape[1])) if sums is None else sums
-                    np.add.at(sums, owners[places], pooled)
-                yield to_arrow((sums / [[len(ids) or 1] for ids in encoded]).astype(np.float32))
+                yield to_arrow(_mean_states(network, _token_ids(tokenizer, texts), window).astype(np.float32))
 
         return F.arrow_udf(embed_all, "array<float>")(text)
 
     def generate(self, prompt: ColumnOrName, end_token: str, max_new_tokens: int) -> Column:
-        """The greedy continuation of a non-null prompt, up to ``end_token``. Finished rows leave their batch."""
+        """The greedy continuation of a non-null prompt, up to ``end_token``."""
 
         def generate_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tokenizer = self.tokenizer_file.tokenizer()
             network = self.network_file.network()
             end = tokenizer.token_to_id(end_token)
+            if end is None:
+                raise ValueError(f"the tokenizer does not know the end token {end_token!r}")
             for prompts in batches:
-                encoded = [one.ids for one in tokenizer.encode_batch_fast(prompts.to_pylist())]
-                replies = np.full((len(prompts), max_new_tokens), -1)
-                for rows, ids, mask in _padded_batches(encoded, pad_left=True):
-                    for step in range(max_new_tokens):
-                        chosen = network(ids, mask, np.maximum(mask.cumsum(axis=1) - 1, 0))[:, -1].argmax(axis=1)
-                        if not (going := chosen != end).any():
-                            break
-                        rows = rows[going]
-                        ids = np.column_stack([ids, chosen])[going]
-                        mask = np.pad(mask[going], ((0, 0), (0, 1)), constant_values=1)
-                        replies[rows, step] = chosen[going]
-                yield pa.array(tokenizer.decode_batch([reply[reply >= 0].tolist() for reply in replies]))
+                replies = _greedy_replies(network, _token_ids(tokenizer, prompts), end, max_new_tokens)
+                yield pa.array(tokenizer.decode_batch(replies))
 
         return F.arrow_udf(generate_all, "string")(prompt)
 
 
-def _padded_batches(sequences: Sequence[list[int]], pad_left: bool = False) -> Iterator[tuple[np.ndarray, ...]]:
+def _token_ids(tokenizer, texts: pa.Array) -> list[list[int]]:
+    return [encoded.ids for encoded in tokenizer.encode_batch_fast(texts.to_pylist())]
+
+
+def _mean_states(network: Network, texts: Sequence[list[int]], window: int) -> np.ndarray:
+    """For each text, the mean of the states that the network gives its tokens, over all of the text's windows."""
+    starts = [(row, start) for row, ids in enumerate(texts) for start in range(0, len(ids) or 1, window)]
+    owners = np.array([row for row, _ in starts])
+    windows = [texts[row][start : start + window] for row, start in starts]
+    sums = None
+    for places, ids, mask in _padded_batches(windows, ENCODER_BATCH):
+        states = network(ids, mask, np.zeros_like(ids))
+        if sums is None:
+            sums = np.zeros((len(texts), states.shape[-1]))
+        np.add.at(sums, owners[places], np.einsum("btd,bt->bd", states, mask.astype(np.float32)))
+    return sums / [[len(ids) or 1] for ids in texts]
+
+
+def _greedy_replies(network: Network, prompts: Sequence[list[int]], end: int, max_new_tokens: int) -> list[list[int]]:
+    """For each prompt, the likeliest next token again and again, up to ``end``. Finished rows leave their batch."""
+    replies = np.full((len(prompts), max_new_tokens), -1)
+    for rows, ids, mask in _padded_batches(prompts, GENERATOR_BATCH, pad_left=True):
+        for step in range(max_new_tokens):
+            positions = np.maximum(mask.cumsum(axis=1) - 1, 0)
+            chosen = network(ids, mask, positions)[:, -1].argmax(axis=1)
+            going = chosen != end
+            if not going.any():
+                break
+            rows = rows[going]
+            ids = np.column_stack([ids, chosen])[going]
+            mask = np.pad(mask[going], ((0, 0), (0, 1)), constant_values=1)
+            replies[rows, step] = chosen[going]
+    return [reply[reply >= 0].tolist() for reply in replies]
+
+
+def _padded_batches(sequences: Sequence[list[int]], size: int, pad_left: bool = False) -> Iterator[tuple]:
     """Batches of sequences of similar length: their places, their padded ids and the mask of real tokens."""
     lengths = np.array([len(ids) for ids in sequences])
-    for places in np.array_split(np.argsort(lengths, kind="stable"), -(-len(sequences) // BATCH_ROWS)):
+    for places in np.array_split(np.argsort(lengths, kind="stable"), math.ceil(len(sequences) / size)):
         steps = np.arange(max(lengths[places].max(), 1))
         mask = (steps[::-1] if pad_left else steps) < lengths[places, None]
         ids = np.zeros(mask.shape, dtype=np.int64)

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from sparkathlon.learning.inference import TextModel
 from sparkathlon.plans.inference.media_inference import network_outcome
@@ -42,6 +43,13 @@ def test_generation_stops_each_row_at_its_end_token(spark):
     assert_same_rows(replies, [("7 7 7 6", "7 8"), ("8", ""), ("1", "2 3 4 5")])
 
 
+def test_an_unknown_end_token_is_refused(spark):
+    model = digit_model(lambda ids, *_: np.eye(10)[ids])
+    prompts = small_table(spark, [("1",)], "prompt string")
+    with pytest.raises(PythonException, match="does not know the end token"):
+        prompts.select(model.generate("prompt", end_token="stop", max_new_tokens=1)).collect()
+
+
 def test_media_of_different_shapes_and_unreadable_files(spark, tmp_path):
     (tmp_path / "nested").mkdir()
     (tmp_path / "nested" / "grey_01.pgm").write_bytes(b"P5 2 1 255\n\xff\xff")
