@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,11 +44,15 @@ def _variable_bytes(value: Column, data_type: DataType) -> Column | None:
     return None
 
 
-def measured_bytes(df: DataFrame) -> int:
-    """The table's size in memory, measured by a scan. Estimates cannot be trusted after an explode or a UDF."""
+def _row_bytes(df: DataFrame) -> Column:
     sizes = (_variable_bytes(df[field.name], field.dataType) for field in df.schema)
     fixed = F.lit(ROW_OVERHEAD_BYTES + 8 * len(df.schema))
-    return df.agg(F.sum(total([fixed, *(size for size in sizes if size is not None)]))).first()[0] or 0
+    return total([fixed, *(size for size in sizes if size is not None)])
+
+
+def measured_bytes(df: DataFrame) -> int:
+    """The table's size in memory, measured by a scan. Estimates cannot be trusted after an explode or a UDF."""
+    return df.agg(F.sum(_row_bytes(df))).first()[0] or 0
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -92,6 +97,28 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
     return spread_rows.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def long_tail_lookup(rows: DataFrame, table: DataFrame, key: str, frequency: str) -> DataFrame:
+    """An inner :func:`lookup` for keys such as words, where a few keys make up most of the rows.
+
+    ``table`` has one row per key with the key's ``frequency`` in ``rows``. As many of the most frequent keys as the
+    broadcast limit allows are joined where the rows lie, so only the rows of rare keys are shuffled. Those need no
+    salt: each is outweighed by more than a broadcast's worth of keys that are at least half as frequent.
+    """
+    band = F.floor(F.log2(frequency))
+    band_bytes = dict(table.groupBy(band).agg(F.sum(_row_bytes(table))).collect())
+    bands = sorted(band_bytes, reverse=True)
+    fitting = sum(size <= broadcast_limit(table) for size in accumulate(map(band_bytes.get, bands)))
+    if fitting == len(bands):
+        return rows.join(F.broadcast(table.drop(frequency)), key)
+    if not fitting:
+        return _salted_join(rows, table.drop(frequency), [key], "inner")
+    is_frequent = band > bands[fitting]
+    frequent = table.where(is_frequent).drop(frequency)
+    rare = table.where(~is_frequent).drop(frequency)
+    rare_rows = rows.join(F.broadcast(frequent.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(frequent), key).unionByName(rare_rows.join(rare.hint("merge"), key))
+
+
 def lookup_both_sides(pairs: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Look up ``left_<key>`` and ``right_<key>`` in one table; its other columns arrive with those prefixes."""
     for side in ("left", "right"):

@@ -2,28 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkathlon.functions.text import or_empty, words
-from sparkathlon.operators.encoding import numbered_values
-from sparkathlon.operators.joins import lookup
+from sparkathlon.operators.joins import long_tail_lookup
+from sparkathlon.operators.ordering import number_rows
 from sparkathlon.operators.sequences import chain_tokens, pack_blocks
 from sparkathlon.plans.job import JobResult, run_on_tables
-from sparkathlon.runtime import side_by_side, spread
+from sparkathlon.runtime import materialize, side_by_side, spread
 from sparkathlon.sources.tables import load_table
 
 
+def _vocabulary(documents: DataFrame, tokens: Column) -> DataFrame:
+    """Every distinct ``token`` with its ``count`` and its ``token_id``, from 1 in code point order."""
+    counts = materialize(documents.select(F.explode(tokens).alias("token")).groupBy("token").count())
+    numbered = number_rows(counts, "token_id", ["token"])
+    return materialize(numbered.withColumn("token_id", F.col("token_id").cast("int")))
+
+
 def token_blocks(documents: DataFrame, block_size: int) -> DataFrame:
     """Each source's documents, chained in id order and cut into blocks. Ids number the distinct words from 1."""
     documents = spread(documents.select("doc_id", or_empty("source").alias("shard"), "text"), "doc_id")
     tokens = words("text")
     vocabulary, chain = side_by_side(
         documents.sparkSession,
-        lambda: numbered_values(documents.select(F.explode(tokens).alias("token")), "token", "token_id", start=1),
+        lambda: _vocabulary(documents, tokens),
         lambda: chain_tokens(documents, "shard", ["doc_id"], tokens),
     )
-    return pack_blocks(lookup(chain, vocabulary, "token"), "shard", "token_id", block_size)
+    return pack_blocks(long_tail_lookup(chain, vocabulary, "token", "count"), "shard", "token_id", block_size)
 
 
 def run(spark: SparkSession, input_dir: str, output_dir: str, block_size: int = 128) -> JobResult:

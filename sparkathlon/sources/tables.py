@@ -39,6 +39,7 @@ SCHEMAS = {
         "post_id bigint, split string, author_id bigint, title string, body string, embedding array<float>, "
         "topic string, toxic int, severe_toxic int, obscene int, threat int, insult int, identity_hate int"
     ),
+    "documents": "doc_id bigint, source string, text string",
     "post_pairs": "pair_id bigint, split string, left_post_id bigint, right_post_id bigint, relevance string",
     "search_queries": (
         "query_id bigint, split string, query_language string, query_text string, embedding array<float>, "

@@ -7,7 +7,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from sparkathlon.operators.joins import lookup, measured_bytes, totals_up_to
+from sparkathlon.operators.joins import BROADCAST_SETTING, long_tail_lookup, lookup, measured_bytes, totals_up_to
+from sparkathlon.runtime import materialize
 from tests.support import assert_same_rows, settings
 
 
@@ -22,6 +23,11 @@ def table(spark):
     return spark.range(300).selectExpr("int(id) AS key", "concat('item ', id) AS name")
 
 
+def joins_with_first_keys(df, capsys) -> set[tuple[str, str]]:
+    df.explain()
+    return set(re.findall(r"(\w+Join) \[(\w+)", capsys.readouterr().out))
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(rows, table, how, no_broadcasts):
     assert_same_rows(lookup(rows, table, "key", how), rows.join(table, "key", how).collect())
@@ -34,14 +40,28 @@ def test_salting_spreads_the_hot_key(spark, rows, table, no_broadcasts):
 
 
 def test_only_a_measured_small_table_is_broadcast(rows, table, capsys, request):
-    def joins_with_first_keys() -> set[tuple[str, str]]:
-        lookup(rows, table, "key").explain()
-        return set(re.findall(r"(\w+Join) \[(\w+)", capsys.readouterr().out))
-
-    assert joins_with_first_keys() == {("BroadcastHashJoin", "key")}
+    assert joins_with_first_keys(lookup(rows, table, "key"), capsys) == {("BroadcastHashJoin", "key")}
     request.getfixturevalue("no_broadcasts")
     # Now only the short list of hot keys' hashes is broadcast.
-    assert joins_with_first_keys() == {("SortMergeJoin", "key"), ("BroadcastHashJoin", "_hash")}
+    salted = lookup(rows, table, "key")
+    assert joins_with_first_keys(salted, capsys) == {("SortMergeJoin", "key"), ("BroadcastHashJoin", "_hash")}
+
+
+@pytest.mark.parametrize(
+    ("limit", "joins"),
+    [
+        ("1000000", {("BroadcastHashJoin", "key")}),
+        ("1000", {("BroadcastHashJoin", "key"), ("SortMergeJoin", "key")}),
+        ("0", {("BroadcastHashJoin", "_hash"), ("SortMergeJoin", "key")}),
+    ],
+    ids=["all keys fit", "the frequent keys fit", "no key fits"],
+)
+def test_a_long_tail_lookup_equals_a_plain_join(spark, rows, table, capsys, limit, joins):
+    counted = materialize(table.join(rows.groupBy("key").count(), "key"))
+    with settings(spark, {BROADCAST_SETTING: limit}):
+        joined = long_tail_lookup(rows, counted, "key", "count")
+    assert joins_with_first_keys(joined, capsys) == joins
+    assert_same_rows(joined, rows.join(table, "key").collect())
 
 
 def test_a_lookup_refuses_to_keep_unmatched_table_rows(rows, table):

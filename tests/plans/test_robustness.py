@@ -1,4 +1,4 @@
-"""Seeded jobs ignore how their input is laid out, and jobs survive tables with nothing in them."""
+"""Results depend neither on the input's layout nor on what can be broadcast, and empty tables do no harm."""
 
 from __future__ import annotations
 
@@ -9,8 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from sparkathlon.cli import find_queries
+from sparkathlon.operators.joins import BROADCAST_SETTING
 from sparkathlon.sources.tables import SCHEMAS
-from tests.support import assert_same_rows, write_table
+from tests.support import assert_matches_sql, assert_same_rows, settings, write_table
 
 QUERIES = find_queries()
 
@@ -42,7 +43,14 @@ def test_the_same_rows_in_another_layout_give_the_same_result(spark, tables, res
     assert_same_rows(QUERIES[name](spark, reshuffled), QUERIES[name](spark, tables).collect())
 
 
-@pytest.mark.parametrize("name", ["author_cluster_job", "text_cluster_job", "topic_text_job", "tabular_baseline_job"])
+def test_token_blocks_with_a_vocabulary_too_large_to_broadcast(spark, tables):
+    with settings(spark, {BROADCAST_SETTING: "20000"}):
+        assert_matches_sql(spark, tables, QUERIES["token_block_job"])
+
+
+@pytest.mark.parametrize(
+    "name", ["author_cluster_job", "text_cluster_job", "token_block_job", "topic_text_job", "tabular_baseline_job"]
+)
 def test_empty_tables_give_no_rows(spark, tmp_path, name):
     for table in SCHEMAS:
         write_table(tmp_path, table, [])
