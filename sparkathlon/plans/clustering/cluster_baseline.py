@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -24,6 +24,17 @@ METHODS = ("kmeans", "mixture", "ward")
 MOVED_SHARE = 0.001
 
 
+def _coordinates(train: DataFrame, numbers: Sequence[str], components: int) -> tuple[Column, int]:
+    """A row's vector and its length. Without any numbers, all rows lie on one point."""
+    if not numbers:
+        return F.array(F.lit(0.0)), 1
+    vector = Standardiser.fit_with_medians(train, numbers).vector()
+    if not components:
+        return vector, len(numbers)
+    size = min(components, len(numbers))
+    return PrincipalComponents.of(vector_moments(train, vector, len(numbers)), size).project(vector), size
+
+
 def with_clusters(points: DataFrame, key: str, size: int, clusters: int, method: str) -> DataFrame:
     """Add each ``vector``'s ``cluster``. K-means and the mixture learn from the train rows, Ward's rule from all."""
     train = in_split(points, "train")
@@ -50,20 +61,16 @@ def run(
     """Read CSV splits with any columns; write the test rows' clusters as ``predictions``, and ``report.json``.
 
     ``method`` is kmeans, mixture or ward. Numbers are filled with train medians and standardised, and then reduced to
-    that many principal ``components``, unless it is 0.
+    at most that many principal ``components``, unless it is 0. A table without numbers is a single cluster.
     """
     if method not in METHODS:
         raise ValueError(f"unknown method {method!r}; choose from {METHODS}")
     rows = read_any_contest(spark, input_dir, exclude, separator)
     row_id = plain_name(key)
     numbers = columns_of_type(rows.drop(row_id), NumericType)
-    vector = Standardiser.fit_with_medians(in_split(rows, "train"), numbers).vector()
-    if components:
-        moments = vector_moments(in_split(rows, "train"), vector, len(numbers))
-        vector = PrincipalComponents.of(moments, components).project(vector)
-
+    vector, size = _coordinates(in_split(rows, "train"), numbers, components)
     points = materialize(rows.select(row_id, "split", vector.alias("vector")))
-    grouped = materialize(with_clusters(points, row_id, components or len(numbers), clusters, method).drop("vector"))
+    grouped = materialize(with_clusters(points, row_id, size, clusters, method).drop("vector"))
     write_predictions(grouped, output_dir, F.col(row_id).alias(key), "cluster", separator=separator)
     sizes = dict(sorted(grouped.groupBy("cluster").count().collect()))
     return JobResult(grouped, {"columns": numbers, "cluster_sizes": sizes}).reported(output_dir)

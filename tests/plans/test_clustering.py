@@ -29,7 +29,15 @@ from sparkathlon.plans.clustering.transit_zone import transit_zone_job
 from sparkathlon.runtime import small_table
 from sparkathlon.sources.tables import LISTING_NUMBERS, MEASUREMENTS
 from tests import brute_force
-from tests.support import assert_same_rows, by_id, read_table, scaled_measurements, usable_vectors, written_csv
+from tests.support import (
+    assert_same_rows,
+    by_id,
+    put_file,
+    read_table,
+    scaled_measurements,
+    usable_vectors,
+    written_csv,
+)
 
 POSITION = ["sensor_x", "sensor_y"]
 DEGREES = ["latitude", "longitude"]
@@ -226,6 +234,19 @@ def test_baseline_finds_blobs_in_plain_files(spark, tmp_path, method):
     assert brute_force.adjusted_rand_index(by_id(result.rows).cluster, truth) == 1
 
 
+@pytest.mark.parametrize("method", cluster_baseline.METHODS)
+def test_a_table_without_numbers_is_one_cluster(spark, tmp_path, method):
+    folder = put_file(tmp_path, "train.csv", "id,note,size\n1,a,\n2,b,\n3,c,\n")
+    rows = by_id(cluster_baseline.run(spark, folder, str(tmp_path / "out"), "id", 2, method).rows)
+    assert list(rows.cluster) == [0, 0, 0]
+
+
+def test_the_baseline_takes_no_more_components_than_columns(spark, tmp_path):
+    folder = put_file(tmp_path, "train.csv", "id,size\n1,0\n2,1\n3,50\n4,51\n")
+    rows = by_id(cluster_baseline.run(spark, folder, str(tmp_path / "out"), "id", 2, "mixture", components=3).rows)
+    assert brute_force.adjusted_rand_index(rows.cluster, np.array([0, 0, 1, 1])) == 1
+
+
 def test_equal_populations_at_the_median_share_their_class(spark):
     random = np.random.default_rng(0)
     cloud = random.normal(size=(50, 2))
