@@ -16,6 +16,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(name: str) -> Column:
+    """The column of exactly that name, in which a dot is no step into a struct."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def constant(value: list | dict, data_type: str) -> Column:
     """An array or map literal. It is sent to Spark as one text, however long, and folded while planning."""
     return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})

@@ -39,11 +39,19 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES, seed: i
 
 
 def _label_nodes(edges: pa.Table) -> pa.Table:
-    """Hook every tree to the smallest tree it touches and flatten the trees, until no edge joins two of them."""
-    nodes, ends = np.unique(np.stack([side.to_numpy() for side in edges.columns]), return_inverse=True)
+    nodes, roots = spanning_stars(np.stack([side.to_numpy() for side in edges.columns]))
+    return pa.table({"node": nodes, "component": roots})
+
+
+def spanning_stars(edges: np.ndarray) -> np.ndarray:
+    """For edges that one task holds, as two rows: every node, and below it the smallest node that it is connected to.
+
+    Every tree is hooked to the smallest tree it touches and the trees are flattened, until no edge joins two of them.
+    """
+    nodes, ends = np.unique(edges, return_inverse=True)
     roots = np.arange(len(nodes))
     while ((trees := roots[ends])[0] != trees[1]).any():
         np.minimum.at(roots, trees.max(axis=0), trees.min(axis=0))
         while (roots[roots] != roots).any():
             roots = roots[roots]
-    return pa.table({"node": nodes, "component": nodes[roots]})
+    return np.stack([nodes, nodes[roots]])

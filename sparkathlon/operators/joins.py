@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from sparkathlon.functions.columns import ColumnOrName, as_column
+from sparkathlon.functions.columns import ColumnOrName, as_column, named
 from sparkathlon.functions.numeric import total
 from sparkathlon.operators.ordering import running_totals
 from sparkathlon.runtime import materialize, parallelism
@@ -44,15 +44,16 @@ def _variable_bytes(value: Column, data_type: DataType) -> Column | None:
     return None
 
 
-def _row_bytes(df: DataFrame) -> Column:
-    sizes = (_variable_bytes(df[field.name], field.dataType) for field in df.schema)
+def row_bytes(df: DataFrame) -> Column:
+    """The memory that a row takes in a hash table."""
+    sizes = (_variable_bytes(named(field.name), field.dataType) for field in df.schema)
     fixed = F.lit(ROW_OVERHEAD_BYTES + 8 * len(df.schema))
     return total([fixed, *(size for size in sizes if size is not None)])
 
 
 def measured_bytes(df: DataFrame) -> int:
     """The table's size in memory, measured by a scan. Estimates cannot be trusted after an explode or a UDF."""
-    return df.agg(F.sum(_row_bytes(df))).first()[0] or 0
+    return df.agg(F.sum(row_bytes(df))).first()[0] or 0
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -66,7 +67,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     keys = [on] if isinstance(on, str) else list(on)
     if measured_bytes(table) <= broadcast_limit(table):
         return rows.join(F.broadcast(table), keys, how)
-    return _salted_join(rows, table, keys, how)
+    return salted_join(rows, table, keys, how)
 
 
 def _hot_keys(hashed: DataFrame) -> DataFrame:
@@ -81,7 +82,7 @@ def _hot_keys(hashed: DataFrame) -> DataFrame:
     return materialize(counts.where(salts > 1).select("_hash", salts.alias("_salts")))
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Spread each hot key over as many tasks as its rows need, and copy its table rows to each of them."""
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     hot = F.broadcast(_hot_keys(rows.withColumn("_hash", key_hash)))
@@ -105,13 +106,13 @@ def long_tail_lookup(rows: DataFrame, table: DataFrame, key: str, frequency: str
     salt: each is outweighed by more than a broadcast's worth of keys that are at least half as frequent.
     """
     band = F.floor(F.log2(frequency))
-    band_bytes = dict(table.groupBy(band).agg(F.sum(_row_bytes(table))).collect())
+    band_bytes = dict(table.groupBy(band).agg(F.sum(row_bytes(table))).collect())
     bands = sorted(band_bytes, reverse=True)
     fitting = sum(size <= broadcast_limit(table) for size in accumulate(map(band_bytes.get, bands)))
     if fitting == len(bands):
         return rows.join(F.broadcast(table.drop(frequency)), key)
     if not fitting:
-        return _salted_join(rows, table.drop(frequency), [key], "inner")
+        return salted_join(rows, table.drop(frequency), [key], "inner")
     is_frequent = band > bands[fitting]
     frequent = table.where(is_frequent).drop(frequency)
     rare = table.where(~is_frequent).drop(frequency)
