@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sparkathlon.functions.columns import let
 from sparkathlon.llm.frames import ROW, attach, document_key, staged, staged_with, text_or_empty, unpack_row, whole_row
-from sparkathlon.llm.words import WORD, words_of
+from sparkathlon.llm.words import words_of
 from sparkathlon.operators.reshape import with_costly_columns
 
 WILDCARD = "<*>"
@@ -45,23 +45,25 @@ def drop_recurring_lines(
     Null and empty texts stay as they are and have no lines. Equal texts, repeated rows among them, count once and
     are treated alike: whole copies are left to the deduplication of documents. Rows without an id come last.
     """
-    texts = documents.select(*document_key(), text_or_empty().alias("text"))
-    lines = staged(_lines_of_busy_leaves(texts, min_documents, leading_words))
-    labelled = staged(attach(lines, _learn_templates(lines, min_documents, similarity), "shape_id").select(
-        "doc_id", "version", "line_no", F.array_join(F.coalesce("template", "shape"), " ").alias("template")
-    ))
+    key = F.struct(*document_key()).alias("key")
+    lines = staged(_lines_of_busy_leaves(documents.select(key, "text"), min_documents, leading_words))
+    shapes = lines.groupBy("leaf", "shape_id", "shape").agg(F.count_distinct("key.version").alias("texts"))
+    learned = _learn_templates(shapes.withColumn("shape", F.split("shape", " ")), min_documents, similarity)
+    template = F.coalesce(F.array_join("template", " "), "shape").alias("template")
+    labelled = staged(attach(lines, learned, "shape_id").select("key", "line_no", template))
     labelled = labelled.withColumn("template_id", F.xxhash64("template"))
-    holders = labelled.groupBy("template_id", "version").agg(F.min("doc_id").alias("doc_id"))
+
+    holders = labelled.groupBy("template_id", "key.version").agg(F.min("key.doc_id").alias("doc_id"))
     first = F.min_by("version", F.struct(F.isnull("doc_id"), "doc_id", "version")).alias("first")
     recurring = holders.groupBy("template_id").agg(first, F.count("*").alias("texts"))
     dropped = attach(labelled, staged(recurring.where(F.col("texts") >= min_documents)), "template_id", "inner")
     if keep_first:
-        dropped = dropped.where(F.col("version") != F.col("first"))
-    cuts = dropped.groupBy("version").agg(
+        dropped = dropped.where(F.col("key.version") != F.col("first"))
+    cuts = dropped.groupBy("key").agg(
         F.sort_array(F.collect_set("line_no")).alias("cuts"), F.sort_array(F.collect_set("template")).alias("templates")
     )
 
-    rows = attach(documents.select(*document_key(), whole_row()), staged(cuts), "version")
+    rows = documents.select(key, whole_row()).join(cuts.hint("merge"), "key", "left")
     text = F.col(ROW)["text"].cast("string")
     added = {
         "text": F.when(F.isnull("cuts"), text).otherwise(_without_lines(text, F.col("cuts"))),
@@ -77,33 +79,22 @@ def _masked(words: Column) -> Column:
 
 
 def _lines_of_busy_leaves(texts: DataFrame, min_documents: int, leading_words: int) -> DataFrame:
-    """The lines, with leaf and shape, of those leaves that enough texts reach. Only hashes of the others are moved."""
-
-    def leaf(line: Column) -> Column:
-        path = let(words_of(line), lambda words: F.xxhash64(F.size(words), _masked(F.slice(words, 1, leading_words))))
-        return F.when(line.rlike(WORD), path)
-
-    every_line = texts.select("version", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    leaves = staged(every_line.select("version", "line_no", leaf(F.col("line")).alias("leaf")))
-    leaves = leaves.where(F.col("leaf").isNotNull())
-    reach = leaves.groupBy("leaf").agg(F.count_distinct("version").alias("texts"))
-    busy = attach(leaves, staged(reach.where(F.col("texts") >= min_documents).select("leaf")), "leaf", "left_semi")
-    wanted = staged(busy.groupBy("version").agg(F.collect_set(F.struct("line_no", "leaf")).alias("wanted")))
+    """The lines, with leaf and shape, of those leaves that enough texts reach."""
 
-    def with_shapes(lines: Column) -> Column:
-        return F.transform("wanted", lambda one: one.withField("shape", _masked(words_of(lines[one["line_no"]]))))
+    def leaf(words: Column) -> Column:
+        return F.when(F.size(words) > 0, F.xxhash64(F.size(words), _masked(F.slice(words, 1, leading_words))))
 
-    found = attach(texts, wanted, "version", "inner")
-    shaped = found.select("doc_id", "version", F.inline(let(F.split("text", "\n"), with_shapes)))
+    lines = texts.select("key", F.posexplode(F.split(text_or_empty(), "\n")).alias("line_no", "line"))
+    lines = with_costly_columns(lines, {"leaf": let(words_of("line"), leaf)}).where(F.col("leaf").isNotNull())
+    reach = lines.groupBy("leaf").agg(F.count_distinct("key.version").alias("texts"))
+    busy = attach(lines, staged(reach.where(F.col("texts") >= min_documents).select("leaf")), "leaf", "left_semi")
+    shaped = busy.select("key", "line_no", "leaf", F.array_join(_masked(words_of("line")), " ").alias("shape"))
     return shaped.withColumn("shape_id", F.xxhash64("shape"))
 
 
-def _learn_templates(lines: DataFrame, min_documents: int, similarity: float) -> DataFrame:
+def _learn_templates(shapes: DataFrame, min_documents: int, similarity: float) -> DataFrame:
     """The ``template`` of every ``shape_id`` that is part of one with other shapes."""
-    texts = lines.groupBy("leaf", "shape_id").agg(F.count_distinct("version").alias("texts"))
-    words = lines.select("shape_id", "shape").dropDuplicates(["shape_id"])
-    shapes = texts.join(words, "shape_id")
-    learned = [lines.select("shape_id", F.col("shape").alias("template")).limit(0)]
+    learned = [shapes.select("shape_id", F.col("shape").alias("template")).limit(0)]
     while True:
         shapes = staged(shapes)
         is_mixed = (F.count("*") > 1) & (F.sum("texts") >= min_documents)
@@ -133,17 +124,21 @@ def _compare_with_typical(shapes: DataFrame, similarity: float) -> DataFrame:
     compared = with_costly_columns(attach(shapes, typical, "leaf"), {"agreeing": agreeing})
     is_similar = F.size("agreeing") >= similarity * F.size("shape")
     is_telling = F.size(F.array_remove("agreeing", WILDCARD)) >= MIN_FIXED_WORDS
-    is_member = (F.size("agreeing") == F.size("shape")) | (is_similar & is_telling)
-    return compared.select(*shapes.columns, is_member.alias("is_member"))
+    is_typical = F.size("agreeing") == F.size("shape")
+    is_member = is_typical | (is_similar & is_telling)
+    return compared.select(*shapes.columns, is_typical.alias("is_typical"), is_member.alias("is_member"))
 
 
 def _generalise(members: DataFrame) -> DataFrame:
     """Per leaf, the ``template`` with the words in which all members agree, and the sum of the members' texts."""
-    word = F.when(F.min("col") == F.max("col"), F.min("col")).otherwise(WILDCARD).alias("word")
+    word_hash = F.xxhash64("col")
     words = members.select("leaf", "texts", F.posexplode("shape"))
-    places = words.groupBy("leaf", "pos").agg(word, F.sum("texts").alias("texts"))
-    template = F.sort_array(F.collect_list(F.struct("pos", "word")))["word"].alias("template")
-    return places.groupBy("leaf").agg(template, F.max("texts").alias("members_texts"))
+    is_fixed = (F.min(word_hash) == F.max(word_hash)).alias("is_fixed")
+    places = words.groupBy("leaf", "pos").agg(is_fixed, F.sum("texts").alias("texts"))
+    fixed = F.sort_array(F.collect_list(F.struct("pos", "is_fixed")))["is_fixed"].alias("fixed")
+    leaves = places.groupBy("leaf").agg(fixed, F.max("texts").alias("members_texts"))
+    template = F.zip_with("shape", "fixed", lambda word, stays: F.when(stays, word).otherwise(WILDCARD))
+    return leaves.join(members.where("is_typical"), "leaf").select("leaf", template.alias("template"), "members_texts")
 
 
 def _without_lines(text: Column, cuts: Column) -> Column:

@@ -81,7 +81,7 @@ def mix_documents(
     """
     planned = _plan(documents, weighting, max_copies, scale, seed).where("copies > 0")
     wanted = staged(planned.select("key", "group", "copies", (F.col("rows") > 1).alias("is_repeated")))
-    rows = attach(documents.select(*_identity(), whole_row()), wanted, ["key", "group"], "inner")
+    rows = documents.select(*_identity(), whole_row()).join(wanted.hint("merge"), ["key", "group"])
     if not wanted.where("is_repeated").isEmpty():
         one_row = F.min_by(ROW, F.xxhash64(F.col(ROW).cast("string"))).alias(ROW)
         repeated = rows.where("is_repeated").groupBy("key", "group", "copies").agg(one_row)
@@ -142,7 +142,7 @@ def _balance(cells: DataFrame, targets: DataFrame, max_copies: int) -> DataFrame
     start = {"tilt": at_limit.otherwise(0.0), "high": F.lit(math.log(max_copies))}
     # No document is shorter than a word, so this tilt leaves no more than the target.
     start["low"] = F.least(F.log(F.try_divide(target, "source_size")), F.lit(0.0))
-    state = targets.withColumns(start)
+    state = staged(targets.withColumns(start))
 
     rate = _rate(max_copies)
     is_free = tilt * F.col("size") <= math.log(max_copies)
@@ -155,14 +155,13 @@ def _balance(cells: DataFrame, targets: DataFrame, max_copies: int) -> DataFrame
     stepped = F.when(~is_open, tilt).when(newton.between(new_low, new_high), newton).otherwise((new_low + new_high) / 2)
     update = F.struct(stepped.alias("tilt"), new_low.alias("low"), new_high.alias("high"), is_open.alias("is_open"))
     for _ in range(MAX_NEWTON_STEPS):
-        # A source has no more cells than distinct sizes, however many documents it holds, so this join is even.
-        sums = cells.join(state, "group").groupBy(*targets.columns, *start).agg(update.alias("update"))
+        sums = attach(cells, state, "group").groupBy(*targets.columns, *start).agg(update.alias("update"))
         state, progress = staged_with(sums.select(*targets.columns, "update.*"), open=F.count_if("is_open"))
         if not progress.open:
             break
     else:
         logger.warning("the rates of %d sources did not settle; rounding makes up for it where it can", progress.open)
-    return state.select(*targets.columns, "tilt")
+    return state
 
 
 def _round(rated: DataFrame, seed: int) -> DataFrame:

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from sparkathlon.functions.columns import constant
 from sparkathlon.functions.hashing import random_index
-from sparkathlon.llm.frames import DOCUMENT, attach, document_key, staged, text_or_empty, unpack_row, whole_row
+from sparkathlon.llm.frames import DOCUMENT, ROW, attach, document_key, staged, text_or_empty, unpack_row, whole_row
 from sparkathlon.llm.pigeonhole import BITS, BitPartition, plan_search
 from sparkathlon.llm.words import chunks, hash_spans, ranges, word_bounds
 from sparkathlon.operators.components import connected_components, spanning_stars
+from sparkathlon.operators.joins import salted_join
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -75,10 +76,9 @@ def near_duplicate_groups(
     each come back. Rows without an id link too, and a component of only such rows has a null id. Other columns are
     not read.
     """
-    members, classes = _classes(documents, shingle_words, max_distance)
-    ids = staged(classes.groupBy("root").agg(F.min("doc_id").alias("component_id")))
-    labelled = staged(attach(classes, ids, "root").select("fingerprint", "component_id"))
-    return attach(members, labelled, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    members = staged(_with_roots(documents, shingle_words, max_distance))
+    ids = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return salted_join(members, ids, ["root"], "inner").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -88,25 +88,20 @@ def drop_near_duplicates(
 
     A row without an id stays only if its group has no other. Among rows with the same id, a hash decides.
     """
-    _, classes = _classes(documents, shingle_words, max_distance)
-    firsts = classes.groupBy("root").agg(_first_document()).select(F.col("first").alias("key"))
+    first = F.min_by(F.struct(*DOCUMENT), F.struct(F.isnull("doc_id"), *DOCUMENT)).alias("key")
+    firsts = _with_roots(documents, shingle_words, max_distance).groupBy("root").agg(first).hint("merge")
     rows = documents.select(F.struct(*document_key()).alias("key"), whole_row())
     # Spark applies this limit before the shuffle too, so a row that is repeated very often does not swamp a task.
-    place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string"))))
-    return unpack_row(rows.withColumn("place", place).where("place = 1").join(staged(firsts), "key", "left_semi"), {})
+    place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.col(ROW).cast("string"))))
+    return unpack_row(rows.withColumn("place", place).where("place = 1").join(firsts, "key", "left_semi"), {})
 
 
-def _first_document() -> Column:
-    return F.min_by(F.struct(*DOCUMENT), F.struct(F.isnull("doc_id"), *DOCUMENT)).alias("first")
-
-
-def _classes(documents: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
-    """Every document's fingerprint; and every distinct one with its first document and its component's ``root``."""
+def _with_roots(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """Every document's ``fingerprint``, and as its ``root`` the least fingerprint of its component."""
     members = staged(documents.select(*document_key(), simhash("text", shingle_words).alias("fingerprint")))
-    distinct = staged(members.groupBy("fingerprint").agg(_first_document()).select("fingerprint", "first.*"))
-    roots = connected_components(staged(hamming_links(distinct, max_distance))).toDF("fingerprint", "root")
-    classes = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    return members, staged(classes)
+    links = hamming_links(staged(members.select("fingerprint").distinct()), max_distance)
+    rooted = salted_join(members, connected_components(links).toDF("fingerprint", "root"), ["fingerprint"], "left")
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def hamming_links(
@@ -144,7 +139,8 @@ def hamming_links(
     # A bit that one tile always has and the other never is a difference in each of their pairs.
     only_here = F.col("own_in_all").bitwiseAND(F.bitwise_not("in_any"))
     only_there = F.col("in_all").bitwiseAND(F.bitwise_not("own_in_any"))
-    candidates = probes.join(tiles, [*bucket, "tile"]).where(F.bit_count(only_here.bitwiseOR(only_there)) <= max_distance)
+    may_link = F.bit_count(only_here.bitwiseOR(only_there)) <= max_distance
+    candidates = probes.join(tiles.hint("merge"), [*bucket, "tile"]).where(may_link)
     verify = partial(_verify, max_distance=max_distance)
     return candidates.select("own_members", "members").mapInArrow(verify, "left_node long, right_node long")
 
