@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
-from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, Observation, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkathlon.functions.columns import ColumnOrName, as_column
@@ -22,8 +21,6 @@ SMALL_FILE_BYTES = 16 * 2**20
 ROW = "row"
 DOCUMENT = ["doc_id", "version"]
 
-_STAGED_BYTES: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
-
 
 def text_or_empty(column: str = "text") -> Column:
     """The text, with null as the empty text."""
@@ -46,35 +43,21 @@ def unpack_row(df: DataFrame, added: Mapping[str, ColumnOrName]) -> DataFrame:
     return df.select(*(columns | {name: as_column(value).alias(name) for name, value in added.items()}).values())
 
 
-def staged_with(df: DataFrame, **figures: Column) -> tuple[DataFrame, Row]:
-    """Like :func:`staged`, with aggregates taken during the write. They steer the work, and never enter a result."""
-    observation = Observation()
-    figures["table_bytes"] = F.zeroifnull(F.sum(row_bytes(df)))
+def staged(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared folder and read it from there. Its shuffle files, now of no use, are released."""
     settings = df.sparkSession.conf
     before = settings.get(SHUFFLE_CLEANUP)
     settings.set(SHUFFLE_CLEANUP, "true")
     try:
-        table = as_table(df.observe(observation, *(figure.alias(name) for name, figure in figures.items())))
+        return as_table(df)
     finally:
         settings.set(SHUFFLE_CLEANUP, before)
-    observed = Row(**observation.get)
-    _STAGED_BYTES[table] = observed.table_bytes
-    return table, observed
-
-
-def staged(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared folder and read it from there. Its shuffle files, now of no use, are released."""
-    return staged_with(df)[0]
 
 
 def attach(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join a table with few rows per key: broadcast if it is measured to be small, else with the hot keys salted.
-
-    A table was measured as it was :func:`staged`; any other is scanned for it.
-    """
+    """Join a table with few rows per key: broadcast if a scan shows it to be small, else with the hot keys salted."""
     keys = [on] if isinstance(on, str) else list(on)
-    size = _STAGED_BYTES[table] if table in _STAGED_BYTES else measured_bytes(table)
-    if size <= min(broadcast_limit(table), BROADCAST_BYTES):
+    if measured_bytes(table) <= min(broadcast_limit(table), BROADCAST_BYTES):
         return rows.join(F.broadcast(table), keys, how)
     return salted_join(rows, table, keys, how)
 

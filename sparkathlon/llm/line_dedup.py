@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkathlon.functions.columns import let
-from sparkathlon.llm.frames import ROW, attach, document_key, staged, staged_with, text_or_empty, unpack_row, whole_row
+from sparkathlon.llm.frames import ROW, attach, document_key, staged, text_or_empty, unpack_row, whole_row
 from sparkathlon.llm.words import words_of
 from sparkathlon.operators.reshape import with_costly_columns
 
@@ -99,8 +99,7 @@ def _learn_templates(shapes: DataFrame, min_documents: int, similarity: float) -
         shapes = staged(shapes)
         is_mixed = (F.count("*") > 1) & (F.sum("texts") >= min_documents)
         mixed = shapes.groupBy("leaf").agg(is_mixed.alias("is_mixed")).where("is_mixed").select("leaf")
-        mixed, found = staged_with(mixed, leaves=F.count("*"))
-        if not found.leaves:
+        if (mixed := staged(mixed)).isEmpty():
             return reduce(DataFrame.unionByName, learned)
         compared = staged(_compare_with_typical(attach(shapes, mixed, "leaf", "left_semi"), similarity))
         templates = staged(_generalise(compared.where("is_member")))

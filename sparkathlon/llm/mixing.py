@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkathlon.functions.hashing import DEFAULT_SEED, random_share
-from sparkathlon.llm.frames import ROW, attach, document_key, staged, staged_with, text_or_empty, unpack_row, whole_row
+from sparkathlon.llm.frames import ROW, attach, document_key, staged, text_or_empty, unpack_row, whole_row
 from sparkathlon.llm.words import words_of
 from sparkathlon.operators.ordering import number_rows, running_totals
 
@@ -156,11 +156,11 @@ def _balance(cells: DataFrame, targets: DataFrame, max_copies: int) -> DataFrame
     update = F.struct(stepped.alias("tilt"), new_low.alias("low"), new_high.alias("high"), is_open.alias("is_open"))
     for _ in range(MAX_NEWTON_STEPS):
         sums = attach(cells, state, "group").groupBy(*targets.columns, *start).agg(update.alias("update"))
-        state, progress = staged_with(sums.select(*targets.columns, "update.*"), open=F.count_if("is_open"))
-        if not progress.open:
+        state = staged(sums.select(*targets.columns, "update.*"))
+        if state.where("is_open").isEmpty():
             break
     else:
-        logger.warning("the rates of %d sources did not settle; rounding makes up for it where it can", progress.open)
+        logger.warning("the rates of some sources did not settle; rounding makes up for it where it can")
     return state
 
 

@@ -26,17 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkathlon.functions.hashing import random_index
-from sparkathlon.llm.frames import (
-    DOCUMENT,
-    ROW,
-    attach,
-    document_key,
-    staged,
-    staged_with,
-    text_or_empty,
-    unpack_row,
-    whole_row,
-)
+from sparkathlon.llm.frames import DOCUMENT, ROW, attach, document_key, staged, text_or_empty, unpack_row, whole_row
 from sparkathlon.llm.suffix_automaton import SuffixAutomaton
 from sparkathlon.llm.words import Words, chunked, hash_strings, ranges, word_bounds
 from sparkathlon.runtime import parallelism
@@ -122,11 +112,11 @@ def _matches(passages: DataFrame, min_words: int, shard_words: int, broadcast_sh
     """The maximal matches of all passages in the shard of their references."""
     is_reference = F.col("is_reference")
 
-    def total(value: Column | str, condition: Column) -> Column:
+    def total(value: Column, condition: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(condition, value)))
 
-    passages, sizes = staged_with(passages, reference_words=total(F.col("words"), is_reference))
-    shards = max(math.ceil(sizes.reference_words / shard_words), 1)
+    passages = staged(passages)
+    shards = max(math.ceil(passages.agg(total(F.col("words"), is_reference)).first()[0] / shard_words), 1)
     passages = passages.withColumn("shard", F.pmod("origin", F.lit(shards)))
     loads = staged(
         passages.groupBy("shard").agg(
