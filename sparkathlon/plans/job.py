@@ -86,6 +86,13 @@ def run_on_export(spark: SparkSession, tables_dir: str, table: str, run: Job) ->
     return run(spark, input_dir, output_dir).rows
 
 
+def run_on_plain_export(spark: SparkSession, tables_dir: str, table: str, run: Job) -> DataFrame:
+    """Like :func:`run_on_export` for a table without splits, which becomes one folder of CSV files."""
+    input_dir, output_dir = job_folders(spark, table)
+    write_csv(load_table(spark, tables_dir, table), input_dir)
+    return run(spark, input_dir, output_dir).rows
+
+
 def run_on_tables(spark: SparkSession, tables_dir: str, run: Job) -> DataFrame:
     """Run a job that reads Parquet tables itself and return its rows."""
     return run(spark, tables_dir, scratch_folder(spark, "output")).rows

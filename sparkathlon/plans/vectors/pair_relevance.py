@@ -17,7 +17,7 @@ from sparkathlon.plans.job import JobResult, held_out, in_split, job_folders, wr
 from sparkathlon.plans.vectors.embeddings import has_usable_embedding
 from sparkathlon.runtime import materialize
 from sparkathlon.sources.delimited import export_splits, read_splits
-from sparkathlon.sources.folders import latest_run, next_run
+from sparkathlon.sources.folders import exists, latest_run, listing_fingerprint, next_run, write_small_file
 from sparkathlon.sources.tables import GRADES, SCHEMAS, load_table
 
 LIKENESS_SIZE = 4
@@ -44,12 +44,17 @@ def enrich_pairs(pairs: DataFrame, posts: DataFrame) -> DataFrame:
 def run(spark: SparkSession, input_dir: str, output_dir: str, posts_dir: str, store_dir: str) -> JobResult:
     """Read the pairs' CSV splits and ``posts.parquet`` in ``posts_dir``; write ``predictions`` and ``report.json``.
 
-    The enriched pairs are kept in ``store_dir``. A rerun with the same store reads neither input again.
+    The enriched pairs are kept in ``store_dir``. A rerun takes them from there, unless the input files have changed.
     """
-    if latest_run(spark, store_dir) is None:
-        pairs = read_splits(spark, input_dir, SCHEMAS["post_pairs"])
-        enrich_pairs(pairs, load_table(spark, posts_dir, "posts")).write.parquet(next_run(spark, store_dir))
-    pairs = spark.read.parquet(latest_run(spark, store_dir))
+    stored = latest_run(spark, store_dir)
+    if stored is None or exists(spark, input_dir):
+        marker = "_inputs" + listing_fingerprint(spark, input_dir, f"{posts_dir}/posts.parquet")
+        if stored is None or not exists(spark, f"{stored}/{marker}"):
+            stored = next_run(spark, store_dir)
+            pairs = read_splits(spark, input_dir, SCHEMAS["post_pairs"])
+            enrich_pairs(pairs, load_table(spark, posts_dir, "posts")).write.parquet(stored)
+            write_small_file(spark, f"{stored}/{marker}", "")
+    pairs = spark.read.parquet(stored)
     pairs = pairs.withColumn("grade", F.when(F.col("relevance").isin(*GRADES), F.col("relevance")))
 
     complete = pairs.where(F.isnotnull("likeness")).select("*", as_features(F.col("likeness"), LIKENESS_SIZE))

@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from sparkathlon.functions.text import or_empty
-from sparkathlon.sources.folders import children, exists
+from sparkathlon.functions.text import literal_pattern, or_empty
+from sparkathlon.sources.folders import children, exists, size_in_bytes
 
 SPLIT_FILES = ("train.csv", "valid.csv", "test.csv")
+# Below this size, splitting files gains less than finding out whether they can be split costs.
+SPLIT_BYTES = 8 * 2**20
 
 _WRITE_OPTIONS = {
     "header": True,
@@ -50,15 +52,27 @@ def write_quoted_csv(df: DataFrame, folder: str) -> None:
     lines.write.option("maxRecordsPerFile", 0).text(folder)
 
 
+def _read_whole(spark: SparkSession, path: str, separator: str) -> bool:
+    """Whether each file must go to one task: if it is small, or if a parallel scan finds a line that is no whole row."""
+    if not exists(spark, path) or size_in_bytes(spark, path) < SPLIT_BYTES:
+        return True
+    between = literal_pattern(separator)
+    cell = f'(?:"(?:[^"]++|"")*+"|(?:(?!{between})[^"])*+)'
+    quoted = spark.read.text(path, recursiveFileLookup=True).where(F.col("value").contains('"'))
+    return not quoted.where(~F.col("value").rlike(rf"\A{cell}(?:{between}{cell})*+\z")).isEmpty()
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: str | StructType, separator: str = ",", line_breaks: bool = True
 ) -> DataFrame:
     """Read headered files, failing on a header or cell that does not fit the schema.
 
-    Files whose cells may hold ``line_breaks`` are read by one task each. Turn that off to split large files.
+    Large files are split among tasks unless a cell does hold a line break. Ruling out ``line_breaks`` saves the scan
+    that looks for one.
     """
     reader = spark.read.schema(schema).options(**_READ_OPTIONS)
-    return reader.csv(path, sep=separator, multiLine=line_breaks, mode="FAILFAST")
+    whole = line_breaks and _read_whole(spark, path, separator)
+    return reader.csv(path, sep=separator, multiLine=whole, mode="FAILFAST")
 
 
 def read_header(spark: SparkSession, path: str, separator: str = ",") -> list[str]:
@@ -69,7 +83,8 @@ def read_header(spark: SparkSession, path: str, separator: str = ",") -> list[st
 def infer_schema(spark: SparkSession, folder: str, separator: str = ",") -> StructType:
     """A schema for :func:`read_splits` when none is declared. This costs one more scan of the train files."""
     train = f"{folder}/train.csv" if exists(spark, f"{folder}/train.csv") else f"{folder}/split=train"
-    rows = spark.read.csv(train, sep=separator, header=True, escape='"', multiLine=True, inferSchema=True)
+    whole = _read_whole(spark, train, separator)
+    rows = spark.read.csv(train, sep=separator, header=True, escape='"', multiLine=whole, inferSchema=True)
     # The other splits may hold larger numbers than train does.
     widened = (StructField(one.name, LongType()) if one.dataType == IntegerType() else one for one in rows.schema)
     return StructType(list(widened)).add("split", "string")
@@ -114,6 +129,7 @@ def read_csv_with_footer(
     """
     declared = StructType.fromDDL(schema)
     as_text = ", ".join(f"`{name}` string" for name in declared.names)
-    lines = spark.read.schema(as_text).options(**_READ_OPTIONS).csv(path, sep=separator, multiLine=True)
+    whole = _read_whole(spark, path, separator)
+    lines = spark.read.schema(as_text).options(**_READ_OPTIONS).csv(path, sep=separator, multiLine=whole)
     rows = lines.where(~or_empty(declared.names[0]).startswith(footer_start))
     return rows.select(*(F.col(name).cast(declared[name].dataType) for name in columns))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -39,14 +41,26 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def has_subfolders(spark: SparkSession, folder: str) -> bool:
-    """Whether the folder holds any other. Without one, Spark cannot tell a partition column from a stored one."""
+def some_subfolder(spark: SparkSession, folder: str) -> str | None:
+    """The name of one folder in the folder, which shows how the tree is laid out; None if it holds none."""
     file_system, location = _locate(spark, folder)
     entries = file_system.listStatusIterator(location)
     while entries.hasNext():
-        if entries.next().isDirectory():
-            return True
-    return False
+        if (entry := entries.next()).isDirectory():
+            return entry.getPath().getName()
+    return None
+
+
+def folder_name(levels_up: int = 1) -> Column:
+    """The name of the folder that holds a scanned row's file, or of one further up."""
+    encoded = F.element_at(F.split("_metadata.file_path", "/"), -1 - levels_up)
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
+def listing_fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A hash of the names, sizes and times of all files at the paths, which changes when one of them does."""
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
 
 def write_small_file(spark: SparkSession, path: str, content: str | bytes) -> None:
@@ -59,6 +73,17 @@ def write_small_file(spark: SparkSession, path: str, content: str | bytes) -> No
         stream.close()
 
 
+def join_part_files(spark: SparkSession, folder: str, path: str) -> None:
+    """Stream a folder's part files, in order, into one new file, for a reader that can take nothing else."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as whole:
+        for name in children(spark, folder):
+            if name.startswith("part-"):
+                part_system, part = _locate(spark, f"{folder}/{name}")
+                with closing(part_system.open(part)) as stream:
+                    stream.transferTo(whole)
+
+
 def read_small_file(spark: SparkSession, path: str) -> bytes:
     """The content of a report or a model."""
     file_system, location = _locate(spark, path)

@@ -1,4 +1,4 @@
-"""Trees with one folder per item, named ``item=<percent-encoded name>``."""
+"""Trees with one folder per item, named after it or, as Spark writes them, ``item=<percent-encoded name>``."""
 
 from __future__ import annotations
 
@@ -8,17 +8,21 @@ from pyspark.sql import functions as F
 from sparkathlon.functions.columns import ColumnOrName
 from sparkathlon.functions.text import or_empty
 from sparkathlon.runtime import small_table
-from sparkathlon.sources.folders import has_subfolders
+from sparkathlon.sources.folders import folder_name, some_subfolder
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def _read_tree(spark: SparkSession, folder: str, file_format: str, schema: str, **options) -> DataFrame:
-    schema = f"{schema}, item string"
-    if not has_subfolders(spark, folder):
-        return small_table(spark, [], schema)
+    example = some_subfolder(spark, folder)
+    if example is None:
+        return small_table(spark, [], f"{schema}, item string")
+    if not example.startswith("item="):
+        files = spark.read.load(folder, file_format, schema, recursiveFileLookup=True, **options)
+        return files.withColumn("item", folder_name())
+    files = spark.read.load(folder, file_format, f"{schema}, item string", **options)
     # Spark reads the folder of an empty name back as null.
-    return spark.read.load(folder, file_format, schema, **options).withColumn("item", F.url_decode(or_empty("item")))
+    return files.withColumn("item", F.url_decode(or_empty("item")))
 
 
 def write_metadata_tree(items: DataFrame, folder: str, name: ColumnOrName, metadata: Column) -> None:
@@ -34,5 +38,5 @@ def list_item_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_metadata_tree(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Every metadata file's fields, with the ``item`` of its folder."""
-    return _read_tree(spark, folder, "json", schema, multiLine=True, mode="FAILFAST")
+    """Every metadata file's fields, with the ``item`` of its folder. Other files, such as pictures, are passed over."""
+    return _read_tree(spark, folder, "json", schema, multiLine=True, mode="FAILFAST", pathGlobFilter="{*.json,part-*}")

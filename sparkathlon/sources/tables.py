@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StructType
 
+CHANNELS = tuple(f"x{number}" for number in range(1, 11))
+
 SCHEMAS = {
     "vehicle_positions": (
         "ping_id bigint, vehicle_id bigint, vehicle_type int, recorded_at timestamp_ntz, received_at timestamp_ntz, "
@@ -54,6 +56,7 @@ SCHEMAS = {
         "model_text string"
     ),
     "state_transitions": "current_state bigint, action_no int, reward double, next_state bigint",
+    "channel_readings": ", ".join(["reading_id bigint", *(f"{name} double" for name in CHANNELS)]),
 }
 
 CONTACT_NUMBERS = ("age", "balance", "duration_s", "campaign_calls", "earlier_calls")

@@ -1,7 +1,8 @@
 """Plain-text files of space-separated numbers, whose lines mean something only by their position.
 
-Such a file is one unit of work. A large table is therefore many files of bounded size, each in a folder
-``file_no=<n>``, and every file's counts are checked against its header as it is read.
+Many such files are read one per task, and every file's counts are checked against its header. Folders named
+``file_no=<n>`` give them an order; any other file is numbered by a hash of its path. One file of any size is read in
+parallel by :func:`scan_sectioned_file`.
 """
 
 from __future__ import annotations
@@ -12,9 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkathlon.functions.columns import ColumnOrName, as_column
-from sparkathlon.operators.reshape import with_costly_columns
+from sparkathlon.operators.ordering import number_rows
+from sparkathlon.operators.reshape import name_at, with_costly_columns
+from sparkathlon.runtime import materialize
 
 FILE_ROWS = 20_000
+SECTIONS = ("header", "train", "query", "labels")
 
 
 def write_lines(df: DataFrame, folder: str, line: ColumnOrName, order_by: Sequence[ColumnOrName]) -> None:
@@ -29,8 +33,8 @@ def _write_files(texts: DataFrame, folder: str) -> None:
 def _read_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each file's ``file_no``, the ``counts`` in its first line, and all its ``lines`` up to the last filled one."""
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    number = F.regexp_extract("_metadata.file_path", r"/file_no=([0-9]+)/[^/]*\z", 1).cast("bigint")
-    files = files.select(number.alias("file_no"), "value")
+    number = F.regexp_extract("_metadata.file_path", r"/file_no=([0-9]+)/[^/]*\z", 1).try_cast("bigint")
+    files = files.select(F.coalesce(number, F.xxhash64("_metadata.file_path")).alias("file_no"), "value")
     files = with_costly_columns(files, {"lines": F.split(F.rtrim("value", F.lit(" \r\n")), "\r?\n")})
     return files.select("file_no", "lines", _cells(F.col("lines")[0], "int").alias("counts"))
 
@@ -105,3 +109,37 @@ def read_sectioned_files(spark: SparkSession, folder: str) -> DataFrame:
         .select("file_no", F.lit(False).alias("is_query"), values[0].alias("row_no"), values[1].alias("class"))
     )
     return vectors.join(classes.hint("merge"), ["file_no", "is_query", "row_no"], "left")
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``line`` of one text file with its ``line_no`` from 1. The file is split among tasks."""
+    lines = spark.read.text(path).select(
+        F.col("value").alias("line"), "_metadata.file_block_start", F.monotonically_increasing_id().alias("arrival")
+    )
+    return number_rows(materialize(lines), "line_no", ["file_block_start", "arrival"]).select("line_no", "line")
+
+
+def scan_sectioned_file(spark: SparkSession, path: str) -> DataFrame:
+    """Every filled line of one sectioned file: ``line_no``, ``section``, ``row_no`` from 0 in it, and its ``numbers``.
+
+    One blank line parts each of the ``SECTIONS`` from the next. It is an error if they do not fit the header.
+    """
+    lines = materialize(read_numbered_lines(spark, path))
+    is_blank = F.trim("line") == ""
+    blanks = [row.line_no for row in lines.where(is_blank).orderBy("line_no").take(len(SECTIONS) - 1)]
+    earlier = F.filter(F.lit([0, *blanks]), lambda blank: blank < F.col("line_no"))
+    rows = lines.where(~is_blank).select(
+        "line_no",
+        name_at(SECTIONS, F.size(earlier) - 1).alias("section"),
+        (F.col("line_no") - F.array_max(earlier) - 1).alias("row_no"),
+        _cells("line", "double").alias("numbers"),
+    )
+    header = rows.where("line_no = 1").first()
+    if header is None or len(header.numbers) != 4:
+        raise ValueError(f"{path} does not start with a header of four counts")
+    trains, queries, size, labels = header.numbers
+    wanted = zip(SECTIONS, (1, trains, queries, labels), (4, size, size, 2))
+    found = rows.groupBy("section").agg(F.count("*"), F.min(F.size("numbers")), F.max(F.size("numbers"))).collect()
+    if set(map(tuple, found)) != {(name, count, width, width) for name, count, width in wanted if count}:
+        raise ValueError(f"the sections of {path} differ from the header")
+    return rows

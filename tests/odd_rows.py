@@ -117,6 +117,7 @@ CHANGES = {
         *_each("field_json", ["{}", "[1]", '{"age": null}', '{"age": 1.50, "name": "7"}', "broken"]),
     ],
     "state_transitions": [*_each("reward", _NOT_FINITE), {"next_state": None}, {"next_state": -1}],
+    "channel_readings": _each("x1", _NOT_FINITE),
     "documents": [*_each("text", AWKWARD_TEXTS), *_each("source", [None, "", "short"], text="Only a_b few words")],
     "embeddings": _each("embedding", [*_ODD_VECTORS, [1.0] * 15, [600.0, -600.0] * 8, [1.0] * 16 + [nan]]),
     "orders": [{"o_custkey": None}, {"o_orderdate": None}, *_each("o_totalprice", [None, nan, inf, inf])],

@@ -16,7 +16,7 @@ from sparkathlon.sources import answers, delimited, text_records
 from sparkathlon.sources.item_folders import write_metadata_tree
 from sparkathlon.sources.json_files import read_json_lines
 from sparkathlon.sources.media import decode_media
-from tests.support import assert_same_rows, put_file, write_table, written_csv, written_lines
+from tests.support import assert_same_rows, put_file, settings, write_table, written_csv, written_lines
 
 
 def test_splits_may_be_single_files_with_windows_line_ends(spark, tmp_path):
@@ -110,3 +110,31 @@ def test_recordings_are_decoded_channels_first():
     assert decode_media(content.getvalue()).tolist() == [[0.5] * 3, [-1.0] * 3]
     with pytest.raises(ValueError):
         decode_media(content.getvalue()[:10])
+
+
+@pytest.mark.parametrize("last_cell, is_split", [('"a, ""b"""', True), ('"a\nb"', False)])
+def test_one_large_file_is_split_unless_a_cell_holds_a_line_break(spark, tmp_path, last_cell, is_split):
+    lines = "".join(f"{number},{'x' * 500}\n" for number in range(20_000))
+    folder = put_file(tmp_path, "train.csv", f'id,text\n{lines}-1,{last_cell}\n-2,""\n-3,\n')
+    rows = delimited.read_splits(spark, folder, "id int, text string, split string")
+    assert (rows.rdd.getNumPartitions() > 1, rows.count()) == (is_split, 20_003)
+    assert_same_rows(rows.where("id < 0").select("text"), [(last_cell[1:-1].replace('""', '"'),), ("",), (None,)])
+
+
+def test_an_ordinary_folder_tree(spark, tmp_path):
+    put_file(tmp_path, "text_10/metadata.json", '{\n"readings": 1}')
+    put_file(tmp_path, "text_10/notes.txt", "no metadata")
+    tree = put_file(tmp_path, "é + 5%_9/metadata.json", '{"readings": 2}')
+    assert_same_rows(take_inventory(spark, tree), [("é + 5%_9", 9, 1, 2, None), ("text_10", 10, 2, 1, None)])
+
+
+def test_one_ordinary_sectioned_file(spark, tmp_path):
+    vectors = "".join(f"{number} 0.5\n" for number in range(3_000))
+    path = put_file(tmp_path, "input.txt", f"3000 0 2 1\n\n{vectors}\n\n7 1\n") + "/input.txt"
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        rows = text_records.scan_sectioned_file(spark, path)
+    train = [(number + 3, "train", number, [number, 0.5]) for number in range(3_000)]
+    assert_same_rows(rows, [(1, "header", 0, [3_000, 0, 2, 1]), *train, (3_005, "labels", 0, [7, 1])])
+    assert text_records.read_sectioned_files(spark, path).where("class = 1").first().vector == [7, 0.5]
+    with pytest.raises(ValueError, match="differ from the header"):
+        text_records.scan_sectioned_file(spark, put_file(tmp_path, "short.txt", "2 0 1 0\n\n1\n\n\n") + "/short.txt")
