@@ -1,18 +1,19 @@
 """Reading a flat record from JSON, YAML, XML, CSV or TOML, and comparing it with the wanted one.
 
 A parsed record is an array of structs with ``name`` and ``value``, both text. Unreadable text gives null,
-never an error. Quoted YAML and TOML strings may use the escapes that JSON has.
+never an error. Quoted strings may use the escapes of their own format.
 """
 
 from __future__ import annotations
 
 from xml.etree import ElementTree
+from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sparkathlon.functions.columns import ColumnOrName, as_column, let
+from sparkathlon.functions.columns import ColumnOrName, as_column, constant, let
 from sparkathlon.functions.json_text import JSON_INTEGER, QUOTED_BODY, object_fields, unescape_json_string
 from sparkathlon.functions.numeric import finite_or_null, ratio
 from sparkathlon.functions.text import all_matches, first_match, or_empty, trim_space
@@ -24,18 +25,26 @@ _FIELDS = "array<struct<name:string,value:string>>"
 _YAML_QUOTED = rf'''"{QUOTED_BODY}"|'(?:[^']++|'')*+\''''
 # Plain text runs up to a colon that a blank or the end follows, or up to a comment.
 _YAML_RUN = r"(?:[^ \t:]++|:(?![ \t]|\z)|[ \t]++(?![#]|\z|:(?:[ \t]|\z)))++"
+# Before a blank, these marks open a list entry or a nested key rather than plain text.
+_YAML_PLAIN = rf"(?![-?](?:[ \t]|\z)){_YAML_RUN}"
 # A key, a colon, perhaps a value, perhaps a comment. Values that open a list, map, block or anchor do not match.
 _YAML_LINE = (
-    rf"\A({_YAML_QUOTED}|(?=[\p{{L}}\p{{N}}_]){_YAML_RUN})[ \t]*+:"
-    rf"""(?:[ \t]++({_YAML_QUOTED}|(?!["'\[{{|>&*!#]){_YAML_RUN}))?+(?:[ \t]++(?:#.*+)?+)?+\z"""
+    rf"""\A({_YAML_QUOTED}|(?![ \t"'\[\]{{}}|>&*!#%@`,]){_YAML_PLAIN})[ \t]*+:"""
+    rf"""(?:[ \t]++({_YAML_QUOTED}|(?!["'\[{{|>&*!#]){_YAML_PLAIN}))?+(?:[ \t]++(?:#.*+)?+)?+\z"""
 )
 
+# What may follow a backslash in each format, and the code points of the letters that JSON does not know there.
+_YAML_ESCAPE = r'x\p{XDigit}{2}|u\p{XDigit}{4}|U\p{XDigit}{8}|[0abtnvfre "/\\N_LP\t]'
+_TOML_ESCAPE = r'u(?![dD][89a-fA-F])\p{XDigit}{4}|U\p{XDigit}{8}|[btnfr"\\]'
+_ESCAPED_CODES = {"0": 0, "a": 7, "\t": 9, "v": 11, "e": 27, " ": 32, "N": 0x85, "_": 0xA0, "L": 0x2028, "P": 0x2029}
+
 _TOML_QUOTED = rf'''"{QUOTED_BODY}"|'[^']*+\''''
 _TOML_DIGITS = r"[0-9](?:_?[0-9])*+"
 # Values without quotes: booleans, special floats, dates, integers with a base, and decimal numbers.
 _TOML_BARE = (
-    r"true|false|[+-]?(?:inf|nan)|[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ][0-9:.+Z-]++)?+|0[xob][0-9A-Fa-f_]++|"
-    rf"[+-]?{_TOML_DIGITS}(?:\.{_TOML_DIGITS})?+(?:[eE][+-]?{_TOML_DIGITS})?+"
+    r"true|false|[+-]?(?:inf|nan)|[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ][0-9:.+Z-]++)?+|"
+    r"0x[0-9A-Fa-f](?:_?[0-9A-Fa-f])*+|0o[0-7](?:_?[0-7])*+|0b[01](?:_?[01])*+|"
+    rf"[+-]?(?!0[0-9_]){_TOML_DIGITS}(?:\.{_TOML_DIGITS})?+(?:[eE][+-]?{_TOML_DIGITS})?+"
 )
 _TOML_KEY = f"{_TOML_QUOTED}|[A-Za-z0-9_-]++"
 _TOML_LINE = rf"\A[ \t]*+({_TOML_KEY})[ \t]*+=[ \t]*+({_TOML_QUOTED}|{_TOML_BARE})[ \t]*+(?:#.*+)?+\z"
@@ -50,14 +59,31 @@ def _field(name: Column, value: Column) -> Column:
     return F.struct(name.alias("name"), value.alias("value"))
 
 
-def _unquoted(token: Column) -> Column:
+def _with_json_escapes(quoted: Column, escape: str) -> Column:
+    """A double-quoted string with its escapes written as JSON has them. One that is not an ``escape`` stays broken."""
+
+    def as_json(code: Column) -> Column:
+        pair = F.format_string(r"\u%04x\u%04x", 0xD7C0 + F.shiftright(code, 10), 0xDC00 + code % 0x400)
+        return F.when(code < 0x10000, F.format_string(r"\u%04x", code)).when(code < 0x110000, pair)
+
+    def rewritten(piece: Column) -> Column:
+        letter = piece.substr(2, 1)
+        numbered = F.when(letter.isin("x", "U"), F.conv(piece.substr(3, 8), 16, 10).cast("long"))
+        code = F.coalesce(numbered, F.try_element_at(constant(_ESCAPED_CODES, "map<string,bigint>"), letter))
+        known = F.when(piece.startswith("\\"), let(code, as_json))
+        return F.when(piece == "\\", r"\?").otherwise(F.coalesce(known, piece))
+
+    return F.array_join(F.transform(all_matches(quoted, rf"\\(?:{escape})?+|[^\\]++"), rewritten), "")
+
+
+def _unquoted(token: Column, escape: str) -> Column:
     inner = token.substr(F.lit(2), F.length(token) - 2)
     single = F.replace(inner, F.lit("''"), F.lit("'"))
-    double = unescape_json_string(token)
+    double = unescape_json_string(_with_json_escapes(token, escape))
     return F.when(token.startswith('"'), double).when(token.startswith("'"), single).otherwise(token)
 
 
-def _line_fields(text: Column, pattern: str) -> Column:
+def _line_fields(text: Column, pattern: str, escape: str) -> Column:
     """The fields of a text whose every line, blank ones and comments aside, is a key and a value by ``pattern``."""
 
     def tokens(line: Column) -> Column:
@@ -70,7 +96,7 @@ def _line_fields(text: Column, pattern: str) -> Column:
             is_whole = (raw[0] != "") & read[0].isNotNull() & read[1].isNotNull()
             return F.when(is_whole, _field(read[0], F.when(raw[1] != "", read[1])))
 
-        return let(F.transform(raw, _unquoted), checked)
+        return let(F.transform(raw, lambda token: _unquoted(token, escape)), checked)
 
     def unless_spoiled(fields: Column) -> Column:
         return F.when((F.size(fields) > 0) & F.forall(fields, lambda one: one.isNotNull()), fields)
@@ -93,14 +119,23 @@ def _csv_fields(text: Column) -> Column:
     return F.filter(F.zip_with(cells(header), cells(row), _field), lambda field: field["name"].isNotNull())
 
 
+def _refuse_entity(*declaration: object) -> None:
+    raise ValueError("declared entities could expand without bound")
+
+
 def _children(text: str | None) -> list[tuple[str, str]] | None:
-    # A document type could declare entities that expand without bound.
-    if not text or "<!DOCTYPE" in text:
+    """The names, as written, and the texts of the root's children."""
+    if not text:
         return None
+    tree = ElementTree.TreeBuilder()
+    parser = expat.ParserCreate()
+    parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = tree.start, tree.end, tree.data
+    parser.EntityDeclHandler = parser.SkippedEntityHandler = _refuse_entity
     try:
-        return [(child.tag, child.text or "") for child in ElementTree.fromstring(text)] or None
-    except (ElementTree.ParseError, ValueError):
+        parser.Parse(text, True)
+    except (expat.ExpatError, ValueError):
         return None
+    return [(child.tag, child.text or "") for child in tree.close()] or None
 
 
 def _xml_fields(text: Column) -> Column:
@@ -134,8 +169,8 @@ def read_record(text: ColumnOrName, format_name: ColumnOrName) -> Column:
         from_json = F.transform(object_fields(record), lambda field: _field(field["name"], field["value"]))
         return (
             F.when(format_name == "json", from_json)
-            .when(format_name == "yaml", _line_fields(record, _YAML_LINE))
-            .when(format_name == "toml", _line_fields(record, _TOML_LINE))
+            .when(format_name == "yaml", _line_fields(record, _YAML_LINE, _YAML_ESCAPE))
+            .when(format_name == "toml", _line_fields(record, _TOML_LINE, _TOML_ESCAPE))
             .when(format_name == "csv", _csv_fields(record))
         )
 

@@ -29,6 +29,12 @@ REPLIES = [
     *(("toml", text, None) for text in ("a = word", "a = 1.", "a =", "[table]\na = 1", 'a = "x" y', "# only a note")),
     ("xml", '<?xml version="1.0"?><r><b> 1 &lt; &#50; </b><a/></r>', {"a": "", "b": " 1 < 2 "}),
     *(("xml", text, None) for text in ("<r></r>", "<r><a>1</a></r>x", "<r><a>&</a></r>", "<r><a>1</a></r><r/>")),
+    ("toml", r'a = "\U0001F600\\x41"' + "\nb = 0.5\nc = 0xff", {"a": "😀\\x41", "b": "0.5", "c": "0xff"}),
+    *(("toml", text, None) for text in ("a = 007", "a = 0b12", r'a = "\x41"', r'a = "\/"', r'a = "\U00110000"')),
+    ("yaml", "$a: -1\n" + r'b: "caf\xE9\_\e😀"', {"$a": "-1", "b": "café\xa0\x1b😀"}),
+    *(("yaml", text, None) for text in ("a: - x", "- a: 1", r'a: "\xZZ"')),
+    ("xml", "<!DOCTYPE r><r xmlns='u'><a><![CDATA[<!DOCTYPE r>]]></a><n:b/></r>", {"a": "<!DOCTYPE r>", "n:b": ""}),
+    ("xml", '<!DOCTYPE r [<!ENTITY e "x">]><r><a>&e;</a></r>', None),
     ("csv", 'b,a,b\r\n1,"x,\n""y""",3,surplus\r\n4,5,6', {"a": 'x,\n"y"', "b": "3"}),
     ("csv", "a,b,c\n\n, 2", {"a": "", "b": " 2", "c": None}),
     ("csv", f'a\n"{LONG}"', {"a": LONG}),
