@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkathlon.operators.scaling import Standardiser
-from sparkathlon.operators.tfidf import term_counter, top_terms
+from sparkathlon.operators.tfidf import MAX_TERMS, term_counter, top_terms
 from sparkathlon.runtime import side_by_side
 
 FEATURES = "features"
 MISSING_CATEGORY = "NOINFO"
-VOCABULARY_SIZE = 512
+# How many tokens get a place of their own: for learners that keep vectors sparse, and for those that do not.
+SPARSE_PLACES = 2**16
+DENSE_PLACES = 2**8
 
 
 def category_tokens(categories: Sequence[str]) -> Column:
@@ -35,40 +37,66 @@ def as_features(values: Column, size: int, name: str = FEATURES) -> Column:
     return array_to_vector(values).alias(name, metadata={"ml_attr": {"num_attrs": size}})
 
 
+@dataclass(frozen=True)
+class TokenIndicators:
+    """A sparse vector of bounded width in which every token of the train rows sets an indicator.
+
+    The most frequent tokens get places of their own. If there are others, each column's tokens are also hashed into
+    as many shared places, so that none is lost.
+    """
+
+    tokens: Column
+    counter: CountVectorizerModel
+
+    @staticmethod
+    def fit(train: DataFrame, tokens: Column, places: int = SPARSE_PLACES) -> TokenIndicators:
+        def shared_place(token: Column) -> Column:
+            return F.format_string("%s#%d", F.regexp_extract(token, "^[^=]*=", 0), F.pmod(F.xxhash64(token), places))
+
+        vocabulary = top_terms(train, F.array_distinct(tokens), places + 1)
+        if len(vocabulary) > places:
+            hashed = F.transform(tokens, shared_place)
+            vocabulary = vocabulary[:places] + top_terms(train, hashed, MAX_TERMS)
+            tokens = F.concat(tokens, hashed)
+            if len(vocabulary) > MAX_TERMS:
+                raise ValueError(f"these columns need more than {MAX_TERMS} places; give each fewer")
+        return TokenIndicators(tokens, term_counter(vocabulary, "_tokens", "_flags").setBinary(True))
+
+    def encode(self, df: DataFrame, name: str = FEATURES) -> DataFrame:
+        """Add the indicators as an MLlib vector."""
+        flagged = self.counter.transform(df.withColumn("_tokens", self.tokens))
+        return flagged.drop("_tokens").withColumnRenamed("_flags", name)
+
+
 @dataclass(frozen=True)
 class FeatureEncoder:
-    """Standardised numbers, followed by an indicator for each of the most frequent tokens.
+    """Standardised numbers, followed by :class:`TokenIndicators`.
 
-    A missing number stands at the mean, and a rare or unseen token sets no indicator, so every row gets a vector.
+    A missing number stands at the mean, and an unseen token has no indicator of its own, so every row gets a vector.
     """
 
     numbers: Standardiser
-    tokens: Column | None = None
-    counter: CountVectorizerModel | None = None
+    indicators: TokenIndicators | None = None
 
     @staticmethod
     def fit(
-        train: DataFrame, numbers: Sequence[str], tokens: Column | None = None, vocabulary_size: int = VOCABULARY_SIZE
+        train: DataFrame, numbers: Sequence[str], tokens: Column | None = None, places: int = SPARSE_PLACES
     ) -> FeatureEncoder:
         if tokens is None:
             return FeatureEncoder(Standardiser.fit(train, numbers))
-        standardiser, vocabulary = side_by_side(
-            train.sparkSession,
-            lambda: Standardiser.fit(train, numbers),
-            lambda: top_terms(train, F.array_distinct(tokens), vocabulary_size),
-        )
-        return FeatureEncoder(standardiser, tokens, term_counter(vocabulary, "_tokens", "_flags").setBinary(True))
+        fits = (lambda: Standardiser.fit(train, numbers), lambda: TokenIndicators.fit(train, tokens, places))
+        return FeatureEncoder(*side_by_side(train.sparkSession, *fits))
 
     def sources(self) -> list[str]:
         """For each place of the vector, the name of the number, category or list that it comes from."""
-        vocabulary = self.counter.vocabulary if self.counter else []
+        vocabulary = self.indicators.counter.vocabulary if self.indicators else []
         return [*self.numbers.stats, *(token.partition("=")[0] for token in vocabulary)]
 
     def encode(self, df: DataFrame) -> DataFrame:
         """Add the ``features`` column."""
         size = len(self.numbers.stats)
-        if self.counter is None:
+        if self.indicators is None:
             return df.select("*", as_features(self.numbers.vector(), size))
-        parts = df.select("*", as_features(self.numbers.vector(), size, "_numbers"), self.tokens.alias("_tokens"))
+        parts = self.indicators.encode(df.select("*", as_features(self.numbers.vector(), size, "_numbers")), "_flags")
         assembler = VectorAssembler(inputCols=["_numbers", "_flags"], outputCol=FEATURES)
-        return assembler.transform(self.counter.transform(parts)).select(*df.columns, FEATURES)
+        return assembler.transform(parts).select(*df.columns, FEATURES)

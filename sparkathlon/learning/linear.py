@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import asdict, dataclass
 
 import numpy as np
-import pyarrow as pa
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkathlon.functions.columns import ColumnOrName, as_column
+from sparkathlon.functions.columns import ColumnOrName, as_column, constant
 from sparkathlon.functions.numeric import finite_or_null, total
-from sparkathlon.operators.batches import fold_batches, map_vectors, times_matrix, to_matrix
-from sparkathlon.operators.moments import Moments, vector_moments
+from sparkathlon.functions.vectors import array_sum
+from sparkathlon.learning.features import FEATURES
+from sparkathlon.operators.batches import map_vectors, times_matrix
+from sparkathlon.operators.moments import Moments
 from sparkathlon.runtime import materialize
 from sparkathlon.sources.json_files import read_json, write_json
 
-REWEIGHTING_STEPS = 5
+logger = logging.getLogger(__name__)
+
+MAX_REWEIGHTINGS = 50
+# Reweighting ends once it lowers the mean absolute error by less than this share.
+LEAST_GAIN = 2e-3
 # Residuals below this share of the target's deviation all get the same weight.
 LEAST_RESIDUAL = 0.02
 
@@ -56,30 +63,35 @@ class LinearModel:
         terms = (value * weight for value, weight in zip(inputs, self.weights[:, 0].tolist()))
         return total(terms) + float(self.intercepts[0])
 
-
-def fit_least_absolute(
-    df: DataFrame, vector: ColumnOrName, target: ColumnOrName, size: int, ridge: float
-) -> LinearModel:
-    """Aim at the least absolute error by weighting each row with the inverse of its last residual, a few times over."""
-    rows = materialize(df.select(F.array_append(vector, as_column(target)).alias("row")))
-    moments = vector_moments(rows, "row", size + 1)
-    model = LinearModel.solve(moments, ridge=ridge)
-    floor = LEAST_RESIDUAL * moments.deviations()[-1]
-    for _ in range(REWEIGHTING_STEPS if moments.count else 0):
-        weighted = _reweighted_moments(rows, model, floor)
-        model = LinearModel.solve(weighted, ridge=ridge * weighted.count / moments.count)
+    def of_features(self) -> Column:
+        """The first target's fitted value for the MLlib vector ``features``, which stays sparse if it is."""
+        vector = F.unwrap_udt(FEATURES)
+        places = F.coalesce(vector["indices"], F.sequence(F.lit(0), F.size(vector["values"]) - 1))
+        weights = constant(self.weights[:, 0].tolist(), "array<double>")
+        terms = F.zip_with(places, vector["values"], lambda place, value: F.zeroifnull(F.get(weights, place)) * value)
+        return array_sum(terms) + float(self.intercepts[0])
+
+
+def fit_least_absolute(train: DataFrame, target: ColumnOrName, ridge: float) -> LinearModel:
+    """Aim at the least absolute error over ``features``, by weighting each row with the inverse of its last residual."""
+    rows = materialize(train.select(FEATURES, as_column(target).cast("double").alias("label")))
+    count, mean, deviation = rows.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first()
+    if not deviation:
+        return LinearModel(np.zeros((0, 1)), np.array([mean or 0.0]))
+    learner = LinearRegression(regParam=ridge * deviation / count, standardization=False, weightCol="weight")
+    weight, reached = F.lit(1.0), math.inf
+    for _ in range(MAX_REWEIGHTINGS):
+        fitted = learner.fit(rows.withColumn("weight", weight))
+        model = LinearModel(fitted.coefficients.toArray()[:, None], np.array([fitted.intercept]))
+        residual = F.abs(F.col("label") - model.of_features())
+        error = rows.agg(F.avg(residual)).first()[0]
+        if error >= (1 - LEAST_GAIN) * reached:
+            return model
+        weight, reached = 1 / F.greatest(residual, F.lit(LEAST_RESIDUAL * deviation)), error
+    logger.warning("the absolute error was still falling after %d reweightings", MAX_REWEIGHTINGS)
     return model
 
 
-def _reweighted_moments(rows: DataFrame, model: LinearModel, floor: float) -> Moments:
-    def summarise(batch: pa.RecordBatch) -> Moments:
-        matrix = to_matrix(batch["row"])
-        residuals = np.abs(matrix[:, -1] - model.apply(matrix[:, :-1])[:, 0])
-        return Moments.of(matrix, 1 / np.maximum(residuals, floor))
-
-    return fold_batches(rows, summarise, Moments.merge)
-
-
 @dataclass(frozen=True)
 class StoredModel:
     """A linear model over standardised columns, as it is kept in a JSON file."""

@@ -6,6 +6,7 @@ starts from random rows, lets covariances collapse and gives no densities, so it
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Self
@@ -22,6 +23,8 @@ from sparkathlon.operators.batches import fold_batches, map_vectors, times_matri
 from sparkathlon.operators.moments import COVARIANCE_RIDGE, Moments, vector_moments
 from sparkathlon.runtime import materialize
 
+logger = logging.getLogger(__name__)
+
 MAX_STEPS = 100
 LEAST_GAIN = 1e-3
 
@@ -64,6 +67,8 @@ class _Mixture:
             if log_density - reached < LEAST_GAIN:
                 break
             reached = log_density
+        else:
+            logger.warning("the mixture was still improving after %d steps", MAX_STEPS)
         return model
 
     def evaluate(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, Model, PipelineModel
@@ -15,10 +16,12 @@ from pyspark.sql import functions as F
 from sparkathlon.functions.columns import ColumnOrName, as_column, constant
 from sparkathlon.functions.hashing import DEFAULT_SEED
 from sparkathlon.functions.numeric import finite_or_null
-from sparkathlon.functions.vectors import argmax, softmax
+from sparkathlon.functions.vectors import argmax
 from sparkathlon.learning.features import FEATURES
 from sparkathlon.runtime import materialize, partitions_for
 
+logger = logging.getLogger(__name__)
+
 MAX_CLASSES = 10_000
 TRAINING_ROWS_PER_TASK = (8_000, 1_000_000)
 
@@ -68,19 +71,16 @@ class Classifier:
     classes: list
     class_type: str
     model: Model | None
+    calibration: Model | None = None
 
     def with_probabilities(self, df: DataFrame, name: str) -> DataFrame:
-        """Add the probability of each class. For a learner that gives only margins, these are their softmax."""
+        """Add the probability of each class. Bare margins become probabilities by their calibration."""
         if self.model is None:
             return df.withColumn(name, constant([1.0] * len(self.classes), "array<double>"))
-        if self.model.hasParam("probabilityCol"):
-            model = self.model.copy().setProbabilityCol("_chances")
-            chances = vector_to_array("_chances")
-        else:
-            model = self.model.copy()
-            chances = softmax(vector_to_array("_margins"))
-        scored = model.setRawPredictionCol("_margins").setPredictionCol("_place").transform(df)
-        return scored.select(*df.columns, chances.alias(name))
+        last = (self.calibration or self.model).copy().setProbabilityCol("_chances")
+        inputs = self.model.transform(df) if self.calibration else df
+        scored = last.setRawPredictionCol("_logits").setPredictionCol("_place").transform(inputs)
+        return scored.select(*df.columns, vector_to_array("_chances").alias(name))
 
     def place_of(self, label: ColumnOrName) -> Column:
         """A label's place, from 0, among the classes; -1 if it is none of them."""
@@ -120,7 +120,16 @@ def fit_classifier(
     coded = place.cast("double").alias("label", metadata=nominal)
     examples = labelled.select(key, FEATURES, coded, weights[place].alias("weight"))
     learner = learner.copy().setWeightCol("weight") if balanced else learner
-    return replace(untrained, model=learner.fit(_training_rows(examples, key, rows)))
+    examples = _training_rows(examples, key, rows)
+    model = learner.fit(examples)
+    if isinstance(learner, LogisticRegression) and model.summary.totalIterations >= learner.getMaxIter():
+        *_, before, last = model.summary.objectiveHistory
+        logger.warning("logistic regression used all %d steps; the last gained %.2g", learner.getMaxIter(), before - last)
+    if model.hasParam("probabilityCol"):
+        return replace(untrained, model=model)
+    # A logistic regression on the margins calibrates them (Platt, 1999).
+    margins = model.setRawPredictionCol("_margins").setPredictionCol("_side").transform(examples)
+    return replace(untrained, model=model, calibration=logistic(steps=30).setFeaturesCol("_margins").fit(margins))
 
 
 def fit_regressor(train: DataFrame, key: str, target: ColumnOrName, learner: Estimator, name: str) -> PipelineModel:

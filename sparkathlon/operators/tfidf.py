@@ -13,6 +13,7 @@ from pyspark.ml.feature import IDF, CountVectorizer, CountVectorizerModel, Eleme
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkathlon.operators.joins import lookup
 from sparkathlon.runtime import materialize, small_table
 
 MAX_TERMS = 1_000_000
@@ -68,5 +69,5 @@ class WeightedTexts:
         entries = F.inline(F.arrays_zip("counts.indices", "counts.values", "weights.values"))
         cells = unpacked.select(*kept, entries.alias("_place", "occurrences", "weight"))
         terms = small_table(self.rows.sparkSession, enumerate(self.vocabulary), "_place int, term string")
-        named = cells.join(F.broadcast(terms), "_place")
+        named = lookup(cells, terms, "_place", "inner")
         return named.select(*kept, "term", F.col("occurrences").cast("bigint"), "weight")

@@ -17,7 +17,6 @@ from sparkathlon.runtime import materialize, side_by_side
 from sparkathlon.sources.answers import row_answers, write_answers
 from sparkathlon.sources.tables import MEASUREMENTS
 
-VOCABULARY_SIZE = 1_000
 LABELS = ("failure", "anomaly_score")
 
 
@@ -29,7 +28,7 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> JobResult:
     readings = read_contest(spark, input_dir, "sensor_readings", "reading_id", *MEASUREMENTS, *inputs, *LABELS)
 
     train = in_split(readings, "train")
-    encoder = FeatureEncoder.fit(train, [*MEASUREMENTS, "day_sin", "day_cos"], F.col("words"), VOCABULARY_SIZE)
+    encoder = FeatureEncoder.fit(train, [*MEASUREMENTS, "day_sin", "day_cos"], F.col("words"))
     examples = encoder.encode(train)
     failure, anomaly = side_by_side(
         spark,

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkathlon.functions.text import list_entries
-from sparkathlon.learning.features import FEATURES, FeatureEncoder, category_tokens, list_tokens
+from sparkathlon.learning.features import FeatureEncoder, category_tokens, list_tokens
 from sparkathlon.learning.linear import fit_least_absolute
 from sparkathlon.learning.tuning import from_logarithm
 from sparkathlon.plans.features.listings import ADVERT_COLUMNS, LISTING_CATEGORIES, clean_listings, has_price
@@ -40,9 +39,8 @@ def predict_prices(listings: DataFrame) -> DataFrame:
     train = in_split(cleaned, "train").where(has_price())
     tokens = F.concat(category_tokens(CATEGORIES), list_tokens("extra", list_entries("extras")))
     encoder = FeatureEncoder.fit(train, NUMBERS, tokens)
-    inputs = vector_to_array(FEATURES)
-    model = fit_least_absolute(encoder.encode(train), inputs, F.log("price"), len(encoder.sources()), RIDGE)
-    price = from_logarithm(model.predict(inputs)[0])
+    model = fit_least_absolute(encoder.encode(train), F.log("price"), RIDGE)
+    price = from_logarithm(model.of_features())
     return encoder.encode(held_out(cleaned)).select("listing_id", "split", price.alias("predicted_price"))
 
 

@@ -33,7 +33,8 @@ def contact_side(test: DataFrame, scaling: Standardiser) -> Column:
 
 def run(spark: SparkSession, input_dir: str, output_dir: str) -> JobResult:
     """Read the contacts' CSV splits; write ``answers`` and ``report.json``."""
-    contacts = read_contest(spark, input_dir, "bank_contacts").withColumn("call_minute", parse_clock("call_time"))
+    inputs = (*CONTACT_NUMBERS, *CONTACT_CATEGORIES, parse_clock("call_time").alias("call_minute"))
+    contacts = read_contest(spark, input_dir, "bank_contacts", "contact_id", *inputs, "deposit")
     train = in_split(contacts, "train")
     encoder, top_job, second_month = side_by_side(
         spark,

@@ -8,7 +8,7 @@ import statistics
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkathlon.learning.features import FEATURES, FeatureEncoder, category_tokens
+from sparkathlon.learning.features import DENSE_PLACES, FEATURES, FeatureEncoder, category_tokens
 from sparkathlon.learning.tuning import FoldMoments, Setting
 from sparkathlon.operators.metrics import mean_absolute_error
 from sparkathlon.operators.sampling import consecutive_folds
@@ -35,7 +35,7 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> JobResult:
     train = in_split(listings, "train").where(has_price())
     encoder, folded = side_by_side(
         spark,
-        lambda: FeatureEncoder.fit(train, LISTING_NUMBERS, category_tokens(CATEGORIES)),
+        lambda: FeatureEncoder.fit(train, LISTING_NUMBERS, category_tokens(CATEGORIES), DENSE_PLACES),
         lambda: consecutive_folds(train, ["listing_id"], FOLDS),
     )
     inputs = vector_to_array(FEATURES)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import LinearSVC, MultilayerPerceptronClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkathlon.functions.hashing import DEFAULT_SEED
-from sparkathlon.learning.features import FEATURES, FeatureEncoder, category_tokens
+from sparkathlon.learning.features import DENSE_PLACES, FEATURES, FeatureEncoder, category_tokens
 from sparkathlon.learning.supervised import boosted_trees, fit_classifier, forest, logistic
 from sparkathlon.operators.metrics import accuracy, cross_entropy
 from sparkathlon.plans.job import binary_label, in_split
@@ -18,10 +20,14 @@ KEPT_FEATURES = 5
 HIDDEN_UNITS = 8
 
 
+def _fit_encoder(train: DataFrame) -> FeatureEncoder:
+    return FeatureEncoder.fit(train, CONTACT_NUMBERS, category_tokens(CONTACT_CATEGORIES), DENSE_PLACES)
+
+
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten input columns ranked by a random forest's reliance on them; a category's indicators count together."""
     train = in_split(load_table(spark, tables_dir, "bank_contacts"), "train")
-    encoder = FeatureEncoder.fit(train, CONTACT_NUMBERS, category_tokens(CONTACT_CATEGORIES))
+    encoder = _fit_encoder(train)
     learner = forest(trees=20, depth=6).setFeatureSubsetStrategy("0.5")
     model = fit_classifier(encoder.encode(train), "contact_id", binary_label("deposit"), learner).model
 
@@ -39,7 +45,7 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 def learner_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five kinds of classifier fitted on the same train contacts, ranked by their cross-entropy on the valid ones."""
     contacts = load_table(spark, tables_dir, "bank_contacts").where(F.col("deposit").isin(0, 1))
-    encoder = FeatureEncoder.fit(in_split(contacts, "train"), CONTACT_NUMBERS, category_tokens(CONTACT_CATEGORIES))
+    encoder = _fit_encoder(in_split(contacts, "train"))
     examples = materialize(encoder.encode(contacts).select("contact_id", "split", "deposit", FEATURES))
     layers = [len(encoder.sources()), HIDDEN_UNITS, 2]
     learners = {
@@ -56,6 +62,6 @@ def learner_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
         loss = cross_entropy(model.place_of("deposit"), "chances")
         return name, *scored.agg(loss, accuracy("deposit", model.most_likely("chances"))).first()
 
-    ranked = sorted(concurrently(spark, score, learners), key=lambda row: row[1] or 0.0)
+    ranked = sorted(concurrently(spark, score, learners), key=lambda row: math.inf if row[1] is None else row[1])
     rows = ((*row, place) for place, row in enumerate(ranked, 1))
     return small_table(spark, rows, "learner string, cross_entropy double, accuracy double, place int")

@@ -9,11 +9,10 @@ from sparkathlon.functions.columns import constant
 from sparkathlon.functions.numeric import flag, total
 from sparkathlon.functions.text import word_tokens
 from sparkathlon.functions.vectors import vector_to_text
-from sparkathlon.learning.features import FEATURES
+from sparkathlon.learning.features import TokenIndicators
 from sparkathlon.learning.supervised import Classifier, fit_classifier, logistic
 from sparkathlon.operators.metrics import roc_auc
 from sparkathlon.operators.reshape import name_at
-from sparkathlon.operators.tfidf import term_counter, top_terms
 from sparkathlon.plans.job import JobResult, binary_label, held_out, in_split, read_contest, run_on_export
 from sparkathlon.runtime import concurrently, materialize
 from sparkathlon.sources.answers import row_answers, summary_answers, write_answers
@@ -32,10 +31,10 @@ def count_flags(train: DataFrame) -> tuple[dict[str, int], dict[str, int]]:
     )
 
 
-def with_flag_chances(posts: DataFrame, vocabulary_size: int) -> DataFrame:
+def with_flag_chances(posts: DataFrame) -> DataFrame:
     """The held-out posts with the ``chances`` and ``truths`` of all flags. The models share one vocabulary."""
-    vocabulary = top_terms(in_split(posts, "train"), F.col("words"), vocabulary_size)
-    examples = materialize(term_counter(vocabulary, "words", FEATURES).transform(posts).drop("words"))
+    indicators = TokenIndicators.fit(in_split(posts, "train"), F.col("words"))
+    examples = materialize(indicators.encode(posts).drop("words"))
 
     def fit(name: str) -> Classifier:
         learner = logistic(penalty=1e-2, steps=20)
@@ -48,12 +47,12 @@ def with_flag_chances(posts: DataFrame, vocabulary_size: int) -> DataFrame:
     return scored.select("post_id", "split", chances.alias("chances"), F.array(*MODERATION_FLAGS).alias("truths"))
 
 
-def run(spark: SparkSession, input_dir: str, output_dir: str, vocabulary_size: int = 30_000) -> JobResult:
+def run(spark: SparkSession, input_dir: str, output_dir: str) -> JobResult:
     """Read the posts' CSV splits; write ``answers`` and ``report.json``."""
     words = F.array_distinct(word_tokens("body")).alias("words")
     posts = read_contest(spark, input_dir, "posts", "post_id", words, *MODERATION_FLAGS)
     positives, by_number = count_flags(in_split(posts, "train"))
-    scored = materialize(with_flag_chances(posts, vocabulary_size))
+    scored = materialize(with_flag_chances(posts))
 
     write_answers(
         f"{output_dir}/answers",
