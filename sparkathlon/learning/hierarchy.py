@@ -18,11 +18,13 @@ from sparkathlon.learning.kmeans import cluster_of, fit_kmeans, squared_distance
 from sparkathlon.operators.batches import to_arrow, to_matrix
 from sparkathlon.operators.encoding import numbered_values
 from sparkathlon.operators.joins import lookup, with_group_totals
+from sparkathlon.operators.ordering import running_totals
 from sparkathlon.runtime import as_table, materialize
 
 Linkage = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 MICRO_CLUSTERS = 64
+MICROS_PER_CLUSTER = 8
 CELL_ROWS = 2_048
 
 
@@ -66,7 +68,8 @@ def ward_levels(df: DataFrame, key: str, vector: ColumnOrName, levels: dict[str,
 
     K-means first condenses the rows into micro-clusters. Ward's rule needs only their sizes and means to merge them.
     """
-    centres = fit_kmeans(df, key, vector, MICRO_CLUSTERS, restarts=1, max_steps=2)
+    micros = max(MICRO_CLUSTERS, MICROS_PER_CLUSTER * max(levels.values()))
+    centres = fit_kmeans(df, key, vector, micros, restarts=1, max_steps=2)
     rows = materialize(df.withColumn("_micro", cluster_of(vector, centres)))
     found = sorted(rows.groupBy("_micro").agg(F.count("*"), F.min(key)).collect(), key=lambda micro: micro[2])
     occupied = [micro[0] for micro in found]
@@ -85,11 +88,11 @@ def ward_levels(df: DataFrame, key: str, vector: ColumnOrName, levels: dict[str,
 
 
 def agglomerate(df: DataFrame, key: str, vector: ColumnOrName, count: int, cell_rows: int = CELL_ROWS) -> DataFrame:
-    """Each ``key`` with its ``cluster``, from 0, among at most ``count`` that are merged by average cosine.
+    """Each ``key`` with its ``cluster``, from 0, among ``count`` that are merged by average cosine.
 
     This suits a ``count`` that grows with the table, where k-means would be quadratic. Every level cuts the current
     clusters into cells of similar ones, and one task per cell merges away up to half of them. Each level draws new
-    cells, so clusters that a border parted can meet later.
+    cells, so clusters that a border parted can meet later. There are fewer clusters only if fewer vectors differ.
     """
     points = df.select(key, unit_length(vector).alias("mean"))
     # Copies start as one cluster, so that they cannot flood a cell.
@@ -122,7 +125,9 @@ def _merge_within_cells(cells: DataFrame, wanted: int, remaining: int) -> DataFr
 
     def merge(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by("node")
-        quota = max(len(cell) * wanted // remaining, 1)
+        # Rounding the running total, rather than each cell's share, makes the quotas add up to what is wanted.
+        through = cell["through"][0].as_py()
+        quota = max(through * wanted // remaining - (through - len(cell)) * wanted // remaining, 1)
         nodes = cell["node"]
         means = to_matrix(cell["mean"])
         sizes = cell["size"].to_numpy()
@@ -132,5 +137,7 @@ def _merge_within_cells(cells: DataFrame, wanted: int, remaining: int) -> DataFr
 
     # A cell is small in bytes but costly, so the number of tasks is fixed rather than left to follow the bytes.
     tasks = max(cells.sparkSession.sparkContext.defaultParallelism, math.ceil(remaining / (64 * CELL_ROWS)))
-    grouped = cells.repartition(tasks, "cell", "block").groupBy("cell", "block")
+    sizes = materialize(cells.groupBy("cell", "block").count())
+    totals = materialize(running_totals(sizes, ["cell", "block"], so_far={"through": "count"}))
+    grouped = lookup(cells, totals, ["cell", "block"]).repartition(tasks, "cell", "block").groupBy("cell", "block")
     return grouped.applyInArrow(merge, "node bigint, parent bigint, mean array<double>, size double")

@@ -2,11 +2,13 @@
 
 MLlib's k-means makes one attempt, from a start that depends on partitioning, and fits one model at a time. Here
 many starts compete on a small weighted sample of each group, a lightweight coreset (Bachem, Lucic and Krause, 2018).
-Lloyd's steps then refine the winners on all rows, every group in the same scan.
+Lloyd's steps then refine the winners on all rows, every group in the same scan. Between two scans, many more steps are
+taken on a bounded number of rows near the borders, which are the only ones that a small move can reassign.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -29,6 +31,8 @@ from sparkathlon.operators.batches import (
 )
 from sparkathlon.runtime import materialize
 
+logger = logging.getLogger(__name__)
+
 # Each group's centres, one per row.
 Centres = dict[object, np.ndarray]
 
@@ -36,6 +40,10 @@ CORESET_ROWS = 2048
 RESTARTS = 12
 MAX_STEPS = 300
 SEED_CANDIDATES = 4
+# A row is near a border if its squared distance to its centre is above this share of that to the next one.
+BORDER_RATIO = 0.6
+# The most numbers of such rows that a scan brings back, over all groups.
+BORDER_CELLS = 2**17
 
 
 def squared_lengths(rows: np.ndarray) -> np.ndarray:
@@ -101,6 +109,14 @@ def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tup
     return float(weights @ squared_lengths(points - centres[labels])), centres
 
 
+def best_of_starts(
+    points: np.ndarray, weights: np.ndarray, k: int, starts: int, random: np.random.Generator
+) -> np.ndarray:
+    """The best centres that several starts find for weighted points that one process holds."""
+    attempts = (_settle(points, weights, _spread_seeds(points, weights, k, random)) for _ in range(starts))
+    return min(attempts, key=lambda attempt: np.float32(attempt[0]))[1]
+
+
 def _coreset_centres(points: DataFrame, k: int, restarts: int, seed: int) -> Centres:
     """The best of several starts on each group's coreset, one task per group.
 
@@ -132,10 +148,7 @@ def _coreset_centres(points: DataFrame, k: int, restarts: int, seed: int) -> Cen
     def compete(sample: pa.Table) -> pa.Table:
         sample = sample.sort_by("luck")
         random = np.random.default_rng(seed)
-        matrix = to_matrix(sample["vector"])
-        weights = sample["weight"].to_numpy()
-        attempts = (_settle(matrix, weights, _spread_seeds(matrix, weights, k, random)) for _ in range(restarts))
-        _, centres = min(attempts, key=lambda attempt: np.float32(attempt[0]))
+        centres = best_of_starts(to_matrix(sample["vector"]), sample["weight"].to_numpy(), k, restarts, random)
         return pa.table({"group": sample["group"][:1], "centres": [centres.tolist()]})
 
     coreset = points.mapInArrow(draw, points.withColumn("weight", F.lit(None).cast("double")).schema)
@@ -150,13 +163,45 @@ class _Step(NamedTuple):
     pull: np.ndarray
     moved: int
     farthest: tuple[float, tuple[float, ...]]
+    border: np.ndarray
 
 
-def _merge_steps(left: _Step, right: _Step) -> _Step:
-    return _Step(*add_parts(left[:3], right[:3]), max(left.farthest, right.farthest))
+def _border_rows(rows: np.ndarray, centres: np.ndarray, cells: int) -> np.ndarray:
+    """The rows that are most nearly as close to a second centre as to their own, with at most ``cells`` numbers."""
+    if len(centres) < 2 or not cells:
+        return rows[:0]
+    own, second = np.partition(squared_distances(rows, centres), 1, axis=1)[:, :2].T
+    near = np.flatnonzero(own > BORDER_RATIO * second)
+    return rows[near[np.argsort(second[near] / own[near], kind="stable")[: cells // max(centres.shape)]]]
 
 
-def _scan(points: DataFrame, centres: Centres, earlier: Centres) -> dict[object, _Step]:
+def _settle_border(step: _Step, centres: np.ndarray, means: np.ndarray) -> np.ndarray | None:
+    """The means after Lloyd's steps in which only the border rows may move; None if none of them does."""
+    if not len(step.border):
+        return None
+    settled = None
+    sizes, labels = step.sizes, nearest_centres(step.border, centres)
+    for _ in range(MAX_STEPS):
+        after = nearest_centres(step.border, means)
+        movers, left, joined = (part[after != labels] for part in (step.border, labels, after))
+        sizes = sizes + np.bincount(joined, minlength=len(means)) - np.bincount(left, minlength=len(means))
+        if not len(movers) or not sizes.all():
+            break
+        gained, lost = (sums_by_label(movers - means[side], side, len(means)) for side in (joined, left))
+        settled = means = means + (gained - lost) / sizes[:, None]
+        labels = after
+    return settled
+
+
+def _scan(points: DataFrame, centres: Centres, earlier: Centres, border_cells: int) -> dict[object, _Step]:
+    def merge(left: dict[object, _Step], right: dict[object, _Step]) -> dict[object, _Step]:
+        for key, step in right.items():
+            if other := left.get(key):
+                border = _border_rows(np.vstack([other.border, step.border]), centres[key], border_cells)
+                step = _Step(*add_parts(other[:3], step[:3]), max(other.farthest, step.farthest), border)
+            left[key] = step
+        return left
+
     def summarise(batch: pa.RecordBatch) -> dict[object, _Step]:
         matrix = to_matrix(batch["vector"])
         steps = {}
@@ -170,10 +215,11 @@ def _scan(points: DataFrame, centres: Centres, earlier: Centres) -> dict[object,
                 gaps = squared_lengths(offsets)
                 farthest = (float(gaps.max()), tuple(members[gaps.argmax()].tolist()))
                 sizes = np.bincount(labels, minlength=count)
-                steps[key] = _Step(sizes, sums_by_label(offsets, labels, count), moved, farthest)
+                border = _border_rows(members, centres[key], border_cells)
+                steps[key] = _Step(sizes, sums_by_label(offsets, labels, count), moved, farthest, border)
         return steps
 
-    return fold_batches(points, summarise, merge_by_key(_merge_steps))
+    return fold_batches(points, summarise, merge)
 
 
 def refine_centres(
@@ -187,10 +233,12 @@ def refine_centres(
     done = {}
     centres = dict(centres)
     earlier = {}
+    # A caller who allows few steps or some movement wants only a rough fit.
+    is_exact = not moved_share and max_steps >= MAX_STEPS
     for _ in range(max_steps):
         if not centres:
             break
-        for key, step in _scan(points, centres, earlier).items():
+        for key, step in _scan(points, centres, earlier, is_exact * BORDER_CELLS // len(centres)).items():
             occupied = step.sizes > 0
             means = centres[key][occupied] + step.pull[occupied] / step.sizes[occupied, None]
             if key in earlier and step.moved <= moved_share * step.sizes.sum():
@@ -202,9 +250,15 @@ def refine_centres(
             elif not occupied.all():
                 earlier.pop(key, None)
                 centres[key] = means
+            elif (settled := _settle_border(step, centres[key], means)) is not None:
+                earlier.pop(key, None)
+                centres[key] = settled
             else:
                 earlier[key] = centres[key]
                 centres[key] = means
+    if centres:
+        level = logging.WARNING if max_steps >= MAX_STEPS else logging.INFO
+        logger.log(level, "the centres of %d groups were still moving after %d scans", len(centres), max_steps)
     return {**done, **centres}
 
 

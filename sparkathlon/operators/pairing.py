@@ -10,26 +10,25 @@ from pyspark.sql import functions as F
 
 from sparkathlon.operators.joins import lookup
 from sparkathlon.operators.ordering import first_per_group
-from sparkathlon.runtime import materialize
+from sparkathlon.runtime import as_table
 
-TASK_PAIRS = 20_000
+TASK_PAIRS = 200_000
+MAX_PARTS = 16
 
 
 def pair_greedily(pairs: DataFrame, left: str, right: str, score: str, task_pairs: int = TASK_PAIRS) -> DataFrame:
     """The distinct pairs that one gets by always taking the best whose two items are still free; ties by smaller ids.
 
     With positive scores this reaches at least half the best total. A pair that is the best of both its items is sure
-    to be taken, so all those are taken at once (Preis, 1999), again and again. The last few pairs go to one task.
+    to be taken, so each step takes all those at once (Preis, 1999). On a chain of rising scores that is one pair. So the
+    step also goes through the ``task_pairs`` best of the rest in order, and thus always settles at least that many.
     """
     best_first = [-F.col(score), left, right]
-    taken = []
-    pairs = materialize(pairs.select(left, right, score))
-    while pairs.count() > task_pairs:
-        of_left, of_right = (first_per_group(pairs, best_first, [side]) for side in (left, right))
-        taken.append(materialize(of_left.join(of_right, [left, right], "left_semi")))
+
+    def still_free(open_pairs: DataFrame, chosen: DataFrame) -> DataFrame:
         for side in (left, right):
-            pairs = lookup(pairs, taken[-1].select(side), side, "left_anti")
-        pairs = materialize(pairs.select(left, right, score))
+            open_pairs = lookup(open_pairs, chosen.select(side), side, "left_anti")
+        return as_table(open_pairs.select(left, right, score))
 
     def one_by_one(rest: pa.Table) -> pa.Table:
         chosen, lefts, rights = [], set(), set()
@@ -40,4 +39,16 @@ def pair_greedily(pairs: DataFrame, left: str, right: str, score: str, task_pair
                 rights.add(pair[right])
         return pa.Table.from_pylist(chosen, rest.schema)
 
-    return reduce(DataFrame.unionByName, taken, pairs.groupBy().applyInArrow(one_by_one, pairs.schema))
+    pairs = as_table(pairs.select(left, right, score).dropna())
+    taken = []
+    while True:
+        of_left, of_right = (first_per_group(pairs, best_first, [side]) for side in (left, right))
+        taken.append(as_table(of_left.join(of_right, [left, right], "left_semi")))
+        pairs = still_free(pairs, taken[-1])
+        best = pairs.orderBy(*best_first).limit(task_pairs)
+        taken.append(as_table(best.groupBy().applyInArrow(one_by_one, pairs.schema)))
+        if pairs.count() <= task_pairs:
+            return reduce(DataFrame.unionByName, taken)
+        pairs = still_free(pairs, taken[-1])
+        if len(taken) >= MAX_PARTS:
+            taken = [as_table(reduce(DataFrame.unionByName, taken))]

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
+from sparkathlon.learning import kmeans
 from sparkathlon.learning.density import dbscan
 from sparkathlon.learning.hierarchy import agglomerate, merge_clusters, ward_linkage
 from sparkathlon.learning.kmeans import fit_kmeans, fit_kmeans_by_group
@@ -60,3 +63,18 @@ def test_agglomeration_finds_groups_across_cells(spark):
     clusters = by_id(agglomerate(as_table(spark, vectors), "id", "vector", 40, cell_rows=100)).cluster
     assert set(clusters) == set(range(40))
     assert (clusters.groupby(truth).nunique() == 1).all()
+
+
+def test_agglomeration_in_many_cells_gives_exactly_the_wanted_count(spark):
+    points = as_table(spark, np.random.default_rng(3).normal(size=(700, 8)))
+    assert set(by_id(agglomerate(points, "id", "vector", 401, cell_rows=60)).cluster) == set(range(401))
+
+
+def test_kmeans_settles_on_unclustered_points_in_few_scans(spark):
+    points = spark.range(200_000).selectExpr("id", "array(hash(id) / 2e9, hash(id, 1) / 2e9) AS vector")
+    with patch.object(kmeans, "_scan", wraps=kmeans._scan) as scan:
+        centres = fit_kmeans(points, "id", "vector", 5)
+    vectors = np.stack(points.toPandas().vector)
+    labels = kmeans.nearest_centres(vectors, centres)
+    assert scan.call_count <= 15
+    assert centres == pytest.approx(np.array([vectors[labels == one].mean(axis=0) for one in range(5)]), abs=1e-9)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
+from sparkathlon.operators import pairing
 from sparkathlon.operators.pairing import pair_greedily
 from tests.brute_force import greedy_pairs
 from tests.support import assert_same_rows
@@ -11,3 +14,11 @@ def test_pairing_with_a_hot_item_and_tied_scores(spark):
     columns = "IF(id % 3 = 0, 0, id % 101) AS a", "id div 4 AS b", "hash(id) % 5 AS score"
     pairs = spark.range(600).selectExpr(*columns).groupBy("a", "b").max("score").toDF("a", "b", "score")
     assert_same_rows(pair_greedily(pairs, "a", "b", "score", task_pairs=60), greedy_pairs(pairs.collect()))
+
+
+def test_a_chain_of_rising_scores_takes_few_steps(spark):
+    chain = spark.range(20_100).selectExpr("id div 2 AS a", "(id + 1) div 2 AS b", "id AS score")
+    every_other = chain.where("score % 2 = 1").collect()
+    with patch.object(pairing, "first_per_group", wraps=pairing.first_per_group) as bests:
+        assert_same_rows(pair_greedily(chain, "a", "b", "score", task_pairs=12_000), every_other)
+    assert bests.call_count == 2 * 2
