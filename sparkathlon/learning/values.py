@@ -2,7 +2,8 @@
 
 Plain value iteration would need one shuffle for every sweep, and over a thousand sweeps at a discount of 0.99. Here
 states are cut into blocks of bounded size. In each round one task per block sweeps until its own states settle,
-holding all other values fixed, and Spark carries the new values over the edges between blocks.
+holding all other values fixed, and Spark carries the new values over the edges between blocks. A round starts from
+the mix of the last few results whose changes cancel best (Anderson, 1965), which removes the slow part of the error.
 """
 
 from __future__ import annotations
@@ -15,18 +16,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkathlon.functions.numeric import is_finite
-from sparkathlon.operators.joins import lookup, with_group_totals
+from sparkathlon.functions.numeric import is_finite, total
+from sparkathlon.operators.batches import to_arrow, to_matrix
+from sparkathlon.operators.joins import broadcast_limit, lookup, measured_bytes, salted_join, with_group_totals
 from sparkathlon.operators.ordering import running_totals
 from sparkathlon.runtime import as_table, materialize, partitions_for
 
-BLOCK_EDGES = (50_000, 2_000_000)
+BLOCK_EDGES = (500, 2_000_000)
 MAX_ROUNDS = 10_000
+MIXED_ROUNDS = 10
+# Without cycles between blocks, a few rounds settle everything exactly, so mixing starts only after these.
+PLAIN_ROUNDS = 3
 # Changes below this share of a value are rounding noise.
 ROUNDING = 1e-13
 
 _ACTION = ["current_state", "action_no"]
-_VALUES = "block bigint, state_id bigint, state_value double, actions_tried int, best_action int, change double"
+_VALUES = (
+    "block bigint, state_id bigint, state_value double, actions_tried int, best_action int, change double, "
+    "results array<double>, steps array<double>"
+)
 
 
 @dataclass(frozen=True)
@@ -69,20 +77,52 @@ def optimal_values(
 
     # A round shrinks the error by the discount at least, so a change this small proves the tolerance.
     enough = tolerance * (1 - discount) / 2
-    terms = fixed
-    values = blocks.select("block", F.col("current_state").alias("state_id"), F.lit(0.0).alias("state_value"))
+    nothing = F.array().cast("array<double>")
+    start = blocks.select("block", F.col("current_state").alias("state_id"), F.lit(0.0).alias("state_value"))
+    is_small = measured_bytes(start) <= broadcast_limit(start)
+    start, terms = start.withColumns({"results": nothing, "steps": nothing}), fixed
+    products = np.zeros((0, 0))
+    least, best_round, best = math.inf, 0, None
     for rounds in range(1, MAX_ROUNDS + 1):
-        values = as_table(_settle_blocks(terms, values, discount, enough * (1 - discount) / 2))
-        change = values.agg(F.max("change")).first()[0] or 0.0
+        values = as_table(_settle_blocks(terms, start, discount, enough * (1 - discount) / 2))
+        change, products = _progress(values, products[: MIXED_ROUNDS - 1, : MIXED_ROUNDS - 1])
         if change <= enough:
             break
-        terms = fixed.unionByName(_inflow(crossing, values, discount), allowMissingColumns=True)
+        if change < least:
+            least, best_round, best = change, rounds, values
+        elif rounds >= best_round + MIXED_ROUNDS:
+            # Mixing has stopped helping. A plain round from the best values so far is sure to improve on them.
+            values, products = best, np.zeros((0, 0))
+        start = _mixed(values, products if rounds >= PLAIN_ROUNDS else products[:1, :1])
+        terms = fixed.unionByName(_inflow(crossing, start, discount, is_small), allowMissingColumns=True)
     else:
         raise RuntimeError(f"state values still change by {change} after {MAX_ROUNDS} rounds")
 
     ends = placed.where(F.isnull("next_block")).select(F.col("next_state").alias("state_id")).distinct()
     ends = ends.withColumns({"state_value": F.lit(0.0), "actions_tried": F.lit(0)})
-    return StateValues(values.drop("block", "change").unionByName(ends, allowMissingColumns=True), rounds, change)
+    found = values.select("state_id", "state_value", "actions_tried", "best_action")
+    return StateValues(found.unionByName(ends, allowMissingColumns=True), rounds, change)
+
+
+def _progress(values: DataFrame, earlier: np.ndarray) -> tuple[float, np.ndarray]:
+    """The values' largest change, and the inner products of their last steps, newest first."""
+    steps = F.col("steps")
+    sums = (F.sum(steps[0] * steps[age]) for age in range(len(earlier) + 1))
+    change, *newest = values.agg(*map(F.zeroifnull, (F.max("change"), *sums))).first()
+    products = np.pad(earlier, (1, 0))
+    products[0] = products[:, 0] = newest
+    return change, products
+
+
+def _mixed(values: DataFrame, products: np.ndarray) -> DataFrame:
+    """Replace each value by the mix of its last results, with weights that sum to 1, whose mixed step is shortest."""
+    if len(products) < 2:
+        return values
+    lengths = np.sqrt(products.diagonal())
+    weights = np.linalg.solve(products / np.outer(lengths, lengths) + 1e-10 * np.eye(len(lengths)), 1 / lengths) / lengths
+    results = F.col("results")
+    pulls = ((results[age] - results[0]) * weight for age, weight in enumerate((weights / weights.sum()).tolist()))
+    return values.withColumn("state_value", results[0] + total(pulls))
 
 
 def _state_blocks(edges: DataFrame, block_edges: tuple[int, int]) -> DataFrame:
@@ -94,9 +134,10 @@ def _state_blocks(edges: DataFrame, block_edges: tuple[int, int]) -> DataFrame:
     return materialize(through.select("current_state", F.expr(f"(through - count) div {size}").alias("block")))
 
 
-def _inflow(crossing: DataFrame, values: DataFrame, discount: float) -> DataFrame:
+def _inflow(crossing: DataFrame, values: DataFrame, discount: float, is_small: bool) -> DataFrame:
     """What each action gains from the current values of states in other blocks."""
-    reached = lookup(crossing, values.select(F.col("state_id").alias("next_state"), "state_value"), "next_state")
+    values, on = values.select(F.col("state_id").alias("next_state"), "state_value"), ["next_state"]
+    reached = crossing.join(F.broadcast(values), on) if is_small else salted_join(crossing, values, on, "inner")
     gain = discount * F.sum(F.col("probability") * F.col("state_value"))
     return reached.groupBy("block", *_ACTION).agg(gain.alias("gain"))
 
@@ -132,8 +173,10 @@ def _settle_blocks(terms: DataFrame, values: DataFrame, discount: float, enough:
             "best_action": actions[firsts][np.lexsort((-worths, owners))[first_actions]],
             "change": np.maximum(np.abs(current - start) - ROUNDING * np.abs(current).max(), 0),
         }
+        for name, newest in (("results", current), ("steps", current - start)):
+            columns[name] = to_arrow(np.column_stack([newest, to_matrix(values[name])[:, : MIXED_ROUNDS - 1]]))
         return pa.table(columns)
 
     # Both sides descend from one table. The alias gives this side's key an identity of its own.
-    own = values.select(F.col("block").alias("block"), "state_id", "state_value")
+    own = values.select(F.col("block").alias("block"), "state_id", "state_value", "results", "steps")
     return terms.groupBy("block").cogroup(own.groupBy("block")).applyInArrow(settle, _VALUES)
