@@ -1,10 +1,13 @@
 """Fits that outliers cannot spoil, by random sample consensus (Fischler and Bolles, 1981).
 
-Hypotheses come from a fixed-size sample. All of them are then judged on the whole table in a single scan.
+A surface, which most rows follow, is guessed from a fixed-size sample. A hidden subspace, which few rows follow, is
+guessed on the executors from all rows. The hypotheses are then judged on the whole table, all in the same scan.
 """
 
 from __future__ import annotations
 
+import logging
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,14 +17,18 @@ from pyspark.sql import functions as F
 
 from sparkathlon.functions.columns import ColumnOrName, as_column
 from sparkathlon.functions.hashing import DEFAULT_SEED, random_share
-from sparkathlon.learning.kmeans import squared_lengths
+from sparkathlon.learning.kmeans import squared_distances, squared_lengths
 from sparkathlon.operators.batches import add_parts, fold_batches, row_chunks, to_matrix
 from sparkathlon.operators.moments import Moments, PrincipalComponents
-from sparkathlon.runtime import materialize, spread
+from sparkathlon.runtime import materialize, partitions_for
+
+logger = logging.getLogger(__name__)
 
 SAMPLE_ROWS = 1_024
 SURFACE_TRIALS = 1_000
-SUBSPACE_TRIALS = 2_000
+SUBSPACE_TRIALS = 50_000
+SEARCH_ROWS = 256
+NEAR_ROWS = 24
 FINALISTS = 16
 POLISH_STEPS = 2
 MAX_CONCENTRATION_STEPS = 20
@@ -134,19 +141,78 @@ def _closest_rows(rows: DataFrame, members: np.ndarray, rank: int, count: int) -
     return fold_batches(rows, summarise, merge)
 
 
+def _flattest_sets(
+    points: np.ndarray, rank: int, passes: int, random: np.random.Generator
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per pass and point, ``rank + 2`` of the points that nearly share a subspace, and the squared sine that they lack.
+
+    Only ``rank`` of them are drawn, every other time from the point's near neighbours. Seen from the flat through
+    those, all further points of a common subspace lie in one direction, so sorting by direction brings two together.
+    """
+    trials = np.arange(len(points))[:, None]
+    by_nearness = np.argsort(squared_distances(points, points), axis=1)[:, 1:]
+    found = []
+    for turn in range(passes):
+        pool = by_nearness[:, :NEAR_ROWS] if turn % 2 else by_nearness
+        drawn = np.hstack([trials, random.permuted(pool, axis=1)[:, : rank - 1]])
+        across = np.linalg.svd(points[drawn] - points[trials])[2][:, rank - 1 :].mT
+        directions = points @ across - points[trials] @ across
+        directions[trials, drawn] = 0
+        directions /= np.sqrt(np.einsum("tpd,tpd->tp", directions, directions))[..., None] + np.finfo(float).tiny
+        order = np.argsort(np.abs(directions[..., 0]), axis=1)
+        directions = directions[trials, order]
+        lacking = 1 - np.einsum("tpd,tpd->tp", directions[:, 1:], directions[:, :-1]) ** 2
+        pairs = order[trials, lacking.argmin(axis=1)[:, None] + [0, 1]]
+        found.append((lacking.min(axis=1), points[np.hstack([drawn, pairs])]))
+    return found
+
+
+def _subspace_hypotheses(rows: DataFrame, rank: int, passes: int, seed: int) -> np.ndarray:
+    """The flattest sets of rows that the tasks find, each searching all its own rows a few hundred at a time."""
+
+    def flattest(*found: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        lacking, members = map(np.concatenate, zip(*found))
+        best = np.argsort(lacking, kind="stable")[: 16 * FINALISTS]
+        return lacking[best], members[best]
+
+    def search(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        random = np.random.default_rng(seed)
+        distinct = random.permutation(np.unique(to_matrix(batch["row"]), axis=0))
+        best = np.ones(1), np.resize(distinct, (1, rank + 2, distinct.shape[1]))
+        for points in np.array_split(distinct, max(len(distinct) // SEARCH_ROWS, 1)):
+            if len(points) >= rank + 2:
+                best = flattest(best, *_flattest_sets(points, rank, passes, random))
+        return best
+
+    return fold_batches(rows, search, flattest)[1]
+
+
 def fit_hidden_subspace(
-    df: DataFrame, key: str, vector: ColumnOrName, size: int, rank: int, count: int, seed: int = DEFAULT_SEED
+    df: DataFrame,
+    key: str,
+    vector: ColumnOrName,
+    size: int,
+    rank: int,
+    count: int,
+    trials: int = SUBSPACE_TRIALS,
+    seed: int = DEFAULT_SEED,
 ) -> PrincipalComponents:
     """An affine subspace of dimension ``rank`` that some ``count`` rows lie as close to as can be found.
 
-    Subspaces through random rows are judged by their closest rows in the whole table. The best ones are then refitted
-    on those rows for as long as that brings rows closer, as in least trimmed squares
-    (Rousseeuw and Van Driessen, 2006).
+    Every row starts at least two of the ``trials``. The flattest sets are judged by their closest rows in the whole
+    table, and the best are refitted on those rows for as long as that brings rows closer, as in least trimmed squares
+    (Rousseeuw and Van Driessen, 2006). A subspace with under 2% of the rows may well be missed; that is logged.
     """
-    rows = materialize(spread(df.select(F.col(key).alias("key"), as_column(vector).alias("row")), "key"))
-    if not len(sample := _sampled_rows(rows, seed)):
+    rows = df.select(F.col(key).alias("key"), as_column(vector).alias("row"))
+    if not (total := rows.count()):
         return PrincipalComponents.of(Moments.empty(size), rank)
-    members = _subsets(sample, rank + 1, SUBSPACE_TRIALS, seed)
+    tasks = partitions_for(df.sparkSession, total, SEARCH_ROWS, 1_000 * SEARCH_ROWS)
+    rows = materialize(rows.repartition(tasks, "key").sortWithinPartitions("key"))
+    passes = max(math.ceil(trials / max(total, SEARCH_ROWS)), 2)
+    miss = math.exp(-passes * total / 2 * min(count / total, 1) ** rank)
+    if miss > 0.05:
+        logger.warning("blind draws miss a subspace of only %d of these rows by a chance of %.2f or more", count, miss)
+    members = _subspace_hypotheses(rows, rank, passes, seed)
     reached = np.inf
     for _ in range(MAX_CONCENTRATION_STEPS):
         closest = _closest_rows(rows, members, rank, count)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkathlon.functions.numeric import is_finite
 from sparkathlon.learning.robust import fit_hidden_subspace
 from sparkathlon.operators.moments import PrincipalComponents, vector_moments
 from sparkathlon.operators.ordering import top_rows
 from sparkathlon.operators.scaling import Standardiser
-from sparkathlon.sources.tables import MEASUREMENTS, load_table
+from sparkathlon.runtime import materialize
+from sparkathlon.sources.tables import CHANNELS, MEASUREMENTS, load_table
 
 RANK = 3
 CLOSEST_ROWS = 20
@@ -36,3 +38,13 @@ def hidden_subspace_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     readings = _standardised_readings(spark, tables_dir)
     subspace = fit_hidden_subspace(readings, "reading_id", "vector", len(MEASUREMENTS), RANK, CLOSEST_ROWS)
     return _closest_to(readings, subspace)
+
+
+def hidden_channel_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twenty receiver readings that share a three-dimensional subspace, and so come from one source.
+
+    Equal readings count once, under their smallest id, since any number of dead ones would share every subspace.
+    """
+    complete = load_table(spark, tables_dir, "channel_readings").where(is_finite(*CHANNELS))
+    readings = materialize(complete.groupBy(F.array(*CHANNELS).alias("vector")).agg(F.min("reading_id").alias("reading_id")))
+    return _closest_to(readings, fit_hidden_subspace(readings, "reading_id", "vector", len(CHANNELS), RANK, CLOSEST_ROWS))
