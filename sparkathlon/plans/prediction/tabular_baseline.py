@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType, StringType
+from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from sparkathlon.functions.hashing import seeded_share
 from sparkathlon.functions.numeric import finite_or_null, log_scale, undo_log_scale
 from sparkathlon.functions.text import word_tokens
-from sparkathlon.learning.features import FeatureEncoder, category_tokens, list_tokens
-from sparkathlon.learning.supervised import boosted_regressor, boosted_trees, fit_classifier, fit_regressor, forest
+from sparkathlon.functions.vectors import vector_to_columns
+from sparkathlon.learning.boosting import Boosting
+from sparkathlon.learning.features import category_tokens
+from sparkathlon.learning.tabular import boost_table, calendar_inputs
 from sparkathlon.operators import metrics
 from sparkathlon.operators.reshape import columns_of_type
 from sparkathlon.plans.job import (
@@ -24,11 +26,10 @@ from sparkathlon.plans.job import (
     read_any_contest,
     write_predictions,
 )
-from sparkathlon.runtime import materialize
-from sparkathlon.sources.delimited import export_splits
+from sparkathlon.sources.delimited import export_splits, write_csv
 from sparkathlon.sources.tables import load_table
 
-TASKS = ("classify", "regress", "regress-log")
+TASK_LOSSES = {"classify": "softmax", "regress": "squared", "regress-absolute": "absolute", "regress-log": "squared"}
 VALID_SHARE = 0.2
 
 _KEY, _TARGET = "_key", "_target"
@@ -42,35 +43,22 @@ def with_valid_split(rows: DataFrame, key: str) -> DataFrame:
     return rows.withColumn("split", F.when(is_held_out, "valid").otherwise(F.col("split")))
 
 
-def fit_encoder_by_type(inputs: DataFrame, texts: Sequence[str]) -> FeatureEncoder:
-    """Numbers are scaled, ``texts`` give their words, and all other strings and booleans are categories."""
-    categories = columns_of_type(inputs.drop(*texts), StringType, BooleanType)
-    tokens = F.concat(category_tokens(categories), *(list_tokens(name, word_tokens(name)) for name in texts))
-    return FeatureEncoder.fit(inputs, columns_of_type(inputs, NumericType), tokens)
+def inputs_by_type(inputs: DataFrame, texts: Sequence[str]) -> tuple[list[Column], list[Column]]:
+    """The numbers with the parts of dates and times; and the tokens: words of ``texts``, values of other strings."""
+    times = columns_of_type(inputs, DateType, TimestampType, TimestampNTZType)
+    numbers = [*map(F.col, columns_of_type(inputs, NumericType, BooleanType))]
+    numbers += [part for name in times for part in calendar_inputs(name)]
+    categories = columns_of_type(inputs.drop(*texts), StringType)
+    return numbers, [*(category_tokens([name]) for name in categories), *map(word_tokens, texts)]
 
 
-def _classify(examples: DataFrame, trees: int, depth: int) -> tuple[DataFrame, dict]:
-    train = in_split(examples, "train")
-    is_binary = train.agg(F.count_distinct(_TARGET)).first()[0] <= 2
-    # A forest's trees do not correct each other, so it needs more and deeper ones.
-    learner = boosted_trees(trees, depth) if is_binary else forest(4 * trees, 2 * depth)
-    scored = fit_classifier(train, _KEY, _TARGET, learner).with_prediction(held_out(examples), "predicted")
-    scored = materialize(scored.select(_KEY, "split", "predicted", _TARGET))
-    return scored, metrics.classification_summary(in_split(scored, "valid"), _TARGET, "predicted")
-
-
-def _regress(examples: DataFrame, trees: int, depth: int, logarithmic: bool) -> tuple[DataFrame, dict]:
-    fitted = log_scale(_TARGET) if logarithmic else F.col(_TARGET)
-    model = fit_regressor(in_split(examples, "train"), _KEY, fitted, boosted_regressor(trees, depth), "fitted")
-    predicted = (undo_log_scale("fitted") if logarithmic else F.col("fitted")).alias("predicted")
-    scored = materialize(model.transform(held_out(examples)).select(_KEY, "split", predicted, _TARGET))
-    valid = in_split(scored, "valid").where(finite_or_null(_TARGET).isNotNull())
-    errors = valid.agg(
+def _errors(valid: DataFrame) -> dict:
+    errors = valid.where(finite_or_null(_TARGET).isNotNull()).agg(
         metrics.mean_absolute_error(_TARGET, "predicted").alias("mean_absolute_error"),
         F.sqrt(metrics.mean_squared_error(_TARGET, "predicted")).alias("rmse"),
         metrics.r_squared(_TARGET, "predicted").alias("r2"),
     )
-    return scored, errors.first().asDict()
+    return errors.first().asDict()
 
 
 def run(
@@ -82,30 +70,36 @@ def run(
     task: str = "classify",
     texts: Sequence[str] = (),
     exclude: Sequence[str] = (),
-    trees: int = 10,
-    depth: int = 4,
+    trees: int = 300,
+    depth: int = 5,
     separator: str = ",",
 ) -> JobResult:
     """Read CSV splits with any columns; write boosted trees' ``predictions`` and ``report.json``.
 
-    ``task`` is classify, regress or regress-log, the last for a target that is skewed and not negative.
-    More than two classes are learned by a random forest.
+    ``task`` is classify, regress, regress-absolute or regress-log, the last for a target that is skewed and not
+    negative. Classes also get their ``probabilities`` written. The valid rows choose how many of the trees are kept.
     """
-    if task not in TASKS:
-        raise ValueError(f"unknown task {task!r}; choose from {TASKS}")
+    if task not in TASK_LOSSES:
+        raise ValueError(f"unknown task {task!r}; choose from {', '.join(TASK_LOSSES)}")
     rows = read_any_contest(spark, input_dir, exclude, separator)
     roles = {plain_name(key): _KEY, plain_name(target): _TARGET}
     if absent := sorted(roles.keys() - set(rows.columns)):
         raise ValueError(f"the train files have no columns {absent}")
     rows = with_valid_split(rows.withColumnsRenamed(roles), _KEY)
-    inputs = in_split(rows, "train").drop(_KEY, _TARGET, "split")
-    examples = fit_encoder_by_type(inputs, [plain_name(name) for name in texts]).encode(rows)
+    inputs = inputs_by_type(rows.drop(_KEY, _TARGET, "split"), [plain_name(name) for name in texts])
+    learned = log_scale(_TARGET) if task == "regress-log" else _TARGET
+    fit = boost_table(rows, _KEY, learned, Boosting(TASK_LOSSES[task], trees, depth), *inputs)
+    scored = fit.rows.withColumn("predicted", undo_log_scale("predicted")) if task == "regress-log" else fit.rows
+
+    valid = in_split(scored, "valid")
+    outputs = [F.col(_KEY).alias(key), "split", "predicted"]
+    write_predictions(scored, output_dir, outputs[0], F.col("predicted").alias(target), separator=separator)
     if task == "classify":
-        scored, figures = _classify(examples, trees, depth)
-    else:
-        scored, figures = _regress(examples, trees, depth, logarithmic=task == "regress-log")
-    write_predictions(scored, output_dir, F.col(_KEY).alias(key), F.col("predicted").alias(target), separator=separator)
-    return JobResult(scored.drop(_TARGET).withColumnRenamed(_KEY, key), {"valid": figures}).reported(output_dir)
+        chances = vector_to_columns("probabilities", [f"{target}_{name}" for name in fit.classes])
+        write_csv(in_split(scored, "test").select(outputs[0], *chances), f"{output_dir}/probabilities", separator)
+        outputs.append("probabilities")
+    figures = metrics.classification_summary(valid, _TARGET, "predicted") if task == "classify" else _errors(valid)
+    return JobResult(scored.select(*outputs), {"trees": len(fit.model.trees), "valid": figures}).reported(output_dir)
 
 
 def tabular_baseline_job(spark: SparkSession, tables_dir: str) -> DataFrame:

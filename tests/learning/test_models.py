@@ -12,10 +12,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sparkathlon.learning.assignment import best_assignment, best_relabelling
-from sparkathlon.learning.features import FeatureEncoder, category_tokens
+from sparkathlon.learning.boosting import Boosting
+from sparkathlon.learning.features import SPARSE_PLACES, FeatureEncoder, as_features, category_tokens
 from sparkathlon.learning.linear import LinearModel, StoredModel, fit_least_absolute
 from sparkathlon.learning.robust import fit_hidden_subspace, fit_robust_surface
 from sparkathlon.learning.supervised import fit_classifier, fit_regressor, logistic, ridge_regressor
+from sparkathlon.learning.tabular import boost_table
 from sparkathlon.learning.values import optimal_values
 from sparkathlon.operators.moments import Moments
 from sparkathlon.runtime import small_table
@@ -45,11 +47,22 @@ def test_state_values_settle_across_blocks(spark):
         assert best is None if own.empty else own[best] == pytest.approx(value, abs=1e-3)
 
 
-def test_a_cycle_between_blocks_takes_many_rounds_without_slowing_down(spark):
+def test_a_cycle_between_blocks_settles_in_a_few_steps(spark, no_broadcasts):
     log = small_table(spark, [(0, 0, 1.0, 1), (1, 0, 1.0, 0)], SCHEMAS["state_transitions"])
-    solved = optimal_values(log, 0.7, 1e-3, block_edges=(1, 1))
-    assert solved.rounds > 24
-    assert [row.state_value for row in solved.rows.collect()] == pytest.approx([1 / 0.3] * 2, abs=1e-3)
+    solved = optimal_values(log, 0.99, 1e-3, block_edges=(1, 1))
+    assert solved.rounds <= 8
+    assert [row.state_value for row in solved.rows.collect()] == pytest.approx([100] * 2, abs=1e-3)
+
+
+def test_a_random_log_without_end_states_settles_in_four_blocks(spark):
+    random = np.random.default_rng(1)
+    targets, rewards = random.integers(2_000, size=(2_000, 3, 10)), random.normal(size=(2_000, 3, 10))
+    moves = ((*move[:2], rewards[move], targets[move]) for move in np.ndindex(targets.shape))
+    solved = optimal_values(small_table(spark, moves, SCHEMAS["state_transitions"]), 0.99, 1e-3, (15_000, 15_000))
+    values = np.zeros(2_000)
+    for _ in range(2_000):
+        values = (rewards + 0.99 * values[targets]).mean(axis=2).max(axis=1)
+    assert solved.rounds <= 30 and by_id(solved.rows).state_value.values == pytest.approx(values, abs=1e-3)
 
 
 def test_a_robust_surface_ignores_outliers(spark):
@@ -73,7 +86,7 @@ def test_a_planted_plane_is_found(spark):
 
 def test_least_absolute_error_follows_the_median(spark):
     rows = spark.range(1000).selectExpr("array(id / 100) AS vector", "id / 50 + IF(id % 5 = 0, 30, 0) AS y")
-    model = fit_least_absolute(rows, "vector", "y", 1, ridge=0.0)
+    model = fit_least_absolute(rows.select(as_features(F.col("vector"), 1), "y"), "y", ridge=0.0)
     assert (model.weights.item(), model.intercepts.item()) == pytest.approx((2, 0), abs=0.2)
 
 
@@ -115,3 +128,33 @@ def test_learners_survive_one_class_or_none(spark, count, label, chance):
     asked = fit_regressor(train, "id", "y", ridge_regressor(), "estimate").transform(asked)
     scored = classifier.with_chance_of(classifier.with_prediction(asked, "label"), "chance")
     assert_same_rows(scored.select("label", "chance", "estimate"), [(label, chance, chance)])
+
+
+def test_relabelling_many_clusters_and_classes(spark):
+    cells = [(one, (one + step) % 1_500, 10 - step) for one in range(1_500) for step in range(3)] + [(0, 5, 11)]
+    classes, agreeing = best_relabelling(small_table(spark, cells, "truth int, predicted int, rows bigint"))
+    assert classes == {one: one for one in range(1_500)} and agreeing == 15_000
+
+
+@pytest.fixture
+def rare_levels(spark):
+    """Only 5,000 rare levels tell the label; 600 more frequent ones say nothing."""
+    rare = spark.range(30_000).selectExpr("id", "id % 5000 AS level", "int(hash(id % 5000) > 0) AS y")
+    frequent = spark.range(-9_000, 0).selectExpr("id", "id % 600 - 1 AS level", "int(hash(id) > 0) AS y")
+    return rare.union(frequent).selectExpr("*", "0.0D AS x", "IF(id < 25000, 'train', 'valid') AS split")
+
+
+@pytest.mark.parametrize("places, least", [(SPARSE_PLACES, 0.99), (4_096, 0.9)])
+def test_rare_levels_reach_a_linear_model(rare_levels, places, least):
+    train = rare_levels.where("split = 'train'")
+    encoder = FeatureEncoder.fit(train, ["x"], category_tokens(["level"]), places)
+    model = fit_classifier(encoder.encode(train), "id", "y", logistic(penalty=1e-5))
+    scored = model.with_prediction(encoder.encode(rare_levels.where("split = 'valid'")), "guess")
+    assert scored.selectExpr("avg(int(guess = y))").first()[0] > least
+
+
+def test_rare_levels_reach_trees_that_are_grown_on_samples(rare_levels):
+    settings = Boosting("softmax", depth=2, stage_trees=5, sample_rows=500)
+    fit = boost_table(rare_levels, "id", "y", settings, ["x"], [category_tokens(["level"])])
+    assert fit.rows.selectExpr("avg(int(predicted != y))").first()[0] == fit.model.valid_error < 0.01
+    assert len(fit.model.trees) < 30
