@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 
 class Pattern(NamedTuple):
-    """``bins`` equal bins. Each holds, in order, ``count`` items of ``length`` for every (length, count) of ``runs``."""
+    """``bins`` equal bins. Each holds, in order, the given count of items for every (length, count) of ``runs``."""
 
     runs: tuple[tuple[int, int], ...]
     bins: int

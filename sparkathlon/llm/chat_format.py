@@ -44,12 +44,16 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
     in_order = F.sort_array(F.collect_list(F.struct("turn", role, text)))
-    escaped = F.transform(in_order, lambda turn: F.struct(*(escape(turn[name]).alias(name) for name in ("role", "text"))))
+    escaped = F.transform(in_order, lambda turn: _turn(escape(turn["role"]), escape(turn["text"])))
     conversations = turns.groupBy("conv_id").agg(escaped.alias("turns"))
     rendered = let(_merge_turns(F.col("turns")), lambda messages: _render(messages, escape(F.lit(trained_role))))
     return conversations.select("conv_id", F.inline(F.array(rendered)))
 
 
+def _turn(role: Column, text: Column) -> Column:
+    return F.struct(role.alias("role"), text.alias("text"))
+
+
 def _merge_turns(turns: Column) -> Column:
     """Each run of turns of one role as a message: the ``role`` and the run's ``texts``."""
     places = F.sequence(F.lit(0), F.size(turns) - 1)
@@ -100,7 +104,8 @@ def _running_sums(values: Column) -> Column:
     """The running sums of a non-empty array, by doubling. Appending to an accumulator would take quadratic time."""
 
     def add_earlier(sums: Column, level: Column) -> Column:
-        return F.transform(sums, lambda own, place: own + F.zeroifnull(F.get(sums, place - F.pow(2, level).cast("int"))))
+        reach = F.pow(2, level).cast("int")
+        return F.transform(sums, lambda own, place: own + F.zeroifnull(F.get(sums, place - reach)))
 
     return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(values)))), values, add_earlier)
 
@@ -111,7 +116,7 @@ def read_turns(formatted: ColumnOrName) -> Column:
     def turns_of(message: Column) -> Column:
         role = unescape(F.substring(F.substring_index(message, TEXT, 1), len(START) + 1, 2**31 - 1))
         texts = F.split(F.substring_index(message, TEXT, -1), re.escape(MORE))
-        return let(role, lambda own: F.transform(texts, lambda text: F.struct(own.alias("role"), unescape(text).alias("text"))))
+        return let(role, lambda own: F.transform(texts, lambda text: _turn(own, unescape(text))))
 
     messages = F.filter(F.split(formatted, re.escape(END)), lambda message: message != "")
     return F.flatten(F.transform(messages, turns_of))
@@ -121,6 +126,7 @@ def trained_texts(formatted: ColumnOrName, loss_spans: ColumnOrName) -> Column:
     """The original texts under the loss mask, in order."""
 
     def cut(data: Column) -> Column:
-        return F.transform(loss_spans, lambda span: unescape(data.substr(span["start"] + 1, span["length"]).cast("string")))
+        spans = F.transform(loss_spans, lambda span: data.substr(span["start"] + 1, span["length"]))
+        return F.transform(spans, lambda span: unescape(span.cast("string")))
 
     return let(as_column(formatted).cast("binary"), cut)

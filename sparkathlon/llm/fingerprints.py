@@ -34,7 +34,8 @@ def _reduced(values: np.ndarray, prime: int) -> np.ndarray:
 def _powers(base: int, prime: int, count: int) -> np.ndarray:
     powers = np.ones(1, np.uint64)
     while len(powers) < count:
-        powers = np.concatenate([powers, _reduced(powers[: count - len(powers)] * pow(base, len(powers), prime), prime)])
+        further = powers[: count - len(powers)] * pow(base, len(powers), prime)
+        powers = np.concatenate([powers, _reduced(further, prime)])
     return powers
 
 
@@ -99,7 +100,7 @@ class PrefixHashes:
         return low
 
     def likeness(self, other: PrefixHashes) -> np.ndarray:
-        """The share of the longer text that the common beginning and the common ending cover; 1 only for equal texts."""
+        """The share of the longer text that the common beginning and ending cover; 1 only for equal texts."""
         beginning = self.extension(0, other, 0)
         ending = self.extension(self.lengths, other, other.lengths, backward=True)
         shared = np.minimum(beginning + ending, np.minimum(self.lengths, other.lengths))
@@ -114,7 +115,7 @@ def _text(column: ColumnOrName) -> Column:
 def with_fingerprints(rows: DataFrame, others: Mapping[str, ColumnOrName] | None = None) -> DataFrame:
     """Add the ``fingerprint`` of ``text``, and compare it with those of ``others``, which names further text columns.
 
-    Each of those adds ``<name>_fingerprint`` and ``near_<name>``, the :meth:`PrefixHashes.likeness`. New columns replace
+    Each adds ``<name>_fingerprint`` and ``near_<name>``, the :meth:`PrefixHashes.likeness`. New columns replace
     those of the same names. Rows are independent and none is shuffled or lost; null texts count as empty, and two
     empty texts have likeness 1. A task needs about 60 bytes per code point of its longest text.
     """

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkathlon.functions.columns import ColumnOrName, as_column
-from sparkathlon.operators.joins import broadcast_limit, measured_bytes, row_bytes, salted_join
+from sparkathlon.operators.joins import broadcast_limit, measured_bytes, salted_join
 from sparkathlon.runtime import as_table
 from sparkathlon.sources.folders import size_in_bytes
 

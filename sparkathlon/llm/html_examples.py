@@ -55,6 +55,9 @@ _CONTENT_CUES = name_cues(" ".join(PARTS[part][1] for part in _CONTENT_PARTS[1:]
 _FURNITURE_CUES = {"nav", "aside", "footer", "form", "dialog", "button"} | (
     name_cues(" ".join(names for part, (_, names) in PARTS.items() if part not in _CONTENT_PARTS)) - _CONTENT_CUES
 )
+# How often a made site uses semantic tags and telling names, and how often its articles hold each kind of item.
+_HABITS = ((1, 0.3), (0.9, 0.9), (0.5, 0.8), (0, 1), (0, 0.8), (0, 0), (0, 0))
+_BODY_ITEMS = {"p": 22, "heading": 3, "list": 2, "quote": 1, "pre": 1, "table": 1, "insert": 3}
 # A private-use character, which marks the article's texts in a made layout until its blocks are read.
 _MARK = "\ue000"
 
@@ -93,7 +96,7 @@ class _Layout:
     def __init__(self, words: list[str], chance: random.Random) -> None:
         self._words = words
         self._chance = chance
-        self._semantic, self._named = chance.choice(((1, 0.3), (0.9, 0.9), (0.5, 0.8), (0, 1), (0, 0.8), (0, 0), (0, 0)))
+        self._semantic, self._named = chance.choice(_HABITS)
         self._paragraph_tag = chance.choices(("p", "div", "br"), (8, 1, 1))[0]
 
     def _maybe(self, share: float) -> bool:
@@ -133,6 +136,9 @@ class _Layout:
         note = self._aside_text(2, longest) + f" <a>{self._text(1, 3)}</a>" * self._maybe(0.3)
         return f"<p>{note}</p>" if self._maybe(0.5) else note
 
+    def _tagline(self) -> str:
+        return self._note(12) * self._maybe(0.3) + self._links(2) * self._maybe(0.5)
+
     def _caption(self) -> str:
         level = self._chance.randint(2, 4)
         return f"<h{level}>{self._aside_text(1, 4)}</h{level}>" * self._maybe(0.7)
@@ -154,7 +160,8 @@ class _Layout:
         flat = "".join(f"<p>{self._text(5, 120)}</p>" for _ in comments)
         if self._named and self._maybe(0.15):
             return self._part("comments", self._caption() + flat, marked=True)
-        content = self._caption() + (listed if self._maybe(0.3) else "".join(comments)) + self._form() * self._maybe(0.3)
+        content = self._caption() + (listed if self._maybe(0.3) else "".join(comments))
+        content += self._form() * self._maybe(0.3)
         return self._part("comments", content, marked=True) if marked else self._furniture("comments", content)
 
     def _sidebar(self) -> str:
@@ -171,13 +178,15 @@ class _Layout:
         if self._maybe(0.12):
             tag = self._chance.choice(("b", "strong", "em", "i", "span", "font", "code"))
             text = f"<{tag}>{text}</{tag}>"
-        return f"{text}<br><br>" if self._paragraph_tag == "br" else f"<{self._paragraph_tag}>{text}</{self._paragraph_tag}>"
+        if self._paragraph_tag == "br":
+            return f"{text}<br><br>"
+        return f"<{self._paragraph_tag}>{text}</{self._paragraph_tag}>"
 
     def _body_item(self) -> str:
         def items(tag: str, longest: int) -> str:
             return "".join(f"<{tag}>{_MARK}{self._text(1, longest)}</{tag}>" for _ in self._some(2, 4))
 
-        kind = self._chance.choices(("p", "heading", "list", "quote", "pre", "table", "insert"), (22, 3, 2, 1, 1, 1, 3))[0]
+        kind = self._chance.choices(list(_BODY_ITEMS), _BODY_ITEMS.values())[0]
         if kind == "heading":
             level = self._chance.randint(2, 4)
             return f"<h{level}>{_MARK}{self._text(1, 10)}</h{level}>{self._paragraph()}"
@@ -187,7 +196,8 @@ class _Layout:
         if kind == "quote":
             return f"<blockquote>{self._paragraph() if self._maybe(0.5) else _MARK + self._text(5, 60)}</blockquote>"
         if kind == "pre":
-            form = self._chance.choice(("<pre>{}</pre>", "<pre><code>{}</code></pre>", "<figure><figcaption>{}</figure>"))
+            forms = ("<pre>{}</pre>", "<pre><code>{}</code></pre>", "<figure><figcaption>{}</figure>")
+            form = self._chance.choice(forms)
             return form.format(_MARK + self._text(3, 40))
         if kind == "table":
             return f"<table><tr>{items('th', 3)}</tr><tbody><tr>{items('td', 8)}</tr></tbody></table>"
@@ -202,7 +212,8 @@ class _Layout:
             return self._form()
         if not self._semantic + self._named:
             return f"<div>{self._links(6) if self._maybe(0.5) else f'<a>{self._text(2, 15)}</a>'}</div>"
-        content = self._caption() + self._links(8) if part in ("related", "menu") or self._maybe(0.2) else self._note(50)
+        is_list = part in ("related", "menu") or self._maybe(0.2)
+        content = self._caption() + self._links(8) if is_list else self._note(50)
         if "<" not in content and self._maybe(0.3):
             return f'<p class="{self._chance.choice(PARTS[part][1].split())}">{content}</p>'
         return self._part(part, content, marked=True)
@@ -232,7 +243,7 @@ class _Layout:
         brand = self._chance.choice(("<h1><a>{}</a></h1>", "<div>{}</div>", "<a>{}</a>", "<p>{}</p>", "<h1>{}</h1>"))
         top = self._margins(
             (0.3, "notice", self._note(50) + button),
-            (0.6, "header", brand.format(self._text(1, 5)) + self._note(12) * self._maybe(0.3) + self._links(2) * self._maybe(0.5)),
+            (0.6, "header", brand.format(self._text(1, 5)) + self._tagline()),
             (0.7, "menu", self._links(2)),
             (0.3, "advert", self._note()),
         )
@@ -245,7 +256,10 @@ class _Layout:
         else:
             centre = self._part("wrapper", "".join(columns)) if self._maybe(0.4) else "".join(columns)
         bottom = self._form() * self._maybe(0.15) + self._margins(
-            (0.85, "footer", self._links(3) * self._maybe(0.4) + self._note(60)), (0.15, "notice", self._note(50) + button)
+            (0.85, "footer", self._links(3) * self._maybe(0.4) + self._note(60)),
+            (0.15, "notice", self._note(50) + button),
         )
         page = top + centre + bottom
-        return self._part("wrapper", page) if self._maybe(0.3) else f"<form>{page}</form>" if self._maybe(0.04) else page
+        if self._maybe(0.3):
+            return self._part("wrapper", page)
+        return f"<form>{page}</form>" if self._maybe(0.04) else page

@@ -51,10 +51,15 @@ class _Bags:
     def gradient(self, by_pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The table's rows that are in use, and the gradient of each."""
         used = np.flatnonzero(np.bincount(self.rows))
-        columns = (np.bincount(self.rows, np.repeat(column, self.sizes))[used] for column in (by_pooled * self.factors).T)
+        by_sum = by_pooled * self.factors
+        columns = (np.bincount(self.rows, np.repeat(column, self.sizes))[used] for column in by_sum.T)
         return used, np.column_stack(list(columns))
 
 
+def _cue_bucket(cue: str) -> int:
+    return zlib.crc32(cue.encode()) % CUE_BUCKETS
+
+
 class _Pages:
     """Pages, of which some have blocks, in the form that the network reads."""
 
@@ -65,7 +70,7 @@ class _Pages:
 
         leaves = [(block.path, block.element.tag, block.container.tag) for block in blocks]
         buckets = {
-            (path, tag, parent): sorted(zlib.crc32(cue.encode()) % CUE_BUCKETS for cue in (*path, f">{tag}", f"^{parent}"))
+            (path, tag, parent): sorted(map(_cue_bucket, (*path, f">{tag}", f"^{parent}")))
             for path, tag, parent in set(leaves)
         }
         cues = [buckets[leaf] for leaf in leaves]
@@ -101,7 +106,8 @@ def train_labeller(examples: Sequence[Example], seed: int = DEFAULT_SEED) -> lst
     for step, chosen in enumerate(schedule, 1):
         pages, labels = batches[chosen]
         network = pages.read_by(weights)
-        dense, by_inputs = network.gradients((lstm.sigmoid(network.logits) - labels) * (labels != UNKNOWN) / len(labels))
+        errors = (lstm.sigmoid(network.logits) - labels) * (labels != UNKNOWN)
+        dense, by_inputs = network.gradients(errors / len(labels))
         gradients = {name: (slice(None), gradient) for name, gradient in dense.items()}
         gradients["cues"] = pages.bags["cues"].gradient(by_inputs[:, :CUE_SIZE])
         gradients["words"] = pages.bags["words"].gradient(by_inputs[:, CUE_SIZE : CUE_SIZE + WORD_SIZE])
@@ -114,8 +120,9 @@ def train_labeller(examples: Sequence[Example], seed: int = DEFAULT_SEED) -> lst
 
 
 def fit_labeller(pages: DataFrame, sample_pages: int = SAMPLE_PAGES, seed: int = DEFAULT_SEED) -> lstm.Weights:
-    """Train on at most ``sample_pages`` random pages of at most ``SAMPLE_PAGE_BYTES``, and on layouts made from them."""
-    drawn = pages.select(text_or_empty("html").alias("html")).withColumn("draw", random_share("page", "html", seed=seed))
+    """Train on up to ``sample_pages`` random pages of up to ``SAMPLE_PAGE_BYTES``, and on layouts made from them."""
+    html = text_or_empty("html")
+    drawn = pages.select(html.alias("html"), random_share("page", html, seed=seed).alias("draw"))
     likely = F.col("draw") < 2 * sample_pages / max(pages.count(), 1)
     sample = drawn.where(likely & (F.octet_length("html") <= SAMPLE_PAGE_BYTES)).distinct().orderBy("draw")
     read = [read_blocks(row.html) for row in sample.take(sample_pages)]

@@ -1,4 +1,4 @@
-"""Dropping lines whose template recurs across documents, by a fixed-depth parse tree as in log mining (He et al., 2017).
+"""Dropping lines whose template recurs across documents, by the fixed-depth parse tree of log mining (He et al., 2017).
 
 A line's *shape* is its words, with those that hold a digit or an address replaced by a wildcard. The tree's first
 level is the number of words and each further level one leading word, so a leaf is a grouping key. Within a leaf, the
@@ -111,7 +111,7 @@ def _learn_templates(shapes: DataFrame, min_documents: int, similarity: float) -
 
 
 def _compare_with_typical(shapes: DataFrame, similarity: float) -> DataFrame:
-    """Add ``is_member``: whether a shape is like that shape of its leaf whose words most texts have in the same places."""
+    """Mark each leaf's typical shape, whose words most texts have in the same places, and the shapes like it."""
     words = shapes.select("leaf", "shape_id", "texts", F.posexplode("shape"))
     words = words.select("leaf", "shape_id", "texts", F.xxhash64("leaf", "pos", "col").alias("slot"))
     support = staged(words.groupBy("slot").agg(F.sum("texts").alias("support")).where("support > 1"))

@@ -49,13 +49,18 @@ def cyclic_weights(*weights: float) -> Weighting:
 
     def weigh(sources: DataFrame) -> DataFrame:
         numbered = number_rows(sources, "place", [F.isnull("source"), "source"], start=0)
-        return numbered.withColumn("weight", F.lit(list(map(float, weights)))[F.col("place") % len(weights)]).drop("place")
+        in_turn = F.lit(list(map(float, weights)))[F.col("place") % len(weights)]
+        return numbered.withColumn("weight", in_turn).drop("place")
 
     return weigh
 
 
 def plan_mix(
-    documents: DataFrame, weighting: Weighting, max_copies: int = MAX_COPIES, scale: float = 1.0, seed: int = DEFAULT_SEED
+    documents: DataFrame,
+    weighting: Weighting,
+    max_copies: int = MAX_COPIES,
+    scale: float = 1.0,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``source``, ``size`` in words, ``source_size``, ``target``, ``rate`` and ``copies``.
 
@@ -73,7 +78,11 @@ def plan_mix(
 
 
 def mix_documents(
-    documents: DataFrame, weighting: Weighting, max_copies: int = MAX_COPIES, scale: float = 1.0, seed: int = DEFAULT_SEED
+    documents: DataFrame,
+    weighting: Weighting,
+    max_copies: int = MAX_COPIES,
+    scale: float = 1.0,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """The mix itself: each row, with all its columns, as many times as :func:`plan_mix` gives it copies.
 
@@ -103,7 +112,7 @@ def _plan(documents: DataFrame, weighting: Weighting, max_copies: int, scale: fl
     sized = staged(documents.select(*_identity(), size).groupBy("key", "group", "size").agg(F.count("*").alias("rows")))
     # A rate depends only on source and size, so the solver works on the words per pair of those.
     cells = staged(sized.groupBy("group", "size").agg(F.sum(F.col("rows") * F.col("size")).alias("words")))
-    sources = cells.groupBy("group").agg(F.sum("words").alias("source_size")).withColumn("source", F.col("group.source"))
+    sources = cells.groupBy("group").agg(F.sum("words").alias("source_size")).select("*", "group.source")
     targets = _targets(staged(weighting(sources)), max_copies, scale)
     rated = attach(sized, _balance(cells, targets, max_copies), "group").withColumn("rate", _rate(max_copies))
     return _round(staged(rated.select(*sized.columns, "source_size", "target", "rate")), seed)

@@ -23,7 +23,7 @@ SLOTS = "length long, slots array<struct<first_rank: long, end_rank: long, seque
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     """Add to each row its ``sequence_id``, from 0, and its ``offset`` there; these replace columns of the same names.
 
-    ``length`` must be at most ``capacity``. Every sequence is filled from 0 without gaps. Repeated rows each get a place
+    ``length`` must be at most ``capacity``. Sequences are filled from 0 without gaps. Repeated rows each get a place
     of their own; a row whose length is null or below 1 gets nulls. Reruns agree. The input is computed once.
     """
     length = F.when(F.col("length") > 0, F.col("length").cast("long")).alias("length")
@@ -46,7 +46,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame
 
 
 def _slots(patterns: list[Pattern]) -> dict[int, list[tuple]]:
-    """Per length, the ranges of ranks that go to each pattern, with its first sequence, their number in one, and where."""
+    """Per length and pattern: the range of ranks that go there, its first sequence, their count in one, and offset."""
     slots = defaultdict(list)
     ranks = Counter()
     sequence = 0
@@ -66,5 +66,8 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda whole, piece: F.concat(whole, piece))
     sequences = placed.where(F.col("sequence_id").isNotNull()).groupBy("sequence_id").agg(pieces)
     return sequences.select(
-        "sequence_id", ids.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")
+        "sequence_id",
+        ids.alias("ids"),
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.offset").alias("offsets"),
     )

@@ -95,7 +95,7 @@ def fit_positive_unlabelled(examples: DataFrame, prior: float | None = None, pen
 
 @dataclass(frozen=True)
 class _Losses:
-    """The mean loss of calling a row bad, with its gradient and Hessian: first over all rows, then over trusted ones."""
+    """The mean loss of calling a row bad, with gradient and Hessian: first over all rows, then over trusted ones."""
 
     weights: np.ndarray
     values: np.ndarray

@@ -84,7 +84,8 @@ def apply_quality_rules(
 
     # As a generator's output, the verdict is not computed again for a filter on it.
     judged = documents.select(whole_row(), F.inline(F.array(let(_counts(text_or_empty(), stop_words), verdict))))
-    return unpack_row(judged, {name: name for name in (*COUNTS, "failed_rules")} | {"kept": F.size("failed_rules") == 0})
+    added = {name: name for name in (*COUNTS, "failed_rules")}
+    return unpack_row(judged, added | {"kept": F.size("failed_rules") == 0})
 
 
 def _breaks(rule: Rule, counts: Column) -> Column:

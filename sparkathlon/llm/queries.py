@@ -76,7 +76,7 @@ def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's counts, whether it fails a rule that holds for all languages, and whether it passes all rules."""
+    """Every document's counts, whether it fails a rule that holds for all languages, and whether it passes all."""
     base_failed = F.arrays_overlap("failed_rules", F.lit([rule.measure for rule in BASE_RULES]))
     judged = apply_quality_rules(read_corpus(spark, tables_dir).select("doc_id", "text"))
     return judged.select("doc_id", *COUNTS, base_failed.alias("base_failed"), "kept", "failed_rules")

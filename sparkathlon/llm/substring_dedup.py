@@ -74,7 +74,8 @@ def remove_repeated_spans(
 
     text = F.col(ROW)["text"].cast("string")
     cut = rows.select(ROW, F.arrow_udf(_cut, CUT)(F.when(F.col("spans").isNotNull(), text), "spans").alias("cut"))
-    return unpack_row(cut, {"text": F.coalesce("cut.text", text), "removed_spans": "cut.spans", "n_removed": "cut.words"})
+    added = {"text": F.coalesce("cut.text", text), "removed_spans": "cut.spans", "n_removed": "cut.words"}
+    return unpack_row(cut, added)
 
 
 def _per_document(stretches: DataFrame, *more: str) -> DataFrame:

@@ -45,7 +45,7 @@ class SuffixAutomaton(NamedTuple):
         return cls(moves, links, lengths, holders)
 
     def matching_statistics(self, words: Iterable[Hashable], before: int) -> list[int]:
-        """For each word, the length of the longest run ending there that a document with an id below ``before`` holds."""
+        """For each word, the length of the longest run ending there that a document below ``before`` holds."""
         moves, links, lengths, holders = self
         statistics = []
         state = length = 0

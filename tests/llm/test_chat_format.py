@@ -22,7 +22,7 @@ def test_adjacent_turns_merge_and_only_assistant_texts_are_masked_in(spark):
 
 def test_hostile_and_odd_turns_make_the_round_trip(spark):
     chance = random.Random(0)
-    fragments = ["<", "|", ">", "\\", "[", "\n", "<|end|>\n", "<|more|>", "<|text|>", "</s>", "/s>", "[INST]", "INST]", "😀", "$1"]
+    fragments = [*"<|>\\[\n😀", "<|end|>\n", "<|more|>", "<|text|>", "</s>", "/s>", "[INST]", "INST]", "$1"]
 
     def noise() -> str:
         return "".join(chance.choices(fragments, k=chance.randint(0, 6)))

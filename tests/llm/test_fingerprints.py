@@ -27,7 +27,8 @@ def test_extensions_and_digests_agree_with_the_texts(cases):
     lefts, right_texts = [a + b for a, b, _, _ in cases], [c + d for _, _, c, d in cases]
     left, right = PrefixHashes(pa.array(lefts)), PrefixHashes(pa.array(right_texts))
     left_starts, right_starts = np.array([(len(a), len(c)) for a, _, c, _ in cases]).T
-    assert left.extension(left_starts, right, right_starts).tolist() == [len(commonprefix([b, d])) for _, b, _, d in cases]
+    extensions = [len(commonprefix([b, d])) for _, b, _, d in cases]
+    assert left.extension(left_starts, right, right_starts).tolist() == extensions
     assert left.likeness(right).tolist() == list(map(likeness, lefts, right_texts))
     texts, digests = lefts + right_texts, left.digests() + right.digests()
     assert len(set(texts)) == len(set(digests)) == len(set(zip(texts, digests)))
@@ -35,7 +36,7 @@ def test_extensions_and_digests_agree_with_the_texts(cases):
 
 def test_odd_and_long_texts(spark):
     long = prose(1, 150_000)
-    pairs = [(long, long[:400_000] + "#" + long[400_001:]), (long, long), (None, ""), ("", "x"), ("aa", "aaa"), ("aa", "aaa")]
+    pairs = [(long, long[:400_000] + "#" + long[400_001:]), (long, long), (None, ""), ("", "x"), *[("aa", "aaa")] * 2]
     rows = with_fingerprints(table(spark, pairs, "text string, other string"), {"other": "other"}).collect()
     assert len(rows) == len(pairs)
     for row in rows:
@@ -48,5 +49,5 @@ def test_span_questions_as_columns(spark):
     cases = [(1, 2, 3, True, 3), (1, 2, 4, False, 3), (0, 0, 0, True, 0), (9, 0, 1, False, 0), (-1, 2, 1, False, 0)]
     cases += [(None, 2, 1, None, None)]
     rows = table(spark, [("xé😀cd", "yyé😀c", *case[:3]) for case in cases], "a string, b string, i int, j int, n int")
-    answers = rows.select("i", "j", "n", spans_equal("a", "i", "b", "j", "n").alias("same"), common_extension("a", "i", "b", "j"))
+    answers = rows.select("i", "j", "n", spans_equal(*"aibjn").alias("same"), common_extension(*"aibj"))
     assert_same_rows(answers, cases)

@@ -63,7 +63,8 @@ def test_gradients_match_differences():
         nudge = chance.normal(size=values.shape) * 1e-7
         before = lstm.Pass(weights, inputs, lengths).logits @ pull
         values += nudge
-        assert lstm.Pass(weights, inputs, lengths).logits @ pull - before == pytest.approx((gradient * nudge).sum(), 1e-3)
+        after = lstm.Pass(weights, inputs, lengths).logits @ pull
+        assert after - before == pytest.approx((gradient * nudge).sum(), 1e-3)
 
 
 def test_an_item_sees_its_whole_sequence_and_no_other():
@@ -86,7 +87,8 @@ def test_stored_pages(spark, labeller):
 
 @pytest.mark.parametrize("name", LAYOUTS)
 def test_unseen_layouts(labeller, name):
-    articles = [[prose(seed + place, size) for place, size in enumerate((6, 70, 5, 40, 60))] for seed in range(0, 50, 5)]
+    sizes = (6, 70, 5, 40, 60)
+    articles = [[prose(seed + place, size) for place, size in enumerate(sizes)] for seed in range(0, 50, 5)]
     found = main_texts(labeller, [LAYOUTS[name].format(*texts) for texts in articles])
     assert found == ["\n".join(texts[:4]) for texts in articles]
 

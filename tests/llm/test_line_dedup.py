@@ -12,20 +12,26 @@ NAMES = "Ada Bo Cy Di Ed Flo Gus Hal Ida Jo Kai Lu".split()
 
 def boilerplate(number: int) -> list[str]:
     name = NAMES[number]
+    ending = f"written by {name} for the Gazette" if number % 2 else f"shared with {name} and five friends"
     return [
         "All  rights reserved." if number % 2 else "All rights\treserved. ",
         f"Page {number} of 12",
-        f"This story was written by {name} for the Gazette" if number % 2 else f"This story was shared with {name} and five friends",
+        f"This story was {ending}",
     ]
 
 
 def test_templates_go_and_prose_stays(spark):
-    own = [[prose(number, 20), "", f"This story was {prose(100 + number, 6)}", "seen in a few" * (number < 4)] for number in range(12)]
-    rows = [(number, "\n".join([*boilerplate(number)[:2], *own[number], boilerplate(number)[2]])) for number in range(12)]
+    own = [
+        [prose(number, 20), "", f"This story was {prose(100 + number, 6)}", "seen in a few" * (number < 4)]
+        for number in range(12)
+    ]
+    texts = ("\n".join([*boilerplate(number)[:2], *own[number], boilerplate(number)[2]]) for number in range(12))
+    rows = list(enumerate(texts))
     result = drop_recurring_lines(table(spark, rows), keep_first=False)
     cleaned = sorted(result.collect())
     assert [row.text for row in cleaned] == ["\n".join(lines) for lines in own]
-    assert {(row.n_lines, row.n_dropped, row.version) for row in cleaned} == {(7, 3, "extra")} and not runs_python(result)
+    assert {(row.n_lines, row.n_dropped, row.version) for row in cleaned} == {(7, 3, "extra")}
+    assert not runs_python(result)
     assert {template for row in cleaned for template in row.dropped_templates} == {
         "All rights reserved.",
         "Page <*> of <*>",
@@ -36,7 +42,8 @@ def test_templates_go_and_prose_stays(spark):
 
 def test_the_first_text_keeps_its_lines_and_copies_count_once(spark):
     long = "\n".join(prose(number, 8) for number in range(10_000))
-    rows = [(1, "menu\nfirst"), (9, "menu\nfirst"), (None, "menu\nno id"), (2, "menu"), (3, long.replace("\n", "\nmenu\n"))]
+    rows = [(1, "menu\nfirst"), (9, "menu\nfirst"), (None, "menu\nno id"), (2, "menu")]
+    rows += [(3, long.replace("\n", "\nmenu\n"))]
     rows += [(4, None), (5, ""), *[(6, "copied\nwhole")] * 3, (7, "copied\nwhole"), (8, "echo\necho\necho")]
     wanted = [*rows[:2], (None, "no id"), (2, ""), (3, long), *rows[5:]]
     assert_same_rows(drop_recurring_lines(table(spark, rows), min_documents=3).select("doc_id", "text"), wanted)

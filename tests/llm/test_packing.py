@@ -90,7 +90,7 @@ def test_odd_texts_come_back_from_their_sequences(spark, name):
     rows = [*enumerate(texts), *[(9, "the same row")] * 40, (None, "no id")]
     placed = pack_pieces(token_pieces(table(spark, rows), tokenizer_file(name), 64), 64)
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(placed).collect()}
-    found = [(*row[:4], bytes(sequences[row.sequence_id][4 * row.offset :][: 4 * row.length])) for row in placed.collect()]
+    found = [(*row[:4], sequences[row.sequence_id][4 * row.offset :][: 4 * row.length]) for row in placed.collect()]
     assert_same_rows(found, pieces_of(rows, tokenizer_file(name), 64))
     assert sum(map(len, sequences.values())) == sum(len(piece[4]) for piece in found)
 

@@ -40,7 +40,8 @@ def test_the_prior_is_found_and_the_non_negative_risk_is_least(spark):
     def risk(weights: np.ndarray) -> float:
         margins = features @ weights[:-1] + weights[-1]
         bad = np.logaddexp(0, margins).mean() - model.prior * np.logaddexp(0, margins[is_trusted]).mean()
-        return model.prior * np.logaddexp(0, -margins[is_trusted]).mean() + max(bad, 0) + PENALTY * weights @ weights / 2
+        good = model.prior * np.logaddexp(0, -margins[is_trusted]).mean()
+        return good + max(bad, 0) + PENALTY * weights @ weights / 2
 
     assert model.converged and 0.35 < model.prior < 0.41
     nearby = model.weights + chance.normal(0, 0.05, (300, len(model.weights)))
@@ -56,7 +57,7 @@ def test_a_text_is_measured_whole_and_by_itself():
 
 
 def test_odd_rows_and_missing_labels(spark):
-    rows = [(number, prose(number, 80)) for number in range(30)] + [(30, None), (31, ""), (None, "x"), (0, prose(0, 80))]
+    rows = [(number, prose(number, 80)) for number in (0, *range(30))] + [(30, None), (31, ""), (None, "x")]
     trusted = table(spark, [(0,), (0,), (1,), (2,), (None,), (999,)], "doc_id long")
     scores = score_quality(table(spark, rows), trusted).collect()
     assert len(scores) == len(rows) and len(set(scores)) == len(rows) - 1 and dict(scores)[30] == dict(scores)[31]

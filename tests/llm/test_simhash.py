@@ -91,3 +91,7 @@ def test_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(given := table(spark, rows))
     assert kept.columns == given.columns
     assert_same_rows(kept.select("doc_id", "text"), [(3, "A b"), (7, None), (None, "alone")])
+
+
+def test_an_empty_table(spark):
+    assert near_duplicate_groups(table(spark, [])).collect() == []

@@ -35,7 +35,7 @@ def kept_by_brute_force(rows: list[tuple], window: int) -> list[list[str]]:
 @given(st.lists(st.text("ab", max_size=12), max_size=4), st.text("abc", max_size=15), st.integers(0, 4))
 def test_matching_statistics_see_only_earlier_documents(passages, text, before):
     wanted = [
-        max((size for size in range(end + 1) if any(text[end - size : end] in one for one in passages[:before])), default=0)
+        max(size for size in range(end + 1) if text[end - size : end] in " ".join(passages[:before]))
         for end in range(1, len(text) + 1)
     ]
     assert SuffixAutomaton.of(enumerate(passages)).matching_statistics(text, before) == wanted
@@ -62,7 +62,9 @@ def test_tangled_repeats_and_odd_rows_in_many_copied_shards(spark, no_broadcasts
     given_rows = table(spark, rows)
     result = substring_dedup.remove_repeated_spans(given_rows, min_words=8, shard_words=400, broadcast_shards=2)
     assert result.columns == [*given_rows.columns, "removed_spans", "n_removed"]
-    found = [(row.doc_id, " ".join(words(row.text)), row.text is None, row.n_removed, row.spans) for row in result.collect()]
+    found = [
+        (row.doc_id, " ".join(words(row.text)), row.text is None, row.n_removed, row.spans) for row in result.collect()
+    ]
     wanted = [
         (doc_id, " ".join(kept), text is None, len(words(text)) - len(kept), "extra")
         for (doc_id, text), kept in zip(rows, kept_by_brute_force(rows, 8))
