@@ -8,7 +8,6 @@ then sets every leaf from all train rows, and scores the valid rows, which decid
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -120,7 +119,8 @@ def _grow(model: BoostedTrees, sample: pa.Table, count: int, settings: Boosting)
     smooth = SMOOTH_SHARE * float(np.median(errors[errors > 0])) if errors.any() else 1.0
 
     def gains(leaves: np.ndarray, level: int, own_bins: np.ndarray, pulls: np.ndarray) -> np.ndarray:
-        below = sums_by_label(pulls, leaves * BINS + own_bins, 2**level * BINS).reshape(2**level, BINS, -1).cumsum(axis=1)
+        sums = sums_by_label(pulls, leaves * BINS + own_bins, 2**level * BINS)
+        below = sums.reshape(2**level, BINS, -1).cumsum(axis=1)
         sides = np.concatenate([below[:, :-1], below[:, -1:] - below[:, :-1]])
         return (_leaf_values(sides, settings) * sides[..., : margins.shape[1]]).sum(axis=(0, 2))
 
@@ -160,7 +160,7 @@ def _scan(examples: DataFrame, model: BoostedTrees, grown: list[Tree], smooth: f
 
 
 def fit_boosted_trees(examples: DataFrame, key: str, settings: Boosting, outputs: int = 1) -> BoostedTrees:
-    """Learn ``label``, a number or a class's place among ``outputs``, from the array ``inputs`` of a materialized table.
+    """Learn ``label``, a number or a class's place among ``outputs``, from the ``inputs`` of a materialized table.
 
     Rows without a label are passed over. Rows that are ``is_valid`` only choose the number of trees: learning stops
     when a whole stage has not lowered their error. Without such rows, all trees are kept.

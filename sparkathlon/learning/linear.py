@@ -73,7 +73,7 @@ class LinearModel:
 
 
 def fit_least_absolute(train: DataFrame, target: ColumnOrName, ridge: float) -> LinearModel:
-    """Aim at the least absolute error over ``features``, by weighting each row with the inverse of its last residual."""
+    """Aim at the least absolute error over ``features``, weighting each row by the inverse of its last residual."""
     rows = materialize(train.select(FEATURES, as_column(target).cast("double").alias("label")))
     count, mean, deviation = rows.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first()
     if not deviation:

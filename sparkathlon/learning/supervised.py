@@ -9,7 +9,7 @@ from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,11 +53,6 @@ def forest_regressor(trees: int = 20, depth: int = 7) -> RandomForestRegressor:
     )
 
 
-def boosted_regressor(trees: int = 10, depth: int = 4) -> GBTRegressor:
-    """Boosted trees for numbers."""
-    return GBTRegressor(maxIter=trees, maxDepth=depth, stepSize=0.25, minInstancesPerNode=20, seed=DEFAULT_SEED)
-
-
 def _training_rows(examples: DataFrame, key: str, rows: int) -> DataFrame:
     """The examples laid out by key, since MLlib's random draws depend on partitions and row order."""
     tasks = partitions_for(examples.sparkSession, rows, *TRAINING_ROWS_PER_TASK)
@@ -124,7 +119,7 @@ def fit_classifier(
     model = learner.fit(examples)
     if isinstance(learner, LogisticRegression) and model.summary.totalIterations >= learner.getMaxIter():
         *_, before, last = model.summary.objectiveHistory
-        logger.warning("logistic regression used all %d steps; the last gained %.2g", learner.getMaxIter(), before - last)
+        logger.warning("logistic regression used all its steps; the last gained %.2g", before - last)
     if model.hasParam("probabilityCol"):
         return replace(untrained, model=model)
     # A logistic regression on the margins calibrates them (Platt, 1999).

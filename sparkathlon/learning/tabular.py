@@ -45,7 +45,7 @@ def boost_table(
 ) -> Boosted:
     """Learn ``target`` from the train rows, stop by the valid ones, and predict for the valid and test rows.
 
-    Missing numbers and unseen tokens are inputs like any other. A valid row of a class unknown to train counts as wrong.
+    Missing numbers and unseen tokens are inputs like any other. A valid row of a class that train lacks is wrong.
     """
     target = as_column(target)
     is_train = F.col("split") == "train"
@@ -64,11 +64,13 @@ def boost_table(
     described = with_target_statistics(labelled, "_example", token_lists, targets, is_train)
     inputs = F.concat(F.array(F.lit(0.0), *map(finite_or_null, numbers)), "_statistics")
     roles = {"key": F.col("_example"), "inputs": inputs, "label": F.col("_label"), "is_valid": ~is_train}
-    examples = materialize(described.select(F.struct(*rows.columns).alias("row"), *(roles[name].alias(name) for name in roles)))
+    parts = (value.alias(name) for name, value in roles.items())
+    examples = materialize(described.select(F.struct(*rows.columns).alias("row"), *parts))
     model = fit_boosted_trees(examples.where(F.col("row.split").isin("train", "valid")), "key", settings, len(targets))
 
     asked = examples.where(F.col("row.split").isin("valid", "test"))
     if coding is None:
         return Boosted(materialize(asked.select("row.*", model.predict("inputs")[0].alias("predicted"))), model, [])
     chances = asked.select("row.*", F.slice(model.predict("inputs"), 1, len(coding.classes)).alias("probabilities"))
-    return Boosted(materialize(chances.withColumn("predicted", coding.most_likely("probabilities"))), model, coding.classes)
+    predicted = chances.withColumn("predicted", coding.most_likely("probabilities"))
+    return Boosted(materialize(predicted), model, coding.classes)

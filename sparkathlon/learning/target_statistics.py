@@ -48,10 +48,12 @@ def with_target_statistics(
     seen = F.aggregate(others, nothing, lambda so_far, part: F.zip_with(so_far, part, lambda a, b: a + b))
     known = lookup(uses, materialize(table), ["place", "token"], "inner").select("_row", "place", seen.alias("seen"))
 
+    shrunk_count = F.col("seen")[0] + PRIOR_ROWS
     effects = [
-        F.zeroifnull(F.avg(F.when(F.col("place") == place, F.col("seen")[output + 1] / (F.col("seen")[0] + PRIOR_ROWS))))
+        F.zeroifnull(F.avg(F.when(F.col("place") == place, F.col("seen")[output + 1] / shrunk_count)))
         for place in range(len(token_lists))
         for output in outputs
     ]
-    described = rows.join(known.groupBy("_row").agg(F.array(*effects).alias("_statistics")), "_row", "left").drop("_row")
+    per_row = known.groupBy("_row").agg(F.array(*effects).alias("_statistics"))
+    described = rows.join(per_row, "_row", "left").drop("_row")
     return described.withColumn("_statistics", F.coalesce("_statistics", F.array_repeat(F.lit(0.0), len(effects))))

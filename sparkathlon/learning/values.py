@@ -119,7 +119,8 @@ def _mixed(values: DataFrame, products: np.ndarray) -> DataFrame:
     if len(products) < 2:
         return values
     lengths = np.sqrt(products.diagonal())
-    weights = np.linalg.solve(products / np.outer(lengths, lengths) + 1e-10 * np.eye(len(lengths)), 1 / lengths) / lengths
+    cosines = products / np.outer(lengths, lengths)
+    weights = np.linalg.solve(cosines + 1e-10 * np.eye(len(lengths)), 1 / lengths) / lengths
     results = F.col("results")
     pulls = ((results[age] - results[0]) * weight for age, weight in enumerate((weights / weights.sum()).tolist()))
     return values.withColumn("state_value", results[0] + total(pulls))

@@ -20,7 +20,7 @@ def pair_greedily(pairs: DataFrame, left: str, right: str, score: str, task_pair
     """The distinct pairs that one gets by always taking the best whose two items are still free; ties by smaller ids.
 
     With positive scores this reaches at least half the best total. A pair that is the best of both its items is sure
-    to be taken, so each step takes all those at once (Preis, 1999). On a chain of rising scores that is one pair. So the
+    to be taken, so a step takes all those at once (Preis, 1999). On a chain of rising scores that is one pair, so the
     step also goes through the ``task_pairs`` best of the rest in order, and thus always settles at least that many.
     """
     best_first = [-F.col(score), left, right]

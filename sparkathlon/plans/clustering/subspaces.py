@@ -46,5 +46,7 @@ def hidden_channel_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     Equal readings count once, under their smallest id, since any number of dead ones would share every subspace.
     """
     complete = load_table(spark, tables_dir, "channel_readings").where(is_finite(*CHANNELS))
-    readings = materialize(complete.groupBy(F.array(*CHANNELS).alias("vector")).agg(F.min("reading_id").alias("reading_id")))
-    return _closest_to(readings, fit_hidden_subspace(readings, "reading_id", "vector", len(CHANNELS), RANK, CLOSEST_ROWS))
+    by_value = complete.groupBy(F.array(*CHANNELS).alias("vector"))
+    readings = materialize(by_value.agg(F.min("reading_id").alias("reading_id")))
+    subspace = fit_hidden_subspace(readings, "reading_id", "vector", len(CHANNELS), RANK, CLOSEST_ROWS)
+    return _closest_to(readings, subspace)

@@ -21,7 +21,7 @@ def _within_lot(*order: Column | str) -> WindowSpec:
 
 
 def read_lots(spark: SparkSession, tree_dir: str) -> DataFrame:
-    """The adverts in the Parquet files of folders like ``train/lot_17``. A lot is a set small enough to rank by hand."""
+    """The adverts in the Parquet files of folders like ``train/lot_17``. A lot's whole order must fit one cell."""
     files = spark.read.schema(SCHEMAS["car_listings"]).parquet(tree_dir, recursiveFileLookup=True)
     lot_no = F.substring_index(folder_name(), "_", -1).cast("bigint")
     return files.withColumns({"split": folder_name(2), "lot_no": lot_no})
@@ -44,11 +44,13 @@ def ordered_share(scored: DataFrame) -> float | None:
 
 def run(spark: SparkSession, input_dir: str, output_dir: str) -> JobResult:
     """Read a tree with one folder per lot; write the test lots' orders as ``answers``, and ``report.json``."""
-    adverts = read_lots(spark, input_dir).select("listing_id", "split", "lot_no", "price", *LISTING_NUMBERS, *LISTING_CATEGORIES)
+    inputs = (*LISTING_NUMBERS, *LISTING_CATEGORIES)
+    adverts = read_lots(spark, input_dir).select("listing_id", "split", "lot_no", "price", *inputs)
     categories = [category_tokens([name]) for name in LISTING_CATEGORIES]
     # Valid lots only measure the result, so they get no target and the number of trees is fixed.
     compared = adverts.withColumn("wins", F.when(F.col("split") == "train", net_wins()))
-    fit = boost_table(compared, "listing_id", "wins", Boosting("squared", trees=90, depth=4), LISTING_NUMBERS, categories)
+    settings = Boosting("squared", trees=90, depth=4)
+    fit = boost_table(compared, "listing_id", "wins", settings, LISTING_NUMBERS, categories)
     scored = fit.rows.withColumnRenamed("predicted", "score")
     ranked = scored.withColumn("place", F.row_number().over(_within_lot("score", "listing_id")))
 

@@ -33,7 +33,8 @@ def run(
     days = vehicle_days(read_csv(spark, input_dir, SCHEMAS["vehicle_positions"], line_breaks=False))
     name = F.concat_ws("_", *VEHICLE_DAY)
     numbers, vehicles = [F.weekday(date), F.unix_date(date)], [category_tokens(["vehicle_id"])]
-    fit = boost_table(days.withColumn("split", split), name, "mean_kmh", Boosting("absolute", depth=2), numbers, vehicles)
+    settings = Boosting("absolute", depth=2)
+    fit = boost_table(days.withColumn("split", split), name, "mean_kmh", settings, numbers, vehicles)
     rows = fit.rows.select(*VEHICLE_DAY, "split", "mean_kmh", F.col("predicted").alias("predicted_kmh"))
     write_answers(f"{output_dir}/answers", row_answers(in_split(rows, "test"), name, {1: "predicted_kmh"}))
     report = {"trees": len(fit.model.trees), "valid_mean_absolute_error": fit.model.valid_error}

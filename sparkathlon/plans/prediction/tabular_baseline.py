@@ -17,19 +17,11 @@ from sparkathlon.learning.features import category_tokens
 from sparkathlon.learning.tabular import boost_table, calendar_inputs
 from sparkathlon.operators import metrics
 from sparkathlon.operators.reshape import columns_of_type
-from sparkathlon.plans.job import (
-    JobResult,
-    held_out,
-    in_split,
-    job_folders,
-    plain_name,
-    read_any_contest,
-    write_predictions,
-)
+from sparkathlon.plans.job import JobResult, in_split, job_folders, plain_name, read_any_contest, write_predictions
 from sparkathlon.sources.delimited import export_splits, write_csv
 from sparkathlon.sources.tables import load_table
 
-TASK_LOSSES = {"classify": "softmax", "regress": "squared", "regress-absolute": "absolute", "regress-log": "squared"}
+TASK_LOSSES = {"classify": "softmax", "regress": "squared", "regress-absolute": "absolute", "regress-log": "absolute"}
 VALID_SHARE = 0.2
 
 _KEY, _TARGET = "_key", "_target"

@@ -53,7 +53,7 @@ def write_quoted_csv(df: DataFrame, folder: str) -> None:
 
 
 def _read_whole(spark: SparkSession, path: str, separator: str) -> bool:
-    """Whether each file must go to one task: if it is small, or if a parallel scan finds a line that is no whole row."""
+    """Whether each file goes to one task: if all are small, or if a parallel scan finds a line that is no whole row."""
     if not exists(spark, path) or size_in_bytes(spark, path) < SPLIT_BYTES:
         return True
     between = literal_pattern(separator)

@@ -61,7 +61,7 @@ def test_the_baseline_learns_from_dates_despite_outliers(spark, tmp_path):
     days["sales"] = np.where(days.day.dt.weekday >= 5, 30.0, 10.0)
     days[:-14].assign(sales=days.sales + 5_000 * (days.id % 20 == 0)).to_csv(tmp_path / "train.csv", index=False)
     days[-14:].drop(columns="sales").to_csv(tmp_path / "test.csv", index=False)
-    result = tabular_baseline.run(spark, str(tmp_path), str(tmp_path / "out"), "id", "sales", "regress-absolute", trees=90)
+    result = tabular_baseline.run(spark, str(tmp_path), str(tmp_path / "out"), "id", "sales", "regress-absolute")
     assert by_id(result.rows.where("split = 'test'")).predicted.values == pytest.approx(days.sales[-14:].values, abs=1)
 
 

@@ -206,7 +206,15 @@ def test_learner_leaderboard(spark, tables):
 def test_baseline_for_a_number(spark, tables):
     listings = read_table(tables, "car_listings").assign(price=lambda table: table.guide_price)
     valid = priced(held_out_with_truth(by_id(tabular_baseline.tabular_baseline_job(spark, tables)), listings))
-    assert (valid.price - valid.predicted).abs().mean() <= 0.9 * error_of_the_median(listings)
+    assert (valid.price - valid.predicted).abs().mean() <= 0.75 * error_of_the_median(listings)
+
+
+def test_baseline_for_real_prices_which_are_less_noisy_than_the_guide(spark, tables, exported, tmp_path):
+    listings = read_table(tables, "car_listings")
+    options = {"task": "regress-log", "texts": ["title", "extras"], "exclude": ["guide_price"]}
+    result = tabular_baseline.run(spark, exported("car_listings"), str(tmp_path), "listing_id", "price", **options)
+    valid = priced(held_out_with_truth(by_id(result.rows), listings))
+    assert (valid.price - valid.predicted).abs().mean() <= 0.65 * error_of_the_median(listings)
 
 
 def test_baseline_for_classes_from_two_plain_files(spark, tmp_path):
