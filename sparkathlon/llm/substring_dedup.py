@@ -29,6 +29,7 @@ from sparkathlon.functions.hashing import random_index
 from sparkathlon.llm.frames import DOCUMENT, ROW, attach, document_key, staged, text_or_empty, unpack_row, whole_row
 from sparkathlon.llm.suffix_automaton import SuffixAutomaton
 from sparkathlon.llm.words import Words, chunked, hash_strings, ranges, word_bounds
+from sparkathlon.operators.joins import salted_join
 from sparkathlon.runtime import parallelism
 
 MIN_WORDS = 50
@@ -104,7 +105,7 @@ def _route(stretches: DataFrame) -> DataFrame:
         ((F.count("*") == 2) | (F.min("context") == F.max("context"))).alias("is_sure"),
         (F.max("doc_id") > source).alias("is_shared"),
     )
-    shared = attach(stretches, staged(anchors.where("is_shared").drop("is_shared")), "anchor", "inner")
+    shared = salted_join(stretches, staged(anchors.where("is_shared").drop("is_shared")), ["anchor"], "inner")
     is_reference = (F.col("doc_id") == F.col("source")).alias("is_reference")
     return shared.select(*DOCUMENT, "start", "end", "origin", is_reference, "is_sure")
 
