@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -21,6 +21,7 @@ PIECES = "doc_id long, piece int, start long, length long, ids binary"
 # Equal words are encoded once within this much text.
 VOCABULARY_BYTES = 2**25
 ENCODE_BYTES = 2**17
+_PUNCTUATION = "[.,;:!?#$%&*]"
 _PROBE = "It's  a probe:\n\tof 12 words, é\u0301 -- DON'T\r\nsplit\x0bit\x0c wrongly. "
 
 
@@ -65,7 +66,25 @@ def _encode(tokenizer: Tokenizer, strings: pa.Array) -> tuple[np.ndarray, np.nda
     return np.concatenate(ids), np.array(counts, np.int64)
 
 
-def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+def _plainer(words: pa.Array) -> pa.Array:
+    """The words with closing punctuation set apart, and in lower case if they are plain ASCII."""
+    is_plain = pc.match_substring_regex(words, f"^[A-Za-z]+{_PUNCTUATION}*$")
+    lowered = pc.if_else(is_plain, pc.ascii_lower(words), words)
+    return pc.replace_substring_regex(lowered, f"([A-Za-z])({_PUNCTUATION})", r"\1 \2")
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`_encode`. If the tokenizer ignores case and parts punctuation, a word's variants share the work."""
+    probe = pa.array(_PROBE.split())
+    if not np.array_equal(_encode(tokenizer, probe)[0], _encode(tokenizer, _plainer(probe))[0]):
+        return _encode(tokenizer, words)
+    parts = [(ids, counts) for _, ids, counts in _encode_texts(tokenizer, _plainer(words), _encode)]
+    return tuple(map(np.concatenate, zip(*parts)))
+
+
+def _encode_texts(
+    tokenizer: Tokenizer, texts: pa.Array, encode_words: Callable = _encode_words
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """For each chunk of the texts: its rows, its ids, and the number of ids of each text.
 
     A tokenizer that drops white space encodes a text as it encodes its words, so each distinct word is encoded once.
@@ -75,7 +94,7 @@ def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[slice
         return
     parts = [(rows, Words.of(texts[rows])) for rows in chunks(texts)]
     encoded = pc.dictionary_encode(pa.chunked_array([words.strings for _, words in parts])).combine_chunks()
-    ids, lengths = _encode(tokenizer, encoded.dictionary)
+    ids, lengths = (encode_words if len(encoded.dictionary) else _encode)(tokenizer, encoded.dictionary)
     starts = np.cumsum(lengths) - lengths
     all_codes = np.split(encoded.indices.to_numpy(), np.cumsum([len(words.strings) for _, words in parts]))
     for (rows, words), codes in zip(parts, all_codes):
