@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Callable, Iterator
 from itertools import chain
 
@@ -73,12 +74,26 @@ def _plainer(words: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(lowered, f"([A-Za-z])({_PUNCTUATION})", r"\1 \2")
 
 
+def _encode_parts(tokenizer: Tokenizer, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`_encode`. Runs of a-z go straight to the model, if the steps before it leave such runs alone."""
+    model_only, probe = Tokenizer(tokenizer.model), pa.array([string.ascii_lowercase, "a"])
+    if not np.array_equal(_encode(model_only, probe)[0], _encode(tokenizer, probe)[0]):
+        return _encode(tokenizer, parts)
+    is_run = pc.match_substring_regex(parts, "^[a-z]+$").to_numpy(zero_copy_only=False)
+    both = _encode(model_only, parts.filter(is_run)), _encode(tokenizer, parts.filter(~is_run))
+    ids, counts = map(np.concatenate, zip(*both))
+    places = np.where(is_run, np.cumsum(is_run), is_run.sum() + np.cumsum(~is_run)) - 1
+    return ids[ranges((np.cumsum(counts) - counts)[places], counts[places])], counts[places]
+
+
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Like :func:`_encode`. If the tokenizer ignores case and parts punctuation, a word's variants share the work."""
+    if any(token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values()):
+        return _encode(tokenizer, words)
     probe = pa.array(_PROBE.split())
     if not np.array_equal(_encode(tokenizer, probe)[0], _encode(tokenizer, _plainer(probe))[0]):
         return _encode(tokenizer, words)
-    parts = [(ids, counts) for _, ids, counts in _encode_texts(tokenizer, _plainer(words), _encode)]
+    parts = [(ids, counts) for _, ids, counts in _encode_texts(tokenizer, _plainer(words), _encode_parts)]
     return tuple(map(np.concatenate, zip(*parts)))
 
 
