@@ -1,4 +1,8 @@
-"""Giving each position message its change since the vehicle's previous one, whenever either arrived."""
+"""Giving each position message its change since the vehicle's previous one, whenever either arrived.
+
+A stored row holds a ping and its predecessor, and is filed by the time between them. A late ping therefore finds both
+of its neighbours in one row, without reading the days that have passed since.
+"""
 
 from __future__ import annotations
 
@@ -9,61 +13,65 @@ from pyspark.sql import functions as F
 
 from sparkathlon.functions.numeric import is_finite
 from sparkathlon.functions.times import seconds_between
-from sparkathlon.operators.joins import lookup
 from sparkathlon.operators.ordering import with_previous
 from sparkathlon.plans.job import JobResult
 from sparkathlon.runtime import materialize, side_by_side
 from sparkathlon.streaming.feeds import FILES_PER_BATCH, first_deliveries, for_all_batches, read_feed, run_on_replay
+from sparkathlon.streaming.periods import enclosing_period
 from sparkathlon.streaming.upserts import UpsertTable
 
 PING = ("ping_id", "vehicle_id", "recorded_at", "speed_kmh")
 PING_SCHEMA = "ping_id bigint, vehicle_id bigint, recorded_at timestamp_ntz, speed_kmh double"
-CHANGES_SCHEMA = f"{PING_SCHEMA}, previous_ping_id bigint, speed_change double, gap_seconds bigint"
+CHANGES_SCHEMA = (
+    f"{PING_SCHEMA}, previous struct<recorded_at: timestamp_ntz, ping_id: bigint, speed_kmh: double>, "
+    "speed_change double, gap_seconds bigint"
+)
 
 _ORDER = ("recorded_at", "ping_id")
+_READING = (*_ORDER, "speed_kmh")
 
 
-def _possible_neighbours(days: DataFrame, stored: DataFrame, day_ends: DataFrame) -> DataFrame:
-    """The stored pings that a new one may stand next to: those of the same vehicle and day, and other days' ends."""
-    since = days.agg(F.min("day").cast("timestamp_ntz")).scalar()
-    recent = stored.where(F.col("recorded_at") >= since).withColumn("day", F.to_date("recorded_at"))
-    same_days = lookup(recent, days.select("vehicle_id", "day"), ["vehicle_id", "day"], "left_semi")
-    other_days = day_ends.join(days, "vehicle_id", "left_semi")
-    return same_days.select(*PING).unionByName(other_days.select(*PING)).distinct()
+def _possible_neighbours(gaps: DataFrame, last_pings: DataFrame) -> DataFrame:
+    """The stored pings that a new one may stand next to: both ends of the gaps around it, and its vehicle's last."""
+    starts = gaps.where(F.isnotnull("previous")).select("vehicle_id", "previous.*")
+    return gaps.select(*PING).unionByName(starts).unionByName(last_pings).distinct()
 
 
 def _differences(new: DataFrame, neighbours: DataFrame) -> DataFrame:
     """The changes of the new pings, and of the stored ones that now follow a new one."""
     pings = new.withColumn("is_new", F.lit(True)).unionByName(neighbours.withColumn("is_new", F.lit(False)))
-    chained = with_previous(materialize(pings), "previous", [*_ORDER, "speed_kmh", "is_new"], _ORDER, ["vehicle_id"])
+    chained = with_previous(materialize(pings), "previous", [*_READING, "is_new"], _ORDER, ["vehicle_id"])
     return chained.where(F.col("is_new") | F.col("previous.is_new")).select(
         *PING,
-        F.col("previous.ping_id").alias("previous_ping_id"),
+        F.col("previous").dropFields("is_new").alias("previous"),
         (F.col("speed_kmh") - F.col("previous.speed_kmh")).alias("speed_change"),
         seconds_between("previous.recorded_at", "recorded_at").alias("gap_seconds"),
     )
 
 
-def absorb_pings(changes: UpsertTable, day_ends: UpsertTable, pings: DataFrame, batch: int) -> None:
-    """Upsert a batch's differences. ``day_ends`` remembers each vehicle's first and last pings per day and batch."""
-    ends = F.array(*(end(F.struct(*_ORDER, "speed_kmh")) for end in (F.min, F.max))).alias("ends")
-    days = materialize(pings.groupBy("vehicle_id", F.to_date("recorded_at").alias("day")).agg(ends))
-    neighbours = _possible_neighbours(days, changes.history(before=batch), day_ends.history(before=batch))
+def absorb_pings(changes: UpsertTable, last_pings: UpsertTable, pings: DataFrame, batch: int) -> None:
+    """Upsert a batch's differences. ``last_pings`` holds one row per vehicle: the ping that nothing follows yet."""
+    gaps = changes.history_around(pings, "vehicle_id", "recorded_at", before=batch)
+    vehicles = pings.select("vehicle_id").distinct()
+    last_before = last_pings.history(before=batch).join(vehicles, "vehicle_id", "left_semi").select(*PING)
+    last_now = pings.unionByName(last_before).groupBy("vehicle_id").agg(F.max(F.struct(*_READING)).alias("last"))
     side_by_side(
         pings.sparkSession,
-        lambda: changes.upsert(batch, _differences(pings, neighbours)),
-        lambda: day_ends.upsert(batch, days.select("vehicle_id", F.inline(F.array_distinct("ends")))),
+        lambda: changes.upsert(batch, _differences(pings, _possible_neighbours(gaps, last_before))),
+        lambda: last_pings.upsert(batch, last_now.select("vehicle_id", "last.*")),
     )
 
 
 def run(spark: SparkSession, input_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH) -> JobResult:
     """Stream the position files; keep the table ``changes`` up to date."""
-    changes = UpsertTable(spark, f"{output_dir}/changes", CHANGES_SCHEMA, ["ping_id"])
-    day_ends = UpsertTable(spark, f"{output_dir}/day_ends", PING_SCHEMA, ["ping_id"])
+    gap = enclosing_period("previous.recorded_at", "recorded_at")
+    changes = UpsertTable(spark, f"{output_dir}/changes", CHANGES_SCHEMA, ["ping_id"], period=gap)
+    last_pings = UpsertTable(spark, f"{output_dir}/last_pings", PING_SCHEMA, ["vehicle_id"])
     pings = read_feed(spark, input_dir, "vehicle_positions", files_per_batch).select(*PING)
     pings = first_deliveries(pings.where(F.isnotnull("recorded_at") & is_finite("speed_kmh")))
-    for_all_batches(pings, output_dir, partial(absorb_pings, changes, day_ends))
-    return JobResult(changes.current().drop("recorded_at", "speed_kmh"))
+    for_all_batches(pings, output_dir, partial(absorb_pings, changes, last_pings))
+    previous_id = F.col("previous.ping_id").alias("previous_ping_id")
+    return JobResult(changes.current().select("ping_id", "vehicle_id", previous_id, "speed_change", "gap_seconds"))
 
 
 def stream_first_difference(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkathlon.functions.times import seconds_since
@@ -15,36 +15,39 @@ from sparkathlon.operators.sequences import merge_intervals
 from sparkathlon.plans.job import JobResult
 from sparkathlon.runtime import materialize
 from sparkathlon.streaming.feeds import FILES_PER_BATCH, first_deliveries, for_all_batches, read_feed, run_on_replay
+from sparkathlon.streaming.periods import enclosing_period
 from sparkathlon.streaming.upserts import UpsertTable
 
 SILENCE_SECONDS = 2 * 3600
 SESSIONS_SCHEMA = "vehicle_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, pings bigint"
 
 
+def _silence() -> Column:
+    return F.make_dt_interval(secs=F.lit(SILENCE_SECONDS))
+
+
 def absorb_pings(table: UpsertTable, pings: DataFrame, batch: int) -> None:
     """Merge a batch of new pings with the stored sessions that they could touch.
 
     Pings within one time slot as long as the silence always share a session. They are first reduced to one
     interval per slot, so even the busiest vehicle brings only twelve rows a day to the merge.
     """
-    silence = F.make_dt_interval(secs=F.lit(SILENCE_SECONDS))
     slots = pings.groupBy("vehicle_id", F.floor(seconds_since("recorded_at") / SILENCE_SECONDS).alias("slot")).agg(
         F.min("recorded_at").alias("session_start"),
         F.max("recorded_at").alias("session_end"),
         F.count("*").alias("pings"),
     )
-    # A session's end only ever moves later, so this filter, which skips old files, keeps the newest version.
-    is_recent = F.col("session_end") >= pings.agg(F.min("recorded_at") - silence).scalar()
-    recent = table.history(before=batch).where(is_recent)
-    stored = materialize(table.current(recent.join(pings.select("vehicle_id").distinct(), "vehicle_id", "left_semi")))
+    # A session only ever grows, so wherever one of its versions is found, the newest is found too.
+    stored = materialize(table.current(table.history_around(pings, "vehicle_id", "recorded_at", before=batch)))
     intervals = stored.unionByName(slots.drop("slot"))
-    merged = merge_intervals(intervals, "vehicle_id", "session_start", "session_end", silence, ["pings"])
+    merged = merge_intervals(intervals, "vehicle_id", "session_start", "session_end", _silence(), ["pings"])
     table.upsert(batch, merged, withdrawn=stored)
 
 
 def run(spark: SparkSession, input_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH) -> JobResult:
     """Stream the position files; keep the table ``sessions`` up to date."""
-    table = UpsertTable(spark, f"{output_dir}/sessions", SESSIONS_SCHEMA, ["vehicle_id", "session_start"])
+    reach = enclosing_period(F.col("session_start") - _silence(), F.col("session_end") + _silence())
+    table = UpsertTable(spark, f"{output_dir}/sessions", SESSIONS_SCHEMA, ["vehicle_id", "session_start"], period=reach)
     pings = read_feed(spark, input_dir, "vehicle_positions", files_per_batch).where(F.isnotnull("recorded_at"))
     pings = first_deliveries(pings.select("ping_id", "vehicle_id", "recorded_at"))
     for_all_batches(pings, output_dir, partial(absorb_pings, table))

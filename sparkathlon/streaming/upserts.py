@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkathlon.runtime import small_table
+from sparkathlon.operators.joins import lookup
+from sparkathlon.runtime import materialize, small_table
 from sparkathlon.sources.folders import children, latest_run, next_run
+from sparkathlon.streaming.periods import periods_around
 
 MERGE_EVERY = 16
 
+_PERIOD = "period"
+
 
 @dataclass(frozen=True)
 class UpsertTable:
@@ -22,6 +26,8 @@ class UpsertTable:
     A folder is seen only once it is complete and is never written twice, so a batch that is run again after a crash
     neither loses nor repeats anything. Every ``merge_every`` folders of one span are merged into one, which readers
     take instead. So readers open few folders, and a row is rewritten only a few times.
+
+    If rows stand for intervals of time, ``period`` gives each one's enclosing period, which gets a subfolder.
     """
 
     spark: SparkSession
@@ -29,6 +35,7 @@ class UpsertTable:
     schema: str
     key: Sequence[str]
     merge_every: int = MERGE_EVERY
+    period: Column | None = None
 
     def upsert(self, batch: int, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
         """Store a batch's rows. ``withdrawn`` rows leave the table, unless their key comes again among ``rows``."""
@@ -41,27 +48,50 @@ class UpsertTable:
             self._write_once(batch, span, self._newest(self.history(since=batch + 1 - span, before=batch + 1)))
             span *= self.merge_every
 
-    def history(self, since: int = 0, before: float = math.inf) -> DataFrame:
-        """The stored versions of all rows that a range of batches changed."""
+    def history(self, since: int = 0, before: float = math.inf, periods: Collection[str] | None = None) -> DataFrame:
+        """The stored versions of the rows that a range of batches changed, in all periods or in the given ones."""
         paths = []
         for name in reversed(children(self.spark, self.folder)):
             last, span = map(int, name.split("-"))
             if since + span <= last + 1 <= before and (path := latest_run(self.spark, f"{self.folder}/{name}")):
                 paths.append(path)
                 before = last + 1 - span
-        schema = f"{self.schema}, _version bigint"
-        return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
+        if periods is not None:
+            wanted = {f"{_PERIOD}={period}" for period in periods}
+            paths = [f"{path}/{name}" for path in paths for name in children(self.spark, path) if name in wanted]
+        empty = self._empty()
+        return self.spark.read.schema(empty.schema).parquet(*paths, recursiveFileLookup=True) if paths else empty
+
+    def history_around(self, events: DataFrame, owner: str, time: str, before: int) -> DataFrame:
+        """The stored versions whose period holds an event of the same ``owner``. Other periods' files stay closed."""
+        days = events.select(owner, F.to_date(time).alias("day")).distinct()
+        touched = materialize(days.select(owner, F.explode(periods_around("day")).alias(_PERIOD)).distinct())
+        periods = [period for (period,) in touched.select(_PERIOD).distinct().collect()]
+        stored = self.history(before=before, periods=periods)
+        filed = stored.withColumn(_PERIOD, self.period)
+        return lookup(filed, touched, [owner, _PERIOD], "left_semi").select(*stored.columns)
 
     def current(self, history: DataFrame | None = None) -> DataFrame:
         """The table's rows, or those of a part of its :meth:`history`. Withdrawals have even version numbers."""
         newest = self._newest(self.history() if history is None else history)
         return newest.where(F.col("_version") % 2 == 1).drop("_version")
 
+    def _empty(self) -> DataFrame:
+        return small_table(self.spark, [], f"{self.schema}, _version bigint")
+
     def _newest(self, history: DataFrame) -> DataFrame:
         others = (F.max_by(name, "_version").alias(name) for name in history.columns if name not in self.key)
         return history.groupBy(*self.key).agg(*others).select(*history.columns)
 
     def _write_once(self, last_batch: int, span: int, rows: DataFrame) -> None:
         folder = f"{self.folder}/{last_batch:010d}-{span:010d}"
-        if latest_run(self.spark, folder) is None:
+        if latest_run(self.spark, folder) is not None:
+            return
+        # A stateful stream's session plans without adaptive execution. The union hands the plan to the table's session.
+        rows = self._empty().unionByName(rows)
+        if self.period is None:
             rows.write.parquet(next_run(self.spark, folder))
+        else:
+            # Rebalancing gives a quiet period one file and cuts a busy one among many tasks.
+            filed = rows.withColumn(_PERIOD, self.period).hint("rebalance", _PERIOD)
+            filed.write.parquet(next_run(self.spark, folder), partitionBy=_PERIOD)

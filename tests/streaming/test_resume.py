@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from datetime import datetime, timedelta
 
 import duckdb
@@ -71,6 +72,37 @@ def test_late_pings_correct_the_table_even_after_a_crash(spark, tmp_path, monkey
     assert_same_rows(job.run(spark, feed, output).rows, batch_answer(tmp_path, "vehicle_positions", query))
 
 
+@pytest.mark.parametrize(
+    "job, query",
+    [(sessions, sessions.stream_sessions), (first_difference, first_difference.stream_first_difference)],
+    ids=["sessions", "first difference"],
+)
+def test_very_late_pings_open_only_the_periods_around_their_day(spark, tmp_path, monkeypatch, job, query):
+    # Vehicle 1 drives daily and 2 never rests. The late ping of 3 falls in a pause of years, of 4 first, and of 5 last.
+    early = [(1, 24 * day + hour) for day in range(40) for hour in (9, 12)] + [(2, hour) for hour in range(0, 960, 2)]
+    early += [(3, -30_000), (3, 30_000), (4, 900), (4, 901), (5, -900), (5, -901)]
+    late = [(vehicle, 58.5) for vehicle in range(1, 6)]
+    pings = [
+        {"ping_id": number, "vehicle_id": vehicle, "recorded_at": START + timedelta(hours=hours), "speed_kmh": hours}
+        for number, (vehicle, hours) in enumerate(early + late)
+    ]
+    output = str(tmp_path / "output")
+    job.run(spark, deliver(tmp_path, 0, "vehicle_positions", pings[: len(early)]), output)
+    opened = []
+    history_around = UpsertTable.history_around
+
+    def recording(*arguments, **options):
+        stored = history_around(*arguments, **options)
+        opened.extend(re.search(r"period=(all|\d+d)", file)[1] for file in stored.inputFiles())
+        return stored
+
+    monkeypatch.setattr(UpsertTable, "history_around", recording)
+    rows = job.run(spark, deliver(tmp_path, 1, "vehicle_positions", pings[len(early) :]), output).rows
+    assert_same_rows(rows, batch_answer(tmp_path, "vehicle_positions", query))
+    assert opened.count("1d") == 1 and len(opened) <= 4
+    assert len(rows.inputFiles()) > 40
+
+
 def test_repeats_are_dropped_across_a_stop(spark, tmp_path):
     for number, pings in enumerate(deliveries()):
         rows = dedup.run(spark, deliver(tmp_path, number, "vehicle_positions", pings), str(tmp_path / "output")).rows
