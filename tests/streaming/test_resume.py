@@ -20,6 +20,14 @@ from tests.support import assert_same_rows, write_table
 START = datetime(2025, 3, 8)
 
 
+def pings_at(times: list[tuple[int, float]]) -> list[dict]:
+    """One numbered ping for each vehicle and its hours since the start."""
+    return [
+        {"ping_id": number, "vehicle_id": vehicle, "recorded_at": START + timedelta(hours=hours), "speed_kmh": hours}
+        for number, (vehicle, hours) in enumerate(times)
+    ]
+
+
 def deliveries() -> list[list[dict]]:
     """Two deliveries. The second repeats pings of the first and falls before, between and after them."""
     draw = random.Random(0)
@@ -27,10 +35,7 @@ def deliveries() -> list[list[dict]]:
     # Vehicle 1: the late pings join two sessions, move one's start, and fill a day between two others.
     early = [(1, 1), (1, 5), (1, 60), *times[:60]]
     late = [(1, 3), (1, 59), (1, 30), *times[60:]]
-    pings = [
-        {"ping_id": number, "vehicle_id": vehicle, "recorded_at": START + timedelta(hours=hours), "speed_kmh": hours}
-        for number, (vehicle, hours) in enumerate(early + late)
-    ]
+    pings = pings_at(early + late)
     pings += [{"ping_id": -1, "vehicle_id": 1}, {"ping_id": -2, "vehicle_id": 1, "recorded_at": START}]
     return [pings[: len(early)], pings[len(early) - 10 :] + pings[-3:]]
 
@@ -82,10 +87,7 @@ def test_very_late_pings_open_only_the_periods_around_their_day(spark, tmp_path,
     early = [(1, 24 * day + hour) for day in range(40) for hour in (9, 12)] + [(2, hour) for hour in range(0, 960, 2)]
     early += [(3, -30_000), (3, 30_000), (4, 900), (4, 901), (5, -900), (5, -901)]
     late = [(vehicle, 58.5) for vehicle in range(1, 6)]
-    pings = [
-        {"ping_id": number, "vehicle_id": vehicle, "recorded_at": START + timedelta(hours=hours), "speed_kmh": hours}
-        for number, (vehicle, hours) in enumerate(early + late)
-    ]
+    pings = pings_at(early + late)
     output = str(tmp_path / "output")
     job.run(spark, deliver(tmp_path, 0, "vehicle_positions", pings[: len(early)]), output)
     opened = []
