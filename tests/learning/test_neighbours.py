@@ -8,10 +8,12 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
+from sparkathlon.learning.approximate import approximate_nearest_other
+from sparkathlon.learning.cells import group_cells
 from sparkathlon.learning.matching import ItemBlock, Metric
-from sparkathlon.learning.neighbours import approximate_nearest_other, nearest
+from sparkathlon.learning.neighbours import nearest
 from sparkathlon.runtime import small_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, by_id, unit
 
 
 def as_table(spark, vectors):
@@ -60,14 +62,36 @@ def test_too_few_items(spark, vectors, count):
     queries = vectors[0][:3]
     items = vectors[1][:count]
     assert nearest(as_table(spark, queries), as_table(spark, items), 2).count() == 3 * count
-    assert approximate_nearest_other(as_table(spark, items)).count() == 0
+    assert approximate_nearest_other(as_table(spark, items)).rows.count() == 0
 
 
 def test_copies_find_each_other_approximately(spark):
-    found = approximate_nearest_other(as_table(spark, [[1.0, 0.0]] * 4 + [[0.0, 2.0]]))
+    found = approximate_nearest_other(as_table(spark, [[1.0, 0.0]] * 4 + [[0.0, 2.0]])).rows
     assert_same_rows(found, [(0, 1, 1.0), (1, 0, 1.0), (2, 0, 1.0), (3, 0, 1.0), (4, 0, 0.0)])
 
 
+def test_shared_neighbours_make_up_for_few_probes(spark, monkeypatch):
+    random = np.random.default_rng(0)
+    items = random.normal(size=(500, 32))[random.integers(500, size=4000)] + 0.55 * random.normal(size=(4000, 32))
+    cosines = unit(items) @ unit(items).T
+    np.fill_diagonal(cosines, -np.inf)
+    found = approximate_nearest_other(as_table(spark, items))
+    rows = by_id(found.rows)
+    assert rows.cosine.to_numpy() == pytest.approx(cosines[np.arange(4000), rows.item_id])
+    assert (rows.item_id == cosines.argmax(axis=1)).mean() >= 0.93
+    assert found.recall >= 0.95 and found.probes <= found.cells / 20
+
+    monkeypatch.setattr("sparkathlon.learning.approximate.REGION_ROWS", 30)
+    monkeypatch.setattr("sparkathlon.learning.neighbours.TASK_QUERIES", (64, 128))
+    assert_same_rows(approximate_nearest_other(as_table(spark, items)).rows, found.rows.collect())
+
+
+def test_regions_hold_neighbouring_cells_and_a_crowded_cell_stands_alone():
+    pivots = np.array([[0.0, 0], [10, 0], [1, 0], [11, 0]])
+    first, crowded, second, beside = group_cells(pivots, np.array([4, 50, 4, 4]), 10)
+    assert first == second and len({first, crowded, beside}) == 3
+
+
 @hypothesis_settings(max_examples=12, deadline=None, database=None)
 @given(seed=st.integers(0, 1000), spread=st.sampled_from([1.0, 1e-4, 1e-8]), k=st.integers(1, 4))
 def test_the_shortlist_loses_nothing_below_single_precision(seed, spread, k):
