@@ -9,6 +9,7 @@ taken on a bounded number of rows near the borders, which are the only ones that
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkathlon.functions.columns import ColumnOrName, as_column
-from sparkathlon.functions.hashing import DEFAULT_SEED, random_share
+from sparkathlon.functions.hashing import DEFAULT_SEED, random_index, random_share
 from sparkathlon.operators.batches import (
     add_parts,
     dense_sized,
@@ -29,7 +30,8 @@ from sparkathlon.operators.batches import (
     rows_by_key,
     to_matrix,
 )
-from sparkathlon.runtime import materialize
+from sparkathlon.operators.joins import lookup
+from sparkathlon.runtime import as_table, materialize, parallelism, small_table
 
 logger = logging.getLogger(__name__)
 
@@ -44,6 +46,8 @@ SEED_CANDIDATES = 4
 BORDER_RATIO = 0.6
 # The most numbers of such rows that a scan brings back, over all groups.
 BORDER_CELLS = 2**17
+TASK_ROWS = 50_000
+GROUPS_PER_SCAN = 4_096
 
 
 def squared_lengths(rows: np.ndarray) -> np.ndarray:
@@ -152,8 +156,12 @@ def _coreset_centres(points: DataFrame, k: int, restarts: int, seed: int) -> Cen
         return pa.table({"group": sample["group"][:1], "centres": [centres.tolist()]})
 
     coreset = points.mapInArrow(draw, points.withColumn("weight", F.lit(None).cast("double")).schema)
-    schema = f"group {points.schema['group'].dataType.simpleString()}, centres array<array<double>>"
-    return {key: np.array(centres) for key, centres in coreset.groupBy("group").applyInArrow(compete, schema).collect()}
+    winners = coreset.groupBy("group").applyInArrow(compete, _model_schema(points))
+    return {key: np.array(centres) for key, centres in winners.collect()}
+
+
+def _model_schema(points: DataFrame) -> str:
+    return f"group {points.schema['group'].dataType.simpleString()}, centres array<array<double>>"
 
 
 class _Step(NamedTuple):
@@ -280,6 +288,45 @@ def fit_kmeans_by_group(
     return refine_centres(points, _coreset_centres(points, k, restarts, seed), k, moved_share, max_steps)
 
 
+def centres_per_group(
+    df: DataFrame,
+    key: str,
+    vector: ColumnOrName,
+    group: ColumnOrName,
+    k: int,
+    task_rows: int = TASK_ROWS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """A table of each non-null ``group`` with its ``centres``, for any number of groups of any size.
+
+    Every centre is the mean of the rows nearest to it. A group of up to ``task_rows`` rows is fitted by one task.
+    Larger ones stay spread over the cluster and share the scans of :func:`fit_kmeans_by_group`, some thousands at once.
+    """
+
+    def fit(rows: pa.Table) -> pa.Table:
+        points = to_matrix(rows["vector"])
+        points, weights = points[np.lexsort(points.T)], np.ones(len(points))
+        start = best_of_starts(points, weights, k, RESTARTS, np.random.default_rng(seed))
+        before, (cost, centres) = np.inf, _settle(points, weights, start)
+        while cost < before:
+            before, (cost, centres) = cost, _settle(points, weights, centres)
+        return pa.table({"group": rows["group"][:1], "centres": [centres.tolist()]})
+
+    spark = df.sparkSession
+    rows = df.select(F.col(key).alias("key"), as_column(group).alias("group"), as_column(vector).alias("vector"))
+    rows = materialize(rows.where(F.isnotnull("group")))
+    large = materialize(rows.groupBy("group").count().where(F.col("count") > task_rows).select("group"))
+    small = lookup(rows.drop("key"), large, "group", "left_anti").repartition(parallelism(spark), "group")
+    models = small.groupBy("group").applyInArrow(fit, _model_schema(rows))
+    waves = math.ceil(large.count() / GROUPS_PER_SCAN)
+    for wave in range(waves):
+        chosen = lookup(rows, large.where(random_index(waves, "wave", "group") == wave), "group", "left_semi")
+        found = fit_kmeans_by_group(chosen, "key", "vector", "group", k, seed=seed)
+        listed = ((name, centres.tolist()) for name, centres in found.items())
+        models = models.unionByName(as_table(small_table(spark, listed, _model_schema(rows))))
+    return materialize(models)
+
+
 def fit_kmeans(df: DataFrame, key: str, vector: ColumnOrName, k: int, **options) -> np.ndarray:
     """The k centres of a whole table; none for an empty one. Options are those of :func:`fit_kmeans_by_group`."""
     return fit_kmeans_by_group(df, key, vector, F.lit(0), k, **options).get(0, np.empty((0, 0)))

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkathlon.functions.numeric import is_finite
 from sparkathlon.functions.times import parse_time
 from sparkathlon.functions.vectors import vector_to_text
-from sparkathlon.learning.kmeans import fit_kmeans_by_group
+from sparkathlon.learning.kmeans import centres_per_group
+from sparkathlon.operators.joins import with_group_totals
 from sparkathlon.plans.job import JobResult, run_on_export
-from sparkathlon.runtime import materialize, small_table
+from sparkathlon.runtime import materialize
 from sparkathlon.sources.answers import GLOBAL, row_answers, summary_answers, write_answers
 from sparkathlon.sources.delimited import read_splits
 from sparkathlon.sources.tables import SCHEMAS
@@ -18,16 +19,29 @@ from sparkathlon.sources.tables import SCHEMAS
 TRACKS = 5
 FORECAST_DAY = 500
 
-_CENTRES = "logged_day date, day_no int, track int, ranked_x double, centre_y double, ranked_y double"
+
+def _ranked(days: DataFrame) -> DataFrame:
+    """One row per day and track, with ``day_no`` counted from the first day."""
+    by_x, heights = F.sort_array("centres"), F.sort_array(F.transform("centres", lambda centre: centre[1]))
+    day_no = F.datediff("group", F.lit(days.agg(F.min("group")).first()[0]))
+    return days.select("*", F.posexplode(by_x).alias("track", "centre")).select(
+        F.col("group").alias("logged_day"),
+        day_no.alias("day_no"),
+        "track",
+        F.col("centre")[0].alias("ranked_x"),
+        F.col("centre")[1].alias("centre_y"),
+        heights[F.col("track")].alias("ranked_y"),
+    )
 
 
 def with_trends(centres: DataFrame) -> DataFrame:
     """Add each track's least-squares line at ``day_no`` and at the forecast day. Axes are tracked apart, by rank."""
-    track = Window.partitionBy("track")
+    means = (F.avg(name).alias(f"mean_{name}") for name in ("day_no", "ranked_x", "ranked_y"))
+    slopes = (F.zeroifnull(F.regr_slope(f"ranked_{axis}", "day_no")).alias(f"slope_{axis}") for axis in "xy")
+    centres = with_group_totals(centres, ["track"], *means, *slopes)
 
     def line(axis: str, day: Column | int) -> Column:
-        slope = F.zeroifnull(F.regr_slope(f"ranked_{axis}", "day_no").over(track))
-        return F.avg(f"ranked_{axis}").over(track) + slope * (day - F.avg("day_no").over(track))
+        return F.col(f"mean_ranked_{axis}") + F.col(f"slope_{axis}") * (day - F.col("mean_day_no"))
 
     days = {"trend": F.col("day_no"), "forecast": FORECAST_DAY}
     lines = (line(axis, day).alias(f"{name}_{axis}") for name, day in days.items() for axis in "xy")
@@ -46,21 +60,16 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> JobResult:
         .withColumn("day", F.to_date(parse_time("logged_at")))
         .where(is_finite("sensor_x", "sensor_y") & F.isnotnull("day"))
     )
-    found = fit_kmeans_by_group(points, "reading_id", F.array("sensor_x", "sensor_y"), "day", TRACKS)
-    days = sorted(day for day, centres in found.items() if len(centres) == TRACKS)
-    centres = (
-        (day, (day - days[0]).days, track, x, y, ranked_y)
-        for day in days
-        for track, ((x, y), ranked_y) in enumerate(zip(sorted(found[day].tolist()), sorted(found[day][:, 1])))
-    )
-    tracks = materialize(with_trends(small_table(spark, centres, _CENTRES)))
+    days = centres_per_group(points, "reading_id", F.array("sensor_x", "sensor_y"), "day", TRACKS)
+    time_steps = days.count()
+    tracks = materialize(with_trends(_ranked(days.where(F.size("centres") == TRACKS))))
     write_answers(
         f"{output_dir}/answers",
-        summary_answers(spark, [(1, GLOBAL, len(found))]),
+        summary_answers(spark, [(1, GLOBAL, time_steps)]),
         _position_answers(tracks, 2, F.col("logged_day"), "centre"),
         _position_answers(tracks.where(F.col("day_no") == 0), 3, F.lit(FORECAST_DAY), "forecast"),
     )
-    return JobResult(tracks.drop("day_no"), {"time_steps": len(found)}).reported(output_dir)
+    return JobResult(tracks.drop("day_no"), {"time_steps": time_steps}).reported(output_dir)
 
 
 def moving_centres_job(spark: SparkSession, tables_dir: str) -> DataFrame:

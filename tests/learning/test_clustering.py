@@ -10,7 +10,7 @@ import pytest
 from sparkathlon.learning import kmeans
 from sparkathlon.learning.density import dbscan
 from sparkathlon.learning.hierarchy import agglomerate, merge_clusters, ward_linkage
-from sparkathlon.learning.kmeans import fit_kmeans, fit_kmeans_by_group
+from sparkathlon.learning.kmeans import centres_per_group, fit_kmeans, fit_kmeans_by_group
 from sparkathlon.runtime import small_table
 from tests.brute_force import dbscan_by_all_pairs
 from tests.support import assert_same_rows, by_id
@@ -36,6 +36,15 @@ def test_kmeans_makes_no_more_centres_than_distinct_points(spark):
     assert len(fit_kmeans(points.limit(0), "id", "vector", 3)) == 0
 
 
+def test_a_table_of_models_covers_small_groups_and_one_too_large_for_a_task(spark):
+    group = "CASE WHEN id < 1000 THEN 0 WHEN id < 2990 THEN id div 10 END AS day"
+    points = spark.range(3000).selectExpr("id", group, "array(id % 2 * 1e6 + id) AS vector")
+    models = centres_per_group(points, "id", "vector", "day", 2, task_rows=100)
+    found = models.selectExpr("group", "sort_array(flatten(centres))")
+    small = [(day, [10 * day + 4, 1e6 + 10 * day + 5]) for day in range(100, 299)]
+    assert_same_rows(found, [(0, [499, 1e6 + 500]), *small])
+
+
 def test_dbscan_equals_its_definition(spark):
     random = np.random.default_rng(1)
     along = np.linspace(0, 6, 200)
