@@ -35,11 +35,13 @@ REGION_ROWS = 131_072
 LIST_SIZE = 10
 RECALL_SAMPLE = 1_000
 # The first attempt probes enough cells for this share of the wanted recall. The lists usually supply the rest.
-DIRECT_SHARE = 0.85
+DIRECT_SHARE = 0.97
 # A neighbour whose cosine is this close to the best counts as a hit.
 TIE = 1e-6
 # Cosines are ranked in steps of this size, so that rounding does not decide between equal vectors.
 COSINE_STEP = 2.0**-28
+# A matrix with this many numbers stays in the processor's cache.
+TILE_CELLS = 2**16
 
 _PAIRS = "query_id bigint, item_id bigint, cost double"
 _unit = Metric.COSINE.points
@@ -47,7 +49,7 @@ _unit = Metric.COSINE.points
 
 @dataclass(frozen=True)
 class ApproximateNeighbours:
-    """``query_id``, ``item_id`` and their true ``cosine``; the sample's recall; how many of the cells an item probed."""
+    """``query_id``, ``item_id`` and their true ``cosine``, with the sample's recall and the cells probed per item."""
 
     rows: DataFrame
     recall: float
@@ -75,6 +77,10 @@ def approximate_nearest_other(items: DataFrame, recall: float = 0.95) -> Approxi
         probes = min(2 * probes, enough)
 
 
+def _tiles(rows: int, width: int) -> list[slice]:
+    return row_chunks(rows, width, TILE_CELLS)
+
+
 def _with_cosine(pairs: DataFrame) -> DataFrame:
     return pairs.select("query_id", "item_id", (-F.col("cost")).alias("cosine"))
 
@@ -128,7 +134,7 @@ class _FineIndex:
         last = min(probes, len(pivots)) - 1
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for piece in (batch[chunk] for batch in batches for chunk in row_chunks(len(batch), len(pivots))):
+            for piece in (batch[tile] for batch in batches for tile in _tiles(len(batch), len(pivots))):
                 squares = squared_distances(_unit(to_matrix(piece["vector"])), pivots)
                 reach = np.partition(squares, last, axis=1)[:, last] + COSINE_STEP
                 rows, cells = np.nonzero(squares <= reach[:, None])
@@ -149,18 +155,24 @@ def _probe(queries: pa.Table, items: pa.Table, pivots: np.ndarray) -> pa.Table:
     """Each query's best items among those whose pivot is within its squared ``reach``."""
     items = items.sort_by("item_id").combine_chunks()
     query_vectors, item_vectors = to_matrix(queries["vector"]), to_matrix(items["vector"])
-    query_points, item_points = _unit(query_vectors), _unit(item_vectors)
+    query_points = _unit(query_vectors)
+    reach = queries["reach"].to_numpy()[:, None]
     cells, members = zip(*rows_by_key(items["pivot"].chunk(0)))
+    pivots = pivots[list(cells)]
+    near = np.empty((len(cells), len(queries)), dtype=bool)
+    for tile in _tiles(len(queries), len(cells)):
+        near[:, tile] = (squared_distances(query_points[tile], pivots) <= reach[tile]).T
+
     # A rank holds the cost above the item's position, so that ties go to the smaller id.
     vacant = np.iinfo(np.int64).max
     best = np.full((len(queries), LIST_SIZE), vacant)
-    for chunk in row_chunks(len(cells), len(queries)):
-        near = squared_distances(query_points, pivots[list(cells[chunk])]).T <= queries["reach"].to_numpy()
-        for visitors, own in zip(map(np.flatnonzero, near), members[chunk]):
-            points = item_points[own].T
-            for rows in (visitors[tile] for tile in row_chunks(len(visitors), len(own))):
-                ranks = np.rint((1 - query_points[rows] @ points) / COSINE_STEP).astype(np.int64) << 32 | own
-                best[rows] = np.partition(np.hstack([best[rows], ranks]), LIST_SIZE - 1, axis=1)[:, :LIST_SIZE]
+    for visitors, own in zip(map(np.flatnonzero, near), members):
+        steps = _unit(item_vectors[own]).T / -COSINE_STEP
+        for rows in (visitors[tile] for tile in _tiles(len(visitors), len(own))):
+            costs = query_points[rows] @ steps
+            may_gain = costs.min(axis=1) < (best[rows, -1] >> 32) + 1
+            rows, ranks = rows[may_gain], np.rint(costs[may_gain]).astype(np.int64) << 32 | own
+            best[rows] = np.partition(np.hstack([best[rows], ranks]), LIST_SIZE - 1, axis=1)[:, :LIST_SIZE]
     rows, found = np.nonzero(best != vacant)[0], best[best != vacant] & (2**32 - 1)
     return pa.table(
         {

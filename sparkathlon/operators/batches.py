@@ -81,9 +81,9 @@ def map_vectors(kernel: Callable[[np.ndarray], np.ndarray], vector: ColumnOrName
     return F.arrow_udf(apply, return_type)(vector)
 
 
-def row_chunks(rows: int, width: int) -> list[slice]:
+def row_chunks(rows: int, width: int, cells: int = MAX_CHUNK_CELLS) -> list[slice]:
     """Slices of a batch, small enough that a matrix with ``width`` columns for each fits the memory of a task."""
-    step = max(MAX_CHUNK_CELLS // max(width, 1), 1)
+    step = max(cells // max(width, 1), 1)
     return [slice(start, start + step) for start in range(0, rows, step)]
 
 
