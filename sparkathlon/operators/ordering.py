@@ -178,8 +178,9 @@ def join_in_order(
     separator: str,
     order_by: Sequence[ColumnOrName],
     group_by: Sequence[str],
+    count: str | None = None,
 ) -> DataFrame:
-    """One row per group, with its items as one text in order.
+    """One row per group, with its non-null items as one text in order and, if ``count`` names it, their number.
 
     Items are sorted and joined slice by slice. Only the finished pieces of a group's cell meet in one task.
     """
@@ -189,8 +190,9 @@ def join_in_order(
 
     slices = _slice(df, order_by, group_by)
     piece = joined(slices.order, as_column(item).cast("string"))
-    pieces = slices.rows.groupBy(_SLICE, *group_by).agg(piece.alias(name))
-    return pieces.groupBy(*group_by).agg(joined([_SLICE], F.col(name)).alias(name))
+    pieces = slices.rows.groupBy(_SLICE, *group_by).agg(piece.alias(name), F.count(item).alias("_items"))
+    cell = joined([_SLICE], F.when(F.col("_items") > 0, F.col(name))).alias(name)
+    return pieces.groupBy(*group_by).agg(cell, *([F.sum("_items").alias(count)] if count else []))
 
 
 def top_rows(df: DataFrame, count: int, order_by: Sequence[ColumnOrName], place: str = "place") -> DataFrame:

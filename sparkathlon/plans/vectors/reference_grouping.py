@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkathlon.functions.text import count_occurrences, or_empty
 from sparkathlon.learning.neighbours import nearest
 from sparkathlon.operators.joins import lookup
 from sparkathlon.operators.ordering import join_in_order
@@ -23,13 +22,12 @@ def group_under_references(posts: DataFrame, reference_ids: DataFrame) -> DataFr
     marks = materialize(reference_ids.distinct().withColumn("is_reference", F.lit(True)))
     marked = lookup(usable(posts).select("post_id", "embedding"), marks, "post_id")
     references = materialize(marked.where("is_reference").drop("is_reference"))
-    assigned = materialize(nearest(marked.where(F.isnull("is_reference")).drop("is_reference"), references))
-    lists = join_in_order(assigned, "member_ids", "query_id", SEPARATOR, ["query_id"], ["item_id"])
-    return references.join(lists.hint("merge"), F.col("post_id") == F.col("item_id"), "left").select(
-        F.col("post_id").alias("reference_id"),
-        F.zeroifnull(count_occurrences("member_ids", SEPARATOR) + 1).cast("bigint").alias("members"),
-        or_empty("member_ids").alias("member_ids"),
-    )
+    assigned = nearest(marked.where(F.isnull("is_reference")).drop("is_reference"), references)
+    # A row without a member keeps every reference in the result, so that the finished lists need no join.
+    openers = references.selectExpr("post_id AS reference_id", "NULL AS member_id")
+    rows = materialize(assigned.selectExpr("item_id AS reference_id", "query_id AS member_id").unionByName(openers))
+    lists = join_in_order(rows, "member_ids", "member_id", SEPARATOR, ["member_id"], ["reference_id"], count="members")
+    return lists.select("reference_id", "members", "member_ids")
 
 
 def run(spark: SparkSession, input_dir: str, output_dir: str, posts_dir: str) -> JobResult:

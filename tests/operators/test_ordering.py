@@ -88,3 +88,9 @@ def test_top_rows_and_first_per_group(spark):
     best_first = [-F.col("score"), "id"]
     assert_same_rows(ordering.top_rows(rows, 2, best_first), [(2, "a", 7, 1), (3, None, 7, 2)])
     assert_same_rows(ordering.first_per_group(rows, best_first, ["name"]), [(2, "a", 7), (3, None, 7), (4, "b", 1)])
+
+
+def test_ordered_lists_skip_null_items_even_if_they_fill_whole_slices(spark):
+    rows = spark.range(6000).selectExpr("id", "id div 5000 AS part", "if(id IN (7, 2500, 4000), id, NULL) AS item")
+    lists = ordering.join_in_order(rows, "items", "item", "|", ["id"], ["part"], count="size")
+    assert_same_rows(lists, [(0, "7|2500|4000", 3), (1, "", 0)])
