@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkathlon.functions.columns import ColumnOrName
 from sparkathlon.functions.numeric import flag
-from sparkathlon.operators.joins import range_totals, totals_up_to
+from sparkathlon.operators.joins import lookup, range_totals, totals_up_to
 from sparkathlon.operators.ordering import number_rows, running_totals
 from sparkathlon.runtime import materialize
 
@@ -34,11 +34,15 @@ def merge_intervals(
     return merged.drop("_run")
 
 
-def chain_tokens(documents: DataFrame, shard: str, order_by: Sequence[ColumnOrName], tokens: Column) -> DataFrame:
-    """One row per ``token`` with its ``position``, from 0, in the chain of all documents of its shard."""
-    counted = materialize(documents.withColumn("_length", F.array_size(tokens)))
-    placed = running_totals(counted.where(F.col("_length") > 0), order_by, [shard], so_far={"_through": "_length"})
-    chained = placed.select(shard, (F.col("_through") - F.col("_length")).alias("_start"), F.posexplode(tokens))
+def chain_tokens(documents: DataFrame, shard: str, key: str, tokens: Column) -> DataFrame:
+    """One row per ``token`` with its ``position``, from 0, in the chain of its shard's documents by their unique key.
+
+    Only keys and lengths are stored and sorted to find where each document starts.
+    """
+    lengths = materialize(documents.select(shard, key, F.array_size(tokens).alias("_length")))
+    placed = running_totals(lengths.where(F.col("_length") > 0), [key], [shard], so_far={"_through": "_length"})
+    starts = materialize(placed.select(key, (F.col("_through") - F.col("_length")).alias("_start")))
+    chained = lookup(documents, starts, key, "inner").select(shard, "_start", F.posexplode(tokens))
     return chained.select(shard, (F.col("_start") + F.col("pos")).alias("position"), F.col("col").alias("token"))
 
 

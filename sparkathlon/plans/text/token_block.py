@@ -28,7 +28,7 @@ def token_blocks(documents: DataFrame, block_size: int) -> DataFrame:
     vocabulary, chain = side_by_side(
         documents.sparkSession,
         lambda: _vocabulary(documents, tokens),
-        lambda: chain_tokens(documents, "shard", ["doc_id"], tokens),
+        lambda: chain_tokens(documents, "shard", "doc_id", tokens),
     )
     return pack_blocks(long_tail_lookup(chain, vocabulary, "token", "count"), "shard", "token_id", block_size)
 
