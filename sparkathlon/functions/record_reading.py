@@ -10,7 +10,7 @@ from xml.etree import ElementTree
 from xml.parsers import expat
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkathlon.functions.columns import ColumnOrName, as_column, constant, let
@@ -160,12 +160,8 @@ def _last_per_name(fields: Column) -> Column:
     return let(F.sort_array(F.transform(fields, keyed)), last_ones)
 
 
-def read_record(text: ColumnOrName, format_name: ColumnOrName) -> Column:
-    """The fields of the trimmed text in name order; null if it is not a flat record in the named format."""
-    format_name = as_column(format_name)
-    trimmed = trim_space(text)
-
-    def native_fields(record: Column) -> Column:
+def _native_fields(text: Column, format_name: Column) -> Column:
+    def fields(record: Column) -> Column:
         from_json = F.transform(object_fields(record), lambda field: _field(field["name"], field["value"]))
         return (
             F.when(format_name == "json", from_json)
@@ -174,7 +170,23 @@ def read_record(text: ColumnOrName, format_name: ColumnOrName) -> Column:
             .when(format_name == "csv", _csv_fields(record))
         )
 
-    return _last_per_name(F.coalesce(let(trimmed, native_fields), _xml_fields(F.when(format_name == "xml", trimmed))))
+    return let(text, fields)
+
+
+def with_records(df: DataFrame, name: str, text: ColumnOrName, format_name: ColumnOrName) -> DataFrame:
+    """Add the fields of each trimmed text in name order; null if it is not a flat record in the named format.
+
+    The input is scanned twice, so that only the XML rows pass through a Python worker.
+    """
+    trimmed, format_name = trim_space(text), as_column(format_name)
+    is_xml = format_name.eqNullSafe("xml")
+
+    def parsed(rows: DataFrame, fields: Column) -> DataFrame:
+        # A generator's output is computed once, however often later steps use it.
+        return rows.withColumn(name, F.explode(F.array(_last_per_name(fields))))
+
+    from_xml = parsed(df.where(is_xml), _xml_fields(trimmed))
+    return parsed(df.where(~is_xml), _native_fields(trimmed, format_name)).unionByName(from_xml)
 
 
 def _as_number(text: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkathlon.functions.columns import ColumnOrName, as_column
 from sparkathlon.functions.json_text import object_fields
-from sparkathlon.functions.record_reading import read_record
+from sparkathlon.functions.record_reading import with_records
 from sparkathlon.functions.record_writing import FORMATS, write_record
 from sparkathlon.functions.text import cut_after_first, cut_before_each, trim_space
 from sparkathlon.operators.reshape import with_costly_columns
@@ -47,7 +47,7 @@ def record_rendering(spark: SparkSession, tables_dir: str) -> DataFrame:
 def record_parsing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every reply's validity in its format and, if valid, its field names and values in name order."""
     samples = spread(load_table(spark, tables_dir, "format_samples"), "sample_id")
-    return with_costly_columns(samples, {"fields": read_record("model_text", "format_name")}).select(
+    return with_records(samples, "fields", "model_text", "format_name").select(
         "sample_id",
         F.isnotnull("fields").alias("is_valid"),
         F.col("fields.name").alias("field_names"),

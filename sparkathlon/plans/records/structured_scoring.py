@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkathlon.functions.json_text import object_fields
-from sparkathlon.functions.record_reading import matched_share, read_record
+from sparkathlon.functions.record_reading import matched_share, with_records
 from sparkathlon.operators.profiling import TOTAL_LABEL
 from sparkathlon.operators.reshape import with_costly_columns
 from sparkathlon.plans.job import JobResult, job_folders
@@ -21,8 +21,8 @@ VALIDITY_POINTS = 0.5
 
 def score_samples(samples: DataFrame) -> DataFrame:
     """Per sample: whether its reply ``is_valid``, its ``field_accuracy`` and its ``score``."""
-    records = {"wanted": object_fields("field_json"), "parsed": read_record("model_text", "format_name")}
-    parsed = with_costly_columns(samples, records)
+    replies = with_records(samples, "parsed", "model_text", "format_name")
+    parsed = with_costly_columns(replies, {"wanted": object_fields("field_json")})
     is_valid = F.isnotnull("parsed")
     compared = with_costly_columns(parsed, {"field_accuracy": matched_share("wanted", "parsed")})
     score = F.when(is_valid, VALIDITY_POINTS + (1 - VALIDITY_POINTS) * F.col("field_accuracy")).otherwise(0.0)
@@ -50,7 +50,8 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> JobResult:
     reply_count, truth_count = side_by_side(spark, replies.count, truths.count)
     if reply_count != truth_count:
         raise ValueError(f"there are {reply_count} replies for {truth_count} truths")
-    scores = materialize(score_samples(spread(truths, "sample_id").join(replies, "sample_id", "left")))
+    samples = materialize(spread(truths, "sample_id").join(replies, "sample_id", "left"))
+    scores = materialize(score_samples(samples))
     summary = summarise_scores(scores)
     side_by_side(
         spark,

@@ -8,7 +8,7 @@ import json
 import random
 
 from sparkathlon.functions.json_text import object_fields
-from sparkathlon.functions.record_reading import matched_share, read_record
+from sparkathlon.functions.record_reading import matched_share, with_records
 from sparkathlon.functions.record_writing import FORMATS, write_record
 from sparkathlon.operators.reshape import with_costly_columns
 from sparkathlon.runtime import small_table
@@ -44,9 +44,10 @@ REPLIES = [
 
 
 def test_replies_are_parsed_or_refused(spark):
-    replies = small_table(spark, (reply[:2] for reply in REPLIES), "name string, text string")
-    parsed = replies.select(read_record("text", "name").alias("fields")).collect()
-    for (name, text, expected), (fields,) in zip(REPLIES, parsed):
+    numbered = ((number, *reply[:2]) for number, reply in enumerate(REPLIES))
+    replies = small_table(spark, numbered, "number int, name string, text string")
+    parsed = with_records(replies, "fields", "text", "name").select("number", "fields").collect()
+    for (name, text, expected), (_, fields) in zip(REPLIES, sorted(parsed), strict=True):
         assert fields == (None if expected is None else list(expected.items())), (name, (text or "")[:80])
 
 
@@ -70,7 +71,7 @@ def test_damaged_replies_never_fail_and_agree_with_python_s_readers(spark):
 
     replies = [(name, damaged(text)) for name, text in whole for _ in range(400)] + [("json", '{"a":' * 2000)]
     rows = small_table(spark, replies, "name string, text string").repartition(2)
-    for name, text, fields in rows.withColumn("fields", read_record("text", "name")).collect():
+    for name, text, fields in with_records(rows, "fields", "text", "name").collect():
         if name in ("json", "csv"):
             assert (fields and [field.name for field in fields]) == expected_names(name, text), text
 
@@ -81,7 +82,8 @@ def test_written_records_read_back_in_every_format(spark):
     rows = small_table(spark, records, "name string, json string")
     rows = with_costly_columns(rows, {"fields": object_fields("json")})
     written = with_costly_columns(rows, {"text": write_record("fields", "name", escape_controls=True)})
-    for name, record, fields in written.select("name", "json", read_record("text", "name")).collect():
+    read = with_records(written, "parsed", "text", "name")
+    for name, record, fields in read.select("name", "json", "parsed").collect():
         assert dict(fields) == {key: str(value) for key, value in json.loads(record).items()}, name
 
 
@@ -99,5 +101,5 @@ def test_fields_match_by_number_or_by_text(spark):
         ("broken", "a: 1", 0.0),
     ]
     rows = small_table(spark, ((*case[:2], "yaml") for case in cases), "wanted string, reply string, name string")
-    read = with_costly_columns(rows, {"fields": object_fields("wanted"), "parsed": read_record("reply", "name")})
+    read = with_costly_columns(with_records(rows, "parsed", "reply", "name"), {"fields": object_fields("wanted")})
     assert [row[0] for row in read.select(matched_share("fields", "parsed")).collect()] == [case[2] for case in cases]
