@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sparkathlon.functions.numeric import is_finite, total
 from sparkathlon.operators.batches import to_arrow, to_matrix
-from sparkathlon.operators.joins import broadcast_limit, lookup, measured_bytes, salted_join, with_group_totals
+from sparkathlon.operators.joins import lookup, measured_bytes, with_group_totals
 from sparkathlon.operators.ordering import running_totals
 from sparkathlon.runtime import as_table, materialize, partitions_for
 
@@ -67,7 +67,10 @@ def optimal_values(
         raise ValueError("the discount must be at least 0 and below 1")
     edges = materialize(condense_transitions(log).drop("observations", "max_reward"))
     blocks = _state_blocks(edges, block_edges)
-    placed = lookup(lookup(edges, blocks, "current_state"), blocks.toDF("next_state", "next_block"), "next_state")
+    # A state's block and its value take the same room, so one measurement serves every join.
+    size = measured_bytes(blocks)
+    placed = lookup(edges, blocks, "current_state", size=size)
+    placed = lookup(placed, blocks.toDF("next_state", "next_block"), "next_state", size=size)
     placed = materialize(placed.withColumn("gain", F.col("probability") * F.col("mean_reward")))
     # An edge that leaves its block reaches the task only as a sum, so even a hub's block stays bounded.
     rewards = placed.groupBy("block", *_ACTION).agg(F.sum("gain").alias("gain"))
@@ -79,7 +82,6 @@ def optimal_values(
     enough = tolerance * (1 - discount) / 2
     nothing = F.array().cast("array<double>")
     start = blocks.select("block", F.col("current_state").alias("state_id"), F.lit(0.0).alias("state_value"))
-    is_small = measured_bytes(start) <= broadcast_limit(start)
     start, terms = start.withColumns({"results": nothing, "steps": nothing}), fixed
     products = np.zeros((0, 0))
     least, best_round, best = math.inf, 0, None
@@ -94,7 +96,7 @@ def optimal_values(
             # Mixing has stopped helping. A plain round from the best values so far is sure to improve on them.
             values, products = best, np.zeros((0, 0))
         start = _mixed(values, products if rounds >= PLAIN_ROUNDS else products[:1, :1])
-        terms = fixed.unionByName(_inflow(crossing, start, discount, is_small), allowMissingColumns=True)
+        terms = fixed.unionByName(_inflow(crossing, start, discount, size), allowMissingColumns=True)
     else:
         raise RuntimeError(f"state values still change by {change} after {MAX_ROUNDS} rounds")
 
@@ -135,10 +137,10 @@ def _state_blocks(edges: DataFrame, block_edges: tuple[int, int]) -> DataFrame:
     return materialize(through.select("current_state", F.expr(f"(through - count) div {size}").alias("block")))
 
 
-def _inflow(crossing: DataFrame, values: DataFrame, discount: float, is_small: bool) -> DataFrame:
+def _inflow(crossing: DataFrame, values: DataFrame, discount: float, size: int) -> DataFrame:
     """What each action gains from the current values of states in other blocks."""
-    values, on = values.select(F.col("state_id").alias("next_state"), "state_value"), ["next_state"]
-    reached = crossing.join(F.broadcast(values), on) if is_small else salted_join(crossing, values, on, "inner")
+    values = values.select(F.col("state_id").alias("next_state"), "state_value")
+    reached = lookup(crossing, values, "next_state", "inner", size)
     gain = discount * F.sum(F.col("probability") * F.col("state_value"))
     return reached.groupBy("block", *_ACTION).agg(gain.alias("gain"))
 

@@ -56,16 +56,19 @@ def measured_bytes(df: DataFrame) -> int:
     return df.agg(F.sum(row_bytes(df))).first()[0] or 0
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", size: int | None = None
+) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has few rows per key; ``how`` is left, inner, left_semi or left_anti.
 
     The table is broadcast if its measured size allows. Otherwise both sides are shuffled, with the frequent keys
-    of ``rows`` salted. Either side may be scanned twice, so materialize it first if it is costly.
+    of ``rows`` salted. Either side may be scanned twice, so materialize it first if it is costly. A caller who
+    already has the table's :func:`measured_bytes` passes them as ``size`` and saves a scan.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
-    if measured_bytes(table) <= broadcast_limit(table):
+    if (measured_bytes(table) if size is None else size) <= broadcast_limit(table):
         return rows.join(F.broadcast(table), keys, how)
     return salted_join(rows, table, keys, how)
 
@@ -122,8 +125,9 @@ def long_tail_lookup(rows: DataFrame, table: DataFrame, key: str, frequency: str
 
 def lookup_both_sides(pairs: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Look up ``left_<key>`` and ``right_<key>`` in one table; its other columns arrive with those prefixes."""
+    size = measured_bytes(table)
     for side in ("left", "right"):
-        pairs = lookup(pairs, table.toDF(*(f"{side}_{name}" for name in table.columns)), f"{side}_{key}", how)
+        pairs = lookup(pairs, table.toDF(*(f"{side}_{name}" for name in table.columns)), f"{side}_{key}", how, size)
     return pairs
 
 
