@@ -84,6 +84,16 @@ def test_a_planted_plane_is_found(spark):
     assert residuals[:25].max() < 1e-6 < residuals[25:].min()
 
 
+def test_twenty_planted_rows_are_found_among_a_thousand(spark):
+    random = np.random.default_rng(0)
+    planted = random.normal(size=(20, 3)) @ random.normal(size=(3, 8)) / np.sqrt(3)
+    vectors = np.vstack([planted, random.normal(size=(980, 8))])
+    rows = small_table(spark, enumerate(vectors.tolist()), "id bigint, vector array<double>")
+    plane = fit_hidden_subspace(rows, "id", "vector", 8, rank=3, count=20)
+    residuals = by_id(rows.select("id", plane.residual("vector").alias("residual"))).residual
+    assert residuals[:20].max() < 1e-6 < residuals[20:].min()
+
+
 def test_least_absolute_error_follows_the_median(spark):
     rows = spark.range(1000).selectExpr("array(id / 100) AS vector", "id / 50 + IF(id % 5 = 0, 30, 0) AS y")
     model = fit_least_absolute(rows.select(as_features(F.col("vector"), 1), "y"), "y", ridge=0.0)
