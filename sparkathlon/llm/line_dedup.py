@@ -2,17 +2,18 @@
 
 A line's *shape* is its words, with those that hold a digit or an address replaced by a wildcard. The tree's first
 level is the number of words and each further level one leading word, so a leaf is a grouping key. Within a leaf, the
-shapes that agree with the most typical one in enough places form a template, and the places where they differ become
-its variable fields. What is left of the leaf is searched again. Every other shape is a template by itself.
+shapes that agree with a more typical one in enough places form a template with it, and the places where they differ
+become its variable fields. The search goes on until no shape is left. Every other shape is a template by itself.
 
 Unlike a tree that is grown line by line, this depends on no order, and it needs only aggregations and joins.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkathlon.functions.columns import let
@@ -27,6 +28,10 @@ LEADING_WORDS = 3
 SIMILARITY = 0.7
 # Short lines of prose agree in a few common words by chance, so a learned template needs this many fixed words.
 MIN_FIXED_WORDS = 5
+# How many shapes of a bucket are tried at once: few while the large templates are still in it, then more.
+FIRST_CANDIDATES = 4
+CANDIDATE_GROWTH = 8
+MOST_CANDIDATES = 1_000
 
 
 def drop_recurring_lines(
@@ -48,7 +53,8 @@ def drop_recurring_lines(
     key = F.struct(*document_key()).alias("key")
     lines = staged(_lines_of_busy_leaves(documents.select(key, "text"), min_documents, leading_words))
     shapes = lines.groupBy("leaf", "shape_id", "shape").agg(F.count_distinct("key.version").alias("texts"))
-    learned = _learn_templates(shapes.withColumn("shape", F.split("shape", " ")), min_documents, similarity)
+    shapes = staged(shapes.withColumn("shape", F.split("shape", " ")))
+    learned = _learn_templates(shapes, min_documents, leading_words, similarity, MIN_FIXED_WORDS)
     template = F.coalesce(F.array_join("template", " "), "shape").alias("template")
     labelled = staged(attach(lines, learned, "shape_id").select("key", "line_no", template))
     labelled = labelled.withColumn("template_id", F.xxhash64("template"))
@@ -92,52 +98,99 @@ def _lines_of_busy_leaves(texts: DataFrame, min_documents: int, leading_words: i
     return shaped.withColumn("shape_id", F.xxhash64("shape"))
 
 
-def _learn_templates(shapes: DataFrame, min_documents: int, similarity: float) -> DataFrame:
-    """The ``template`` of every ``shape_id`` that is part of one with other shapes."""
-    learned = [shapes.select("shape_id", F.col("shape").alias("template")).limit(0)]
-    while True:
-        shapes = staged(shapes)
-        is_mixed = (F.count("*") > 1) & (F.sum("texts") >= min_documents)
-        mixed = shapes.groupBy("leaf").agg(is_mixed.alias("is_mixed")).where("is_mixed").select("leaf")
-        if (mixed := staged(mixed)).isEmpty():
-            return reduce(DataFrame.unionByName, learned)
-        compared = staged(_compare_with_typical(attach(shapes, mixed, "leaf", "left_semi"), similarity))
-        templates = staged(_generalise(compared.where("is_member")))
-        is_frequent = F.col("members_texts") >= min_documents
-        placed = attach(compared, templates, "leaf", "inner")
-        learned.append(placed.where("is_member").select("shape_id", "template"))
-        # Where even the most typical shape gathers too few texts, the leaf is only prose and the search ends.
-        shapes = placed.where(is_frequent & ~F.col("is_member")).select(*shapes.columns)
-
-
-def _compare_with_typical(shapes: DataFrame, similarity: float) -> DataFrame:
-    """Mark each leaf's typical shape, whose words most texts have in the same places, and the shapes like it."""
+def _learn_templates(
+    shapes: DataFrame, min_texts: int, leading_words: int, similarity: float, min_fixed_words: int
+) -> DataFrame:
+    """The ``template`` of every ``shape_id`` that is part of one with other shapes and with ``min_texts`` in all."""
+
+    def suffice(words: Column) -> Column:
+        is_similar = F.size(words) >= similarity * F.size("shape")
+        return is_similar & (F.size(F.array_remove(words, WILDCARD)) >= min_fixed_words)
+
+    is_mixed = (F.count("*") > 1) & (F.sum("texts") >= min_texts)
+    mixed = staged(shapes.groupBy("leaf").agg(is_mixed.alias("is_mixed")).where("is_mixed").select("leaf"))
+    found = []
+    if not mixed.isEmpty():
+        left = _matchable(attach(shapes, mixed, "leaf", "left_semi"), suffice)
+        left = staged(_in_shared_buckets(staged(left.withColumn("buckets", _buckets(leading_words, similarity)))))
+        candidates = FIRST_CANDIDATES
+        while not left.isEmpty():
+            found.append(staged(_gather(left, candidates, suffice)))
+            left = staged(left.join(found[-1].select("shape_id").hint("merge"), "shape_id", "left_anti"))
+            candidates = min(candidates * CANDIDATE_GROWTH, MOST_CANDIDATES)
+    if not found:
+        return shapes.select("shape_id", F.col("shape").alias("template")).limit(0)
+    members = shapes.join(reduce(DataFrame.unionByName, found).hint("merge"), "shape_id")
+    members = staged(members.select("shape_id", "typical_id", "shape", "texts"))
+    templates = staged(_generalise(members, min_texts))
+    return attach(members, templates, "typical_id", "inner").select("shape_id", "template")
+
+
+def _matchable(shapes: DataFrame, suffice: Callable[[Column], Column]) -> DataFrame:
+    """The shapes that share enough words with the rest of their leaf to be like another, with their ``rank``.
+
+    The more texts have a shape's words in the same places, the more typical it is and the higher it ranks.
+    """
     words = shapes.select("leaf", "shape_id", "texts", F.posexplode("shape"))
-    words = words.select("leaf", "shape_id", "texts", F.xxhash64("leaf", "pos", "col").alias("slot"))
-    support = staged(words.groupBy("slot").agg(F.sum("texts").alias("support")).where("support > 1"))
-    scores = attach(words, support, "slot").groupBy("leaf", "shape_id").agg(F.sum("support").alias("score"))
-    best = scores.groupBy("leaf").agg(F.max_by("shape_id", F.struct("score", "shape_id")).alias("shape_id"))
-    typical = staged(shapes.join(best, ["leaf", "shape_id"]).select("leaf", F.col("shape").alias("typical")))
-
-    agreeing = F.array_compact(F.zip_with("shape", "typical", lambda own, other: F.when(own == other, own)))
-    compared = with_costly_columns(attach(shapes, typical, "leaf"), {"agreeing": agreeing})
-    is_similar = F.size("agreeing") >= similarity * F.size("shape")
-    is_telling = F.size(F.array_remove("agreeing", WILDCARD)) >= MIN_FIXED_WORDS
-    is_typical = F.size("agreeing") == F.size("shape")
-    is_member = is_typical | (is_similar & is_telling)
-    return compared.select(*shapes.columns, is_typical.alias("is_typical"), is_member.alias("is_member"))
-
-
-def _generalise(members: DataFrame) -> DataFrame:
-    """Per leaf, the ``template`` with the words in which all members agree, and the sum of the members' texts."""
-    word_hash = F.xxhash64("col")
-    words = members.select("leaf", "texts", F.posexplode("shape"))
-    is_fixed = (F.min(word_hash) == F.max(word_hash)).alias("is_fixed")
-    places = words.groupBy("leaf", "pos").agg(is_fixed, F.sum("texts").alias("texts"))
-    fixed = F.sort_array(F.collect_list(F.struct("pos", "is_fixed")))["is_fixed"].alias("fixed")
-    leaves = places.groupBy("leaf").agg(fixed, F.max("texts").alias("members_texts"))
-    template = F.zip_with("shape", "fixed", lambda word, stays: F.when(stays, word).otherwise(WILDCARD))
-    return leaves.join(members.where("is_typical"), "leaf").select("leaf", template.alias("template"), "members_texts")
+    words = words.select("shape_id", "texts", "col", F.xxhash64("leaf", "pos", "col").alias("slot"))
+    slots = words.groupBy("slot").agg(F.sum("texts").alias("support"), F.count("*").alias("shapes"))
+    shared = attach(words, staged(slots.where("shapes > 1").drop("shapes")), "slot", "inner")
+    of_others = F.sum(F.col("support") - F.col("texts")).alias("of_others")
+    scores = shared.groupBy("shape_id").agg(of_others, F.collect_list("col").alias("shared"))
+    rank = F.struct((F.col("of_others") + F.col("texts") * F.size("shape")).alias("score"), "shape_id").alias("rank")
+    return shapes.join(scores.hint("merge"), "shape_id").where(suffice(F.col("shared"))).select(*shapes.columns, rank)
+
+
+def _buckets(leading_words: int, similarity: float) -> Column:
+    """Hashes of which two similar shapes share one: the words are dealt into one part more than may differ."""
+    size = F.size("shape")
+    parts = F.greatest(size - F.ceil(similarity * size).cast("int"), F.lit(0)) + 1
+
+    def bucket(part: Column) -> Column:
+        words = F.filter("shape", lambda _, place: (place >= leading_words) & (place % parts == part))
+        return F.xxhash64("leaf", part, words)
+
+    return F.transform(F.sequence(F.lit(0), parts - 1), bucket)
+
+
+def _in_shared_buckets(shapes: DataFrame) -> DataFrame:
+    """The shapes that share a bucket with another, with only those ``buckets``."""
+    entries = shapes.select("shape_id", F.explode("buckets"))
+    shared = staged(entries.groupBy("col").count().where("count > 1").select("col"))
+    kept = attach(entries, shared, "col", "left_semi").groupBy("shape_id").agg(F.collect_list("col").alias("buckets"))
+    return shapes.drop("buckets").join(kept.hint("merge"), "shape_id")
+
+
+def _gather(shapes: DataFrame, candidates: int, suffice: Callable[[Column], Column]) -> DataFrame:
+    """The ``typical_id`` of the shapes that one step settles, among them always the highest of each leaf.
+
+    Every shape is compared with the highest ``candidates`` of each of its buckets. One that is a candidate in all its
+    buckets has thus met every shape like it. If none of them ranks higher, it is typical and they join it.
+    """
+    entries = shapes.select("shape_id", "shape", "rank", F.size("buckets").alias("parts"), F.explode("buckets"))
+    place = F.row_number().over(Window.partitionBy("col").orderBy(F.desc("rank")))
+    tried = entries.withColumn("place", place).where(F.col("place") <= candidates)
+    tried = staged(tried.select("col", F.col("shape").alias("other"), F.col("rank").alias("other_rank")))
+
+    agreeing = F.array_compact(F.zip_with("shape", "other", lambda own, other: F.when(own == other, own)))
+    is_itself = F.col("rank") == F.col("other_rank")
+    alike = attach(entries, tried, "col", "inner").where(is_itself | let(agreeing, suffice))
+    alike = staged(alike.select("shape_id", "parts", "rank", "other_rank"))
+    is_typical = (F.count_if(is_itself) == F.max("parts")) & F.bool_and(F.col("rank") >= F.col("other_rank"))
+    typical = alike.groupBy("shape_id").agg(is_typical.alias("is_typical")).where("is_typical")
+    typical = staged(typical.select(F.col("shape_id").alias("typical_id")))
+    joined = attach(alike.withColumn("typical_id", F.col("other_rank.shape_id")), typical, "typical_id", "left_semi")
+    return joined.groupBy("shape_id").agg(F.max("other_rank")["shape_id"].alias("typical_id"))
+
+
+def _generalise(members: DataFrame, min_texts: int) -> DataFrame:
+    """Per ``typical_id`` with several members and ``min_texts`` in all, the ``template`` of the words they agree in."""
+    words = members.select("typical_id", "texts", F.posexplode("shape"))
+    word = F.when(F.min("col") == F.max("col"), F.min("col")).otherwise(WILDCARD).alias("word")
+    is_frequent = ((F.count("*") > 1) & (F.sum("texts") >= min_texts)).alias("is_frequent")
+    places = words.groupBy("typical_id", "pos").agg(word, is_frequent).where("is_frequent")
+    template = F.sort_array(F.collect_list(F.struct("pos", "word")))["word"]
+    return places.groupBy("typical_id").agg(template.alias("template"))
 
 
 def _without_lines(text: Column, cuts: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from sparkathlon.llm.line_dedup import drop_recurring_lines
 from tests.llm.corpora import prose, runs_python, table
 from tests.support import assert_same_rows
@@ -47,3 +49,14 @@ def test_the_first_text_keeps_its_lines_and_copies_count_once(spark):
     rows += [(4, None), (5, ""), *[(6, "copied\nwhole")] * 3, (7, "copied\nwhole"), (8, "echo\necho\necho")]
     wanted = [*rows[:2], (None, "no id"), (2, ""), (3, long), *rows[5:]]
     assert_same_rows(drop_recurring_lines(table(spark, rows), min_documents=3).select("doc_id", "text"), wanted)
+
+
+def test_small_templates_are_found_in_a_leaf_crowded_with_prose(spark):
+    # Made-up lines that outrank the templates. All their words recur, yet no two agree in more than six of nine.
+    endings = ([NAMES[(a + b * x + c * x * x) % 7] for x in range(6)] for a, b, c in product(range(7), repeat=3))
+    crowd = [" ".join(["This story was", *ending]) for ending in endings]
+    crowd += [f"This story was a {prose(number, 5)}" for number in range(40)]
+    texts = [boilerplate(number)[2] for number in range(12)] + crowd
+    cleaned = sorted(drop_recurring_lines(table(spark, enumerate(texts)), keep_first=False).collect())
+    assert sum(row.n_dropped for row in cleaned) == 12
+    assert [row.text for row in cleaned] == [""] * 12 + crowd
