@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sparkathlon.functions.columns import let
 from sparkathlon.llm.frames import ROW, attach, document_key, staged, text_or_empty, unpack_row, whole_row
-from sparkathlon.llm.words import words_of
+from sparkathlon.llm.words import WORD, words_of
 from sparkathlon.operators.reshape import with_costly_columns
 
 WILDCARD = "<*>"
@@ -28,6 +28,8 @@ LEADING_WORDS = 3
 SIMILARITY = 0.7
 # Short lines of prose agree in a few common words by chance, so a learned template needs this many fixed words.
 MIN_FIXED_WORDS = 5
+# A shorter one needs this many times the usual number of texts instead, and as many times what chance would give it.
+SHORT_SUPPORT = 10
 # How many shapes of a bucket are tried at once: few while the large templates are still in it, then more.
 FIRST_CANDIDATES = 4
 CANDIDATE_GROWTH = 8
@@ -40,6 +42,7 @@ def drop_recurring_lines(
     leading_words: int = LEADING_WORDS,
     similarity: float = SIMILARITY,
     keep_first: bool = True,
+    min_fixed_words: int = MIN_FIXED_WORDS,
 ) -> DataFrame:
     """Remove from ``text`` the lines whose template is in at least ``min_documents`` different texts.
 
@@ -47,6 +50,9 @@ def drop_recurring_lines(
     Every row comes back with its other columns, ``n_lines``, ``n_dropped`` and the distinct ``dropped_templates``;
     these replace columns of the same names. Lines end at ``\\n``, and those without a word always stay.
 
+    Lines form a template if they agree in ``min_fixed_words`` unmasked words. Lines with no more such words than that
+    also do if their template is in ten times ``min_documents`` texts, and in ten times as many as chance explains.
+
     Null and empty texts stay as they are and have no lines. Equal texts, repeated rows among them, count once and
     are treated alike: whole copies are left to the deduplication of documents. Rows without an id come last.
     """
@@ -54,7 +60,12 @@ def drop_recurring_lines(
     lines = staged(_lines_of_busy_leaves(documents.select(key, "text"), min_documents, leading_words))
     shapes = lines.groupBy("leaf", "shape_id", "shape").agg(F.count_distinct("key.version").alias("texts"))
     shapes = staged(shapes.withColumn("shape", F.split("shape", " ")))
-    learned = _learn_templates(shapes, min_documents, leading_words, similarity, MIN_FIXED_WORDS)
+    learned = staged(_learn_templates(shapes, min_documents, leading_words, similarity, min_fixed_words))
+    short = shapes.where(F.size(F.array_remove("shape", WILDCARD)) <= min_fixed_words)
+    short = attach(short, learned.select("shape_id"), "shape_id", "left_anti")
+    short = _learn_templates(short, SHORT_SUPPORT * min_documents, leading_words, similarity, min_fixed_words=1)
+    if not (short := staged(short)).isEmpty():
+        learned = learned.unionByName(_beyond_chance(short, lines, documents, min_documents))
     template = F.coalesce(F.array_join("template", " "), "shape").alias("template")
     labelled = staged(attach(lines, learned, "shape_id").select("key", "line_no", template))
     labelled = labelled.withColumn("template_id", F.xxhash64("template"))
@@ -193,6 +204,31 @@ def _generalise(members: DataFrame, min_texts: int) -> DataFrame:
     return places.groupBy("typical_id").agg(template.alias("template"))
 
 
+def _beyond_chance(learned: DataFrame, lines: DataFrame, documents: DataFrame, min_documents: int) -> DataFrame:
+    """The rows of ``learned`` whose template is in far more texts than ``min_documents`` and than chance explains.
+
+    By chance, a line of the template's length has each fixed word as often as the other such lines have it there.
+    """
+    texts, own = F.count_distinct("key.version").alias("texts"), F.count("*").alias("own")
+    templates = staged(attach(lines, learned, "shape_id", "inner").groupBy("template").agg(texts, own))
+    templates = templates.withColumn("size", F.size("template"))
+    fixed = templates.select("*", F.posexplode("template")).where(F.col("col") != WILDCARD)
+
+    every = documents.select(F.explode(F.split(text_or_empty(), "\n")).alias("line"))
+    every = with_costly_columns(every, {"size": F.regexp_count("line", F.lit(WORD))})
+    every = attach(every, templates.select("size").distinct(), "size", "left_semi")
+    counts = staged(every.select("size", F.posexplode(words_of("line"))).groupBy("size", "pos", "col").count())
+    totals = counts.where("pos = 0").groupBy("size").agg(F.sum("count").alias("total"))
+    fixed = attach(attach(fixed, counts, ["size", "pos", "col"]), totals, "size")
+
+    # Without other lines to go by, a word is taken to fill a place once in SHORT_SUPPORT times.
+    share = (F.col("count") - F.col("own") + 1) / (F.col("total") - F.col("own") + SHORT_SUPPORT)
+    expected = (F.max("total") * F.product(share)).alias("expected")
+    judged = fixed.groupBy("template", "texts").agg(expected)
+    telling = judged.where(F.col("texts") >= SHORT_SUPPORT * F.greatest("expected", F.lit(min_documents)))
+    return attach(learned, staged(telling.select("template")), "template", "left_semi")
+
+
 def _without_lines(text: Column, cuts: Column) -> Column:
     """The text without the lines at the rising places ``cuts``, in one pass however many there are."""
 

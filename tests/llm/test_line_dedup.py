@@ -60,3 +60,15 @@ def test_small_templates_are_found_in_a_leaf_crowded_with_prose(spark):
     cleaned = sorted(drop_recurring_lines(table(spark, enumerate(texts)), keep_first=False).collect())
     assert sum(row.n_dropped for row in cleaned) == 12
     assert [row.text for row in cleaned] == [""] * 12 + crowd
+
+
+def test_a_short_template_goes_only_if_it_is_far_more_frequent_than_chance(spark):
+    # Made-up lines: a greeting in 60 texts, one in 12, and 64 openings that each recur 60 times as their words do.
+    names = [first + second.lower() for first, second in product(NAMES, NAMES[:5])]
+    greetings = [f"Thanks for reading, {name}" for name in names]
+    others = [f"See you soon, {name}" for name in NAMES]
+    others += [" ".join(words) for words in product(*[["of", "the", "and", "to"]] * 3, names)]
+    cleaned = sorted(drop_recurring_lines(table(spark, enumerate(greetings + others)), keep_first=False).collect())
+    assert sum(row.n_dropped for row in cleaned) == 60
+    assert [row.text for row in cleaned] == [""] * 60 + others
+    assert cleaned[0].dropped_templates == ["Thanks for reading, <*>"]
