@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from sparkathlon.llm.frames import ROW, on_all_cores, staged, unpack_row, whole_row
 from sparkathlon.llm.line_dedup import drop_recurring_lines
 from sparkathlon.llm.mixing import cyclic_weights, mix_documents
+from sparkathlon.llm.packing import pack_pieces
 from sparkathlon.llm.quality_rules import apply_quality_rules
-from sparkathlon.llm.queries import SOURCE_WEIGHTS, packing_manifest
+from sparkathlon.llm.queries import SOURCE_WEIGHTS, corpus_pieces
 from sparkathlon.llm.simhash import drop_near_duplicates
 
 
@@ -41,8 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of every copy of a document, with its place in a training sequence."""
-    return packing_manifest(docs)
+    """One row per piece of every copy of a document, with its token ``ids`` and place in a training sequence."""
+    return pack_pieces(corpus_pieces(docs))
 
 
 STAGES = [

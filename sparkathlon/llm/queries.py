@@ -82,10 +82,15 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.select("doc_id", *COUNTS, base_failed.alias("base_failed"), "kept", "failed_rules")
 
 
+def corpus_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's token ids, in pieces that fit a training sequence."""
+    tokenizer_file = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}"
+    return token_pieces(documents, tokenizer_file, SEQUENCE_LENGTH)
+
+
 def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Every piece's place in its document and in its sequence, with a checksum in place of its token ids."""
-    tokenizer_file = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}"
-    pieces = token_pieces(documents, tokenizer_file, SEQUENCE_LENGTH)
+    pieces = corpus_pieces(documents, tokenizer_dir)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
 

@@ -6,6 +6,7 @@ from collections import Counter
 
 import corpus_pipeline
 from sparkathlon.llm.frames import staged
+from sparkathlon.llm.packing import assemble_sequences
 from tests.llm.corpora import prose, stored, table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, kept string"
@@ -33,6 +34,10 @@ def test_each_stage_s_decisions_take_effect(spark):
     assert set(mixed) < set(distinct) and 1 < max(copies.values()) <= 3
     assert Counter(row.doc_id for row in packed if row.piece == 0) == copies
     assert len({(row.sequence_id, row.offset) for row in packed}) == len(packed)
+    sequences = {row.sequence_id: row.ids for row in assemble_sequences(docs).collect()}
+    assert sum(map(len, sequences.values())) == 4 * sum(row.length for row in packed)
+    for row in packed:
+        assert sequences[row.sequence_id][4 * row.offset : 4 * (row.offset + row.length)] == row.ids
 
 
 def test_an_empty_corpus(spark, tmp_path):
