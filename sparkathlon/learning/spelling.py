@@ -15,7 +15,7 @@ from sparkathlon.runtime import materialize
 
 WORD = r"\p{L}++"
 LETTERS = 26
-# Words are cut into this many stretches, and meet if they agree in all but two.
+# Words are cut into this many stretches, and first meet if they agree in all but two.
 STRETCHES = 8
 # The chance of each letter of a word that the train texts lack. Real words are likelier than random letters.
 NEW_LETTER_CHANCE = 1 / 12
@@ -27,10 +27,14 @@ def differences(left: ColumnOrName, right: ColumnOrName) -> Column:
     return F.size(F.array_remove(differs, False))
 
 
+def _frame(word: str) -> Column:
+    return F.regexp_replace(word, "[a-z]", "-")
+
+
 def _patterns(word: str) -> Column:
     """Hashes of which two words share one if they differ only in letters a-z, and those lie in two stretches."""
     skipped = constant(list(combinations(range(STRETCHES), 2)), "array<array<int>>")
-    frame = F.regexp_replace(word, "[a-z]", "-")
+    frame = _frame(word)
 
     def between(first: Column, end: Column) -> Column:
         start, stop = (F.floor(place * F.length(word) / STRETCHES).cast("int") for place in (first, end))
@@ -43,6 +47,33 @@ def _patterns(word: str) -> Column:
     return F.explode(F.array_distinct(F.transform(skipped, pattern))).alias("pattern")
 
 
+def _parts(word: str) -> Column:
+    """Hashes of which two words of one ``frame`` share one if they differ in at most ``reach`` letters."""
+
+    def part(place: Column) -> Column:
+        start, stop = (F.floor(end * F.length(word) / (F.col("reach") + 1)).cast("int") for end in (place, place + 1))
+        return F.xxhash64("frame", "reach", place, F.substring(word, start + 1, stop - start))
+
+    return F.explode(F.transform(F.sequence(F.lit(0), "reach"), part)).alias("part")
+
+
+def _distant_words(pieces: DataFrame, known: DataFrame, slip: float, as_new: Column) -> DataFrame:
+    """Pairs that include every known ``word`` that could match a ``piece``'s score ``to_beat`` with over two slips.
+
+    A word's ``reach`` is the most slips with which it is still likelier than a new word.
+    """
+    length = F.length("word")
+    reach = F.least(F.floor((as_new - F.log("count")) / slip), length) if slip < 0 else length
+    at_best = F.log("count") + slip * (3 if slip < 0 else length)
+    known = known.withColumn("frame", _frame("word")).withColumns({"reach": reach.cast("int"), "at_best": at_best})
+    known = known.where("reach > 2")
+    reaches = materialize(known.groupBy("frame", "reach").agg(F.max("at_best").alias("at_best")))
+    open_pieces = lookup(pieces, reaches, "frame", "inner").where("at_best >= to_beat")
+    met = open_pieces.select("piece", "to_beat", _parts("piece")).join(known.select("*", _parts("word")), "part")
+    # The edit distance is never above the number of slips, and is quicker to find.
+    return met.where("at_best >= to_beat").where(F.levenshtein("piece", "word") <= F.col("reach"))
+
+
 def _likeliest_words(pairs: DataFrame, typed: DataFrame) -> DataFrame:
     """The ``repair`` of every ``piece`` for which a known word is likelier than a new one."""
     letters = F.length(F.regexp_replace("correct", "[^a-z]+", ""))
@@ -50,18 +81,24 @@ def _likeliest_words(pairs: DataFrame, typed: DataFrame) -> DataFrame:
     slip = math.log(((errors or 0) + 0.5) / (max((chances or 0) - (errors or 0), 0) + 0.5) / (LETTERS - 1))
     known = materialize(pairs.select(F.explode(all_matches("correct", WORD)).alias("word")).groupBy("word").count())
     # As many words are expected to be new as were seen just once (Good, 1953).
-    as_new = math.log(known.where("count = 1").count() + 1) + F.length("piece") * math.log(NEW_LETTER_CHANCE)
+    as_new = math.log(known.where("count = 1").count() + 1) + F.length("frame") * math.log(NEW_LETTER_CHANCE)
 
+    typed = materialize(typed)
     met = typed.select("piece", _patterns("piece")).join(known.select("*", _patterns("word")), "pattern")
     score = (F.log("count") + slip * differences("piece", "word")).alias("score")
-    best = met.drop("pattern").distinct().groupBy("piece").agg(F.max(F.struct(score, "word")).alias("best"))
+    option = F.struct(score, "word")
+    near = materialize(met.drop("pattern").distinct().groupBy("piece").agg(F.max(option).alias("best")))
+    pieces = typed.join(near, "piece", "left").withColumn("frame", _frame("piece"))
+    distant = _distant_words(pieces.withColumn("to_beat", F.greatest("best.score", as_new)), known, slip, as_new)
+    options = near.unionByName(distant.select("piece", option.alias("best")))
+    best = options.groupBy("piece").agg(F.max("best").alias("best")).withColumn("frame", _frame("piece"))
     return materialize(best.where(F.col("best.score") > as_new).select("piece", F.col("best.word").alias("repair")))
 
 
 def repair_texts(pairs: DataFrame, texts: DataFrame, key: str) -> DataFrame:
     """Add ``corrected``, as long as ``misspelled``, learning from ``pairs`` of ``misspelled`` and ``correct`` texts.
 
-    Only letters a-z are replaced. Any two errors in a word are within reach, however long it is. ``key`` is unique.
+    Only letters a-z are replaced. The likeliest word is found however many errors it takes. ``key`` is unique.
     """
     pieces = texts.select(key, F.posexplode(all_matches("misspelled", rf"{WORD}|\P{{L}}++")).alias("place", "piece"))
     repairs = _likeliest_words(pairs, pieces.select("piece").where(F.col("piece").rlike("[a-z]")).distinct())
