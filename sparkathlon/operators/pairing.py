@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkathlon.operators.joins import lookup
+from sparkathlon.operators.components import connected_components
+from sparkathlon.operators.joins import lookup, with_group_totals
 from sparkathlon.operators.ordering import first_per_group
 from sparkathlon.runtime import as_table
 
@@ -21,7 +22,8 @@ def pair_greedily(pairs: DataFrame, left: str, right: str, score: str, task_pair
 
     With positive scores this reaches at least half the best total. A pair that is the best of both its items is sure
     to be taken, so a step takes all those at once (Preis, 1999). On a chain of rising scores that is one pair, so the
-    step also goes through the ``task_pairs`` best of the rest in order, and thus always settles at least that many.
+    rest is split into connected components, and each of at most ``task_pairs`` pairs is finished by itself. Of the
+    larger ones, the step goes through the ``task_pairs`` best pairs in order, and thus settles at least that many.
     """
     best_first = [-F.col(score), left, right]
 
@@ -39,16 +41,31 @@ def pair_greedily(pairs: DataFrame, left: str, right: str, score: str, task_pair
                 rights.add(pair[right])
         return pa.Table.from_pylist(chosen, rest.schema)
 
+    def whole_component(component: pa.Table) -> pa.Table:
+        return one_by_one(pa.Table.from_struct_array(component["pair"]))
+
     pairs = as_table(pairs.select(left, right, score).dropna())
     taken = []
     while True:
         of_left, of_right = (first_per_group(pairs, best_first, [side]) for side in (left, right))
         taken.append(as_table(of_left.join(of_right, [left, right], "left_semi")))
         pairs = still_free(pairs, taken[-1])
+        parted = _with_components(pairs, left, right)
+        bounded = parted.where(F.col("size") <= task_pairs).groupBy("component")
+        taken.append(as_table(bounded.applyInArrow(whole_component, pairs.schema)))
+        pairs = parted.where(F.col("size") > task_pairs).select("pair.*")
+        if pairs.isEmpty():
+            return reduce(DataFrame.unionByName, taken)
         best = pairs.orderBy(*best_first).limit(task_pairs)
         taken.append(as_table(best.groupBy().applyInArrow(one_by_one, pairs.schema)))
-        if pairs.count() <= task_pairs:
-            return reduce(DataFrame.unionByName, taken)
         pairs = still_free(pairs, taken[-1])
         if len(taken) >= MAX_PARTS:
             taken = [as_table(reduce(DataFrame.unionByName, taken))]
+
+
+def _with_components(pairs: DataFrame, left: str, right: str) -> DataFrame:
+    """Every ``pair`` with its ``component`` and the ``size`` of that. Items with equal hashes only merge components."""
+    nodes = F.xxhash64(F.lit("left"), left).alias("left_node"), F.xxhash64(F.lit("right"), right).alias("right_node")
+    edges = pairs.select(F.struct("*").alias("pair"), *nodes)
+    parted = lookup(edges, connected_components(edges).withColumnRenamed("node", "left_node"), "left_node")
+    return as_table(with_group_totals(parted.select("pair", "component"), ["component"], F.count("*").alias("size")))

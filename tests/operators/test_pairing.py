@@ -22,3 +22,11 @@ def test_a_chain_of_rising_scores_takes_few_steps(spark):
     with patch.object(pairing, "first_per_group", wraps=pairing.first_per_group) as bests:
         assert_same_rows(pair_greedily(chain, "a", "b", "score", task_pairs=12_000), every_other)
     assert bests.call_count == 2 * 2
+
+
+def test_separate_chains_are_finished_in_one_step(spark):
+    columns = "id div 2 AS a", "(id + 1) div 2 + id div 50 AS b", "id AS score"
+    chains = spark.range(200).selectExpr(*columns)
+    with patch.object(pairing, "first_per_group", wraps=pairing.first_per_group) as bests:
+        assert_same_rows(pair_greedily(chains, "a", "b", "score", task_pairs=60), greedy_pairs(chains.collect()))
+    assert bests.call_count == 2
