@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkathlon.llm.collocations import mine_collocations
 from sparkathlon.llm.frames import on_all_cores, text_or_empty
 from sparkathlon.llm.html_extraction import extract_main_text
 from sparkathlon.llm.line_dedup import drop_recurring_lines
@@ -16,11 +17,16 @@ from sparkathlon.llm.quality_classifier import score_quality
 from sparkathlon.llm.quality_rules import BASE_RULES, COUNTS, apply_quality_rules
 from sparkathlon.llm.simhash import near_duplicate_groups
 from sparkathlon.llm.substring_dedup import remove_repeated_spans
+from sparkathlon.llm.token_alignment import align_tokenizers
 from sparkathlon.llm.tokenizing import token_pieces
+from sparkathlon.llm.window_packing import pack_windows
 from sparkathlon.llm.words import words_of
 
 SOURCE_WEIGHTS = (1, 2, 3)
 TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_TOKENIZER_FILE = "piece_bpe_32k.model"
+WINDOW_END_ID = 1
 FOLDS = 5
 QUALITY_THRESHOLD = 0.3
 
@@ -97,3 +103,32 @@ def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) ->
 def best_fit_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 2,048 tokens, one row per piece."""
     return packing_manifest(read_corpus(spark, tables_dir))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2,000 most strongly bound phrases of two to five words, among those that occur 100 times."""
+    return mine_collocations(read_corpus(spark, tables_dir))
+
+
+def alignment_digests(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """How byte-level BPE and SentencePiece tokens line up in each document, with a digest in place of its groups."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    aligned = align_tokenizers(documents, f"{folder}/{BYTE_TOKENIZER_FILE}", f"{folder}/{PIECE_TOKENIZER_FILE}")
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its tokens, groups and links under two tokenizers, and how usual those links are in the corpus."""
+    return alignment_digests(read_corpus(spark, tables_dir))
+
+
+def window_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every piece's place in its document and in a full sequence, with a checksum in place of its token ids."""
+    tokenizer_file = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{BYTE_TOKENIZER_FILE}"
+    return pack_windows(documents, tokenizer_file, WINDOW_END_ID, content=F.crc32).withColumnRenamed("ids", "ids_crc32")
+
+
+def least_squares_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2,048 tokens, of which only the last is not full; one row per piece."""
+    return window_manifest(read_corpus(spark, tables_dir))

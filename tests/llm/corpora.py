@@ -26,6 +26,10 @@ def stored(name: str) -> pd.DataFrame:
     return pd.read_parquet(f"{stored_tables()}/{name}.parquet")
 
 
+def tokenizer_path(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def words(text: str | None) -> list[str]:
     return re.findall(WORD, text or "")
 
