@@ -53,7 +53,8 @@ def align_tokenizers(documents: DataFrame, first_file: str, second_file: str) ->
     # The frequent pairs are looked up in the tasks. Only the links of those that do not fit are shuffled.
     room = min(broadcast_limit(counts), BROADCAST_BYTES) // PAIR_BYTES
     floor = _least_count_within(counts, room)
-    known = documents.sparkSession.sparkContext.broadcast(counts.where(F.col("count") >= floor).toArrow())
+    frequent = counts.where(F.col("count") >= floor).toArrow().sort_by("pair").combine_chunks()
+    known = documents.sparkSession.sparkContext.broadcast(frequent)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _Aligner(tokenizers, known.value)
@@ -214,7 +215,10 @@ class _Aligner:
         return sizes | {"groups": groups}
 
     def _scores(self, pairs: np.ndarray, bounds: np.ndarray) -> dict:
-        found = self._known.take(pc.index_in(pairs, self._known["pair"]))
+        known = self._known["pair"].to_numpy()
+        encoded = pc.dictionary_encode(pairs)
+        first, end = (np.searchsorted(known, encoded.dictionary, side) for side in ("left", "right"))
+        found = self._known.take(pa.array(first, mask=first == end)).take(encoded.indices)
         counts = found["count"].fill_null(0).to_numpy()
         return {
             "n_links": np.diff(bounds),
