@@ -1,57 +1,82 @@
-"""Gradient boosting of symmetric trees for squared error, absolute error and any number of classes.
+"""Gradient boosting of symmetric trees for squared or absolute error on any number of targets, and for many classes.
 
-MLlib's boosting scans the table for every level of every tree, and knows only two classes. Here a scan serves a whole
-stage of trees. Their splits are chosen on a fresh random sample, as in stochastic boosting (Friedman, 2002). The scan
-then sets every leaf from all train rows, and scores the valid rows, which decide how many trees are kept.
+Rows are binned once and stay on the executors. A scan sums the gradients of all train rows per leaf, input and bin,
+and only these histograms reach the driver, which chooses the splits from them.
+
+One tree after another would need a scan for every level of every tree. Here trees grow in overlapping waves, layer by
+layer (Ponomareva et al., 2017): each scan starts a wave of trees and deepens every unfinished tree by one level. The
+trees of one scan see the same gradients and could overshoot together. So a tree only *proposes* a step for its leaves.
+The next scan measures how the proposals overlap, and each is then taken as far as it still helps after those before it.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from sparkathlon.functions.columns import ColumnOrName
-from sparkathlon.functions.hashing import random_share
-from sparkathlon.learning.kmeans import sums_by_label
-from sparkathlon.operators.batches import add_parts, fold_batches, map_vectors, to_matrix
+from sparkathlon.functions.vectors import is_complete
+from sparkathlon.learning.binning import Bins, unpack_bins
+from sparkathlon.operators.batches import add_parts, fold_batches, map_vectors, row_chunks, to_matrix
+from sparkathlon.runtime import materialize, partitions_for
 
 logger = logging.getLogger(__name__)
 
 LOSSES = ("squared", "absolute", "softmax")
-BINS = 32
 # Errors below this share of the usual one count as squared, which gives the absolute error a curvature to step by.
-SMOOTH_SHARE = 0.5
+SMOOTH_SHARE = 0.3
+# A task returns all histograms however few rows it has, so it should have many.
+TASK_ROWS = (8_000, 1_000_000)
+# Waves get smaller where many inputs, classes or levels would make one scan's histograms hold more numbers than this.
+HISTOGRAM_CELLS = 2**21
+# Learning stops when this many scans, or as many as a tree has levels, have not lowered the valid error.
+PATIENCE = 3
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """The settings of a fit. ``sample_rows`` bounds the rows on which the splits of one stage are chosen."""
+    """The settings of a fit. A scan starts up to ``wave`` trees, so a fit takes about trees / wave + depth scans."""
 
     loss: str
     trees: int = 300
     depth: int = 5
     rate: float = 0.12
     leaf_penalty: float = 3.0
-    stage_trees: int = 30
-    sample_rows: int = 30_000
+    bins: int = 255
+    wave: int = 10
+
+    def __post_init__(self) -> None:
+        if self.loss not in LOSSES:
+            raise ValueError(f"unknown loss {self.loss!r}; choose from {LOSSES}")
+        if min(self.trees, self.depth, self.rate, self.leaf_penalty, self.wave) <= 0:
+            raise ValueError("trees, depth, rate, leaf_penalty and wave must be positive")
 
 
 class Tree(NamedTuple):
     """One input and threshold per level, and the values of each leaf. A missing input is below every threshold."""
 
-    inputs: np.ndarray
-    thresholds: np.ndarray
+    inputs: tuple[int, ...]
+    thresholds: tuple[float, ...]
     values: np.ndarray
 
     def leaves(self, rows: np.ndarray) -> np.ndarray:
-        return (rows[:, self.inputs] > self.thresholds) @ 2 ** np.arange(len(self.inputs))[::-1]
+        leaves = np.zeros(len(rows), np.intp)
+        for place, threshold in zip(self.inputs, self.thresholds):
+            leaves = 2 * leaves + (rows[:, place] > threshold)
+        return leaves
+
+    def outputs(self, rows: np.ndarray) -> np.ndarray:
+        return self.values.take(self.leaves(rows), axis=0)
 
 
 @dataclass(frozen=True)
@@ -63,22 +88,47 @@ class BoostedTrees:
     trees: tuple[Tree, ...] = ()
     valid_error: float | None = None
 
-    def path(self, rows: np.ndarray) -> Iterator[np.ndarray]:
-        """The rows' margins before the first tree and after each, in one array that changes as it goes."""
-        margins = np.tile(self.base, (len(rows), 1))
-        yield margins
-        for tree in self.trees:
-            margins += tree.values[tree.leaves(rows)]
-            yield margins
-
     def margins(self, rows: np.ndarray) -> np.ndarray:
-        *_, last = self.path(rows)
-        return last
+        return sum((tree.outputs(rows) for tree in self.trees), np.tile(self.base, (len(rows), 1)))
 
     def predict(self, inputs: ColumnOrName) -> Column:
-        """An array of the classes' probabilities, or of the one estimate."""
+        """An array of the classes' probabilities, or of the targets' estimates."""
         link = _softmax if self.loss == "softmax" else np.asarray
-        return map_vectors(lambda rows: link(self.margins(rows)), inputs, "array<double>")
+        return map_vectors(lambda rows: link(self.margins(np.asfortranarray(rows))), inputs, "array<double>")
+
+
+def fit_boosted_trees(examples: DataFrame, key: str, settings: Boosting, outputs: int = 1) -> BoostedTrees:
+    """Learn ``label`` from the ``inputs`` of a materialized table. Every train row counts for every split and leaf.
+
+    The label is a number, an array of ``outputs`` numbers that share all trees, or a class's place among ``outputs``.
+    Rows without a whole, finite label are passed over. Rows that are ``is_valid`` only choose where learning ends:
+    the model with their lowest error is kept. Without such rows, all trees are.
+    """
+    is_array = isinstance(examples.schema["label"].dataType, ArrayType)
+    label = (F.col("label") if is_array else F.array("label")).cast("array<double>")
+    is_labelled = is_complete(label, 1 if settings.loss == "softmax" else outputs)
+    examples = examples.where(is_labelled).withColumn("label", label)
+    train = examples.where("not is_valid")
+    starts = (F.zeroifnull(_best_constant(settings.loss, output)) for output in range(outputs))
+    rows, size, *base = train.agg(F.count("*"), F.max(F.size("inputs")), *starts).first()
+    model = BoostedTrees(settings.loss, np.array(base, float))
+    if not rows:
+        return model
+    bins = Bins.fit(train, "inputs", size, settings.bins)
+    dealt = examples.repartition(partitions_for(examples.sparkSession, rows, *TASK_ROWS), key)
+    binned = materialize(dealt.select(bins.packed("inputs").alias("bins"), "label", "is_valid"))
+    best = _best_of(_grow(partial(_scan, binned, bins.sizes), model, bins.sizes, settings), settings)
+
+    def unbinned(tree: Tree) -> Tree:
+        return tree._replace(thresholds=tuple(bins.borders[place][at] for place, at in zip(*tree[:2])))
+
+    return replace(best, trees=tuple(map(unbinned, best.trees)))
+
+
+def _best_constant(loss: str, output: int) -> Column:
+    if loss == "softmax":
+        return F.log(F.count_if(F.col("label")[0] == output) + 0.5)
+    return F.avg(F.col("label")[output]) if loss == "squared" else F.percentile_approx(F.col("label")[output], 0.5)
 
 
 def _softmax(margins: np.ndarray) -> np.ndarray:
@@ -86,108 +136,168 @@ def _softmax(margins: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=1, keepdims=True)
 
 
-def _pulls(loss: str, margins: np.ndarray, labels: np.ndarray, smooth: float) -> np.ndarray:
-    """Per row, the loss's negative gradient for each output, followed by its curvature for each."""
+def _derivatives(loss: str, margins: np.ndarray, labels: np.ndarray, smooth: float) -> tuple[np.ndarray, np.ndarray]:
+    """Per row, the loss's negative gradient for each output, and its curvature for each or once for all."""
     if loss == "softmax":
         chances = _softmax(margins)
-        return np.hstack([(labels[:, None] == np.arange(margins.shape[1])) - chances, chances * (1 - chances)])
-    errors = labels[:, None] - margins
-    weights = smooth / np.maximum(np.abs(errors), smooth) if loss == "absolute" else np.ones_like(errors)
-    return np.hstack([weights * errors, weights])
+        return (labels == np.arange(margins.shape[1])) - chances, chances * (1 - chances)
+    errors = labels - margins
+    weights = smooth / np.maximum(np.abs(errors), smooth) if loss == "absolute" else np.ones((len(errors), 1))
+    return weights * errors, weights
 
 
-def _summed_error(loss: str, margins: np.ndarray, labels: np.ndarray) -> float:
+def _errors(loss: str, margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
     if loss == "softmax":
-        return (margins.argmax(axis=1) != labels).sum()
-    return (np.abs(labels - margins[:, 0]) ** (1 if loss == "absolute" else 2)).sum()
-
-
-def _leaf_values(sums: np.ndarray, settings: Boosting) -> np.ndarray:
-    pull, curvature = np.split(sums, 2, axis=-1)
-    return settings.rate * pull / (curvature + settings.leaf_penalty)
-
-
-def _grow(model: BoostedTrees, sample: pa.Table, count: int, settings: Boosting) -> tuple[list[Tree], float]:
-    """The next trees as boosting on the sample gives them, and the smoothing of the absolute error that they assume."""
-    rows, labels = to_matrix(sample["inputs"]), sample["label"].to_numpy()
-    lowest = np.finfo(float).min
-    filled = np.where(np.isnan(rows), lowest, rows)
-    borders = np.quantile(filled, np.arange(BINS - 1) / (BINS - 1), axis=0, method="lower").T
-    bins = [np.searchsorted(own, column) for own, column in zip(borders, filled.T)]
-    margins = model.margins(rows)
-    errors = np.abs(labels - margins[:, 0])
-    smooth = SMOOTH_SHARE * float(np.median(errors[errors > 0])) if errors.any() else 1.0
-
-    def gains(leaves: np.ndarray, level: int, own_bins: np.ndarray, pulls: np.ndarray) -> np.ndarray:
-        sums = sums_by_label(pulls, leaves * BINS + own_bins, 2**level * BINS)
-        below = sums.reshape(2**level, BINS, -1).cumsum(axis=1)
-        sides = np.concatenate([below[:, :-1], below[:, -1:] - below[:, :-1]])
-        return (_leaf_values(sides, settings) * sides[..., : margins.shape[1]]).sum(axis=(0, 2))
-
-    trees = []
-    for _ in range(count):
-        pulls = _pulls(settings.loss, margins, labels, smooth)
-        leaves = np.zeros(len(rows), int)
-        splits = []
-        for level in range(settings.depth):
-            place, border = divmod(np.argmax([gains(leaves, level, own, pulls) for own in bins]), BINS - 1)
-            leaves = 2 * leaves + (bins[place] > border)
-            splits.append((place, borders[place, border]))
-        values = _leaf_values(sums_by_label(pulls, leaves, 2**settings.depth), settings)
-        trees.append(Tree(*map(np.array, zip(*splits)), values))
-        margins += values[leaves]
-    return trees, smooth
-
-
-def _scan(examples: DataFrame, model: BoostedTrees, grown: list[Tree], smooth: float) -> tuple[np.ndarray, np.ndarray]:
-    """The train rows' pulls per leaf of each grown tree, and the valid rows' mean error along the model's trees."""
-
-    def summarise(batch: pa.RecordBatch) -> tuple:
-        rows, labels = to_matrix(batch["inputs"]), batch["label"].to_numpy()
-        is_valid = batch["is_valid"].to_numpy(zero_copy_only=False)
-        errors = [_summed_error(model.loss, margins, labels[is_valid]) for margins in model.path(rows[is_valid])]
-        rows, labels = rows[~is_valid], labels[~is_valid]
+        return (margins.argmax(axis=1) != labels[:, 0]).astype(float)
+    return (np.abs(labels - margins) ** (1 if loss == "absolute" else 2)).mean(axis=1)
+
+
+class _Sums(NamedTuple):
+    """What one scan adds up. The valid rows count only for their own two figures."""
+
+    # By gradient or curvature, by leaf of all growing trees, and by bin of all inputs.
+    histograms: np.ndarray
+    # How fast the loss falls along each proposed step, and its curvature between each two.
+    slopes: np.ndarray
+    overlaps: np.ndarray
+    root_errors: float
+    train_rows: int
+    valid_errors: float
+    valid_rows: int
+
+
+def _scan(
+    binned: DataFrame,
+    sizes: np.ndarray,
+    model: BoostedTrees,
+    growing: Sequence[Tree],
+    proposals: Sequence[Tree],
+    smooth: float,
+) -> _Sums:
+    width = sizes.sum()
+    outputs = len(model.base)
+
+    def summarise(chunk: pa.RecordBatch) -> tuple:
+        rows, labels = unpack_bins(chunk["bins"]), to_matrix(chunk["label"])
+        is_valid = chunk["is_valid"].to_numpy(zero_copy_only=False)
         margins = model.margins(rows)
-        sums = []
-        for tree in grown:
-            leaves = tree.leaves(rows)
-            sums.append(sums_by_label(_pulls(model.loss, margins, labels, smooth), leaves, len(tree.values)))
-            margins += tree.values[leaves]
-        return np.array(sums), np.array(errors), is_valid.sum()
-
-    sums, errors, valid_rows = fold_batches(examples.select("inputs", "label", "is_valid"), summarise, add_parts)
-    return sums, errors / valid_rows if valid_rows else errors[:0]
-
-
-def fit_boosted_trees(examples: DataFrame, key: str, settings: Boosting, outputs: int = 1) -> BoostedTrees:
-    """Learn ``label``, a number or a class's place among ``outputs``, from the ``inputs`` of a materialized table.
-
-    Rows without a label are passed over. Rows that are ``is_valid`` only choose the number of trees: learning stops
-    when a whole stage has not lowered their error. Without such rows, all trees are kept.
-    """
-    if settings.loss not in LOSSES:
-        raise ValueError(f"unknown loss {settings.loss!r}; choose from {LOSSES}")
-    examples = examples.withColumn("label", F.col("label").cast("double")).where(F.isnotnull("label"))
-    train = examples.where("not is_valid")
-    centre = F.percentile_approx("label", 0.5) if settings.loss == "absolute" else F.avg("label")
-    starts = [centre]
-    if settings.loss == "softmax":
-        starts = [F.log(F.count_if(F.col("label") == place) + 0.5) for place in range(outputs)]
-    rows, *base = train.agg(F.count("*"), *map(F.zeroifnull, starts)).first()
-    model = BoostedTrees(settings.loss, np.array(base, float))
-    sample = None
-    while rows:
-        if sample is None or rows > settings.sample_rows:
-            drawn = train.select("inputs", "label", random_share("stage", key, seed=len(model.trees)).alias("draw"))
-            sample = drawn.where(F.col("draw") < settings.sample_rows / rows).toArrow().sort_by("draw")
-        grown, smooth = _grow(model, sample, min(settings.stage_trees, settings.trees - len(model.trees)), settings)
-        sums, errors = _scan(examples, model, grown, smooth)
-        # The first tree is always kept, so that probabilities say more than the classes' shares do.
-        best = 1 + errors[1:].argmin() if len(errors) > 1 else len(model.trees)
-        if not grown or best + settings.stage_trees <= len(model.trees):
-            if len(errors) and best + settings.stage_trees > len(model.trees):
-                logger.warning("the valid error was still falling after all %d trees", settings.trees)
-            return replace(model, trees=model.trees[:best], valid_error=float(errors[best]) if len(errors) else None)
-        weighed = (tree._replace(values=_leaf_values(own, settings)) for tree, own in zip(grown, sums))
-        model = replace(model, trees=(*model.trees, *weighed))
-    return model
+        errors = _errors(model.loss, margins, labels)
+        rows = np.asfortranarray(rows[~is_valid])
+        pulls, curvatures = _derivatives(model.loss, margins[~is_valid], labels[~is_valid], smooth)
+
+        cells = rows.T + (np.cumsum(sizes) - sizes)[:, None]
+        weights = np.tile(np.hstack([pulls, curvatures]).T, len(sizes))
+        histograms = [np.zeros((len(weights), 0, width))]
+        for tree in growing:
+            places = (cells + width * tree.leaves(rows)).ravel()
+            sums = [np.bincount(places, own, len(tree.values) * width) for own in weights]
+            histograms.append(np.reshape(sums, (len(weights), -1, width)))
+
+        steps = np.reshape([tree.outputs(rows) for tree in proposals], (len(proposals), pulls.size))
+        overlaps = steps * np.broadcast_to(curvatures, pulls.shape).ravel() @ steps.T
+        figures = np.sqrt(errors[~is_valid]).sum(), len(rows), errors[is_valid].sum(), is_valid.sum()
+        return np.concatenate(histograms, axis=1), steps @ pulls.ravel(), overlaps, *figures
+
+    def summarise_in_chunks(batch: pa.RecordBatch) -> tuple:
+        chunks = row_chunks(len(batch), outputs * (len(sizes) + len(proposals)))
+        return reduce(add_parts, (summarise(batch[chunk]) for chunk in chunks))
+
+    return _Sums(*fold_batches(binned, summarise_in_chunks, add_parts, fan_in=8))
+
+
+def _grow(
+    scan: Callable[..., _Sums], start: BoostedTrees, sizes: np.ndarray, settings: Boosting
+) -> Iterator[BoostedTrees]:
+    """The model after each scan's steps, with its valid error. Thresholds are bin numbers."""
+    outputs = len(start.base)
+    wave = int(np.clip(HISTOGRAM_CELLS // (2 * outputs * (2**settings.depth - 1) * sizes.sum()), 1, settings.wave))
+    seedling = Tree((), (), np.zeros((1, outputs)))
+    smooth = _smoothing(scan(start, [], [], 1.0)) if settings.loss == "absolute" else 1.0
+    trees: list[Tree] = []
+    proposals: dict[int, Tree] = {}
+    model = start
+    while True:
+        trees += [seedling] * min(wave, settings.trees - len(trees))
+        unfinished = [place for place, tree in enumerate(trees) if len(tree.inputs) < settings.depth]
+        # Trees with the same splits, such as all of a new wave, share a histogram.
+        growing = {trees[place][:2]: trees[place] for place in unfinished}
+        sums = scan(model, list(growing.values()), list(proposals.values()), smooth)
+        if model.trees:
+            yield replace(model, valid_error=float(sums.valid_errors / sums.valid_rows) if sums.valid_rows else None)
+        if not unfinished and not proposals:
+            return
+
+        for (place, step), share in zip(proposals.items(), _shares(sums, list(proposals.values()), settings)):
+            trees[place] = step._replace(values=trees[place].values + share * step.values)
+        model = replace(start, trees=tuple(tree for tree in trees if tree.inputs))
+        leaf_counts = np.cumsum([len(tree.values) for tree in growing.values()], dtype=int)
+        histograms = dict(zip(growing, np.split(sums.histograms, leaf_counts, axis=1)))
+        splitter = _Splitter(sizes, outputs, settings)
+        proposals = {place: splitter.deepen(trees[place], histograms[trees[place][:2]]) for place in unfinished}
+        for place, deeper in proposals.items():
+            trees[place] = deeper._replace(values=np.repeat(trees[place].values, 2, axis=0))
+        smooth = _smoothing(sums)
+
+
+def _smoothing(sums: _Sums) -> float:
+    """A share of the usual error. The squared mean of roots is near the median, and unlike it can be summed."""
+    return SMOOTH_SHARE * (sums.root_errors / sums.train_rows) ** 2 or 1.0
+
+
+def _shares(sums: _Sums, proposals: Sequence[Tree], settings: Boosting) -> np.ndarray:
+    """How much of each proposal to take: the rate times its best length, once those before it have been taken."""
+    shares = np.zeros(len(proposals))
+    for place, step in enumerate(proposals):
+        curvature = sums.overlaps[place, place] + settings.leaf_penalty * (step.values**2).sum()
+        shares[place] = settings.rate * (sums.slopes[place] - sums.overlaps[place] @ shares) / (curvature or 1.0)
+    return shares
+
+
+class _Splitter:
+    """Chooses one scan's splits in turn. What a split will explain along its input is discounted for the later ones."""
+
+    def __init__(self, sizes: np.ndarray, outputs: int, settings: Boosting) -> None:
+        self._settings = settings
+        self._sizes = sizes
+        self._ends = np.cumsum(sizes)
+        self._explained = np.zeros((outputs, 1, sizes.sum()))
+
+    def _sides(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For every bin: the sum over its input's bins up to it, over those beyond it, and over all of them."""
+        totals = np.add.reduceat(sums, self._ends - self._sizes, axis=-1)
+        below = sums.cumsum(axis=-1) - np.repeat(totals.cumsum(axis=-1) - totals, self._sizes, axis=-1)
+        whole = np.repeat(totals, self._sizes, axis=-1)
+        return below, whole - below, whole
+
+    def deepen(self, tree: Tree, histogram: np.ndarray) -> Tree:
+        """The tree with one more level, and Newton's step for each new leaf as its values."""
+        penalty = self._settings.leaf_penalty
+        pulls, curvatures = np.split(histogram, [len(self._explained)])
+        pulls = pulls - curvatures * self._explained
+        sides = list(zip(self._sides(pulls), self._sides(curvatures)))
+        below, above, whole = ((pull**2 / (curvature + penalty)).sum(axis=(0, 1)) for pull, curvature in sides)
+        # Single precision keeps the order of the sums from deciding between equally good splits.
+        cell = int((below + above - whole).astype(np.float32).argmax())
+        place = int(np.searchsorted(self._ends, cell, side="right"))
+        first = int(self._ends[place] - self._sizes[place])
+
+        steps = []
+        for (pull, curvature), bins in zip(sides, (slice(first, cell + 1), slice(cell + 1, self._ends[place]))):
+            pull, curvature = pull[..., cell], curvature[..., cell]
+            steps.append((pull / (curvature + penalty)).T)
+            overall = pull.sum(axis=1) / (curvature.sum(axis=1) + penalty)
+            self._explained[..., bins] += self._settings.rate * overall[:, None, None]
+        values = np.stack(steps, axis=1).reshape(-1, len(pulls))
+        return Tree((*tree.inputs, place), (*tree.thresholds, cell - first), values)
+
+
+def _best_of(models: Iterator[BoostedTrees], settings: Boosting) -> BoostedTrees:
+    best, least, idle = None, math.inf, 0
+    for model in models:
+        if model.valid_error is None or best is None or model.valid_error < least:
+            best, least, idle = model, model.valid_error, 0
+        elif (idle := idle + 1) >= max(PATIENCE, settings.depth):
+            break
+    if not idle and least is not None:
+        logger.warning("the valid error was still falling after all %d trees", settings.trees)
+    return best

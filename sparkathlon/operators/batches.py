@@ -114,12 +114,15 @@ def add_parts(left: tuple, right: tuple) -> tuple:
 
 
 def fold_batches(
-    df: DataFrame, summarise: Callable[[pa.RecordBatch], Summary], merge: Callable[[Summary, Summary], Summary]
+    df: DataFrame,
+    summarise: Callable[[pa.RecordBatch], Summary],
+    merge: Callable[[Summary, Summary], Summary],
+    fan_in: int = MERGE_FAN_IN,
 ) -> Summary | None:
     """Reduce a table to one summary whose size does not depend on the number of rows; None without rows.
 
     Each task merges the summaries of its batches. The tasks' summaries are merged in a tree, so no single process
-    receives more than ``MERGE_FAN_IN`` of them. Pass a scan or a materialized table.
+    receives more than ``fan_in`` of them. Pass a scan or a materialized table.
     """
 
     def packed(summaries: Iterable[Summary]) -> Iterator[pa.RecordBatch]:
@@ -137,8 +140,8 @@ def fold_batches(
 
     partial = df.mapInArrow(summarise_rows, "summary binary")
     tasks = df.rdd.getNumPartitions()
-    while tasks > MERGE_FAN_IN:
-        tasks = math.ceil(tasks / MERGE_FAN_IN)
+    while tasks > fan_in:
+        tasks = math.ceil(tasks / fan_in)
         partial = partial.repartition(tasks).mapInArrow(merge_summaries, "summary binary")
     summaries = [pickle.loads(row.summary) for row in partial.collect()]
     return reduce(merge, summaries) if summaries else None

@@ -35,11 +35,20 @@ def net_wins() -> Column:
 
 
 def ordered_share(scored: DataFrame) -> float | None:
-    """The share of the differently priced pairs within lots in which the dearer advert has the higher score."""
-    cheaper = F.collect_list("score").over(_within_lot("rank").rangeBetween(Window.unboundedPreceding, -1))
-    rivals = scored.withColumn("rank", F.rank().over(_within_lot("price"))).withColumn("rivals", cheaper)
-    beaten = F.size(F.filter("rivals", lambda score: score < F.col("score")))
-    return rivals.agg(F.try_divide(F.sum(beaten), F.sum(F.size("rivals")))).first()[0]
+    """The share of the differently priced pairs within lots in which the dearer advert has the higher score.
+
+    No pairs are listed. Two price ranks first differ in one bit, so for each bit, an advert that has it set counts the
+    lower scores among those that agree in all higher bits and lack it.
+    """
+    ranked = scored.withColumn("rank", F.rank().over(_within_lot("price")) - 1)
+    top_bit = F.length(F.bin(F.max("rank").over(Window.partitionBy("split", "lot_no")))) - 1
+    bits = ranked.withColumn("top_bit", top_bit).withColumn("bit", F.explode(F.sequence(F.lit(0), "top_bit")))
+    is_dearer = F.getbit("rank", F.col("bit")) == 1
+    rivals = Window.partitionBy("split", "lot_no", "bit", F.expr("shiftright(rank, bit + 1)"))
+    # Of equal scores the dearer comes first, and so beats none of them.
+    beaten = F.count_if(~is_dearer).over(rivals.orderBy("score", ~is_dearer))
+    counts = bits.select(F.when(is_dearer, beaten).alias("beaten"), F.when(F.col("bit") == 0, F.col("rank")).alias("pairs"))
+    return counts.agg(F.try_divide(F.sum("beaten"), F.sum("pairs"))).first()[0]
 
 
 def run(spark: SparkSession, input_dir: str, output_dir: str) -> JobResult:

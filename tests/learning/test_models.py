@@ -163,8 +163,8 @@ def test_rare_levels_reach_a_linear_model(rare_levels, places, least):
     assert scored.selectExpr("avg(int(guess = y))").first()[0] > least
 
 
-def test_rare_levels_reach_trees_that_are_grown_on_samples(rare_levels):
-    settings = Boosting("softmax", depth=2, stage_trees=5, sample_rows=500)
+def test_rare_levels_reach_boosted_trees(rare_levels):
+    settings = Boosting("softmax", depth=2, wave=5)
     fit = boost_table(rare_levels, "id", "y", settings, ["x"], [category_tokens(["level"])])
     assert fit.rows.selectExpr("avg(int(predicted != y))").first()[0] == fit.model.valid_error < 0.01
     assert len(fit.model.trees) < 30
