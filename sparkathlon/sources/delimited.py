@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from sparkathlon.functions.text import literal_pattern, or_empty
-from sparkathlon.sources.folders import children, exists, size_in_bytes
+from sparkathlon.operators.reshape import with_costly_columns
+from sparkathlon.runtime import scratch_folder
+from sparkathlon.sources.folders import children, exists
+from sparkathlon.sources.splitting import CsvRows, has_large_file, read_records
 
 SPLIT_FILES = ("train.csv", "valid.csv", "test.csv")
-# Below this size, splitting files gains less than finding out whether they can be split costs.
-SPLIT_BYTES = 8 * 2**20
 
 _WRITE_OPTIONS = {
     "header": True,
@@ -52,14 +53,58 @@ def write_quoted_csv(df: DataFrame, folder: str) -> None:
     lines.write.option("maxRecordsPerFile", 0).text(folder)
 
 
-def _read_whole(spark: SparkSession, path: str, separator: str) -> bool:
-    """Whether each file goes to one task: if all are small, or if a parallel scan finds a line that is no whole row."""
-    if not exists(spark, path) or size_in_bytes(spark, path) < SPLIT_BYTES:
-        return True
-    between = literal_pattern(separator)
-    cell = f'(?:"(?:[^"]++|"")*+"|(?:(?!{between})[^"])*+)'
+def _cell_pattern(separator: str) -> str:
+    return f'(?:"(?:[^"]++|"")*+"|(?:(?!{literal_pattern(separator)})[^"])*+)'
+
+
+def _plan_read(spark: SparkSession, path: str, separator: str) -> tuple[DataFrame | None, bool]:
+    """The files' records, if only :func:`read_records` can split them. Otherwise, whether each goes to one task.
+
+    That is so if all are small, or if one has quotes inside unquoted cells, which no count of quotes can see through.
+    """
+    if not has_large_file(spark, path):
+        return None, True
+    cell = _cell_pattern(separator)
     quoted = spark.read.text(path, recursiveFileLookup=True).where(F.col("value").contains('"'))
-    return not quoted.where(~F.col("value").rlike(rf"\A{cell}(?:{between}{cell})*+\z")).isEmpty()
+    if quoted.where(~F.col("value").rlike(rf"\A{cell}(?:{literal_pattern(separator)}{cell})*+\z")).isEmpty():
+        return None, False
+    return read_records(spark, path, CsvRows(separator.encode())), True
+
+
+def _text_cells(records: DataFrame, names: Sequence[str], separator: str, footer_start: str | None = None) -> DataFrame:
+    """Each row's ``row_no`` after its header, and its ``cells`` as a struct of texts, some from partition folders."""
+    in_folders = records.schema["origin"].dataType.names[1:]
+    in_files = [name for name in names if name not in in_folders]
+    line = F.concat(F.rtrim("record", F.lit("\r")), F.lit(separator))
+    pattern = rf"\G({_cell_pattern(separator)}){literal_pattern(separator)}"
+    rows = with_costly_columns(records, {"raw": F.regexp_extract_all(line, F.lit(pattern))})
+
+    def content(raw: Column) -> Column:
+        inner = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
+        return F.when(raw.startswith('"'), inner).when(raw != "", raw)
+
+    def failure(problem: str) -> Column:
+        return F.raise_error(F.format_string(f"record %s of %s {problem}", "row_no", "origin._path"))
+
+    header = F.transform("raw", lambda raw: F.lower(content(raw)))
+    is_data = F.when((F.col("row_no") == 0) & (header == F.lit([name.lower() for name in in_files])), False)
+    is_data = is_data.when(F.col("row_no") == 0, failure("is not the schema's header"))
+    if footer_start is not None:
+        is_data = is_data.when(content(F.get("raw", 0)).startswith(footer_start), False)
+    is_data = is_data.when(F.size("raw") == len(in_files), True).otherwise(failure("has too few or too many cells"))
+    cells = [content(F.get("raw", place)).alias(name) for place, name in enumerate(in_files)]
+    cells += [F.col("origin")[name].cast("string").alias(name) for name in in_folders]
+    return rows.where(is_data).select((F.col("row_no") - 1).alias("row_no"), F.struct(*cells).alias("cells"))
+
+
+def _typed(field: StructField) -> Column:
+    text = F.col("cells")[field.name]
+    failure = F.raise_error(F.concat(F.lit(f"{field.name} is no {field.dataType.simpleString()}: "), text))
+    return F.coalesce(text.try_cast(field.dataType), F.when(text != "", failure)).alias(field.name)
+
+
+def _declared(schema: str | StructType) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
 def read_csv(
@@ -67,12 +112,23 @@ def read_csv(
 ) -> DataFrame:
     """Read headered files, failing on a header or cell that does not fit the schema.
 
-    Large files are split among tasks unless a cell does hold a line break. Ruling out ``line_breaks`` saves the scan
+    Large files are split among tasks, even if their cells hold line breaks. Ruling out ``line_breaks`` saves the scan
     that looks for one.
     """
-    reader = spark.read.schema(schema).options(**_READ_OPTIONS)
-    whole = line_breaks and _read_whole(spark, path, separator)
-    return reader.csv(path, sep=separator, multiLine=whole, mode="FAILFAST")
+    declared = _declared(schema)
+    records, whole = _plan_read(spark, path, separator) if line_breaks else (None, False)
+    if records is None:
+        reader = spark.read.schema(declared).options(**_READ_OPTIONS)
+        return reader.csv(path, sep=separator, multiLine=whole, mode="FAILFAST")
+    undeclared = [field for field in records.schema["origin"].dataType[1:] if field.name not in declared.names]
+    return _text_cells(records, declared.names, separator).select(*map(_typed, [*declared, *undeclared]))
+
+
+def read_numbered_csv(spark: SparkSession, path: str, schema: str | StructType, separator: str = ",") -> DataFrame:
+    """Like :func:`read_csv`, with each row's ``row_no`` in its file, from 0 after the header."""
+    if (records := read_records(spark, path, CsvRows(separator.encode()))) is None:
+        raise ValueError(f"{path} has a quote that is not closed, or that stands inside an unquoted cell")
+    return _text_cells(records, _declared(schema).names, separator).select("row_no", *map(_typed, _declared(schema)))
 
 
 def read_header(spark: SparkSession, path: str, separator: str = ",") -> list[str]:
@@ -83,8 +139,15 @@ def read_header(spark: SparkSession, path: str, separator: str = ",") -> list[st
 def infer_schema(spark: SparkSession, folder: str, separator: str = ",") -> StructType:
     """A schema for :func:`read_splits` when none is declared. This costs one more scan of the train files."""
     train = f"{folder}/train.csv" if exists(spark, f"{folder}/train.csv") else f"{folder}/split=train"
-    whole = _read_whole(spark, train, separator)
-    rows = spark.read.csv(train, sep=separator, header=True, escape='"', multiLine=whole, inferSchema=True)
+    records, whole = _plan_read(spark, train, separator)
+    reader = spark.read.options(sep=separator, escape='"', inferSchema=True)
+    if records is None:
+        rows = reader.csv(train, header=True, multiLine=whole)
+    else:
+        # A cell with a line break is text whatever stands in for the break, and Spark can split files without any.
+        folder = scratch_folder(spark, "lines")
+        records.where("row_no > 0").select(F.translate(F.rtrim("record", F.lit("\r")), "\r\n", "__")).write.text(folder)
+        rows = reader.csv(folder).toDF(*read_header(spark, train, separator))
     # The other splits may hold larger numbers than train does.
     widened = (StructField(one.name, LongType()) if one.dataType == IntegerType() else one for one in rows.schema)
     return StructType(list(widened)).add("split", "string")
@@ -103,7 +166,7 @@ def read_splits(spark: SparkSession, folder: str, schema: str | StructType, sepa
     The folder holds either ``split=<name>`` folders or some of the ``SPLIT_FILES``. Such a file may lack columns, as
     a test file lacks the label; those are null.
     """
-    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    declared = _declared(schema)
     in_order = [f"`{name}`" for name in declared.names]
     files = [name for name in children(spark, folder) if name in SPLIT_FILES]
     if not files:
@@ -128,8 +191,11 @@ def read_csv_with_footer(
     Cells are read as text and typed only after the footer is gone, so any other unreadable cell is still an error.
     """
     declared = StructType.fromDDL(schema)
+    records, whole = _plan_read(spark, path, separator)
+    if records is not None:
+        rows = _text_cells(records, declared.names, separator, footer_start)
+        return rows.select(*(_typed(declared[name]) for name in columns))
     as_text = ", ".join(f"`{name}` string" for name in declared.names)
-    whole = _read_whole(spark, path, separator)
     lines = spark.read.schema(as_text).options(**_READ_OPTIONS).csv(path, sep=separator, multiLine=whole)
     rows = lines.where(~or_empty(declared.names[0]).startswith(footer_start))
     return rows.select(*(F.col(name).cast(declared[name].dataType) for name in columns))

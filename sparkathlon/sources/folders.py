@@ -73,15 +73,19 @@ def write_small_file(spark: SparkSession, path: str, content: str | bytes) -> No
         stream.close()
 
 
-def join_part_files(spark: SparkSession, folder: str, path: str) -> None:
-    """Stream a folder's part files, in order, into one new file, for a reader that can take nothing else."""
+def join_part_files(spark: SparkSession, folder: str, path: str, dropped_bytes: int = 0) -> None:
+    """Stream a folder's part files, in order, into one new file, for a reader that can take nothing else.
+
+    The last ``dropped_bytes`` of each part, such as a line end that its writer added, are left out.
+    """
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location, False)) as whole:
         for name in children(spark, folder):
             if name.startswith("part-"):
                 part_system, part = _locate(spark, f"{folder}/{name}")
+                length = max(part_system.getFileStatus(part).getLen() - dropped_bytes, 0)
                 with closing(part_system.open(part)) as stream:
-                    stream.transferTo(whole)
+                    spark._jvm.org.apache.commons.io.IOUtils.copyLarge(stream, whole, 0, length)
 
 
 def read_small_file(spark: SparkSession, path: str) -> bytes:
@@ -94,6 +98,13 @@ def read_small_file(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
+def read_start(spark: SparkSession, path: str, length: int) -> bytes:
+    """The first bytes of a file of any size."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readNBytes(length))
+
+
 def _runs(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in children(spark, folder) if re.fullmatch(r"run-\d{6}", name)]
 

@@ -11,8 +11,9 @@ from pyspark.sql.types import StructType
 
 from sparkathlon.operators.joins import measured_bytes
 from sparkathlon.sources.folders import read_small_file, write_small_file
+from sparkathlon.sources.splitting import SPLIT_BYTES, JsonEntries, has_large_file, read_records
 
-ARRAY_FILE_BYTES = 8 * 2**20
+ARRAY_FILE_BYTES = SPLIT_BYTES // 2
 
 
 def write_json_lines(df: DataFrame, folder: str) -> None:
@@ -26,7 +27,7 @@ def read_json_lines(spark: SparkSession, path: str, schema: str | StructType) ->
 
 
 def write_json_arrays(df: DataFrame, folder: str, key: str, file_bytes: int = ARRAY_FILE_BYTES) -> None:
-    """Write files that each hold one array of records. Such a file cannot be split, so each is kept small.
+    """Write files that each hold one array of records. Splitting one takes further scans, so each is kept small.
 
     Rows are dealt out to the files by the hash of their unique ``key``.
     """
@@ -38,10 +39,23 @@ def write_json_arrays(df: DataFrame, folder: str, key: str, file_bytes: int = AR
 
 
 def read_json_arrays(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """Read files that each hold one array of records."""
+    """Read files that each hold one array of records. Large ones are split among tasks, even if they are one line."""
+    if has_large_file(spark, path) and (records := read_records(spark, path, JsonEntries())) is not None:
+        return _parsed(records, schema).select("entry.*", "origin.*").drop("_path")
     return spark.read.schema(schema).json(path, multiLine=True, mode="FAILFAST", encoding="UTF-8")
 
 
+def read_numbered_json_array(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """Like :func:`read_json_arrays`, with each record's ``row_no`` in its array, from 0."""
+    if (records := read_records(spark, path, JsonEntries())) is None:
+        raise ValueError(f"{path} is not one whole JSON array")
+    return _parsed(records, schema).select("row_no", "entry.*")
+
+
+def _parsed(records: DataFrame, schema: str | StructType) -> DataFrame:
+    return records.withColumn("entry", F.from_json("record", schema, {"mode": "FAILFAST"}))
+
+
 def write_json(spark: SparkSession, path: str, document: object) -> None:
     """Write a report or a model's numbers as one indented JSON file."""
     write_small_file(spark, path, json.dumps(document, indent=2, ensure_ascii=False, default=str) + "\n")

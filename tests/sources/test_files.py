@@ -112,12 +112,12 @@ def test_recordings_are_decoded_channels_first():
         decode_media(content.getvalue()[:10])
 
 
-@pytest.mark.parametrize("last_cell, is_split", [('"a, ""b"""', True), ('"a\nb"', False)])
-def test_one_large_file_is_split_unless_a_cell_holds_a_line_break(spark, tmp_path, last_cell, is_split):
+@pytest.mark.parametrize("last_cell", ['"a, ""b"""', '"a\nb"'])
+def test_one_large_file_is_split_even_if_a_cell_holds_a_line_break(spark, tmp_path, last_cell):
     lines = "".join(f"{number},{'x' * 500}\n" for number in range(20_000))
     folder = put_file(tmp_path, "train.csv", f'id,text\n{lines}-1,{last_cell}\n-2,""\n-3,\n')
     rows = delimited.read_splits(spark, folder, "id int, text string, split string")
-    assert (rows.rdd.getNumPartitions() > 1, rows.count()) == (is_split, 20_003)
+    assert rows.rdd.getNumPartitions() > 2 and rows.count() == 20_003
     assert_same_rows(rows.where("id < 0").select("text"), [(last_cell[1:-1].replace('""', '"'),), ("",), (None,)])
 
 
