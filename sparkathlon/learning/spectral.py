@@ -1,55 +1,62 @@
-"""Splitting points of a plane into two weakly linked groups by a normalised cut (Shi and Malik, 2000)."""
+"""Splitting points into two weakly linked groups by a normalised cut (Shi and Malik, 2000), where all are linked.
+
+The link between two points is exp(-squared distance). In few dimensions, that is very nearly an inner product of the
+points' kernels with a few hundred landmarks (Fowlkes et al., 2004). Every sum over all pairs then becomes a product of
+sums over rows, and each row gets its own entry of the eigenvector.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkathlon.functions.columns import constant
-from sparkathlon.functions.numeric import clip, equal_width_bin
-from sparkathlon.learning.kmeans import squared_distances
-from sparkathlon.operators.statistics import ColumnStats, column_stats
+from sparkathlon.learning.kernels import KernelMachine
+from sparkathlon.learning.kmeans import fit_kmeans, sums_by_label
+from sparkathlon.operators.batches import fold_batches, map_vectors, to_matrix
 
-GRID_SIDE = 40
-# Points beyond this many deviations share the grid's border cells.
-GRID_DEVIATIONS = 5
+LANDMARKS = 256
 # A weak link between all points, as a share of the mean link, keeps the cut from just trimming off a few strays.
 BACKGROUND_LINK = 0.1
+# The cut is tried at this many quantiles of the eigenvector.
+TRIED_CUTS = 1_000
 
 
-def _grid_place(column: str, stats: ColumnStats) -> Column:
-    reach = GRID_DEVIATIONS * stats.deviation
-    low = max(stats.minimum, stats.mean - reach)
-    high = min(stats.maximum, stats.mean + reach)
-    return equal_width_bin(clip(column, low, high), F.lit(low), F.lit(high), GRID_SIDE)
-
-
-def spectral_sides(points: DataFrame, x: str, y: str) -> Column:
-    """The side, 0 or 1, of each of these points, where two points are linked by exp(-squared distance).
-
-    Spark condenses the points into the cells of a fixed grid. The cut is sought in the graph of cells, weighted by
-    their counts, whose size does not depend on the number of points.
-    """
-    across, up = column_stats(points, [x, y])
-    if not across.count:
+def spectral_sides(points: DataFrame, key: str, vector: Column) -> Column:
+    """The side, 0 or 1, of each point's ``vector`` in the best cut along the graph's second eigenvector."""
+    landmarks = fit_kmeans(points, key, vector, LANDMARKS, restarts=1, max_steps=1)
+    if len(landmarks) < 2:
         return F.lit(0)
-    cell = _grid_place(x, across) * GRID_SIDE + _grid_place(y, up)
-    cells = np.array(sorted(points.groupBy(cell).agg(F.count("*"), F.avg(x), F.avg(y)).collect()))
-    sides = np.zeros(GRID_SIDE**2, dtype=int)
-    sides[cells[_one_side(cells[:, 2:], cells[:, 1]), 0].astype(int)] = 1
-    return constant(sides.tolist(), "array<int>")[cell]
-
-
-def _one_side(centres: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The cells on one side of the best cut along the second eigenvector of the normalised graph."""
-    if len(centres) < 2:
-        return np.arange(0)
-    shares = counts / counts.sum()
-    nearness = np.exp(-squared_distances(centres, centres))
-    links = (nearness + BACKGROUND_LINK * (shares @ nearness @ shares)) * np.outer(shares, shares)
-    degrees = links.sum(axis=1)
-    order = np.argsort(np.linalg.eigh(links / np.sqrt(np.outer(degrees, degrees)))[1][:, -2] / np.sqrt(degrees))
-    volumes = degrees[order].cumsum()[:-1]
-    cuts = volumes - links[np.ix_(order, order)].cumsum(axis=0).cumsum(axis=1).diagonal()[:-1]
-    return order[: np.argmin(cuts / volumes + cuts / (degrees.sum() - volumes)) + 1]
+    terms = KernelMachine(1.0, landmarks, np.zeros(len(landmarks) + 1)).terms
+
+    def summed(part: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        return fold_batches(points.select(vector), lambda batch: part(terms(to_matrix(batch[0]))), np.add)
+
+    scales, axes = np.linalg.eigh(terms(landmarks)[:, :-1])
+    is_kept = scales > 1e-10 * scales[-1]
+    # Two rows' terms, each times this matrix, have their link as inner product. The last column is the background.
+    factor = np.pad(axes[:, is_kept] / np.sqrt(scales[is_kept]), (0, 1))
+    totals = summed(lambda rows: rows.sum(axis=0))
+    factor[-1, -1] = np.sqrt(BACKGROUND_LINK) * np.linalg.norm(totals @ factor) / totals[-1]
+    to_degree = factor @ (totals @ factor)
+
+    def normalised_products(rows: np.ndarray) -> np.ndarray:
+        factors = rows @ factor
+        return factors.T / (rows @ to_degree) @ factors
+
+    direction = factor @ np.linalg.eigh(summed(normalised_products))[1][:, -2]
+
+    def entries(rows: np.ndarray) -> np.ndarray:
+        # In single precision, equal rows get equal entries wherever they stand in a batch.
+        return (rows @ direction / (rows @ to_degree)).astype(np.float32)
+
+    entry = map_vectors(lambda rows: entries(terms(rows)), vector, "float")
+    shares = np.linspace(0, 1, TRIED_CUTS + 1).tolist()
+    tried = np.unique(points.select(entry.alias("entry")).approxQuantile("entry", shares, 0.1 / TRIED_CUTS))[:-1]
+    steps = summed(lambda rows: sums_by_label(rows, np.searchsorted(tried, entries(rows)), len(tried) + 1))
+    below, whole = steps.cumsum(axis=0)[:-1] @ factor, totals @ factor
+    crossing, volumes = (below * (whole - below)).sum(axis=1), below @ whole
+    best = np.argmin(crossing / volumes + crossing / (whole @ whole - volumes))
+    return (entry <= float(tried[best])).cast("int")

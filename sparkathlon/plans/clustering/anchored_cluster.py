@@ -33,10 +33,11 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> JobResult:
     point = vector_to_columns(principal_plane(readings).project("vector"), ["x", "y"])
     points = materialize(readings.select("reading_id", "split", may_anchor, *point))
 
-    train = in_split(points, "train")
-    half = spectral_sides(train, "x", "y")
-    anchor, anchor_half = train.where("may_anchor").agg(F.min("reading_id"), F.min_by(half, "reading_id")).first()
-    side = F.when(half == (anchor_half or 0), 1).otherwise(-1)
+    half = spectral_sides(in_split(points, "train"), "reading_id", F.array("x", "y"))
+    points = materialize(points.withColumn("half", half))
+    anchors = in_split(points, "train").where("may_anchor")
+    anchor, anchor_half = anchors.agg(F.min("reading_id"), F.min_by("half", "reading_id")).first()
+    side = F.when(F.col("half") == (anchor_half or 0), 1).otherwise(-1)
     terms = quadratic_terms("x", "y")
     examples = points.select("*", as_features(F.array(*terms), len(terms)))
     model = fit_classifier(in_split(examples, "train"), "reading_id", side, LinearSVC(regParam=1e-3, maxIter=15))

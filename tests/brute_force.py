@@ -100,3 +100,40 @@ def greedy_pairs(scored: Iterable[tuple]) -> list[tuple]:
         taken.append(best := waiting[0])
         waiting = [pair for pair in waiting if pair[0] != best[0] and pair[1] != best[1]]
     return taken
+
+
+def merges_one_by_one(points: np.ndarray, linkage: str) -> list[tuple]:
+    """(left, right, height, members) of always merging the closest two, by the Lance-Williams update of all gaps."""
+    _, ids, sizes = np.unique(points, axis=0, return_index=True, return_counts=True)
+    ids, sizes = np.sort(ids), sizes[ids.argsort()]
+    squares = np.array([((points[ids] - point) ** 2).sum(axis=1) for point in points[ids]])
+    if linkage == "ward":
+        squares *= 2 * np.outer(sizes, sizes) / np.add.outer(sizes, sizes)
+    np.fill_diagonal(squares, np.inf)
+    closest, merges = squares.min(axis=1), []
+    for _ in ids[1:]:
+        left = closest.argmin()
+        right = squares[left].argmin()
+        merges.append((ids[left], ids[right], np.sqrt(closest[left]), sizes[left] + sizes[right]))
+        stale = np.isfinite(closest) & (closest == squares[[left, right]].min(axis=0))
+        third = sizes * (linkage == "ward")
+        pooled = (sizes[left] + third) * squares[left] + (sizes[right] + third) * squares[right] - third * closest[left]
+        sizes[left] += sizes[right]
+        squares[left] = squares[:, left] = pooled / (sizes[left] + third)
+        squares[right] = squares[:, right] = np.inf
+        closest[stale] = squares[stale].min(axis=1)
+    return [tuple(value.item() for value in merge) for merge in merges]
+
+
+def support_vector_scores(points: np.ndarray, signs: np.ndarray, asked: np.ndarray, gamma: float) -> np.ndarray:
+    """The decision values of the exact classifier with C = 1, by optimising the dual's most violating pair."""
+    kernels = np.exp(-gamma * np.array([((points - point) ** 2).sum(axis=1) for point in (*points, *asked)]))
+    weights, errors = np.zeros(len(signs)), signs.astype(float)
+    low, high = np.minimum(signs, 0), np.maximum(signs, 0)
+    while True:
+        up, down = np.where(weights < high, errors, -np.inf).argmax(), np.where(weights > low, errors, np.inf).argmin()
+        if (gap := errors[up] - errors[down]) < 1e-4:
+            return kernels[len(points) :] @ weights + errors[up]
+        step = min(high[up] - weights[up], weights[down] - low[down], gap / max(2 - 2 * kernels[up, down], 1e-12))
+        weights[[up, down]] += step, -step
+        errors -= step * (kernels[up] - kernels[down])

@@ -1,21 +1,26 @@
-"""Boosted trees, the network, the subspace search and graph cuts on the stored tables."""
+"""Boosted trees, the network, the kernel classifier, the subspace search and graph cuts on the stored tables."""
 
 from __future__ import annotations
 
-from itertools import permutations
+from itertools import permutations, product
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
+from sparkathlon.learning.kernels import fit_kernel_classifier
 from sparkathlon.plans.clustering.spectral_grouping import STATES, spectral_grouping_job
 from sparkathlon.plans.clustering.subspaces import hidden_channel_source
-from sparkathlon.plans.prediction import tabular_baseline
+from sparkathlon.plans.prediction import pairwise_ranking, tabular_baseline
 from sparkathlon.plans.prediction.journey_kind import journey_kind_job
+from sparkathlon.plans.prediction.kernel_classifier import kernel_classifier_job
+from sparkathlon.plans.prediction.motion_forecast import FRAME, motion_examples, motion_forecast_job
 from sparkathlon.plans.prediction.neural_regression import neural_regression_job
 from sparkathlon.plans.prediction.speed_forecast import speed_forecast_job
-from sparkathlon.sources.tables import CHANNELS, MEASUREMENTS
-from tests.support import by_id, read_table
+from sparkathlon.sources.tables import CHANNELS, JOINTS, MEASUREMENTS, load_table
+from tests.brute_force import support_vector_scores
+from tests.support import assert_same_rows, by_id, read_table, scaled_measurements, write_table, written_csv
 
 
 @pytest.fixture(scope="module")
@@ -86,3 +91,55 @@ def test_spectral_groups_are_weakly_linked_and_best_named(spark, tables):
     shown = pd.crosstab(rows.cluster[is_train], readings.panel_state[is_train])[list(STATES)].values
     most = max(shown[range(5), naming].sum() for naming in permutations(range(5)))
     assert (rows.state == readings.panel_state)[is_train].sum() == most and set(rows.state) == set(STATES)
+
+
+def test_motion_forecasts(spark, tables):
+    frames = read_table(tables, "clip_frames")
+    frames = frames[np.isfinite(frames[list(JOINTS)]).all(axis=1)].set_index(list(FRAME))
+    poses, examples = dict(zip(frames.index, frames[list(JOINTS)].values)), {}
+    for (clip, number), split in frames.split.items():
+        if all((clip, number - back) in poses for back in range(4)):
+            track = np.array([poses[clip, number - back] for back in (3, 2, 1, 0)])
+            moves = np.diff(track, axis=0)
+            examples[clip, number] = split, np.append(track[:3], moves[:2]).tolist(), moves[2].tolist()
+    in_stretches = motion_examples(load_table(spark, tables, "clip_frames"), stretch_frames=5)
+    assert_same_rows(in_stretches, [frame + example for frame, example in examples.items()])
+
+    rows = sorted(motion_forecast_job(spark, tables).collect())
+    assert [row[:2] for row in rows] == sorted(frame for frame in examples if examples[frame][0] in ("valid", "test"))
+    truth, predicted = np.array([(examples[row[:2]][2], row.predicted) for row in rows]).swapaxes(0, 1)
+    assert np.linalg.norm(truth - predicted) <= 0.75 * np.linalg.norm(truth)
+    assert np.array([row.answer.split(";") for row in rows], float) == pytest.approx(predicted, abs=5.1e-7)
+
+
+def test_the_kernel_classifier_is_near_the_exact_one(spark, tables):
+    readings = read_table(tables, "sensor_readings")
+    rows = by_id(kernel_classifier_job(spark, tables))
+    points, signs = scaled_measurements(readings), 2 * (readings.hazard.dropna() == "OVERHEAT") - 1
+    train, valid = (signs[readings.split == split] for split in ("train", "valid"))
+    exact = support_vector_scores(points.loc[train.index].values, train.values, points.loc[rows.index].values, 1 / 8)
+    assert len(rows) == readings.split.isin(["valid", "test"]).sum() and np.abs(rows.score - exact).mean() < 0.06
+    guessed, truth = rows.predicted[valid.index] == 1, valid == 1
+    assert (rows.predicted == np.sign(rows.score)).all() and 2 * sum(guessed & truth) >= 0.85 * (sum(guessed) + sum(truth))
+
+
+@pytest.mark.parametrize(("count", "score"), [(0, -1), (3, 1)])
+def test_a_kernel_classifier_with_one_class_or_none(spark, count, score):
+    rows = spark.range(3).selectExpr("id", "array(double(id)) AS vector", "1 AS sign")
+    machine = fit_kernel_classifier(rows.limit(count), "id", "vector", "sign", 1.0)
+    assert rows.select(machine.score("vector")).first()[0] == score
+
+
+def test_lots_are_ranked_and_their_ordered_pairs_counted(spark, tables, tmp_path):
+    adverts = pq.read_table(f"{tables}/car_listings.parquet").to_pylist()
+    adverts = [advert for advert in adverts if advert["split"] == "test" or 0 < (advert["price"] or 0) < np.inf]
+    for split, lot_no in product(("train", "valid", "test"), range(4)):
+        lot = (advert for advert in adverts if (advert["split"], advert["listing_id"] % 4) == (split, lot_no))
+        write_table(tmp_path / "lots" / split / f"lot_{lot_no}", "car_listings", lot)
+    result = pairwise_ranking.run(spark, str(tmp_path / "lots"), str(tmp_path / "out"))
+    rows = by_id(result.rows).join(read_table(tables, "car_listings").price)
+    valid = rows[rows.split == "valid"]
+    pairs = valid.merge(valid, on="lot_no").query("price_x > price_y")
+    assert 0.8 <= (pairs.score_x > pairs.score_y).mean() == pytest.approx(result.report["valid_pairs_in_order"])
+    first = rows.query("split == 'test' and lot_no == 0").sort_values("place")
+    assert written_csv(tmp_path / "out" / "answers")[0]["answer"] == " ".join(map(str, first.index))
