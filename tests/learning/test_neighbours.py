@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
+from sparkathlon.learning import codes
 from sparkathlon.learning.approximate import approximate_nearest_other
 from sparkathlon.learning.cells import group_cells
 from sparkathlon.learning.matching import ItemBlock, Metric
@@ -25,12 +26,21 @@ def by_all_pairs(queries, items, k, metric):
     for query_id, query in enumerate(queries):
         if metric is Metric.COSINE:
             scores = (items * query).sum(axis=1) / np.linalg.norm(items, axis=1) / np.linalg.norm(query)
-        else:
+        elif metric is Metric.EUCLIDEAN:
             scores = np.linalg.norm(items - query, axis=1)
+        else:
+            squares, (sizes, spreads) = ((items - query)[:, :-2] ** 2).sum(axis=1), items[:, -2:].T
+            ward = squares * 2 * sizes * query[-2] / (sizes + query[-2])
+            scores = np.sqrt(ward if metric is Metric.WARD else squares + spreads + query[-1])
         for place, item in enumerate(np.argsort(sign * scores, kind="stable")[:k], 1):
             yield query_id, place, int(item), float(scores[item])
 
 
+def suited(vectors, metric):
+    """For a linkage, the last two values become a size and a spread."""
+    return np.column_stack([vectors[:, :-2], np.ceil(vectors[:, -2:] ** 2)]) if metric.is_linkage else vectors
+
+
 @pytest.fixture(scope="module")
 def vectors():
     """Clustered items, a third of them copies of one vector, and queries that include that vector."""
@@ -43,7 +53,7 @@ def vectors():
 
 @pytest.mark.parametrize("metric", Metric)
 def test_search_among_broadcast_items(spark, vectors, metric):
-    queries, items = vectors
+    queries, items = (suited(side, metric) for side in vectors)
     found = nearest(as_table(spark, queries), as_table(spark, items), 3, metric)
     assert_same_rows(found, by_all_pairs(queries, items, 3, metric))
 
@@ -51,8 +61,9 @@ def test_search_among_broadcast_items(spark, vectors, metric):
 @pytest.mark.parametrize("metric", Metric)
 def test_search_through_cells_blocks_and_lanes(spark, vectors, metric, no_broadcasts, monkeypatch):
     monkeypatch.setattr("sparkathlon.learning.neighbours.TASK_QUERIES", (8, 16))
+    monkeypatch.setattr("sparkathlon.learning.neighbours.MAX_SURVIVORS", 2)
     monkeypatch.setattr("sparkathlon.learning.cells.MAX_CELLS", 14)
-    queries, items = vectors
+    queries, items = (suited(side, metric) for side in vectors)
     found = nearest(as_table(spark, queries), as_table(spark, items), 3, metric, cell_rows=30)
     assert_same_rows(found, by_all_pairs(queries, items, 3, metric))
 
@@ -100,3 +111,16 @@ def test_the_shortlist_loses_nothing_below_single_precision(seed, spread, k):
     queries = items[:260] + spread * random.normal(size=(260, 8))
     found = ItemBlock(np.arange(2500), items, k, Metric.EUCLIDEAN).best_matches(np.arange(260), queries)
     assert_same_rows((row.values() for row in found.to_pylist()), by_all_pairs(queries, items, k, Metric.EUCLIDEAN))
+
+
+@hypothesis_settings(max_examples=25, deadline=None, database=None)
+@given(seed=st.integers(0, 1000), size=st.sampled_from([1, 3, 32]), scale=st.sampled_from([1e-30, 1.0, 1e30]))
+def test_codes_lose_no_pair_within_reach_and_let_few_others_through(seed, size, scale):
+    random = np.random.default_rng(seed)
+    queries, items = (scale * random.normal(size=(count, size)) for count in (270, 1_100))
+    queries[0] = items[0] = 0
+    distances = np.array([np.linalg.norm(items - query, axis=1) for query in queries])
+    reach = np.append(np.sort(distances)[:-1, 2], np.inf)
+    pairs, crowded = codes.within_reach(codes.encode(queries), reach, codes.encode(items), most=64)
+    assert crowded.tolist() == [269] and set(zip(*np.nonzero(distances[:-1] <= reach[:-1, None]))) <= set(zip(*pairs))
+    assert pairs.shape[1] < 8 * len(queries)
