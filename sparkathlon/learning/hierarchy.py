@@ -1,143 +1,146 @@
-"""Agglomerative clustering at scale: clusters are merged bottom-up, but only a bounded number at a time."""
+"""Exact agglomerative clustering of single rows, by rounds of reciprocal nearest neighbours (Sumengen et al., 2021).
+
+Under Ward's rule and under average linkage, merging two clusters never brings them nearer to a third than one of them
+was. So two clusters that are each other's nearest are merged sooner or later, whatever happens elsewhere, and a round
+may merge all such pairs at once. The result is the hierarchy of always merging the closest two, at every table size.
+"""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkathlon.functions.columns import ColumnOrName, constant
-from sparkathlon.functions.hashing import random_index
-from sparkathlon.functions.vectors import unit_length
-from sparkathlon.learning.cells import fit_pivots
-from sparkathlon.learning.kmeans import cluster_of, fit_kmeans, squared_distances, sums_by_label
-from sparkathlon.operators.batches import to_arrow, to_matrix
+from sparkathlon.functions.columns import ColumnOrName
+from sparkathlon.functions.vectors import as_doubles, unit_length
+from sparkathlon.learning.kmeans import squared_lengths
+from sparkathlon.learning.matching import SIZE, SPREAD, ItemBlock, Metric
+from sparkathlon.learning.neighbours import nearest
+from sparkathlon.operators.batches import map_vectors, to_matrix
+from sparkathlon.operators.components import connected_components
 from sparkathlon.operators.encoding import numbered_values
-from sparkathlon.operators.joins import lookup, with_group_totals
-from sparkathlon.operators.ordering import running_totals
-from sparkathlon.runtime import as_table, materialize
+from sparkathlon.operators.joins import lookup
+from sparkathlon.operators.ordering import number_rows
+from sparkathlon.runtime import as_table, concurrently, materialize
+
+# The last rounds, on at most this many clusters, run in one task. They give the same merges as on the cluster.
+TASK_CLUSTERS = 4_096
+
+_MERGES = "left_id bigint, right_id bigint, height double, members bigint"
 
-Linkage = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
-MICRO_CLUSTERS = 64
-MICROS_PER_CLUSTER = 8
-CELL_ROWS = 2_048
+@dataclass(frozen=True)
+class Hierarchy:
+    """The ``merges`` (``left_id``, ``right_id``, ``height``, ``members``) of the ``leaves``, which are distinct rows.
 
+    A cluster's id is the smallest of its rows, and the smaller of two is on the left.
+    """
 
-def ward_linkage(means: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """By how much merging two clusters raises the summed squared distance to the cluster means."""
-    return squared_distances(means, means) / np.add.outer(1 / sizes, 1 / sizes)
+    rows: DataFrame
+    leaves: DataFrame
+    merges: DataFrame
 
+    def cut(self, count: int) -> DataFrame:
+        """Each row's ``id`` with its ``cluster`` among ``count``, or among as many as there are leaves.
 
-def average_cosine_linkage(means: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Minus the mean cosine between two clusters' members, given the means of their unit vectors."""
-    single = means.astype(np.float32)
-    products = single @ single.T
-    return np.negative(products, out=products)
+        Clusters are numbered from 0 by their smallest id.
+        """
+        from_top = number_rows(self.merges, "place", [-F.col(name) for name in ("height", "members", "right_id")])
+        kept = from_top.where(F.col("place") >= count).selectExpr("left_id AS left_node", "right_id AS right_node")
+        rooted = self.leaves.join(connected_components(kept).toDF("id", "root"), "id", "left")
+        rooted = materialize(rooted.select("mean", F.coalesce("root", "id").alias("root")))
+        numbered = materialize(lookup(rooted, numbered_values(rooted, "root", "cluster"), "root").drop("root"))
+        return lookup(self.rows, numbered, "mean").select("id", "cluster")
 
 
-def merge_clusters(means: np.ndarray, sizes: np.ndarray, count: int, linkage: Linkage) -> tuple[np.ndarray, ...]:
-    """Merge clusters until ``count`` remain; gives each one's new label, and the new means and sizes.
+def build_hierarchy(
+    df: DataFrame, key: str, vector: ColumnOrName, linkage: Metric = Metric.WARD, task_clusters: int = TASK_CLUSTERS
+) -> Hierarchy:
+    """Merge the rows, which have a unique integer ``key``, until one cluster is left. Equal vectors start as one.
 
-    Each step merges the cheapest of the pairs that are each other's best partner.
+    Ties go to the smaller left id, then the smaller right one. No merge is lower than one that formed its parts.
+    A round usually merges away a fifth of the clusters, but only one of a chain whose gaps keep growing.
     """
-    labels = np.arange(len(means))
-    while (surplus := len(means) - count) > 0:
-        costs = linkage(means, sizes)
-        own = np.arange(len(means))
-        np.fill_diagonal(costs, np.inf)
-        partners = costs.argmin(axis=1)
-        cheapest = np.argsort(costs[own, partners], kind="stable")[: surplus + 1]
-        mutual = cheapest[(partners[partners[cheapest]] == cheapest) & (partners[cheapest] > cheapest)]
-        movers = mutual[: (surplus + 1) // 2] if len(mutual) else cheapest[:1]
-        own[movers] = partners[movers]
-        kept, merged = np.unique(own, return_inverse=True)
-        sums = sums_by_label(means * sizes[:, None], merged, len(kept))
-        sizes = np.bincount(merged, sizes)
-        means = sums / sizes[:, None]
-        labels = merged[labels]
-    return labels, means, sizes
+    rows = materialize(df.select(F.col(key).cast("bigint").alias("id"), as_doubles(vector).alias("mean")))
+    leaves = as_table(rows.groupBy("mean").agg(F.min("id").alias("id"), F.sum(F.lit(1.0)).alias("size")))
+    described = F.concat("mean", F.array("size", F.lit(0.0)))
+    clusters = leaves.select("id", described.alias("vector"), F.lit(0.0).alias("height"))
+    merges = []
+    while clusters.count() > max(task_clusters, 1):
+        after = as_table(_merge_reciprocal_pairs(clusters, linkage))
+        members = F.element_at("vector", SIZE).cast("bigint")
+        merges.append(after.where(F.isnotnull("right_id")).select("id", "right_id", "height", members))
+        clusters = after.drop("right_id")
+    last = clusters.groupBy().applyInArrow(lambda rest: _merge_all(rest, linkage), _MERGES)
+    return Hierarchy(rows, leaves, as_table(reduce(DataFrame.union, merges, last)))
+
+
+def _merged(pairs: np.ndarray) -> np.ndarray:
+    """For two clusters side by side in each row, the mean, size and spread of their union."""
+    left, right = np.hsplit(pairs, 2)
+    sizes = left[:, SIZE] + right[:, SIZE]
+    union = left + (right - left) * (right[:, SIZE] / sizes)[:, None]
+    union[:, SIZE] = sizes
+    union[:, SPREAD] += left[:, SIZE] * right[:, SIZE] / sizes**2 * squared_lengths((left - right)[:, :SIZE])
+    return union
+
+
+def _merge_reciprocal_pairs(clusters: DataFrame, linkage: Metric) -> DataFrame:
+    """One round on the cluster. A merged cluster names the ``right_id`` that it took in."""
+    described = clusters.select("id", "vector")
+    others = nearest(described, described, 2, linkage).where("query_id != item_id")
+    closest = F.min(F.struct(F.col(linkage.value).alias("gap"), "item_id")).alias("closest")
+    wishes = clusters.join(others.groupBy(F.col("query_id").alias("id")).agg(closest), "id")
+    # Both clusters of a reciprocal pair ask for the same merge. Every other request stays alone.
+    by_request = wishes.groupBy(*(end("id", "closest.item_id") for end in (F.least, F.greatest)))
+    asking = F.sort_array(F.collect_list(F.struct("id", "vector", "height", "closest.gap")))
+    left, right = (F.get("asking", place) for place in range(2))
+    union = map_vectors(_merged, F.concat(left["vector"], right["vector"]), "array<double>")
+    return by_request.agg(asking.alias("asking")).select(
+        left["id"].alias("id"),
+        F.coalesce(union, left["vector"]).alias("vector"),
+        F.greatest(left["height"], right["height"], right["gap"]).alias("height"),
+        right["id"].alias("right_id"),
+    )
+
+
+def _merge_all(clusters: pa.Table, linkage: Metric) -> pa.Table:
+    """All remaining rounds in one task."""
+    clusters = clusters.sort_by("id")
+    ids, heights = (clusters[name].to_numpy().copy() for name in ("id", "height"))
+    vectors = to_matrix(clusters["vector"])
+    merges = [(ids[:0], ids[:0], heights[:0], ids[:0])]
+    while len(ids) > 1:
+        places = np.arange(len(ids))
+        matches = ItemBlock(places, vectors, 2, linkage).best_matches(places, vectors)
+        found, gaps = (matches[name].to_numpy().reshape(-1, 2) for name in ("item_id", "cost"))
+        is_second = (found[:, 0] == places).astype(int)
+        partners, gaps = found[places, is_second], gaps[places, is_second]
+        left = np.flatnonzero((partners[partners] == places) & (partners > places))
+        right = partners[left]
+        vectors[left] = _merged(np.hstack([vectors[left], vectors[right]]))
+        heights[left] = np.maximum.reduce([heights[left], heights[right], gaps[left]])
+        merges.append((ids[left], ids[right], heights[left], vectors[left, SIZE].astype(np.int64)))
+        ids, vectors, heights = map(partial(np.delete, obj=right, axis=0), (ids, vectors, heights))
+    return pa.table([*map(np.concatenate, zip(*merges))], ["left_id", "right_id", "height", "members"])
 
 
 def ward_levels(df: DataFrame, key: str, vector: ColumnOrName, levels: dict[str, int]) -> DataFrame:
-    """Add one column per level: a nested grouping into that many clusters, numbered by their smallest ``key``.
+    """Add one column per level: Ward's nested grouping into that many clusters, numbered by their smallest ``key``."""
+    rows = materialize(number_rows(df, "_place", [key]))
+    cuts = concurrently(df.sparkSession, build_hierarchy(rows, "_place", vector).cut, levels.values())
+    for name, cut in zip(levels, cuts):
+        rows = rows.join(cut.toDF("_place", name), "_place")
+    return materialize(rows.drop("_place"))
 
-    K-means first condenses the rows into micro-clusters. Ward's rule needs only their sizes and means to merge them.
-    """
-    micros = max(MICRO_CLUSTERS, MICROS_PER_CLUSTER * max(levels.values()))
-    centres = fit_kmeans(df, key, vector, micros, restarts=1, max_steps=2)
-    rows = materialize(df.withColumn("_micro", cluster_of(vector, centres)))
-    found = sorted(rows.groupBy("_micro").agg(F.count("*"), F.min(key)).collect(), key=lambda micro: micro[2])
-    occupied = [micro[0] for micro in found]
-    labels = np.arange(len(found))
-    means = centres[occupied]
-    sizes = np.array([float(micro[1]) for micro in found])
-    columns = {}
-    for name, count in sorted(levels.items(), key=lambda level: -level[1]):
-        merged, means, sizes = merge_clusters(means, sizes, count, ward_linkage)
-        labels = merged[labels]
-        first_seen = list(dict.fromkeys(labels))
-        numbers = np.zeros(len(centres), dtype=int)
-        numbers[occupied] = [first_seen.index(label) for label in labels]
-        columns[name] = constant(numbers.tolist(), "array<int>")[F.col("_micro")]
-    return rows.withColumns(columns).drop("_micro")
-
-
-def agglomerate(df: DataFrame, key: str, vector: ColumnOrName, count: int, cell_rows: int = CELL_ROWS) -> DataFrame:
+
+def agglomerate(df: DataFrame, key: str, vector: ColumnOrName, count: int, task_clusters: int = TASK_CLUSTERS) -> DataFrame:
     """Each ``key`` with its ``cluster``, from 0, among ``count`` that are merged by average cosine.
 
-    This suits a ``count`` that grows with the table, where k-means would be quadratic. Every level cuts the current
-    clusters into cells of similar ones, and one task per cell merges away up to half of them. Each level draws new
-    cells, so clusters that a border parted can meet later. There are fewer clusters only if fewer vectors differ.
+    This suits a ``count`` that grows with the table. There are fewer clusters only if fewer directions differ.
     """
-    points = df.select(key, unit_length(vector).alias("mean"))
-    # Copies start as one cluster, so that they cannot flood a cell.
-    clusters = materialize(points.groupBy("mean").agg(F.min(key).alias("node"), F.sum(F.lit(1.0)).alias("size")))
-    members = lookup(points, clusters.drop("size"), "mean").select(key, "node")
-    level = 0
-    while (remaining := clusters.count()) > count:
-        cells = math.ceil(remaining / cell_rows)
-        wanted = count if cells == 1 else max(count, remaining // 2)
-        placed = _in_cells(clusters, remaining, cells, cell_rows, level)
-        merged = as_table(_merge_within_cells(placed, wanted, remaining))
-        members = lookup(members, merged.select("node", "parent"), "node").select(key, F.col("parent").alias("node"))
-        clusters = merged.where(F.col("node") == F.col("parent")).drop("parent")
-        level = level + 1
-    return lookup(members, numbered_values(clusters, "node", "cluster"), "node").select(key, "cluster")
-
-
-def _in_cells(clusters: DataFrame, rows: int, cells: int, cell_rows: int, seed: int) -> DataFrame:
-    """Add a ``cell`` of similar clusters, and a ``block`` that cuts an overfull cell down to a task's size."""
-    if cells == 1:
-        return clusters.withColumns({"cell": F.lit(0), "block": F.lit(0)})
-    pivots = fit_pivots(clusters, "node", "mean", rows, cells, seed)
-    placed = materialize(clusters.withColumn("cell", cluster_of("mean", pivots)))
-    sized = with_group_totals(placed, ["cell"], F.ceil(F.count("*") / (2 * cell_rows)).alias("blocks"))
-    return sized.withColumn("block", random_index(F.col("blocks"), "block", "node", seed=seed))
-
-
-def _merge_within_cells(cells: DataFrame, wanted: int, remaining: int) -> DataFrame:
-    """Every cluster with the smallest node of its merged cluster as ``parent``, and that cluster's mean and size."""
-
-    def merge(cell: pa.Table) -> pa.Table:
-        cell = cell.sort_by("node")
-        # Rounding the running total, rather than each cell's share, makes the quotas add up to what is wanted.
-        through = cell["through"][0].as_py()
-        quota = max(through * wanted // remaining - (through - len(cell)) * wanted // remaining, 1)
-        nodes = cell["node"]
-        means = to_matrix(cell["mean"])
-        sizes = cell["size"].to_numpy()
-        labels, means, sizes = merge_clusters(means, sizes, quota, average_cosine_linkage)
-        parents = nodes.take(np.unique(labels, return_index=True)[1][labels])
-        return pa.table({"node": nodes, "parent": parents, "mean": to_arrow(means[labels]), "size": sizes[labels]})
-
-    # A cell is small in bytes but costly, so the number of tasks is fixed rather than left to follow the bytes.
-    tasks = max(cells.sparkSession.sparkContext.defaultParallelism, math.ceil(remaining / (64 * CELL_ROWS)))
-    sizes = materialize(cells.groupBy("cell", "block").count())
-    totals = materialize(running_totals(sizes, ["cell", "block"], so_far={"through": "count"}))
-    grouped = lookup(cells, totals, ["cell", "block"]).repartition(tasks, "cell", "block").groupBy("cell", "block")
-    return grouped.applyInArrow(merge, "node bigint, parent bigint, mean array<double>, size double")
+    return build_hierarchy(df, key, unit_length(vector), Metric.AVERAGE, task_clusters).cut(count).toDF(key, "cluster")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkathlon.functions.numeric import is_finite
 from sparkathlon.operators.moments import PrincipalComponents, vector_moments
 from sparkathlon.operators.scaling import Standardiser
 from sparkathlon.plans.job import in_split, read_contest
@@ -17,6 +18,12 @@ def read_scaled(spark: SparkSession, input_dir: str, *columns: str) -> DataFrame
     return readings.withColumn("vector", scaling.vector())
 
 
+def complete_readings(readings: DataFrame) -> DataFrame:
+    """The ids of the readings without gaps, of any split, with their ``vector`` as standardised by these very rows."""
+    complete = readings.where(is_finite(*MEASUREMENTS))
+    return complete.select("reading_id", Standardiser.fit(complete, MEASUREMENTS).vector().alias("vector"))
+
+
 def principal_plane(readings: DataFrame) -> PrincipalComponents:
     """The train rows' first two principal components."""
     return PrincipalComponents.of(vector_moments(in_split(readings, "train"), "vector", len(MEASUREMENTS)), 2)

@@ -1,27 +1,25 @@
-"""Finding the probe readings that a three-dimensional subspace of the measurements explains best."""
+"""Finding the readings that a three-dimensional subspace explains best."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkathlon.functions.numeric import is_finite
+from sparkathlon.functions.columns import constant
+from sparkathlon.functions.numeric import flag, is_finite
 from sparkathlon.learning.robust import fit_hidden_subspace
 from sparkathlon.operators.moments import PrincipalComponents, vector_moments
 from sparkathlon.operators.ordering import top_rows
-from sparkathlon.operators.scaling import Standardiser
+from sparkathlon.plans.clustering.measurement_space import complete_readings
+from sparkathlon.plans.job import JobResult, run_on_plain_export
 from sparkathlon.runtime import materialize
-from sparkathlon.sources.tables import CHANNELS, MEASUREMENTS, load_table
+from sparkathlon.sources.delimited import read_csv, write_csv
+from sparkathlon.sources.tables import CHANNELS, MEASUREMENTS, SCHEMAS, load_table
 
 RANK = 3
 CLOSEST_ROWS = 20
 
 
-def _standardised_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    complete = load_table(spark, tables_dir, "sensor_readings").where(is_finite(*MEASUREMENTS))
-    return complete.select("reading_id", Standardiser.fit(complete, MEASUREMENTS).vector().alias("vector"))
-
-
 def _closest_to(readings: DataFrame, subspace: PrincipalComponents) -> DataFrame:
     residuals = readings.select("reading_id", subspace.residual("vector").alias("residual"))
     return top_rows(residuals, CLOSEST_ROWS, ["residual", "reading_id"]).select("reading_id", "place", "residual")
@@ -29,24 +27,37 @@ def _closest_to(readings: DataFrame, subspace: PrincipalComponents) -> DataFrame
 
 def subspace_residual(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty complete readings closest to the span of the first three principal components."""
-    readings = _standardised_readings(spark, tables_dir)
+    readings = complete_readings(load_table(spark, tables_dir, "sensor_readings"))
     return _closest_to(readings, PrincipalComponents.of(vector_moments(readings, "vector", len(MEASUREMENTS)), RANK))
 
 
+def find_source(readings: DataFrame) -> DataFrame:
+    """Twenty receiver readings that share a three-dimensional subspace, with its ``origin`` and ``directions``.
+
+    Equal readings count once, under their smallest id, since any number of dead ones would share every subspace.
+    """
+    by_value = readings.where(is_finite(*CHANNELS)).groupBy(F.array(*CHANNELS).alias("vector"))
+    distinct = materialize(by_value.agg(F.min("reading_id").alias("reading_id")))
+    subspace = fit_hidden_subspace(distinct, "reading_id", "vector", len(CHANNELS), RANK, CLOSEST_ROWS)
+    origin = constant(subspace.mean.tolist(), "array<double>")
+    directions = constant(subspace.axes.T.tolist(), "array<array<double>>")
+    return _closest_to(distinct, subspace).withColumns({"origin": origin, "directions": directions})
+
+
+def run(spark: SparkSession, input_dir: str, output_dir: str) -> JobResult:
+    """Read the receiver's readings as CSV; write ``answers``, with 1 for the twenty of one source and 0 for the rest."""
+    readings = read_csv(spark, input_dir, SCHEMAS["channel_readings"], line_breaks=False)
+    rows = materialize(find_source(readings))
+    is_found = F.col("reading_id").isin([row.reading_id for row in rows.collect()])
+    write_csv(readings.select("reading_id", flag(is_found).alias("answer")), f"{output_dir}/answers")
+    return JobResult(rows)
+
+
 def hidden_subspace_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Twenty complete readings that lie close to a subspace of their own, which the other rows need not follow."""
-    readings = _standardised_readings(spark, tables_dir)
-    subspace = fit_hidden_subspace(readings, "reading_id", "vector", len(MEASUREMENTS), RANK, CLOSEST_ROWS)
-    return _closest_to(readings, subspace)
+    """The twenty receiver readings closest to a subspace of their own, which the other rows need not follow."""
+    return run_on_plain_export(spark, tables_dir, "channel_readings", run)
 
 
 def hidden_channel_source(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Twenty receiver readings that share a three-dimensional subspace, and so come from one source.
-
-    Equal readings count once, under their smallest id, since any number of dead ones would share every subspace.
-    """
-    complete = load_table(spark, tables_dir, "channel_readings").where(is_finite(*CHANNELS))
-    by_value = complete.groupBy(F.array(*CHANNELS).alias("vector"))
-    readings = materialize(by_value.agg(F.min("reading_id").alias("reading_id")))
-    subspace = fit_hidden_subspace(readings, "reading_id", "vector", len(CHANNELS), RANK, CLOSEST_ROWS)
-    return _closest_to(readings, subspace)
+    """The twenty readings of one source and their residuals, straight from the table and without any files."""
+    return find_source(load_table(spark, tables_dir, "channel_readings")).drop("origin", "directions")

@@ -9,7 +9,7 @@ import pytest
 
 from sparkathlon.learning import kmeans
 from sparkathlon.learning.density import dbscan
-from sparkathlon.learning.hierarchy import agglomerate, merge_clusters, ward_linkage
+from sparkathlon.learning.hierarchy import agglomerate, ward_levels
 from sparkathlon.learning.kmeans import centres_per_group, fit_kmeans, fit_kmeans_by_group
 from sparkathlon.runtime import small_table
 from tests.brute_force import dbscan_by_all_pairs
@@ -56,27 +56,26 @@ def test_dbscan_equals_its_definition(spark):
     assert_same_rows(dbscan(rows, "id", "x", "y", 1.0, 5), dbscan_by_all_pairs(range(len(points)), points, 1.0, 5))
 
 
-def test_ward_merges_the_cheapest_pair_first():
-    means = np.array([[0.0], [1.0], [3.0], [6.0]])
-    sizes = np.array([100.0, 100.0, 1.0, 1.0])
-    labels, _, _ = merge_clusters(means, sizes, 3, ward_linkage)
+def test_ward_merges_the_cheapest_pair_first(spark):
+    points = as_table(spark, [[0.0], [1.0], [3.0], [6.0]] + [[0.0], [1.0]] * 99)
+    labels = by_id(ward_levels(points, "id", "vector", {"cluster": 3})).cluster
     # The neighbouring pairs cost 50, 3.96 and 4.5.
     assert labels[1] == labels[2] and len(set(labels)) == 3
 
 
-def test_agglomeration_finds_groups_across_cells(spark):
+def test_agglomeration_finds_planted_groups(spark):
     random = np.random.default_rng(2)
     truth = np.repeat(np.arange(40), 6)
     vectors = random.normal(size=(40, 16))[truth] + 0.05 * random.normal(size=(240, 16))
     vectors[1:6] = vectors[0]
-    clusters = by_id(agglomerate(as_table(spark, vectors), "id", "vector", 40, cell_rows=100)).cluster
+    clusters = by_id(agglomerate(as_table(spark, vectors), "id", "vector", 40, task_clusters=200)).cluster
     assert set(clusters) == set(range(40))
     assert (clusters.groupby(truth).nunique() == 1).all()
 
 
-def test_agglomeration_in_many_cells_gives_exactly_the_wanted_count(spark):
+def test_agglomeration_on_the_cluster_gives_exactly_the_wanted_count(spark):
     points = as_table(spark, np.random.default_rng(3).normal(size=(700, 8)))
-    assert set(by_id(agglomerate(points, "id", "vector", 401, cell_rows=60)).cluster) == set(range(401))
+    assert set(by_id(agglomerate(points, "id", "vector", 401, task_clusters=600)).cluster) == set(range(401))
 
 
 def test_kmeans_settles_on_unclustered_points_in_few_scans(spark):

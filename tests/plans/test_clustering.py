@@ -19,6 +19,7 @@ from sparkathlon.plans.clustering import (
     nested_cluster,
 )
 from sparkathlon.plans.clustering.author_cluster import author_cluster_job
+from sparkathlon.plans.clustering.linkage import linkage_merge_table
 from sparkathlon.plans.clustering.masked_cluster import masked_cluster_job
 from sparkathlon.plans.clustering.model_partition import two_model_partition
 from sparkathlon.plans.clustering.night_depot import night_depot_job
@@ -27,7 +28,7 @@ from sparkathlon.plans.clustering.subspaces import hidden_subspace_job, subspace
 from sparkathlon.plans.clustering.text_cluster import text_cluster_job
 from sparkathlon.plans.clustering.transit_zone import transit_zone_job
 from sparkathlon.runtime import small_table
-from sparkathlon.sources.tables import LISTING_NUMBERS, MEASUREMENTS
+from sparkathlon.sources.tables import CHANNELS, LISTING_NUMBERS, MEASUREMENTS
 from tests import brute_force
 from tests.support import (
     assert_same_rows,
@@ -196,10 +197,24 @@ def test_subspaces(spark, tables, readings):
         return list(zip(closest.index, range(1, 21), closest))
 
     assert_same_rows(subspace_residual(spark, tables), as_rows(residuals(scaled)))
-    hidden = hidden_subspace_job(spark, tables).collect()
-    own = residuals(scaled.loc[[row.reading_id for row in hidden]])
-    assert_same_rows(hidden, as_rows(own))
-    assert own.sum() < residuals(scaled).sum()
+
+
+def test_the_hidden_subspace_holds_its_twenty_closest_readings(spark, tables):
+    values = read_table(tables, "channel_readings").sort_index()[list(CHANNELS)]
+    values = values[np.isfinite(values).all(axis=1)].drop_duplicates()
+    rows = hidden_subspace_job(spark, tables).collect()
+    centred, directions = values - rows[0].origin, np.array(rows[0].directions)
+    residuals = np.linalg.norm(centred.values - centred.values @ directions.T @ directions, axis=1)
+    closest = pd.Series(residuals, values.index).nsmallest(20)
+    assert_same_rows((row[:3] for row in rows), zip(closest.index, range(1, 21), closest))
+    assert directions @ directions.T == pytest.approx(np.eye(3)) and closest.sum() <= 0.02
+
+
+def test_the_merge_table(spark, tables, readings):
+    values = readings[list(MEASUREMENTS)].loc[lambda table: np.isfinite(table).all(axis=1)]
+    merges = brute_force.merges_one_by_one((values / values.std(ddof=0)).to_numpy(), "ward")
+    ids = values.index.tolist()
+    assert_same_rows(linkage_merge_table(spark, tables), ((ids[left], ids[right], *rest) for left, right, *rest in merges))
 
 
 def test_two_models_part_the_jammed_readings_from_the_rest(spark, tables, readings):
