@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkathlon.functions.columns import ColumnOrName, as_column
+from sparkathlon.operators.aggregates import Aggregate, aggregate_groups
 from sparkathlon.operators.batches import fold_batches, map_vectors, merge_by_key, rows_by_key, times_matrix, to_matrix
 
 COVARIANCE_RIDGE = 1e-6
@@ -77,6 +79,21 @@ def grouped_moments(
     return fold_batches(columns, summarise, merge_by_key(Moments.merge)) or {}
 
 
+def moments_per_group(df: DataFrame, keys: Sequence[str], vector: ColumnOrName) -> DataFrame:
+    """A table of the ``count``, ``mean`` and sample ``covariance`` of non-null vectors, for any number of groups."""
+
+    def plain(moments: Moments) -> tuple:
+        return moments.count, moments.mean, moments.scatter
+
+    moments = Aggregate(
+        lambda rows: plain(Moments.of(to_matrix(rows["_vector"]))),
+        lambda left, right: plain(Moments(*left).merge(Moments(*right))),
+        lambda found: (int(found[0]), found[1].tolist(), Moments(*found).covariance().tolist()),
+        "count bigint, mean array<double>, covariance array<array<double>>",
+    )
+    return aggregate_groups(df.select(*keys, as_column(vector).alias("_vector")), keys, moments)
+
+
 def vector_moments(df: DataFrame, vector: ColumnOrName, size: int, weight: ColumnOrName | None = None) -> Moments:
     """The moments of a column of non-null vectors with ``size`` values."""
     return grouped_moments(df, F.lit(0), vector, weight).get(0, Moments.empty(size))
