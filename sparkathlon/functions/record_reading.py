@@ -40,14 +40,18 @@ _ESCAPED_CODES = {"0": 0, "a": 7, "\t": 9, "v": 11, "e": 27, " ": 32, "N": 0x85,
 
 _TOML_QUOTED = rf'''"{QUOTED_BODY}"|'[^']*+\''''
 _TOML_DIGITS = r"[0-9](?:_?[0-9])*+"
-# Values without quotes: booleans, special floats, dates, integers with a base, and decimal numbers.
+# Values without quotes: booleans, special floats, dates, times, integers with a base, and decimal numbers.
 _TOML_BARE = (
     r"true|false|[+-]?(?:inf|nan)|[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ][0-9:.+Z-]++)?+|"
+    r"[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]++)?+|"
     r"0x[0-9A-Fa-f](?:_?[0-9A-Fa-f])*+|0o[0-7](?:_?[0-7])*+|0b[01](?:_?[01])*+|"
     rf"[+-]?(?!0[0-9_]){_TOML_DIGITS}(?:\.{_TOML_DIGITS})?+(?:[eE][+-]?{_TOML_DIGITS})?+"
 )
 _TOML_KEY = f"{_TOML_QUOTED}|[A-Za-z0-9_-]++"
-_TOML_LINE = rf"\A[ \t]*+({_TOML_KEY})[ \t]*+=[ \t]*+({_TOML_QUOTED}|{_TOML_BARE})[ \t]*+(?:#.*+)?+\z"
+# A value in triple quotes may hold one or two quotes in a row, also at its end.
+_TOML_TRIPLE = r'"{3}(?:[^"\\]++|\\.|"{1,2}+(?!"))*+"{3,5}+|' + r"'{3}(?:[^']++|'{1,2}+(?!'))*+'{3,5}+"
+_TOML_VALUE = f"{_TOML_TRIPLE}|{_TOML_QUOTED}|{_TOML_BARE}"
+_TOML_LINE = rf"\A[ \t]*+({_TOML_KEY})[ \t]*+=[ \t]*+({_TOML_VALUE})[ \t]*+(?:#.*+)?+\z"
 
 _CSV_QUOTED_BODY = '(?:[^"]++|"")*+'
 # A quote only counts at the start of a cell. Text after the closing quote belongs to the cell; an open quote runs on.
@@ -83,11 +87,20 @@ def _unquoted(token: Column, escape: str) -> Column:
     return F.when(token.startswith('"'), double).when(token.startswith("'"), single).otherwise(token)
 
 
+def _without_triple_quotes(token: Column) -> Column:
+    """A TOML string in triple quotes as one in single ones, with the quotes inside it escaped."""
+    inner, quote = token.substr(F.lit(4), F.length(token) - 6), token.substr(1, 1)
+    escaped = F.when(quote == "'", F.replace(inner, quote, F.lit("'" * 2)))
+    escaped = escaped.otherwise(F.regexp_replace(inner, r'\\(.)|(")', r"\\$1$2"))
+    return F.when(token.substr(1, 3).isin('"' * 3, "'" * 3), F.concat(quote, escaped, quote)).otherwise(token)
+
+
 def _line_fields(text: Column, pattern: str, escape: str) -> Column:
     """The fields of a text whose every line, blank ones and comments aside, is a key and a value by ``pattern``."""
 
     def tokens(line: Column) -> Column:
-        return F.array(*(F.regexp_extract(line, pattern, group) for group in (1, 2)))
+        both = F.array(*(F.regexp_extract(line, pattern, group) for group in (1, 2)))
+        return F.transform(both, _without_triple_quotes) if pattern == _TOML_LINE else both
 
     def field(raw: Column) -> Column:
         """Null if the line did not match or has a broken escape. A key without a value is a null field."""

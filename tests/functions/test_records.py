@@ -30,6 +30,9 @@ REPLIES = [
     ("xml", '<?xml version="1.0"?><r><b> 1 &lt; &#50; </b><a/></r>', {"a": "", "b": " 1 < 2 "}),
     *(("xml", text, None) for text in ("<r></r>", "<r><a>1</a></r>x", "<r><a>&</a></r>", "<r><a>1</a></r><r/>")),
     ("toml", r'a = "\U0001F600\\x41"' + "\nb = 0.5\nc = 0xff", {"a": "😀\\x41", "b": "0.5", "c": "0xff"}),
+    ("toml", 't = 07:32:00\na = """x"""\nb = """"1\\"\\t2""""" # note', {"a": "x", "b": '"1"\t2""', "t": "07:32:00"}),
+    ("toml", "a = '''it's \\n''x''''\nb = ''''''", {"a": "it's \\n''x'", "b": ""}),
+    *(("toml", text, None) for text in ('a = """x""', 'a = """x""" y"""', "t = 7:32:00")),
     *(("toml", text, None) for text in ("a = 007", "a = 0b12", r'a = "\x41"', r'a = "\/"', r'a = "\U00110000"')),
     ("yaml", "$a: -1\n" + r'b: "caf\xE9\_\e😀"', {"$a": "-1", "b": "café\xa0\x1b😀"}),
     *(("yaml", text, None) for text in ("a: - x", "- a: 1", r'a: "\xZZ"')),
