@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkathlon.functions.columns import ColumnOrName, as_column
@@ -62,6 +64,16 @@ def attach(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return salted_join(rows, table, keys, how)
 
 
+def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size together with its class, so that executors need no copy of this package."""
+
+    class Parcel:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Parcel())
+
+
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Deal a scan of a few small files over all cores. Larger inputs come in enough partitions and are not shuffled."""
     spark = scan.sparkSession
