@@ -6,8 +6,9 @@ of them. The shuffle sums the counts per fingerprint. Only the pointers of frequ
 the texts, and their counts are summed again by what is written there. A collision can thus cost work, but never
 changes a count, and no rare phrase is ever built as a string.
 
-A phrase is no more frequent than its parts. So words are counted first, then pairs, then the longer phrases, and
-each scan keeps from the shuffle what a sieve of the frequent fingerprints of the scan before rules out.
+Pointers are most of a row, and nearly all n-grams are rare. So two earlier scans, which shuffle bare fingerprints,
+build a sieve that holds rare n-grams back. The first counts words and pairs. The second counts the longer n-grams
+whose pairs all pass, since a phrase is no more frequent than its parts.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkathlon.llm.frames import BROADCAST_BYTES, DOCUMENT, attach, staged, text_or_empty
+from sparkathlon.llm.frames import BROADCAST_BYTES, DOCUMENT, attach, broadcast_object, staged, text_or_empty
 from sparkathlon.llm.subwords import bytes_of, strings_of
 from sparkathlon.llm.words import chunked, hash_strings
 from sparkathlon.operators.joins import broadcast_limit
@@ -39,9 +39,13 @@ STOPS = b".,;:!?\n\x0b\x0c\r"
 # Odd, so that it has an inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 INVERSE_BASE = pow(BASE, -1, 2**64)
-CHUNK_BYTES = 2**24
-SIEVE_BITS_PER_FINGERPRINT = 32
+FINGERPRINT_BITS = 48
+CHUNK_BYTES = 2**23
+# A task sums its bare fingerprints whenever it has this many.
+HELD_FINGERPRINTS = 2**22
+SIEVE_BYTES_PER_FINGERPRINT = 32
 
+_BATCH_ROWS = 2**16
 _OCCURRENCES = "fingerprint long, count long, doc_id long, version long, start int, size int"
 
 
@@ -95,7 +99,10 @@ def mine_collocations(
 
 
 def frequent_phrases(
-    documents: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS, fingerprint_bits: int = 64
+    documents: DataFrame,
+    min_count: int = MIN_COUNT,
+    max_words: int = MAX_WORDS,
+    fingerprint_bits: int = FINGERPRINT_BITS,
 ) -> DataFrame:
     """Per ``lang``, every ``phrase`` of up to ``max_words`` ``words`` whose exact ``count`` is at least ``min_count``.
 
@@ -112,27 +119,56 @@ def frequent_phrases(
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE))
     version = F.xxhash64(lang, text_or_empty()).alias("version")
     texts = documents.select(F.col("doc_id").cast("long"), version, lang.alias("lang"), text_or_empty().alias("text"))
-    found, sieve = [], None
-    for lengths in (range(0, 2), range(2, 3), range(3, max_words + 1)):
-        if lengths.start <= max_words:
-            sieve = _Sieve.of(found[-1], lengths.start - 1) if found else None
-            found.append(staged(_frequent_pointers(texts, lengths, sieve, min_count, fingerprint_bits)))
-    phrases = _read_at(reduce(DataFrame.unionByName, found), texts).where(F.col("count") >= min_count)
+    frequent = _frequent_fingerprints(texts, range(min(max_words, 2) + 1), None, min_count, fingerprint_bits)
+    if max_words > 2:
+        longer = range(3, max_words + 1), _Sieve.of(frequent)
+        frequent = frequent.union(_frequent_fingerprints(texts, *longer, min_count, fingerprint_bits))
+    pointers = staged(_frequent_pointers(texts, max_words, _Sieve.of(frequent), min_count, fingerprint_bits))
+    phrases = _read_at(pointers, texts).where(F.col("count") >= min_count)
     words = F.when(F.col("phrase") != "", F.size(F.split("phrase", " "))).otherwise(0)
     return staged(phrases.select("lang", "phrase", words.alias("words"), "count"))
 
 
-def _frequent_pointers(
-    texts: DataFrame, lengths: Sequence[int], sieve: _Sieve | None, min_count: int, bits: int
+def _frequent_fingerprints(
+    texts: DataFrame, lengths: Sequence[int], pairs: _Sieve | None, min_count: int, bits: int
 ) -> DataFrame:
-    """One scan: the counted occurrences of the frequent fingerprints among the n-grams of these lengths."""
-    shared = texts.sparkSession.sparkContext.broadcast(sieve)
+    """One scan: the frequent fingerprints of the n-grams of these lengths whose ``pairs`` of words all pass."""
+    shared = broadcast_object(texts.sparkSession, pairs)
+
+    def summed(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        distinct = pa.table(np.unique_counts(np.concatenate(held)), ["fingerprint", "count"])
+        held.clear()
+        yield from distinct.to_batches(_BATCH_ROWS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in chunked(batches, "text"):
+            words = _HashedWords(batch, bits)
+            joints = words.joints(shared.value)
+            held += [words.fingerprints(_starts(joints, length), length) for length in lengths]
+            if sum(map(len, held)) >= HELD_FINGERPRINTS:
+                yield from summed(held)
+        yield from summed(held) if held else ()
+
+    # The tasks have summed what they could, so the rows are shuffled before Spark tries the same.
+    partial = texts.select("lang", "text").mapInArrow(count, "fingerprint long, count long").repartition("fingerprint")
+    totals = partial.groupBy("fingerprint").agg(F.sum("count").alias("total"))
+    return staged(totals.where(F.col("total") >= min_count).drop("total"))
+
+
+def _frequent_pointers(texts: DataFrame, max_words: int, sieve: _Sieve, min_count: int, bits: int) -> DataFrame:
+    """One scan: counted pointers that stand for all occurrences of the frequent fingerprints."""
+    shared = broadcast_object(texts.sparkSession, sieve)
+
+    def occurrences(words: _HashedWords) -> Iterator[pa.RecordBatch]:
+        joints = words.joints(shared.value)
+        for length in range(max_words + 1):
+            firsts = _starts(joints, length)
+            yield words.occurrences(firsts[shared.value.passes(words.fingerprints(firsts, length))], length)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunked(batches, "text", CHUNK_BYTES):
-            chunk = _HashedWords(batch, bits)
-            for length in lengths:
-                yield chunk.occurrences(chunk.starts(length, shared.value), length)
+            yield from occurrences(_HashedWords(batch, bits))
 
     # A fingerprint arrives once per chunk, however frequent it is.
     total = F.sum("count").over(Window.partitionBy("fingerprint"))
@@ -160,26 +196,32 @@ def _read_at(pointers: DataFrame, texts: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Sieve:
-    """A bitmap of bounded size that every frequent fingerprint of n-grams of one ``length`` passes, and few others."""
+    """A bitmap of bounded size that every frequent fingerprint passes, and few others until it fills up."""
 
-    length: int
     bitmap: np.ndarray
 
     @classmethod
-    def of(cls, pointers: DataFrame, length: int) -> _Sieve:
-        wanted = pointers.agg(F.approx_count_distinct("fingerprint")).first()[0] * SIEVE_BITS_PER_FINGERPRINT // 64
-        cells = 2 ** (max(min(2 * wanted, min(broadcast_limit(pointers), BROADCAST_BYTES) // 8), 1).bit_length() - 1)
-        cell = F.shiftright("fingerprint", 6).bitwiseAND(cells - 1).alias("cell")
+    def of(cls, frequent: DataFrame) -> _Sieve:
+        size = min(frequent.count() * SIEVE_BYTES_PER_FINGERPRINT, broadcast_limit(frequent), BROADCAST_BYTES)
+        bitmap = np.zeros(2 ** max(size.bit_length() - 4, 0), np.int64)
+        cell = F.shiftright("fingerprint", 6).bitwiseAND(len(bitmap) - 1).alias("cell")
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("fingerprint").bitwiseAND(63).cast("int"))
-        filled = pointers.groupBy(cell).agg(F.bit_or(bit).alias("bits")).toArrow()
-        bitmap = np.zeros(cells, np.int64)
+        filled = frequent.groupBy(cell).agg(F.bit_or(bit).alias("bits")).toArrow()
         bitmap[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-        return cls(length, bitmap)
+        return cls(bitmap)
 
     def passes(self, fingerprints: np.ndarray) -> np.ndarray:
         return self.bitmap[fingerprints >> 6 & len(self.bitmap) - 1] >> (fingerprints & 63) & 1 == 1
 
 
+def _starts(joints: np.ndarray, length: int) -> np.ndarray:
+    """The first words of the n-grams of one length whose words are all joined."""
+    firsts = np.arange(len(joints))
+    for place in range(length - 1):
+        firsts = firsts[joints[place:][firsts]]
+    return firsts
+
+
 class _HashedWords:
     """The words of a chunk of texts, one after another, with the prefix polynomial of their hashes."""
 
@@ -218,14 +260,13 @@ class _HashedWords:
         hashes = (self._prefixes[length:][firsts] - self._prefixes[firsts]) * self._inverse_powers[firsts]
         return (hashes + self._language_hashes[self._languages[firsts]]).view(np.int64) >> self._dropped_bits
 
-    def starts(self, length: int, sieve: _Sieve | None) -> np.ndarray:
-        """The first words of the n-grams that cross no stop, and of which every shorter part passes the sieve."""
-        firsts = np.arange(len(self._codes))
-        for place in range(1, length):
-            firsts = firsts[~self._opens_piece[place:][firsts]]
-        for place in range(length - sieve.length + 1) if sieve else ():
-            firsts = firsts[sieve.passes(self.fingerprints(firsts + place, sieve.length))]
-        return firsts
+    def joints(self, pairs: _Sieve | None) -> np.ndarray:
+        """Whether each word may share a phrase with the next: no stop parts them, and their pair passes the sieve."""
+        joints = ~self._opens_piece[1:]
+        if pairs:
+            firsts = np.flatnonzero(joints)
+            joints[firsts] = pairs.passes(self.fingerprints(firsts, 2))
+        return joints
 
     def occurrences(self, firsts: np.ndarray, length: int) -> pa.RecordBatch:
         """One row for each run of n-grams that share a fingerprint and, as a comparison shows, all their words."""
