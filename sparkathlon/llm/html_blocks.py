@@ -30,7 +30,7 @@ IMPLIED_ENDS = {
     "th": ({"td", "th"}, {"table"}),
     "tr": ({"tr"}, {"table"}),
 }
-SHAPE_SIZE = 12
+SHAPE_SIZE = 14
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?""",
@@ -39,6 +39,14 @@ _MARKUP = re.compile(
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in RAW_TAGS}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names like "has-comments" or "tag-social" say what an element holds or is about, not what it is.
+_STATE_NAME = re.compile(r"""(?<![^\s"'])(?:has|with|no|tag|category|topic)[-_][^\s"']+""")
+# Captions that open a discussion, in English, German, French and Spanish.
+_DISCUSSION = re.compile(
+    r"[\W\d]*(?:(?:reader|user|all|one) )?"
+    r"(?:comments?|responses|replies|kommentare?|commentaires?|comentarios?)[\W\d]*",
+    re.IGNORECASE,
+)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
 # Parts of names are cut to this length, which makes one cue of "comment", "comments" and "commentlist".
@@ -74,7 +82,9 @@ class Block:
 
 def name_cues(names: str) -> set[str]:
     """The stems of the parts of class names, ids or roles, marked so that they cannot be taken for tags."""
-    return {"." + part.lower()[:STEM_LETTERS] for part in _NAME_PART.findall(names) if len(part) > 1}
+    # The footer's role would otherwise have the same stem as the content.
+    parts = _NAME_PART.findall(_STATE_NAME.sub("", names).replace("contentinfo", "footer"))
+    return {"." + part.lower()[:STEM_LETTERS] for part in parts if len(part) > 1}
 
 
 class _Reader:
@@ -192,10 +202,17 @@ def main_container(blocks: list[Block]) -> Element:
 
 
 def shapes(blocks: list[Block]) -> list[tuple]:
-    """``SHAPE_SIZE`` numbers per block: its size and links, and how it is nested among its neighbours."""
+    """``SHAPE_SIZE`` numbers per block: its size and links, and where it stands among neighbours and landmarks."""
     if not blocks:
         return []
     heaviest = main_container(blocks)
+    title = next((block for block in reversed(blocks) if block.element.tag == "h1" and block.link_share < 0.5), None)
+    discussion_end, in_discussion = 0, []
+    for place, block in enumerate(blocks):
+        if block.element.tag not in ("td", "th", "li") and not block.link_share and _DISCUSSION.fullmatch(block.text):
+            is_caption = block.element.tag.startswith("h") or place == block.container.first_block
+            discussion_end = max(discussion_end, block.container.end_block) if is_caption else discussion_end
+        in_discussion.append(place < discussion_end)
     following = [*(block.shared_depth for block in blocks[1:]), 0]
     depths_before = [0, *(block.element.depth for block in blocks)]
     return [
@@ -212,6 +229,9 @@ def shapes(blocks: list[Block]) -> list[tuple]:
             heaviest.first_block <= place < heaviest.end_block,
             place >= heaviest.end_block,
             place > 0 and block.container is blocks[place - 1].container,
+            title is not None and title.container.first_block <= place < title.container.end_block,
+            # Rare and telling, so it is given the scale of a sum of cues.
+            4 * in_discussion[place],
         )
         for place, (block, depth_before, shared_with_next) in enumerate(zip(blocks, depths_before, following))
     ]

@@ -7,6 +7,7 @@ also set into random layouts, with semantic tags, telling class names or neither
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Sequence
 from html import escape
 
@@ -50,6 +51,8 @@ STOCK_PHRASES = (
     "Comments",
     "Reply",
 )
+# Names that sites add to their content, although they speak of furniture.
+MISLEADING_NAMES = "comments-open sidebar-right sharing-enabled social-affairs"
 _CONTENT_PARTS = ("wrapper", "main", "article", "body", "heading")
 _CONTENT_CUES = name_cues(" ".join(PARTS[part][1] for part in _CONTENT_PARTS[1:]))
 _FURNITURE_CUES = {"nav", "aside", "footer", "form", "dialog", "button"} | (
@@ -97,7 +100,7 @@ class _Layout:
         self._words = words
         self._chance = chance
         self._semantic, self._named = chance.choice(_HABITS)
-        self._paragraph_tag = chance.choices(("p", "div", "br"), (8, 1, 1))[0]
+        self._paragraph_tag = chance.choices(("p", "div", "br"), (7, 1, 2))[0]
 
     def _maybe(self, share: float) -> bool:
         return self._chance.random() < share
@@ -118,7 +121,10 @@ class _Layout:
         tag, names = PARTS[part]
         tag = tag if self._maybe(self._semantic) and (part not in ("advert", "notice") or self._maybe(0.2)) else "div"
         if self._maybe(self._named) or marked and tag in ("div", "section", "article"):
-            return f'<{tag} class="{self._chance.choice(names.split())}">{content}</{tag}>'
+            name = self._chance.choice(names.split())
+            if part in _CONTENT_PARTS[:3] and self._maybe(0.05):
+                name += " " + self._chance.choice(MISLEADING_NAMES.split())
+            return f'<{tag} class="{name}">{content}</{tag}>'
         return f"<{tag}>{content}</{tag}>"
 
     def _furniture(self, part: str, content: str) -> str:
@@ -160,8 +166,12 @@ class _Layout:
         flat = "".join(f"<p>{self._text(5, 120)}</p>" for _ in comments)
         if self._named and self._maybe(0.15):
             return self._part("comments", self._caption() + flat, marked=True)
-        content = self._caption() + (listed if self._maybe(0.3) else "".join(comments))
-        content += self._form() * self._maybe(0.3)
+        content = (listed if self._maybe(0.3) else "".join(comments)) + self._form() * self._maybe(0.3)
+        if self._maybe(0.3):
+            # Only the caption tells what these are.
+            unnamed = flat if self._maybe(0.4) else re.sub(' class="[^"]*"', "", content)
+            return f"<div><h3>{len(comments)} Comments</h3>{unnamed}</div>"
+        content = self._caption() + content
         return self._part("comments", content, marked=True) if marked else self._furniture("comments", content)
 
     def _sidebar(self) -> str:
@@ -219,7 +229,7 @@ class _Layout:
         return self._part(part, content, marked=True)
 
     def _article(self) -> str:
-        level = 1 if self._maybe(0.85) else 2
+        level = 1 if self._maybe(0.7) else 2
         title = f"<h{level}>{_MARK}{self._text(1, 14)}</h{level}>" * self._maybe(0.9)
         title = self._part("heading", title) if self._maybe(0.2) else title
         length = self._chance.choice((0, 2, 5, 10, 20))

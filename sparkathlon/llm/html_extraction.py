@@ -33,7 +33,7 @@ HIDDEN = 24
 CUE_BUCKETS, CUE_SIZE = 2**15, 16
 WORD_BUCKETS, WORD_SIZE = 2**12, 4
 # Words learn slowly, or the labeller would know the sample's texts by heart and neglect their layouts.
-WORD_LEARNING_SHARE = 0.1
+WORD_LEARNING_SHARE = 0.03
 CHUNK_BYTES = 2**20
 
 
@@ -119,12 +119,14 @@ def train_labeller(examples: Sequence[Example], seed: int = DEFAULT_SEED) -> lst
     return weights
 
 
-def fit_labeller(pages: DataFrame, sample_pages: int = SAMPLE_PAGES, seed: int = DEFAULT_SEED) -> lstm.Weights:
-    """Train on up to ``sample_pages`` random pages of up to ``SAMPLE_PAGE_BYTES``, and on layouts made from them."""
+def fit_labeller(
+    pages: DataFrame, sample_pages: int = SAMPLE_PAGES, page_bytes: int = SAMPLE_PAGE_BYTES, seed: int = DEFAULT_SEED
+) -> lstm.Weights:
+    """Train on up to ``sample_pages`` random pages of up to ``page_bytes`` each, and on layouts made from them."""
     html = text_or_empty("html")
     drawn = pages.select(html.alias("html"), random_share("page", html, seed=seed).alias("draw"))
     likely = F.col("draw") < 2 * sample_pages / max(pages.count(), 1)
-    sample = drawn.where(likely & (F.octet_length("html") <= SAMPLE_PAGE_BYTES)).distinct().orderBy("draw")
+    sample = drawn.where(likely & (F.octet_length("html") <= page_bytes)).distinct().orderBy("draw")
     read = [read_blocks(row.html) for row in sample.take(sample_pages)]
     texts = [block.text for blocks in read for block in blocks]
     return train_labeller([*filter(None, map(self_labelled, read)), *made_examples(texts, MADE_PAGES, seed)], seed)
@@ -143,6 +145,7 @@ def extract_main_text(pages: DataFrame, labeller: lstm.Weights | None = None) ->
     Character references are decoded, white space inside a block becomes one space, and blocks are joined by line
     breaks; ``<br>`` ends a block. A null or empty page, or one without an article, gives the empty text. Rows are
     independent, so repeated ones get the same text and none is shuffled. Without a ``labeller``, one is fitted first.
+    A page of any length is read whole, with memory in proportion to its blocks. An empty table gives no rows.
     """
     shared = pages.sparkSession.sparkContext.broadcast(labeller or fit_labeller(pages))
 

@@ -29,6 +29,20 @@ LAYOUTS = {
     f"<div class=c3><h3>More</h3>{MENU}</div><div class=d4>(c) Gazette</div>",
     "table": f"<table><tr><td>{MENU}<td><h1>{{0}}</h1><p>{{1}}<p>{{2}}<p>{{3}}</table>"
     "<form><p>Get our letter<input><button>Send</button></form>",
+    "state classes": '<article class="post has-comments tag-social"><h1>{0}</h1><p>{1}<h2>{2}</h2><p>{3}</article>',
+    "outweighed": f"<nav>{MENU}</nav><article><h1>{{0}}</h1><p>{{1}}<p>{{2}}<p>{{3}}</article>"
+    "<div class=x7><h3>3 Comments</h3><p>{4} {4}<p>{4} {4}<p>{4} {4}</div>",
+    "nameless comments": "<div><h1>{0}</h1><p>{1}<p>{2}<p>{3}</div><div class=k2><h2>Kommentare (2)</h2>"
+    "<div><span>Ann</span><p>{4} {4}</div><div><span>Bo</span><p>{4} {4} {4}</div></div>",
+    "misleading wrapper": f'<div class="layout sidebar-left"><header>{MENU}</header><main><h1>{{0}}</h1><p>{{1}}'
+    "<h3>{2}</h3><p>{3}</main><aside><p>{4}</aside></div>",
+    "manual": f"<div role=navigation>{MENU}</div><div role=main><section><h1>{{0}}</h1><p>{{1}}</p>"
+    "<pre><code>{2}</code></pre><p>{3}</p></section></div><div role=contentinfo><p>{4}</div>",
+    "blog": f'<header id=masthead>{MENU}</header><article class="hentry category-ads"><header class=entry-header>'
+    '<h1>{0}</h1></header><div class=entry-content><p>{1}<blockquote>{2}</blockquote><p>{3}</div></article>'
+    "<div id=comments><h2>One comment</h2><ol><li class=comment><p>{4}</ol></div>",
+    "line breaks": f"<center>{MENU}</center><div><h2>{{0}}</h2>{{1}}<br><br>{{2}}<br><br>{{3}}</div>"
+    "<div class=copyright>{4}</div>",
 }
 
 
@@ -75,6 +89,25 @@ def test_an_item_sees_its_whole_sequence_and_no_other():
     assert np.flatnonzero(lstm.Pass(weights, inputs, lengths).logits != before).tolist() == [2, 3, 4, 5, 6]
 
 
+def test_the_batched_pass_is_a_plain_lstm_in_both_directions():
+    chance = np.random.default_rng(0)
+    weights, inputs = lstm.new_weights(3, 2, chance), chance.normal(size=(9, 3))
+
+    def states(direction: int, items: np.ndarray) -> list[np.ndarray]:
+        found, memory = [np.zeros(2)], np.zeros(2)
+        for item in items:
+            gates = item @ weights["input"][direction] + found[-1] @ weights["recurrent"][direction]
+            *switches, new = np.split(gates + weights["bias"][direction, 0], 4)
+            let_in, keep, let_out = 1 / (1 + np.exp(-np.array(switches)))
+            memory = keep * memory + let_in * np.tanh(new)
+            found.append(let_out * np.tanh(memory))
+        return found[1:]
+
+    seen = [np.hstack([states(0, own), states(1, own[::-1])[::-1], own]) for own in np.split(inputs, [2, 7])]
+    wanted = np.vstack(seen) @ weights["output"][:-1] + weights["output"][-1]
+    assert lstm.Pass(weights, inputs, np.array([2, 5, 2])).logits == pytest.approx(wanted)
+
+
 def test_stored_pages(spark, labeller):
     def article(html: str) -> str:
         parts = re.split(r"</?(?:h1|p|br)>", re.search(r"<article>(.*)</article>", html, re.DOTALL)[1])
