@@ -1,22 +1,26 @@
 """Giving each position message its change since the vehicle's previous one, whenever either arrived.
 
-A stored row holds a ping and its predecessor, and is filed by the time between them. A late ping therefore finds both
-of its neighbours in one row, without reading the days that have passed since.
+A vehicle's keyed state is its last ping, so pings that come in order read nothing of the result table. A stored row
+holds a ping and its predecessor, and is filed by the time between them. A late ping therefore finds both of its
+neighbours in one row, without reading the days that have passed since.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkathlon.functions.numeric import is_finite
 from sparkathlon.functions.times import seconds_between
+from sparkathlon.operators.joins import lookup
 from sparkathlon.operators.ordering import with_previous
 from sparkathlon.plans.job import JobResult
-from sparkathlon.runtime import materialize, side_by_side
+from sparkathlon.runtime import materialize
 from sparkathlon.streaming.feeds import FILES_PER_BATCH, first_deliveries, for_all_batches, read_feed, run_on_replay
+from sparkathlon.streaming.keyed import from_micros, to_micros, with_keyed_state
 from sparkathlon.streaming.periods import enclosing_period
 from sparkathlon.streaming.upserts import UpsertTable
 
@@ -49,27 +53,37 @@ def _differences(new: DataFrame, neighbours: DataFrame) -> DataFrame:
     )
 
 
-def absorb_pings(changes: UpsertTable, last_pings: UpsertTable, pings: DataFrame, batch: int) -> None:
-    """Upsert a batch's differences. ``last_pings`` holds one row per vehicle: the ping that nothing follows yet."""
-    gaps = changes.history_around(pings, "vehicle_id", "recorded_at", before=batch)
-    vehicles = pings.select("vehicle_id").distinct()
-    last_before = last_pings.history(before=batch).join(vehicles, "vehicle_id", "left_semi").select(*PING)
-    last_now = pings.unionByName(last_before).groupBy("vehicle_id").agg(F.max(F.struct(*_READING)).alias("last"))
-    side_by_side(
-        pings.sparkSession,
-        lambda: changes.upsert(batch, _differences(pings, _possible_neighbours(gaps, last_before))),
-        lambda: last_pings.upsert(batch, last_now.select("vehicle_id", "last.*")),
-    )
+def _latest(pings: np.ndarray) -> np.ndarray:
+    pings = pings[np.lexsort((pings["ping_id"], pings["recorded_at"], pings["vehicle_id"]))]
+    return pings[np.append(pings["vehicle_id"][1:] != pings["vehicle_id"][:-1], True)]
+
+
+def _last_before_batch(pings: DataFrame) -> DataFrame:
+    """For each vehicle of a batch, the ping that was its last until then."""
+    in_micros = pings.withColumn("recorded_at", to_micros("recorded_at"))
+    schema = PING_SCHEMA.replace("timestamp_ntz", "bigint")
+    last = with_keyed_state(in_micros, "vehicle_id", _latest, lambda before, after: list(before), schema)
+    return last.withColumn("recorded_at", from_micros("recorded_at"))
+
+
+def absorb_pings(changes: UpsertTable, rows: DataFrame, batch: int) -> None:
+    """Upsert the differences of the pings that are ``is_new``. The other rows are their vehicles' last pings so far."""
+    pings, last_pings = (rows.where(F.col("is_new") == wanted).select(*PING) for wanted in (True, False))
+    known = lookup(pings, last_pings.select("vehicle_id", F.struct(*_ORDER).alias("last")), "vehicle_id", "inner")
+    late = known.where(F.struct(*_ORDER) < F.col("last"))
+    gaps = changes.history_around(late, "vehicle_id", "recorded_at", before=batch)
+    changes.upsert(batch, _differences(pings, _possible_neighbours(gaps, last_pings)))
 
 
 def run(spark: SparkSession, input_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH) -> JobResult:
     """Stream the position files; keep the table ``changes`` up to date."""
     gap = enclosing_period("previous.recorded_at", "recorded_at")
     changes = UpsertTable(spark, f"{output_dir}/changes", CHANGES_SCHEMA, ["ping_id"], period=gap)
-    last_pings = UpsertTable(spark, f"{output_dir}/last_pings", PING_SCHEMA, ["vehicle_id"])
     pings = read_feed(spark, input_dir, "vehicle_positions", files_per_batch).select(*PING)
-    pings = first_deliveries(pings.where(F.isnotnull("recorded_at") & is_finite("speed_kmh")))
-    for_all_batches(pings, output_dir, partial(absorb_pings, changes, last_pings))
+    pings = pings.where(F.isnotnull("recorded_at") & is_finite("speed_kmh"))
+    rows = first_deliveries(pings).withColumn("is_new", F.lit(True))
+    rows = rows.unionByName(_last_before_batch(pings).withColumn("is_new", F.lit(False)))
+    for_all_batches(rows, output_dir, partial(absorb_pings, changes))
     previous_id = F.col("previous.ping_id").alias("previous_ping_id")
     return JobResult(changes.current().select("ping_id", "vehicle_id", previous_id, "speed_change", "gap_seconds"))
 

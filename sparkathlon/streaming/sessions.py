@@ -1,56 +1,60 @@
 """Keeping each vehicle's sessions, which a late message may extend or join.
 
-Spark's session windows need a watermark and then drop whatever comes later, so sessions are merged here instead.
+Spark's session windows need a watermark and then drop whatever comes later. Here a vehicle's keyed state holds the
+bounds of all its sessions, which are at most twelve a day however much it sends, so no batch reads the result table.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkathlon.functions.times import seconds_since
-from sparkathlon.operators.sequences import merge_intervals
 from sparkathlon.plans.job import JobResult
-from sparkathlon.runtime import materialize
 from sparkathlon.streaming.feeds import FILES_PER_BATCH, first_deliveries, for_all_batches, read_feed, run_on_replay
-from sparkathlon.streaming.periods import enclosing_period
+from sparkathlon.streaming.keyed import from_micros, to_micros, with_keyed_state
 from sparkathlon.streaming.upserts import UpsertTable
 
-SILENCE_SECONDS = 2 * 3600
+SILENCE_MICROS = 2 * 3600 * 10**6
 SESSIONS_SCHEMA = "vehicle_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, pings bigint"
 
+_BOUNDS = ("session_start", "session_end")
+_CHANGES = "vehicle_id bigint, session_start bigint, session_end bigint, pings bigint, is_current boolean"
 
-def _silence() -> Column:
-    return F.make_dt_interval(secs=F.lit(SILENCE_SECONDS))
 
+def merge_sessions(sessions: np.ndarray) -> np.ndarray:
+    """Join each vehicle's sessions that overlap, or that no more than the silence parts."""
+    sessions = sessions[np.lexsort((sessions["session_start"], sessions["vehicle_id"]))]
+    vehicles = sessions["vehicle_id"]
+    # Sorted apart from the starts, the n-th end lies before the next start only if all sessions so far have ended.
+    ends = sessions["session_end"][np.lexsort((sessions["session_end"], vehicles))]
+    is_gap = (vehicles[1:] != vehicles[:-1]) | (sessions["session_start"][1:] - ends[:-1] > SILENCE_MICROS)
+    firsts = np.flatnonzero(np.append(True, is_gap))
+    merged = sessions[firsts]
+    merged["session_end"], merged["pings"] = ends[np.append(is_gap, True)], np.add.reduceat(sessions["pings"], firsts)
+    return merged
 
-def absorb_pings(table: UpsertTable, pings: DataFrame, batch: int) -> None:
-    """Merge a batch of new pings with the stored sessions that they could touch.
 
-    Pings within one time slot as long as the silence always share a session. They are first reduced to one
-    interval per slot, so even the busiest vehicle brings only twelve rows a day to the merge.
-    """
-    slots = pings.groupBy("vehicle_id", F.floor(seconds_since("recorded_at") / SILENCE_SECONDS).alias("slot")).agg(
-        F.min("recorded_at").alias("session_start"),
-        F.max("recorded_at").alias("session_end"),
-        F.count("*").alias("pings"),
-    )
-    # A session only ever grows, so wherever one of its versions is found, the newest is found too.
-    stored = materialize(table.current(table.history_around(pings, "vehicle_id", "recorded_at", before=batch)))
-    intervals = stored.unionByName(slots.drop("slot"))
-    merged = merge_intervals(intervals, "vehicle_id", "session_start", "session_end", _silence(), ["pings"])
-    table.upsert(batch, merged, withdrawn=stored)
+def _changes(before: Sequence[tuple], after: Sequence[tuple]) -> list[tuple]:
+    current = set(after)
+    return [(*session, session in current) for session in current.symmetric_difference(before)]
 
 
 def run(spark: SparkSession, input_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH) -> JobResult:
     """Stream the position files; keep the table ``sessions`` up to date."""
-    reach = enclosing_period(F.col("session_start") - _silence(), F.col("session_end") + _silence())
-    table = UpsertTable(spark, f"{output_dir}/sessions", SESSIONS_SCHEMA, ["vehicle_id", "session_start"], period=reach)
+    table = UpsertTable(spark, f"{output_dir}/sessions", SESSIONS_SCHEMA, ["vehicle_id", "session_start"])
+
+    def store(changes: DataFrame, batch: int) -> None:
+        timed = changes.withColumns({bound: from_micros(bound) for bound in _BOUNDS})
+        withdrawn = timed.where("NOT is_current").drop("is_current")
+        table.upsert(batch, timed.where("is_current").drop("is_current"), withdrawn)
+
     pings = read_feed(spark, input_dir, "vehicle_positions", files_per_batch).where(F.isnotnull("recorded_at"))
     pings = first_deliveries(pings.select("ping_id", "vehicle_id", "recorded_at"))
-    for_all_batches(pings, output_dir, partial(absorb_pings, table))
+    moments = pings.select("vehicle_id", *map(to_micros("recorded_at").alias, _BOUNDS), F.expr("1L AS pings"))
+    for_all_batches(with_keyed_state(moments, "vehicle_id", merge_sessions, _changes, _CHANGES), output_dir, store)
     return JobResult(table.current())
 
 

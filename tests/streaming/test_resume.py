@@ -86,7 +86,8 @@ def test_very_late_pings_open_only_the_periods_around_their_day(spark, tmp_path,
     # Vehicle 1 drives daily and 2 never rests. The late ping of 3 falls in a pause of years, of 4 first, and of 5 last.
     early = [(1, 24 * day + hour) for day in range(40) for hour in (9, 12)] + [(2, hour) for hour in range(0, 960, 2)]
     early += [(3, -30_000), (3, 30_000), (4, 900), (4, 901), (5, -900), (5, -901)]
-    late = [(vehicle, 58.5) for vehicle in range(1, 6)]
+    # The ping of day 39 comes in order, so the keyed state serves it.
+    late = [(vehicle, 58.5) for vehicle in range(1, 6)] + [(1, 24 * 39 + 13)]
     pings = pings_at(early + late)
     output = str(tmp_path / "output")
     job.run(spark, deliver(tmp_path, 0, "vehicle_positions", pings[: len(early)]), output)
@@ -101,8 +102,11 @@ def test_very_late_pings_open_only_the_periods_around_their_day(spark, tmp_path,
     monkeypatch.setattr(UpsertTable, "history_around", recording)
     rows = job.run(spark, deliver(tmp_path, 1, "vehicle_positions", pings[len(early) :]), output).rows
     assert_same_rows(rows, batch_answer(tmp_path, "vehicle_positions", query))
-    assert opened.count("1d") == 1 and len(opened) <= 4
-    assert len(rows.inputFiles()) > 40
+    if job is sessions:
+        assert not opened
+    else:
+        assert opened.count("1d") == 1 and len(opened) <= 4
+        assert len(rows.inputFiles()) > 40
 
 
 def test_repeats_are_dropped_across_a_stop(spark, tmp_path):
