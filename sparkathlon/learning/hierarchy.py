@@ -138,7 +138,9 @@ def ward_levels(df: DataFrame, key: str, vector: ColumnOrName, levels: dict[str,
     return materialize(rows.drop("_place"))
 
 
-def agglomerate(df: DataFrame, key: str, vector: ColumnOrName, count: int, task_clusters: int = TASK_CLUSTERS) -> DataFrame:
+def agglomerate(
+    df: DataFrame, key: str, vector: ColumnOrName, count: int, task_clusters: int = TASK_CLUSTERS
+) -> DataFrame:
     """Each ``key`` with its ``cluster``, from 0, among ``count`` that are merged by average cosine.
 
     This suits a ``count`` that grows with the table. There are fewer clusters only if fewer directions differ.

@@ -72,7 +72,7 @@ def aggregate_groups(df: DataFrame, keys: Sequence[str], aggregate: Aggregate, f
 def _summaries(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str], summarise: Callable, merge: Callable
 ) -> Iterator[tuple[pa.RecordBatch, object]]:
-    """For each run of rows with equal keys, which may go on through many batches: its keys as a row, and its summary."""
+    """For each run of rows with equal keys, which may span many batches: its keys as a row, and its summary."""
     name = summary = None
     for batch in filter(len, batches):
         names = batch.select(keys)

@@ -1,4 +1,4 @@
-"""The convex hull of each group's points in a plane. The hull of two hulls is that of all their points, so it merges."""
+"""The convex hull of each group's points. The hull of two hulls is that of all their points, so it merges."""
 
 from __future__ import annotations
 

@@ -45,7 +45,7 @@ def find_source(readings: DataFrame) -> DataFrame:
 
 
 def run(spark: SparkSession, input_dir: str, output_dir: str) -> JobResult:
-    """Read the receiver's readings as CSV; write ``answers``, with 1 for the twenty of one source and 0 for the rest."""
+    """Read the receiver's readings as CSV; write ``answers``: 1 for the twenty of one source, 0 for the rest."""
     readings = read_csv(spark, input_dir, SCHEMAS["channel_readings"], line_breaks=False)
     rows = materialize(find_source(readings))
     is_found = F.col("reading_id").isin([row.reading_id for row in rows.collect()])

@@ -25,7 +25,7 @@ def _minus(left: Column, right: Column) -> Column:
 
 
 def motion_examples(frames: DataFrame, stretch_frames: int = STRETCH_FRAMES) -> DataFrame:
-    """Every complete frame that directly follows three others: their poses and moves as ``inputs``, its move as ``label``.
+    """Every complete frame right after three others: their poses and moves as ``inputs``, its move as ``label``.
 
     Copies count once. A clip of any length is cut into stretches, each of which also gets the frames just before it.
     """

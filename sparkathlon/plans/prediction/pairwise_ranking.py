@@ -47,7 +47,8 @@ def ordered_share(scored: DataFrame) -> float | None:
     rivals = Window.partitionBy("split", "lot_no", "bit", F.expr("shiftright(rank, bit + 1)"))
     # Of equal scores the dearer comes first, and so beats none of them.
     beaten = F.count_if(~is_dearer).over(rivals.orderBy("score", ~is_dearer))
-    counts = bits.select(F.when(is_dearer, beaten).alias("beaten"), F.when(F.col("bit") == 0, F.col("rank")).alias("pairs"))
+    cheaper = F.when(F.col("bit") == 0, F.col("rank"))
+    counts = bits.select(F.when(is_dearer, beaten).alias("beaten"), cheaper.alias("pairs"))
     return counts.agg(F.try_divide(F.sum("beaten"), F.sum("pairs"))).first()[0]
 
 

@@ -220,7 +220,7 @@ def _entry_states(lines: DataFrame, grammar: Grammar) -> dict[tuple[str, int], t
 
 
 def _mended(borders: DataFrame, grammar: Grammar) -> DataFrame:
-    """Each numbered ``record`` that runs up to the first cut of the split at ``start``, from as far back as it began."""
+    """Each numbered ``record`` that runs up to the first cut of the split at ``start``, wherever it began."""
     in_file = Window.partitionBy("origin").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     ends = borders.withColumn("seam", F.count("tail").over(in_file)).select("*", F.posexplode(F.array("head", "tail")))
     pieces = F.sort_array(F.collect_list(F.struct("start", "col")))["col"]

@@ -20,7 +20,8 @@ from tests.support import assert_same_rows, settings, write_table
 
 def test_a_hundred_thousand_groups_of_which_one_is_hot(spark):
     rows = spark.range(450_000).selectExpr("IF(id < 300000, id div 3, 0) AS key", "hash(id) / 1e9 AS x", "id % 7 AS y")
-    found = moments_per_group(rows, ["key"], F.array("x", "y")).selectExpr("key", "count", "mean[0]", "covariance[0][1]")
+    found = moments_per_group(rows, ["key"], F.array("x", "y"))
+    found = found.selectExpr("key", "count", "mean[0]", "covariance[0][1]")
     built_in = rows.groupBy("key").agg(F.count("*"), F.avg("x"), F.covar_samp("x", "y"))
     ours, theirs = (np.column_stack(table.toArrow().sort_by("key").columns) for table in (found, built_in))
     assert ours.shape == (100_000, 4) and np.allclose(ours, theirs)
@@ -28,7 +29,8 @@ def test_a_hundred_thousand_groups_of_which_one_is_hot(spark):
 
 def test_odd_keys_across_batches_and_two_levels_of_merges(spark):
     keys = [(name, number) for name in ("a", "", None) for number in (1.0, math.nan, None)]
-    rows = small_table(spark, [key for place, key in enumerate(keys) for _ in range(1 + 4 * place)], "a string, b double")
+    repeated = [key for place, key in enumerate(keys) for _ in range(1 + 4 * place)]
+    rows = small_table(spark, repeated, "a string, b double")
     counting = Aggregate(len, add, lambda count: [count], "count long")
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         found = aggregate_groups(rows.repartition(4), ["a", "b"], counting, fan_in=2)
@@ -49,7 +51,8 @@ def test_a_hull_has_every_point_on_its_left_and_turns_at_every_corner(points):
 
 
 def test_territories(spark, tmp_path):
-    fixes = [(1, 10, 59), (1, 12, 59), (1, 11, 60), (1, 12, 61), (1, 10, 61), (1, 0, 0), (1, 99, None), (2, 0, 5), (3, 0, 0)]
+    fixes = [(1, 10, 59), (1, 12, 59), (1, 11, 60), (1, 12, 61), (1, 10, 61)]
+    fixes += [(1, 0, 0), (1, 99, None), (2, 0, 5), (3, 0, 0)]
     pings = (dict(zip(("vehicle_id", "longitude", "latitude"), fix)) for fix in fixes * 2)
     square = [[10, 59], [12, 59], [12, 61], [10, 61]]
     found = vehicle_territories(spark, write_table(tmp_path, "vehicle_positions", pings))

@@ -214,7 +214,8 @@ def test_the_merge_table(spark, tables, readings):
     values = readings[list(MEASUREMENTS)].loc[lambda table: np.isfinite(table).all(axis=1)]
     merges = brute_force.merges_one_by_one((values / values.std(ddof=0)).to_numpy(), "ward")
     ids = values.index.tolist()
-    assert_same_rows(linkage_merge_table(spark, tables), ((ids[left], ids[right], *rest) for left, right, *rest in merges))
+    wanted = [(ids[left], ids[right], *rest) for left, right, *rest in merges]
+    assert_same_rows(linkage_merge_table(spark, tables), wanted)
 
 
 def test_two_models_part_the_jammed_readings_from_the_rest(spark, tables, readings):

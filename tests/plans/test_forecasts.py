@@ -120,7 +120,8 @@ def test_the_kernel_classifier_is_near_the_exact_one(spark, tables):
     exact = support_vector_scores(points.loc[train.index].values, train.values, points.loc[rows.index].values, 1 / 8)
     assert len(rows) == readings.split.isin(["valid", "test"]).sum() and np.abs(rows.score - exact).mean() < 0.06
     guessed, truth = rows.predicted[valid.index] == 1, valid == 1
-    assert (rows.predicted == np.sign(rows.score)).all() and 2 * sum(guessed & truth) >= 0.85 * (sum(guessed) + sum(truth))
+    assert (rows.predicted == np.sign(rows.score)).all()
+    assert 2 * sum(guessed & truth) >= 0.85 * (sum(guessed) + sum(truth))
 
 
 @pytest.mark.parametrize(("count", "score"), [(0, -1), (3, 1)])

@@ -19,14 +19,16 @@ from sparkathlon.sources import array_files, delimited, json_files, splitting
 from sparkathlon.sources.splitting import CsvRows, Grammar, JsonEntries, State
 from tests.support import assert_same_rows, put_file, settings
 
-SCRAPS = ['"', '""', "\n", "\r\n", "\r", ",", "\\", '\\"', " ", "\t", "\x00", "é😀￿", '7,"x"\n', '},{"title": "y"}]', "["]
+SCRAPS = ['"', '""', "\n", "\r\n", "\r", ",", "\\", '\\"', " ", "\t", "\x00", "é😀\uffff"]
+SCRAPS += ['7,"x"\n', '},{"title": "y"}]', "["]
 TEXTS = st.none() | st.lists(st.sampled_from(SCRAPS), max_size=6).map("".join)
 
 
 @pytest.fixture
 def small_splits(spark, monkeypatch) -> Iterator[None]:
     monkeypatch.setattr(splitting, "SPLIT_BYTES", 0)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.execution.arrow.maxRecordsPerBatch": "9"}):
+    small = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.execution.arrow.maxRecordsPerBatch": "9"}
+    with settings(spark, small):
         yield
 
 
@@ -76,12 +78,13 @@ def test_three_files_are_paired_by_position(spark, tmp_path, small_splits):
 
 
 def test_split_folders_with_windows_line_ends_and_blank_lines(spark, tmp_path, small_splits):
-    put_file(tmp_path, "split=train/a.csv", "﻿" + as_csv([("id", "text"), *awkward_rows()], "\r\n\r\n"))
+    put_file(tmp_path, "split=train/a.csv", "\ufeff" + as_csv([("id", "text"), *awkward_rows()], "\r\n\r\n"))
     folder = put_file(tmp_path, "split=test/b.csv", "id,text\n-1,no line end")
     schema = delimited.infer_schema(spark, folder)
     assert schema.simpleString() == "struct<id:bigint,text:string,split:string>"
     rows = delimited.read_splits(spark, folder, schema).select("*", F.spark_partition_id()).collect()
-    assert_same_rows((row[:3] for row in rows), [(-1, "no line end", "test"), *((*row, "train") for row in awkward_rows())])
+    wanted = [(-1, "no line end", "test"), *((*row, "train") for row in awkward_rows())]
+    assert_same_rows((row[:3] for row in rows), wanted)
     assert len({row[3] for row in rows}) > 3
 
 
@@ -102,12 +105,14 @@ def test_a_split_file_must_fit_its_schema(spark, tmp_path, header, problem):
 
 def test_quotes_inside_unquoted_cells_are_left_to_a_whole_file_reader(spark, tmp_path, small_splits):
     folder = put_file(tmp_path, "part.csv", 'id,text\n1,a 5" disk\n2,"a\nb"\n3,a 3" disk\n')
-    assert_same_rows(delimited.read_csv(spark, folder, "id int, text string"), [(1, 'a 5" disk'), (2, "a\nb"), (3, 'a 3" disk')])
+    rows = delimited.read_csv(spark, folder, "id int, text string")
+    assert_same_rows(rows, [(1, 'a 5" disk'), (2, "a\nb"), (3, 'a 3" disk')])
 
 
 def test_one_json_array_is_parsed_by_several_tasks_and_must_be_whole(spark, tmp_path, small_splits):
     content = json.dumps([{"id": number, "inner": {"text": text}} for number, text in awkward_rows()])
-    rows = json_files.read_json_arrays(spark, put_file(tmp_path / "whole", "a.json", content), "id int, inner struct<text string>")
+    folder = put_file(tmp_path / "whole", "a.json", content)
+    rows = json_files.read_json_arrays(spark, folder, "id int, inner struct<text string>")
     rows = rows.select("id", "inner.text", F.spark_partition_id()).collect()
     assert_same_rows((row[:2] for row in rows), awkward_rows())
     assert len({row[2] for row in rows}) > 3
@@ -115,7 +120,7 @@ def test_one_json_array_is_parsed_by_several_tasks_and_must_be_whole(spark, tmp_
         json_files.read_numbered_json_array(spark, put_file(tmp_path / "cut", "a.json", content[:-1]), "id int")
 
 
-@pytest.mark.parametrize("values", [np.arange(600, dtype=">u2").reshape(2, 3, 100), np.zeros((0, 4))], ids=["long", "empty"])
+@pytest.mark.parametrize("values", [np.arange(600, dtype=">u2").reshape(2, 3, 100), np.zeros((0, 4))])
 def test_array_files_take_shape_and_type_from_their_header(spark, tmp_path, values):
     np.save(path := tmp_path / "a.npy", values)
     assert_same_rows(array_files.read_array_file(spark, str(path)), enumerate(row.ravel().tolist() for row in values))
