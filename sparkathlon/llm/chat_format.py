@@ -41,6 +41,7 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
     ordered by ``turn``, nulls first, and ties by role and text. Every row is a turn, repeated ones too. A null role or
     text is empty, and the rows without a ``conv_id`` form one conversation. Other columns are not read. A conversation
     becomes one text, so it has to fit one row; the work on it grows only a little faster than its length.
+    An empty table gives no rows.
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
     in_order = F.sort_array(F.collect_list(F.struct("turn", role, text)))

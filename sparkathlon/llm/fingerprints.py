@@ -118,6 +118,7 @@ def with_fingerprints(rows: DataFrame, others: Mapping[str, ColumnOrName] | None
     Each adds ``<name>_fingerprint`` and ``near_<name>``, the :meth:`PrefixHashes.likeness`. New columns replace
     those of the same names. Rows are independent and none is shuffled or lost; null texts count as empty, and two
     empty texts have likeness 1. A task needs about 60 bytes per code point of its longest text.
+    An empty table gives no rows.
     """
     others = dict(others or {})
     fields = {"fingerprint": "string"}

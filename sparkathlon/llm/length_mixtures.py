@@ -23,7 +23,7 @@ TOLERANCE = 0.01
 
 
 def filling_combinations(lengths: np.ndarray, window: int, depth: int = DEPTH) -> np.ndarray:
-    """All ways to fill the window with up to ``depth`` of the rising ``lengths``: one falling row each, ending in 0s."""
+    """All ways to fill the window with up to ``depth`` of the rising ``lengths``, as falling rows padded with 0."""
     choices = np.append(0, lengths)
     rows = np.zeros((1, 0), np.int64)
     for left in range(depth, 0, -1):

@@ -69,6 +69,7 @@ def plan_mix(
 
     A null source is a source like any other. Null and empty texts have size 0 and get no copy. Repeated rows count
     each and share their copies evenly, and rows without an id count too. Reruns agree. Other columns are not read.
+    A text of any length is read whole, with memory in proportion to it. An empty table gives no rows.
     """
     planned = _plan(documents, weighting, max_copies, scale, seed)
     repeat = F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("repeat")

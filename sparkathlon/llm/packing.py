@@ -25,6 +25,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame
 
     ``length`` must be at most ``capacity``. Sequences are filled from 0 without gaps. Repeated rows each get a place
     of their own; a row whose length is null or below 1 gets nulls. Reruns agree. The input is computed once.
+    An empty table gives no rows.
     """
     length = F.when(F.col("length") > 0, F.col("length").cast("long")).alias("length")
     rows = staged(pieces.select(whole_row(), length).withColumn("content", F.xxhash64(F.col(ROW).cast("string"))))

@@ -63,6 +63,7 @@ def score_quality(documents: DataFrame, trusted: DataFrame, prior: float | None
     The share of good documents is estimated unless ``prior`` gives it. Null texts count as empty and are scored like
     any other, as are repeated rows and rows without an id. Without a trusted document every score is 0.5.
     Other columns are not read.
+    A text of any length is read whole, with memory in proportion to it. An empty table gives no rows.
     """
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     known = trusted.select(doc_id, F.lit(True).alias("is_trusted")).distinct()

@@ -73,6 +73,7 @@ def apply_quality_rules(
     ``n_dup_lines`` are the lines with a word that equal an earlier line. ``n_repeat_words`` are the words in runs of
     three that occur twice or more. New columns replace those of the same names. A null text counts as empty, and a
     ratio of nothing is 0. Rows are judged one by one, repeated ones alike, and none is lost or shuffled.
+    A text of any length is read whole, with memory in proportion to it. An empty table gives no rows.
     """
     if unknown := {rule.measure for rule in rules} - set(MEASURES):
         raise ValueError(f"unknown measures {sorted(unknown)}; choose from {', '.join(MEASURES)}")

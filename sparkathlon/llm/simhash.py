@@ -75,6 +75,7 @@ def near_duplicate_groups(
     smallest id that links lead to. Null and empty texts have the fingerprint 0 and link like any other. Repeated rows
     each come back. Rows without an id link too, and a component of only such rows has a null id. Other columns are
     not read.
+    A text of any length is read whole, with memory in proportion to it. An empty table gives no rows.
     """
     members = staged(_with_roots(documents, shingle_words, max_distance))
     ids = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))

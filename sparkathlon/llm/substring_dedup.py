@@ -66,6 +66,7 @@ def remove_repeated_spans(
 
     Null and empty texts stay as they are. Rows with equal ids do not affect one another, and a row without an id
     neither loses words nor makes others lose them. ``shard_words`` and ``broadcast_shards`` never change the result.
+    A text of any length is read whole, with memory in proportion to it. An empty table gives no rows.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")

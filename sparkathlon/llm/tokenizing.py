@@ -33,6 +33,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, max_length: int, end
     little-endian unsigned 32-bit numbers. A null or empty text is the end id alone. Every row is a document, be it
     repeated or without an id, and other columns are not read. The file is a ``tokenizers`` JSON file, local or on any
     file system that Spark reaches; executors need no copy of it.
+    A text of any length is read whole, with memory in proportion to it. An empty table gives no rows.
     """
     spark = documents.sparkSession
     location = f"file://{os.path.abspath(tokenizer_file)}" if os.path.isfile(tokenizer_file) else tokenizer_file

@@ -35,7 +35,7 @@ def expected(rows: list[tuple], min_count: int, top: int, percent: int = 100) ->
         scored = []
         for words in (words for words in f if len(words) > 1 and words not in covered):
             parts = ((k, f[words[:k]], f[words[k:]]) for k in range(1, len(words)))
-            score, k, *sides = min((1000 * f[words] * f[()] // (left * right), k, left, right) for k, left, right in parts)
+            score, k, *sides = min((1000 * f[words] * f[()] // (x * y), k, x, y) for k, x, y in parts)
             scored.append((" ".join(words), f[words], *sides, f[()], score, k))
         scored.sort(key=lambda row: (-row[5], -row[1], row[0].encode()))
         result += [(lang, rank, *row) for rank, row in enumerate(scored[:top], start=1)]
@@ -45,7 +45,7 @@ def expected(rows: list[tuple], min_count: int, top: int, percent: int = 100) ->
 def odd_rows() -> list[tuple]:
     # Made-up texts over few words, so that phrases recur, overlap and tie.
     chance = random.Random(3)
-    words, gaps = ["a", "A", "b", "É", "é", "😀", "￿", "c\xa0d", "x\x1cy"], [*" " * 12, "\t", "  ", *".,;:!?\n\x0b\r"]
+    words, gaps = ["a", "A", "b", "É", "é", "😀", "\uffff", "c\xa0d", "x\x1cy"], [*" " * 12, "\t", "  ", *".,;:!?\n\x0b\r"]
     texts = ["".join(chance.choice(words) + chance.choice(gaps) for _ in range(60)).strip() for _ in range(60)]
     texts += [None, "", " . ", "la " * 500, "new york" + " new York" * 3, prose(1, 20_000)]
     rows = [(doc_id, text, ["en", "", None, "und"][doc_id % 4]) for doc_id, text in enumerate(texts)]

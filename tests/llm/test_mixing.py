@@ -61,3 +61,8 @@ def test_the_mix_holds_the_planned_copies_of_odd_rows(spark):
     assert copies[51] == copies[52] == copies[53] == 0
     with pytest.raises(ValueError):
         named_weights({"a": -1})
+
+
+def test_an_empty_table(spark):
+    documents = table(spark, [], "doc_id long, text string, source string")
+    assert plan_mix(documents, named_weights({"a": 1})).collect() == []

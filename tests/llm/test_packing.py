@@ -100,3 +100,7 @@ def test_unusable_lengths(spark):
     assert_same_rows(placed.select("length", "sequence_id", "offset"), [(None, None, None), (0, None, None), (5, 0, 0)])
     with pytest.raises(ValueError):
         pack_pieces(table(spark, [(11,)], "length int"), 10)
+
+
+def test_an_empty_table(spark):
+    assert queries.packing_manifest(table(spark, [])).collect() == []

@@ -20,7 +20,8 @@ from tests.llm.corpora import prose, stored, stored_tables, table, tokenizer_pat
 from tests.support import assert_same_rows, settings
 
 ODD_TEXTS = [None, "", " ", "  a  b ", "a▁b c", "<|endoftext|> <s> <0x41>", "ΟΔΟΣ 中文 😀\r\n\tfin.", "\x00�"]
-ODD_ROWS = [*enumerate([*ODD_TEXTS, prose(1, 20_000), "ab" * 3_000]), *[(20, "the same row")] * 3, (20, "not"), (None, "x")]
+ODD_ROWS = [*enumerate([*ODD_TEXTS, prose(1, 20_000), "ab" * 3_000])]
+ODD_ROWS += [(20, "the same row")] * 3 + [(20, "not"), (None, "x")]
 
 
 def files() -> list[str]:
@@ -111,7 +112,8 @@ def test_groups_as_arrays_and_the_translation_table(spark):
     assert [bool(groups) for groups, _ in walked[:5]] == [False, False, True, True, False]
     arrays = align_tokenizers(documents, *files()).select("doc_id", group_ids("groups"))
     assert [list(map(tuple, row[1])) for row in sorted(arrays.collect())] == [groups for groups, _ in walked]
-    assert_same_rows(link_counts(documents, *files()), [pair + figures for pair, figures in pair_counts(walked).items()])
+    wanted = [pair + figures for pair, figures in pair_counts(walked).items()]
+    assert_same_rows(link_counts(documents, *files()), wanted)
 
 
 def test_tables_without_tokens(spark):
