@@ -1,10 +1,10 @@
 """Mining the phrases whose words stand together far more often than chance, by Rabin-Karp fingerprints.
 
 A task hashes every n-gram of a chunk of texts from one array of prefix polynomials. It compares the occurrences that
-share a fingerprint word by word, and passes on one row for those that agree: fingerprint, count and a pointer to one
-of them. The shuffle sums the counts per fingerprint. Only the pointers of frequent fingerprints are followed back to
-the texts, and their counts are summed again by what is written there. A collision can thus cost work, but never
-changes a count, and no rare phrase is ever built as a string.
+share a fingerprint word by word, and passes on one row for those that agree: fingerprint, count, a pointer to one of
+them, and an independent checksum of the words that it compared. The shuffle sums the rows that agree in fingerprint and
+checksum, and keeps one pointer. Only those of frequent phrases are followed back to the texts, so no rare phrase is
+ever built as a string. Two phrases are confused only if both hashes collide, by a chance of 2**-112.
 
 Pointers are most of a row, and nearly all n-grams are rare. So two earlier scans, which shuffle bare fingerprints,
 build a sieve that holds rare n-grams back. The first counts words and pairs. The second counts the longer n-grams
@@ -16,10 +16,12 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,7 +48,7 @@ HELD_FINGERPRINTS = 2**22
 SIEVE_BYTES_PER_FINGERPRINT = 32
 
 _BATCH_ROWS = 2**16
-_OCCURRENCES = "fingerprint long, count long, doc_id long, version long, start int, size int"
+_OCCURRENCES = "fingerprint long, checksum long, count long, doc_id long, version long, start int, size int"
 
 
 def mine_collocations(
@@ -124,9 +126,8 @@ def frequent_phrases(
         longer = range(3, max_words + 1), _Sieve.of(frequent)
         frequent = frequent.union(_frequent_fingerprints(texts, *longer, min_count, fingerprint_bits))
     pointers = staged(_frequent_pointers(texts, max_words, _Sieve.of(frequent), min_count, fingerprint_bits))
-    phrases = _read_at(pointers, texts).where(F.col("count") >= min_count)
     words = F.when(F.col("phrase") != "", F.size(F.split("phrase", " "))).otherwise(0)
-    return staged(phrases.select("lang", "phrase", words.alias("words"), "count"))
+    return staged(_read_at(pointers, texts).select("lang", "phrase", words.alias("words"), "count"))
 
 
 def _frequent_fingerprints(
@@ -157,7 +158,7 @@ def _frequent_fingerprints(
 
 
 def _frequent_pointers(texts: DataFrame, max_words: int, sieve: _Sieve, min_count: int, bits: int) -> DataFrame:
-    """One scan: counted pointers that stand for all occurrences of the frequent fingerprints."""
+    """One scan: the ``count`` of each frequent phrase, and a pointer to one of its occurrences."""
     shared = broadcast_object(texts.sparkSession, sieve)
 
     def occurrences(words: _HashedWords) -> Iterator[pa.RecordBatch]:
@@ -170,14 +171,15 @@ def _frequent_pointers(texts: DataFrame, max_words: int, sieve: _Sieve, min_coun
         for batch in chunked(batches, "text", CHUNK_BYTES):
             yield from occurrences(_HashedWords(batch, bits))
 
-    # A fingerprint arrives once per chunk, however frequent it is.
-    total = F.sum("count").over(Window.partitionBy("fingerprint"))
-    counted = texts.mapInArrow(count, _OCCURRENCES).withColumn("total", total)
-    return counted.where(F.col("total") >= min_count).drop("total")
+    # Any occurrence will do. Each of its columns comes from the same row, and unlike a struct they need no sort.
+    pointer = (F.first(name).alias(name) for name in (*DOCUMENT, "start", "size"))
+    partial = texts.mapInArrow(count, _OCCURRENCES).repartition("fingerprint")
+    totals = partial.groupBy("fingerprint", "checksum").agg(F.sum("count").alias("count"), *pointer)
+    return totals.where(F.col("count") >= min_count).drop("fingerprint", "checksum")
 
 
 def _read_at(pointers: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pointers' counts, summed by the ``lang`` and ``phrase`` that they point at."""
+    """Each pointer's ``count`` with the ``lang`` and ``phrase`` that it points at."""
     key = F.struct(*DOCUMENT).alias("key")
     spans = pointers.groupBy(key).agg(F.collect_list(F.struct("start", "size", "count")).alias("spans"))
     sources = texts.select(key, "lang", F.col("text").cast("binary")).join(spans.hint("merge"), "key")
@@ -185,13 +187,12 @@ def _read_at(pointers: DataFrame, texts: DataFrame) -> DataFrame:
     sources = sources.withColumn("copy_no", copy_no).where("copy_no = 1")
 
     def read(span: Column) -> Column:
-        piece = F.substring("text", span["start"] + 1, span["size"])
-        return F.struct(piece.alias("written"), span["count"].alias("count"))
+        written = F.substring("text", span["start"] + 1, span["size"]).cast("string")
+        lowered = F.translate(written, string.ascii_uppercase, string.ascii_lowercase)
+        phrase = F.regexp_replace(lowered, f"[{BLANKS.decode()}]+", " ")
+        return F.struct(phrase.alias("phrase"), span["count"].alias("count"))
 
-    written = sources.select("lang", F.inline(F.transform("spans", read))).groupBy("lang", "written").sum("count")
-    lowered = F.translate(F.col("written").cast("string"), string.ascii_uppercase, string.ascii_lowercase)
-    phrase = F.regexp_replace(lowered, f"[{BLANKS.decode()}]+", " ").alias("phrase")
-    return written.groupBy("lang", phrase).agg(F.sum("sum(count)").alias("count"))
+    return sources.select("lang", F.inline(F.transform("spans", read)))
 
 
 @dataclass(frozen=True)
@@ -245,7 +246,7 @@ class _HashedWords:
         bounds = np.append(0, np.cumsum(self._ends - self._starts))
         words = pc.dictionary_encode(strings_of(data[in_word], bounds, pa.binary()))
         languages = pc.dictionary_encode(batch["lang"])
-        self._codes = words.indices.to_numpy()
+        self._vocabulary, self._codes = words.dictionary, words.indices.to_numpy()
         self._languages = np.repeat(languages.indices.to_numpy(), np.diff(first_words))
         self._language_hashes = hash_strings(languages.dictionary) * np.uint64(INVERSE_BASE)
         terms = hash_strings(words.dictionary)[self._codes] * self._powers(BASE)
@@ -260,6 +261,18 @@ class _HashedWords:
         hashes = (self._prefixes[length:][firsts] - self._prefixes[firsts]) * self._inverse_powers[firsts]
         return (hashes + self._language_hashes[self._languages[firsts]]).view(np.int64) >> self._dropped_bits
 
+    @cached_property
+    def _word_checksums(self) -> np.ndarray:
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, self._vocabulary.to_numpy(zero_copy_only=False)), np.uint64)
+
+    def _checksums(self, firsts: np.ndarray, length: int) -> np.ndarray:
+        """Like :meth:`fingerprints`, but from another hash of the words' bytes, and no polynomial of them."""
+        checksums = self._language_hashes[self._languages[firsts]]
+        for place in range(length):
+            checksums = (checksums ^ checksums >> 29) * np.uint64(BASE)
+            checksums ^= self._word_checksums[self._codes[place:][firsts]]
+        return checksums.view(np.int64)
+
     def joints(self, pairs: _Sieve | None) -> np.ndarray:
         """Whether each word may share a phrase with the next: no stop parts them, and their pair passes the sieve."""
         joints = ~self._opens_piece[1:]
@@ -282,7 +295,7 @@ class _HashedWords:
         chosen = np.flatnonzero(counts)
         starts = self._starts[chosen]
         owners = np.searchsorted(self._text_starts, starts, side="right") - 1
-        columns = {"fingerprint": self.fingerprints(chosen, length), "count": counts[chosen]}
-        columns |= {name: self._batch[name].take(owners) for name in DOCUMENT}
+        columns = {"fingerprint": self.fingerprints(chosen, length), "checksum": self._checksums(chosen, length)}
+        columns |= {"count": counts[chosen]} | {name: self._batch[name].take(owners) for name in DOCUMENT}
         ends = self._ends[chosen + length - 1] if length else starts
         return pa.record_batch(columns | {"start": starts - self._text_starts[owners], "size": ends - starts})
