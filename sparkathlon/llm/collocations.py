@@ -6,9 +6,9 @@ them, and an independent checksum of the words that it compared. The shuffle sum
 checksum, and keeps one pointer. Only those of frequent phrases are followed back to the texts, so no rare phrase is
 ever built as a string. Two phrases are confused only if both hashes collide, by a chance of 2**-112.
 
-Pointers are most of a row, and nearly all n-grams are rare. So two earlier scans, which shuffle bare fingerprints,
-build a sieve that holds rare n-grams back. The first counts words and pairs. The second counts the longer n-grams
-whose pairs all pass, since a phrase is no more frequent than its parts.
+Pointers are most of a row, and nearly all n-grams are rare. But a phrase is no more frequent than any two words in it.
+So an earlier scan, which shuffles the bare fingerprints of pairs, builds a sieve, and only n-grams whose pairs all pass
+it get a row.
 """
 
 from __future__ import annotations
@@ -121,20 +121,14 @@ def frequent_phrases(
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE))
     version = F.xxhash64(lang, text_or_empty()).alias("version")
     texts = documents.select(F.col("doc_id").cast("long"), version, lang.alias("lang"), text_or_empty().alias("text"))
-    frequent = _frequent_fingerprints(texts, range(min(max_words, 2) + 1), None, min_count, fingerprint_bits)
-    if max_words > 2:
-        longer = range(3, max_words + 1), _Sieve.of(frequent)
-        frequent = frequent.union(_frequent_fingerprints(texts, *longer, min_count, fingerprint_bits))
-    pointers = staged(_frequent_pointers(texts, max_words, _Sieve.of(frequent), min_count, fingerprint_bits))
+    pairs = _Sieve.of(_frequent_pairs(texts, min_count, fingerprint_bits))
+    pointers = staged(_frequent_pointers(texts, max_words, pairs, min_count, fingerprint_bits))
     words = F.when(F.col("phrase") != "", F.size(F.split("phrase", " "))).otherwise(0)
     return staged(_read_at(pointers, texts).select("lang", "phrase", words.alias("words"), "count"))
 
 
-def _frequent_fingerprints(
-    texts: DataFrame, lengths: Sequence[int], pairs: _Sieve | None, min_count: int, bits: int
-) -> DataFrame:
-    """One scan: the frequent fingerprints of the n-grams of these lengths whose ``pairs`` of words all pass."""
-    shared = broadcast_object(texts.sparkSession, pairs)
+def _frequent_pairs(texts: DataFrame, min_count: int, bits: int) -> DataFrame:
+    """One scan: the frequent fingerprints of two neighbouring words."""
 
     def summed(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         distinct = pa.table(np.unique_counts(np.concatenate(held)), ["fingerprint", "count"])
@@ -145,8 +139,7 @@ def _frequent_fingerprints(
         held = []
         for batch in chunked(batches, "text"):
             words = _HashedWords(batch, bits)
-            joints = words.joints(shared.value)
-            held += [words.fingerprints(_starts(joints, length), length) for length in lengths]
+            held.append(words.fingerprints(np.flatnonzero(words.joints()), 2))
             if sum(map(len, held)) >= HELD_FINGERPRINTS:
                 yield from summed(held)
         yield from summed(held) if held else ()
@@ -157,15 +150,14 @@ def _frequent_fingerprints(
     return staged(totals.where(F.col("total") >= min_count).drop("total"))
 
 
-def _frequent_pointers(texts: DataFrame, max_words: int, sieve: _Sieve, min_count: int, bits: int) -> DataFrame:
+def _frequent_pointers(texts: DataFrame, max_words: int, pairs: _Sieve, min_count: int, bits: int) -> DataFrame:
     """One scan: the ``count`` of each frequent phrase, and a pointer to one of its occurrences."""
-    shared = broadcast_object(texts.sparkSession, sieve)
+    shared = broadcast_object(texts.sparkSession, pairs)
 
     def occurrences(words: _HashedWords) -> Iterator[pa.RecordBatch]:
         joints = words.joints(shared.value)
         for length in range(max_words + 1):
-            firsts = _starts(joints, length)
-            yield words.occurrences(firsts[shared.value.passes(words.fingerprints(firsts, length))], length)
+            yield words.occurrences(_starts(joints, length), length)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunked(batches, "text", CHUNK_BYTES):
@@ -273,7 +265,7 @@ class _HashedWords:
             checksums ^= self._word_checksums[self._codes[place:][firsts]]
         return checksums.view(np.int64)
 
-    def joints(self, pairs: _Sieve | None) -> np.ndarray:
+    def joints(self, pairs: _Sieve | None = None) -> np.ndarray:
         """Whether each word may share a phrase with the next: no stop parts them, and their pair passes the sieve."""
         joints = ~self._opens_piece[1:]
         if pairs:
