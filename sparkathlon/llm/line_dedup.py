@@ -1,39 +1,57 @@
 """Dropping lines whose template recurs across documents, by the fixed-depth parse tree of log mining (He et al., 2017).
 
-A line's *shape* is its words, with those that hold a digit or an address replaced by a wildcard. The tree's first
-level is the number of words and each further level one leading word, so a leaf is a grouping key. Within a leaf, the
-shapes that agree with a more typical one in enough places form a template with it, and the places where they differ
-become its variable fields. The search goes on until no shape is left. Every other shape is a template by itself.
+A line's *shape* is its words with numbers and addresses masked. The tree's first level is the number of words and each
+further level one leading word, so a leaf is a grouping key. Below the leaves, templates are found by counting alone:
 
-Unlike a tree that is grown line by line, this depends on no order, and it needs only aggregations and joins.
+1. Within a node, every *slot* (a word at a position) gets the number of texts that have it.
+2. A shape's *signature* is its best supported slots, as many as a template must have fixed. Shapes with one signature
+   form a template, whose variable fields are the positions where they differ.
+3. A small template can drown in a crowded node, so each shape moves on to the child of its rarest recurring slot, and
+   the same is done there, for a fixed number of levels.
+
+No two lines are ever compared, so the work is linear however crowded a leaf is, and no order of the rows matters.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkathlon.functions.columns import let
 from sparkathlon.llm.frames import ROW, attach, document_key, staged, text_or_empty, unpack_row, whole_row
-from sparkathlon.llm.words import WORD, words_of
 from sparkathlon.operators.reshape import with_costly_columns
 
 WILDCARD = "<*>"
-VARIABLE = r"[0-9@]|://|^www\."
+# A number, or a whole word that is a mail or web address.
+VARIABLE = r"(?<![^ ])(?:www\.|[^ ]*?(?:@|://))[^ ]*+|[0-9]++(?:[.,:/-][0-9]++)*+"
+OTHER_BLANKS = "\t\x0b\x0c\r"
 MIN_DOCUMENTS = 5
 LEADING_WORDS = 3
 SIMILARITY = 0.7
+LEVELS = 2
 # Short lines of prose agree in a few common words by chance, so a learned template needs this many fixed words.
 MIN_FIXED_WORDS = 5
 # A shorter one needs this many times the usual number of texts instead, and as many times what chance would give it.
 SHORT_SUPPORT = 10
-# How many shapes of a bucket are tried at once: few while the large templates are still in it, then more.
-FIRST_CANDIDATES = 4
-CANDIDATE_GROWTH = 8
-MOST_CANDIDATES = 1_000
+# With fewer letters than this for each variable field, as in a row of a table, the fields are the content.
+LETTERS_PER_FIELD = 3
+
+
+@dataclass(frozen=True)
+class _Rules:
+    min_documents: int
+    similarity: float
+    min_fixed_words: int
+
+    def fixed_words(self, size: Column) -> Column:
+        """How many slots make the signature of a line of this many words."""
+        similar = F.ceil(F.round(size * self.similarity, 9)).cast("int")
+        return F.greatest(similar, F.when(size > self.min_fixed_words, self.min_fixed_words).otherwise(1))
 
 
 def drop_recurring_lines(
@@ -43,6 +61,7 @@ def drop_recurring_lines(
     similarity: float = SIMILARITY,
     keep_first: bool = True,
     min_fixed_words: int = MIN_FIXED_WORDS,
+    levels: int = LEVELS,
 ) -> DataFrame:
     """Remove from ``text`` the lines whose template is in at least ``min_documents`` different texts.
 
@@ -50,32 +69,28 @@ def drop_recurring_lines(
     Every row comes back with its other columns, ``n_lines``, ``n_dropped`` and the distinct ``dropped_templates``;
     these replace columns of the same names. Lines end at ``\\n``, and those without a word always stay.
 
-    Lines form a template if they agree in ``min_fixed_words`` unmasked words. Lines with no more such words than that
-    also do if their template is in ten times ``min_documents`` texts, and in ten times as many as chance explains.
+    Lines form a template if they agree in a ``similarity`` share of their words, ``min_fixed_words`` unmasked ones
+    among them. With fewer, the template must be in ten times ``min_documents`` texts, and in ten times as many as
+    chance explains. Every template needs three letters per variable field, and a line whose shape has fewer is
+    compared as written. A line that fits several recurring templates takes the one in most texts; on ties the one with
+    the fewest fields, and then the first in byte order.
 
     Null and empty texts stay as they are and have no lines. Equal texts, repeated rows among them, count once and
-    are treated alike: whole copies are left to the deduplication of documents. Rows without an id come last.
+    are treated alike: whole copies are left to the deduplication of documents. Rows without an id come last. A text
+    of any length is judged whole, and a task holds a few copies of its longest. An empty table gives no rows.
     """
     key = F.struct(*document_key()).alias("key")
     lines = staged(_lines_of_busy_leaves(documents.select(key, "text"), min_documents, leading_words))
-    shapes = lines.groupBy("leaf", "shape_id", "shape").agg(F.count_distinct("key.version").alias("texts"))
-    shapes = staged(shapes.withColumn("shape", F.split("shape", " ")))
-    learned = staged(_learn_templates(shapes, min_documents, leading_words, similarity, min_fixed_words))
-    short = shapes.where(F.size(F.array_remove("shape", WILDCARD)) <= min_fixed_words)
-    short = attach(short, learned.select("shape_id"), "shape_id", "left_anti")
-    short = _learn_templates(short, SHORT_SUPPORT * min_documents, leading_words, similarity, min_fixed_words=1)
-    if not (short := staged(short)).isEmpty():
-        learned = learned.unionByName(_beyond_chance(short, lines, documents, min_documents))
-    template = F.coalesce(F.array_join("template", " "), "shape").alias("template")
-    labelled = staged(attach(lines, learned, "shape_id").select("key", "line_no", template))
-    labelled = labelled.withColumn("template_id", F.xxhash64("template"))
-
-    holders = labelled.groupBy("template_id", "key.version").agg(F.min("key.doc_id").alias("doc_id"))
-    first = F.min_by("version", F.struct(F.isnull("doc_id"), "doc_id", "version")).alias("first")
-    recurring = holders.groupBy("template_id").agg(first, F.count("*").alias("texts"))
-    dropped = attach(labelled, staged(recurring.where(F.col("texts") >= min_documents)), "template_id", "inner")
+    shapes = staged(_with_reach(lines, "leaf", "shape_id", "shape"))
+    choices = shapes.where(F.col("texts") >= min_documents).withColumnRenamed("shape", "template").drop("leaf")
+    rules = _Rules(min_documents, similarity, min_fixed_words)
+    if (learned := _learn_templates(documents, lines, shapes, rules, levels)) is not None:
+        preference = F.struct(-F.col("texts"), _fields(F.col("template")), "template", "first")
+        best = choices.unionByName(learned).groupBy("shape_id").agg(F.min(preference).alias("best"))
+        choices = staged(best.select("shape_id", "best.template", "best.first"))
+    dropped = attach(lines, choices.select("shape_id", "template", "first"), "shape_id", "inner")
     if keep_first:
-        dropped = dropped.where(F.col("key.version") != F.col("first"))
+        dropped = dropped.where(F.col("key.version") != F.col("first.version"))
     cuts = dropped.groupBy("key").agg(
         F.sort_array(F.collect_set("line_no")).alias("cuts"), F.sort_array(F.collect_set("template")).alias("templates")
     )
@@ -84,149 +99,153 @@ def drop_recurring_lines(
     text = F.col(ROW)["text"].cast("string")
     added = {
         "text": F.when(F.isnull("cuts"), text).otherwise(_without_lines(text, F.col("cuts"))),
-        "n_lines": F.when(text != "", F.size(F.split(text, "\n"))).otherwise(0).cast("long"),
+        "n_lines": F.when(text != "", _occurrences(text, "\n") + 1).otherwise(0).cast("long"),
         "n_dropped": F.zeroifnull(F.array_size("cuts")).cast("long"),
         "dropped_templates": F.coalesce("templates", F.array()),
     }
     return unpack_row(rows, added)
 
 
-def _masked(words: Column) -> Column:
-    return F.transform(words, lambda word: F.when(word.rlike(VARIABLE), WILDCARD).otherwise(word))
+def _occurrences(text: Column, ascii_part: str) -> Column:
+    """How often a text holds a part. Counting bytes is several times faster than a regular expression."""
+    return ((F.octet_length(text) - F.octet_length(F.replace(text, F.lit(ascii_part)))) / len(ascii_part)).cast("int")
 
 
-def _lines_of_busy_leaves(texts: DataFrame, min_documents: int, leading_words: int) -> DataFrame:
-    """The lines, with leaf and shape, of those leaves that enough texts reach."""
+def _fields(template: Column) -> Column:
+    return _occurrences(template, WILDCARD)
 
-    def leaf(words: Column) -> Column:
-        return F.when(F.size(words) > 0, F.xxhash64(F.size(words), _masked(F.slice(words, 1, leading_words))))
 
-    lines = texts.select("key", F.posexplode(F.split(text_or_empty(), "\n")).alias("line_no", "line"))
-    lines = with_costly_columns(lines, {"leaf": let(words_of("line"), leaf)}).where(F.col("leaf").isNotNull())
-    reach = lines.groupBy("leaf").agg(F.count_distinct("key.version").alias("texts"))
-    busy = attach(lines, staged(reach.where(F.col("texts") >= min_documents).select("leaf")), "leaf", "left_semi")
-    shaped = busy.select("key", "line_no", "leaf", F.array_join(_masked(words_of("line")), " ").alias("shape"))
-    return shaped.withColumn("shape_id", F.xxhash64("shape"))
+def _has_enough_letters(template: Column) -> Column:
+    fields = _fields(template)
+    return (fields == 0) | (F.length(F.regexp_replace(template, r"\P{L}+", "")) >= LETTERS_PER_FIELD * fields)
 
 
-def _learn_templates(
-    shapes: DataFrame, min_texts: int, leading_words: int, similarity: float, min_fixed_words: int
-) -> DataFrame:
-    """The ``template`` of every ``shape_id`` that is part of one with other shapes and with ``min_texts`` in all."""
-
-    def suffice(words: Column) -> Column:
-        is_similar = F.size(words) >= similarity * F.size("shape")
-        return is_similar & (F.size(F.array_remove(words, WILDCARD)) >= min_fixed_words)
-
-    is_mixed = (F.count("*") > 1) & (F.sum("texts") >= min_texts)
-    mixed = staged(shapes.groupBy("leaf").agg(is_mixed.alias("is_mixed")).where("is_mixed").select("leaf"))
-    found = []
-    if not mixed.isEmpty():
-        left = _matchable(attach(shapes, mixed, "leaf", "left_semi"), suffice)
-        left = staged(_in_shared_buckets(staged(left.withColumn("buckets", _buckets(leading_words, similarity)))))
-        candidates = FIRST_CANDIDATES
-        while not left.isEmpty():
-            found.append(staged(_gather(left, candidates, suffice)))
-            left = staged(left.join(found[-1].select("shape_id").hint("merge"), "shape_id", "left_anti"))
-            candidates = min(candidates * CANDIDATE_GROWTH, MOST_CANDIDATES)
-    if not found:
-        return shapes.select("shape_id", F.col("shape").alias("template")).limit(0)
-    members = shapes.join(reduce(DataFrame.unionByName, found).hint("merge"), "shape_id")
-    members = staged(members.select("shape_id", "typical_id", "shape", "texts"))
-    templates = staged(_generalise(members, min_texts))
-    return attach(members, templates, "typical_id", "inner").select("shape_id", "template")
-
-
-def _matchable(shapes: DataFrame, suffice: Callable[[Column], Column]) -> DataFrame:
-    """The shapes that share enough words with the rest of their leaf to be like another, with their ``rank``.
-
-    The more texts have a shape's words in the same places, the more typical it is and the higher it ranks.
-    """
-    words = shapes.select("leaf", "shape_id", "texts", F.posexplode("shape"))
-    words = words.select("shape_id", "texts", "col", F.xxhash64("leaf", "pos", "col").alias("slot"))
-    slots = words.groupBy("slot").agg(F.sum("texts").alias("support"), F.count("*").alias("shapes"))
-    shared = attach(words, staged(slots.where("shapes > 1").drop("shapes")), "slot", "inner")
-    of_others = F.sum(F.col("support") - F.col("texts")).alias("of_others")
-    scores = shared.groupBy("shape_id").agg(of_others, F.collect_list("col").alias("shared"))
-    rank = F.struct((F.col("of_others") + F.col("texts") * F.size("shape")).alias("score"), "shape_id").alias("rank")
-    return shapes.join(scores.hint("merge"), "shape_id").where(suffice(F.col("shared"))).select(*shapes.columns, rank)
-
+def _masked(words: Column) -> Column:
+    return F.when(words.rlike(r"[0-9@/]|www\."), F.regexp_replace(words, VARIABLE, WILDCARD)).otherwise(words)
 
-def _buckets(leading_words: int, similarity: float) -> Column:
-    """Hashes of which two similar shapes share one: the words are dealt into one part more than may differ."""
-    size = F.size("shape")
-    parts = F.greatest(size - F.ceil(similarity * size).cast("int"), F.lit(0)) + 1
 
-    def bucket(part: Column) -> Column:
-        words = F.filter("shape", lambda _, place: (place >= leading_words) & (place % parts == part))
-        return F.xxhash64("leaf", part, words)
+def _lines(texts: DataFrame, *kept: str) -> DataFrame:
+    """Every ``line`` that has a word, with its ``line_no`` and with single spaces between its ``size`` words."""
+    text = text_or_empty()
+    is_untidy = reduce(or_, map(text.contains, ["  ", *OTHER_BLANKS]))
+    tidy = F.when(is_untidy, F.regexp_replace(text, f"[ {OTHER_BLANKS}]+", " ")).otherwise(text)
+    lines = texts.select(*kept, F.posexplode(F.split(tidy, "\n")).alias("line_no", "line"))
+    lines = lines.withColumn("line", F.trim("line")).where(F.col("line") != "")
+    return lines.withColumn("size", _occurrences(F.col("line"), " ") + 1)
 
-    return F.transform(F.sequence(F.lit(0), parts - 1), bucket)
 
+def _lines_of_busy_leaves(texts: DataFrame, min_documents: int, leading_words: int) -> DataFrame:
+    """The lines, with leaf and shape, of those leaves that enough texts reach."""
+    leaf = F.xxhash64("size", _masked(F.substring_index("line", " ", leading_words)))
+    lines = with_costly_columns(_lines(texts, "key"), {"leaf": leaf}).drop("size")
+    reach = lines.groupBy("leaf").agg(F.count_distinct("key.version").alias("texts"))
+    busy = attach(lines, staged(reach.where(F.col("texts") >= min_documents).select("leaf")), "leaf", "left_semi")
+    shape = let(_masked(F.col("line")), lambda mask: F.when(_has_enough_letters(mask), mask).otherwise(F.col("line")))
+    shaped = with_costly_columns(busy, {"shape": shape})
+    return shaped.select("key", "line_no", "leaf", "shape", F.xxhash64("shape").alias("shape_id"))
 
-def _in_shared_buckets(shapes: DataFrame) -> DataFrame:
-    """The shapes that share a bucket with another, with only those ``buckets``."""
-    entries = shapes.select("shape_id", F.explode("buckets"))
-    shared = staged(entries.groupBy("col").count().where("count > 1").select("col"))
-    kept = attach(entries, shared, "col", "left_semi").groupBy("shape_id").agg(F.collect_list("col").alias("buckets"))
-    return shapes.drop("buckets").join(kept.hint("merge"), "shape_id")
 
+def _with_reach(lines: DataFrame, *group: str) -> DataFrame:
+    """Per group of lines: the number of different ``texts`` that have one, and the ``first`` of those."""
+    holders = lines.groupBy(*group, "key.version").agg(F.min("key.doc_id").alias("doc_id"))
+    first = F.min(F.struct(F.isnull("doc_id").alias("is_last"), "doc_id", "version"))
+    return holders.groupBy(*group).agg(F.count("*").alias("texts"), first.alias("first"))
 
-def _gather(shapes: DataFrame, candidates: int, suffice: Callable[[Column], Column]) -> DataFrame:
-    """The ``typical_id`` of the shapes that one step settles, among them always the highest of each leaf.
 
-    Every shape is compared with the highest ``candidates`` of each of its buckets. One that is a candidate in all its
-    buckets has thus met every shape like it. If none of them ranks higher, it is typical and they join it.
-    """
-    entries = shapes.select("shape_id", "shape", "rank", F.size("buckets").alias("parts"), F.explode("buckets"))
-    place = F.row_number().over(Window.partitionBy("col").orderBy(F.desc("rank")))
-    tried = entries.withColumn("place", place).where(F.col("place") <= candidates)
-    tried = staged(tried.select("col", F.col("shape").alias("other"), F.col("rank").alias("other_rank")))
-
-    agreeing = F.array_compact(F.zip_with("shape", "other", lambda own, other: F.when(own == other, own)))
-    is_itself = F.col("rank") == F.col("other_rank")
-    alike = attach(entries, tried, "col", "inner").where(is_itself | let(agreeing, suffice))
-    alike = staged(alike.select("shape_id", "parts", "rank", "other_rank"))
-    is_typical = (F.count_if(is_itself) == F.max("parts")) & F.bool_and(F.col("rank") >= F.col("other_rank"))
-    typical = alike.groupBy("shape_id").agg(is_typical.alias("is_typical")).where("is_typical")
-    typical = staged(typical.select(F.col("shape_id").alias("typical_id")))
-    joined = attach(alike.withColumn("typical_id", F.col("other_rank.shape_id")), typical, "typical_id", "left_semi")
-    return joined.groupBy("shape_id").agg(F.max("other_rank")["shape_id"].alias("typical_id"))
-
-
-def _generalise(members: DataFrame, min_texts: int) -> DataFrame:
-    """Per ``typical_id`` with several members and ``min_texts`` in all, the ``template`` of the words they agree in."""
-    words = members.select("typical_id", "texts", F.posexplode("shape"))
-    word = F.when(F.min("col") == F.max("col"), F.min("col")).otherwise(WILDCARD).alias("word")
-    is_frequent = ((F.count("*") > 1) & (F.sum("texts") >= min_texts)).alias("is_frequent")
-    places = words.groupBy("typical_id", "pos").agg(word, is_frequent).where("is_frequent")
-    template = F.sort_array(F.collect_list(F.struct("pos", "word")))["word"]
-    return places.groupBy("typical_id").agg(template.alias("template"))
-
-
-def _beyond_chance(learned: DataFrame, lines: DataFrame, documents: DataFrame, min_documents: int) -> DataFrame:
-    """The rows of ``learned`` whose template is in far more texts than ``min_documents`` and than chance explains.
+def _learn_templates(
+    documents: DataFrame, lines: DataFrame, shapes: DataFrame, rules: _Rules, levels: int
+) -> DataFrame | None:
+    """Every recurring ``template`` that a ``shape_id`` shares with other shapes; None if there is none at all."""
+    signed = list(_signatures(shapes, rules, levels))
+    if not signed:
+        return None
+    members = staged(_in_mixed(reduce(DataFrame.union, signed), "signature", "shape_id", rules).drop("texts"))
+    reach = _with_reach(attach(lines.select("key", "shape_id"), members, "shape_id", "inner"), "signature")
+    templates = reach.where(F.col("texts") >= rules.min_documents).join(_generalise(members, shapes), "signature")
+    templates = staged(templates.where(_has_enough_letters(F.col("template"))))
+
+    is_short = F.size(F.array_remove(F.split("template", " "), WILDCARD)) < rules.min_fixed_words
+    short = templates.where(is_short & (F.col("texts") >= SHORT_SUPPORT * rules.min_documents))
+    accepted = templates.where(~is_short)
+    if not short.isEmpty():
+        accepted = accepted.unionByName(_beyond_chance(short, documents))
+    return attach(members, accepted, "signature", "inner").drop("signature")
+
+
+def _in_mixed(shapes: DataFrame, group: str, differing: str, rules: _Rules) -> DataFrame:
+    """The shapes of the groups that may be in enough texts, and whose shapes do not all agree in a column."""
+    is_mixed = (F.min(differing) != F.max(differing)) & (F.sum("texts") >= rules.min_documents)
+    mixed = shapes.groupBy(group).agg(is_mixed.alias("is_mixed")).where("is_mixed").select(group)
+    return attach(shapes, staged(mixed), group, "left_semi")
+
+
+def _signatures(shapes: DataFrame, rules: _Rules, levels: int) -> Iterator[DataFrame]:
+    """Level by level: the ``signature`` of each shape that has enough recurring slots in its node."""
+    slots = F.transform(F.split("shape", " "), lambda word, place: F.xxhash64(place, word))
+    nodes = _in_mixed(shapes, "leaf", "shape_id", rules).select(
+        "shape_id",
+        "texts",
+        rules.fixed_words(_occurrences(F.col("shape"), " ") + 1).alias("needed"),
+        F.col("leaf").alias("node"),
+        slots.alias("slots"),
+    )
+    for level in range(1, levels + 1):
+        cells = nodes.select("shape_id", "texts", "needed", "node", F.posexplode("slots").alias("place", "slot"))
+        cells = cells.withColumn("slot", F.xxhash64("node", "slot")).drop("node")
+        supports = cells.groupBy("slot").agg(F.sum("texts").alias("support"))
+        recurring = staged(supports.where(F.col("support") >= rules.min_documents))
+        if recurring.isEmpty():
+            return
+        # Best supported first, and the earlier position on ties.
+        ranked = F.sort_array(F.collect_list(F.struct((-F.col("support")).alias("rarity"), "place", "slot")))
+        own = attach(cells, recurring, "slot", "inner").repartition("shape_id").groupBy("shape_id", "texts", "needed")
+        own = own.agg(ranked.alias("ranked")).where(F.size("ranked") >= F.col("needed"))
+        rarest = F.array_position("ranked.rarity", F.element_at("ranked.rarity", -1)).cast("int")
+        in_line = F.sort_array(F.arrays_zip(F.col("ranked.place").alias("place"), F.col("ranked.slot").alias("slot")))
+        own = own.withColumns(
+            {
+                "signature": F.xxhash64(F.slice("ranked.slot", 1, F.col("needed"))),
+                "node": F.element_at("ranked.slot", rarest),
+                "slots": in_line["slot"],
+            }
+        )
+        own = staged(own.drop("ranked") if level < levels else own.drop("ranked", "node", "slots"))
+        yield own.select("shape_id", "texts", "signature")
+        if level < levels:
+            nodes = _in_mixed(own, "node", "signature", rules)
+
+
+def _generalise(members: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Per ``signature``, the ``template``: one member's words, with a wildcard wherever two members differ."""
+    members = members.join(shapes.select("shape_id", "shape").hint("merge"), "shape_id")
+    words = members.select("signature", "shape_id", F.posexplode(F.split("shape", " ")))
+    differs = (F.min(F.xxhash64("col")) != F.max(F.xxhash64("col"))).alias("differs")
+    places = words.groupBy("signature", "pos").agg(differs, F.min("shape_id").alias("shape_id"))
+    fields = F.sort_array(F.collect_list(F.struct("pos", "differs")))["differs"].alias("fields")
+    models = places.groupBy("signature", "shape_id").agg(fields)
+    template = F.zip_with(F.split("shape", " "), "fields", lambda word, field: F.when(field, WILDCARD).otherwise(word))
+    named = models.join(shapes.select("shape_id", "shape").hint("merge"), "shape_id")
+    return named.select("signature", F.array_join(template, " ").alias("template")).hint("merge")
+
+
+def _beyond_chance(templates: DataFrame, documents: DataFrame) -> DataFrame:
+    """The templates that are in far more texts than chance explains.
 
     By chance, a line of the template's length has each fixed word as often as the other such lines have it there.
     """
-    texts, own = F.count_distinct("key.version").alias("texts"), F.count("*").alias("own")
-    templates = staged(attach(lines, learned, "shape_id", "inner").groupBy("template").agg(texts, own))
-    templates = templates.withColumn("size", F.size("template"))
-    fixed = templates.select("*", F.posexplode("template")).where(F.col("col") != WILDCARD)
-
-    every = documents.select(F.explode(F.split(text_or_empty(), "\n")).alias("line"))
-    every = with_costly_columns(every, {"size": F.regexp_count("line", F.lit(WORD))})
-    every = attach(every, templates.select("size").distinct(), "size", "left_semi")
-    counts = staged(every.select("size", F.posexplode(words_of("line"))).groupBy("size", "pos", "col").count())
-    totals = counts.where("pos = 0").groupBy("size").agg(F.sum("count").alias("total"))
-    fixed = attach(attach(fixed, counts, ["size", "pos", "col"]), totals, "size")
+    words = F.split("template", " ")
+    fixed = templates.select("*", F.size(words).alias("size"), F.posexplode(words)).where(F.col("col") != WILDCARD)
+    every = attach(_lines(documents), staged(fixed.select("size").distinct()), "size", "left_semi")
+    cells = every.select("size", F.posexplode(F.split(_masked(F.col("line")), " ")))
+    counts = staged(cells.groupBy("size", "pos", "col").count())
+    totals = staged(counts.where("pos = 0").groupBy("size").agg(F.sum("count").alias("total")))
+    fixed = attach(fixed.join(counts.hint("merge"), ["size", "pos", "col"], "left"), totals, "size")
 
     # Without other lines to go by, a word is taken to fill a place once in SHORT_SUPPORT times.
-    share = (F.col("count") - F.col("own") + 1) / (F.col("total") - F.col("own") + SHORT_SUPPORT)
-    expected = (F.max("total") * F.product(share)).alias("expected")
-    judged = fixed.groupBy("template", "texts").agg(expected)
-    telling = judged.where(F.col("texts") >= SHORT_SUPPORT * F.greatest("expected", F.lit(min_documents)))
-    return attach(learned, staged(telling.select("template")), "template", "left_semi")
+    others = F.greatest(F.col("count") - F.col("texts"), F.lit(0))
+    share = (others + 1) / (F.col("total") - F.col("texts") + SHORT_SUPPORT)
+    judged = fixed.groupBy(*templates.columns).agg((F.max("total") * F.product(share)).alias("expected"))
+    return staged(judged.where(F.col("texts") >= SHORT_SUPPORT * F.col("expected")).drop("expected"))
 
 
 def _without_lines(text: Column, cuts: Column) -> Column:

@@ -1,11 +1,14 @@
-"""Line templates on a corpus with planted boilerplate."""
+"""Line templates on corpora with planted boilerplate, and against the same rules in plain Python."""
 
 from __future__ import annotations
 
+import random
 from itertools import product
 
+from sparkathlon.llm import line_dedup, queries
 from sparkathlon.llm.line_dedup import drop_recurring_lines
-from tests.llm.corpora import prose, runs_python, table
+from tests.llm import line_templates
+from tests.llm.corpora import prose, runs_python, stored, stored_tables, table
 from tests.support import assert_same_rows
 
 # The names and notices are made up for the test.
@@ -72,3 +75,49 @@ def test_a_short_template_goes_only_if_it_is_far_more_frequent_than_chance(spark
     assert sum(row.n_dropped for row in cleaned) == 60
     assert [row.text for row in cleaned] == [""] * 60 + others
     assert cleaned[0].dropped_templates == ["Thanks for reading, <*>"]
+
+
+def test_lines_that_share_only_their_numbers_or_links_stay(spark):
+    # Made-up rows of a table, lone links, and unspaced sentences that each hold a year.
+    def own(number: int) -> str:
+        sentence = "".join(chr(0x4E00 + 20 * number + place) for place in range(9))
+        figures = f"{number} {number + 0.5} 1,{number}00\n{number} kg"
+        return f"{figures}\nhttps://example.org/{number}\n{sentence}200{number}年"
+
+    rows = [(number, f"{own(number)}\n1 2 3\n版权所有20{number}年") for number in range(6)]
+    cleaned = drop_recurring_lines(table(spark, rows), keep_first=False).select("doc_id", "text", "dropped_templates")
+    assert_same_rows(cleaned, [(number, own(number), ["1 2 3", "版权所有<*>年"]) for number in range(6)])
+
+
+def test_stored_documents(spark):
+    rows = list(stored("documents")[["doc_id", "text"]].itertuples(index=False))
+    cleaned = queries.line_dedup(spark, stored_tables()).select("doc_id", "text", "dropped_templates")
+    assert_same_rows(cleaned, line_templates.cleaned(rows))
+
+
+def test_a_random_corpus_full_of_ties_without_broadcasts(spark, no_broadcasts):
+    # Made-up lines: a few patterns, each with some of its words replaced at random.
+    chance = random.Random(5)
+    vocabulary = [*NAMES[:6], "7", "v2", "me@example.org", "reading", "today", "stories"]
+    patterns = [["Read", "the", "news", *chance.choices(vocabulary, k=chance.choice([1, 4, 6]))] for _ in range(14)]
+
+    def line() -> str:
+        pattern = chance.choice(patterns)
+        return " ".join(chance.choice(vocabulary) if chance.random() < 0.2 else word for word in pattern)
+
+    rows = [(number, "\n".join(line() for _ in range(3))) for number in range(200)]
+    cleaned = drop_recurring_lines(table(spark, rows), min_documents=3).select("doc_id", "text", "dropped_templates")
+    assert_same_rows(cleaned, line_templates.cleaned(rows, least=3))
+
+
+def test_no_join_in_a_crowded_leaf_has_more_rows_than_the_lines_have_words(spark, monkeypatch):
+    chance, attach, joins = random.Random(1), line_dedup.attach, []
+    names = [first + second.lower() for first, second in product(NAMES[:10], repeat=2)]
+    texts = ["This story was told {} {} to {} {}".format(*chance.choices(names, k=4)) for _ in range(3_000)]
+    monkeypatch.setattr(line_dedup, "attach", lambda *sides: joins.append(attach(*sides)) or joins[-1])
+    assert drop_recurring_lines(table(spark, enumerate(texts))).count() == len(texts)
+    assert len(texts) < max(joined.count() for joined in joins) <= 9 * len(texts)
+
+
+def test_an_empty_table(spark):
+    assert drop_recurring_lines(table(spark, [])).collect() == []
