@@ -45,7 +45,8 @@ def expected(rows: list[tuple], min_count: int, top: int, percent: int = 100) ->
 def odd_rows() -> list[tuple]:
     # Made-up texts over few words, so that phrases recur, overlap and tie.
     chance = random.Random(3)
-    words, gaps = ["a", "A", "b", "É", "é", "😀", "\uffff", "c\xa0d", "x\x1cy"], [*" " * 12, "\t", "  ", *".,;:!?\n\x0b\r"]
+    words = ["a", "A", "b", "É", "é", "😀", "\uffff", "c\xa0d", "x\x1cy"]
+    gaps = [*" " * 12, "\t", "  ", *".,;:!?\n\x0b\r"]
     texts = ["".join(chance.choice(words) + chance.choice(gaps) for _ in range(60)).strip() for _ in range(60)]
     texts += [None, "", " . ", "la " * 500, "new york" + " new York" * 3, prose(1, 20_000)]
     rows = [(doc_id, text, ["en", "", None, "und"][doc_id % 4]) for doc_id, text in enumerate(texts)]
