@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -47,7 +48,9 @@ BORDER_RATIO = 0.6
 # The most numbers of such rows that a scan brings back, over all groups.
 BORDER_CELLS = 2**17
 TASK_ROWS = 50_000
-GROUPS_PER_SCAN = 4_096
+GROUPS_PER_SCAN = 256
+# Where a group's centres must not depend on which groups share its scans, each has this many border numbers.
+GROUP_BORDER_CELLS = 2**12
 
 
 def squared_lengths(rows: np.ndarray) -> np.ndarray:
@@ -121,18 +124,36 @@ def best_of_starts(
     return min(attempts, key=lambda attempt: np.float32(attempt[0]))[1]
 
 
-def _coreset_centres(points: DataFrame, k: int, restarts: int, seed: int) -> Centres:
-    """The best of several starts on each group's coreset, one task per group.
+def _totals(members: np.ndarray) -> tuple[int, np.ndarray, float]:
+    return len(members), members.sum(axis=0), squared_lengths(members).sum()
+
 
-    Half of a row's chance is even and half follows its squared distance from the group's mean, so a few
-    far-off rows that deserve a centre are not missed.
+def _chances(members: np.ndarray, count: int, summed: np.ndarray, squares: float) -> np.ndarray:
+    """Each row's chance to enter the coreset of a group with these :func:`_totals`.
+
+    Half of it is even and half follows the squared distance from the group's mean, so a few far-off rows that deserve
+    a centre are not missed.
     """
+    spread = max(squares - summed @ summed / count, squares * 1e-12) or 1.0
+    return CORESET_ROWS / 2 * (1 / count + squared_lengths(members - summed / count) / spread)
+
+
+def _drawn(rows: pa.RecordBatch | pa.Table, chances: np.ndarray) -> pa.RecordBatch | pa.Table:
+    return rows.append_column("weight", pa.array(1 / np.minimum(chances, 1))).filter(rows["luck"].to_numpy() < chances)
+
+
+def _winning_start(coreset: pa.Table, k: int, restarts: int, seed: int) -> np.ndarray:
+    coreset = coreset.sort_by("luck")
+    random = np.random.default_rng(seed)
+    return best_of_starts(to_matrix(coreset["vector"]), coreset["weight"].to_numpy(), k, restarts, random)
+
+
+def _coreset_centres(points: DataFrame, k: int, restarts: int, seed: int) -> Centres:
+    """The best of several starts on each group's coreset, one task per group."""
 
     def summarise(batch: pa.RecordBatch) -> dict:
         matrix = to_matrix(batch["vector"])
-        squares = squared_lengths(matrix)
-        groups = rows_by_key(batch["group"])
-        return {key: (len(rows), matrix[rows].sum(axis=0), squares[rows].sum()) for key, rows in groups}
+        return {key: _totals(matrix[rows]) for key, rows in rows_by_key(batch["group"])}
 
     totals = fold_batches(points, summarise, merge_by_key(add_parts))
     if not totals:
@@ -143,17 +164,11 @@ def _coreset_centres(points: DataFrame, k: int, restarts: int, seed: int) -> Cen
             matrix = to_matrix(batch["vector"])
             chances = np.empty(batch.num_rows)
             for key, rows in rows_by_key(batch["group"]):
-                count, summed, squares = totals[key]
-                spread = max(squares - summed @ summed / count, squares * 1e-12) or 1.0
-                chances[rows] = CORESET_ROWS / 2 * (1 / count + squared_lengths(matrix[rows] - summed / count) / spread)
-            weighted = batch.append_column("weight", pa.array(1 / np.minimum(chances, 1)))
-            yield weighted.filter(batch["luck"].to_numpy() < chances)
+                chances[rows] = _chances(matrix[rows], *totals[key])
+            yield _drawn(batch, chances)
 
     def compete(sample: pa.Table) -> pa.Table:
-        sample = sample.sort_by("luck")
-        random = np.random.default_rng(seed)
-        centres = best_of_starts(to_matrix(sample["vector"]), sample["weight"].to_numpy(), k, restarts, random)
-        return pa.table({"group": sample["group"][:1], "centres": [centres.tolist()]})
+        return pa.table({"group": sample["group"][:1], "centres": [_winning_start(sample, k, restarts, seed).tolist()]})
 
     coreset = points.mapInArrow(draw, points.withColumn("weight", F.lit(None).cast("double")).schema)
     winners = coreset.groupBy("group").applyInArrow(compete, _model_schema(points))
@@ -201,6 +216,22 @@ def _settle_border(step: _Step, centres: np.ndarray, means: np.ndarray) -> np.nd
     return settled
 
 
+def _steps(groups: dict, centres: Centres, earlier: Centres, border_cells: int) -> dict[object, _Step]:
+    """What the rows that one process holds, a matrix per group, say about their centres."""
+    steps = {}
+    for key, members in groups.items():
+        count = len(centres[key])
+        labels = nearest_centres(members, centres[key])
+        moved = (labels != nearest_centres(members, earlier[key])).sum() if key in earlier else len(members)
+        offsets = members - centres[key][labels]
+        gaps = squared_lengths(offsets)
+        farthest = (float(gaps.max()), tuple(members[gaps.argmax()].tolist()))
+        sizes = np.bincount(labels, minlength=count)
+        border = _border_rows(members, centres[key], border_cells)
+        steps[key] = _Step(sizes, sums_by_label(offsets, labels, count), moved, farthest, border)
+    return steps
+
+
 def _scan(points: DataFrame, centres: Centres, earlier: Centres, border_cells: int) -> dict[object, _Step]:
     def merge(left: dict[object, _Step], right: dict[object, _Step]) -> dict[object, _Step]:
         for key, step in right.items():
@@ -212,20 +243,8 @@ def _scan(points: DataFrame, centres: Centres, earlier: Centres, border_cells: i
 
     def summarise(batch: pa.RecordBatch) -> dict[object, _Step]:
         matrix = to_matrix(batch["vector"])
-        steps = {}
-        for key, rows in rows_by_key(batch["group"]):
-            if key in centres:
-                members = matrix[rows]
-                count = len(centres[key])
-                labels = nearest_centres(members, centres[key])
-                moved = (labels != nearest_centres(members, earlier[key])).sum() if key in earlier else len(rows)
-                offsets = members - centres[key][labels]
-                gaps = squared_lengths(offsets)
-                farthest = (float(gaps.max()), tuple(members[gaps.argmax()].tolist()))
-                sizes = np.bincount(labels, minlength=count)
-                border = _border_rows(members, centres[key], border_cells)
-                steps[key] = _Step(sizes, sums_by_label(offsets, labels, count), moved, farthest, border)
-        return steps
+        groups = {key: matrix[rows] for key, rows in rows_by_key(batch["group"]) if key in centres}
+        return _steps(groups, centres, earlier, border_cells)
 
     return fold_batches(points, summarise, merge)
 
@@ -238,15 +257,29 @@ def refine_centres(
     A group is done once moving its centres to their means makes at most ``moved_share`` of its rows change cluster.
     An empty or missing centre starts again at the group's worst-served row.
     """
+    # A caller who allows few steps or some movement wants only a rough fit.
+    is_exact = not moved_share and max_steps >= MAX_STEPS
+
+    def scan(centres: Centres, earlier: Centres) -> dict[object, _Step]:
+        return _scan(points, centres, earlier, is_exact * BORDER_CELLS // len(centres))
+
+    return _refine(scan, centres, k, moved_share, max_steps)
+
+
+def _refine(
+    scan: Callable[[Centres, Centres], dict[object, _Step]],
+    centres: Centres,
+    k: int,
+    moved_share: float = 0.0,
+    max_steps: int = MAX_STEPS,
+) -> Centres:
     done = {}
     centres = dict(centres)
     earlier = {}
-    # A caller who allows few steps or some movement wants only a rough fit.
-    is_exact = not moved_share and max_steps >= MAX_STEPS
     for _ in range(max_steps):
         if not centres:
             break
-        for key, step in _scan(points, centres, earlier, is_exact * BORDER_CELLS // len(centres)).items():
+        for key, step in scan(centres, earlier).items():
             occupied = step.sizes > 0
             means = centres[key][occupied] + step.pull[occupied] / step.sizes[occupied, None]
             if key in earlier and step.moved <= moved_share * step.sizes.sum():
@@ -270,6 +303,11 @@ def refine_centres(
     return {**done, **centres}
 
 
+def _points(df: DataFrame, key: str, vector: ColumnOrName, group: ColumnOrName, seed: int) -> DataFrame:
+    luck = random_share("coreset", key, seed=seed).alias("luck")
+    return df.select(as_column(group).alias("group"), as_column(vector).alias("vector"), luck)
+
+
 def fit_kmeans_by_group(
     df: DataFrame,
     key: str,
@@ -283,8 +321,7 @@ def fit_kmeans_by_group(
     seed: int = DEFAULT_SEED,
 ) -> Centres:
     """Each group's k centres, or fewer if it has fewer distinct vectors. A group may be of any size."""
-    luck = random_share("coreset", key, seed=seed).alias("luck")
-    points = materialize(df.select(as_column(group).alias("group"), as_column(vector).alias("vector"), luck))
+    points = materialize(_points(df, key, vector, group, seed))
     return refine_centres(points, _coreset_centres(points, k, restarts, seed), k, moved_share, max_steps)
 
 
@@ -300,28 +337,26 @@ def centres_per_group(
     """A table of each non-null ``group`` with its ``centres``, for any number of groups of any size.
 
     Every centre is the mean of the rows nearest to it. A group of up to ``task_rows`` rows is fitted by one task.
-    Larger ones stay spread over the cluster and share the scans of :func:`fit_kmeans_by_group`, some thousands at once.
+    Larger ones stay spread over the cluster and share their scans, some hundreds at once. Both ways take the same
+    steps from the same coreset, so ``task_rows`` changes the centres by no more than rounding.
     """
 
     def fit(rows: pa.Table) -> pa.Table:
         points = to_matrix(rows["vector"])
-        points, weights = points[np.lexsort(points.T)], np.ones(len(points))
-        start = best_of_starts(points, weights, k, RESTARTS, np.random.default_rng(seed))
-        before, (cost, centres) = np.inf, _settle(points, weights, start)
-        while cost < before:
-            before, (cost, centres) = cost, _settle(points, weights, centres)
+        start = _winning_start(_drawn(rows, _chances(points, *_totals(points))), k, RESTARTS, seed)
+        centres = _refine(partial(_steps, {0: points}, border_cells=GROUP_BORDER_CELLS), {0: start}, k)[0]
         return pa.table({"group": rows["group"][:1], "centres": [centres.tolist()]})
 
     spark = df.sparkSession
-    rows = df.select(F.col(key).alias("key"), as_column(group).alias("group"), as_column(vector).alias("vector"))
-    rows = materialize(rows.where(F.isnotnull("group")))
+    rows = materialize(_points(df, key, vector, group, seed).where(F.isnotnull("group")))
     large = materialize(rows.groupBy("group").count().where(F.col("count") > task_rows).select("group"))
-    small = lookup(rows.drop("key"), large, "group", "left_anti").repartition(parallelism(spark), "group")
+    small = lookup(rows, large, "group", "left_anti").repartition(parallelism(spark), "group")
     models = small.groupBy("group").applyInArrow(fit, _model_schema(rows))
     waves = math.ceil(large.count() / GROUPS_PER_SCAN)
     for wave in range(waves):
         chosen = lookup(rows, large.where(random_index(waves, "wave", "group") == wave), "group", "left_semi")
-        found = fit_kmeans_by_group(chosen, "key", "vector", "group", k, seed=seed)
+        starts = _coreset_centres(chosen := materialize(chosen), k, RESTARTS, seed)
+        found = _refine(partial(_scan, chosen, border_cells=GROUP_BORDER_CELLS), starts, k)
         listed = ((name, centres.tolist()) for name, centres in found.items())
         models = models.unionByName(as_table(small_table(spark, listed, _model_schema(rows))))
     return materialize(models)

@@ -86,3 +86,14 @@ def test_kmeans_settles_on_unclustered_points_in_few_scans(spark):
     labels = kmeans.nearest_centres(vectors, centres)
     assert scan.call_count <= 15
     assert centres == pytest.approx(np.array([vectors[labels == one].mean(axis=0) for one in range(5)]), abs=1e-9)
+
+
+def test_a_group_gets_the_same_centres_in_one_task_and_spread_out(spark):
+    # Points without any clusters have many local optima, so the smallest difference in method would show.
+    vectors = np.random.default_rng(0).uniform(size=(9_000, 2)).tolist()
+    rows = ((number, number % 3 // 2, vector) for number, vector in enumerate(vectors))
+    points = small_table(spark, rows, "id bigint, kind int, vector array<double>").repartition(5)
+    in_tasks, spread_out = (dict(centres_per_group(points, "id", "vector", "kind", 5, n).collect()) for n in (6_000, 9))
+    assert set(in_tasks) == set(spread_out) == {0, 1}
+    for kind, centres in in_tasks.items():
+        assert np.array(centres) == pytest.approx(np.array(spread_out[kind]), abs=1e-9)
