@@ -1,17 +1,89 @@
-"""Removing repeated deliveries from the stream of position messages."""
+"""Removing repeated deliveries from the stream of position messages.
+
+Most repeats follow soon, and are dropped by a state that forgets every id after a while. What passes it is looked up in
+a stored index of all ids so far. So the state does not grow with the stream's age, and the result is still exact.
+"""
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkathlon.plans.job import JobResult
-from sparkathlon.streaming.feeds import FILES_PER_BATCH, append_all, first_deliveries, read_feed, run_on_replay
+from sparkathlon.runtime import small_table
+from sparkathlon.sources.folders import children, latest_run, next_run
+from sparkathlon.streaming.feeds import FILES_PER_BATCH, for_all_batches, read_feed, run_on_replay
+from sparkathlon.streaming.upserts import UpsertTable
+
+MEMORY_SECONDS = 600.0
+# Stretches of 2 ** STRETCH_BITS consecutive ids are dealt in turn to the shelves, the subfolders of the index.
+SHELVES = 64
+STRETCH_BITS = 20
+
+
+def without_recent_repeats(stream: DataFrame, key: str, memory_seconds: float) -> DataFrame:
+    """Drop the rows whose key came in the same batch or within the last ``memory_seconds``.
+
+    The watermark follows the time at which batches start, not a time in the data, so no row is too late for it. That
+    asks of the cluster's clock only that it is never set back by as much as the memory.
+    """
+    if memory_seconds <= 0:
+        raise ValueError("the memory must be longer than 0 seconds")
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    stamped = stamped.withWatermark("_batch_time", f"{math.ceil(1000 * memory_seconds)} milliseconds")
+    return stamped.dropDuplicatesWithinWatermark([key]).drop("_batch_time")
+
+
+def _not_in_index(rows: DataFrame, index: UpsertTable, batch: int) -> DataFrame:
+    """The rows whose key no earlier batch had. Only their shelves are opened, and only their range is read of each."""
+    (key,) = index.key
+    ranges = rows.groupBy(index.period).agg(F.min(key), F.max(key)).collect()
+    stored = index.history(before=batch, periods=[shelf for shelf, *_ in ranges])
+    in_range = (F.isnull(key) if low is None else F.col(key).between(low, high) for _, low, high in ranges)
+    known = stored.where(reduce(or_, in_range, F.lit(False))).select(F.col(key).alias("_known"))
+    # Neither side holds a key twice, so no task of this join is crowded.
+    return rows.join(known.hint("merge"), F.col(key).eqNullSafe(F.col("_known")), "left_anti")
+
+
+def append_first_deliveries(
+    stream: DataFrame, key: str, output_dir: str, name: str, memory_seconds: float = MEMORY_SECONDS
+) -> DataFrame:
+    """Append the first row of each whole-number ``key`` to the Parquet folder ``name``; give all rows that it holds.
+
+    Null counts as one more key. Every batch has a subfolder that is written once, and asks the index only about earlier
+    batches, so running it again after a crash neither loses nor repeats a row.
+    """
+    spark, folder = stream.sparkSession, f"{output_dir}/{name}"
+    shelf = F.pmod(F.shiftright(F.col(key).cast("long"), STRETCH_BITS), F.lit(SHELVES))
+    schema = f"{key} {stream.schema[key].dataType.simpleString()}"
+    index = UpsertTable(spark, f"{output_dir}/index", schema, [key], period=F.coalesce(shelf, F.lit(SHELVES)))
+
+    def written(*paths: str) -> DataFrame:
+        return spark.read.schema(stream.schema).parquet(*paths) if paths else small_table(spark, [], stream.schema)
+
+    def append(rows: DataFrame, batch: int) -> None:
+        if (path := latest_run(spark, f"{folder}/{batch:010d}")) is None:
+            _not_in_index(rows, index, batch).write.parquet(path := next_run(spark, f"{folder}/{batch:010d}"))
+        index.upsert(batch, written(path).select(key))
+
+    for_all_batches(without_recent_repeats(stream, key, memory_seconds), output_dir, append)
+    return written(*filter(None, (latest_run(spark, f"{folder}/{batch}") for batch in children(spark, folder))))
 
 
-def run(spark: SparkSession, input_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH) -> JobResult:
-    """Stream the position files; append first deliveries to ``pings``."""
+def run(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    memory_seconds: float = MEMORY_SECONDS,
+) -> JobResult:
+    """Stream the position files; append first deliveries to ``pings``, and their ids to ``index``."""
     pings = read_feed(spark, input_dir, "vehicle_positions", files_per_batch)
-    return JobResult(append_all(first_deliveries(pings), output_dir, "pings"))
+    return JobResult(append_first_deliveries(pings, "ping_id", output_dir, "pings", memory_seconds))
 
 
 def stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
