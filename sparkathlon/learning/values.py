@@ -1,26 +1,36 @@
 """Optimal state values of a decision process that is known only from a log of its transitions.
 
 Plain value iteration would need one shuffle for every sweep, and over a thousand sweeps at a discount of 0.99. Here
-states are cut into blocks of bounded size. In each round one task per block sweeps until its own states settle,
-holding all other values fixed, and Spark carries the new values over the edges between blocks. A round starts from
-the mix of the last few results whose changes cancel best (Anderson, 1965), which removes the slow part of the error.
+states are cut into blocks of bounded size that follow the graph, and the edges are partitioned once. In each round one
+task per block sweeps until its own states settle, holding all other values fixed, and only values are shuffled. A round
+starts from the mix of the last few results whose changes cancel best (Anderson, 1965), which removes the slow part of
+the error.
+
+An edge is stored with the state that it leaves, whose block is sent the next state's value. The edges of a *hub*, a
+state with more of them than a block holds, are stored with the states that they reach, whose blocks send it their sums.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from sparkathlon.functions.numeric import is_finite, total
-from sparkathlon.operators.batches import to_arrow, to_matrix
+from sparkathlon.functions.hashing import random_index
+from sparkathlon.functions.numeric import is_finite
+from sparkathlon.operators.graph_order import graph_order
 from sparkathlon.operators.joins import lookup, measured_bytes, with_group_totals
 from sparkathlon.operators.ordering import running_totals
-from sparkathlon.runtime import as_table, materialize, partitions_for
+from sparkathlon.runtime import as_table, materialize, partitions_for, small_table
 
 BLOCK_EDGES = (500, 2_000_000)
 MAX_ROUNDS = 10_000
@@ -29,12 +39,14 @@ MIXED_ROUNDS = 10
 PLAIN_ROUNDS = 3
 # Changes below this share of a value are rounding noise.
 ROUNDING = 1e-13
+# The weight of a sure transition in the graph that the blocks follow. Up to a thousandth more breaks ties.
+SURE_WEIGHT = 1_000_000
 
 _ACTION = ["current_state", "action_no"]
-_VALUES = (
-    "block bigint, state_id bigint, state_value double, actions_tried int, best_action int, change double, "
-    "results array<double>, steps array<double>"
-)
+_MAIL = "block bigint, sender bigint, content binary, change double, products array<double>"
+_VALUES = "state_id bigint, state_value double, actions_tried int, best_action int"
+# The sender of the row in which a block keeps its last results.
+_ITSELF = -1
 
 
 @dataclass(frozen=True)
@@ -65,121 +77,207 @@ def optimal_values(
     """Every state's optimal discounted value, within ``tolerance``. A state without logged actions is worth 0."""
     if not 0 <= discount < 1:
         raise ValueError("the discount must be at least 0 and below 1")
-    edges = materialize(condense_transitions(log).drop("observations", "max_reward"))
-    blocks = _state_blocks(edges, block_edges)
-    # A state's block and its value take the same room, so one measurement serves every join.
-    size = measured_bytes(blocks)
-    placed = lookup(edges, blocks, "current_state", size=size)
-    placed = lookup(placed, blocks.toDF("next_state", "next_block"), "next_state", size=size)
-    placed = materialize(placed.withColumn("gain", F.col("probability") * F.col("mean_reward")))
-    # An edge that leaves its block reaches the task only as a sum, so even a hub's block stays bounded.
-    rewards = placed.groupBy("block", *_ACTION).agg(F.sum("gain").alias("gain"))
-    inside = placed.where(F.col("block") == F.col("next_block")).select("block", *_ACTION, "next_state", "probability")
-    fixed = materialize(rewards.unionByName(inside, allowMissingColumns=True))
-    crossing = placed.where(F.col("block") != F.col("next_block"))
-
-    # A round shrinks the error by the discount at least, so a change this small proves the tolerance.
-    enough = tolerance * (1 - discount) / 2
-    nothing = F.array().cast("array<double>")
-    start = blocks.select("block", F.col("current_state").alias("state_id"), F.lit(0.0).alias("state_value"))
-    start, terms = start.withColumns({"results": nothing, "steps": nothing}), fixed
+    edges = materialize(condense_transitions(log).drop("observations"))
+    edge_count = edges.count()
+    count = partitions_for(log.sparkSession, edge_count, *block_edges)
+    placed = materialize(_placed_edges(edges, max(math.ceil(edge_count / count), 1)))
+    # The cache keeps the partitioning, and the written table restores what a lost executor held of it.
+    blocks = as_table(_stored_blocks(placed, discount)).repartition(count, "block").cache()
+    try:
+        blocks.count()
+        # A round shrinks the error by the discount at least, so a change this small proves the tolerance.
+        mail, rounds, change = _iterate(blocks, count, discount, tolerance * (1 - discount) / 2)
+    finally:
+        blocks.unpersist()
+    ends = placed.where(F.isnull("next_block")).select(F.col("next_state").alias("state_id")).distinct()
+    ends = ends.withColumns({"state_value": F.lit(0.0), "actions_tried": F.lit(0)})
+    found = mail.where(F.col("sender") == _ITSELF).select("content").mapInArrow(_value_rows, _VALUES)
+    return StateValues(found.unionByName(ends, allowMissingColumns=True), rounds, change)
+
+
+def _placed_edges(edges: DataFrame, block_size: int) -> DataFrame:
+    """The edges with their state's ``block`` and ``is_hub``, and the ``next_block``, which is null for end states."""
+    degrees = materialize(edges.groupBy("current_state").count())
+    # The tables that are joined below have a row per state and at most twice as many columns.
+    size = 2 * measured_bytes(degrees)
+    weight = F.ceil(F.col("probability") * SURE_WEIGHT) + random_index(SURE_WEIGHT // 1000, "tie", "max_reward")
+    onward = lookup(edges, degrees.selectExpr("current_state AS next_state"), "next_state", "left_semi", size)
+    order = graph_order(onward.select("current_state", "next_state", weight).toDF("left_node", "right_node", "weight"))
+    states = lookup(degrees, order.toDF("current_state", "position"), "current_state", size=size)
+    is_hub = F.col("count") > block_size
+    loads = {"is_hub": is_hub, "load": F.when(is_hub, 1).otherwise(F.col("count"))}
+    states = materialize(states.fillna({"position": -1}).withColumns(loads))
+    through = running_totals(states, ["position", "current_state"], so_far={"through": "load"})
+    blocks = materialize(through.selectExpr("current_state", f"(through - load) div {block_size} AS block", "is_hub"))
+    placed = lookup(edges.drop("max_reward"), blocks, "current_state", size=size)
+    return lookup(placed, blocks.drop("is_hub").toDF("next_state", "next_block"), "next_state", size=size)
+
+
+def _stored_blocks(placed: DataFrame, discount: float) -> DataFrame:
+    """One row per block, with all that never changes between rounds."""
+    gain = F.sum(F.col("probability") * F.col("mean_reward"))
+    actions = placed.groupBy("block", *_ACTION).agg(gain.alias("amount"))
+    actions = actions.withColumns({"kind": F.lit("action"), "holder": F.col("block")})
+    onward = placed.where(F.isnotnull("next_block")).select(
+        *("block", *_ACTION, "next_block", "next_state", (discount * F.col("probability")).alias("amount")),
+        F.expr("CASE WHEN block = next_block THEN 'inside' WHEN is_hub THEN 'pushed' ELSE 'pulled' END AS kind"),
+        F.expr("IF(is_hub, next_block, block) AS holder"),
+    )
+    wanted = onward.where("kind = 'pulled'").selectExpr("block", "next_state", "'wanted' kind", "next_block holder")
+
+    def build(key: tuple, rows: pa.Table) -> pa.Table:
+        return pa.table({"block": [key[0].as_py()], "content": [pickle.dumps(tuple(_Block.of(rows)))]})
+
+    parts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [actions, onward, wanted.distinct()])
+    return parts.groupBy("holder").applyInArrow(build, "block bigint, content binary")
+
+
+class _Block(NamedTuple):
+    """Rising ``states``, and their ``actions`` in order with each one's state (``owners``) and mean reward (``gains``).
+
+    Edges are three arrays: the action's place, the next state's place and the discounted probability. For ``pulled``
+    edges the next state's place is among the values received, which come by block and id and so need no ids.
+    ``wanted`` and ``pushed`` say per other block which values it needs, and which sums its hubs' actions do.
+    """
+
+    states: np.ndarray
+    owners: np.ndarray
+    actions: np.ndarray
+    gains: np.ndarray
+    inside: tuple[np.ndarray, np.ndarray, np.ndarray]
+    pulled: tuple[np.ndarray, np.ndarray, np.ndarray]
+    wanted: dict[int, np.ndarray]
+    pushed: dict[int, list[tuple[int, int, np.ndarray, np.ndarray]]]
+
+    @staticmethod
+    def of(rows: pa.Table) -> _Block:
+        def columns(kind: str, *names: str) -> list[np.ndarray]:
+            part = rows.filter(pc.field("kind") == kind).select(names).sort_by([(name, "ascending") for name in names])
+            return [column.to_numpy() for column in part.columns]
+
+        sources, actions, gains = columns("action", *_ACTION, "amount")
+        states, owners = np.unique(sources, return_inverse=True)
+
+        def action_places(sources: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+            return np.searchsorted((owners << 32) + actions, (np.searchsorted(states, sources) << 32) + numbers)
+
+        *action, targets, weights = columns("inside", *_ACTION, "next_state", "amount")
+        inside = action_places(*action), np.searchsorted(states, targets), weights
+        _, targets, *action, weights = columns("pulled", "next_block", "next_state", *_ACTION, "amount")
+        pulled = action_places(*action), np.cumsum(_opens_run(targets)) - 1, weights
+        others, targets = columns("wanted", "block", "next_state")
+        wanted = {other: np.searchsorted(states, targets[run]) for (other,), run in _runs(others)}
+        *keys, targets, weights = columns("pushed", "block", *_ACTION, "next_state", "amount")
+        pushed = {}
+        for (other, hub, number), run in _runs(*keys):
+            pushed.setdefault(other, []).append((hub, number, np.searchsorted(states, targets[run]), weights[run]))
+        return _Block(states, owners, actions, gains, inside, pulled, wanted, pushed)
+
+    def send(self, values: np.ndarray) -> Iterator[tuple[int, tuple]]:
+        """The letter for each block that depends on this one."""
+        for other in sorted({*self.wanted, *self.pushed}):
+            sums = [(*action, weights @ values[targets]) for *action, targets, weights in self.pushed.get(other, ())]
+            yield other, (values[self.wanted.get(other, slice(0))], sums)
+
+    def receive(self, letters: list[tuple]) -> np.ndarray:
+        """What each action gains from other blocks, given their letters in order."""
+        inflow = self._sums(self.pulled, np.concatenate([[], *(values for values, _ in letters)]))
+        for _, sums in letters:
+            for hub, number, amount in sums:
+                first, end = np.searchsorted(self.owners, np.searchsorted(self.states, hub) + np.arange(2))
+                inflow[first + np.searchsorted(self.actions[first:end], number)] += amount
+        return inflow
+
+    def settle(self, values: np.ndarray, inflow: np.ndarray, enough: float) -> tuple[np.ndarray, np.ndarray]:
+        """Sweep until no value moves by more than ``enough``; gives the values and the best actions."""
+        firsts, fixed, step = np.flatnonzero(_opens_run(self.owners)), self.gains + inflow, np.inf
+        while step > enough:
+            worths = fixed + self._sums(self.inside, values)
+            before, values = values, np.maximum.reduceat(worths, firsts)
+            step = _largest_change(before, values)
+        return values, self.actions[np.lexsort((-worths, self.owners))[firsts]]
+
+    def _sums(self, edges: tuple[np.ndarray, np.ndarray, np.ndarray], values: np.ndarray) -> np.ndarray:
+        actions, targets, weights = edges
+        return np.bincount(actions, weights * values[targets], len(self.gains)).astype(np.float64, copy=False)
+
+
+def _opens_run(*keys: np.ndarray) -> np.ndarray:
+    return np.append(True, np.any([key[1:] != key[:-1] for key in keys], axis=0))[: len(keys[0])]
+
+
+def _runs(*keys: np.ndarray) -> Iterator[tuple[list[int], slice]]:
+    starts = np.flatnonzero(_opens_run(*keys)).tolist()
+    return (([int(key[start]) for key in keys], slice(start, end)) for start, end in zip(starts, [*starts[1:], None]))
+
+
+def _largest_change(before: np.ndarray, after: np.ndarray) -> float:
+    return max(float(np.abs(after - before).max() - ROUNDING * np.abs(after).max()), 0.0)
+
+
+def _iterate(blocks: DataFrame, count: int, discount: float, enough: float) -> tuple[DataFrame, int, float]:
+    """Play rounds until no value changes by more than ``enough``; gives the last mail, the rounds and that change."""
+    mail = small_table(blocks.sparkSession, [], _MAIL)
     products = np.zeros((0, 0))
     least, best_round, best = math.inf, 0, None
     for rounds in range(1, MAX_ROUNDS + 1):
-        values = as_table(_settle_blocks(terms, start, discount, enough * (1 - discount) / 2))
-        change, products = _progress(values, products[: MIXED_ROUNDS - 1, : MIXED_ROUNDS - 1])
+        mix = _mixing_weights(products if rounds > PLAIN_ROUNDS else products[:1, :1])
+        products = np.pad(products[: MIXED_ROUNDS - 1, : MIXED_ROUNDS - 1], (1, 0))
+        # The figures are gathered while the mail is written. A task that counted twice would only dull the mix.
+        figures = [F.max("change"), *(F.sum(F.col("products")[age]) for age in range(len(products)))]
+        figures = [F.zeroifnull(figure).alias(f"figure{place}") for place, figure in enumerate(figures)]
+        played = _round(blocks, mail.repartition(count, "block"), mix, enough * (1 - discount) / 2)
+        mail = materialize(played.observe(progress := Observation(), *figures))
+        change, *newest = (progress.get[f"figure{place}"] for place in range(len(figures)))
         if change <= enough:
-            break
+            return mail, rounds, change
+        products[0] = products[:, 0] = newest
         if change < least:
-            least, best_round, best = change, rounds, values
+            least, best_round, best = change, rounds, mail
         elif rounds >= best_round + MIXED_ROUNDS:
             # Mixing has stopped helping. A plain round from the best values so far is sure to improve on them.
-            values, products = best, np.zeros((0, 0))
-        start = _mixed(values, products if rounds >= PLAIN_ROUNDS else products[:1, :1])
-        terms = fixed.unionByName(_inflow(crossing, start, discount, size), allowMissingColumns=True)
-    else:
-        raise RuntimeError(f"state values still change by {change} after {MAX_ROUNDS} rounds")
+            mail, products = best, np.zeros((0, 0))
+    raise RuntimeError(f"state values still change by {change} after {MAX_ROUNDS} rounds")
 
-    ends = placed.where(F.isnull("next_block")).select(F.col("next_state").alias("state_id")).distinct()
-    ends = ends.withColumns({"state_value": F.lit(0.0), "actions_tried": F.lit(0)})
-    found = values.select("state_id", "state_value", "actions_tried", "best_action")
-    return StateValues(found.unionByName(ends, allowMissingColumns=True), rounds, change)
 
-
-def _progress(values: DataFrame, earlier: np.ndarray) -> tuple[float, np.ndarray]:
-    """The values' largest change, and the inner products of their last steps, newest first."""
-    steps = F.col("steps")
-    sums = (F.sum(steps[0] * steps[age]) for age in range(len(earlier) + 1))
-    change, *newest = values.agg(*map(F.zeroifnull, (F.max("change"), *sums))).first()
-    products = np.pad(earlier, (1, 0))
-    products[0] = products[:, 0] = newest
-    return change, products
-
-
-def _mixed(values: DataFrame, products: np.ndarray) -> DataFrame:
-    """Replace each value by the mix of its last results, with weights that sum to 1, whose mixed step is shortest."""
+def _mixing_weights(products: np.ndarray) -> np.ndarray:
+    """From the inner products of the last steps: the weights that sum to 1 and make the mixed step shortest."""
     if len(products) < 2:
-        return values
+        return np.ones(1)
     lengths = np.sqrt(products.diagonal())
     cosines = products / np.outer(lengths, lengths)
     weights = np.linalg.solve(cosines + 1e-10 * np.eye(len(lengths)), 1 / lengths) / lengths
-    results = F.col("results")
-    pulls = ((results[age] - results[0]) * weight for age, weight in enumerate((weights / weights.sum()).tolist()))
-    return values.withColumn("state_value", results[0] + total(pulls))
+    return weights / weights.sum()
 
 
-def _state_blocks(edges: DataFrame, block_edges: tuple[int, int]) -> DataFrame:
-    """Cut the states, in id order, into blocks with about equally many edges."""
-    edge_count = edges.count()
-    size = max(math.ceil(edge_count / partitions_for(edges.sparkSession, edge_count, *block_edges)), 1)
-    degrees = materialize(edges.groupBy("current_state").count())
-    through = running_totals(degrees, ["current_state"], so_far={"through": "count"})
-    return materialize(through.select("current_state", F.expr(f"(through - count) div {size}").alias("block")))
-
-
-def _inflow(crossing: DataFrame, values: DataFrame, discount: float, size: int) -> DataFrame:
-    """What each action gains from the current values of states in other blocks."""
-    values = values.select(F.col("state_id").alias("next_state"), "state_value")
-    reached = lookup(crossing, values, "next_state", "inner", size)
-    gain = discount * F.sum(F.col("probability") * F.col("state_value"))
-    return reached.groupBy("block", *_ACTION).agg(gain.alias("gain"))
-
-
-def _settle_blocks(terms: DataFrame, values: DataFrame, discount: float, enough: float) -> DataFrame:
-    """Sweep each block from its current values. A term is either an edge inside the block or a fixed ``gain``."""
-
-    def settle(terms: pa.Table, values: pa.Table) -> pa.Table:
-        terms = terms.sort_by([(name, "ascending") for name in _ACTION])
-        values = values.sort_by("state_id")
-        states = values["state_id"].to_numpy()
-        start = values["state_value"].to_numpy()
-        sources = terms["current_state"].to_numpy()
-        actions = terms["action_no"].to_numpy()
-        firsts = np.flatnonzero(np.append(True, (sources[1:] != sources[:-1]) | (actions[1:] != actions[:-1])))
-        first_actions = np.searchsorted(sources[firsts], states)
-        owners = np.searchsorted(states, sources[firsts])
-        gains = np.add.reduceat(terms["gain"].fill_null(0.0).to_numpy(), firsts)
-        weights = discount * terms["probability"].fill_null(0.0).to_numpy()
-        targets = np.searchsorted(states, terms["next_state"].fill_null(int(states[0])).to_numpy())
-
-        current, step = start, np.inf
-        while step > enough:
-            worths = gains + np.add.reduceat(weights * current[targets], firsts)
-            before = current
-            current = np.maximum.reduceat(worths, first_actions)
-            step = np.abs(current - before).max() - ROUNDING * np.abs(current).max()
-        columns = {
-            "block": values["block"],
-            "state_id": states,
-            "state_value": current,
-            "actions_tried": np.bincount(owners).astype(np.int32),
-            "best_action": actions[firsts][np.lexsort((-worths, owners))[first_actions]],
-            "change": np.maximum(np.abs(current - start) - ROUNDING * np.abs(current).max(), 0),
-        }
-        for name, newest in (("results", current), ("steps", current - start)):
-            columns[name] = to_arrow(np.column_stack([newest, to_matrix(values[name])[:, : MIXED_ROUNDS - 1]]))
-        return pa.table(columns)
-
-    # Both sides descend from one table. The alias gives this side's key an identity of its own.
-    own = values.select(F.col("block").alias("block"), "state_id", "state_value", "results", "steps")
-    return terms.groupBy("block").cogroup(own.groupBy("block")).applyInArrow(settle, _VALUES)
+def _round(blocks: DataFrame, mail: DataFrame, mix: np.ndarray, enough: float) -> DataFrame:
+    """Deliver the mail, settle every block from the ``mix`` of the last rounds, newest first, and give the new mail.
+
+    Inflow is linear in the values, so each block mixes what it has received, and the mixed values need not be sent.
+    """
+
+    def advance(stored: pa.Table, delivered: pa.Table) -> pa.Table:
+        own, block = stored["block"][0].as_py(), _Block(*pickle.loads(stored["content"][0].as_py()))
+        opening = None, np.zeros((1, len(block.states))), [], []
+        kept, *letters = [*map(pickle.loads, delivered.sort_by("sender")["content"].to_pylist())] or [opening]
+        _, results, steps, inflows = kept
+        inflows = np.vstack([block.receive(letters) if letters else np.zeros(len(block.gains)), *inflows])
+        start = mix @ results[: len(mix)]
+        values, best_actions = block.settle(start, mix @ inflows[: len(mix)], enough)
+        results, steps = np.vstack([values, *results]), np.vstack([values - start, *steps])
+        summary = block.states, np.bincount(block.owners).astype(np.int32), best_actions
+        kept = summary, results[:MIXED_ROUNDS], steps[: MIXED_ROUNDS - 1], inflows[: MIXED_ROUNDS - 1]
+        progress = {"change": _largest_change(start, values), "products": (steps @ steps[0]).tolist()}
+        sent = [{"block": to, "sender": own, "content": pickle.dumps(letter)} for to, letter in block.send(values)]
+        itself = {"block": own, "sender": _ITSELF, "content": pickle.dumps(kept), **progress}
+        return pa.Table.from_pylist([itself, *sent])
+
+    delivered = mail.select("block", "sender", "content").groupBy("block")
+    return blocks.groupBy("block").cogroup(delivered).applyInArrow(advance, _MAIL)
+
+
+def _value_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for (states, tried, best_actions), results, *_ in map(pickle.loads, batch["content"].to_pylist()):
+            columns = [states, results[0], tried, best_actions]
+            yield pa.record_batch(columns, names=["state_id", "state_value", "actions_tried", "best_action"])
