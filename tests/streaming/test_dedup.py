@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -23,7 +24,9 @@ def deliver(spark, tmp_path, number: int, ids: list[int | None]) -> list[int | N
     return [row.ping_id for row in rows.orderBy("ping_id").collect()]
 
 
-def test_the_state_stays_flat_and_no_late_row_is_lost(spark, tmp_path):
+def test_the_state_stays_flat_and_no_late_row_is_lost(spark, tmp_path, monkeypatch):
+    # The index merges its folders several times on the way.
+    monkeypatch.setattr(dedup, "UpsertTable", partial(UpsertTable, merge_every=3))
     remembered = []
     for number in range(6):
         # Fifty new even ids, a repeat from the very first file, and an odd id that should have come with it.
