@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +20,9 @@ from pyspark.sql import functions as F
 from sparkathlon.functions.columns import ColumnOrName, as_column
 from sparkathlon.functions.hashing import DEFAULT_SEED, random_share
 from sparkathlon.learning.kmeans import squared_distances, squared_lengths
-from sparkathlon.operators.batches import add_parts, fold_batches, row_chunks, to_matrix
+from sparkathlon.operators.batches import add_parts, fold_batches, map_vectors, row_chunks, to_arrow, to_matrix
 from sparkathlon.operators.moments import Moments, PrincipalComponents
+from sparkathlon.operators.ordering import number_rows
 from sparkathlon.runtime import materialize, partitions_for
 
 logger = logging.getLogger(__name__)
@@ -29,7 +32,12 @@ SURFACE_TRIALS = 1_000
 SUBSPACE_TRIALS = 50_000
 SEARCH_ROWS = 256
 NEAR_ROWS = 24
+REGION_ROWS = 32_768
+REGION_PLANES = 48
+# How many flats through its nearest rows each row tries, sweep by sweep.
+SWEEPS = (8, 32, 128)
 FINALISTS = 16
+HYPOTHESES = 16 * FINALISTS
 POLISH_STEPS = 2
 MAX_CONCENTRATION_STEPS = 20
 
@@ -141,50 +149,125 @@ def _closest_rows(rows: DataFrame, members: np.ndarray, rank: int, count: int) -
     return fold_batches(rows, summarise, merge)
 
 
+def _completed_sets(pools: np.ndarray, drawn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per pool of points, the squared sine by which the ``drawn`` ones and two more miss one subspace, and that set.
+
+    Seen from the flat through the drawn points, all further points of a common subspace lie in one direction, so
+    sorting by direction brings two together.
+    """
+    trials = np.arange(len(pools))[:, None]
+    origins = pools[trials, drawn[:, :1]]
+    across = np.linalg.svd(pools[trials, drawn] - origins)[2][:, drawn.shape[1] - 1 :].mT
+    directions = pools @ across - origins @ across
+    directions[trials, drawn] = 0
+    directions /= np.sqrt(np.einsum("tpd,tpd->tp", directions, directions))[..., None] + np.finfo(float).tiny
+    order = np.argsort(np.abs(directions[..., 0]), axis=1)
+    directions = directions[trials, order]
+    lacking = 1 - np.einsum("tpd,tpd->tp", directions[:, 1:], directions[:, :-1]) ** 2
+    pairs = order[trials, lacking.argmin(axis=1)[:, None] + [0, 1]]
+    return lacking.min(axis=1), pools[trials, np.hstack([drawn, pairs])]
+
+
+def _flattest(*found: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    lacking, members = map(np.concatenate, zip(*found))
+    best = np.argsort(lacking, kind="stable")[:HYPOTHESES]
+    return lacking[best], members[best]
+
+
+def _any_set(points: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:
+    """The worst possible hypothesis, which stands where there are too few points for a real one."""
+    return np.ones(1), np.resize(points, (1, rank + 2, points.shape[1]))
+
+
 def _flattest_sets(
     points: np.ndarray, rank: int, passes: int, random: np.random.Generator
 ) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Per pass and point, ``rank + 2`` of the points that nearly share a subspace, and the squared sine that they lack.
-
-    Only ``rank`` of them are drawn, every other time from the point's near neighbours. Seen from the flat through
-    those, all further points of a common subspace lie in one direction, so sorting by direction brings two together.
-    """
+    """Per pass and point, a set completed from ``rank`` random points, every other time from its near neighbours."""
     trials = np.arange(len(points))[:, None]
+    pools = np.broadcast_to(points, (len(points), *points.shape))
     by_nearness = np.argsort(squared_distances(points, points), axis=1)[:, 1:]
     found = []
     for turn in range(passes):
-        pool = by_nearness[:, :NEAR_ROWS] if turn % 2 else by_nearness
-        drawn = np.hstack([trials, random.permuted(pool, axis=1)[:, : rank - 1]])
-        across = np.linalg.svd(points[drawn] - points[trials])[2][:, rank - 1 :].mT
-        directions = points @ across - points[trials] @ across
-        directions[trials, drawn] = 0
-        directions /= np.sqrt(np.einsum("tpd,tpd->tp", directions, directions))[..., None] + np.finfo(float).tiny
-        order = np.argsort(np.abs(directions[..., 0]), axis=1)
-        directions = directions[trials, order]
-        lacking = 1 - np.einsum("tpd,tpd->tp", directions[:, 1:], directions[:, :-1]) ** 2
-        pairs = order[trials, lacking.argmin(axis=1)[:, None] + [0, 1]]
-        found.append((lacking.min(axis=1), points[np.hstack([drawn, pairs])]))
+        others = by_nearness[:, :NEAR_ROWS] if turn % 2 else by_nearness
+        found.append(_completed_sets(pools, np.hstack([trials, random.permuted(others, axis=1)[:, : rank - 1]])))
     return found
 
 
-def _subspace_hypotheses(rows: DataFrame, rank: int, passes: int, seed: int) -> np.ndarray:
+def _blind_hypotheses(rows: DataFrame, rank: int, passes: int, seed: int) -> np.ndarray:
     """The flattest sets of rows that the tasks find, each searching all its own rows a few hundred at a time."""
 
-    def flattest(*found: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        lacking, members = map(np.concatenate, zip(*found))
-        best = np.argsort(lacking, kind="stable")[: 16 * FINALISTS]
-        return lacking[best], members[best]
-
     def search(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         random = np.random.default_rng(seed)
         distinct = random.permutation(np.unique(to_matrix(batch["row"]), axis=0))
-        best = np.ones(1), np.resize(distinct, (1, rank + 2, distinct.shape[1]))
+        best = _any_set(distinct, rank)
         for points in np.array_split(distinct, max(len(distinct) // SEARCH_ROWS, 1)):
             if len(points) >= rank + 2:
-                best = flattest(best, *_flattest_sets(points, rank, passes, random))
+                best = _flattest(best, *_flattest_sets(points, rank, passes, random))
         return best
 
-    return fold_batches(rows, search, flattest)[1]
+    return fold_batches(rows, search, _flattest)[1]
+
+
+def _with_regions(rows: DataFrame, region_rows: int, seed: int) -> DataFrame:
+    """Add a ``region`` of at most ``region_rows`` near rows: a run of the order by their sides of random planes."""
+    sample = _sampled_rows(rows, seed)
+    left, right = sample[np.random.default_rng(seed).integers(len(sample), size=(2, REGION_PLANES))]
+
+    def sides(matrix: np.ndarray) -> np.ndarray:
+        return (squared_distances(matrix, left) < squared_distances(matrix, right)) @ 2 ** np.arange(REGION_PLANES)
+
+    coded = materialize(rows.withColumn("sides", map_vectors(sides, "row", "bigint")))
+    placed = number_rows(coded, "place", ["sides", "key"], start=0)
+    return placed.select("row", F.floor(F.col("place") / region_rows).alias("region"))
+
+
+def _neighbourhood_sets(points: np.ndarray, anchors: np.ndarray, rank: int, draws: int) -> tuple[np.ndarray, ...]:
+    """The flattest sets among each anchor's nearest points, completed from the ``draws`` closest flats through it."""
+    best = _any_set(points, rank)
+    if (width := min(SEARCH_ROWS, len(points))) < rank + 2:
+        return best
+    nearest_first = ((0, *rest, last) for last in range(1, width) for rest in combinations(range(1, last), rank - 2))
+    flats = list(islice(nearest_first, draws)) if rank > 1 else [(0,)]
+    for chunk in row_chunks(len(anchors), max(len(points), width * points.shape[1])):
+        distances = squared_distances(anchors[chunk], points)
+        near = np.argpartition(distances, width - 1, axis=1)[:, :width]
+        pools = points[np.take_along_axis(near, np.argsort(np.take_along_axis(distances, near, 1), axis=1), 1)]
+        best = _flattest(best, *(_completed_sets(pools, np.tile(flat, (len(pools), 1))) for flat in flats))
+    return best
+
+
+def _neighbourhood_hypotheses(
+    rows: DataFrame, total: int, rank: int, draws: int, region_rows: int, seed: int
+) -> np.ndarray:
+    """The flattest sets that any row forms with its neighbours. Tasks share a region while there are idle cores."""
+    regions = math.ceil(total / region_rows)
+    shares = math.ceil(partitions_for(rows.sparkSession, total, SEARCH_ROWS, region_rows) / regions)
+
+    def search(region: pa.Table) -> pa.Table:
+        points = np.unique(to_matrix(region["row"]), axis=0)
+        lacking, members = _neighbourhood_sets(points, points[region["share"][0].as_py() :: shares], rank, draws)
+        return pa.table({"lacking": lacking, "members": to_arrow(members.reshape(len(members), -1))})
+
+    dealt = _with_regions(rows, math.ceil(total / regions), seed)
+    dealt = dealt.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    dealt = dealt.withColumn("task", (F.col("region") * shares + F.col("share")).cast("int"))
+    by_task = dealt.repartitionById(regions * shares, "task").groupBy("task")
+    found = by_task.applyInArrow(search, "lacking double, members array<double>")
+    flattest = found.orderBy("lacking", "members").take(HYPOTHESES)
+    return np.array([row.members for row in flattest]).reshape(len(flattest), rank + 2, -1)
+
+
+def _concentrated(rows: DataFrame, members: np.ndarray, rank: int, count: int) -> tuple[float, np.ndarray]:
+    """Refit hypotheses on their closest rows while that helps; give the best one's root mean square and rows."""
+    reached = np.inf
+    for _ in range(MAX_CONCENTRATION_STEPS):
+        closest = _closest_rows(rows, members, rank, count)
+        costs = closest.squares.mean(axis=1)
+        members = closest.rows[np.argsort(costs, kind="stable")[: 4 * FINALISTS]]
+        if costs.min() >= reached * (1 - 1e-9):
+            break
+        reached = costs.min()
+    return math.sqrt(costs.min()), members[0]
 
 
 def fit_hidden_subspace(
@@ -196,12 +279,20 @@ def fit_hidden_subspace(
     count: int,
     trials: int = SUBSPACE_TRIALS,
     seed: int = DEFAULT_SEED,
+    tolerance: float = 1e-9,
+    sweeps: Sequence[int] = SWEEPS,
+    region_rows: int = REGION_ROWS,
 ) -> PrincipalComponents:
     """An affine subspace of dimension ``rank`` that some ``count`` rows lie as close to as can be found.
 
-    Every row starts at least two of the ``trials``. The flattest sets are judged by their closest rows in the whole
-    table, and the best are refitted on those rows for as long as that brings rows closer, as in least trimmed squares
-    (Rousseeuw and Van Driessen, 2006). A subspace with under 2% of the rows may well be missed; that is logged.
+    Every row starts at least two of the blind ``trials``, which find a subspace that holds 2% of the rows. The flattest
+    sets are judged by their closest rows in the whole table, and the best are refitted on those rows for as long as
+    that brings rows closer, as in least trimmed squares (Rousseeuw and Van Driessen, 2006).
+
+    While the root mean square of the residuals is above ``tolerance``, ``sweeps`` follow in which every row tries that
+    many flats through its nearest rows, since the rows of a thin subspace crowd together (Myatt et al., 2002).
+    Neighbours are sought in regions of up to ``region_rows`` near rows, which each sweep draws anew, so the work
+    grows in proportion to the table. A subspace whose rows are nowhere close may still be missed; that is logged.
     """
     rows = df.select(F.col(key).alias("key"), as_column(vector).alias("row"))
     if not (total := rows.count()):
@@ -209,16 +300,12 @@ def fit_hidden_subspace(
     tasks = partitions_for(df.sparkSession, total, SEARCH_ROWS, 1_000 * SEARCH_ROWS)
     rows = materialize(rows.repartition(tasks, "key").sortWithinPartitions("key"))
     passes = max(math.ceil(trials / max(total, SEARCH_ROWS)), 2)
-    miss = math.exp(-passes * total / 2 * min(count / total, 1) ** rank)
-    if miss > 0.05:
-        logger.warning("blind draws miss a subspace of only %d of these rows by a chance of %.2f or more", count, miss)
-    members = _subspace_hypotheses(rows, rank, passes, seed)
-    reached = np.inf
-    for _ in range(MAX_CONCENTRATION_STEPS):
-        closest = _closest_rows(rows, members, rank, count)
-        costs = closest.squares.sum(axis=1)
-        members = closest.rows[np.argsort(costs, kind="stable")[: 4 * FINALISTS]]
-        if costs.min() >= reached * (1 - 1e-9):
+    gap, members = _concentrated(rows, _blind_hypotheses(rows, rank, passes, seed), rank, count)
+    for sweep, draws in enumerate(sweeps):
+        if gap <= tolerance:
             break
-        reached = costs.min()
-    return PrincipalComponents.of(Moments.of(members[0]), rank)
+        hypotheses = _neighbourhood_hypotheses(rows, total, rank, draws, region_rows, seed + sweep)
+        gap, members = min((gap, members), _concentrated(rows, hypotheses, rank, count), key=lambda found: found[0])
+    if gap > tolerance:
+        logger.warning("the closest %d rows found lie %.3g from their subspace; a closer one may exist", count, gap)
+    return PrincipalComponents.of(Moments.of(members), rank)

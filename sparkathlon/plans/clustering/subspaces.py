@@ -18,6 +18,8 @@ from sparkathlon.sources.tables import CHANNELS, MEASUREMENTS, SCHEMAS, load_tab
 
 RANK = 3
 CLOSEST_ROWS = 20
+# How far the receiver's noise moves a reading from its source's subspace.
+NOISE = 0.001
 
 
 def _closest_to(readings: DataFrame, subspace: PrincipalComponents) -> DataFrame:
@@ -38,7 +40,7 @@ def find_source(readings: DataFrame) -> DataFrame:
     """
     by_value = readings.where(is_finite(*CHANNELS)).groupBy(F.array(*CHANNELS).alias("vector"))
     distinct = materialize(by_value.agg(F.min("reading_id").alias("reading_id")))
-    subspace = fit_hidden_subspace(distinct, "reading_id", "vector", len(CHANNELS), RANK, CLOSEST_ROWS)
+    subspace = fit_hidden_subspace(distinct, "reading_id", "vector", len(CHANNELS), RANK, CLOSEST_ROWS, tolerance=NOISE)
     origin = constant(subspace.mean.tolist(), "array<double>")
     directions = constant(subspace.axes.T.tolist(), "array<array<double>>")
     return _closest_to(distinct, subspace).withColumns({"origin": origin, "directions": directions})
