@@ -5,26 +5,7 @@ from __future__ import annotations
 import math
 from datetime import date, datetime
 
-import pytest
-
-from sparkathlon.cli import find_queries
-from tests.support import assert_same_rows, write_table
-
-QUERIES = find_queries()
-
-
-@pytest.fixture
-def answer(spark, tmp_path):
-    """A query's result over one table, whose rows give values for the first of the named columns."""
-
-    def run(query: str, table: str, columns: str, rows):
-        return QUERIES[query](spark, write_table(tmp_path, table, (dict(zip(columns.split(), row)) for row in rows)))
-
-    return run
-
-
-def numbered(rows) -> list[tuple]:
-    return [(key, *row) for key, row in enumerate(rows)]
+from tests.support import assert_same_rows, numbered
 
 
 def test_activity_needs_three_days_and_ten_distinct_pings(answer):

@@ -50,6 +50,11 @@ def write_table(folder: Path, name: str, rows: Iterable[dict]) -> str:
     return str(folder)
 
 
+def numbered(rows: Iterable[tuple]) -> list[tuple]:
+    """The rows with an id from 0 in front."""
+    return [(key, *row) for key, row in enumerate(rows)]
+
+
 def write_contest(spark: SparkSession, folder: Path, name: str, rows: Iterable[dict]) -> str:
     """Write rows of one of the known tables as CSV splits."""
     table = load_table(spark, write_table(folder, name, rows), name)
