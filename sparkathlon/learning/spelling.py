@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sparkathlon.functions.columns import ColumnOrName, constant
 from sparkathlon.functions.text import all_matches
-from sparkathlon.operators.joins import lookup
+from sparkathlon.operators.joins import lookup, tiled_join
 from sparkathlon.runtime import materialize
 
 WORD = r"\p{L}++"
@@ -69,7 +69,8 @@ def _distant_words(pieces: DataFrame, known: DataFrame, slip: float, as_new: Col
     known = known.where("reach > 2")
     reaches = materialize(known.groupBy("frame", "reach").agg(F.max("at_best").alias("at_best")))
     open_pieces = lookup(pieces, reaches, "frame", "inner").where("at_best >= to_beat")
-    met = open_pieces.select("piece", "to_beat", _parts("piece")).join(known.select("*", _parts("word")), "part")
+    asked = open_pieces.select("piece", "to_beat", _parts("piece"))
+    met = tiled_join(asked, known.select("*", _parts("word")), "part")
     # The edit distance is never above the number of slips, and is quicker to find.
     return met.where("at_best >= to_beat").where(F.levenshtein("piece", "word") <= F.col("reach"))
 
@@ -84,7 +85,7 @@ def _likeliest_words(pairs: DataFrame, typed: DataFrame) -> DataFrame:
     as_new = math.log(known.where("count = 1").count() + 1) + F.length("frame") * math.log(NEW_LETTER_CHANCE)
 
     typed = materialize(typed)
-    met = typed.select("piece", _patterns("piece")).join(known.select("*", _patterns("word")), "pattern")
+    met = tiled_join(typed.select("piece", _patterns("piece")), known.select("*", _patterns("word")), "pattern")
     score = (F.log("count") + slip * differences("piece", "word")).alias("score")
     option = F.struct(score, "word")
     near = materialize(met.drop("pattern").distinct().groupBy("piece").agg(F.max(option).alias("best")))

@@ -19,6 +19,7 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 ROW_OVERHEAD_BYTES = 24
 HOT_KEY_SAMPLE = 0.01
 SHARES_PER_TASK = 4
+TILE_SIDE = 1_000
 
 
 def broadcast_limit(df: DataFrame) -> int:
@@ -101,6 +102,32 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) ->
     return spread_rows.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def tiled_join(left: DataFrame, right: DataFrame, key: str, side: int = TILE_SIDE) -> DataFrame:
+    """An inner join for keys that may be frequent on both sides, where salting one side would not bound a task.
+
+    The matches of such a key are cut into tiles of about ``side`` by ``side`` rows, which are dealt over the tasks
+    (Okcan and Riedewald, 2011). A row's tiles follow from its values, so exact copies are not parted. Other keys are
+    joined as they are. Both sides are scanned twice or more.
+    """
+
+    def bands(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(key).agg(F.ceil(F.count("*") / side).alias(name))
+
+    crowded = materialize(bands(left, "_row").join(bands(right, "_column"), key).where("_row > 1 OR _column > 1"))
+    if not (size := measured_bytes(crowded)):
+        return left.join(right.hint("merge"), key)
+    tile = [key, "_row", "_column"]
+
+    def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
+        marked = lookup(df, crowded, key, size=size).fillna(1, [own, other])
+        placed = marked.withColumn(own, F.pmod(F.xxhash64(*map(named, df.columns)), F.col(own)))
+        copies = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        # Tiles have few bytes for their work, so Spark would merge them again if it chose the number of tasks.
+        return copies.repartition(parallelism(df.sparkSession), *tile)
+
+    return dealt(left, "_row", "_column").join(dealt(right, "_column", "_row").hint("merge"), tile).drop(*tile[1:])
+
+
 def long_tail_lookup(rows: DataFrame, table: DataFrame, key: str, frequency: str) -> DataFrame:
     """An inner :func:`lookup` for keys such as words, where a few keys make up most of the rows.
 

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+from itertools import product
+from unittest.mock import patch
+
+from sparkathlon.learning import spelling
 from sparkathlon.learning.spelling import repair_texts
+from sparkathlon.operators.joins import tiled_join
 from sparkathlon.runtime import small_table
 
 
@@ -19,3 +25,13 @@ def test_any_number_of_slips_is_repaired_while_the_word_stays_likeliest(spark):
     pairs = small_table(spark, train, "misspelled string, correct string")
     repaired = repair_texts(pairs, small_table(spark, enumerate(wanted), "id long, misspelled string"), "id")
     assert {row.misspelled: row.corrected for row in repaired.collect()} == wanted
+
+
+def test_words_that_all_share_a_part_are_repaired_across_tiles(spark):
+    # The words and their typing errors are made up for the test.
+    words = [f"international{a * 3}{b * 3}" for a, b in product("abcdef", repeat=2)]
+    typed = [("xnterxatioxal" + word[13:], word) for word in words] + [("x" + word[1:], word) for word in words]
+    pairs = small_table(spark, typed, "misspelled string, correct string")
+    with patch.object(spelling, "tiled_join", partial(tiled_join, side=8)):
+        repaired = repair_texts(pairs, pairs.selectExpr("misspelled AS id", "misspelled"), "id")
+    assert {row.misspelled: row.corrected for row in repaired.collect()} == dict(typed)

@@ -7,7 +7,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from sparkathlon.operators.joins import BROADCAST_SETTING, long_tail_lookup, lookup, measured_bytes, totals_up_to
+from sparkathlon.operators.joins import (
+    BROADCAST_SETTING,
+    long_tail_lookup,
+    lookup,
+    measured_bytes,
+    tiled_join,
+    totals_up_to,
+)
 from sparkathlon.runtime import materialize
 from tests.support import assert_same_rows, settings
 
@@ -87,3 +94,17 @@ def test_totals_up_to_equal_an_inequality_join(spark):
     ]
     totals = totals_up_to(probes, "upper", items, "key", {"total": "value"})
     assert_same_rows(totals.select("id", "upper", "total"), expected)
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_tiles_give_a_plain_join_and_spread_a_key_that_is_hot_on_both_sides(spark, rows, broadcast_bytes):
+    left, right = rows.where("id < 600"), rows.where("id < 200").withColumnRenamed("id", "other")
+    with settings(spark, {BROADCAST_SETTING: broadcast_bytes}):
+        found = tiled_join(left, right, "key", side=20).withColumn("task", F.spark_partition_id()).toPandas()
+    assert_same_rows(left.join(right, "key"), found.drop(columns="task").values.tolist())
+    assert (found.key == 7).mean() > 0.99 and found.task.value_counts(normalize=True).max() < 0.25
+
+
+def test_tiles_are_not_needed_for_rare_keys_or_an_empty_side(table):
+    assert_same_rows(tiled_join(table.select("key"), table, "key"), table.collect())
+    assert tiled_join(table.select("key").limit(0), table, "key").isEmpty()
