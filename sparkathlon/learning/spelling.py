@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sparkathlon.functions.columns import ColumnOrName, constant
 from sparkathlon.functions.text import all_matches
 from sparkathlon.operators.joins import lookup, tiled_join
-from sparkathlon.runtime import materialize
+from sparkathlon.runtime import concurrently, materialize
 
 WORD = r"\p{L}++"
 LETTERS = 26
@@ -57,6 +57,11 @@ def _parts(word: str) -> Column:
     return F.explode(F.transform(F.sequence(F.lit(0), "reach"), part)).alias("part")
 
 
+def _meet(pieces: DataFrame, words: DataFrame, key: str) -> DataFrame:
+    """Join on hashes that are costly to compute, and of which one may stand for a great many pieces and words."""
+    return tiled_join(*concurrently(pieces.sparkSession, materialize, [pieces, words]), key)
+
+
 def _distant_words(pieces: DataFrame, known: DataFrame, slip: float, as_new: Column) -> DataFrame:
     """Pairs that include every known ``word`` that could match a ``piece``'s score ``to_beat`` with over two slips.
 
@@ -69,8 +74,7 @@ def _distant_words(pieces: DataFrame, known: DataFrame, slip: float, as_new: Col
     known = known.where("reach > 2")
     reaches = materialize(known.groupBy("frame", "reach").agg(F.max("at_best").alias("at_best")))
     open_pieces = lookup(pieces, reaches, "frame", "inner").where("at_best >= to_beat")
-    asked = open_pieces.select("piece", "to_beat", _parts("piece"))
-    met = tiled_join(asked, known.select("*", _parts("word")), "part")
+    met = _meet(open_pieces.select("piece", "to_beat", _parts("piece")), known.select("*", _parts("word")), "part")
     # The edit distance is never above the number of slips, and is quicker to find.
     return met.where("at_best >= to_beat").where(F.levenshtein("piece", "word") <= F.col("reach"))
 
@@ -85,7 +89,7 @@ def _likeliest_words(pairs: DataFrame, typed: DataFrame) -> DataFrame:
     as_new = math.log(known.where("count = 1").count() + 1) + F.length("frame") * math.log(NEW_LETTER_CHANCE)
 
     typed = materialize(typed)
-    met = tiled_join(typed.select("piece", _patterns("piece")), known.select("*", _patterns("word")), "pattern")
+    met = _meet(typed.select("piece", _patterns("piece")), known.select("*", _patterns("word")), "pattern")
     score = (F.log("count") + slip * differences("piece", "word")).alias("score")
     option = F.struct(score, "word")
     near = materialize(met.drop("pattern").distinct().groupBy("piece").agg(F.max(option).alias("best")))
