@@ -68,7 +68,7 @@ def test_indicators_tell_entries_from_substrings_and_ignore_unseen_types(answer)
 def test_listing_forms_are_exact_and_eight_nulls_are_abnormal(answer):
     columns = "listing_id title place mot_till engine_size doors colour seats drive"
     rows = [
-        (" Kia Rio", " Ada ,North, x", "13/2025", "1,6L", "4 - 5 doors", "red", 5, "front"),
+        ("\u00a0Kia Rio", " Ada ,North, x", "13/2025", "1,6L", "4 - 5 doors", "red", 5, "front"),
         (" ", "Ada", "1/2025", "Electric", "6 doors", None, 5, "front"),
         ("Kia", ",", "01/2025\n", "1.6L\n", "5 doors", "", 5, "front"),
     ]

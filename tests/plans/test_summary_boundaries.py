@@ -24,6 +24,12 @@ def test_a_hazard_named_all_is_not_the_total(answer):
     assert_same_rows(answer("class_profile", "sensor_readings", "reading_id hazard temp_c", rows), wanted)
 
 
+def test_hazards_share_their_bins_and_the_last_bin_holds_the_maximum(answer):
+    rows = numbered([("a", 0.0), ("a", 1.5), ("a", 2.0), ("b", 58.0), ("b", 60.0), ("b", math.inf), (None, 900.0)])
+    wanted = [("a", "temp_c", 0, 0.0, 2.0, 2), ("a", "temp_c", 1, 2.0, 4.0, 1), ("b", "temp_c", 29, 58.0, 60.0, 2)]
+    assert_same_rows(answer("measurement_histograms", "sensor_readings", "reading_id hazard temp_c", rows), wanted)
+
+
 def test_first_and_last_values_skip_hidden_frames_and_repeats_count_once(answer):
     rows = [(1, 3, 5.0), (1, 3, 5.0), (1, 1, math.nan), (1, 2, 9.0), (1, 4, None)]
     wanted = [(1, "hand_x", 2, 7.0, math.sqrt(8), 5.0, 9.0, 9.0, 5.0)]
