@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from sparkathlon.functions.columns import ColumnOrName
 from sparkathlon.functions.vectors import as_doubles, unit_length
+from sparkathlon.learning.box_tree import prepared_items, suits_boxes
 from sparkathlon.learning.kmeans import squared_lengths
-from sparkathlon.learning.matching import SIZE, SPREAD, ItemBlock, Metric
-from sparkathlon.learning.neighbours import nearest
+from sparkathlon.learning.matching import SIZE, SPREAD, Metric
+from sparkathlon.learning.own_neighbours import own_matches
 from sparkathlon.operators.batches import map_vectors, to_matrix
 from sparkathlon.operators.components import connected_components
 from sparkathlon.operators.encoding import numbered_values
@@ -29,6 +30,8 @@ from sparkathlon.runtime import as_table, concurrently, materialize
 
 # The last rounds, on at most this many clusters, run in one task. They give the same merges as on the cluster.
 TASK_CLUSTERS = 4_096
+# Where a tree spares most comparisons, the task finishes this many in the time of one round on the cluster.
+BOXED_TASK_CLUSTERS = 32_768
 
 _MERGES = "left_id bigint, right_id bigint, height double, members bigint"
 
@@ -58,7 +61,7 @@ class Hierarchy:
 
 
 def build_hierarchy(
-    df: DataFrame, key: str, vector: ColumnOrName, linkage: Metric = Metric.WARD, task_clusters: int = TASK_CLUSTERS
+    df: DataFrame, key: str, vector: ColumnOrName, linkage: Metric = Metric.WARD, task_clusters: int | None = None
 ) -> Hierarchy:
     """Merge the rows, which have a unique integer ``key``, until one cluster is left. Equal vectors start as one.
 
@@ -69,6 +72,9 @@ def build_hierarchy(
     leaves = as_table(rows.groupBy("mean").agg(F.min("id").alias("id"), F.sum(F.lit(1.0)).alias("size")))
     described = F.concat("mean", F.array("size", F.lit(0.0)))
     clusters = leaves.select("id", described.alias("vector"), F.lit(0.0).alias("height"))
+    if task_clusters is None:
+        size = sum(len(row.vector) for row in clusters.take(1))
+        task_clusters = BOXED_TASK_CLUSTERS if suits_boxes(size, linkage) else TASK_CLUSTERS
     merges = []
     while clusters.count() > max(task_clusters, 1):
         after = as_table(_merge_reciprocal_pairs(clusters, linkage))
@@ -91,10 +97,9 @@ def _merged(pairs: np.ndarray) -> np.ndarray:
 
 def _merge_reciprocal_pairs(clusters: DataFrame, linkage: Metric) -> DataFrame:
     """One round on the cluster. A merged cluster names the ``right_id`` that it took in."""
-    described = clusters.select("id", "vector")
-    others = nearest(described, described, 2, linkage).where("query_id != item_id")
-    closest = F.min(F.struct(F.col(linkage.value).alias("gap"), "item_id")).alias("closest")
-    wishes = clusters.join(others.groupBy(F.col("query_id").alias("id")).agg(closest), "id")
+    others = own_matches(clusters.select("id", "vector"), 2, linkage, has_copies=False).where("query_id != item_id")
+    closest = F.min(F.struct(F.col("cost").alias("gap"), "item_id")).alias("closest")
+    wishes = clusters.join(others.groupBy(F.col("query_id").alias("id")).agg(closest).hint("merge"), "id")
     # Both clusters of a reciprocal pair ask for the same merge. Every other request stays alone.
     by_request = wishes.groupBy(*(end("id", "closest.item_id") for end in (F.least, F.greatest)))
     asking = F.sort_array(F.collect_list(F.struct("id", "vector", "height", "closest.gap")))
@@ -116,7 +121,7 @@ def _merge_all(clusters: pa.Table, linkage: Metric) -> pa.Table:
     merges = [(ids[:0], ids[:0], heights[:0], ids[:0])]
     while len(ids) > 1:
         places = np.arange(len(ids))
-        matches = ItemBlock(places, vectors, 2, linkage).best_matches(places, vectors)
+        matches = prepared_items(places, vectors, 2, linkage).best_matches(places, vectors)
         found, gaps = (matches[name].to_numpy().reshape(-1, 2) for name in ("item_id", "cost"))
         is_second = (found[:, 0] == places).astype(int)
         partners, gaps = found[places, is_second], gaps[places, is_second]
