@@ -24,7 +24,7 @@ from sparkathlon.learning.own_neighbours import own_matches
 from sparkathlon.operators.batches import map_vectors, to_matrix
 from sparkathlon.operators.components import connected_components
 from sparkathlon.operators.encoding import numbered_values
-from sparkathlon.operators.joins import lookup
+from sparkathlon.operators.joins import lookup, salted_join
 from sparkathlon.operators.ordering import number_rows
 from sparkathlon.runtime import as_table, concurrently, materialize
 
@@ -57,7 +57,8 @@ class Hierarchy:
         rooted = self.leaves.join(connected_components(kept).toDF("id", "root"), "id", "left")
         rooted = materialize(rooted.select("mean", F.coalesce("root", "id").alias("root")))
         numbered = materialize(lookup(rooted, numbered_values(rooted, "root", "cluster"), "root").drop("root"))
-        return lookup(self.rows, numbered, "mean").select("id", "cluster")
+        # There is a leaf for nearly every row, so a broadcast would take all vectors through the driver.
+        return salted_join(self.rows, numbered, ["mean"], "left").select("id", "cluster")
 
 
 def build_hierarchy(
