@@ -22,7 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkathlon.functions.hashing import random_index
@@ -223,12 +223,10 @@ def _iterate(blocks: DataFrame, count: int, discount: float, enough: float) -> t
     for rounds in range(1, MAX_ROUNDS + 1):
         mix = _mixing_weights(products if rounds > PLAIN_ROUNDS else products[:1, :1])
         products = np.pad(products[: MIXED_ROUNDS - 1, : MIXED_ROUNDS - 1], (1, 0))
-        # The figures are gathered while the mail is written. A task that counted twice would only dull the mix.
         figures = [F.max("change"), *(F.sum(F.col("products")[age]) for age in range(len(products)))]
-        figures = [F.zeroifnull(figure).alias(f"figure{place}") for place, figure in enumerate(figures)]
-        played = _round(blocks, mail.repartition(count, "block"), mix, enough * (1 - discount) / 2)
-        mail = materialize(played.observe(progress := Observation(), *figures))
-        change, *newest = (progress.get[f"figure{place}"] for place in range(len(figures)))
+        mail = materialize(_round(blocks, mail.repartition(count, "block"), mix, enough * (1 - discount) / 2))
+        # An Observation would save this scan, but leaves the session, and MLlib models that hold it, unserializable.
+        change, *newest = mail.agg(*map(F.zeroifnull, figures)).first()
         if change <= enough:
             return mail, rounds, change
         products[0] = products[:, 0] = newest

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sparkathlon.learning import values
+from sparkathlon.learning.features import as_features
+from sparkathlon.learning.supervised import fit_classifier, logistic
 from sparkathlon.learning.values import optimal_values
 from sparkathlon.runtime import small_table
 from sparkathlon.sources.tables import SCHEMAS
@@ -55,3 +58,10 @@ def test_a_hub_s_edges_are_shared_out_and_only_the_mail_is_shuffled(spark, monke
 
 def test_a_log_without_usable_rows_has_no_states(spark):
     assert solve(spark, [(1, 0, None, 2)], 10).rows.isEmpty()
+
+
+def test_a_classifier_still_predicts_in_a_session_that_has_solved_values(spark):
+    solve(spark, [(0, 0, 1.0, 1)], 100)
+    rows = spark.range(8).select("id", as_features(F.array(F.col("id") - 3.5), 1))
+    model = fit_classifier(rows, "id", F.col("id") > 3, logistic(steps=3))
+    assert [row.guess for row in model.with_prediction(rows, "guess").collect()] == [False] * 4 + [True] * 4
