@@ -44,3 +44,14 @@ def test_ties_go_to_the_smaller_ids_and_cuts_are_numbered_by_them(spark):
 def test_fewer_than_two_distinct_rows_have_no_merges(spark, count):
     hierarchy = build_hierarchy(as_table(spark, [[1.0]] * count), "id", "vector")
     assert hierarchy.merges.isEmpty() and by_id(hierarchy.cut(2)).cluster.tolist() == [0] * count
+
+
+def test_no_vectors_are_brought_to_the_driver(spark, monkeypatch):
+    points = np.random.default_rng(2).normal(size=(90, 20))
+    table = as_table(spark, points)
+    with monkeypatch.context() as patched:
+        patched.setattr(type(table), "toArrow", lambda rows: pytest.fail("the clusters were collected"))
+        hierarchy = build_hierarchy(table, "id", "vector", Metric.AVERAGE, task_clusters=80)
+    assert_same_rows(hierarchy.merges, merges_one_by_one(points, "average"))
+    joins = hierarchy.cut(9)._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert not [line for line in joins if "BroadcastHashJoin" in line and "mean" in line]
