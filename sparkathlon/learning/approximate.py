@@ -27,11 +27,14 @@ from sparkathlon.learning.kmeans import nearest_centres, squared_distances
 from sparkathlon.learning.matching import MATCH_SCHEMA, ItemBlock, Metric
 from sparkathlon.learning.neighbours import best_per_query, meet_in_cells, without_surplus_copies
 from sparkathlon.operators.batches import map_vectors, row_chunks, rows_by_key, to_matrix
-from sparkathlon.runtime import materialize, small_table, spread
+from sparkathlon.operators.joins import lookup
+from sparkathlon.runtime import as_table, materialize, small_table, spread
 
 CELLS_PER_ROOT = 4
 SAMPLES_PER_CELL = 32
 REGION_ROWS = 131_072
+# A query is copied to every region that it probes. So once all cores have one, regions grow up to this many times.
+REGION_GROWTH = 4
 LIST_SIZE = 10
 RECALL_SAMPLE = 1_000
 # The first attempt probes enough cells for this share of the wanted recall. The lists usually supply the rest.
@@ -87,11 +90,12 @@ def _with_cosine(pairs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _FineIndex:
-    """Items with the place of their nearest ``pivot``, each pivot's region, and each region's number of blocks."""
+    """Items with the place of their nearest ``pivot``, each pivot's region, and each region's size and blocks."""
 
     members: DataFrame
     pivots: np.ndarray
     regions: np.ndarray
+    sizes: np.ndarray
     blocks: np.ndarray
 
     @staticmethod
@@ -103,9 +107,12 @@ class _FineIndex:
         members = materialize(items.withColumn("pivot", home))
         used, sizes = np.array(sorted(members.groupBy("pivot").count().collect())).T
         place = constant(np.searchsorted(used, np.arange(len(pivots))).tolist(), "array<int>")[F.col("pivot")]
-        regions = group_cells(pivots[used], sizes, REGION_ROWS)
-        blocks = np.ceil(np.bincount(regions, sizes) / REGION_ROWS).astype(int)
-        return _FineIndex(members.withColumn("pivot", place), pivots[used], regions, blocks)
+        cores = items.sparkSession.sparkContext.defaultParallelism
+        region_rows = np.clip(2 * rows // cores, REGION_ROWS, REGION_GROWTH * REGION_ROWS)
+        regions = group_cells(pivots[used], sizes, region_rows)
+        sizes = np.bincount(regions, sizes)
+        blocks = np.ceil(sizes / region_rows).astype(int)
+        return _FineIndex(members.withColumn("pivot", place), pivots[used], regions, sizes, blocks)
 
     def search_exactly(self, sample: pa.Table) -> tuple[DataFrame, np.ndarray]:
         """Each sampled query's ``least`` cost, and how many cells it must probe to meet that neighbour."""
@@ -139,16 +146,20 @@ class _FineIndex:
                 reach = np.partition(squares, last, axis=1)[:, last] + COSINE_STEP
                 rows, cells = np.nonzero(squares <= reach[:, None])
                 rows, visited = np.divmod(np.unique(rows * region_count + regions[cells]), region_count)
-                visits = piece.append_column("reach", pa.array(reach)).take(rows)
-                yield visits.append_column("cell", pa.array(visited, pa.int32()))
+                offsets = np.searchsorted(rows, np.arange(len(piece) + 1)).astype(np.int32)
+                visited = pa.ListArray.from_arrays(offsets, visited.astype(np.int32))
+                yield piece.append_column("reach", pa.array(reach)).append_column("cells", visited)
 
         vector = f"vector {queries.schema['vector'].dataType.simpleString()}"
-        visits = materialize(queries.mapInArrow(route, f"query_id bigint, {vector}, reach double, cell int"))
+        routed = materialize(queries.mapInArrow(route, f"query_id bigint, {vector}, reach double, cells array<int>"))
+        visits = routed.withColumn("cell", F.explode("cells")).drop("cells")
         members = self.members.withColumn("cell", constant(regions.tolist(), "array<int>")[F.col("pivot")])
         found = meet_in_cells(
-            visits, members, self.blocks, lambda guests, block: _probe(guests, block, pivots), f"{_PAIRS}, {vector}"
+            visits, members, self.blocks, lambda own, block: _probe(own, block, pivots), _PAIRS, sizes=self.sizes // 2
         )
-        return best_per_query(found, LIST_SIZE)
+        # Every probed region offers a full list, so vectors are fetched only for the items that make the final one.
+        listed = as_table(best_per_query(found, LIST_SIZE).drop("place"))
+        return lookup(listed, self.members.select("item_id", "vector"), "item_id", "inner")
 
 
 def _probe(queries: pa.Table, items: pa.Table, pivots: np.ndarray) -> pa.Table:
@@ -179,7 +190,6 @@ def _probe(queries: pa.Table, items: pa.Table, pivots: np.ndarray) -> pa.Table:
             "query_id": queries["query_id"].take(rows),
             "item_id": items["item_id"].take(found),
             "cost": _costs(query_vectors, rows, item_vectors, found),
-            "vector": items["vector"].take(found),
         }
     )
 
