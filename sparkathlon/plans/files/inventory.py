@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 from sparkathlon.functions.text import id_suffix
 from sparkathlon.operators.ordering import number_rows
 from sparkathlon.runtime import materialize, side_by_side
-from sparkathlon.sources.item_folders import list_item_files, read_metadata_tree
+from sparkathlon.sources.item_folders import few_listing_tasks, list_item_files, read_metadata_tree
 
 METADATA_SCHEMA = "readings bigint, participant_ids array<bigint>"
 
 
 def take_inventory(spark: SparkSession, tree_dir: str) -> DataFrame:
     """One row per folder: its name, the number that ends it, its place in numeric order and its metadata."""
-    folders, metadata = side_by_side(
-        spark,
-        lambda: materialize(list_item_files(spark, tree_dir).select("item").distinct()),
-        lambda: materialize(read_metadata_tree(spark, tree_dir, METADATA_SCHEMA)),
-    )
+    with few_listing_tasks(spark):
+        folders, metadata = side_by_side(
+            spark,
+            lambda: materialize(list_item_files(spark, tree_dir).select("item").distinct()),
+            lambda: materialize(read_metadata_tree(spark, tree_dir, METADATA_SCHEMA)),
+        )
     numbered = folders.withColumn("text_no", id_suffix("item"))
     placed = number_rows(numbered, "place", [F.isnull("text_no"), "text_no", "item"])
     return placed.join(metadata, "item", "left").withColumnRenamed("item", "text_name")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from contextlib import closing
+from pathlib import Path
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def mounted_path(spark: SparkSession, path: str) -> Path | None:
+    """The path as the operating system knows it; None if it lies in a store that only Spark can reach."""
+    file_system, location = _locate(spark, path)
+    address = file_system.makeQualified(location).toUri()
+    return Path(address.getPath()) if address.getScheme() == "file" else None
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The length of a file, or of all files below a folder."""
     file_system, location = _locate(spark, path)

@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from functools import partial
+from itertools import groupby
+from pathlib import Path
+from urllib.parse import quote
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sparkathlon.functions.columns import ColumnOrName
 from sparkathlon.functions.text import or_empty
-from sparkathlon.runtime import small_table
-from sparkathlon.sources.folders import folder_name, some_subfolder
+from sparkathlon.runtime import parallelism, small_table
+from sparkathlon.sources.folders import SUCCESS_MARKER, folder_name, mounted_path, some_subfolder
+
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# What Spark calls the folder of an empty name.
+_NO_NAME = "__HIVE_DEFAULT_PARTITION__"
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -25,18 +36,51 @@ def _read_tree(spark: SparkSession, folder: str, file_format: str, schema: str,
     return files.withColumn("item", F.url_decode(or_empty("item")))
 
 
+def _in_few_tasks(files: DataFrame) -> DataFrame:
+    """Spark reckons every file as some megabytes, and so would start a task for each handful of small ones."""
+    return files.coalesce(parallelism(files.sparkSession))
+
+
 def write_metadata_tree(items: DataFrame, folder: str, name: ColumnOrName, metadata: Column) -> None:
     """Write one folder per row, holding the ``metadata`` struct as one indented JSON file."""
     files = items.select(F.url_encode(name).alias("item"), F.to_json(metadata, {"pretty": "true"}).alias("value"))
+    spark = items.sparkSession
     # The cost is per file, not per byte, so even a small table is dealt out to all cores.
-    files.repartition(items.sparkSession.sparkContext.defaultParallelism, "item").write.partitionBy("item").text(folder)
+    files = files.repartition(spark.sparkContext.defaultParallelism, "item")
+    if (root := mounted_path(spark, folder)) is None:
+        files.write.partitionBy("item").text(folder)
+        return
+    # On a mounted disk, Hadoop may start a process per folder, file and checksum just to set its permissions, and the
+    # driver then moves all folders one by one. So the tasks write the same tree themselves.
+    root.mkdir(parents=True)
+    files.sortWithinPartitions("item").foreachPartition(partial(_write_files, root))
+    (root / SUCCESS_MARKER).touch()
+
+
+def _write_files(root: Path, rows: Iterable[Row]) -> None:
+    """A task that is run again writes the same files again."""
+    for item, own in groupby(rows, lambda row: row.item or _NO_NAME):
+        (folder := root / f"item={quote(item, safe='+')}").mkdir(exist_ok=True)
+        (folder / "part-00000.txt").write_text("".join(f"{row.value}\n" for row in own), encoding="utf-8")
+
+
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark lists a tree in one wide stage's worth of tasks, rather than in a task per folder."""
+    before = spark.conf.get(LISTING_TASKS)
+    spark.conf.set(LISTING_TASKS, min(int(before), parallelism(spark)))
+    try:
+        yield
+    finally:
+        spark.conf.set(LISTING_TASKS, before)
 
 
 def list_item_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file's ``item``, ``path`` and ``length``. No file is opened."""
-    return _read_tree(spark, folder, "binaryFile", _BINARY_FILES).select("item", "path", "length")
+    return _in_few_tasks(_read_tree(spark, folder, "binaryFile", _BINARY_FILES).select("item", "path", "length"))
 
 
 def read_metadata_tree(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Every metadata file's fields, with the ``item`` of its folder. Other files, such as pictures, are passed over."""
-    return _read_tree(spark, folder, "json", schema, multiLine=True, mode="FAILFAST", pathGlobFilter="{*.json,part-*}")
+    options = {"multiLine": True, "mode": "FAILFAST", "pathGlobFilter": "{*.json,part-*}"}
+    return _in_few_tasks(_read_tree(spark, folder, "json", schema, **options))
