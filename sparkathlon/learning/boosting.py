@@ -15,7 +15,7 @@ import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -39,6 +39,10 @@ SMOOTH_SHARE = 0.3
 TASK_ROWS = (8_000, 1_000_000)
 # Waves get smaller where many inputs, classes or levels would make one scan's histograms hold more numbers than this.
 HISTOGRAM_CELLS = 2**21
+# Trees are summed in one pass over the rows while the combinations of their leaves have at most this many bins.
+JOINT_CELLS = 2**16
+# Shallow trees are looked up together, in tables of at most this many leaves.
+STACKED_LEAVES = 256
 # Learning stops when this many scans, or as many as a tree has levels, have not lowered the valid error.
 PATIENCE = 3
 
@@ -70,14 +74,30 @@ class Tree(NamedTuple):
     values: np.ndarray
 
     def leaves(self, rows: np.ndarray) -> np.ndarray:
-        leaves = np.zeros(len(rows), np.intp)
+        leaves = np.zeros(len(rows), np.min_scalar_type(len(self.values) - 1))
         for place, threshold in zip(self.inputs, self.thresholds):
             leaves = 2 * leaves + (rows[:, place] > threshold)
-        return leaves
+        return leaves.astype(np.intp)
 
     def outputs(self, rows: np.ndarray) -> np.ndarray:
         return self.values.take(self.leaves(rows), axis=0)
 
+    def above(self, other: Tree) -> Tree:
+        """The sum of two trees as one, which has the levels of both."""
+        values = (self.values[:, None] + other.values).reshape(-1, self.values.shape[1])
+        return Tree(self.inputs + other.inputs, self.thresholds + other.thresholds, values)
+
+
+def _runs(trees: Sequence[Tree], most_leaves: int) -> list[list[Tree]]:
+    """The trees in order, cut into runs of one tree, or of as many as have ``most_leaves`` combinations of leaves."""
+    runs, leaves = [], math.inf
+    for tree in trees:
+        if (leaves := leaves * len(tree.values)) > most_leaves:
+            runs.append([])
+            leaves = len(tree.values)
+        runs[-1].append(tree)
+    return runs
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
@@ -89,7 +109,14 @@ class BoostedTrees:
     valid_error: float | None = None
 
     def margins(self, rows: np.ndarray) -> np.ndarray:
-        return sum((tree.outputs(rows) for tree in self.trees), np.tile(self.base, (len(rows), 1)))
+        margins = np.tile(self.base, (len(rows), 1))
+        for tree in self._stacks:
+            margins += tree.outputs(rows)
+        return margins
+
+    @cached_property
+    def _stacks(self) -> list[Tree]:
+        return [reduce(Tree.above, run) for run in _runs(self.trees, STACKED_LEAVES)]
 
     def predict(self, inputs: ColumnOrName) -> Column:
         """An array of the classes' probabilities, or of the targets' estimates."""
@@ -166,6 +193,25 @@ class _Sums(NamedTuple):
     valid_rows: int
 
 
+def _histograms(rows: np.ndarray, weights: np.ndarray, sizes: np.ndarray, trees: Sequence[Tree]) -> np.ndarray:
+    """The sums of each column of ``weights``, by leaf of all trees and by bin of all inputs."""
+    width = sizes.sum()
+    cells = rows.T + (np.cumsum(sizes) - sizes)[:, None]
+    histograms = np.empty((weights.shape[1], sum(len(tree.values) for tree in trees), width))
+    passes = []
+    for run in _runs(trees, JOINT_CELLS // width):
+        counts = [len(tree.values) for tree in run]
+        places = cells + width * np.ravel_multi_index([tree.leaves(rows) for tree in run], counts)
+        # Which combinations of leaves add up to each leaf of each tree.
+        parts = [own.ravel() == leaf for own, count in zip(np.indices(counts), counts) for leaf in range(count)]
+        passes.append((places.ravel(), np.array(parts, float)))
+    for own, sums in zip(weights.T, histograms if trees else ()):
+        own = np.tile(own.copy(), len(sizes))
+        joint = ((parts, np.bincount(places, own, parts.shape[1] * width)) for places, parts in passes)
+        np.concatenate([parts @ summed.reshape(-1, width) for parts, summed in joint], out=sums)
+    return histograms
+
+
 def _scan(
     binned: DataFrame,
     sizes: np.ndarray,
@@ -174,8 +220,8 @@ def _scan(
     proposals: Sequence[Tree],
     smooth: float,
 ) -> _Sums:
-    width = sizes.sum()
     outputs = len(model.base)
+    passes = max(len(_runs(growing, JOINT_CELLS // sizes.sum())), 1)
 
     def summarise(chunk: pa.RecordBatch) -> tuple:
         rows, labels = unpack_bins(chunk["bins"]), to_matrix(chunk["label"])
@@ -185,21 +231,14 @@ def _scan(
         rows = np.asfortranarray(rows[~is_valid])
         pulls, curvatures = _derivatives(model.loss, margins[~is_valid], labels[~is_valid], smooth)
 
-        cells = rows.T + (np.cumsum(sizes) - sizes)[:, None]
-        weights = np.tile(np.hstack([pulls, curvatures]).T, len(sizes))
-        histograms = [np.zeros((len(weights), 0, width))]
-        for tree in growing:
-            places = (cells + width * tree.leaves(rows)).ravel()
-            sums = [np.bincount(places, own, len(tree.values) * width) for own in weights]
-            histograms.append(np.reshape(sums, (len(weights), -1, width)))
-
+        histograms = _histograms(rows, np.hstack([pulls, curvatures]), sizes, growing)
         steps = np.reshape([tree.outputs(rows) for tree in proposals], (len(proposals), pulls.size))
         overlaps = steps * np.broadcast_to(curvatures, pulls.shape).ravel() @ steps.T
         figures = np.sqrt(errors[~is_valid]).sum(), len(rows), errors[is_valid].sum(), is_valid.sum()
-        return np.concatenate(histograms, axis=1), steps @ pulls.ravel(), overlaps, *figures
+        return histograms, steps @ pulls.ravel(), overlaps, *figures
 
     def summarise_in_chunks(batch: pa.RecordBatch) -> tuple:
-        chunks = row_chunks(len(batch), outputs * (len(sizes) + len(proposals)))
+        chunks = row_chunks(len(batch), outputs * (len(proposals) + 1) + len(sizes) * passes)
         return reduce(add_parts, (summarise(batch[chunk]) for chunk in chunks))
 
     return _Sums(*fold_batches(binned, summarise_in_chunks, add_parts, fan_in=8))

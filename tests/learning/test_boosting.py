@@ -50,3 +50,16 @@ def test_a_wave_of_trees_on_copies_of_one_input_does_not_overshoot(spark):
 def test_settings_are_checked(options):
     with pytest.raises(ValueError):
         Boosting(**options)
+
+
+def test_shallow_trees_share_their_passes_and_lookups():
+    random = np.random.default_rng(0)
+    rows, weights = random.integers(5, size=(200, 4)), random.normal(size=(200, 1))
+    trees = [boosting.Tree((place % 4,), (place % 3,), random.normal(size=(2, 1))) for place in range(10)]
+    with patch.object(np, "bincount", wraps=np.bincount) as passes:
+        found = boosting._histograms(rows, weights, np.full(4, 5), trees)
+    in_bin = np.eye(5)[rows].reshape(200, -1)
+    wanted = [weights[:, 0] * (tree.leaves(rows) == leaf) @ in_bin for tree in trees for leaf in range(2)]
+    assert passes.call_count == 1 and found[0] == pytest.approx(np.array(wanted))
+    model = boosting.BoostedTrees("squared", np.ones(1), tuple(trees))
+    assert model.margins(rows) == pytest.approx(1 + sum(tree.outputs(rows) for tree in trees))
