@@ -13,7 +13,9 @@ from pyspark.ml.feature import IDF, CountVectorizer, CountVectorizerModel, Eleme
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkathlon.functions.text import with_token_pairs, words
 from sparkathlon.operators.joins import lookup
+from sparkathlon.operators.word_pairs import pair_counts, with_term_counts, word_counts
 from sparkathlon.runtime import materialize, small_table
 
 MAX_TERMS = 1_000_000
@@ -21,13 +23,32 @@ MAX_TERMS = 1_000_000
 DIRECT_TERMS = 2_000
 
 
-def top_terms(documents: DataFrame, terms: Column, size: int) -> list[str]:
-    """The ``size`` terms with the most occurrences, most frequent first; the smaller term on ties."""
+def _most_frequent(counts: DataFrame, size: int) -> dict[str, int]:
     if size > MAX_TERMS:
         raise ValueError(f"a vocabulary is sent to every executor, so it may hold at most {MAX_TERMS} terms")
-    counts = documents.select(F.explode(terms).alias("term")).groupBy("term").count()
     # Collected directly, every task would send its own best terms. This way they are merged on an executor first.
-    return [row.term for row in materialize(counts.orderBy(F.desc("count"), "term").limit(size)).collect()]
+    return dict(materialize(counts.orderBy(F.desc("count"), "term").limit(size)).collect())
+
+
+def top_terms(documents: DataFrame, terms: Column, size: int) -> list[str]:
+    """The ``size`` terms with the most occurrences, most frequent first; the smaller term on ties."""
+    return list(_most_frequent(documents.select(F.explode(terms).alias("term")).groupBy("term").count(), size))
+
+
+def top_words_and_pairs(documents: DataFrame, text: str, size: int) -> list[str]:
+    """The :func:`top_terms` among the words and word pairs of a column of words that are joined by single spaces.
+
+    No pair is more frequent than either of its words, so only pairs of the top words are counted. Any other pair can
+    at best tie with the last of those words. If such a tie would decide, all pairs are counted after all.
+    """
+    texts = documents.select(text)
+    top_words = _most_frequent(word_counts(texts), size)
+    if not top_words:
+        return []
+    floor = min(top_words.values()) if len(top_words) == size else 0
+    counts = top_words | _most_frequent(pair_counts(texts, list(top_words), floor), size)
+    vocabulary = sorted(counts, key=lambda term: (-counts[term], term))[:size]
+    return vocabulary if counts[vocabulary[-1]] > floor else top_terms(texts, with_token_pairs(words(text)), size)
 
 
 def term_counter(vocabulary: list[str], terms: str, counts: str) -> CountVectorizerModel:
@@ -51,16 +72,30 @@ class WeightedTexts:
 
     @staticmethod
     def of(
-        documents: DataFrame, terms: Column, size: int, keep: Sequence[str], learn_from: Column | str = "true"
+        documents: DataFrame,
+        terms: Column,
+        size: int,
+        keep: Sequence[str],
+        learn_from: Column | str = "true",
+        with_pairs: bool = False,
     ) -> WeightedTexts:
-        """Weigh all documents, by the ``size`` most frequent terms and their frequencies where ``learn_from`` holds."""
-        vocabulary = top_terms(documents.where(learn_from), terms, size)
-        counter = term_counter(vocabulary, "_terms", "counts")
-        counted = materialize(counter.transform(documents.select(*keep, terms.alias("_terms"))).drop("_terms"))
+        """Weigh all documents, by the ``size`` most frequent terms and their frequencies where ``learn_from`` holds.
+
+        ``with_pairs`` adds every two successive terms, joined by a space. Terms must then be words without white space.
+        """
+        if with_pairs:
+            texts = materialize(documents.select(*keep, F.array_join(terms, " ").alias("_text")))
+            vocabulary = places = top_words_and_pairs(texts.where(learn_from), "_text", size)
+            counted = materialize(with_term_counts(texts, "_text", vocabulary, "counts"))
+        else:
+            vocabulary = top_terms(documents.where(learn_from), terms, size)
+            counter = term_counter(vocabulary, "_terms", "counts")
+            counted = materialize(counter.transform(documents.select(*keep, terms.alias("_terms"))).drop("_terms"))
+            places = counter.vocabulary
         idf = IDF(inputCol="counts").fit(counted.where(learn_from)).idf.toArray() + 1 if vocabulary else [1.0]
         raw = ElementwiseProduct(scalingVec=idf, inputCol="counts", outputCol="_raw").transform(counted)
         weighted = Normalizer(inputCol="_raw", outputCol="weights").transform(raw)
-        return WeightedTexts(weighted.drop("_raw"), counter.vocabulary)
+        return WeightedTexts(weighted.drop("_raw"), places)
 
     def per_term(self) -> DataFrame:
         """One row per document and kept ``term`` in it, with its ``occurrences`` and ``weight``."""

@@ -22,8 +22,8 @@ SYMBOL_MEANINGS = {"🔥": "hot", "👀": "look", "🍰": "easy"}
 def tfidf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's unit-length TF-IDF weights over the 20,000 commonest words and word pairs."""
     documents = spread(load_table(spark, tables_dir, "documents").select("doc_id", "text"), "doc_id")
-    terms = text.with_token_pairs(text.word_tokens("text"))
-    return WeightedTexts.of(documents, terms, VOCABULARY_SIZE, keep=["doc_id"]).per_term()
+    words = text.word_tokens("text")
+    return WeightedTexts.of(documents, words, VOCABULARY_SIZE, keep=["doc_id"], with_pairs=True).per_term()
 
 
 def text_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkathlon.functions.text import with_token_pairs, word_tokens
+from sparkathlon.functions.text import word_tokens
 from sparkathlon.learning.features import FEATURES
 from sparkathlon.learning.supervised import fit_classifier
 from sparkathlon.operators.metrics import classification_summary
@@ -28,9 +28,9 @@ def run(
     """
     posts = read_contest(spark, input_dir, "posts", "post_id", "body", known_topic().alias("topic"))
     is_example = (F.col("split") == "train") & F.isnotnull("topic")
-    terms = with_token_pairs(word_tokens("body", stop_words))
+    words = word_tokens("body", stop_words)
     kept = ["post_id", "split", "topic"]
-    weighted = WeightedTexts.of(spread(posts, "post_id"), terms, vocabulary_size, kept, learn_from=is_example).rows
+    weighted = WeightedTexts.of(spread(posts, "post_id"), words, vocabulary_size, kept, is_example, with_pairs=True).rows
     examples = weighted.withColumnRenamed("weights", FEATURES)
     learner = NaiveBayes(modelType="complement", smoothing=0.3)
     model = fit_classifier(examples.where(is_example), "post_id", "topic", learner)
