@@ -30,8 +30,8 @@ def run(
     is_example = (F.col("split") == "train") & F.isnotnull("topic")
     words = word_tokens("body", stop_words)
     kept = ["post_id", "split", "topic"]
-    weighted = WeightedTexts.of(spread(posts, "post_id"), words, vocabulary_size, kept, is_example, with_pairs=True).rows
-    examples = weighted.withColumnRenamed("weights", FEATURES)
+    weighted = WeightedTexts.of(spread(posts, "post_id"), words, vocabulary_size, kept, is_example, with_pairs=True)
+    examples = weighted.rows.withColumnRenamed("weights", FEATURES)
     learner = NaiveBayes(modelType="complement", smoothing=0.3)
     model = fit_classifier(examples.where(is_example), "post_id", "topic", learner)
     scored = model.with_prediction(held_out(examples), "predicted_topic")
